@@ -1,0 +1,318 @@
+"""Setting up, loading, pruning and querying the store and the analytics tables."""
+
+import logging
+from collections.abc import Mapping
+from datetime import UTC, date, datetime
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hyphae.functions.values import (
+    POISONOUS_WORDS,
+    SECONDS_PER_DAY,
+    poisonous_label,
+    utc_day,
+    utc_midnight,
+)
+from hyphae.learning.tracking import Lineage, timestamp_name
+from hyphae.operators import experiments, membership, quality, scaling, star
+from hyphae.operators.cleaning import Standardizer
+from hyphae.operators.columns import input_columns, stamp_version
+from hyphae.operators.joins import Lookup, left_join_past_nulls
+from hyphae.operators.ordering import number_rows
+from hyphae.operators.splitting import THREE_WAY, split_exactly
+from hyphae.schema import FEATURES, MEASUREMENTS, SERVED_FEATURES
+from hyphae.session import materialize, run_together
+from hyphae.sources.database import Database
+from hyphae.sources.outputs import Workspace
+from hyphae.sources.store import STORE_KEYS, Store
+from hyphae.sources.tables import read_table, table_path
+
+log = logging.getLogger(__name__)
+
+RETENTION_START = datetime(2024, 9, 15, tzinfo=UTC)
+
+# What `run_user_sql` runs unless it is given a statement: an overview of every experiment's splits.
+SPLIT_OVERVIEW = """
+WITH splits AS (
+    SELECT m.experiment_id, m.split_name, count(*) AS n_rows,
+           count_if(array_contains(:poisonous, lower(s.class_label))) AS n_poisonous
+    FROM split_members m JOIN specimens s ON s.id = m.feature_id
+    GROUP BY ALL
+), steps AS (
+    SELECT experiment_id, count_if(status = :step_status) AS n_steps FROM data_lineage GROUP BY ALL
+), served AS (
+    SELECT unix_seconds(created_at) DIV 86400 AS day_no, count(DISTINCT id) AS n_served
+    FROM prediction_logs GROUP BY ALL
+)
+SELECT experiment_id, e.status, split_name, n_rows, n_poisonous,
+       coalesce(n_steps, 0) AS n_steps, coalesce(n_served, 0) AS n_served_that_day
+FROM experiments e JOIN splits USING (experiment_id) LEFT JOIN steps USING (experiment_id)
+LEFT JOIN served ON day_no = unix_seconds(e.created_at) DIV 86400
+"""
+
+
+def verify_store_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set up the store and report what each of its tables holds.
+
+    The set-up runs twice, so the counts also prove that repeating it adds nothing.
+    """
+    store = Store(spark, data_dir, output_dir)
+    store.set_up()
+    store.set_up()
+    return reduce(DataFrame.union, map(store.contents, STORE_KEYS))
+
+
+def load_feature_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    data_version: str | None = None,
+    experiment_id: str | None = None,
+) -> DataFrame:
+    """Append all specimens to `features` as one version of scaled numbers, and split it three ways.
+
+    The fitted state is kept under `state/<data_version>`, the split in `feature_members` and each
+    step in `data_lineage`. Loading a version again adds no rows. Returns that version's rows.
+    """
+    data_version = data_version or timestamp_name()
+    experiment_id = experiment_id or f"exp_{data_version}"
+    store = Store(spark, data_dir, output_dir)
+    state = store.workspace.within(f"state/{data_version}")
+    features, members = store.workspace.table("features"), store.workspace.table("feature_members")
+    source, split_batch = table_path(data_dir, "specimens"), f"{data_version}/{experiment_id}"
+    label = poisonous_label("class_label").alias("class_encoded")
+    specimens = store.table("specimens").read().select("id", *FEATURES, label)
+
+    with Lineage(store.table("data_lineage"), experiment_id) as lineage:
+        if not features.holds(data_version):
+            with lineage.step("transform", source, state.root) as step:
+                standardizer = Standardizer.fit(specimens, FEATURES, state)
+                step.input_records = step.output_records = n_specimens = specimens.count()
+            with lineage.step("load", state.root, features.path) as step:
+                rows = scaling.with_derived_features(standardizer.transform(specimens))
+                features.append(stamp_version(rows.drop("n_unseen"), data_version), data_version)
+                step.input_records = n_specimens
+                step.output_records = features.read_batch(data_version).count()
+
+        loaded = features.read_batch(data_version)
+        inputs = input_columns(loaded, "class_encoded")
+        for name, n_null, n_nonfinite in quality.unusable_cells(loaded, inputs).collect():
+            log.warning("%s has %d nulls and %d non-finite values", name, n_null, n_nonfinite)
+
+        if not members.holds(split_batch):
+            with lineage.step("split", features.path, members.path) as step:
+                split = split_exactly(loaded.select("id"), ["id"], THREE_WAY)
+                members.append(membership.as_members(split, experiment_id), split_batch)
+                step.input_records = loaded.count()
+                step.output_records = members.read_batch(split_batch).count()
+
+    sides = members.read_batch(split_batch).select("feature_id", "split_name").toDF("id", "split")
+    return loaded.select("id", *inputs, "class_encoded").join(sides, "id")
+
+
+def _next_free_id(rows: DataFrame) -> int:
+    return rows.agg(F.zeroifnull(F.max("id"))).first()[0] + 1
+
+
+def append_splits_with_new_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    experiment_id: str | None = None,
+    data_version: str | None = None,
+) -> DataFrame:
+    """Copy an experiment's train and test rows into the store as a new data version.
+
+    Takes the largest experiment unless one is named. The copies get consecutive ids above all
+    others, train first, and memberships under the experiment `exp_<data_version>`. Returns each
+    copy with the id of its source, which `copy_sources` keeps.
+    """
+    data_version = data_version or timestamp_name()
+    store = Store(spark, data_dir, output_dir)
+    specimens, members = store.table("specimens"), store.table("split_members")
+    stored, sources = specimens.read(), store.workspace.table("copy_sources")
+
+    # The ids are settled first, so a rerun after a stop finishes the same copy.
+    if not sources.holds(data_version):
+        experiment_id = experiment_id or membership.largest_experiment(members.read())
+        chosen = membership.train_and_test_sets(members.read(), stored.select("id"), experiment_id)
+        chosen = chosen.select(
+            F.col("id").alias("source_id"), "split", (F.col("split") == "test").alias("is_test")
+        )
+        numbered = number_rows(chosen, [], ["is_test", "source_id"], "id", _next_free_id(stored))
+        sources.append(numbered.drop("is_test"), data_version)
+    copies = sources.read_batch(data_version)
+
+    full_copies = copies.join(stored.withColumnRenamed("id", "source_id"), "source_id")
+    specimens.append(stamp_version(full_copies, data_version), data_version)
+    members.append(membership.as_members(copies, f"exp_{data_version}"), data_version)
+
+    listed = members.read_batch(data_version)
+    sizes = {"train": 0, "test": 0} | dict(listed.groupBy("split_name").count().collect())
+    store.workspace.save_document("copied_sizes", {"data_version": data_version, **sizes})
+    log.info("data version %s holds %s", data_version, sizes)
+    return (
+        specimens.read_batch(data_version)
+        .join(listed.select(F.col("feature_id").alias("id"), "split_name"), "id")
+        .join(copies, "id")
+        .select(F.col("id").alias("new_id"), "source_id", "split_name", "class_label", *MEASUREMENTS)
+    )
+
+
+def delete_versions_cascade(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    before: datetime = RETENTION_START,
+) -> DataFrame:
+    """Take the data versions begun before a moment out of the store, with their memberships.
+
+    Returns the remaining memberships, each with its specimen's data version.
+    """
+    store = Store(spark, data_dir, output_dir)
+    specimens, members = store.table("specimens"), store.table("split_members")
+    stored, listed = specimens.read(), members.read()
+    starts = stored.groupBy("data_version").agg(F.min("created_at").alias("begun_at"))
+    expired = Lookup(starts.where(F.col("begun_at") < before).select("data_version"))
+
+    deleted = expired.join(stored.select("id", "data_version"), ["data_version"], "left_semi")
+    deleted = deleted.select(F.col("id").alias("feature_id"), F.lit(True).alias("is_deleted"))
+    # Memberships go first: a stop between the two writes then leaves none without its specimen.
+    members.replace(left_join_past_nulls(listed, deleted, "feature_id").where(F.isnull("is_deleted")))
+    specimens.replace(expired.join(stored, ["data_version"], "left_anti"))
+
+    versions = specimens.read().select(F.col("id").alias("feature_id"), "data_version")
+    remaining = left_join_past_nulls(members.read(), versions, "feature_id")
+    return remaining.select(*listed.columns, "data_version")
+
+
+def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the specimens not yet in `fact_specimens`, and their attributes into `dim_<name>`.
+
+    Returns the facts with one attribute of each dimension, looked up through its key.
+    """
+    workspace = Workspace(spark, output_dir)
+    specimens = read_table(spark, data_dir, "specimens")
+
+    def load_dimension(name: str) -> Lookup:
+        table = workspace.table(f"dim_{name}")
+        rows = materialize(star.dimension_rows(specimens, name))
+        star.require_distinct_keys(rows.union(table.read()) if table.exists() else rows, name)
+        return Lookup(table.append_missing(rows, [f"{name}_key"]).read())
+
+    dimensions = run_together(spark, [partial(load_dimension, name) for name in star.DIMENSIONS])
+    facts = workspace.table("fact_specimens").append_missing(star.fact_rows(specimens), ["id"])
+
+    keys, rows = [f"{name}_key" for name in star.DIMENSIONS], facts.read()
+    for key, dimension in zip(keys, dimensions):
+        rows = dimension.join(rows, [key])
+    attributes = ("cap_shape", "gill_color", "stem_color", "habitat")
+    return rows.select("id", *keys, *MEASUREMENTS, "class_label", "data_version", *attributes)
+
+
+def upsert_experiments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Insert the submitted experiments that are new into the store, and touch the others.
+
+    Updates that name no experiment go to `unassigned_updates`.
+    """
+    store = Store(spark, data_dir, output_dir)
+    updates, table = read_table(spark, data_dir, "experiment_updates"), store.table("experiments")
+    store.workspace.save("unassigned_updates", updates.where(F.isnull("experiment_id")).distinct())
+    merged = materialize(experiments.insert_or_touch(table.read(), updates))
+    table.replace(merged)
+    return merged
+
+
+def copy_predictions_to_analytics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime | None = None,
+    first_night: date | None = None,
+    last_night: date | None = None,
+) -> DataFrame:
+    """Copy the predictions of the 24 hours before a run into `analytics_predictions`, each once.
+
+    Runs at `run_at`, or else at every UTC midnight from the start of `first_night` to that of
+    `last_night`, by default all of them. The first run to see a row is the only one that can copy
+    it, so a backfill takes one pass however many nights it spans. `copy_report` counts the rows of
+    each run that copied any. Returns the analytics table.
+    """
+    logs, workspace = read_table(spark, data_dir, "prediction_logs"), Workspace(spark, output_dir)
+    if run_at is not None:
+        copied_at = F.lit(run_at)
+    else:
+        night = utc_day(F.col("logged_at") - F.expr("INTERVAL 1 MICROSECOND")) + 1
+        copied_at = utc_midnight(F.least(F.greatest(night, F.lit(first_night)), F.lit(last_night)))
+    a_day_earlier = F.timestamp_micros(F.unix_micros(copied_at) - SECONDS_PER_DAY * 10**6)
+    due = (
+        logs.where((F.col("logged_at") <= copied_at) & (F.col("created_at") > a_day_earlier))
+        .select(
+            "id",
+            "prediction_label",
+            "prediction_probability",
+            "model_type",
+            *SERVED_FEATURES,
+            "created_at",
+            copied_at.alias("copied_at"),
+            utc_day("created_at").alias("day"),
+        )
+        .dropDuplicates(["id"])
+    )
+    analytics = workspace.table("analytics_predictions", partition_by=["day"])
+    copied = analytics.append_missing(due, ["id"]).read_last_write()
+    workspace.table("copy_report").append(copied.groupBy("copied_at").agg(F.count("*").alias("n_rows")))
+    return analytics.read().drop("day")
+
+
+def run_user_sql(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str | None = None,
+    parameters: Mapping[str, object] | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Run a query over the store's tables and `prediction_logs`, with `:name` parameters bound.
+
+    The text stands where only a query is allowed, so it cannot change or drop anything. With
+    `store_dir`, it sees the changes that jobs have made to the store there.
+    """
+    if sql is None:
+        defaults = {"poisonous": F.lit(list(POISONOUS_WORDS)), "step_status": "success"}
+        sql, parameters = SPLIT_OVERVIEW, {**defaults, **(parameters or {})}
+    store = Store(spark, data_dir, store_dir)
+    tables = {name: store.table(name).read() for name in STORE_KEYS}
+    tables["prediction_logs"] = read_table(spark, data_dir, "prediction_logs")
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} (\n{query}\n)", dict(parameters or {}), **tables)
+
+
+def database_load_and_read(
+    spark: SparkSession, data_dir: str, url: str | None = None, experiment_id: str | None = None
+) -> DataFrame:
+    """Load specimens and memberships into a database, and read one experiment's splits back.
+
+    Takes the largest experiment unless one is named; memberships of no experiment are not loaded.
+    See `Database.configured` for where the database is.
+    """
+    database = Database.configured(spark, url)
+    specimens = read_table(spark, data_dir, "specimens")
+    members = membership.select_members(read_table(spark, data_dir, "split_members"))
+    database.create_if_absent("specimens", specimens)
+    database.create_if_absent(
+        "split_members", members, "experiment_id VARCHAR(1000), split_name VARCHAR(1000)"
+    )
+    loads = {"specimens": specimens, "split_members": members}
+    run_together(spark, [partial(database.append_missing, n, r, "id") for n, r in loads.items()])
+
+    experiment_id = experiment_id or membership.largest_experiment(members)
+    chosen = membership.select_members(database.read("split_members", "id"), experiment_id)
+    stored = database.read("specimens", "id").select("id", "class_label", *FEATURES)
+    return membership.member_rows(chosen, stored)

@@ -1,0 +1,167 @@
+"""Live figures over the feed of served predictions."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hyphae.functions.metrics import ACCURACY_TARGET, RECALL_TARGET, Confusion, cell_counts
+from hyphae.functions.statistics import settled
+from hyphae.functions.values import SECONDS_PER_DAY, utc_day
+from hyphae.operators.columns import count_values, stack_text
+from hyphae.operators.drift import SHIFT_LIMIT, CategoryBaseline
+from hyphae.operators.predictions import is_judged, with_outcomes
+from hyphae.schema import SERVED_CATEGORIES
+from hyphae.sources.outputs import Workspace
+from hyphae.sources.tables import read_table, stream_table
+from hyphae.streaming.runner import await_streams, run_stream, start_stream
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "prediction_logs")
+
+
+def _first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    return with_outcomes(feed).select("id", *columns).dropDuplicates(["id"])
+
+
+def _keep_current(
+    figures: DataFrame, workspace: Workspace, name: str, key: Sequence[str], every: str | None
+) -> DataFrame:
+    """Keep a streaming aggregate in a table, writing only the rows that each batch changes."""
+    table = workspace.table(name, schema=figures.schema, key=key)
+    run_stream(figures, workspace, name, table.upsert, every)
+    return table.read()
+
+
+def stream_daily_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep counts, poisonous rate and mean probability per day and model type in `daily_figures`."""
+    key = ["day", "model_type"]
+    rows = _first_deliveries(_feed(spark, data_dir), *key, "pred", "proba_1", "logged_at")
+    figures = rows.groupBy(*key).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("pred").alias("n_poisonous"),
+        F.avg("pred").alias("positive_rate"),
+        F.avg("proba_1").alias("mean_probability"),
+        F.count_if(utc_day("logged_at") > F.col("day")).alias("n_late"),
+    )
+    return _keep_current(figures, Workspace(spark, output_dir), "daily_figures", key, every)
+
+
+def stream_sliding_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep accuracy and poisonous recall over 24 hours, every 6 hours, in `sliding_accuracy`.
+
+    Rows logged more than a day after they were served go to `late_rows` instead. That is decided
+    from the row itself, not by a watermark, so the order of arrival cannot change the result.
+    """
+    workspace, judged = Workspace(spark, output_dir), _feed(spark, data_dir).where(is_judged())
+    is_late = F.unix_micros("logged_at") - F.unix_micros("created_at") > SECONDS_PER_DAY * 10**6
+    counts = Confusion.from_columns()
+    recall = F.try_divide(counts.tp, counts.support)
+    is_below = (counts.accuracy < ACCURACY_TARGET) | (recall < RECALL_TARGET).eqNullSafe(True)
+    figures = (
+        _first_deliveries(judged.where(~is_late), "created_at", "model_type", "label", "pred")
+        .groupBy(F.window("created_at", "24 hours", "6 hours"), "model_type")
+        .agg(*cell_counts())
+        .select(
+            F.col("window.start").alias("window_start"),
+            "model_type",
+            counts.total.alias("n_rows"),
+            counts.accuracy.alias("accuracy"),
+            recall.alias("recall"),
+            is_below.alias("below_target"),
+        )
+    )
+    key = ["window_start", "model_type"]
+    table = workspace.table("sliding_accuracy", schema=figures.schema, key=key)
+    late = workspace.table("late_rows", key=["id"])
+
+    def set_aside(rows: DataFrame, batch: str) -> None:
+        late.upsert(rows.dropDuplicates(["id"]), batch)
+
+    await_streams(
+        start_stream(figures, workspace, "sliding_accuracy", table.upsert, every),
+        start_stream(judged.where(is_late), workspace, "late_rows", set_aside, every),
+    )
+    return table.read()
+
+
+def stream_serving_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_minutes: int = 30,
+    every: str | None = None,
+) -> DataFrame:
+    """Each version's stretches of serving without a pause of more than `gap_minutes`.
+
+    The stream keeps `serving_slots`, one row per version and slot of that length. Rows of one slot
+    always belong together, so sessions follow from joining neighbouring slots: a late row can merge
+    two of them, and even the busiest version brings only a few dozen slots a day to the window.
+    """
+    feed = _feed(spark, data_dir).where(F.isnotnull("model_version"))
+    per_slot = (
+        _first_deliveries(feed, "model_version", "created_at", "pred")
+        .groupBy("model_version", F.window("created_at", f"{gap_minutes} minutes").alias("slot"))
+        .agg(
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+            F.count("*").alias("n_rows"),
+            F.sum("pred").alias("n_poisonous"),
+        )
+    )
+    workspace = Workspace(spark, output_dir)
+    slots = _keep_current(per_slot, workspace, "serving_slots", ["model_version", "slot"], every)
+
+    in_order = Window.partitionBy("model_version").orderBy("first_at")
+    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+    return (
+        slots.withColumn("is_new", pause > gap_minutes * 60 * 10**6)
+        .withColumn("session_no", F.count_if("is_new").over(in_order))
+        .groupBy("model_version", "session_no")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_poisonous").alias("n_poisonous"),
+        )
+        .drop("session_no")
+    )
+
+
+def stream_drift_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep in `drift_alerts` the days whose category shares lie far from the training data's.
+
+    Each batch updates `category_counts` and judges again only the days it touched, so later rows
+    can withdraw an alert as well as raise one.
+    """
+    workspace = Workspace(spark, output_dir)
+    baseline = CategoryBaseline(read_table(spark, data_dir, "specimens"), SERVED_CATEGORIES)
+    inputs = _first_deliveries(_feed(spark, data_dir), "day", *SERVED_CATEGORIES)
+    changing = count_values(stack_text(inputs, SERVED_CATEGORIES, ["day"]))
+    counts = workspace.table("category_counts", key=["day", "column_name", "value"])
+    alerts = workspace.table(
+        "drift_alerts",
+        schema="day date, feature string, n_values bigint, n_unseen bigint, distance double",
+    )
+
+    def handle(changed: DataFrame, batch: str) -> None:
+        counts.upsert(changed, batch)
+        first_day, last_day = changed.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
+            return
+        is_touched = F.col("day").between(first_day, last_day)
+        distances = baseline.compare(counts.read().where(is_touched), ["day"])
+        raised = distances.withColumnRenamed("full_distance", "distance")
+        raised = raised.where(settled("distance") > SHIFT_LIMIT)
+        standing = alerts.read().where(~is_touched)
+        alerts.replace(standing.unionByName(raised.select(*standing.columns)), batch)
+
+    run_stream(changing, workspace, "drift_alerts", handle, every)
+    return alerts.read()

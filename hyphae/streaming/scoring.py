@@ -1,0 +1,77 @@
+"""Scoring files and requests as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hyphae.learning.saved_model import SavedModel
+from hyphae.operators import parsing, requests
+from hyphae.operators.predictions import label_text
+from hyphae.schema import SERVED_FEATURES
+from hyphae.sources.deliveries import inbox_path, stream_deliveries
+from hyphae.sources.outputs import Workspace
+from hyphae.sources.tables import stream_table
+from hyphae.streaming.runner import run_stream
+
+
+def stream_score_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Append a prediction for every record of each arriving file to `predictions`.
+
+    Unreadable files and malformed lines go to `quarantine` and do not stop the stream.
+    """
+    workspace, model = Workspace(spark, output_dir), SavedModel.load(spark, data_dir)
+    arriving = parsing.parse_lines(stream_deliveries(spark, inbox_path(data_dir, inbox)))
+
+    def predict(lines: DataFrame) -> DataFrame:
+        scored = model.score(parsing.typed_records(lines, "file_name"))
+        return scored.select("file_id", "line_no", "file_name", "pred", "proba_0", "proba_1")
+
+    predictions = workspace.table("predictions", schema=predict(arriving).schema)
+
+    def handle(lines: DataFrame, batch: str) -> None:
+        workspace.table("quarantine").append(parsing.rejected_lines(lines), batch)
+        predictions.append(predict(lines), batch)
+
+    run_stream(arriving, workspace, "score_files", handle, every)
+    return predictions.read()
+
+
+def stream_serve_and_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Score each valid single request once and append it, features as sent, to `prediction_log`.
+
+    Invalid requests go to `quarantine`; `request_totals` keeps the counts so far.
+    """
+    workspace, model = Workspace(spark, output_dir), SavedModel.load(spark, data_dir)
+    singles = stream_table(spark, data_dir, "predict_requests").where(
+        F.col("route") == requests.SINGLE
+    )
+    arriving = requests.validate(singles.dropDuplicates(["request_id"]))
+
+    def log_rows(checked: DataFrame) -> DataFrame:
+        return model.score(requests.observations(checked, requests.SINGLE)).select(
+            "request_id",
+            label_text(F.col("pred")).alias("prediction_label"),
+            F.col("proba_1").alias("prediction_probability"),
+            F.lit("boosted_trees").alias("model_type"),
+            *SERVED_FEATURES,
+            F.col("received_at").alias("created_at"),
+        )
+
+    log = workspace.table("prediction_log", schema=log_rows(arriving).schema)
+    totals = workspace.table("request_totals", schema=requests.request_counts(arriving, []).schema)
+
+    def handle(checked: DataFrame, batch: str) -> None:
+        workspace.table("quarantine").append(requests.invalid_requests(checked), batch)
+        log.append(log_rows(checked), batch)
+        counts = requests.request_counts(checked, []).unionByName(totals.read())
+        totals.replace(counts.agg(*(F.sum(name).alias(name) for name in counts.columns)), batch)
+
+    run_stream(arriving, workspace, "serve_and_log", handle, every)
+    return log.read()
