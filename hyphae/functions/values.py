@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,3 +86,8 @@ def add_up(terms: Iterable[Column]) -> Column:
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions are true in a row."""
     return add_up(F.when(condition, 1).otherwise(0) for condition in conditions)
+
+
+def any_true(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions is true in a row; never null."""
+    return F.coalesce(reduce(or_, conditions, F.lit(False)), F.lit(False))

@@ -1,71 +1,99 @@
 """The Spark ML stages that turn raw columns into a feature vector, fitted on training rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyphae.functions.sql_text import double_literal, quoted
 from hyphae.operators.columns import count_values, numeric_columns, stack_values
-from hyphae.operators.imputation import fit_means
+from hyphae.sources.tables import small_frame
 
 # A category is a level of its own if it has this share of the training rows and this many of them.
-# All rarer and unseen ones share one level, so a column has at most 1,001 however large the data.
+# All rarer and unseen ones share one level, so a column has about 1,000 at most on any data.
 MIN_LEVEL_SHARE = 0.001
 MIN_LEVEL_ROWS = 3
 
+# Being null is a level too. Those of real values begin with "=", so none can be mistaken for it.
+_NULL_LEVEL = " missing"
 
-@dataclass(frozen=True)
-class Encoder:
-    """Fitted stages that add `features`, a name per slot, and the most levels any slot has."""
 
-    stages: PipelineModel
-    names: Sequence[str]
-    most_levels: int
+def _level(column: str) -> str:
+    return f"coalesce(concat('=', string({quoted(column)})), '{_NULL_LEVEL}')"
 
 
-def _level(column: str) -> str:
-    """SQL for a cell's level; being null is a level too, and none that text could spell."""
-    return f"coalesce(concat('=', string(`{column}`)), ' missing')"
+def _finite(column: str) -> str:
+    return f"if(abs(double({quoted(column)})) < double('inf'), double({quoted(column)}), NULL)"
 
 
-def _number(column: str, fill: float | None) -> str:
-    value = f"double(`{column}`)"
-    return f"if(abs({value}) < double('inf'), {value}, double('{fill or 0.0!r}'))"
+def _fit_means(rows: DataFrame, columns: Sequence[str]) -> list[float]:
+    """The means in single precision, where the order in which rows were added does not show."""
+    means = [f"float(zeroifnull(avg({_finite(name)})))" for name in columns]
+    return list(rows.selectExpr(*means).first()) if columns else []
 
 
-def _frequent_levels(rows: DataFrame, columns: Sequence[str], n_rows: int) -> list[list[str]]:
-    if not columns:
-        return []
-    counts = count_values(stack_values(rows, [], {name: F.expr(_level(name)) for name in columns}))
+def _fit_indexer(rows: DataFrame, levels: Mapping[str, str], n_rows: int) -> Transformer:
+    """An indexer that has seen only the frequent values of each named level expression."""
+    counts = count_values(stack_values(rows, [], {to: F.expr(sql) for to, sql in levels.items()}))
     frequent = counts.where(F.col("n_rows") >= max(MIN_LEVEL_ROWS, MIN_LEVEL_SHARE * n_rows))
-    found = sorted(frequent.collect())
-    return [[level for of, level, _ in found if of == name] or [" missing"] for name in columns]
-
-
-def fit_encoder(rows: DataFrame, inputs: Sequence[str], n_rows: int, one_hot: bool) -> Encoder:
-    """Fill numbers with their mean and number the levels of all other columns.
-
-    Trees take a column of levels as one categorical slot; linear models need `one_hot`.
-    """
-    numeric = numeric_columns(rows, inputs)
-    text = [name for name in inputs if name not in numeric]
-    means, levels = fit_means(rows, numeric), _frequent_levels(rows, text, n_rows)
-
-    numbers = [f"_number{no}" for no in range(len(numeric))]
-    spelled, indexed, hot = ([f"_{s}{no}" for no in range(len(text))] for s in ("text", "no", "hot"))
-    prepared = [f"{_number(name, means[name])} AS {to}" for name, to in zip(numeric, numbers)]
-    prepared += [f"{_level(name)} AS {to}" for name, to in zip(text, spelled)]
-    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__")]
-    slots, names = indexed, text
-    if text:
-        stages.append(StringIndexerModel.from_arrays_of_labels(levels, spelled, indexed, "keep"))
-    if text and one_hot:
-        # The level that the encoder leaves out is the last one, that of rare and unseen values.
-        stages.append(OneHotEncoder(inputCols=indexed, outputCols=hot))
-        slots, names = hot, [name + level for name, own in zip(text, levels) for level in own]
-    stages.append(VectorAssembler(inputCols=[*numbers, *slots], outputCol="features"))
-    most_levels = 2 if one_hot else max(map(len, levels), default=1) + 1
-    return Encoder(Pipeline(stages=stages).fit(rows), [*numeric, *names], most_levels)
+    seen = frequent.selectExpr(*(f"if(column_name = '{to}', value, NULL) AS {to}" for to in levels))
+    nulls = small_frame(rows.sparkSession, [dict.fromkeys(levels, _NULL_LEVEL)], seen.schema)
+    indexer = StringIndexer(
+        inputCols=list(levels),
+        outputCols=[f"{name}_no" for name in levels],
+        stringOrderType="alphabetAsc",
+        handleInvalid="keep",
+    )
+    return indexer.fit(seen.union(nulls))
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Fills numbers with their mean and numbers the levels of all other columns."""
+
+    numeric: Sequence[str]
+    text: Sequence[str]
+    stages: Sequence[Transformer]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, inputs: Sequence[str], n_rows: int) -> "Encoder":
+        """Learn the means and levels of these inputs."""
+        numeric = numeric_columns(rows, inputs)
+        text = [name for name in inputs if name not in numeric]
+        levels = {f"_level{no}": _level(name) for no, name in enumerate(text)}
+        numbers = {
+            f"_number{no}": f"coalesce({_finite(name)}, {double_literal(mean)})"
+            for no, (name, mean) in enumerate(zip(numeric, _fit_means(rows, numeric)))
+        }
+        added = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | levels).items())
+        stages = [SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")]
+        if text:
+            stages.append(_fit_indexer(rows, levels, n_rows))
+        return cls(numeric, text, stages)
+
+    @property
+    def levels(self) -> list[list[str]]:
+        """The known levels of each text column."""
+        return self.stages[-1].labelsArray if self.text else []
+
+    def feature_names(self, one_hot: bool) -> list[str]:
+        """What each slot of the vector stands for."""
+        dummies = [name + level for name, own in zip(self.text, self.levels) for level in own]
+        return [*self.numeric, *(dummies if one_hot else self.text)]
+
+    def pipeline(self, rows: DataFrame, one_hot: bool) -> PipelineModel:
+        """All stages up to the vector `features`, for rows like these.
+
+        Trees take a column of levels as one categorical slot; linear models need `one_hot`.
+        """
+        stages, slots = list(self.stages), [f"_level{no}_no" for no in range(len(self.text))]
+        if one_hot and slots:
+            # The level that gets no dummy is the last one, that of rare and unseen values.
+            stages.append(OneHotEncoder(inputCols=slots, outputCols=[f"{s}_hot" for s in slots]))
+            slots = stages[-1].getOutputCols()
+        numbers = [f"_number{no}" for no in range(len(self.numeric))]
+        stages.append(VectorAssembler(inputCols=[*numbers, *slots], outputCol="features"))
+        return Pipeline(stages=stages).fit(rows)

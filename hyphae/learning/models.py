@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyphae.functions.draws import SEED
-from hyphae.learning.features import Encoder, fit_encoder
+from hyphae.functions.sql_text import quoted
+from hyphae.learning.features import Encoder
 from hyphae.session import materialize
 from hyphae.sources import files
 from hyphae.sources.outputs import Output
 
-_NUMERIC_BINS = 64
-_MOST_ROWS_PER_TASK = 2_000_000
+_NUMERIC_BINS = 32
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 class Recipe:
@@ -74,6 +76,7 @@ class RandomForest(Recipe):
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            cacheNodeIds=True,
             maxBins=bins,
             seed=self.seed,
         )
@@ -129,7 +132,7 @@ class Model:
     def chances(self, rows: DataFrame) -> DataFrame:
         """Add `chances`, the array of each class's probability."""
         chances = vector_to_array("probability").alias("chances")
-        return self.stages.transform(rows).select(*(f"`{n}`" for n in rows.columns), chances)
+        return self.stages.transform(rows).select(*map(quoted, rows.columns), chances)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `proba_1` and `pred`, which is 1 if that is above a half."""
@@ -164,46 +167,57 @@ class Model:
 
 
 def _training_partitions(n_rows: int) -> int:
-    """Fitting takes thousands of passes, each with a cost per task and a cost per row in a task.
+    """Fitting takes thousands of passes, each with a cost per task as well as a cost per row.
 
-    Their sum is least near the square root of the number of rows.
+    So the tasks only double with every tenfold of the rows, until each is as large as it may be.
     """
-    return max(math.ceil(math.sqrt(n_rows / 5000)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    return max(2 ** max(int(math.log10(n_rows)) - 1, 1), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
 class TrainingSet:
-    """Rows with a numeric `label`, laid out once for fitting any number of models.
-
-    Spark ML samples per partition. Dealing and sorting the rows by their key makes a fit the same
-    however the input was stored, and the checkpoint lets it outlive an executor.
-    """
-
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], key: Sequence[str] = ("id",)):
-        self.inputs = list(inputs)
+    """Rows with a `label` from 0 up, encoded once for fitting any number of models."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        inputs: Sequence[str],
+        key: Sequence[str] = ("id",),
+        n_classes: int = 2,
+    ):
         self.n_rows = rows.count()
         if not self.n_rows:
             raise ValueError("there are no rows to train on")
-        dealt = rows.repartition(_training_partitions(self.n_rows), *key).sortWithinPartitions(*key)
-        self.rows = materialize(dealt.select("label", *(f"`{name}`" for name in inputs)))
-        self._encoded: dict[bool, tuple[Encoder, DataFrame]] = {}
-
-    def encoded(self, one_hot: bool) -> tuple[Encoder, DataFrame]:
-        """An encoder fitted on these rows, and the rows as `label` and `features`."""
-        if one_hot not in self._encoded:
-            encoder = fit_encoder(self.rows, self.inputs, self.n_rows, one_hot)
-            vectors = materialize(encoder.stages.transform(self.rows).select("label", "features"))
-            self._encoded[one_hot] = encoder, vectors
-        return self._encoded[one_hot]
-
-    def fit(self, recipe: Recipe, one_hot: bool = False) -> Model:
-        """Fit one model; `one_hot` gives trees dummies instead of categorical slots."""
-        encoder, vectors = self.encoded(one_hot or recipe.needs_dummies)
-        fitted = recipe.estimator(self.n_rows, max(_NUMERIC_BINS, encoder.most_levels)).fit(vectors)
-        return Model(PipelineModel([*encoder.stages.stages, fitted]), encoder.names, recipe.params())
+        classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+        self._encoder = Encoder.fit(rows, inputs, self.n_rows)
+        # Spark ML samples per partition. Dealing and sorting the rows by their key makes a fit the
+        # same however the input was stored.
+        self._rows = (
+            rows.withMetadata("label", classes)
+            .repartition(_training_partitions(self.n_rows), *key)
+            .sortWithinPartitions(*key)
+        )
+        self._encoded: dict[bool, tuple[PipelineModel, DataFrame]] = {}
+        self._encoding = threading.Lock()
+
+    def fit(self, recipe: Recipe) -> Model:
+        """Fit one model; several may be fitted at the same time."""
+        pipeline, vectors = self._vectors(recipe.needs_dummies)
+        bins = max([_NUMERIC_BINS, *(len(levels) + 1 for levels in self._encoder.levels)])
+        classifier = recipe.estimator(self.n_rows, bins).fit(vectors)
+        names = self._encoder.feature_names(recipe.needs_dummies)
+        return Model(PipelineModel([*pipeline.stages, classifier]), names, recipe.params())
 
     def log_loss(self, regression: Model) -> float:
         """The summed log loss, on these rows, of a logistic regression fitted on them."""
         margin = vector_to_array("rawPrediction")[1]
         softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-        scored = regression.classifier.transform(self.encoded(one_hot=True)[1])
+        scored = regression.classifier.transform(self._vectors(one_hot=True)[1])
         return scored.agg(F.sum(softplus - F.col("label") * margin)).first()[0]
+
+    def _vectors(self, one_hot: bool) -> tuple[PipelineModel, DataFrame]:
+        with self._encoding:
+            if one_hot not in self._encoded:
+                pipeline = self._encoder.pipeline(self._rows, one_hot)
+                vectors = pipeline.transform(self._rows).select("label", "features")
+                self._encoded[one_hot] = pipeline, materialize(vectors)
+            return self._encoded[one_hot]

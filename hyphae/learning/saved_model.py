@@ -1,39 +1,31 @@
 """Tree ensembles kept as two plain tables, their inputs and their nodes, and scoring with them.
 
-Nothing is fitted while scoring and no row is dropped, so a row's result depends on that row alone.
+The trees become SQL expressions, so scoring is a projection that needs no shuffle and no Python
+worker. Nothing is fitted and no row is dropped: a row's result depends on that row alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hyphae.functions.values import flag_value
+from hyphae.functions.sql_text import double_literal, quoted, text_literal
+from hyphae.functions.values import FALSE_WORDS, TRUE_WORDS
 from hyphae.schema import TABLE_SCHEMAS
 from hyphae.sources import files
 from hyphae.sources.tables import table_path
 
-# Every task holds the whole model, so larger tables than this are refused.
-MAX_MODEL_ROWS = 1_000_000
+# A model becomes part of the query plan, so tables of more rows than this are refused.
+MAX_MODEL_ROWS = 100_000
 
-_PATHS_PER_STEP = 2**15
 
-
-def _bounded(rows: DataFrame, what: str) -> list[Row]:
-    taken = rows.take(MAX_MODEL_ROWS + 1)
-    if not taken:
-        raise ValueError(f"{what} is missing")
-    if len(taken) > MAX_MODEL_ROWS:
-        raise ValueError(f"{what} has more than {MAX_MODEL_ROWS} rows")
-    return taken
-
-
-def _read(spark: SparkSession, name: str, data_dir: str, path: str | None) -> DataFrame:
+def _read(spark: SparkSession, name: str, data_dir: str, path: str | None) -> list[Row]:
     path = files.require(spark, str(path or table_path(data_dir, name)))
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).take(MAX_MODEL_ROWS + 1)
+    if len(rows) > MAX_MODEL_ROWS:
+        raise ValueError(f"{path} has more than {MAX_MODEL_ROWS} rows")
+    return rows
 
 
 @dataclass(frozen=True)
@@ -45,111 +37,106 @@ class FeatureList:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, path: str | None = None) -> "FeatureList":
         """The list at `path`, or else the input table `model_features`."""
-        rows = _bounded(_read(spark, "model_features", data_dir, path), "the feature list")
-        return cls(sorted(rows, key=lambda feature: feature.feature_no))
+        features = _read(spark, "model_features", data_dir, path)
+        if not features:
+            raise ValueError("the feature list is empty")
+        return cls(sorted(features, key=lambda feature: feature.feature_no))
 
     @property
     def names(self) -> list[str]:
         return [feature.feature_name for feature in self.features]
 
-    def columns(self, rows: DataFrame) -> list[Column]:
-        """The inputs of raw rows as doubles; a source column that the rows lack is missing."""
+    @property
+    def slots(self) -> dict[str, str]:
+        """The column that holds each feature; the names themselves may differ only in case."""
+        return {name: f"_input{no}" for no, name in enumerate(self.names)}
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the `slots` to raw rows; a source column that the rows lack is missing."""
         present = set(rows.columns)
 
-        def value(feature: Row) -> Column:
-            name = feature.source_column
-            source = F.col(name) if name in present else F.lit(None).cast("string")
+        def value(feature: Row) -> str:
+            name, fill = feature.source_column, double_literal(feature.fill_value)
+            source = quoted(name) if name in present else "string(NULL)"
             if feature.feature_kind == "dummy":
-                return source.eqNullSafe(feature.category).cast("double")
-            number = flag_value(source) if feature.feature_kind == "flag" else source
-            return F.coalesce(number.cast("double"), F.lit(feature.fill_value))
+                return f"double({source} <=> {text_literal(feature.category)})"
+            if feature.feature_kind == "flag":
+                word = f"lower(string({source}))"
+                return f"if({word} IN {TRUE_WORDS}, 1D, if({word} IN {FALSE_WORDS}, 0D, {fill}))"
+            return f"coalesce(try_cast({source} AS double), {fill})"
+
+        return self._with_slots(rows, value)
+
+    def align(self, rows: DataFrame, given: str) -> DataFrame:
+        """Add the `slots` from a map of numbers by feature name; an absent feature is 0."""
+        return self._with_slots(
+            rows, lambda feature: f"coalesce({given}[{text_literal(feature.feature_name)}], 0D)"
+        )
+
+    def _with_slots(self, rows: DataFrame, value: Callable[[Row], str]) -> DataFrame:
+        filled = zip(self.features, self.slots.values())
+        return rows.selectExpr("*", *(f"{value(feature)} AS {slot}" for feature, slot in filled))
 
-        return [value(feature).alias(feature.feature_name) for feature in self.features]
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """Halving keeps the sum of hundreds of terms shallow enough for Spark's recursive rules."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
 
 
 @dataclass(frozen=True)
-class SavedModel:
-    """One stage's trees as flat arrays. A node's children lie side by side, the left one first."""
+class SavedModels:
+    """The ensembles of all stages, such as production and staging, and the inputs they share."""
 
     inputs: FeatureList
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    right: np.ndarray
-    leaf_value: np.ndarray
-    depth: int
+    nodes: Sequence[Row]
 
     @classmethod
     def load(
         cls,
         spark: SparkSession,
         data_dir: str,
-        stage: str = "production",
         model_path: str | None = None,
         features_path: str | None = None,
-    ) -> "SavedModel":
-        """The model of a stage, from the given paths or else from the input tables."""
+    ) -> "SavedModels":
+        """The models at the given paths, or else in the input tables."""
         nodes = _read(spark, "model_nodes", data_dir, model_path)
-        nodes = _bounded(nodes.where(F.col("model_stage") == stage), f"the {stage} model")
-        return cls.from_nodes(nodes, FeatureList.load(spark, data_dir, features_path))
-
-    @classmethod
-    def from_nodes(cls, nodes: Sequence[Row], inputs: FeatureList) -> "SavedModel":
-        """Lay out nodes in which node n leads to 2n below its threshold, and else to 2n + 1."""
-        nodes = sorted(nodes, key=lambda node: (node.tree_no, node.node_no))
-        place = {(node.tree_no, node.node_no): at for at, node in enumerate(nodes)}
-        column = {name: at for at, name in enumerate(inputs.names)}
-        if unknown := {node.feature_name for node in nodes if not node.is_leaf} - set(column):
+        return cls(FeatureList.load(spark, data_dir, features_path), nodes)
+
+    def margin(self, stage: str) -> Column:
+        """The sum of the leaves that a row with filled slots reaches in a stage's trees."""
+        nodes = {(n.tree_no, n.node_no): n for n in self.nodes if n.model_stage == stage}
+        slots = self.inputs.slots
+        if not nodes:
+            raise ValueError(f"there is no {stage} model")
+        if unknown := {n.feature_name for n in nodes.values() if not n.is_leaf} - set(slots):
             raise ValueError(f"the feature list lacks {', '.join(sorted(unknown))}")
 
-        def step(at: int, node: Row) -> tuple[int, float, int]:
+        def descend(tree_no: int, node_no: int) -> str:
+            node = nodes[tree_no, node_no]
             if node.is_leaf:
-                # Nothing lies below this threshold, so a row that has reached the leaf stays.
-                return 0, -np.inf, at
-            right = place[node.tree_no, 2 * node.node_no + 1]
-            return column[node.feature_name], node.threshold, right
-
-        feature, threshold, right = zip(*(step(at, node) for at, node in enumerate(nodes)))
-        return cls(
-            inputs,
-            roots=np.array([at for at, node in enumerate(nodes) if node.node_no == 1]),
-            feature=np.array(feature),
-            threshold=np.array(threshold),
-            right=np.array(right),
-            leaf_value=np.array([node.leaf_value for node in nodes]),
-            depth=max(node.node_no for node in nodes).bit_length() - 1,
-        )
-
-    def margin(self, vector: Column) -> Column:
-        """The sum of the leaves that an encoded row reaches.
-
-        Arrow batches of rows walk all trees at once, a level per step. As nested CASE expressions,
-        an ensemble of this size compiles to a method too large for the JVM to optimise.
-        """
-        roots, feature, threshold, right = self.roots, self.feature, self.threshold, self.right
-        leaf_value, depth, width = self.leaf_value, self.depth, len(self.inputs.features)
-        rows_per_step = max(1, _PATHS_PER_STEP // len(roots))
-
-        @F.arrow_udf("double")
-        def sum_of_leaves(vectors: pa.Array) -> pa.Array:
-            cells, sums = vectors.flatten().to_numpy(), np.empty(len(vectors))
-            for start in range(0, len(sums), rows_per_step):
-                rows = np.arange(start, min(start + rows_per_step, len(sums)))
-                first_cell, node = rows[:, None] * width, np.tile(roots, (len(rows), 1))
-                for _ in range(depth):
-                    goes_left = cells.take(first_cell + feature.take(node)) < threshold.take(node)
-                    node = right.take(node) - goes_left
-                sums[rows] = leaf_value.take(node).sum(axis=1)
-            return pa.array(sums)
-
-        return sum_of_leaves(vector)
-
-    def score(self, rows: DataFrame, vector: Column | None = None, prefix: str = "") -> DataFrame:
-        """Add `pred`, `proba_0` and `proba_1` to raw rows, or to rows with an encoded `vector`."""
-        margin = F.col("_margin")
-        proba_1 = 1.0 / (1.0 + F.exp(-margin))
-        results = {"pred": (margin > 0).cast("int"), "proba_0": 1.0 - proba_1, "proba_1": proba_1}
-        vector = F.array(*self.inputs.columns(rows)) if vector is None else vector
-        return rows.withColumn("_margin", self.margin(vector)).select(
-            *rows.columns, *(result.alias(prefix + name) for name, result in results.items())
-        )
+                return double_literal(node.leaf_value)
+            is_below = f"{slots[node.feature_name]} < {double_literal(node.threshold)}"
+            left, right = descend(tree_no, 2 * node_no), descend(tree_no, 2 * node_no + 1)
+            return f"if({is_below}, {left}, {right})"
+
+        trees = [descend(tree_no, 1) for tree_no, node_no in sorted(nodes) if node_no == 1]
+        # Whole-stage code would put all trees into one method, too long for the JVM to compile.
+        # A lambda, here one that adds 0, has Spark generate short methods instead: five times
+        # as fast.
+        return F.expr(f"{_sum_of(trees)} + aggregate(array(0D), 0D, (a, b) -> a + b)")
+
+    def score(self, rows: DataFrame, stage: str, prefix: str = "") -> DataFrame:
+        """Add a stage's `pred`, `proba_0` and `proba_1` to raw rows."""
+        return self.predict(self.inputs.encode(rows), self.margin(stage), prefix)
+
+    def predict(self, encoded: DataFrame, margin: Column, prefix: str = "") -> DataFrame:
+        """Replace the slots of encoded rows by the prediction that follows from a margin."""
+        proba_1 = 1.0 / (1.0 + F.exp(-F.col("_margin")))
+        prediction = {
+            f"{prefix}pred": (F.col("_margin") > 0).cast("int"),
+            f"{prefix}proba_0": 1.0 - proba_1,
+            f"{prefix}proba_1": proba_1,
+        }
+        scored = encoded.withColumn("_margin", margin).withColumns(prediction)
+        return scored.drop("_margin", *self.inputs.slots.values())

@@ -16,6 +16,7 @@ from hyphae.operators import encoding, imputation, scaling
 from hyphae.operators.columns import numeric_columns, text_columns
 from hyphae.operators.scaling import Moments
 from hyphae.schema import FLAGS, MEASUREMENTS, SPARSE_COLUMNS
+from hyphae.session import run_together
 from hyphae.sources.outputs import Workspace
 
 # The categories whose gaps are filled by sampling, and those whose rare values are pooled.
@@ -66,7 +67,7 @@ class Cleaner:
     rules: CleaningRules
     flag_fills: dict[str, int]
     moments: dict[str, Moments]
-    donors: DataFrame
+    sampler: imputation.Sampler
     rare_map: DataFrame
 
     @classmethod
@@ -77,18 +78,19 @@ class Cleaner:
         state: Workspace,
         rules: CleaningRules = CleaningRules(),
     ) -> "Cleaner":
-        """Fit on rows with a unique `key`, save to `state` and return what was saved."""
+        """Fit on rows with a unique `key`, and save what was fitted to `state`."""
         rules = rules.among(rows.columns)
-        donors = state.save("donors", imputation.fit_donors(rows, rules.sample))
-        filled = imputation.fill_by_sampling(rows, rules.sample, donors, key, rules.seed)
-        state.save("rare_map", encoding.fit_rare_map(filled, rules.pool, rules.rare_below))
-        constants = {
-            "rules": asdict(rules),
-            "flag_fills": imputation.fit_flag_fills(rows, rules.flags),
-            "moments": scaling.fit_moments(rows, rules.outliers),
-        }
+        donors, flag_fills, moments = run_together(
+            lambda: state.save("donors", imputation.fit_donors(rows, rules.sample)),
+            lambda: imputation.fit_flag_fills(rows, rules.flags),
+            lambda: scaling.fit_moments(rows, rules.outliers),
+        )
+        sampler = imputation.Sampler(donors)
+        filled = sampler.fill(rows, [n for n in rules.sample if n in rules.pool], key, rules.seed)
+        rare_map = state.save("rare_map", encoding.fit_rare_map(filled, rules.pool, rules.rare_below))
+        constants = {"rules": asdict(rules), "flag_fills": flag_fills, "moments": moments}
         state.save_document("cleaner", constants)
-        return cls.load(state)
+        return cls(rules, flag_fills, moments, sampler, rare_map)
 
     @classmethod
     def load(cls, state: Workspace) -> "Cleaner":
@@ -98,7 +100,7 @@ class Cleaner:
             CleaningRules(**constants["rules"]),
             constants["flag_fills"],
             _load_moments(constants["moments"]),
-            state.table("donors").read(),
+            imputation.Sampler(state.table("donors").read()),
             state.table("rare_map").read(),
         )
 
@@ -110,7 +112,7 @@ class Cleaner:
             for name, fill in self.flag_fills.items()
         }
         encoded = rows.withColumns(flags).drop(*rules.drop, *rules.flags)
-        filled = imputation.fill_by_sampling(encoded, rules.sample, self.donors, key, rules.seed)
+        filled = self.sampler.fill(encoded, rules.sample, key, rules.seed)
         return encoding.pool_rare(filled, rules.pool, self.rare_map)
 
     def training_rows(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -135,9 +137,12 @@ class Standardizer:
     ) -> "Standardizer":
         """Fit on these columns, save to `state` and return what was saved."""
         text, numeric = text_columns(rows, columns), numeric_columns(rows, columns)
-        codes = state.save("codes", encoding.fit_codes(rows, text))
-        modes, code_moments = _modes_and_code_moments(codes, text, rows.count())
-        medians = imputation.fit_medians(rows, numeric)
+        codes, medians, n_rows = run_together(
+            lambda: state.save("codes", encoding.fit_codes(rows, text)),
+            lambda: imputation.fit_medians(rows, numeric),
+            rows.count,
+        )
+        modes, code_moments = _modes_and_code_moments(codes, text, n_rows)
         moments = scaling.fit_moments(imputation.fill(rows, medians), numeric)
         constants = {
             "fills": modes | medians,

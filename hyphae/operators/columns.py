@@ -85,6 +85,15 @@ def stamp_version(rows: DataFrame, data_version: str) -> DataFrame:
     )
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, for rows that are copies of each other if their keys are equal.
+
+    Making the text columns part of the key changes nothing then, but lets Spark hash the rows
+    instead of sorting them. Unlike `distinct`, it leaves the sign of a zero as it is.
+    """
+    return rows.dropDuplicates([*key, *text_columns(rows)])
+
+
 def record(**fields: Column | str | float | None) -> Column:
     """A struct of named columns and constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

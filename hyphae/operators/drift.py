@@ -23,7 +23,7 @@ from hyphae.operators.columns import (
 )
 from hyphae.operators.joins import Lookup, with_group_totals
 from hyphae.operators.ordering import ordered_scan
-from hyphae.session import materialize
+from hyphae.session import materialize, run_together
 from hyphae.sources.tables import small_frame
 
 # The summed share difference above which a category has shifted, and the conventional p-values
@@ -266,8 +266,10 @@ def _report(
 ) -> DataFrame:
     """Both kinds of test as one row per expected group and feature, with the drifted count."""
     results = ["feature", "drift_score", "p_value", "drifted"]
-    of_numbers = ks_test(number_pairs, by, threshold).withColumnRenamed("ks_stat", "drift_score")
-    of_text = share_test(text_pairs, by, threshold)
+    of_numbers, of_text = run_together(
+        lambda: ks_test(number_pairs, by, threshold).withColumnRenamed("ks_stat", "drift_score"),
+        lambda: share_test(text_pairs, by, threshold),
+    )
     tested = of_numbers.select(*by, *results).unionByName(of_text.select(*by, *results))
     complete = expected.join(tested, [*by, "feature"], "left").fillna({"drifted": False})
     # A group has one row per feature, so it can be gathered.

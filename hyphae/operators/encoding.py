@@ -4,18 +4,22 @@ Whatever is fitted here has a row per category and so grows with the data. It st
 applied by joins.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hyphae.functions.values import count_true
-from hyphae.operators.columns import count_values, stack_text
+from hyphae.functions.sql_text import quoted, text_literal
+from hyphae.functions.values import any_true, count_true
+from hyphae.operators.columns import count_values, record, stack_text
 from hyphae.operators.joins import Lookup
 from hyphae.operators.ordering import number_rows
 from hyphae.operators.profiling import count_categories
 from hyphae.session import materialize
+from hyphae.sources.outputs import STORED_AS_VECTOR, Workspace
 from hyphae.sources.tables import small_frame
 
 # A category held by fewer rows than this is pooled under the name that follows.
@@ -72,57 +76,88 @@ def apply_codes(rows: DataFrame, columns: Sequence[str], codes: DataFrame) -> Da
     return joined.withColumns({**coded, "n_unseen": n_unseen}).select(*rows.columns, "n_unseen")
 
 
-def fit_feature_list(rows: DataFrame, plain: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """The ordered inputs of a model: the plain columns, then one dummy per value of a category.
+@dataclass(frozen=True)
+class OneHot:
+    """The ordered inputs of a model: plain columns, then one dummy per value of each category.
 
-    The first value of each category in sorted order gets no dummy; it is the baseline.
+    A category's first value in sorted order is its baseline and gets no dummy. `feature_list` has
+    the `feature_no`, `feature_name`, `column_name` and, for dummies, `category` of every input.
     """
-    values = materialize(stack_text(rows, categories).distinct())
-    baselines = Lookup(values.groupBy("column_name").agg(F.min("value").alias("value")))
-    dummies = baselines.join(values, ["column_name", "value"], "left_anti").select(
-        F.concat_ws("_", "column_name", "value").alias("feature_name"),
-        "column_name",
-        F.col("value").alias("category"),
-        F.array_position(F.lit(list(categories)), F.col("column_name")).alias("column_no"),
-    )
-    numbered = number_rows(dummies, [], ["column_no", "category"], "feature_no", len(plain))
-    first = small_frame(
-        rows.sparkSession,
-        [dict(feature_no=no, feature_name=name, column_name=name) for no, name in enumerate(plain)],
-        "feature_no bigint, feature_name string, column_name string, category string",
-    )
-    return first.unionByName(numbered.drop("column_no"))
-
-
-def with_dummies(rows: DataFrame, categories: Sequence[str], feature_list: DataFrame) -> DataFrame:
-    """Add the dummies that are 1 in each row: `dummies` by name and `dummy_nos` by number."""
-    numbers = feature_list.where(F.isnotnull("category")).drop("feature_name")
-    probes = {name: F.col(name) for name in categories}
-    joined = Lookup(numbers).join_per_column(rows, probes, "category", "feature_no")
-    found = {name: F.col(f"{name}_feature_no") for name in categories}
-    names = [F.when(no.isNotNull(), F.concat(F.lit(f"{n}_"), n)) for n, no in found.items()]
-    return joined.select(
-        *rows.columns,
-        F.sort_array(F.array_compact(F.array(*names))).cast("array<string>").alias("dummies"),
-        F.array_compact(F.array(*found.values())).cast("array<bigint>").alias("dummy_nos"),
-    )
+
+    plain: Sequence[str]
+    baselines: Mapping[str, str]
+    n_features: int
+    feature_list: DataFrame
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, plain: Sequence[str], categories: Sequence[str], state: Workspace
+    ) -> "OneHot":
+        """Find the dummies of these rows, and save the list in `state` as `feature_list`."""
+        values = materialize(stack_text(rows, categories).distinct().toDF("column_name", "category"))
+        found = values.groupBy("column_name").agg(F.min("category"), F.count("*") - 1).collect()
+        baselines = {name: baseline for name, baseline, _ in found}
+        baselines = {name: baselines[name] for name in categories if name in baselines}
+
+        column, category = F.col("column_name"), F.col("category")
+        is_baseline = any_true((column == n) & (category == b) for n, b in baselines.items())
+        dummies = values.where(~is_baseline).withColumns(
+            {
+                "feature_name": F.concat_ws("_", column, category),
+                "column_no": F.array_position(F.lit(list(categories)), column),
+            }
+        )
+        numbered = number_rows(dummies, [], ["column_no", "category"], "feature_no", len(plain))
+        first = small_frame(
+            rows.sparkSession,
+            [dict(feature_no=no, feature_name=n, column_name=n) for no, n in enumerate(plain)],
+            "feature_no bigint, feature_name string, column_name string, category string",
+        )
+        feature_list = state.save("feature_list", first.unionByName(numbered.drop("column_no")))
+        return cls(plain, baselines, len(plain) + sum(n for _, _, n in found), feature_list)
+
+    def dummy_names(self) -> Column:
+        """The sorted names of the dummies that are 1 in one of the fitted rows."""
+        names = [
+            F.when(F.col(name) != baseline, F.concat(F.lit(f"{name}_"), name))
+            for name, baseline in self.baselines.items()
+        ]
+        return F.sort_array(F.array_compact(F.array(*names))).cast("array<string>")
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add all inputs as `features`, a struct that a table reads back as a sparse ML vector.
+
+        Only the dummies that are 1 take up room, so there may be any number of them.
+        """
+        numbers = self._dummies().select("column_name", "category", "feature_no")
+        probes = {name: F.col(name) for name in self.baselines}
+        joined = Lookup(numbers).join_per_column(rows, probes, "category", "feature_no")
+        places = [*map(F.lit, range(len(self.plain))), *(f"{name}_feature_no" for name in probes)]
+        indices = F.array_compact(F.array(*places)).cast("array<int>")
+        plain = F.array(*(F.coalesce(F.col(n).cast("double"), F.lit(math.nan)) for n in self.plain))
+        vector = record(
+            type=F.lit(0).cast("tinyint"),
+            size=self.n_features,
+            indices=indices,
+            values=F.concat(plain, F.array_repeat(F.lit(1.0), F.size(indices) - len(self.plain))),
+        )
+        return joined.select(*rows.columns, vector.alias("features", metadata=STORED_AS_VECTOR))
+
+    def with_columns(self, rows: DataFrame, limit: int = MAX_DUMMY_COLUMNS) -> DataFrame:
+        """Add a 0/1 column per dummy; beyond `limit` dummies, `with_vector` takes over."""
+        if self.n_features - len(self.plain) > limit:
+            return self.with_vector(rows)
+        columns = [
+            f"tinyint({quoted(source)} <=> {text_literal(category)}) AS {dummy_column(no, name)}"
+            for no, name, source, category in sorted(self._dummies().collect())
+        ]
+        return rows.selectExpr("*", *columns)
+
+    def _dummies(self) -> DataFrame:
+        return self.feature_list.where(F.isnotnull("category"))
 
 
 def dummy_column(feature_no: int, feature_name: str) -> str:
     """A dummy's column name. The number tells apart values that differ only in case or signs."""
-    return f"x{feature_no}_{re.sub(r'[^0-9A-Za-z_]', '_', feature_name)}"
-
-
-def widen(encoded: DataFrame, feature_list: DataFrame, limit: int = MAX_DUMMY_COLUMNS) -> DataFrame:
-    """Spell `dummy_nos` out as one 0/1 column per dummy.
-
-    With more than `limit` dummies the rows keep `dummy_nos`, which says the same in sparse form.
-    """
-    dummies = feature_list.where(F.isnotnull("category")).select("feature_no", "feature_name")
-    if dummies.count() > limit:
-        return encoded
-    columns = [
-        f"tinyint(array_contains(dummy_nos, {no})) AS {dummy_column(no, name)}"
-        for no, name in sorted(dummies.collect())
-    ]
-    return encoded.selectExpr("* EXCEPT (dummy_nos)", *columns)
+    plain = re.sub("[^0-9a-z_]", "_", feature_name.lower())
+    return plain if plain == feature_name else f"x{feature_no}_{plain}"

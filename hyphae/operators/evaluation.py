@@ -199,7 +199,6 @@ def deployment_checks(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def scorecard(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The five headline metrics, their mean, calibration quality and a band for those two."""
-    scored = materialize(scored.select(*by, "label", "pred", "proba_1"))
     headline = ["accuracy", "precision", "recall", "f1_score", "auc"]
     calibration = (
         _probability_bins(scored, by)

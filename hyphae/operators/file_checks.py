@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hyphae.functions.fields import delimiter_name, join_fields
 from hyphae.functions.names import TARGET_NAMES, tidied, unaliased, underscored, worded
 from hyphae.functions.values import is_plain_number, names_where
-from hyphae.operators.parsing import HEADER, MALFORMED, RECORD, UNREADABLE, has_column
+from hyphae.operators.parsing import FILE_LAYOUT, HEADER, MALFORMED, RECORD, UNREADABLE, has_column
 from hyphae.operators.quality import ShapeGate
 from hyphae.schema import MEASUREMENTS
 
@@ -20,8 +20,22 @@ def _is(kind: str) -> Column:
     return F.col("kind") == kind
 
 
-def file_summaries(lines: DataFrame) -> DataFrame:
-    """Per file: how it was read, its target column and how many columns, records and gaps it has."""
+def tally_lines(lines: DataFrame) -> DataFrame:
+    """Parsed lines with the records of each file shrunk to one row; `count` says of how many."""
+    is_rejected = F.col("kind").isin(MALFORMED, UNREADABLE)
+    details = [F.when(is_rejected, F.col(name)).alias(name) for name in ("line_no", "line")]
+    return lines.groupBy(*FILE_LAYOUT, "kind", *details).count()
+
+
+def source_files(tallies: DataFrame) -> DataFrame:
+    """Each file with its layout and how many records and malformed lines it has."""
+    return tallies.groupBy(*FILE_LAYOUT).agg(
+        F.sum(F.when(_is(RECORD), F.col("count")).otherwise(0)).alias("n_rows"),
+        F.count_if(_is(MALFORMED)).alias("n_bad_lines"),
+    )
+
+
+def _file_summaries(lines: DataFrame) -> DataFrame:
     n_empty = F.size("fields") - F.size(F.array_remove("fields", ""))
     targets = F.lit(list(TARGET_NAMES))
     target_places = F.transform("fields", lambda name: F.array_position(targets, tidied(name)))
@@ -40,10 +54,10 @@ def file_summaries(lines: DataFrame) -> DataFrame:
 
 
 def gate_files(lines: DataFrame, gate: ShapeGate) -> DataFrame:
-    """`file_summaries` with the checks of the gate that each file fails."""
+    """Per file: how it was read, its shape and target column, and the checks that it fails."""
     has_class = F.coalesce(F.col("target_column").isin("class", "class_encoded"), F.lit(False))
     failed = gate.failed_checks(F.col("n_rows"), F.col("n_columns"), has_class)
-    gated = file_summaries(lines).withColumn("failed_checks", failed)
+    gated = _file_summaries(lines).withColumn("failed_checks", failed)
     return gated.withColumn("passed", F.size("failed_checks") == 0)
 
 
@@ -82,28 +96,27 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 
 def standard_lines(lines: DataFrame) -> DataFrame:
-    """Headers and records as comma-separated lines, with header names repaired but not re-cased."""
+    """Parsed lines with headers and records rewritten: comma-separated, header names repaired."""
     repaired = F.transform("fields", lambda name: unaliased(underscored(name)))
-    fields = F.when(_is(HEADER), repaired).otherwise(F.col("fields"))
-    kept = lines.where(F.col("kind").isin(HEADER, RECORD))
-    return kept.select("file_id", "line_no", join_fields(fields).alias("line"))
+    line = F.col("line")
+    needs_no_quotes = ~line.contains('"') & ((F.col("delimiter") == ",") | ~line.contains(","))
+    standard = (
+        F.when(_is(HEADER), join_fields(repaired))
+        .when(~_is(RECORD), line)
+        .when(needs_no_quotes, F.replace(line, F.col("delimiter"), F.lit(",")))
+        .otherwise(join_fields(F.col("fields")))
+    )
+    return lines.select("file_id", "file_name", "line_no", "kind", standard.alias("line"))
 
 
 def missing_required_columns() -> Column:
-    """The required columns that a parsed line's file lacks."""
+    """The required columns that a parsed header or line's file lacks."""
     return names_where({name: ~has_column(name) for name in REQUIRED_COLUMNS})
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
+def rejected_files(headers: DataFrame) -> DataFrame:
     """The files that are unreadable or lack a required column, with the reason."""
-    reason = F.when(_is(UNREADABLE), UNREADABLE).otherwise("missing_columns")
-    return (
-        lines.where(F.col("line_no") == 1)
-        .select(
-            "file_id",
-            "file_name",
-            reason.alias("reason"),
-            missing_required_columns().alias("missing_columns"),
-        )
-        .where(F.size("missing_columns") > 0)
-    )
+    reason = F.when(F.isnull("delimiter"), UNREADABLE).otherwise("missing_columns").alias("reason")
+    missing = missing_required_columns().alias("missing_columns")
+    alerts = headers.select("file_id", "file_name", reason, missing)
+    return alerts.where(F.size("missing_columns") > 0)

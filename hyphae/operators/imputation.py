@@ -11,6 +11,7 @@ from hyphae.operators.columns import count_values, numeric_columns, stack_text,
 from hyphae.operators.joins import Lookup
 from hyphae.operators.ordering import ordered_scan
 from hyphae.operators.profiling import numeric_summaries, text_summaries
+from hyphae.session import run_together
 
 # What a gap becomes in a column that has no value to draw.
 UNKNOWN = "Unknown"
@@ -42,8 +43,11 @@ def fit_means(rows: DataFrame, columns: Sequence[str]) -> Fills:
 
 def fit_modes_and_medians(rows: DataFrame, columns: Sequence[str]) -> Fills:
     """The mode of each text column and the median of each numeric one."""
-    modes = fit_modes(rows, text_columns(rows, columns))
-    return modes | fit_medians(rows, numeric_columns(rows, columns))
+    modes, medians = run_together(
+        lambda: fit_modes(rows, text_columns(rows, columns)),
+        lambda: fit_medians(rows, numeric_columns(rows, columns)),
+    )
+    return modes | medians
 
 
 def fit_flag_fills(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -78,43 +82,47 @@ def fit_donors(
     )
 
 
-def fill_by_sampling(
-    rows: DataFrame,
-    columns: Sequence[str],
-    donors: DataFrame,
-    key: Sequence[str],
-    seed: int = SEED,
-    placeholders: Sequence[str] = PLACEHOLDERS,
-) -> DataFrame:
-    """Give each missing cell the value that holds a ticket drawn from the row's key.
+class Sampler:
+    """Gives each missing cell the value of `fit_donors` that holds a ticket drawn for the row.
 
-    Finding the holder is a range lookup. To make it an equi-join, the tickets are cut into as many
-    blocks as there are values, so a drawn ticket meets two candidates on average.
+    Finding the holder is a range lookup. To make it an equi-join, a column's tickets are cut into
+    as many blocks as it has values, so a drawn ticket meets two candidates on average.
     """
-    sizes = donors.groupBy("column_name").agg(F.max("last_ticket") + 1, F.count("*")).collect()
-    n_tickets = dict.fromkeys(columns, 1) | {name: tickets for name, tickets, _ in sizes}
-    width = dict.fromkeys(columns, 1) | {name: tickets // n for name, tickets, n in sizes}
 
-    def block(ticket: Column, block_width: Column | int) -> Column:
-        return F.call_function("div", ticket, F.lit(block_width))
+    def __init__(self, donors: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS):
+        sizes = donors.groupBy("column_name").agg(F.max("last_ticket") + 1, F.count("*")).collect()
+        self._placeholders = placeholders
+        self._n_tickets = {name: n_tickets for name, n_tickets, _ in sizes}
+        self._block_width = {name: n_tickets // n_values for name, n_tickets, n_values in sizes}
+
+        widths = (F.when(F.col("column_name") == n, w) for n, w in self._block_width.items())
+        width = F.coalesce(*widths, F.lit(1))
+        blocks = F.sequence(_block(F.col("first_ticket"), width), _block(F.col("last_ticket"), width))
+        self._holders = Lookup(donors.withColumn("block", F.explode(blocks)))
+
+    def fill(
+        self, rows: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int = SEED
+    ) -> DataFrame:
+        """Fill these columns; the draws depend on the row's `key` and the seed alone."""
+        gaps = {name: is_missing(name, self._placeholders) for name in columns}
+        tickets = {
+            name: F.pmod(draw(key, f"impute {name}", seed), F.lit(self._n_tickets.get(name, 1)))
+            for name in columns
+        }
+        blocks = {
+            name: F.when(gaps[name], _block(tickets[name], self._block_width.get(name, 1)))
+            for name in columns
+        }
+        first, last = F.col("first_ticket"), F.col("last_ticket")
+        drawn = self._holders.join_per_column(
+            rows, blocks, "block", "donor", accept=lambda name: tickets[name].between(first, last)
+        )
+        filled = {
+            name: F.when(gap, F.coalesce(f"{name}_donor", F.lit(UNKNOWN))).otherwise(F.col(name))
+            for name, gap in gaps.items()
+        }
+        return drawn.withColumns(filled).select(*rows.columns)
 
-    def ticket(name: str) -> Column:
-        return F.pmod(draw(key, f"impute {name}", seed), F.lit(n_tickets[name]))
 
-    own_width = F.coalesce(*(F.when(F.col("column_name") == n, w) for n, w in width.items()), F.lit(1))
-    blocks = F.sequence(
-        block(F.col("first_ticket"), own_width), block(F.col("last_ticket"), own_width)
-    )
-    gaps = {name: is_missing(name, placeholders) for name in columns}
-    drawn = Lookup(donors.withColumn("block", F.explode(blocks))).join_per_column(
-        rows,
-        {name: F.when(gaps[name], block(ticket(name), width[name])) for name in columns},
-        key="block",
-        value="donor",
-        accept=lambda name: ticket(name).between(F.col("first_ticket"), F.col("last_ticket")),
-    )
-    filled = {
-        name: F.when(gap, F.coalesce(f"{name}_donor", F.lit(UNKNOWN))).otherwise(F.col(name))
-        for name, gap in gaps.items()
-    }
-    return drawn.withColumns(filled).select(*rows.columns)
+def _block(ticket: Column, width: Column | int) -> Column:
+    return F.call_function("div", ticket, F.lit(width))

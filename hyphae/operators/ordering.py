@@ -82,11 +82,12 @@ def ordered_scan(
 
     part = Window.partitionBy(SLICE, *group)
     upto = part.orderBy(*order)
+    whole = upto.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = upto.rowsBetween(Window.unboundedPreceding, -1)
     later = part.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
     within_slice = {
         **{name: F.sum(value(name)).over(upto) for name in running},
-        **{name: F.sum(value(name)).over(part) for name in totals},
+        **{name: F.sum(value(name)).over(whole) for name in totals},
         **{name: F.last(value(name), True).over(earlier) for name in previous},
         **{name: F.last(value(name), True).over(later) for name in following},
     }
@@ -109,6 +110,11 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 
+def next_free_id(rows: DataFrame) -> int:
+    """The `id` after the highest one in use; 1 if there is none."""
+    return rows.agg(F.zeroifnull(F.max("id"))).first()[0] + 1
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key, found by aggregation so that a hot key shrinks before it moves."""
     rest = [name for name in rows.columns if name not in key]

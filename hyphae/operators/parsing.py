@@ -21,53 +21,57 @@ UNREADABLE = "no_known_delimiter"
 # The header names that are read, and the columns they fill.
 KNOWN_COLUMNS = {"class": "class_label", **{name: name for name in FEATURES}}
 
+RECORD_KEY = ("file_id", "line_no")
+FILE_LAYOUT = ("file_id", "file_name", "encoding", "delimiter", "n_columns")
+
 LINES_PER_BLOCK = 1000
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
+
 
+def parse_headers(deliveries: DataFrame) -> DataFrame:
+    """One row per file with its decoded `lines` and the layout that its header gives.
 
-def _decoded(deliveries: DataFrame) -> DataFrame:
-    as_utf8, is_utf8 = F.col("file_bytes").cast("string"), F.col("encoding") == "utf-8"
+    The layout is the `encoding`, the `delimiter` (null if the file is unreadable), `n_columns` and
+    `places`, where the header has each of the known columns (from 1; 0 if absent).
+    """
+    as_utf8, header = F.col("file_bytes").cast("string"), F.get("lines", 0)
+    is_utf8 = F.is_valid_utf8(as_utf8)
     text = (
         F.when(~is_utf8, F.decode("file_bytes", "ISO-8859-1"))
         .when(as_utf8.startswith(_BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2)))
         .otherwise(as_utf8)
     )
-    encoding = F.when(F.is_valid_utf8(as_utf8), "utf-8").otherwise("latin-1")
-    return deliveries.withColumn("encoding", encoding).select(
-        "file_id", "file_name", "encoding", F.split(text, "\r?\n").alias("lines")
+    encoding = F.when(is_utf8, "utf-8").otherwise("latin-1")
+    names = F.transform(split_fields(header, F.col("delimiter")), lambda n: unaliased(tidied(n)))
+    decoded = evaluated_once(deliveries, encoding=encoding, lines=F.split(text, "\r?\n"))
+    named = evaluated_once(decoded, delimiter=detect_delimiter(header)).withColumn("names", names)
+    places = F.transform(
+        F.lit(list(KNOWN_COLUMNS)), lambda name: F.array_position("names", name).cast("int")
     )
+    laid_out = evaluated_once(named, n_columns=F.array_size("names"), places=places)
+    return laid_out.select(*FILE_LAYOUT, "places", "lines")
 
 
-def _blocks(decoded: DataFrame) -> DataFrame:
+def _blocks(headers: DataFrame) -> DataFrame:
     """Cut files into blocks of lines and deal these out, so a huge file is parsed by many tasks."""
-    lines = F.col("lines")
-    starts = F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
-    return (
-        decoded.withColumn("header_line", F.get(lines, 0))
-        .select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
-        .drop("lines")
-        .repartition("file_id", "block_no")
-    )
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    cut = headers.select(*FILE_LAYOUT, "places", F.posexplode_outer(blocks).alias("no", "block"))
+    return cut.repartition("file_id", "no")
 
 
 def parse_lines(deliveries: DataFrame) -> DataFrame:
     """One row for the first line and every other non-empty line of each file.
 
-    A row has its file's `file_id`, `file_name`, `encoding` and `delimiter`; `places`, where the
-    header has each of the known columns (from 1; 0 if absent); and its own `line_no`, `line`,
-    `fields` and `kind`.
+    A row has its file's layout, as in `parse_headers`, and its own `line_no`, `line`, `fields` and
+    `kind`.
     """
-    delimiter, header_line, line_no = F.col("delimiter"), F.col("header_line"), F.col("line_no")
-    blocks = evaluated_once(_blocks(_decoded(deliveries)), delimiter=detect_delimiter(header_line))
-    names = F.transform(split_fields(header_line, delimiter), lambda name: unaliased(tidied(name)))
-    places = [F.array_position("names", name).cast("int") for name in KNOWN_COLUMNS]
+    delimiter, line_no, line = F.col("delimiter"), F.col("line_no"), F.col("line")
     lines = (
-        blocks.withColumn("names", names)
-        .withColumns({"places": F.array(*places), "n_columns": F.array_size("names")})
+        _blocks(parse_headers(deliveries))
         .select("*", F.posexplode_outer("block").alias("offset", "line"))
-        .withColumn("line_no", F.col("block_no") * LINES_PER_BLOCK + F.col("offset") + 1)
-        .where((line_no == 1) | (delimiter.isNotNull() & (F.col("line") != "")))
+        .withColumn("line_no", F.col("no") * LINES_PER_BLOCK + F.col("offset") + 1)
+        .where((line_no == 1) | (delimiter.isNotNull() & (line != "")))
     )
     kind = (
         F.when(delimiter.isNull(), UNREADABLE)
@@ -75,17 +79,8 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
         .when(F.size("fields") == F.col("n_columns"), RECORD)
         .otherwise(MALFORMED)
     )
-    return evaluated_once(lines, fields=split_fields(F.col("line"), delimiter)).select(
-        "file_id",
-        "file_name",
-        "encoding",
-        "delimiter",
-        "places",
-        "line_no",
-        "line",
-        "fields",
-        kind.alias("kind"),
-    )
+    split = evaluated_once(lines, fields=split_fields(line, delimiter))
+    return split.select(*FILE_LAYOUT, "places", line_no, line, "fields", kind.alias("kind"))
 
 
 def _place(header_name: str) -> Column:
@@ -98,12 +93,12 @@ def has_column(header_name: str) -> Column:
 
 
 def text_records(lines: DataFrame, *keep: str) -> DataFrame:
-    """The records among parsed lines, with the known columns as written; null if empty or absent."""
+    """The records among parsed lines, with the known columns as text; null if empty or absent."""
     values = [
         F.nullif(F.get("fields", _place(header_name) - 1), F.lit("")).alias(column)
         for header_name, column in KNOWN_COLUMNS.items()
     ]
-    return lines.where(F.col("kind") == RECORD).select("file_id", "line_no", *keep, *values)
+    return lines.where(F.col("kind") == RECORD).select(*RECORD_KEY, *keep, *values)
 
 
 def with_typed_measurements(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from hyphae.functions.metrics import ratio
 from hyphae.functions.values import (
     EDIBLE_WORDS,
     POISONOUS_WORDS,
+    any_true,
     count_true,
     finite,
     flag_value,
@@ -19,7 +20,6 @@ from hyphae.functions.values import (
 )
 from hyphae.operators.columns import count_values, numeric_columns, record, stack_text, stack_values
 from hyphae.schema import FLAGS, MEASUREMENTS, TEXT_FEATURES
-from hyphae.session import materialize
 
 # What the store's columns can hold: decimal(10,6) and text of up to 50 characters.
 MEASUREMENT_LIMIT = 10_000
@@ -61,20 +61,16 @@ class ShapeGate:
         ).withColumn("passed", F.size("failed_checks") == 0)
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return count_true(conditions) > 0
-
-
 def observation_rules() -> dict[str, Column]:
     """The content rules for records still in text, each true where it is broken."""
     class_word = F.lower(F.coalesce("class_label", F.lit("")))
     numbers = [plain_number(name) for name in MEASUREMENTS]
     return {
         "class_set": ~class_word.isin(*EDIBLE_WORDS, *POISONOUS_WORDS),
-        "flag_set": _any(F.isnotnull(name) & flag_value(name).isNull() for name in FLAGS),
-        "measure_type": _any(~is_plain_number(name) for name in MEASUREMENTS),
-        "measure_range": _any((number < 0) | (number >= MEASUREMENT_LIMIT) for number in numbers),
-        "too_long": _any(F.length(name) > TEXT_LIMIT for name in TEXT_FEATURES),
+        "flag_set": any_true(F.isnotnull(name) & flag_value(name).isNull() for name in FLAGS),
+        "measure_type": any_true(~is_plain_number(name) for name in MEASUREMENTS),
+        "measure_range": any_true((number < 0) | (number >= MEASUREMENT_LIMIT) for number in numbers),
+        "too_long": any_true(F.length(name) > TEXT_LIMIT for name in TEXT_FEATURES),
     }
 
 
@@ -150,34 +146,32 @@ def check_expectations(
     categories: Sequence[str],
 ) -> DataFrame:
     """Per group and feature: how many cells are null, not finite or outside the expectation."""
-    rows = materialize(rows)
-
-    def range_line(name: str, low: float | None, high: float | None) -> Column:
-        n_finite = F.count(finite(name))
-        return record(
-            feature=name,
-            n_rows=F.count("*"),
-            n_null=F.count("*") - F.count(name),
-            n_nonfinite=F.count(name) - n_finite,
-            n_unexpected=n_finite - F.count_if(F.col(name).between(F.lit(low), F.lit(high))),
-        )
+    value, is_number = F.col("value"), ~F.col("column_name").isin(*categories)
 
-    lines = F.array(*(range_line(*limits) for limits in ranges.collect()))
-    of_numbers = rows.groupBy(*by).agg(lines.alias("lines")).select(*by, F.inline("lines"))
+    def verdict(name: str, low: float | None, high: float | None) -> Column:
+        return (
+            F.when(F.col(name).between(F.lit(low), F.lit(high)), "expected")
+            .when(finite(name).isNotNull(), "unexpected")
+            .when(F.isnotnull(name), "nonfinite")
+        )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
 
-    of_categories = (
-        count_values(stack_values(rows, by, {name: F.col(name) for name in categories}))
+    # With each number replaced by a verdict, one count of values serves all features.
+    cells = {limits.column_name: verdict(*limits) for limits in ranges.collect()}
+    cells |= {name: F.col(name) for name in categories}
+    is_unknown = value.isNotNull() & F.isnull("known")
+    is_unexpected = F.when(is_number, value == "unexpected").otherwise(is_unknown)
+    return (
+        count_values(stack_values(rows, by, cells))
         .join(values.withColumn("known", F.lit(True)), ["column_name", "value"], "left")
         .groupBy(*by, F.col("column_name").alias("feature"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            rows_where(F.isnull("value")).alias("n_null"),
-            F.lit(0).alias("n_nonfinite"),
-            rows_where(F.isnotnull("value") & F.isnull("known")).alias("n_unexpected"),
+            rows_where(value.isNull()).alias("n_null"),
+            rows_where(is_number & (value == "nonfinite")).alias("n_nonfinite"),
+            rows_where(is_unexpected).alias("n_unexpected"),
         )
+        .withColumn("success", F.col("n_nonfinite") + F.col("n_unexpected") == 0)
     )
-    success = F.col("n_nonfinite") + F.col("n_unexpected") == 0
-    return of_numbers.unionByName(of_categories).withColumn("success", success)

@@ -6,6 +6,8 @@ last staged. One model may own a large share of the log, so nothing here replays
 a single task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +130,23 @@ def version_states(calls: DataFrame) -> DataFrame:
     return Lookup(pointers).join(versions, _MODEL).select(*versions.columns, *chosen)
 
 
+def stage_holders(calls: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """The version in each `stage` of each model, with some of its registered figures."""
+    promotions = calls.where(_accepted(STAGING) | _accepted(PRODUCTION))
+    holders = last_per_key(promotions, [*_MODEL, "event_kind"], ORDER).select(
+        *_VERSION, F.col("event_kind").alias("stage"), F.col("event_at").alias("promoted_at")
+    )
+    described = holders.join(last_per_key(registrations(calls), _VERSION, ORDER), _VERSION)
+    return evaluated_once(described, numbers=numeric_members("metrics")).select(
+        *_MODEL,
+        "stage",
+        "model_version",
+        "promoted_at",
+        F.col("event_at").alias("registered_at"),
+        *(F.col("numbers")[name].alias(name) for name in figures),
+    )
+
+
 def production_spans(calls: DataFrame) -> DataFrame:
     """From when to when each version was in production, from resolved calls."""
     first_promoted = (

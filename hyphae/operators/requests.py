@@ -101,7 +101,7 @@ def observations(checked: DataFrame, route: str) -> DataFrame:
 
 
 def encoded_rows(checked: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`valid_items` of the encoded route as `vector`, in the order of `names` and 0 where absent."""
+    """`valid_items` of the encoded route, with the numbers they give for `names` in `given`."""
     item, given = F.col("item"), F.col("given")
     known = F.map_filter(item, lambda key, _: key.isin(list(names)))
     numbers = F.transform_values(known, lambda _, value: value.cast("double"))
@@ -111,7 +111,7 @@ def encoded_rows(checked: DataFrame, names: Sequence[str]) -> DataFrame:
         "item_no",
         (len(names) - n_given).alias("n_absent"),
         (F.size(item) - F.size(given)).alias("n_ignored"),
-        F.transform(F.lit(list(names)), lambda name: F.zeroifnull(given[name])).alias("vector"),
+        given,
     )
 
 

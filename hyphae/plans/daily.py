@@ -13,8 +13,8 @@ from hyphae.learning.tracking import Run, tracked
 from hyphae.operators import parsing, quality, roc
 from hyphae.operators.cleaning import Cleaner, CleaningRules
 from hyphae.operators.columns import encode_target, input_columns
+from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.splitting import side, split_exactly
-from hyphae.plans.ingestion import RECORD_KEY
 from hyphae.plans.training import FULL_BOOSTING
 from hyphae.sources.deliveries import inbox_path, read_deliveries
 from hyphae.sources.outputs import Workspace

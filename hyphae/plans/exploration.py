@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from hyphae.operators.cleaning import Cleaner, CleaningRules
 from hyphae.operators.columns import BOOKKEEPING_COLUMNS, as_doubles, encode_target, input_columns
 from hyphae.operators.quality import ShapeGate
 from hyphae.operators.splitting import side, split_exactly
-from hyphae.session import materialize, run_together
+from hyphae.session import materialize
 from hyphae.sources.delimited import first_available, read_observations
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import small_frame, table_path
@@ -37,8 +36,11 @@ def _pass_through_gate(rows: DataFrame, gate: ShapeGate, when: str, workspace: W
 def _profile(rows: DataFrame, workspace: Workspace) -> None:
     columns = [name for name in rows.columns if name not in BOOKKEEPING_COLUMNS]
     workspace.save_document("column_types", dict(rows.select(*columns).dtypes))
-    workspace.save("column_summary", profiling.describe(rows, columns), "csv")
-    workspace.save("null_counts", profiling.null_profile(rows, columns), "csv")
+    workspace.save_all(
+        "csv",
+        column_summary=profiling.describe(rows, columns),
+        null_counts=profiling.null_profile(rows, columns),
+    )
 
 
 def _assess(model: Model, rows: DataFrame, workspace: Workspace, run: Run) -> DataFrame:
@@ -65,8 +67,7 @@ def _assess(model: Model, rows: DataFrame, workspace: Workspace, run: Run) -> Da
             workspace.spark, importances[:TOP_FEATURES], "feature_name string, importance double"
         ).coalesce(1),
     }
-    saves = [partial(workspace.save, name, report, "csv") for name, report in reports.items()]
-    written = run_together(workspace.spark, saves)[0]
+    written = workspace.save_all("csv", **reports)[0]
     run.log_metrics({k: v for k, v in written.first().asDict().items() if not isinstance(v, str)})
     return written
 

@@ -3,17 +3,18 @@
 Every job reads the folder `inbox`, or the packed table `raw_files` if none is given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyphae.operators import file_checks, parsing, quality
+from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.quality import ShapeGate
-from hyphae.session import materialize
+from hyphae.session import materialize, run_together, shuffle_partitions
 from hyphae.sources.deliveries import inbox_path, read_deliveries
 from hyphae.sources.outputs import Workspace
 
-RECORD_KEY = ["file_id", "line_no"]
-
 
 def read_lines(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """The parsed lines of all delivered files."""
@@ -29,10 +30,11 @@ def ingest_raw_files(
     file with its counts to `source_files`. Without a single record the job fails and leaves
     `staging` as it was.
     """
-    workspace = Workspace(spark, output_dir)
-    lines = materialize(read_lines(spark, data_dir, inbox))
-    workspace.save("quarantine", parsing.rejected_lines(lines))
-    source_files = workspace.save("source_files", file_checks.file_summaries(lines))
+    workspace, lines = Workspace(spark, output_dir), read_lines(spark, data_dir, inbox)
+    tallies = materialize(file_checks.tally_lines(lines))
+    source_files, _ = workspace.save_all(
+        source_files=file_checks.source_files(tallies), quarantine=parsing.rejected_lines(tallies)
+    )
     if source_files.where(F.col("n_rows") > 0).isEmpty():
         raise ValueError(f"no records found in {inbox_path(data_dir, inbox)}")
     return workspace.save("staging", parsing.typed_records(lines))
@@ -64,10 +66,12 @@ def rewrite_files_standard(
     rewritten is listed in `left_out`. Returns the new lines under their source line numbers.
     """
     workspace = Workspace(spark, output_dir)
-    lines = materialize(read_lines(spark, data_dir, inbox))
+    lines = materialize(file_checks.standard_lines(read_lines(spark, data_dir, inbox)))
     workspace.save("left_out", parsing.rejected_lines(lines))
-    rewritten = file_checks.standard_lines(lines)
-    in_order = rewritten.repartition("file_id").sortWithinPartitions(*RECORD_KEY).drop("line_no")
+    is_kept = F.col("kind").isin(parsing.HEADER, parsing.RECORD)
+    rewritten = lines.where(is_kept).select(*RECORD_KEY, "line")
+    by_file = rewritten.repartition(shuffle_partitions(spark), "file_id")
+    in_order = by_file.sortWithinPartitions(*RECORD_KEY).drop("line_no")
     workspace.output("rewritten").publish(in_order.write.partitionBy("file_id").text)
     return rewritten
 
@@ -81,20 +85,25 @@ def validate_and_promote(
     `staging`. There the content rules send each record to `production` or `quarantine`, once
     however often the job runs, and `rule_report` counts what each rule caught.
     """
-    workspace = Workspace(spark, output_dir)
-    lines = materialize(read_lines(spark, data_dir, inbox).drop("line"))
-    workspace.table("file_alerts").append_missing(file_checks.rejected_files(lines), ["file_id"])
+    workspace, rules = Workspace(spark, output_dir), quality.observation_rules()
+    deliveries = read_deliveries(spark, inbox_path(data_dir, inbox))
+    alerts = file_checks.rejected_files(parsing.parse_headers(deliveries))
+    workspace.table("file_alerts").append_missing(alerts, ["file_id"])
 
-    rules = quality.observation_rules()
-    accepted = lines.where(F.size(file_checks.missing_required_columns()) == 0)
-    checked = quality.apply_rules(parsing.text_records(accepted), rules)
-    staged = workspace.save("staging", checked.withColumn("promoted", F.size("violations") == 0))
-    workspace.save("rule_report", quality.violations_per_rule(staged, rules), "csv")
-    workspace.table("quarantine").append_missing(staged.where(~F.col("promoted")), RECORD_KEY)
+    is_accepted = F.size(file_checks.missing_required_columns()) == 0
+    records = parsing.text_records(parsing.parse_lines(deliveries).where(is_accepted))
+    checked = quality.apply_rules(records, rules).withColumn("promoted", F.size("violations") == 0)
+    staged = workspace.save("staging", checked)
 
     good = parsing.with_typed_measurements(staged.where("promoted")).drop("violations", "promoted")
-    production = workspace.table("production").append_missing(good, RECORD_KEY).read()
-    n_good, n_loaded = good.count(), production.join(good, RECORD_KEY, "left_semi").count()
+    bad, production = staged.where("NOT promoted"), workspace.table("production")
+    run_together(
+        partial(production.append_missing, good, RECORD_KEY),
+        partial(workspace.table("quarantine").append_missing, bad, RECORD_KEY),
+        partial(workspace.save, "rule_report", quality.violations_per_rule(staged, rules), "csv"),
+    )
+    loaded = production.read().join(good, list(RECORD_KEY), "left_semi")
+    n_good, n_loaded = run_together(good.count, loaded.count)
     if n_loaded != n_good:
         raise RuntimeError(f"production holds {n_loaded} rows for {n_good} promoted records")
     return staged.select(*RECORD_KEY, "violations", "promoted")

@@ -1,6 +1,7 @@
 """Watching served inputs for drift, and served models for falling accuracy."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from hyphae.operators.columns import count_values, record, stack_text
 from hyphae.operators.joins import Lookup
 from hyphae.operators.predictions import judged, served
 from hyphae.schema import FEATURES, MEASUREMENTS, SERVED_CATEGORIES
-from hyphae.session import materialize
+from hyphae.session import materialize, run_together
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table
 
-MONITORED_FEATURES = (*MEASUREMENTS, *SERVED_CATEGORIES)
+MONITORED = (*MEASUREMENTS, *SERVED_CATEGORIES)
 
 
 def _specimens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +41,15 @@ def monitor_model_report(
     `monitoring_history` and, if any feature drifted, writes them as the CSV `drift_metrics`.
     """
     workspace, now = Workspace(spark, output_dir), datetime.now(UTC)
-    inputs = served(_logs(spark, data_dir), *MONITORED_FEATURES, "label", "pred")
-    inputs = materialize(inputs.drop("id"))
-    counts = Confusion.from_columns()
-    accuracy, class_report = (
-        evaluation.confusion_counts(inputs)
-        .select(F.when(counts.total > 0, counts.accuracy), evaluation.class_report_lines(counts))
-        .first()
+    logs, counts = _logs(spark, data_dir), Confusion.from_columns()
+    performance = evaluation.confusion_counts(judged(logs)).select(
+        F.when(counts.total > 0, counts.accuracy), evaluation.class_report_lines(counts)
+    )
+    inputs = logs.dropDuplicates(["id"])
+    report, (accuracy, class_report) = run_together(
+        partial(drift.drift_report, _specimens(spark, data_dir), inputs, MONITORED, threshold),
+        performance.first,
     )
-    report = drift.drift_report(_specimens(spark, data_dir), inputs, MONITORED_FEATURES, threshold)
     report = materialize(report.withColumn("current_accuracy", F.lit(accuracy).cast("double")))
 
     drifted = sorted(row.feature for row in report.where("drifted").collect())
@@ -111,16 +112,16 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served category values that the training data never had: how often, when and how widely."""
     logs = _logs(spark, data_dir)
-    inputs = served(logs, "model_version", "created_at", *SERVED_CATEGORIES)
-    inputs = materialize(inputs.drop("id"))
-    cells = stack_text(inputs, SERVED_CATEGORIES, ["model_version", "created_at"])
+    cells = stack_text(logs, SERVED_CATEGORIES, ["id", "model_version", "created_at"])
+    # Few cells are unseen, so repeated deliveries are dropped among these instead of all rows.
     return (
         drift.CategoryBaseline(_specimens(spark, data_dir), SERVED_CATEGORIES)
         .unseen(cells)
+        .distinct()
         .groupBy(F.col("column_name").alias("feature"), F.col("value").alias("category"))
         .agg(
             F.count("*").alias("n_rows"),
-            (F.count("*") / inputs.count()).alias("share"),
+            (F.count("*") / served(logs).agg(F.count("*")).scalar()).alias("share"),
             F.min("created_at").alias("first_seen"),
             F.max("created_at").alias("last_seen"),
             F.count_distinct("model_version").alias("n_versions"),

@@ -41,12 +41,10 @@ def clean_feature_table(
     def build() -> DataFrame:
         specimens = read_table(spark, data_dir, "specimens").select("id", "class_label", *FEATURES)
         cleaner = Cleaner.fit(specimens, ["id"], workspace.within("state"), rules)
-        cleaned = materialize(cleaner.training_rows(encode_target(specimens), ["id"]))
+        cleaned = cleaner.training_rows(encode_target(specimens), ["id"])
         plain = numeric_columns(cleaned.drop("id", "class_encoded"))
-        categories = text_columns(cleaned)
-        features = encoding.fit_feature_list(cleaned, plain, categories)
-        features = workspace.save("feature_list", features)
-        return encoding.widen(encoding.with_dummies(cleaned, categories, features), features)
+        one_hot = encoding.OneHot.fit(cleaned, plain, text_columns(cleaned), workspace)
+        return one_hot.with_columns(cleaned.withColumn("dummies", one_hot.dummy_names()))
 
     table = workspace.reuse_or_save("clean_features", build)
     shown = dict.fromkeys([*ENCODED_FLAGS, *MEASUREMENTS, *SERVED_CATEGORIES, *FEATURES])
@@ -59,7 +57,7 @@ def impute_by_sampling(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     specimens = read_table(spark, data_dir, "specimens").select("id", *SAMPLED_COLUMNS)
     marked = specimens.withColumns({f"{name}_filled": is_missing(name) for name in SAMPLED_COLUMNS})
     donors = materialize(imputation.fit_donors(specimens, SAMPLED_COLUMNS))
-    return imputation.fill_by_sampling(marked, SAMPLED_COLUMNS, donors, ["id"], seed)
+    return imputation.Sampler(donors).fill(marked, SAMPLED_COLUMNS, ["id"], seed)
 
 
 def impute_mode_median(
@@ -79,18 +77,16 @@ def mean_fill_one_hot(
 ) -> DataFrame:
     """The basic matrix: mean-filled measurements and the dummies of five unpooled categories.
 
-    Writes it as `basic_matrix`, with its ordered inputs in `feature_list`.
+    Writes it as `basic_matrix`, one sparse vector per row, and its inputs as `feature_list`.
     """
     workspace = Workspace(spark, output_dir)
     categories = encoding.BASIC_CATEGORIES
     specimens = read_table(spark, data_dir, "specimens").select("id", *MEASUREMENTS, *categories)
     filled = imputation.fill(specimens, imputation.fit_means(specimens, MEASUREMENTS))
-    features = encoding.fit_feature_list(specimens, MEASUREMENTS, categories)
-    features = workspace.save("feature_list", features)
-    encoded = encoding.with_dummies(filled, categories, features).drop(*categories)
-    matrix = workspace.save("basic_matrix", encoding.widen(encoded, features))
-    n_features = F.lit(features.count()).cast("int").alias("n_features")
-    return matrix.select("id", *MEASUREMENTS, "dummies", n_features)
+    one_hot = encoding.OneHot.fit(specimens, MEASUREMENTS, categories, workspace)
+    encoded = one_hot.with_vector(filled.withColumn("dummies", one_hot.dummy_names()))
+    matrix = workspace.save("basic_matrix", encoded.drop(*categories))
+    return matrix.drop("features").withColumn("n_features", F.lit(one_hot.n_features))
 
 
 def rare_category_map(
@@ -141,7 +137,7 @@ def scale_per_experiment(
     by = ["experiment_id"]
     specimens = read_table(spark, data_dir, "specimens").select("id", *MEASUREMENTS)
     members = read_table(spark, data_dir, "split_members")
-    rows = materialize(membership.train_and_test_sets(members, specimens))
+    rows = membership.train_and_test_sets(members, specimens)
     scalers = scaling.group_moments(rows.where(F.col("split") == "train"), by, MEASUREMENTS)
     scalers = Workspace(spark, output_dir).save("scalers", scalers)
     scaled = [

@@ -19,10 +19,13 @@ def registry_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `model_versions`, each model's staging and production version to `model_pointers`, and
     the calls that had no effect, with the reason, to `rejected_calls`.
     """
-    workspace, calls = Workspace(spark, output_dir), _calls(spark, data_dir)
-    workspace.save("rejected_calls", calls.where(F.isnotnull("rejection")))
-    workspace.save("model_pointers", registry.model_states(calls))
-    return workspace.save("model_versions", registry.version_states(calls))
+    calls = _calls(spark, data_dir)
+    versions, _, _ = Workspace(spark, output_dir).save_all(
+        model_versions=registry.version_states(calls),
+        model_pointers=registry.model_states(calls),
+        rejected_calls=calls.where(F.isnotnull("rejection")),
+    )
+    return versions
 
 
 def production_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +51,8 @@ def serving_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("created_at").alias("last_at"),
         )
     )
+
+
+def current_model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions now in production and in staging, each with its registered figures."""
+    return registry.stage_holders(_calls(spark, data_dir), ["accuracy", "f1_score", "roc_auc"])

@@ -21,6 +21,7 @@ from hyphae.learning.models import (
 )
 from hyphae.learning.registry import ModelRegistry
 from hyphae.operators import drift, evaluation
+from hyphae.operators.ordering import last_per_key
 from hyphae.operators.splitting import side, split_exactly
 from hyphae.plans.exploration import TOP_FEATURES
 from hyphae.plans.training import labelled_specimens
@@ -120,7 +121,7 @@ class _Release:
         return ModelRegistry(self.workspace.within("registry"), self.settings.model_name)
 
     def _for_each_model(self, work) -> None:
-        run_together(self.workspace.spark, [partial(work, one) for one in self.settings.recipes])
+        run_together(*[partial(work, one) for one in self.settings.recipes])
 
     def _folder(self, recipe: Recipe) -> Workspace:
         return self.workspace.within(recipe.model_type)
@@ -161,7 +162,8 @@ def configured_run_and_promote(
     """Prepare data, train and monitor three models, register all and promote the most accurate.
 
     `config` is a file or mapping that overrides `ReleaseSettings`; `stage` runs only one of
-    `STAGES`. Returns every version in the registry with its test figures and its stage.
+    `STAGES`. Returns each model type's newest version in the registry, with its test figures and
+    its stage.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}: expected one of {STAGES}")
@@ -171,15 +173,9 @@ def configured_run_and_promote(
     release = _Release(settings, settings.data_dir or data_dir, workspace)
     _run_stages(release, (stage,) if stage else STAGES)
 
-    figures = F.from_json("metrics", _REGISTERED_FIGURES).alias("figures")
-    return (
-        release.registry()
-        .versions()
-        .select("model_version", F.col("status").alias("stage"), figures)
-        .select(
-            "figures.params.model_type",
-            "model_version",
-            *(f"figures.{name}" for name in ("n_train", "n_test", "n_correct", "accuracy")),
-            "stage",
-        )
+    versions = release.registry().versions().withColumnRenamed("status", "stage")
+    described = versions.select("*", F.from_json("metrics", _REGISTERED_FIGURES).alias("figures"))
+    described = described.select("*", "figures.params.model_type", "figures.*")
+    return last_per_key(described, ["model_type"], ["registered_at"]).select(
+        "model_type", "model_version", "n_train", "n_test", "n_correct", "accuracy", "stage"
     )

@@ -1,17 +1,18 @@
 """Scoring files, tables and requests with the saved models, and judging these before a release."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyphae.functions.metrics import CELLS
 from hyphae.functions.values import poisonous_label, utc_day
-from hyphae.learning.saved_model import FeatureList, SavedModel
+from hyphae.learning.saved_model import FeatureList, SavedModels
 from hyphae.operators import evaluation, membership, parsing, requests
+from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.registry import PRODUCTION, STAGING
 from hyphae.operators.splitting import split_by_chance
-from hyphae.plans.ingestion import RECORD_KEY, read_lines
+from hyphae.plans.ingestion import read_lines
 from hyphae.session import materialize
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table
@@ -28,8 +29,8 @@ def batch_score_files(
     features_path: str | None = None,
 ) -> DataFrame:
     """Score every record of the delivered files; the CSV `predictions` replaces earlier ones."""
-    model = SavedModel.load(spark, data_dir, PRODUCTION, model_path, features_path)
-    scored = model.score(parsing.typed_records(read_lines(spark, data_dir, inbox)))
+    models = SavedModels.load(spark, data_dir, model_path, features_path)
+    scored = models.score(parsing.typed_records(read_lines(spark, data_dir, inbox)), PRODUCTION)
     predictions = scored.select(*RECORD_KEY, *PREDICTION)
     return Workspace(spark, output_dir).save("predictions", predictions, "csv")
 
@@ -42,16 +43,19 @@ def batch_score_table(
     features_path: str | None = None,
 ) -> DataFrame:
     """Score every stored specimen; the CSV `predictions` replaces earlier ones."""
-    model = SavedModel.load(spark, data_dir, PRODUCTION, model_path, features_path)
-    predictions = model.score(read_table(spark, data_dir, "specimens")).select("id", *PREDICTION)
+    models = SavedModels.load(spark, data_dir, model_path, features_path)
+    scored = models.score(read_table(spark, data_dir, "specimens"), PRODUCTION)
+    predictions = scored.select("id", *PREDICTION)
     return Workspace(spark, output_dir).save("predictions", predictions, "csv")
 
 
-def _admit(workspace: Workspace, data_dir: str, route: str, model: SavedModel) -> DataFrame:
+def _admit(
+    workspace: Workspace, data_dir: str, route: str, encoded_names: Sequence[str] = ()
+) -> DataFrame:
     """Validate a route's requests, each once, and put the invalid ones in `quarantine`."""
     arrived = read_table(workspace.spark, data_dir, "predict_requests")
     of_route = arrived.where(F.col("route") == route).distinct()
-    checked = materialize(requests.validate(of_route, model.inputs.names))
+    checked = materialize(requests.validate(of_route, encoded_names))
     workspace.save("quarantine", requests.invalid_requests(checked))
     return checked
 
@@ -60,20 +64,20 @@ def score_raw_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score each item of the valid batches of raw observations; quarantine the other batches."""
-    model = SavedModel.load(spark, data_dir)
-    checked = _admit(Workspace(spark, output_dir), data_dir, requests.RAW_BATCH, model)
-    scored = model.score(requests.observations(checked, requests.RAW_BATCH))
+    models = SavedModels.load(spark, data_dir)
+    checked = _admit(Workspace(spark, output_dir), data_dir, requests.RAW_BATCH)
+    scored = models.score(requests.observations(checked, requests.RAW_BATCH), PRODUCTION)
     return scored.select("request_id", "item_no", *PREDICTION)
 
 
 def score_encoded_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Align each already encoded item to the model's inputs and score it; quarantine bad batches."""
-    model = SavedModel.load(spark, data_dir)
-    checked = _admit(Workspace(spark, output_dir), data_dir, requests.ENCODED_BATCH, model)
-    aligned = requests.encoded_rows(checked, model.inputs.names)
-    return model.score(aligned, F.col("vector")).drop("vector")
+    """Align already encoded items to the model's inputs and score them; quarantine bad batches."""
+    workspace, models = Workspace(spark, output_dir), SavedModels.load(spark, data_dir)
+    checked = _admit(workspace, data_dir, requests.ENCODED_BATCH, models.inputs.names)
+    aligned = models.inputs.align(requests.encoded_rows(checked, models.inputs.names), "given")
+    return models.predict(aligned, models.margin(PRODUCTION)).drop("given")
 
 
 def ab_route_requests(
@@ -83,13 +87,14 @@ def ab_route_requests(
 
     Predictions that `variant_log` does not hold yet are appended to it.
     """
-    workspace = Workspace(spark, output_dir)
-    models = {stage: SavedModel.load(spark, data_dir, stage) for stage in (PRODUCTION, STAGING)}
-    checked = _admit(workspace, data_dir, requests.SINGLE, models[PRODUCTION])
+    workspace, models = Workspace(spark, output_dir), SavedModels.load(spark, data_dir)
+    checked = _admit(workspace, data_dir, requests.SINGLE)
     variant = split_by_chance(["request_id"], {STAGING: staging_share}, PRODUCTION, purpose="route")
     routed = requests.observations(checked, requests.SINGLE).withColumn("variant", variant)
-    scored = [model.score(routed.where(F.col("variant") == v)) for v, model in models.items()]
-    predictions = reduce(DataFrame.union, scored).select("request_id", "variant", "pred", "proba_1")
+    is_staged = F.col("variant") == STAGING
+    margin = F.when(is_staged, models.margin(STAGING)).otherwise(models.margin(PRODUCTION))
+    scored = models.predict(models.inputs.encode(routed), margin)
+    predictions = scored.select("request_id", "variant", "pred", "proba_1")
     return workspace.table("variant_log").append_missing(predictions, ["request_id"]).read()
 
 
@@ -115,9 +120,9 @@ def _labelled_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per data version: where the production and the staging model are right, and how they differ."""
-    rows = _labelled_specimens(spark, data_dir)
+    rows, models = _labelled_specimens(spark, data_dir), SavedModels.load(spark, data_dir)
     for stage in (PRODUCTION, STAGING):
-        rows = SavedModel.load(spark, data_dir, stage).score(rows, prefix=f"{stage}_")
+        rows = models.score(rows, stage, prefix=f"{stage}_")
     label = F.col("label")
     production, staging = (F.col(f"{stage}_pred") == label for stage in (PRODUCTION, STAGING))
     gap = F.abs(F.col("production_proba_1") - F.col("staging_proba_1"))
@@ -137,7 +142,7 @@ def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployment_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the staged model passes the deployment checks on each experiment's splits."""
-    scored = SavedModel.load(spark, data_dir, STAGING).score(_labelled_specimens(spark, data_dir))
+    scored = SavedModels.load(spark, data_dir).score(_labelled_specimens(spark, data_dir), STAGING)
     members = read_table(spark, data_dir, "split_members")
     rows = membership.train_and_test_sets(members, scored.select("id", "label", "pred", "proba_1"))
     checks = evaluation.deployment_checks(rows, ["experiment_id"])

@@ -1,7 +1,7 @@
 """Dividing the stored specimens into train, test and validation sets, and checking such sets."""
 
 import logging
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from hyphae.functions.values import poisonous_label
 from hyphae.operators import membership
 from hyphae.operators.columns import as_doubles, encode_target, input_columns
 from hyphae.operators.splitting import THREE_WAY, split_by_chance, split_exactly
-from hyphae.session import run_together
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.store import Store
 from hyphae.sources.tables import read_table
@@ -42,9 +41,10 @@ def split_stable_incremental(
     store = Store(spark, data_dir, output_dir)
     split = split_by_chance(["id"], THREE_WAY, seed=seed).alias("split")
     assigned = store.table("specimens").read().select("id", "data_version", split)
-    store.table("split_members").append_missing(
-        membership.as_members(assigned, experiment_id), ["experiment_id", "feature_id"]
-    )
+    members = store.table("split_members")
+    listed = membership.select_members(members.read(), experiment_id).select("feature_id")
+    unlisted = assigned.join(listed, F.col("id") == F.col("feature_id"), "left_anti")
+    members.append(membership.new_members(unlisted, experiment_id, members.read()))
     return assigned
 
 
@@ -71,8 +71,7 @@ def export_train_test_files(
         for part, columns in parts.items()
         for side in sides
     }
-    saves = [partial(workspace.save, name, one, "csv") for name, one in sets.items()]
-    written = dict(zip(sets, run_together(spark, saves)))
+    written = dict(zip(sets, workspace.save_all("csv", **sets)))
 
     sizes = dict(rows.groupBy("split").count().collect())
     shapes = {f"{p}_{side}": [sizes.get(side, 0), len(parts[p])] for p in parts for side in sides}

@@ -2,12 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyphae.functions.draws import SEED
 from hyphae.functions.metrics import CELLS
 from hyphae.functions.values import poisonous_label
 from hyphae.learning.models import (
@@ -46,9 +49,8 @@ def labelled_specimens(spark: SparkSession, data_dir: str, inputs: Sequence[str]
 
 
 def _encoded_specimens(spark: SparkSession, data_dir: str, features: FeatureList) -> DataFrame:
-    """`labelled_specimens` with one numeric column per input of the saved models."""
-    rows = labelled_specimens(spark, data_dir, FEATURES)
-    return rows.select("id", "label", *features.columns(rows))
+    """`labelled_specimens` with the slots of the saved models' inputs."""
+    return features.encode(labelled_specimens(spark, data_dir, FEATURES)).drop(*FEATURES)
 
 
 def _fit_test_and_save(
@@ -92,7 +94,7 @@ def train_experiment_models(
     train, test = TrainingSet(side(rows, "train"), FEATURES), side(rows, "test")
     with tracked(workspace, "experiment_models", experiment_id) as run:
         fit = partial(_fit_test_and_save, train=train, test=test, workspace=workspace, parent=run)
-        results = run_together(spark, [partial(fit, forest), partial(fit, regression)])
+        results = run_together(partial(fit, forest), partial(fit, regression))
     workspace.save_document("model_metrics", {one["model_type"]: one for _, one in results})
 
     def predictions(scored: DataFrame, figures: dict) -> DataFrame:
@@ -116,7 +118,7 @@ def train_best_of_two(
     train, test = TrainingSet(side(rows, "train"), inputs), side(rows, "test")
     with tracked(workspace, "best_of_two") as run:
         fit = partial(_fit_test_and_save, train=train, test=test, workspace=workspace, parent=run)
-        results = run_together(spark, [partial(fit, forest), partial(fit, regression)])
+        results = run_together(partial(fit, forest), partial(fit, regression))
     figures = [one for _, one in results]
     best = max(figures, key=lambda one: one["n_correct"])
     return small_frame(
@@ -152,7 +154,7 @@ def train_boosted_report(
     workspace.save_document("report_metrics", figures)
     workspace.save("confusion_matrix", evaluation.confusion_matrix(scored), "csv")
     workspace.save("roc_points", roc.roc_points(scored), "csv")
-    examples = [row.asDict() for row in train.rows.drop("label").take(5)]
+    examples = [row.asDict() for row in side(rows, "train").select(*DENSE_FEATURES).take(5)]
     model.save(workspace.output("model"), metrics=figures, example_rows=examples)
 
     counts = ", ".join(f"{cell} bigint" for cell in CELLS)
@@ -177,14 +179,14 @@ def fit_logistic_regression(
     rows = _encoded_specimens(spark, data_dir, features)
     if rows.select("label").distinct().count() < 2:
         return small_frame(spark, [], schema)
-    train = TrainingSet(rows, features.names)
+    train = TrainingSet(rows, list(features.slots.values()))
     model = train.fit(regression)
 
     weights = model.classifier.coefficients.toArray()
     objective = train.log_loss(model) + regression.penalty * float(weights @ weights) / 2
     model.save(Workspace(spark, output_dir).output("model"), objective=objective)
     coefficients = {"(intercept)": model.classifier.intercept}
-    coefficients.update(zip(model.feature_names, weights.tolist()))
+    coefficients.update(zip(features.names, weights.tolist()))
     lines = [
         {"feature_name": name, "coefficient": value, "objective": objective}
         for name, value in coefficients.items()
@@ -192,9 +194,24 @@ def fit_logistic_regression(
     return small_frame(spark, lines, schema)
 
 
-def _tally(model: Model, test: DataFrame) -> dict:
-    counts = evaluation.binary_metrics(model.score(test)).first()
-    return {"n_test": counts.n_rows, "n_correct": counts.tp + counts.tn, "accuracy": counts.accuracy}
+def _tally(scored: DataFrame) -> dict:
+    is_right = F.col("pred") == F.col("label")
+    n_test, n_correct = scored.agg(F.count("*"), F.count_if(is_right)).first()
+    return {"n_test": n_test, "n_correct": n_correct, "accuracy": n_correct / max(n_test, 1)}
+
+
+def _tally_growing_forest(
+    train: TrainingSet, test: DataFrame, sizes: Sequence[int], depth: int
+) -> dict[RandomForest, dict]:
+    """Test forests of several sizes. Trees are independent, so each only adds those it lacks."""
+    tallies, grown, votes = {}, 0, test.withColumn("votes", F.lit(0.0))
+    for size in sorted(set(sizes)):
+        added = train.fit(RandomForest(size - grown, depth, seed=SEED + grown))
+        more_votes = F.col("votes") + F.col("proba_1") * (size - grown)
+        votes = materialize(added.score(votes).withColumn("votes", more_votes).drop("proba_1", "pred"))
+        scored = votes.withColumn("pred", (F.col("votes") > size / 2).cast("int"))
+        tallies[RandomForest(size, depth)], grown = _tally(scored), size
+    return tallies
 
 
 def grid_search_forest(
@@ -218,10 +235,11 @@ def grid_search_forest(
     def try_all_on(fold_no: int) -> dict[RandomForest, dict]:
         is_held_out = F.col("fold_no") == fold_no
         train = TrainingSet(rows.where(~is_held_out), DENSE_FEATURES)
-        return {forest: _tally(train.fit(forest), rows.where(is_held_out)) for forest in forests}
+        grow = partial(_tally_growing_forest, train, rows.where(is_held_out), n_trees)
+        return reduce(or_, map(grow, max_depths))
 
     with tracked(workspace, "grid_search") as search:
-        tallies = dict(zip(folds, run_together(spark, [partial(try_all_on, no) for no in folds])))
+        tallies = dict(zip(folds, run_together(*[partial(try_all_on, no) for no in folds])))
         means = {}
         for forest in forests:
             scores = {f"fold_{no}_accuracy": tallies[no][forest]["accuracy"] for no in folds}
@@ -258,11 +276,16 @@ def feature_importance_top20(
     """The inputs with most split gain in boosted trees, and the test accuracy on these alone."""
     features = FeatureList.load(spark, data_dir)
     rows = split_exactly(_encoded_specimens(spark, data_dir, features), ["id"], {"test": 0.3})
-    ranked = TrainingSet(side(rows, "train"), features.names).fit(trees).importances()[:top]
-    reduced = TrainingSet(side(rows, "train"), [name for name, _ in ranked]).fit(trees)
+
+    def fit(names: Sequence[str]) -> Model:
+        model = TrainingSet(side(rows, "train"), [features.slots[n] for n in names]).fit(trees)
+        return replace(model, feature_names=names)
+
+    ranked = fit(features.names).importances()[:top]
+    reduced = fit([name for name, _ in ranked])
     overall = {
         "top_dominance": ranked[0][1],
-        "reduced_accuracy": _tally(reduced, side(rows, "test"))["accuracy"],
+        "reduced_accuracy": _tally(reduced.score(side(rows, "test")))["accuracy"],
     }
     lines = [
         {"importance_rank": rank, "feature_name": name, "importance": importance, **overall}
@@ -297,7 +320,7 @@ def train_multiclass_model(
         .select("id", target, *inputs, (F.array_position(class_names, F.col(target)) - 1).alias("label"))
     )
     rows = split_exactly(rows, ["id"], {"test": 0.3}, stratify=target)
-    model = TrainingSet(side(rows, "train"), inputs).fit(forest)
+    model = TrainingSet(side(rows, "train"), inputs, n_classes=len(classes)).fit(forest)
 
     chances, confidence = F.col("chances"), F.array_max("chances")
     likeliest = F.element_at(class_names, F.array_position(chances, confidence).cast("int"))

@@ -18,11 +18,11 @@ from hyphae.functions.values import (
 from hyphae.learning.tracking import Lineage, timestamp_name
 from hyphae.operators import experiments, membership, quality, scaling, star
 from hyphae.operators.cleaning import Standardizer
-from hyphae.operators.columns import input_columns, stamp_version
+from hyphae.operators.columns import drop_copies, stamp_version
 from hyphae.operators.joins import Lookup, left_join_past_nulls
-from hyphae.operators.ordering import number_rows
+from hyphae.operators.ordering import next_free_id, number_rows
 from hyphae.operators.splitting import THREE_WAY, split_exactly
-from hyphae.schema import FEATURES, MEASUREMENTS, SERVED_FEATURES
+from hyphae.schema import FEATURES, LOGGED_FEATURES_SCHEMA, MEASUREMENTS, TABLE_SCHEMAS
 from hyphae.session import materialize, run_together
 from hyphae.sources.database import Database
 from hyphae.sources.outputs import Workspace
@@ -33,6 +33,16 @@ log = logging.getLogger(__name__)
 
 RETENTION_START = datetime(2024, 9, 15, tzinfo=UTC)
 
+_SCALED_FEATURES = (*FEATURES, "cap_to_stem_ratio", "stem_volume_proxy")
+_FEATURE_STORE = (
+    f"id bigint, {', '.join(f'{name} double' for name in _SCALED_FEATURES)}, class_encoded int, "
+    "data_version string, created_at timestamp"
+)
+_ANALYTICS = (
+    "id bigint, prediction_label string, prediction_probability double, model_type string, "
+    f"{LOGGED_FEATURES_SCHEMA}, created_at timestamp, copied_at timestamp, day date"
+)
+
 # What `run_user_sql` runs unless it is given a statement: an overview of every experiment's splits.
 SPLIT_OVERVIEW = """
 WITH splits AS (
@@ -82,7 +92,9 @@ def load_feature_store(
     experiment_id = experiment_id or f"exp_{data_version}"
     store = Store(spark, data_dir, output_dir)
     state = store.workspace.within(f"state/{data_version}")
-    features, members = store.workspace.table("features"), store.workspace.table("feature_members")
+    features = store.workspace.table("features", schema=_FEATURE_STORE).create_if_absent()
+    members = store.workspace.table("feature_members", schema=TABLE_SCHEMAS["split_members"])
+    members.create_if_absent()
     source, split_batch = table_path(data_dir, "specimens"), f"{data_version}/{experiment_id}"
     label = poisonous_label("class_label").alias("class_encoded")
     specimens = store.table("specimens").read().select("id", *FEATURES, label)
@@ -94,28 +106,24 @@ def load_feature_store(
                 step.input_records = step.output_records = n_specimens = specimens.count()
             with lineage.step("load", state.root, features.path) as step:
                 rows = scaling.with_derived_features(standardizer.transform(specimens))
-                features.append(stamp_version(rows.drop("n_unseen"), data_version), data_version)
+                features.append(stamp_version(rows, data_version), data_version)
                 step.input_records = n_specimens
                 step.output_records = features.read_batch(data_version).count()
 
         loaded = features.read_batch(data_version)
-        inputs = input_columns(loaded, "class_encoded")
-        for name, n_null, n_nonfinite in quality.unusable_cells(loaded, inputs).collect():
+        for name, n_null, n_nonfinite in quality.unusable_cells(loaded, _SCALED_FEATURES).collect():
             log.warning("%s has %d nulls and %d non-finite values", name, n_null, n_nonfinite)
 
         if not members.holds(split_batch):
             with lineage.step("split", features.path, members.path) as step:
                 split = split_exactly(loaded.select("id"), ["id"], THREE_WAY)
-                members.append(membership.as_members(split, experiment_id), split_batch)
+                listed = membership.new_members(split, experiment_id, members.read())
+                members.append(listed, split_batch)
                 step.input_records = loaded.count()
                 step.output_records = members.read_batch(split_batch).count()
 
     sides = members.read_batch(split_batch).select("feature_id", "split_name").toDF("id", "split")
-    return loaded.select("id", *inputs, "class_encoded").join(sides, "id")
-
-
-def _next_free_id(rows: DataFrame) -> int:
-    return rows.agg(F.zeroifnull(F.max("id"))).first()[0] + 1
+    return loaded.drop("data_version", "created_at").join(sides, "id")
 
 
 def append_splits_with_new_ids(
@@ -143,13 +151,13 @@ def append_splits_with_new_ids(
         chosen = chosen.select(
             F.col("id").alias("source_id"), "split", (F.col("split") == "test").alias("is_test")
         )
-        numbered = number_rows(chosen, [], ["is_test", "source_id"], "id", _next_free_id(stored))
+        numbered = number_rows(chosen, [], ["is_test", "source_id"], "id", next_free_id(stored))
         sources.append(numbered.drop("is_test"), data_version)
     copies = sources.read_batch(data_version)
 
     full_copies = copies.join(stored.withColumnRenamed("id", "source_id"), "source_id")
     specimens.append(stamp_version(full_copies, data_version), data_version)
-    members.append(membership.as_members(copies, f"exp_{data_version}"), data_version)
+    members.append(membership.new_members(copies, f"exp_{data_version}", members.read()), data_version)
 
     listed = members.read_batch(data_version)
     sizes = {"train": 0, "test": 0} | dict(listed.groupBy("split_name").count().collect())
@@ -204,7 +212,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None
         star.require_distinct_keys(rows.union(table.read()) if table.exists() else rows, name)
         return Lookup(table.append_missing(rows, [f"{name}_key"]).read())
 
-    dimensions = run_together(spark, [partial(load_dimension, name) for name in star.DIMENSIONS])
+    dimensions = run_together(*[partial(load_dimension, name) for name in star.DIMENSIONS])
     facts = workspace.table("fact_specimens").append_missing(star.fact_rows(specimens), ["id"])
 
     keys, rows = [f"{name}_key" for name in star.DIMENSIONS], facts.read()
@@ -241,8 +249,8 @@ def copy_predictions_to_analytics(
 
     Runs at `run_at`, or else at every UTC midnight from the start of `first_night` to that of
     `last_night`, by default all of them. The first run to see a row is the only one that can copy
-    it, so a backfill takes one pass however many nights it spans. `copy_report` counts the rows of
-    each run that copied any. Returns the analytics table.
+    it, so a backfill takes one pass however many nights it spans. `copy_report` counts the rows
+    that each run copied. Returns the analytics table.
     """
     logs, workspace = read_table(spark, data_dir, "prediction_logs"), Workspace(spark, output_dir)
     if run_at is not None:
@@ -251,23 +259,16 @@ def copy_predictions_to_analytics(
         night = utc_day(F.col("logged_at") - F.expr("INTERVAL 1 MICROSECOND")) + 1
         copied_at = utc_midnight(F.least(F.greatest(night, F.lit(first_night)), F.lit(last_night)))
     a_day_earlier = F.timestamp_micros(F.unix_micros(copied_at) - SECONDS_PER_DAY * 10**6)
-    due = (
-        logs.where((F.col("logged_at") <= copied_at) & (F.col("created_at") > a_day_earlier))
-        .select(
-            "id",
-            "prediction_label",
-            "prediction_probability",
-            "model_type",
-            *SERVED_FEATURES,
-            "created_at",
-            copied_at.alias("copied_at"),
-            utc_day("created_at").alias("day"),
-        )
-        .dropDuplicates(["id"])
-    )
-    analytics = workspace.table("analytics_predictions", partition_by=["day"])
-    copied = analytics.append_missing(due, ["id"]).read_last_write()
-    workspace.table("copy_report").append(copied.groupBy("copied_at").agg(F.count("*").alias("n_rows")))
+    is_due = (F.col("logged_at") <= copied_at) & (F.col("created_at") > a_day_earlier)
+    due = logs.where(is_due).drop("model_version", "ground_truth")
+    due = drop_copies(due, ["id"]).withColumns({"copied_at": copied_at, "day": utc_day("created_at")})
+
+    analytics = workspace.table("analytics_predictions", schema=_ANALYTICS, partition_by=["day"])
+    copied = analytics.create_if_absent().append_missing(due, ["id"]).read_last_write()
+    runs = copied.groupBy("copied_at") if run_at is None else copied.groupBy()
+    report = runs.agg(F.count("*").alias("n_rows"))
+    report = report if run_at is None else report.select(copied_at.alias("copied_at"), "n_rows")
+    workspace.table("copy_report").append(report)
     return analytics.read().drop("day")
 
 
@@ -310,7 +311,7 @@ def database_load_and_read(
         "split_members", members, "experiment_id VARCHAR(1000), split_name VARCHAR(1000)"
     )
     loads = {"specimens": specimens, "split_members": members}
-    run_together(spark, [partial(database.append_missing, n, r, "id") for n, r in loads.items()])
+    run_together(*[partial(database.append_missing, n, r, "id") for n, r in loads.items()])
 
     experiment_id = experiment_id or membership.largest_experiment(members)
     chosen = membership.select_members(database.read("split_members", "id"), experiment_id)

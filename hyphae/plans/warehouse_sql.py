@@ -1,0 +1,71 @@
+"""What the jobs of `warehouse` return, in DuckDB SQL."""
+
+from hyphae.plans.shared_sql import EXPERIMENT_SETS, LABEL, LARGEST_EXPERIMENT, each, utc_day
+from hyphae.plans.splitting_sql import MEMBER_ROWS
+from hyphae.schema import MEASUREMENTS, SERVED_FEATURES
+
+_DAY = 86_400_000_000
+_CONTENTS = """
+SELECT '@' AS table_name, (SELECT count(*) FROM (DESCRIBE @))::INT AS n_columns, count(*) AS n_rows,
+       coalesce(sum(len(cells) - list_count(cells)), 0)::BIGINT AS n_null_cells,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at,
+       count(*) > 0 AS has_data
+FROM (SELECT created_at, [UNPACK(COLUMNS(*)::VARCHAR)] AS cells FROM @)"""
+
+STORE_CONTENTS = each(
+    _CONTENTS, ("specimens", "split_members", "experiments", "data_lineage"), " UNION ALL "
+)
+
+COPIED_SPLITS = f"""
+WITH {EXPERIMENT_SETS}
+SELECT (SELECT max(id) FROM specimens) + row_number() OVER (ORDER BY split_name DESC, id) AS new_id,
+       id AS source_id, split_name, class_label, {", ".join(MEASUREMENTS)}
+FROM experiment_sets WHERE experiment_id = {LARGEST_EXPERIMENT}
+"""
+
+REMAINING_MEMBERS = """
+WITH dated AS (
+    SELECT id, data_version, min(created_at) OVER (PARTITION BY data_version) AS begun_at
+    FROM specimens
+)
+SELECT m.*, data_version FROM split_members m LEFT JOIN dated s ON s.id = feature_id
+WHERE s.id IS NULL OR begun_at >= TIMESTAMPTZ '2024-09-15 00:00:00+00'
+"""
+
+MERGED_EXPERIMENTS = """
+WITH first_updates AS (
+    SELECT *, max(submitted_at) OVER (PARTITION BY experiment_id) AS last_submitted_at
+    FROM experiment_updates WHERE experiment_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY submitted_at, update_id) = 1
+)
+SELECT e.* REPLACE (greatest(updated_at, last_submitted_at) AS updated_at), false AS inserted
+FROM experiments e LEFT JOIN first_updates USING (experiment_id)
+UNION ALL
+SELECT experiment_id, experiment_name, description, coalesce(status, 'created'), submitted_at,
+       last_submitted_at, true
+FROM first_updates ANTI JOIN experiments USING (experiment_id)
+"""
+
+# A row is tried in the runs that open and close the day of its arrival, and in the one after.
+ANALYTICS_PREDICTIONS = f"""
+WITH runs AS (
+    SELECT *, (epoch_us(logged_at) // {_DAY} + unnest([0, 1, 2])) * {_DAY} AS run_at
+    FROM prediction_logs
+)
+SELECT id, prediction_label, prediction_probability, model_type, {", ".join(SERVED_FEATURES)},
+       created_at, make_timestamptz(min(run_at)) AS copied_at
+FROM runs WHERE epoch_us(logged_at) <= run_at AND epoch_us(created_at) > run_at - {_DAY}
+GROUP BY ALL
+"""
+
+SPLIT_OVERVIEW = f"""
+SELECT e.experiment_id, e.status, split_name, count(*) AS n_rows, sum({LABEL})::BIGINT AS n_poisonous,
+       (SELECT count(*) FROM data_lineage l
+        WHERE l.experiment_id = e.experiment_id AND l.status = 'success') AS n_steps,
+       (SELECT count(DISTINCT p.id) FROM prediction_logs p
+        WHERE {utc_day("p.created_at")} = {utc_day("e.created_at")}) AS n_served_that_day
+FROM experiments e JOIN ({MEMBER_ROWS}) USING (experiment_id)
+GROUP BY e.experiment_id, e.status, e.created_at, split_name
+"""
+
+LARGEST_EXPERIMENT_ROWS = f"{MEMBER_ROWS} AND experiment_id = {LARGEST_EXPERIMENT}"

@@ -57,7 +57,7 @@ SPLIT_NAMES = ("train", "test", "validation")
 _STORED_FEATURES = ", ".join(
     f"{name} {'decimal(10,6)' if name in MEASUREMENTS else 'string'}" for name in FEATURES
 )
-_LOGGED_FEATURES = ", ".join(
+LOGGED_FEATURES_SCHEMA = ", ".join(
     [f"{name} string" for name in SERVED_CATEGORIES]
     + [f"{name} double" for name in MEASUREMENTS]
     + [f"{name} boolean" for name in FLAGS]
@@ -75,8 +75,8 @@ TABLE_SCHEMAS = {
     ),
     "prediction_logs": (
         "id bigint, prediction_label string, prediction_probability double, model_type string, "
-        f"model_version string, {_LOGGED_FEATURES}, ground_truth int, created_at timestamp, "
-        "logged_at timestamp"
+        f"model_version string, {LOGGED_FEATURES_SCHEMA}, ground_truth int, "
+        "created_at timestamp, logged_at timestamp"
     ),
     "predict_requests": "request_id bigint, route string, body string, received_at timestamp",
     "model_features": (

@@ -1,8 +1,9 @@
 """The Spark session, its settings and the folder that all its executors share."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -17,9 +18,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _CONCURRENT_ACTIONS = 4
+_CHANGING_SESSION = threading.RLock()
 
 
 def build_session(
@@ -35,17 +38,18 @@ def build_session(
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block and put the earlier ones back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    with _CHANGING_SESSION:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -53,21 +57,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all executors of the session see this machine's disks."""
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose tasks are threads that share this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, ready for checkpoints.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="hyphae-")
     if not in_use:
@@ -86,14 +90,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+def run_together(*actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that one fills the cores another leaves idle."""
+    spark = SparkSession.active()
     shared_folder(spark)
-
-    def in_session(action: Callable[[], object]) -> object:
-        spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
-        return action()
-
+    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(in_session), a) for a in actions]
+        started = [pool.submit(in_same_job_group(action)) for action in actions]
         return [future.result() for future in started]

@@ -5,9 +5,8 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hyphae.session import materialize, new_folder, runs_on_one_machine
+from hyphae.session import materialize, new_folder, runs_in_one_process
 
 URL_SETTING = "spark.hyphae.jdbc.url"
 
@@ -26,13 +25,13 @@ class Database:
     def configured(cls, spark: SparkSession, url: str | None = None) -> "Database":
         """The database at `url` or at the session's `spark.hyphae.jdbc.url`.
 
-        With neither, a session on one machine gets a new database in the embedded Derby that
-        ships with Spark. That opens no port, and only this process can see it.
+        With neither, a local session gets a new database in the embedded Derby that ships with
+        Spark. That opens no port, and only this process can see it.
         """
         url = url or spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         folder = urlparse(new_folder(spark)).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")

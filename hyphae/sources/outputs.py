@@ -11,15 +11,17 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from hyphae.session import new_folder
+from hyphae.session import new_folder, run_together
 from hyphae.sources import files
-from hyphae.sources.tables import small_frame
+from hyphae.sources.tables import as_struct, small_frame
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CSV = {
@@ -39,6 +41,9 @@ _READ_OPTIONS = {**_WRITE_OPTIONS, "csv": _CSV_READ}
 
 _UPSERTS_BETWEEN_COMPACTIONS = 32
 
+# The metadata of a struct column that has the layout of an ML vector and is to be read as one.
+STORED_AS_VECTOR = {"stored_as": "vector"}
+
 
 class Commit(NamedTuple):
     """One finished write: its folder, whether it appends or replaces, and its batch's digest."""
@@ -52,6 +57,10 @@ def _digest(batch: str) -> str:
     return hashlib.sha256(batch.encode("utf-8")).hexdigest()[:32]
 
 
+def _as_read(field: StructField) -> StructField:
+    return StructField(field.name, VectorUDT()) if field.metadata == STORED_AS_VECTOR else field
+
+
 @dataclass(frozen=True)
 class Output:
     """A folder whose content changes only by whole, finished writes."""
@@ -146,6 +155,8 @@ class Table(Output):
         if not self.exists() and self.initial is None:
             return rows
         held = self.read()
+        if not held.inputFiles():
+            return rows
         for name in self.partition_by:
             held = held.where(F.col(name).between(*rows.agg(F.min(name), F.max(name)).first()))
         return rows.join(held, [*on, *self.partition_by], "left_anti").select(*rows.columns)
@@ -153,7 +164,7 @@ class Table(Output):
     def create_if_absent(self) -> "Table":
         """Give a table that has never been written its declared schema and no rows."""
         if not self.exists():
-            self.replace(small_frame(self.spark, [], self.schema))
+            self.publish(partial(self._write_schema, as_struct(self.schema)))
         return self
 
     def append(self, rows: DataFrame, batch: str | None = None) -> "Table":
@@ -188,9 +199,7 @@ class Table(Output):
 
     def _write(self, rows: DataFrame, mode: str, batch: str | None) -> "Table":
         if self.schema is not None:
-            declared = self.schema
-            declared = StructType.fromDDL(declared) if isinstance(declared, str) else declared
-            rows = rows.select(*declared.names).to(declared)
+            rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in as_struct(self.schema)))
         if self.partition_by:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -198,11 +207,14 @@ class Table(Output):
         def write(folder: str) -> None:
             writer = rows.write.format(self.format).options(**_WRITE_OPTIONS[self.format])
             writer.partitionBy(*self.partition_by).save(folder)
-            files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
+            self._write_schema(StructType(list(map(_as_read, rows.schema))), folder)
 
         self.publish(write, mode, batch)
         return self
 
+    def _write_schema(self, schema: StructType, folder: str) -> None:
+        files.write_text(self.spark, f"{folder}/_schema.json", schema.json())
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         written = json.loads(files.read_text(self.spark, f"{folders[-1]}/_schema.json"))
         schema = StructType.fromJson(written).add("commit", "string")
@@ -240,6 +252,10 @@ class Workspace:
         """Replace a table with these rows and return them as read back from it."""
         return self.table(name, format=format).replace(rows).read()
 
+    def save_all(self, format: str = "parquet", **tables: DataFrame) -> list[DataFrame]:
+        """`save` several independent tables, by name, at the same time."""
+        return run_together(*(partial(self.save, *table, format) for table in tables.items()))
+
     def reuse_or_save(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table's rows if it has been written; otherwise build, write and return them."""
         table = self.table(name)

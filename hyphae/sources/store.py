@@ -43,7 +43,7 @@ class Store:
             table = self.table(name).create_if_absent()
             table.append_missing(table.initial, [STORE_KEYS[name]])
 
-        run_together(self.spark, [partial(load, name) for name in STORE_KEYS])
+        run_together(*(partial(load, name) for name in STORE_KEYS))
 
     def contents(self, name: str) -> DataFrame:
         """One row on what a table holds: its shape, null cells and the time it spans."""

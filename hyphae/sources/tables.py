@@ -43,9 +43,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema, given as such or as a list of column definitions."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def small_frame(
     spark: SparkSession, rows: Sequence[Mapping], schema: str | StructType
 ) -> DataFrame:
     """A few records, such as fitted statistics, as a frame that needs no Python worker to read."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = as_struct(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

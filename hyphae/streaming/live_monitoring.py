@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from hyphae.functions.metrics import ACCURACY_TARGET, RECALL_TARGET, Confusion, cell_counts
 from hyphae.functions.statistics import settled
 from hyphae.functions.values import SECONDS_PER_DAY, utc_day
-from hyphae.operators.columns import count_values, stack_text
+from hyphae.operators.columns import count_values, drop_copies, stack_text
 from hyphae.operators.drift import SHIFT_LIMIT, CategoryBaseline
 from hyphae.operators.predictions import is_judged, with_outcomes
 from hyphae.schema import SERVED_CATEGORIES
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table, stream_table
-from hyphae.streaming.runner import await_streams, run_stream, start_stream
+from hyphae.streaming.runner import await_streams, first_deliveries, start_stream
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "prediction_logs")
 
 
-def _first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    return with_outcomes(feed).select("id", *columns).dropDuplicates(["id"])
+def _served(feed: DataFrame, *columns: str) -> DataFrame:
+    return first_deliveries(with_outcomes(feed).select("id", *columns), "id")
 
 
 def _keep_current(
@@ -30,7 +30,7 @@ def _keep_current(
 ) -> DataFrame:
     """Keep a streaming aggregate in a table, writing only the rows that each batch changes."""
     table = workspace.table(name, schema=figures.schema, key=key)
-    run_stream(figures, workspace, name, table.upsert, every)
+    await_streams(start_stream(figures, workspace, name, table.upsert, every))
     return table.read()
 
 
@@ -39,7 +39,7 @@ def stream_daily_monitor(
 ) -> DataFrame:
     """Keep counts, poisonous rate and mean probability per day and model type in `daily_figures`."""
     key = ["day", "model_type"]
-    rows = _first_deliveries(_feed(spark, data_dir), *key, "pred", "proba_1", "logged_at")
+    rows = _served(_feed(spark, data_dir), *key, "pred", "proba_1", "logged_at")
     figures = rows.groupBy(*key).agg(
         F.count("*").alias("n_rows"),
         F.sum("pred").alias("n_poisonous"),
@@ -64,7 +64,7 @@ def stream_sliding_accuracy(
     recall = F.try_divide(counts.tp, counts.support)
     is_below = (counts.accuracy < ACCURACY_TARGET) | (recall < RECALL_TARGET).eqNullSafe(True)
     figures = (
-        _first_deliveries(judged.where(~is_late), "created_at", "model_type", "label", "pred")
+        _served(judged.where(~is_late), "created_at", "model_type", "label", "pred")
         .groupBy(F.window("created_at", "24 hours", "6 hours"), "model_type")
         .agg(*cell_counts())
         .select(
@@ -81,7 +81,7 @@ def stream_sliding_accuracy(
     late = workspace.table("late_rows", key=["id"])
 
     def set_aside(rows: DataFrame, batch: str) -> None:
-        late.upsert(rows.dropDuplicates(["id"]), batch)
+        late.upsert(drop_copies(rows, ["id"]), batch)
 
     await_streams(
         start_stream(figures, workspace, "sliding_accuracy", table.upsert, every),
@@ -105,7 +105,7 @@ def stream_serving_sessions(
     """
     feed = _feed(spark, data_dir).where(F.isnotnull("model_version"))
     per_slot = (
-        _first_deliveries(feed, "model_version", "created_at", "pred")
+        _served(feed, "model_version", "created_at", "pred")
         .groupBy("model_version", F.window("created_at", f"{gap_minutes} minutes").alias("slot"))
         .agg(
             F.min("created_at").alias("first_at"),
@@ -143,7 +143,7 @@ def stream_drift_alerts(
     """
     workspace = Workspace(spark, output_dir)
     baseline = CategoryBaseline(read_table(spark, data_dir, "specimens"), SERVED_CATEGORIES)
-    inputs = _first_deliveries(_feed(spark, data_dir), "day", *SERVED_CATEGORIES)
+    inputs = _served(_feed(spark, data_dir), "day", *SERVED_CATEGORIES)
     changing = count_values(stack_text(inputs, SERVED_CATEGORIES, ["day"]))
     counts = workspace.table("category_counts", key=["day", "column_name", "value"])
     alerts = workspace.table(
@@ -163,5 +163,5 @@ def stream_drift_alerts(
         standing = alerts.read().where(~is_touched)
         alerts.replace(standing.unionByName(raised.select(*standing.columns)), batch)
 
-    run_stream(changing, workspace, "drift_alerts", handle, every)
+    await_streams(start_stream(changing, workspace, "drift_alerts", handle, every))
     return alerts.read()

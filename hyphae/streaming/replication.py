@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.values import utc_day
 from hyphae.operators import experiments, registry
+from hyphae.operators.columns import drop_copies
 from hyphae.operators.joins import Lookup
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table, stream_table
-from hyphae.streaming.runner import run_stream
+from hyphae.streaming.runner import await_streams, first_deliveries, start_stream
 
 _MODEL_STATE_SCHEMA = (
     "model_name string, n_versions bigint, production_version string, production_since timestamp, "
@@ -27,11 +28,12 @@ def stream_exactly_once_copy(
     workspace = Workspace(spark, output_dir)
     feed = stream_table(spark, data_dir, "prediction_logs").withColumn("day", utc_day("created_at"))
     analytics = workspace.table("analytics_log", schema=feed.schema, partition_by=["day"])
+    analytics.create_if_absent()
 
     def handle(rows: DataFrame, batch: str) -> None:
-        analytics.append(analytics.missing(rows, ["id"]).dropDuplicates(["id"]), batch)
+        analytics.append(analytics.missing(drop_copies(rows, ["id"]), ["id"]), batch)
 
-    run_stream(feed, workspace, "exactly_once_copy", handle, every)
+    await_streams(start_stream(feed, workspace, "analytics_log", handle, every, stateful=False))
     return analytics.read()
 
 
@@ -54,7 +56,7 @@ def stream_registry_state(
         history = mentioned.join(calls.read(), ["model_name"], "left_semi")
         state.upsert(registry.model_states(registry.resolve_calls(history)), batch)
 
-    run_stream(feed, workspace, "registry_state", handle, every)
+    await_streams(start_stream(feed, workspace, "model_state", handle, every, stateful=False))
     return state.read()
 
 
@@ -67,13 +69,13 @@ def stream_experiment_status(
         stream_table(spark, data_dir, "experiment_updates")
         .select("update_id", "experiment_id", "status", "submitted_at")
         .dropna(subset=["experiment_id", "status"])
-        .dropDuplicates(["update_id"])
     )
+    statuses = experiments.newest_statuses(first_deliveries(updates, "update_id"))
     untouched = stored.withColumn("n_updates", F.lit(0).cast("bigint"))
     table = workspace.table("current_experiments", key=["experiment_id"], initial=untouched)
 
     def handle(changed: DataFrame, batch: str) -> None:
         table.upsert(experiments.apply_statuses(stored, changed), batch)
 
-    run_stream(experiments.newest_statuses(updates), workspace, "experiment_status", handle, every)
+    await_streams(start_stream(statuses, workspace, "current_experiments", handle, every))
     return table.read().select("experiment_id", "status", "updated_at", "n_updates")

@@ -1,18 +1,23 @@
 """Running a stream into tables exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hyphae.session import materialize, scoped_settings, shared_folder
 from hyphae.sources import files
 from hyphae.sources.outputs import Workspace
 
-# Rows count however late they come, so no watermark may retire their ids or totals. That state is
-# therefore kept on disk rather than on the heap, and only its changes are uploaded.
+REDELIVERY_SETTING = "spark.hyphae.redeliveryHorizon"
+
+# The ids that a stream has seen outgrow any heap, so state lives on disk and only its changes are
+# uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +29,27 @@ _STATE_SETTINGS = {
 BatchHandler = Callable[[DataFrame, str], object]
 
 
+def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
+    """The stream without the rows whose key has been delivered before.
+
+    Keys are remembered for good, unless `spark.hyphae.redeliveryHorizon`, such as "30 days", says
+    how long after a row its copy may still come. That is measured on arrival, so a row is never
+    dropped for being late.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    # A stream has no partial step before this shuffle, so a flood of copies of one row would all
+    # reach one task. Thinning each batch where it is read leaves one of them in thousands.
+    feed = feed.mapInArrow(thinned, feed.schema)
+    if horizon := feed.sparkSession.conf.get(REDELIVERY_SETTING, None):
+        timed = feed.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", horizon)
+        return timed.dropDuplicatesWithinWatermark([key]).drop("_arrival")
+    return feed.dropDuplicates([key])
+
+
 def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """A micro-batch as a frame of the caller's session; the stream's own has no adaptive plans."""
     view = f"batch_{uuid4().hex}"
@@ -40,18 +66,21 @@ def start_stream(
     name: str,
     handle: BatchHandler,
     every: str | None = None,
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Have `handle` called with the new or changed rows of each micro-batch and the batch's name.
 
     A batch that is run again after a stop has the same rows and the same name. Handlers pass the
-    name on to the tables they write, which take each batch once.
+    name on to the tables they write, which take each batch once. The batch of a `stateful` stream
+    is computed beforehand, so that the state advances once however often the handler reads it.
     """
     spark, checkpoint = workspace.spark, f"{workspace.root}/_checkpoints/{name}"
     shared_folder(spark)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         stream_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        handle(_in_session(spark, materialize(batch)), f"{stream_id}/{batch_no}")
+        arrived = _in_session(spark, materialize(batch) if stateful else batch)
+        handle(arrived, f"{stream_id}/{batch_no}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
@@ -67,14 +96,3 @@ def await_streams(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def run_stream(
-    rows: DataFrame,
-    workspace: Workspace,
-    name: str,
-    handle: BatchHandler,
-    every: str | None = None,
-) -> None:
-    """`start_stream`, and wait for its end."""
-    await_streams(start_stream(rows, workspace, name, handle, every))
