@@ -19,6 +19,9 @@ from hyphae.session import materialize
 from hyphae.sources import files
 from hyphae.sources.outputs import Output
 
+# How many features a report on importances lists.
+TOP_FEATURES = 20
+
 _NUMERIC_BINS = 32
 _MOST_ROWS_PER_TASK = 1_000_000
 
@@ -61,6 +64,10 @@ class BoostedTrees(Recipe):
         )
 
 
+# The boosted trees that the report and the scheduled run train.
+FULL_BOOSTING = BoostedTrees(n_estimators=300, max_depth=6, learning_rate=0.1, sample=0.9)
+
+
 @dataclass(frozen=True)
 class RandomForest(Recipe):
     """A random forest, for two classes or more."""

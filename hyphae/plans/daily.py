@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyphae.functions.metrics import PASS_ACCURACY, recommendation
-from hyphae.learning.models import BoostedTrees, Model, TrainingSet
+from hyphae.learning.models import FULL_BOOSTING, BoostedTrees, Model, TrainingSet
 from hyphae.learning.tracking import Run, tracked
 from hyphae.operators import parsing, quality, roc
 from hyphae.operators.cleaning import Cleaner, CleaningRules
 from hyphae.operators.columns import encode_target, input_columns
 from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.splitting import side, split_exactly
-from hyphae.plans.training import FULL_BOOSTING
-from hyphae.sources.deliveries import inbox_path, read_deliveries
+from hyphae.sources.deliveries import inbox_path, read_deliveries, read_lines
 from hyphae.sources.outputs import Workspace
 
 log = logging.getLogger(__name__)
@@ -118,3 +117,23 @@ def daily_training_run(
 
     advice = workspace.table("evaluation", format="json").read().first().recommendation
     return workspace.table("predictions").read().withColumn("recommendation", F.lit(advice))
+
+
+def score_with_daily_model(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+) -> DataFrame:
+    """Score delivered files with the cleaning and the model that a daily run left in its folder.
+
+    No record is dropped. The CSV `predictions` replaces earlier ones.
+    """
+    run = Workspace(spark, run_dir)
+    cleaner, model = Cleaner.load(run.within("state")), Model.load(run.output("model"))
+    records = parsing.typed_records(read_lines(spark, data_dir, inbox))
+    scored = model.score(cleaner.transform(records, RECORD_KEY))
+    proba_0 = (1.0 - F.col("proba_1")).alias("proba_0")
+    predictions = scored.select(*RECORD_KEY, "pred", proba_0, "proba_1")
+    return Workspace(spark, output_dir).save("predictions", predictions, "csv")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyphae.functions.metrics import CELLS
-from hyphae.learning.models import BoostedTrees, Model, TrainingSet
+from hyphae.learning.models import TOP_FEATURES, BoostedTrees, Model, TrainingSet
 from hyphae.learning.tracking import Run, tracked
 from hyphae.operators import evaluation, profiling
 from hyphae.operators.cleaning import Cleaner, CleaningRules
@@ -21,8 +21,6 @@ from hyphae.sources.tables import small_frame, table_path
 
 log = logging.getLogger(__name__)
 
-TOP_FEATURES = 20
-
 
 def _pass_through_gate(rows: DataFrame, gate: ShapeGate, when: str, workspace: Workspace) -> int:
     """Keep the gate's verdict, warn if it is bad, and return the number of rows."""

@@ -12,15 +12,10 @@ from hyphae.operators import file_checks, parsing, quality
 from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.quality import ShapeGate
 from hyphae.session import materialize, run_together, shuffle_partitions
-from hyphae.sources.deliveries import inbox_path, read_deliveries
+from hyphae.sources.deliveries import inbox_path, read_deliveries, read_lines
 from hyphae.sources.outputs import Workspace
 
 
-def read_lines(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
-    """The parsed lines of all delivered files."""
-    return parsing.parse_lines(read_deliveries(spark, inbox_path(data_dir, inbox)))
-
-
 def ingest_raw_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from hyphae.config import overridden, read_settings
 from hyphae.functions.draws import SEED
 from hyphae.functions.statistics import SIGNIFICANCE
+from hyphae.learning.datasets import labelled_specimens
 from hyphae.learning.models import (
+    TOP_FEATURES,
     BoostedTrees,
     DecisionTree,
     LogisticRegression,
@@ -23,8 +25,6 @@ from hyphae.learning.registry import ModelRegistry
 from hyphae.operators import drift, evaluation
 from hyphae.operators.ordering import last_per_key
 from hyphae.operators.splitting import side, split_exactly
-from hyphae.plans.exploration import TOP_FEATURES
-from hyphae.plans.training import labelled_specimens
 from hyphae.schema import FEATURES
 from hyphae.session import materialize, run_together
 from hyphae.sources.outputs import Workspace

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyphae.functions.metrics import CELLS
-from hyphae.functions.values import poisonous_label, utc_day
+from hyphae.functions.values import utc_day
+from hyphae.learning.datasets import labelled_specimens
 from hyphae.learning.saved_model import FeatureList, SavedModels
 from hyphae.operators import evaluation, membership, parsing, requests
 from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.registry import PRODUCTION, STAGING
 from hyphae.operators.splitting import split_by_chance
-from hyphae.plans.ingestion import read_lines
+from hyphae.schema import FEATURES
 from hyphae.session import materialize
+from hyphae.sources.deliveries import read_lines
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table
 
@@ -113,14 +115,10 @@ def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _labelled_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
-    specimens = read_table(spark, data_dir, "specimens")
-    return specimens.withColumn("label", poisonous_label("class_label"))
-
-
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per data version: where the production and the staging model are right, and how they differ."""
-    rows, models = _labelled_specimens(spark, data_dir), SavedModels.load(spark, data_dir)
+    models = SavedModels.load(spark, data_dir)
+    rows = labelled_specimens(spark, data_dir, ["data_version", *FEATURES])
     for stage in (PRODUCTION, STAGING):
         rows = models.score(rows, stage, prefix=f"{stage}_")
     label = F.col("label")
@@ -142,7 +140,8 @@ def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployment_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the staged model passes the deployment checks on each experiment's splits."""
-    scored = SavedModels.load(spark, data_dir).score(_labelled_specimens(spark, data_dir), STAGING)
+    specimens = labelled_specimens(spark, data_dir, FEATURES)
+    scored = SavedModels.load(spark, data_dir).score(specimens, STAGING)
     members = read_table(spark, data_dir, "split_members")
     rows = membership.train_and_test_sets(members, scored.select("id", "label", "pred", "proba_1"))
     checks = evaluation.deployment_checks(rows, ["experiment_id"])

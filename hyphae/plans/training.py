@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.draws import SEED
 from hyphae.functions.metrics import CELLS
-from hyphae.functions.values import poisonous_label
+from hyphae.learning.datasets import encoded_specimens, labelled_specimens
+from hyphae.learning.export import export_nodes
 from hyphae.learning.models import (
+    FULL_BOOSTING,
+    TOP_FEATURES,
     BoostedTrees,
     LogisticRegression,
     Model,
@@ -26,6 +29,7 @@ from hyphae.learning.tracking import Run, tracked
 from hyphae.operators import evaluation, membership, roc
 from hyphae.operators.columns import as_doubles
 from hyphae.operators.encoding import BASIC_CATEGORIES
+from hyphae.operators.registry import PRODUCTION
 from hyphae.operators.splitting import side, split_by_chance, split_exactly
 from hyphae.schema import DENSE_FEATURES, FEATURES, MEASUREMENTS
 from hyphae.session import materialize, run_together
@@ -37,21 +41,6 @@ log = logging.getLogger(__name__)
 SEASONS = ("autumn", "spring", "summer", "winter")
 WEIGHTED_METRICS = ("accuracy", "precision_weighted", "recall_weighted", "f1_weighted")
 
-# The boosted trees that the report and the scheduled run train.
-FULL_BOOSTING = BoostedTrees(n_estimators=300, max_depth=6, learning_rate=0.1, sample=0.9)
-
-
-def labelled_specimens(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> DataFrame:
-    """Every specimen's `id`, its `label` (1 for poisonous) and these inputs."""
-    specimens = read_table(spark, data_dir, "specimens")
-    label = poisonous_label("class_label").alias("label")
-    return as_doubles(specimens.select("id", label, *inputs), inputs)
-
-
-def _encoded_specimens(spark: SparkSession, data_dir: str, features: FeatureList) -> DataFrame:
-    """`labelled_specimens` with the slots of the saved models' inputs."""
-    return features.encode(labelled_specimens(spark, data_dir, FEATURES)).drop(*FEATURES)
-
 
 def _fit_test_and_save(
     recipe: Recipe, train: TrainingSet, test: DataFrame, workspace: Workspace, parent: Run
@@ -176,7 +165,7 @@ def fit_logistic_regression(
     """
     schema = "feature_name string, coefficient double, objective double"
     features = FeatureList.load(spark, data_dir)
-    rows = _encoded_specimens(spark, data_dir, features)
+    rows = encoded_specimens(spark, data_dir, features)
     if rows.select("label").distinct().count() < 2:
         return small_frame(spark, [], schema)
     train = TrainingSet(rows, list(features.slots.values()))
@@ -271,11 +260,14 @@ def grid_search_forest(
 
 
 def feature_importance_top20(
-    spark: SparkSession, data_dir: str, top: int = 20, trees: BoostedTrees = BoostedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    top: int = TOP_FEATURES,
+    trees: BoostedTrees = BoostedTrees(),
 ) -> DataFrame:
     """The inputs with most split gain in boosted trees, and the test accuracy on these alone."""
     features = FeatureList.load(spark, data_dir)
-    rows = split_exactly(_encoded_specimens(spark, data_dir, features), ["id"], {"test": 0.3})
+    rows = split_exactly(encoded_specimens(spark, data_dir, features), ["id"], {"test": 0.3})
 
     def fit(names: Sequence[str]) -> Model:
         model = TrainingSet(side(rows, "train"), [features.slots[n] for n in names]).fit(trees)
@@ -299,6 +291,25 @@ def feature_importance_top20(
     )
 
 
+def export_serving_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str = PRODUCTION,
+    trees: BoostedTrees = BoostedTrees(n_estimators=40, max_depth=5, learning_rate=0.2),
+) -> DataFrame:
+    """Fit boosted trees on all specimens and write them as the table that the scoring jobs read.
+
+    The inputs are those of `model_features`. Returns the nodes; the folder of `model_nodes` that
+    holds them can be given to a scoring job as its `model_path`.
+    """
+    workspace, features = Workspace(spark, output_dir), FeatureList.load(spark, data_dir)
+    rows = encoded_specimens(spark, data_dir, features)
+    model = TrainingSet(rows, list(features.slots.values())).fit(trees)
+    nodes = export_nodes(model, features.names, stage, workspace.output("fitted_trees"))
+    return workspace.save("model_nodes", nodes)
+
+
 def train_multiclass_model(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ millions of small files. A path that ends in `.parquet` is taken for the packed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyphae.operators.parsing import parse_lines
 from hyphae.schema import TABLE_SCHEMAS
 from hyphae.sources import files
 from hyphae.sources.tables import stream_batch_bytes, stream_parquet, table_path
@@ -40,6 +41,11 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return _as_deliveries(spark.read.load(path, format="binaryFile", recursiveFileLookup=True))
 
 
+def read_lines(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
+    """The parsed lines of all files at `inbox_path`."""
+    return parse_lines(read_deliveries(spark, inbox_path(data_dir, inbox)))
+
+
 def stream_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path, present and future, as a stream."""
     if _is_packed(files.require(spark, path)):

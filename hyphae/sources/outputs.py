@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from hyphae.operators.ordering import last_per_key
 from hyphae.session import new_folder, run_together
 from hyphae.sources import files
 from hyphae.sources.tables import as_struct, small_frame
@@ -78,12 +79,7 @@ class Output:
 
     def folders(self) -> list[str]:
         """The folders that make up the content now: the last replacement and later appends."""
-        current: list[str] = []
-        for commit in self._commits():
-            if commit.mode == "replace":
-                current.clear()
-            current.append(self._folder(commit.name))
-        return current
+        return [self._folder(commit.name) for commit in self._current_commits()]
 
     def latest_folder(self) -> str:
         """The folder of the last finished write."""
@@ -107,13 +103,18 @@ class Output:
         markers = files.list_names(self.spark, f"{self.path}/_commits")
         return [Commit(*marker.split(".")) for marker in markers]
 
+    def _current_commits(self) -> list[Commit]:
+        commits = self._commits()
+        replacements = [no for no, commit in enumerate(commits) if commit.mode == "replace"]
+        return commits[max(replacements, default=0) :]
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/commit={name}"
 
 
 @dataclass(frozen=True)
 class Table(Output):
-    """Rows kept as Parquet, CSV or JSON.
+    """Rows kept as Parquet, CSV or JSON; each write records its layout, so readers need not know it.
 
     A table with a declared `schema` reads as empty before its first write. `initial` rows are
     part of the table until it is first replaced; they are read where they lie, not copied. In a
@@ -128,27 +129,26 @@ class Table(Output):
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
-        commits = self._commits()
+        commits = self._current_commits()
         if not commits:
             return self._before_first_write()
-        folders = self.folders()
-        rows = self._load(folders)
-        if self.initial is not None and all(commit.mode == "append" for commit in commits):
+        rows, key = self._load(commits)
+        if self.initial is not None and commits[0].mode == "append":
             rows = self.initial.withColumn("commit", F.lit("")).unionByName(rows)
-        elif len(folders) == 1:
+        elif len(commits) == 1:
             return rows.drop("commit")
-        return self._newest_per_key(rows) if self.key else rows.drop("commit")
+        return (last_per_key(rows, key, ["commit"]) if key else rows).drop("commit")
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were written under one batch name."""
-        names = [commit.name for commit in self._commits() if commit.batch == _digest(batch)]
-        if not names:
+        commits = [commit for commit in self._commits() if commit.batch == _digest(batch)]
+        if not commits:
             raise FileNotFoundError(f"{self.path} holds no batch {batch!r}")
-        return self._load([self._folder(name) for name in names]).drop("commit")
+        return self._load(commits)[0].drop("commit")
 
     def read_last_write(self) -> DataFrame:
         """The rows that the last finished write brought."""
-        return self._load([self.latest_folder()]).drop("commit")
+        return self._load(self._commits()[-1:])[0].drop("commit")
 
     def missing(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Those of the rows whose `on` columns match no row of their partition of the table."""
@@ -164,7 +164,7 @@ class Table(Output):
     def create_if_absent(self) -> "Table":
         """Give a table that has never been written its declared schema and no rows."""
         if not self.exists():
-            self.publish(partial(self._write_schema, as_struct(self.schema)))
+            self.publish(partial(self._describe, as_struct(self.schema)))
         return self
 
     def append(self, rows: DataFrame, batch: str | None = None) -> "Table":
@@ -207,26 +207,24 @@ class Table(Output):
         def write(folder: str) -> None:
             writer = rows.write.format(self.format).options(**_WRITE_OPTIONS[self.format])
             writer.partitionBy(*self.partition_by).save(folder)
-            self._write_schema(StructType(list(map(_as_read, rows.schema))), folder)
+            self._describe(StructType(list(map(_as_read, rows.schema))), folder)
 
         self.publish(write, mode, batch)
         return self
 
-    def _write_schema(self, schema: StructType, folder: str) -> None:
-        files.write_text(self.spark, f"{folder}/_schema.json", schema.json())
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        written = json.loads(files.read_text(self.spark, f"{folders[-1]}/_schema.json"))
-        schema = StructType.fromJson(written).add("commit", "string")
-        reader = self.spark.read.format(self.format).options(**_READ_OPTIONS[self.format])
-        rows = reader.schema(schema).option("basePath", self.path).load(list(folders))
-        return rows.select(*schema.names) if self.partition_by else rows
-
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "commit"]
-        values = F.struct(*(name for name in columns if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "commit").alias("newest"))
-        return newest.select(*self.key, "newest.*").select(*columns)
+    def _describe(self, schema: StructType, folder: str) -> None:
+        layout = {"format": self.format, "key": list(self.key), "schema": schema.jsonValue()}
+        files.write_text(self.spark, f"{folder}/_layout.json", json.dumps(layout))
+
+    def _load(self, commits: Sequence[Commit]) -> tuple[DataFrame, list[str]]:
+        """The rows of these commits, each with its `commit`, and the key they were written under."""
+        folders = [self._folder(commit.name) for commit in commits]
+        layout = json.loads(files.read_text(self.spark, f"{folders[-1]}/_layout.json"))
+        schema = StructType.fromJson(layout["schema"]).add("commit", "string")
+        options = {**_READ_OPTIONS[layout["format"]], "basePath": self.path}
+        rows = self.spark.read.load(folders, layout["format"], schema, **options)
+        # Spark moves the columns that it finds in folder names to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names), layout["key"]
 
 
 class Workspace:

@@ -1,6 +1,7 @@
 """Running a stream into tables exactly once."""
 
 import json
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -84,7 +86,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with scoped_settings(spark, _STATE_SETTINGS):
+    with _STARTING, scoped_settings(spark, _STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)
 
 

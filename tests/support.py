@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -14,6 +16,13 @@ from hyphae.schema import TABLE_SCHEMAS
 
 START = datetime(2024, 9, 13, tzinfo=UTC)
 
+# With these, small tables take the paths of large ones: many tasks and no broadcast of lookups.
+AS_ON_LARGE_DATA = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.hyphae.broadcastBytes": "0",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
@@ -52,6 +61,26 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def by_key(rows: DataFrame | Iterable[Mapping], key: str = "id") -> dict:
+    """Rows by a key, which must be unique."""
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else list(rows)
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
+def label_of(specimen: Mapping) -> int:
+    """1 if a stored specimen is poisonous, else 0."""
+    return int((specimen["class_label"] or "").lower() in ("p", "poison", "poisonous"))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with every scan's columns and pushed filters."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:

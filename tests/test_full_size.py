@@ -1,0 +1,31 @@
+"""Held-out accuracy of every training job with its real parameters; run with `-m full_size`."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from hyphae.plans import daily, exploration, release, training
+
+pytestmark = pytest.mark.full_size
+
+ACCURACY = "avg(int(pred = label))"
+IS_FOREST = "model_type = 'random_forest'"
+
+# For each job: which rows of its result, what figure of them, and the least it may be.
+FLOORS = {
+    daily.daily_training_run: [("split = 'test'", ACCURACY, 0.90)],
+    exploration.explore_train_assess: [("true", "min(accuracy)", 0.90)],
+    release.configured_run_and_promote: [("true", "min(accuracy)", 0.90)],
+    training.train_experiment_models: [(IS_FOREST, ACCURACY, 0.90), (f"NOT {IS_FOREST}", ACCURACY, 0.8)],
+    training.train_best_of_two: [(IS_FOREST, "min(accuracy)", 0.88), ("true", "min(accuracy)", 0.8)],
+    training.train_boosted_report: [("true", "min(accuracy)", 0.90), ("true", "min(auc)", 0.95)],
+    training.grid_search_forest: [("is_best", "min(mean_accuracy)", 0.90)],
+    training.feature_importance_top20: [("true", "min(reduced_accuracy)", 0.90)],
+    training.train_multiclass_model: [("split = 'test'", "avg(int(pred = season))", 0.75)],
+}
+
+
+@pytest.mark.parametrize("job", FLOORS, ids=lambda job: job.__name__)
+def test_the_model_is_accurate_on_rows_it_has_not_seen(spark, sample_dir, job):
+    result = job(spark, sample_dir)
+    for rows, figure, floor in FLOORS[job]:
+        assert result.where(rows).agg(F.expr(figure)).first()[0] >= floor

@@ -1,0 +1,174 @@
+"""What the store jobs leave behind, also when they are repeated or stopped."""
+
+import statistics
+from collections import Counter
+from datetime import timedelta
+
+import pytest
+from pyspark.errors import ParseException
+
+from hyphae.operators.cleaning import Standardizer
+from hyphae.operators.star import DIMENSIONS
+from hyphae.plans import warehouse, warehouse_sql
+from hyphae.schema import FEATURES, MEASUREMENTS
+from hyphae.sources.database import Database
+from hyphae.sources.outputs import Table
+from hyphae.sources.store import Store
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    by_key,
+    label_of,
+    moment,
+    rows_of,
+    run_sql,
+    stored_rows,
+)
+
+
+def standardize_by_hand(column, is_text):
+    known = [value for value in column if value is not None]
+    if not known:
+        return column
+    fill = min(statistics.multimode(known)) if is_text else statistics.median(known)
+    filled = [fill if value is None else value for value in column]
+    codes = {value: code for code, value in enumerate(sorted(set(known)))}
+    numbers = [float(codes[value] if is_text else value) for value in filled]
+    mean, deviation = statistics.fmean(numbers), statistics.pstdev(numbers)
+    return [(number - mean) / (deviation or 1) for number in numbers]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_the_feature_store_is_loaded_once_per_version(request, spark, out, tables):
+    folder = request.getfixturevalue(tables)
+    stored = stored_rows(folder, "specimens")
+    expected = [dict(id=row["id"], class_encoded=label_of(row)) for row in stored]
+    for name in FEATURES:
+        scaled = standardize_by_hand([row[name] for row in stored], name not in MEASUREMENTS)
+        for row, value in zip(expected, scaled):
+            row[name] = value
+    for row in expected:
+        row["cap_to_stem_ratio"] = row["cap_diameter"] / (row["stem_height"] + 1e-8)
+        row["stem_volume_proxy"] = row["stem_width"] * row["stem_height"]
+
+    loaded = rows_of(warehouse.load_feature_store(spark, folder, out.root, "v9"))
+    assert_same_rows(warehouse.load_feature_store(spark, folder, out.root, "v9"), loaded)
+    sizes = Counter(row.pop("split") for row in loaded)
+    assert_same_rows(loaded, expected)
+    for name, share in {"train": 0.7, "test": 0.2, "validation": 0.1}.items():
+        assert abs(sizes[name] - share * len(stored)) <= 2
+    assert {out.table(name).read().count() for name in ("features", "feature_members")} == {len(stored)}
+
+    lineage = Store(spark, folder, out.root).table("data_lineage").read()
+    steps = by_key(lineage.where("experiment_id = 'exp_v9'"), "processing_step")
+    assert {name: (s["input_records"], s["output_records"]) for name, s in steps.items()} == (
+        dict.fromkeys(["transform", "load", "split"], (len(stored), len(stored)))
+    )
+    assert set(Standardizer.load(out.within("state/v9")).moments) == set(FEATURES)
+
+
+def test_star_keys_stand_for_attributes_and_outlast_later_loads(spark, odd_dir, data_dir, out):
+    stored = stored_rows(odd_dir, "specimens")
+    stored[0].update(habitat="x", season=None)
+    stored[1].update(habitat=None, season="x")
+    add_rows(data_dir, "specimens", stored[:100])
+    earlier = by_key(warehouse.load_star_schema(spark, data_dir, out.root))
+    add_rows(data_dir, "specimens", stored[100:])
+    facts = by_key(warehouse.load_star_schema(spark, data_dir, out.root))
+
+    assert len(facts) == len(stored) and all(facts[key] == row for key, row in earlier.items())
+    for row in stored:
+        assert all(row.get(name, value) == value for name, value in facts[row["id"]].items())
+    for name, attributes in DIMENSIONS.items():
+        pairs = {(facts[row["id"]][f"{name}_key"], *map(row.get, attributes)) for row in stored}
+        dimension = by_key(out.table(f"dim_{name}").read(), f"{name}_key")
+        assert pairs == {tuple(row.values()) for row in dimension.values()}
+        assert len({pair[1:] for pair in pairs}) == len(pairs)
+
+
+def test_copies_are_appended_whole_and_once_beside_the_untouched_rows(spark, odd_dir, out):
+    warehouse.append_splits_with_new_ids(spark, odd_dir, out.root, data_version="copy")
+    copies = rows_of(warehouse.append_splits_with_new_ids(spark, odd_dir, out.root, None, "copy"))
+    before = by_key(stored_rows(odd_dir, "specimens"))
+    store = Store(spark, odd_dir, out.root)
+    after = by_key(store.table("specimens").read())
+
+    assert len(after) == len(before) + len(copies)
+    assert all(after[key] == row for key, row in before.items())
+    for copy in copies:
+        new, source = after[copy["new_id"]], before[copy["source_id"]]
+        assert new["data_version"] == "copy" and all(new[n] == source[n] for n in FEATURES)
+    members = by_key(store.table("split_members").read()).values()
+    sizes = Counter(row["split_name"] for row in members if row["experiment_id"] == "exp_copy")
+    assert out.load_document("copied_sizes") == {"data_version": "copy", **sizes}
+
+
+def test_a_delete_that_stops_midway_orphans_nobody_and_can_be_run_again(
+    spark, odd_dir, out, monkeypatch
+):
+    store, replace = Store(spark, odd_dir, out.root), Table.replace
+
+    def count_orphans():
+        ids = store.table("specimens").read().selectExpr("id AS feature_id")
+        return store.table("split_members").read().join(ids, "feature_id", "left_anti").count()
+
+    def replace_and_stop(table, rows):
+        replace(table, rows)
+        raise InterruptedError
+
+    n_orphans = count_orphans()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", replace_and_stop)
+        warehouse.delete_versions_cascade(spark, odd_dir, out.root)
+    assert count_orphans() == n_orphans
+
+    expected = run_sql(odd_dir, warehouse_sql.REMAINING_MEMBERS).to_pylist()
+    for _ in range(2):
+        assert_same_rows(warehouse.delete_versions_cascade(spark, odd_dir, out.root), expected)
+    versions = {row.data_version for row in store.table("specimens").read().collect()}
+    assert versions == {"v3", "V1", "v1 ", "é"}
+
+
+def test_merging_the_same_updates_again_changes_no_experiment(spark, odd_dir, out):
+    first = rows_of(warehouse.upsert_experiments(spark, odd_dir, out.root).drop("inserted"))
+    assert warehouse.upsert_experiments(spark, odd_dir, out.root).where("inserted").isEmpty()
+    assert_same_rows(Store(spark, odd_dir, out.root).table("experiments").read(), first)
+    updates = stored_rows(odd_dir, "experiment_updates")
+    unassigned = {row["update_id"] for row in updates if row["experiment_id"] is None}
+    assert by_key(out.table("unassigned_updates").read(), "update_id").keys() == unassigned
+
+
+def test_nightly_runs_one_by_one_copy_what_a_backfill_does(spark, odd_dir, out):
+    for night in (0, 1, 1, 2):
+        warehouse.copy_predictions_to_analytics(spark, odd_dir, out.root, moment(days=night))
+    first = moment(days=2).date()
+    copied = warehouse.copy_predictions_to_analytics(
+        spark, odd_dir, out.root, first_night=first, last_night=first + timedelta(days=20)
+    )
+    expected = run_sql(odd_dir, warehouse_sql.ANALYTICS_PREDICTIONS).to_pylist()
+    assert_same_rows(copied, expected)
+
+    report, reported = rows_of(out.table("copy_report").read()), Counter()
+    for row in report:
+        reported[row["copied_at"]] += row["n_rows"]
+    assert reported == Counter(row["copied_at"] for row in expected)
+    assert {"copied_at": moment(days=1), "n_rows": 0} in report
+
+
+class TestUserSql:
+    def test_parameters_are_bound_not_pasted(self, spark, odd_dir):
+        sql = "SELECT count(*), '{x}' FROM specimens WHERE data_version = :version;"
+        assert warehouse.run_user_sql(spark, odd_dir, sql, {"version": "v2"}).first() == (48, "{x}")
+        assert warehouse.run_user_sql(spark, odd_dir, sql, {"version": "' OR ''='"}).first()[0] == 0
+
+    def test_only_queries_are_accepted(self, spark, odd_dir):
+        with pytest.raises(ParseException):
+            warehouse.run_user_sql(spark, odd_dir, "DROP TABLE specimens")
+
+
+def test_a_database_is_loaded_once_and_read_in_parallel(spark, odd_dir):
+    database = Database.configured(spark)
+    for _ in range(2):
+        rows = warehouse.database_load_and_read(spark, odd_dir, database.url, "small")
+    assert {row.experiment_id for row in rows.collect()} == {"small"}
+    assert database.query("SELECT COUNT(*) AS n FROM specimens").first()[0] == 240
