@@ -46,7 +46,9 @@ def _how_to_read(parameter: inspect.Parameter) -> dict:
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     if is_dataclass(kind):
-        return dict(type=lambda text: overridden(parameter.default, json.loads(text)), metavar="JSON")
+        return dict(
+            type=lambda text: overridden(parameter.default, json.loads(text)), metavar="JSON"
+        )
     if get_origin(kind) is Mapping:
         return dict(type=json.loads, metavar="JSON")
     if get_origin(kind) is Sequence:
@@ -92,12 +94,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hyphae").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    spark, command = build_session(options.pop("master"), settings), options.pop("command")
+    spark = build_session(options.pop("master"), settings)
+    command = options.pop("command")
     if command == "locate":
         print(*Output(spark, options["path"].rstrip("/")).folders(), sep="\n")
         return
 
-    result_path, n_shown = options.pop("result"), options.pop("show")
+    result_path = options.pop("result")
+    n_shown = options.pop("show")
     result = jobs()[command](spark, **options)
     if result_path:
         result.write.parquet(result_path)

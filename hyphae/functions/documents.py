@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from hyphae.functions.values import as_column
 
 # Spark's names for the kinds of JSON scalars.
-NULL, TEXT, BOOLEAN = "VOID", "STRING", "BOOLEAN"
+NULL = "VOID"
+TEXT = "STRING"
+BOOLEAN = "BOOLEAN"
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 
 

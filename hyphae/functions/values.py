@@ -17,7 +17,9 @@ FALSE_WORDS = ("f", "false", "no", "n", "0")
 PLACEHOLDERS = ("", "nan", "?")
 
 _PLAIN_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
+
 SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 
 
 def as_column(value: Column | str) -> Column:

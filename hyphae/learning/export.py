@@ -25,7 +25,8 @@ def export_nodes(trees: Model, names: Sequence[str], stage: str, output: Output)
     weights = trees.classifier.treeWeights
 
     def descend(tree_no: int, saved_id: int, node_no: int) -> Iterator[dict]:
-        node, place = nodes[tree_no, saved_id], dict(tree_no=tree_no, node_no=node_no)
+        node = nodes[tree_no, saved_id]
+        place = dict(tree_no=tree_no, node_no=node_no)
         if node.leftChild < 0:
             # The weighted leaves of Spark ML add up to half the log odds.
             value = 2 * weights[tree_no] * node.prediction

@@ -89,7 +89,8 @@ class Encoder:
 
         Trees take a column of levels as one categorical slot; linear models need `one_hot`.
         """
-        stages, slots = list(self.stages), [f"_level{no}_no" for no in range(len(self.text))]
+        stages = list(self.stages)
+        slots = [f"_level{no}_no" for no in range(len(self.text))]
         if one_hot and slots:
             # The level that gets no dummy is the last one, that of rare and unseen values.
             stages.append(OneHotEncoder(inputCols=slots, outputCols=[f"{s}_hot" for s in slots]))

@@ -56,7 +56,8 @@ class FeatureList:
         present = set(rows.columns)
 
         def value(feature: Row) -> str:
-            name, fill = feature.source_column, double_literal(feature.fill_value)
+            name = feature.source_column
+            fill = double_literal(feature.fill_value)
             source = quoted(name) if name in present else "string(NULL)"
             if feature.feature_kind == "dummy":
                 return f"double({source} <=> {text_literal(feature.category)})"
@@ -117,7 +118,8 @@ class SavedModels:
             if node.is_leaf:
                 return double_literal(node.leaf_value)
             is_below = f"{slots[node.feature_name]} < {double_literal(node.threshold)}"
-            left, right = descend(tree_no, 2 * node_no), descend(tree_no, 2 * node_no + 1)
+            left = descend(tree_no, 2 * node_no)
+            right = descend(tree_no, 2 * node_no + 1)
             return f"if({is_below}, {left}, {right})"
 
         trees = [descend(tree_no, 1) for tree_no, node_no in sorted(nodes) if node_no == 1]

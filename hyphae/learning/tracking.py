@@ -85,7 +85,8 @@ class Run:
 
 @contextmanager
 def _timed(run: Run) -> Iterator[Run]:
-    started, status = time.monotonic(), "failed"
+    started = time.monotonic()
+    status = "failed"
     try:
         yield run
         status = "finished"
@@ -132,7 +133,8 @@ class Lineage:
     @contextmanager
     def step(self, name: str, source: str, output: str) -> Iterator[Step]:
         """Time a step that reads `source` and writes `output`."""
-        step, started = Step(), time.monotonic()
+        step = Step()
+        started = time.monotonic()
         try:
             yield step
         except Exception as error:

@@ -87,7 +87,9 @@ class Cleaner:
         )
         sampler = imputation.Sampler(donors)
         filled = sampler.fill(rows, [n for n in rules.sample if n in rules.pool], key, rules.seed)
-        rare_map = state.save("rare_map", encoding.fit_rare_map(filled, rules.pool, rules.rare_below))
+        rare_map = state.save(
+            "rare_map", encoding.fit_rare_map(filled, rules.pool, rules.rare_below)
+        )
         constants = {"rules": asdict(rules), "flag_fills": flag_fills, "moments": moments}
         state.save_document("cleaner", constants)
         return cls(rules, flag_fills, moments, sampler, rare_map)
@@ -118,7 +120,9 @@ class Cleaner:
     def training_rows(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Clean the rows and leave out those with an outlying measurement."""
         rules = self.rules
-        kept = scaling.drop_outliers(rows, self.moments, rules.z_limit, rules.keep_null_measurements)
+        kept = scaling.drop_outliers(
+            rows, self.moments, rules.z_limit, rules.keep_null_measurements
+        )
         return self.transform(kept, key)
 
 
@@ -136,7 +140,8 @@ class Standardizer:
         cls, rows: DataFrame, columns: Sequence[str], state: Workspace, scale_codes: bool = True
     ) -> "Standardizer":
         """Fit on these columns, save to `state` and return what was saved."""
-        text, numeric = text_columns(rows, columns), numeric_columns(rows, columns)
+        text = text_columns(rows, columns)
+        numeric = numeric_columns(rows, columns)
         codes, medians, n_rows = run_together(
             lambda: state.save("codes", encoding.fit_codes(rows, text)),
             lambda: imputation.fit_medians(rows, numeric),
@@ -172,7 +177,8 @@ def _modes_and_code_moments(
 
     They follow from the value counts, in whole numbers, so the rows need not be coded to fit them.
     """
-    n, code = F.col("n_rows").cast("decimal(18,0)"), F.col("code").cast("bigint")
+    n = F.col("n_rows").cast("decimal(18,0)")
+    code = F.col("code").cast("bigint")
     summaries = codes.groupBy("column_name").agg(
         F.min_by(F.struct("category", "code"), F.struct(-n, "code")).alias("mode"),
         F.sum("n_rows").alias("n_values"),

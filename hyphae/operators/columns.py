@@ -1,6 +1,6 @@
 """Work on a frame's set of columns: naming, typing, aligning and turning them into rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +99,12 @@ def record(**fields: Column | str | float | None) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def aggregate_lines(rows: DataFrame, by: Sequence[str], lines: Iterable[Column]) -> DataFrame:
+    """Several rows per group from one pass; each line is a `record` of aggregates."""
+    gathered = rows.groupBy(*by).agg(F.array(*lines).alias("lines"))
+    return gathered.select(*by, F.inline("lines"))
+
+
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that keeps Spark from repeating them inside later filters."""
     return rows.select("*", F.inline_outer(F.array(record(**columns))))
@@ -107,7 +113,7 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def stack_values(rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     """One row per cell: the `keep` columns, `column_name` and `value`."""
     if not values:
-        return rows.select(*keep, F.lit("").alias("column_name"), F.lit(None).alias("value")).limit(0)
+        return rows.limit(0).selectExpr(*keep, "'' AS column_name", "NULL AS value")
     cells = rows.select(*keep, *(value.alias(name) for name, value in values.items()))
     return cells.unpivot(list(keep), list(values), "column_name", "value")
 

@@ -29,7 +29,9 @@ from hyphae.sources.tables import small_frame
 # The summed share difference above which a category has shifted, and the conventional p-values
 # of a steady category, a shifted one and one that shares no value with its baseline.
 SHIFT_LIMIT = 0.2
-P_STEADY, P_SHIFTED, P_DISJOINT = 0.9, 0.1, 0.001
+P_STEADY = 0.9
+P_SHIFTED = 0.1
+P_DISJOINT = 0.001
 
 # Between two of this many baseline quantiles, each off by 1 / _GRID_ACCURACY in rank at most, lie
 # at most 0.005 of the baseline's values. That bounds the error of `approximate_ks`.
@@ -41,7 +43,8 @@ _CELL = ["column_name", "value"]
 
 def pair_counts(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Paired counts from two frames of `by`, `column_name`, `value` and `n_rows`."""
-    n, none = F.col("n_rows"), F.lit(0)
+    n = F.col("n_rows")
+    none = F.lit(0)
     both = baseline.withColumns({"n_baseline": n, "n_current": none}).unionByName(
         current.withColumns({"n_baseline": none, "n_current": n})
     )
@@ -158,7 +161,8 @@ def approximate_ks(
     """`ks_against_baseline` to within 0.005, on a few hundred buckets instead of all values."""
     # Adding 0.0 turns -0.0 into 0.0, which the buckets would otherwise tell apart.
     numbers = {name: finite(name) + 0.0 for name in columns}
-    baseline, current = baseline.withColumns(numbers), current.withColumns(numbers)
+    baseline = baseline.withColumns(numbers)
+    current = current.withColumns(numbers)
     grid = _quantile_grid(baseline, columns)
 
     def bucket_counts(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -166,10 +170,10 @@ def approximate_ks(
         return count_values(stack_numbers(bucketed, columns, keep))
 
     def with_running_sums(counts: DataFrame, side: str, group: Sequence[str]) -> DataFrame:
-        buckets, total = Window.partitionBy(*group, "column_name"), F.sum(f"n_{side}")
-        return counts.withColumns(
-            {f"{side}_upto": total.over(buckets.orderBy("value")), f"{side}_size": total.over(buckets)}
-        )
+        buckets = Window.partitionBy(*group, "column_name")
+        total = F.sum(f"n_{side}")
+        upto = total.over(buckets.orderBy("value"))
+        return counts.withColumns({f"{side}_upto": upto, f"{side}_size": total.over(buckets)})
 
     every_bucket = small_frame(
         baseline.sparkSession,
@@ -289,7 +293,8 @@ def drift_report(
 ) -> DataFrame:
     """Test the given columns, or all that both frames have, each with the test for its type."""
     columns = columns or [name for name in baseline.columns if name in current.columns]
-    numeric, text = numeric_columns(baseline, columns), text_columns(baseline, columns)
+    numeric = numeric_columns(baseline, columns)
+    text = text_columns(baseline, columns)
     sides = (baseline, current)
     return _report(
         small_frame(baseline.sparkSession, [{"feature": n} for n in columns], "feature string"),
@@ -317,7 +322,8 @@ def drift_from_predecessor(
 
     def pairs(cells: DataFrame) -> DataFrame:
         """Each count serves twice: as its version's current side and as the next one's baseline."""
-        n, none = F.col("n_rows"), F.lit(0).cast("bigint")
+        n = F.col("n_rows")
+        none = F.lit(0).cast("bigint")
         roles = F.array(
             record(**{version: name}, n_baseline=none, n_current=n),
             record(**{version: F.col("next_version")}, n_baseline=n, n_current=none),

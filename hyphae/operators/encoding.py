@@ -32,7 +32,9 @@ BASIC_CATEGORIES = ("cap_shape", "cap_color", "habitat", "does_bruise_or_bleed",
 MAX_DUMMY_COLUMNS = 2000
 
 
-def fit_rare_map(rows: DataFrame, columns: Sequence[str], rare_below: int = RARE_BELOW) -> DataFrame:
+def fit_rare_map(
+    rows: DataFrame, columns: Sequence[str], rare_below: int = RARE_BELOW
+) -> DataFrame:
     """Every category, null included, with its count, whether it is rare and what it becomes."""
     is_rare = F.col("n_rows") < rare_below
     return count_categories(rows, columns).withColumns(
@@ -42,7 +44,8 @@ def fit_rare_map(rows: DataFrame, columns: Sequence[str], rare_below: int = RARE
 
 def with_pooled_sizes(rare_map: DataFrame) -> DataFrame:
     """Add `n_rows_after`, the rows of the category that each one ends up in."""
-    rare_map, in_pool = materialize(rare_map), F.col("mapped_to") == OTHER
+    rare_map = materialize(rare_map)
+    in_pool = F.col("mapped_to") == OTHER
     pools = rare_map.where(in_pool).groupBy("column_name").agg(F.sum("n_rows").alias("n_pooled"))
     n_after = F.when(in_pool, F.col("n_pooled")).otherwise(F.col("n_rows"))
     joined = Lookup(pools).join(rare_map, ["column_name"], "left")
@@ -94,7 +97,9 @@ class OneHot:
         cls, rows: DataFrame, plain: Sequence[str], categories: Sequence[str], state: Workspace
     ) -> "OneHot":
         """Find the dummies of these rows, and save the list in `state` as `feature_list`."""
-        values = materialize(stack_text(rows, categories).distinct().toDF("column_name", "category"))
+        values = materialize(
+            stack_text(rows, categories).distinct().toDF("column_name", "category")
+        )
         found = values.groupBy("column_name").agg(F.min("category"), F.count("*") - 1).collect()
         baselines = {name: baseline for name, baseline, _ in found}
         baselines = {name: baselines[name] for name in categories if name in baselines}

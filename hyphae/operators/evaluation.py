@@ -27,7 +27,7 @@ from hyphae.functions.statistics import (
     zero_below,
 )
 from hyphae.functions.values import add_up, count_true, names_where
-from hyphae.operators.columns import record
+from hyphae.operators.columns import aggregate_lines, record
 from hyphae.operators.joins import Lookup
 from hyphae.operators.roc import metrics_with_auc
 from hyphae.session import materialize
@@ -121,7 +121,9 @@ def calibration_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def readiness(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Prediction statistics, the share of stability checks passed, and the verdict."""
-    n, bin_mean, group = F.col("n_rows"), F.col("mean_probability"), Window.partitionBy(*by)
+    n = F.col("n_rows")
+    bin_mean = F.col("mean_probability")
+    group = Window.partitionBy(*by)
     bins = _probability_bins(scored, by).withColumn(
         "mean", F.sum(n * bin_mean).over(group) / F.sum(n).over(group)
     )
@@ -161,7 +163,8 @@ def deployment_checks(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The rows carry `split`, train or test.
     """
-    in_train, in_test = F.col("split") == "train", F.col("split") == "test"
+    in_train = F.col("split") == "train"
+    in_test = F.col("split") == "test"
     label, pred = F.col("label"), F.col("pred")
     counts = scored.groupBy(*by).agg(
         F.count_if(in_train).alias("n_train"),
@@ -262,7 +265,7 @@ def multiclass_confusion(scored: DataFrame, classes: Sequence[str]) -> DataFrame
         for a in classes
         for p in classes
     ]
-    return scored.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    return aggregate_lines(scored, [], cells)
 
 
 def multiclass_metrics(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
@@ -280,7 +283,8 @@ def multiclass_metrics(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
         )
         for name in classes
     ]
-    was_chosen, chance = F.col("pred") == 1, F.col("proba_1")
+    was_chosen = F.col("pred") == 1
+    chance = F.col("proba_1")
     per_class = metrics_with_auc(
         scored.select(F.inline(F.array(*views))),
         ["class_name"],

@@ -106,7 +106,8 @@ def run_records(experiments: DataFrame, lineage: DataFrame) -> DataFrame:
         F.max(F.struct(ended.alias("ended"), "id")).alias("last"),
     )
     status, step = F.col("status"), F.col("processing_step")
-    start, end = F.min("started"), F.max("last.ended")
+    start = F.min("started")
+    end = F.max("last.ended")
     summaries = per_step.groupBy("experiment_id").agg(
         F.sum("n").alias("n_attempts"),
         F.sum(F.when(status == "failed", F.col("n"))).alias("n_failed"),

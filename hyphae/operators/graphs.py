@@ -64,7 +64,9 @@ def trace_origins(links: DataFrame) -> DataFrame:
     reached = origins.select(*(F.col("source").alias(n) for n in ("artifact", "origin")))
     reached = materialize(reached.withColumn("hops", F.lit(0)))
 
-    length, horizon, may_double = 1, 0, True
+    length = 1
+    horizon = 0
+    may_double = True
     while reached.agg(F.max("hops")).first()[0] == horizon:
         reached, longer = run_together(
             partial(_advanced, reached, strides, length, horizon),
@@ -72,7 +74,8 @@ def trace_origins(links: DataFrame) -> DataFrame:
         )
         horizon += length
         if may_double := longer is not None:
-            strides, length = longer, 2 * length
+            strides = longer
+            length = 2 * length
     return reached.where(F.col("hops") > 0)
 
 
@@ -97,9 +100,11 @@ def roll_up_trees(nodes: DataFrame, measures: Mapping[str, Callable[[str], Colum
     )
     combined = [combine(name).alias(name) for name, combine in measures.items()]
 
-    reach, n_climbing_before = 1, None
+    reach = 1
+    n_climbing_before = None
     while True:
-        climbing, arrived = state.where(F.col("depth") == reach), state.where(F.col("depth") < reach)
+        climbing = state.where(F.col("depth") == reach)
+        arrived = state.where(F.col("depth") < reach)
         n_climbing = climbing.count()
         # If nothing arrived in the last pass, nothing lies deeper; whatever still climbs, circles.
         if n_climbing in (0, n_climbing_before):
@@ -115,4 +120,5 @@ def roll_up_trees(nodes: DataFrame, measures: Mapping[str, Callable[[str], Colum
             .groupBy("node")
             .agg(F.max("top").alias("top"), F.max("depth").alias("depth"), *combined)
         )
-        reach, n_climbing_before = 2 * reach, n_climbing
+        reach = 2 * reach
+        n_climbing_before = n_climbing

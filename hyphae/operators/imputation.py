@@ -71,7 +71,7 @@ def fill(rows: DataFrame, fills: Mapping[str, str | float | None]) -> DataFrame:
 def fit_donors(
     rows: DataFrame, columns: Sequence[str], placeholders: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
-    """Hand out one ticket per non-missing cell: each value holds `first_ticket` to `last_ticket`."""
+    """Hand out one ticket per non-missing cell: a value holds `first_ticket` to `last_ticket`."""
     counts = count_values(stack_text(rows, columns)).where(~is_missing("value", placeholders))
     n = F.col("n_rows")
     return ordered_scan(counts, ["column_name"], ["value"], running={"n_upto": n}).select(
@@ -97,7 +97,9 @@ class Sampler:
 
         widths = (F.when(F.col("column_name") == n, w) for n, w in self._block_width.items())
         width = F.coalesce(*widths, F.lit(1))
-        blocks = F.sequence(_block(F.col("first_ticket"), width), _block(F.col("last_ticket"), width))
+        blocks = F.sequence(
+            _block(F.col("first_ticket"), width), _block(F.col("last_ticket"), width)
+        )
         self._holders = Lookup(donors.withColumn("block", F.explode(blocks)))
 
     def fill(

@@ -47,7 +47,7 @@ class Lookup:
         self.is_small = (size or 0) <= int(limit)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the facts to `rows` on equally named columns: inner, left, left_semi or left_anti."""
+        """Join the facts to `rows` on columns of equal name: inner, left, semi or anti."""
         probes = {f"_key_{name}": F.col(name) for name in on}
         facts = self.facts.withColumnsRenamed({name: f"_key_{name}" for name in on})
         hot = None if self.is_small else _hot_hashes(rows, [list(probes.values())])[0]

@@ -34,7 +34,8 @@ def parse_headers(deliveries: DataFrame) -> DataFrame:
     The layout is the `encoding`, the `delimiter` (null if the file is unreadable), `n_columns` and
     `places`, where the header has each of the known columns (from 1; 0 if absent).
     """
-    as_utf8, header = F.col("file_bytes").cast("string"), F.get("lines", 0)
+    as_utf8 = F.col("file_bytes").cast("string")
+    header = F.get("lines", 0)
     is_utf8 = F.is_valid_utf8(as_utf8)
     text = (
         F.when(~is_utf8, F.decode("file_bytes", "ISO-8859-1"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 from hyphae.functions.metrics import ratio
 from hyphae.functions.values import add_up, finite, is_missing, is_placeholder, names_where
 from hyphae.operators.columns import (
+    aggregate_lines,
     count_values,
     numeric_columns,
     record,
@@ -57,7 +58,7 @@ def completeness(
     dropped: Sequence[str] = (),
     filled: Sequence[str] = (),
 ) -> DataFrame:
-    """The share of cells that are there, now and once some columns are dropped and others filled."""
+    """The share of cells present, now and once some columns are dropped and others filled."""
     text = text_columns(rows, columns)
     gaps = {name: is_missing(name) if name in text else F.isnull(name) for name in columns}
     counted = rows.groupBy(*by).agg(
@@ -100,7 +101,9 @@ def missing_patterns(rows: DataFrame, columns: Sequence[str], version: str) -> D
 def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` per `column_name` and `category`; null is a category too."""
     cells = stack_values(rows, [], {name: F.col(name) for name in columns})
-    return count_values(cells.select("column_name", F.col("value").cast("string").alias("category")))
+    return count_values(
+        cells.select("column_name", F.col("value").cast("string").alias("category"))
+    )
 
 
 def ranked_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -155,7 +158,8 @@ def numeric_summaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def quantile(level: float) -> Column:
         position = (n_values - 1) * level
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+        lower = value_at(F.floor(position))
+        upper = value_at(F.ceil(position))
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
     mean = F.col("value_sum") / n_values
@@ -184,20 +188,23 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def sketch_profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Exact counts and extremes, and sketched quartiles and distinct counts, per group and column."""
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), 1000)
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), 13))
-    return (
-        stack_numbers(rows, columns, by)
-        .groupBy(*by, F.col("column_name").alias("feature"))
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *(quartiles[place].alias(name) for place, name in enumerate(QUARTILES)),
-            distinct.alias("n_distinct"),
+    """Per group and column: exact counts and extremes, sketched quartiles and distinct counts."""
+
+    def line(name: str) -> Column:
+        value = F.col(name)
+        quartiles = F.percentile_approx(value, list(QUARTILES.values()), 1000)
+        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 13)
+        return record(
+            feature=name,
+            n_values=F.count(value),
+            min_value=F.min(value),
+            max_value=F.max(value),
+            **{quartile: quartiles[place] for place, quartile in enumerate(QUARTILES)},
+            n_distinct=F.hll_sketch_estimate(distinct),
         )
-    )
+
+    usable = rows.withColumns({name: finite(name) for name in columns})
+    return aggregate_lines(usable, by, map(line, columns)).where(F.col("n_values") > 0)
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
@@ -209,14 +216,17 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataF
     values = {name: F.col(name) if name in exact else finite(name) for name in columns}
     extremes = rows.agg(*(F.array(F.min(v), F.max(v)) for v in values.values())).first()
 
-    bin_numbers, edges = {}, []
+    bin_numbers = {}
+    edges = []
     for (name, value), (low, high) in zip(values.items(), extremes):
         if low is None:
             continue
         if low == high:
             half = Decimal("0.5") if name in exact else 0.5
-            low, high = low - half, high + half
-        stretched, width = (value - low) * bins, F.lit(high - low)
+            low = low - half
+            high = high + half
+        stretched = (value - low) * bins
+        width = F.lit(high - low)
         whole = F.call_function("div", stretched, width) if name in exact else stretched / width
         bin_numbers[name] = F.when(value.isNotNull(), F.least(whole.cast("int"), F.lit(bins - 1)))
         cuts = [float(low + (high - low) * no / bins) for no in range(bins + 1)]

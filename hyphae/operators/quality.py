@@ -18,7 +18,14 @@ from hyphae.functions.values import (
     names_where,
     plain_number,
 )
-from hyphae.operators.columns import count_values, numeric_columns, record, stack_text, stack_values
+from hyphae.operators.columns import (
+    aggregate_lines,
+    count_values,
+    numeric_columns,
+    record,
+    stack_text,
+    stack_values,
+)
 from hyphae.schema import FLAGS, MEASUREMENTS, TEXT_FEATURES
 
 # What the store's columns can hold: decimal(10,6) and text of up to 50 characters.
@@ -53,7 +60,8 @@ class ShapeGate:
     def check(self, rows: DataFrame) -> DataFrame:
         """One row with a frame's shape, its failed checks and whether it passed."""
         has_class = not {"class", "class_label", "class_encoded"}.isdisjoint(rows.columns)
-        n_rows, n_columns = F.count("*"), F.lit(len(rows.columns))
+        n_rows = F.count("*")
+        n_columns = F.lit(len(rows.columns))
         return rows.agg(
             n_rows.alias("n_rows"),
             n_columns.alias("n_columns"),
@@ -69,7 +77,9 @@ def observation_rules() -> dict[str, Column]:
         "class_set": ~class_word.isin(*EDIBLE_WORDS, *POISONOUS_WORDS),
         "flag_set": any_true(F.isnotnull(name) & flag_value(name).isNull() for name in FLAGS),
         "measure_type": any_true(~is_plain_number(name) for name in MEASUREMENTS),
-        "measure_range": any_true((number < 0) | (number >= MEASUREMENT_LIMIT) for number in numbers),
+        "measure_range": any_true(
+            (number < 0) | (number >= MEASUREMENT_LIMIT) for number in numbers
+        ),
         "too_long": any_true(F.length(name) > TEXT_LIMIT for name in TEXT_FEATURES),
     }
 
@@ -89,7 +99,7 @@ def violations_per_rule(checked: DataFrame, rules: Iterable[str]) -> DataFrame:
         )
         for rule in sorted(rules)
     ]
-    return checked.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(checked, [], lines)
 
 
 def count_nulls(columns: Sequence[str]) -> Column:
@@ -99,7 +109,8 @@ def count_nulls(columns: Sequence[str]) -> Column:
 
 def training_sanity(rows: DataFrame, n_features: int, by: Sequence[str] = ()) -> DataFrame:
     """Size, null percentage and class balance of rows with `label` and `n_null`, and a verdict."""
-    n_rows, n_null = F.count("*"), F.zeroifnull(F.sum("n_null"))
+    n_rows = F.count("*")
+    n_null = F.zeroifnull(F.sum("n_null"))
     n_cells = n_rows * n_features
     sound = (n_rows >= MIN_TRAINING_ROWS) & (n_null * 100 < n_cells * MAX_TRAINING_NULL_PCT)
     return rows.groupBy(*by).agg(
@@ -120,7 +131,7 @@ def unusable_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in numeric_columns(rows, columns)
     ]
-    counted = rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    counted = aggregate_lines(rows, [], lines)
     return counted.where(F.col("n_null") + F.col("n_nonfinite") > 0)
 
 
@@ -130,7 +141,7 @@ def expected_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         record(column_name=name, low=F.min(finite(name)), high=F.max(finite(name)))
         for name in columns
     ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(rows, [], lines)
 
 
 def expected_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -146,7 +157,8 @@ def check_expectations(
     categories: Sequence[str],
 ) -> DataFrame:
     """Per group and feature: how many cells are null, not finite or outside the expectation."""
-    value, is_number = F.col("value"), ~F.col("column_name").isin(*categories)
+    value = F.col("value")
+    is_number = ~F.col("column_name").isin(*categories)
 
     def verdict(name: str, low: float | None, high: float | None) -> Column:
         return (

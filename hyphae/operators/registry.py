@@ -17,7 +17,9 @@ from hyphae.operators.joins import Lookup
 from hyphae.operators.ordering import last_per_key, ordered_scan
 from hyphae.session import materialize
 
-REGISTER, STAGING, PRODUCTION = "register", "staging", "production"
+REGISTER = "register"
+STAGING = "staging"
+PRODUCTION = "production"
 
 ORDER = ["event_at", "event_id"]
 _MODEL = ["model_name"]
@@ -110,7 +112,10 @@ def version_states(calls: DataFrame) -> DataFrame:
     status = F.when(_is(REGISTER), "registered").otherwise(F.col("event_kind"))
     own = calls.where(F.isnull("rejection")).withColumn("status", status)
     archivals = _handovers(calls, PRODUCTION).select(
-        *_MODEL, *ORDER, F.col("displaced").alias("model_version"), F.lit("archived").alias("status")
+        *_MODEL,
+        *ORDER,
+        F.col("displaced").alias("model_version"),
+        F.lit("archived").alias("status"),
     )
     registration = F.max(F.when(_is(REGISTER), F.struct(*ORDER, "metrics")))
     versions = (
@@ -208,7 +213,8 @@ def compare_metrics(pairs: DataFrame) -> DataFrame:
     parsed = evaluated_once(
         pairs, earlier=numeric_members("previous_metrics"), later=numeric_members("metrics")
     )
-    old, new = F.col("earlier")[F.col("metric")], F.col("new_value")
+    old = F.col("earlier")[F.col("metric")]
+    new = F.col("new_value")
     relative = F.when(old == 0, float("inf")).otherwise(100.0 * (new - old) / old)
     return (
         parsed.select("*", F.explode("later").alias("metric", "new_value"))

@@ -24,7 +24,9 @@ from hyphae.functions.values import is_plain_number
 from hyphae.operators.columns import evaluated_once
 from hyphae.schema import FLAGS, MEASUREMENTS, SERVED_CATEGORIES
 
-SINGLE, RAW_BATCH, ENCODED_BATCH = "single", "raw_batch", "encoded_batch"
+SINGLE = "single"
+RAW_BATCH = "raw_batch"
+ENCODED_BATCH = "encoded_batch"
 
 # The features that the two routes for raw observations take, with their types.
 _SHARED_TYPES = dict.fromkeys(SERVED_CATEGORIES, "string") | dict.fromkeys(MEASUREMENTS, "double")

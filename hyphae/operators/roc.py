@@ -33,8 +33,10 @@ def metrics_with_auc(
     """
     sums = sums or {}
     carried = [F.sum(name).alias(name) for name in (*CELLS, *sums, "n_positive", "n_negative")]
-    positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
-    counts, is_ranked = Confusion.from_columns(), F.isnotnull("proba_1")
+    positives = F.col("n_positive").cast("double")
+    negatives = F.col("n_negative")
+    counts = Confusion.from_columns()
+    is_ranked = F.isnotnull("proba_1")
     per_probability = (
         scored.groupBy(*by, "proba_1")
         .agg(*cell_counts(), *(F.sum(value).alias(name) for name, value in sums.items()))

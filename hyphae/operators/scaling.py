@@ -12,6 +12,9 @@ from hyphae.operators.joins import Lookup
 Z_LIMIT = 2.5
 RATIO_EPSILON = 1e-8
 
+# A value that lies exactly at the limit may be computed to lie this much inside it.
+_NOISE = 1e-12
+
 
 class Moments(NamedTuple):
     """A column's mean and population standard deviation, as constants or as columns."""
@@ -32,7 +35,7 @@ class Moments(NamedTuple):
 
     def is_outlying(self, value: Column, limit: float = Z_LIMIT) -> Column:
         """Whether the value is `limit` or more deviations out; never if it is null or constant."""
-        far = (F.lit(self.deviation) > 0) & (F.abs(self.standardize(value)) >= limit)
+        far = (F.lit(self.deviation) > 0) & (F.abs(self.standardize(value)) >= limit - _NOISE)
         return F.coalesce(far & ~F.isnan(value), F.lit(False))
 
 
@@ -68,7 +71,7 @@ def standardize(rows: DataFrame, moments: Mapping[str, Moments]) -> DataFrame:
 def drop_outliers(
     rows: DataFrame, moments: Mapping[str, Moments], limit: float = Z_LIMIT, keep_nulls: bool = True
 ) -> DataFrame:
-    """The rows with no outlying value; rows with a null among the values stay unless told not to."""
+    """The rows with no outlying value; those with a null stay only with `keep_nulls`."""
     for name, fitted in moments.items():
         rows = rows.where(~fitted.is_outlying(F.col(name), limit))
     return rows if keep_nulls else rows.dropna(subset=list(moments))

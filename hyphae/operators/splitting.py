@@ -45,11 +45,12 @@ def split_by_chance(
 def split_exactly(
     rows: DataFrame,
     key: Sequence[str],
-    held_out: Mapping[str, float],
+    held_out: Mapping[str | int, float],
     stratify: str | None = None,
     seed: int = SEED,
+    rest: str | int = "train",
 ) -> DataFrame:
-    """Add `split`: each held-out side gets exactly ceil(share * n) rows, and train the rest.
+    """Add `split`: each held-out side gets exactly ceil(share * n) rows, and `rest` the others.
 
     With `stratify`, each value of that column is in every held-out side in proportion, to within
     one row. The key must be unique.
@@ -60,13 +61,12 @@ def split_exactly(
     histograms = _first_histograms(draws)
     sizes = {name: histogram.total() for name, histogram in histograms.items()}
 
-    ends, taken = [], Counter()
+    ends = []
+    taken = Counter()
     for side, share in held_out.items():
-        wanted = math.ceil(Fraction(str(share)) * sum(sizes.values()))
-        left = {name: size - taken[name] for name, size in sizes.items()}
-        for name, quota in _apportion(wanted, left).items():
-            taken[name] += quota
-            if quota:
+        for name, quota in apportion(share, sizes).items():
+            if quota and taken[name] < sizes[name]:
+                taken[name] = min(taken[name] + quota, sizes[name])
                 ends.append(_End(side, name, rank=taken[name]))
                 ends[-1].narrow(histograms[name], 64 - _BITS_PER_PASS)
     _find_ends(draws, ends)
@@ -74,17 +74,22 @@ def split_exactly(
     sides = [
         F.when(stratum.eqNullSafe(end.stratum) & (ticket <= end.prefix), end.side) for end in ends
     ]
-    return rows.withColumn("split", F.coalesce(*sides, F.lit("train")))
+    return rows.withColumn("split", F.coalesce(*sides, F.lit(rest)))
 
 
-def _apportion(wanted: int, sizes: Mapping) -> dict:
-    """Share out rows in proportion to the sizes; the largest remainders get the odd ones."""
+def apportion(share: float, sizes: Mapping[object, int]) -> dict[object, int]:
+    """Share out ceil(share * total) rows among strata of these sizes.
+
+    Each stratum gets its own share rounded down. The rows left over go to those furthest below
+    their part of the rounded total, which keeps every quota within one row of both figures.
+    """
+    exact_share = Fraction(str(share))
     total = sum(sizes.values())
-    if wanted >= total:
-        return dict(sizes)
-    quotas = {name: wanted * size // total for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(wanted * sizes[name] % total), repr(name)))
-    for name in by_remainder[: wanted - sum(quotas.values())]:
+    wanted = math.ceil(exact_share * total)
+    quotas = {name: math.floor(exact_share * size) for name, size in sizes.items()}
+    rounded_down = [name for name, size in sizes.items() if quotas[name] < exact_share * size]
+    rounded_down.sort(key=lambda name: (quotas[name] * total - wanted * sizes[name], repr(name)))
+    for name in rounded_down[: wanted - sum(quotas.values())]:
         quotas[name] += 1
     return quotas
 

@@ -70,7 +70,8 @@ class _DailyRun:
         scored = model.score(self._read("train").union(self._read("test")))
         scored = scored.select(*RECORD_KEY, "label", "split", "proba_1", "pred")
         scored = self.workspace.save("predictions", scored)
-        metrics, accuracy = ["accuracy", "precision", "recall", "f1_score", "auc"], F.col("accuracy")
+        metrics = ["accuracy", "precision", "recall", "f1_score", "auc"]
+        accuracy = F.col("accuracy")
         verdict = roc.metrics_with_auc(side(scored, "test"), ["split"]).select(
             *metrics,
             (accuracy > PASS_ACCURACY).alias("evaluation_passed"),
@@ -131,7 +132,8 @@ def score_with_daily_model(
     No record is dropped. The CSV `predictions` replaces earlier ones.
     """
     run = Workspace(spark, run_dir)
-    cleaner, model = Cleaner.load(run.within("state")), Model.load(run.output("model"))
+    cleaner = Cleaner.load(run.within("state"))
+    model = Model.load(run.output("model"))
     records = parsing.typed_records(read_lines(spark, data_dir, inbox))
     scored = model.score(cleaner.transform(records, RECORD_KEY))
     proba_0 = (1.0 - F.col("proba_1")).alias("proba_0")

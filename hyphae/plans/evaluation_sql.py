@@ -27,7 +27,9 @@ bins AS (
            count(*) AS n_rows, avg(p) AS mean_probability, avg(label) AS positive_share
     FROM {source} WHERE p IS NOT NULL GROUP BY ALL
 ),
-errors AS (SELECT {by}, avg(abs(mean_probability - positive_share)) AS gap FROM bins GROUP BY ALL)"""
+errors AS (
+    SELECT {by}, avg(abs(mean_probability - positive_share)) AS gap FROM bins GROUP BY ALL
+)"""
 
 
 CONFUSION_CELLS = f"""
@@ -37,14 +39,16 @@ counted AS (
            unnest([tn, fp, fn, tp]) AS n_rows
     FROM (SELECT model_version, {CONFUSION_COUNTS} FROM versioned GROUP BY model_version)
 )
-SELECT *, {ratio("100 * n_rows", "sum(n_rows) OVER (PARTITION BY model_version, actual)")} AS row_pct
+SELECT *,
+       {ratio("100 * n_rows", "sum(n_rows) OVER (PARTITION BY model_version, actual)")} AS row_pct
 FROM counted
 """
 
 VERSION_METRICS = f"""
 WITH {PREDICTIONS}, {_per_class("versioned", "model_version")}
 SELECT model_version, tp + fp + tn + fn AS n_rows, accuracy, "precision", recall, f1_score,
-       {ratio("tp * tn - fp * fn", "sqrt(1e0 * (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))")} AS mcc,
+       {ratio("tp * tn - fp * fn", "sqrt(1e0 * (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))")}
+           AS mcc,
        sum("precision" * support) OVER classes / n_rows AS precision_weighted,
        sum(recall * support) OVER classes / n_rows AS recall_weighted,
        sum(f1_score * support) OVER classes / n_rows AS f1_weighted
@@ -114,7 +118,7 @@ FROM cut_offs WHERE n_positive > 0 AND 100 * tp >= 95 * n_positive
 QUALIFY threshold = max(threshold) OVER (PARTITION BY model_version)
 """
 
-_BAND = "CASE WHEN round(@, 9) > 0.8 THEN 'green' WHEN round(@, 9) > 0.6 THEN 'amber' ELSE 'red' END"
+_BAND = "if(round(@, 9) > 0.8, 'green', if(round(@, 9) > 0.6, 'amber', 'red'))"
 
 SCORECARD = f"""
 WITH {PREDICTIONS}, {_bins("judged", "model_type")},
@@ -124,7 +128,8 @@ SELECT model_type, accuracy, "precision", recall, f1_score, auc,
        1 - gap AS calibration_quality,
        {each(_BAND, ["overall_performance"])} AS performance_band,
        {each(_BAND, ["calibration_quality"])} AS calibration_band
-FROM per_class JOIN errors USING (model_type) JOIN ({auc("judged", "model_type")}) USING (model_type)
+FROM per_class JOIN errors USING (model_type)
+JOIN ({auc("judged", "model_type")}) USING (model_type)
 WHERE report_row = 'poisonous'
 """
 
@@ -140,8 +145,8 @@ compared AS (
     SELECT model_type, v.model_version, c.model_version AS control_version, v.n AS n_rows,
            v.hits / v.n AS accuracy, c.n AS control_rows, c.hits / c.n AS control_accuracy,
            (v.hits + c.hits) / (v.n + c.n) AS pooled,
-           {ratio("accuracy - control_accuracy", "sqrt(pooled * (1 - pooled) * (1 / v.n + 1 / c.n))")}
-               AS z_score
+           sqrt(pooled * (1 - pooled) * (1 / v.n + 1 / c.n)) AS spread,
+           {ratio("accuracy - control_accuracy", "spread")} AS z_score
     FROM tallies v JOIN tallies c USING (model_type) WHERE c.place = 1 AND v.place > 1
 ),
 tails AS (
@@ -149,7 +154,7 @@ tails AS (
         if(k = 0, 1, 2 + 2 * (k % 2)) * exp(-pow(abs(z_score) + k / 2000, 2) / 2))) AS tail
     FROM compared
 )
-SELECT * EXCLUDE (pooled, tail), if(tail < 1e-300, 0, least(tail, 1)) AS p_value,
+SELECT * EXCLUDE (pooled, spread, tail), if(tail < 1e-300, 0, least(tail, 1)) AS p_value,
        CASE WHEN tail >= 0.05 THEN 'undecided' WHEN z_score > 0 THEN 'better' ELSE 'worse' END
            AS verdict
 FROM tails

@@ -44,7 +44,8 @@ def _profile(rows: DataFrame, workspace: Workspace) -> None:
 def _assess(model: Model, rows: DataFrame, workspace: Workspace, run: Run) -> DataFrame:
     """Write the reports on a model, and return the one-row summary of them all."""
     scored = materialize(model.score(rows).select("split", "label", "pred", "proba_1"))
-    test, by = side(scored, "test"), ["split"]
+    test = side(scored, "test")
+    by = ["split"]
     checks = evaluation.deployment_checks(scored).withColumns(
         {"split": F.lit("test"), "failed_checks": F.array_join("failed_checks", " ")}
     )

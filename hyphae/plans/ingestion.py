@@ -25,7 +25,8 @@ def ingest_raw_files(
     file with its counts to `source_files`. Without a single record the job fails and leaves
     `staging` as it was.
     """
-    workspace, lines = Workspace(spark, output_dir), read_lines(spark, data_dir, inbox)
+    workspace = Workspace(spark, output_dir)
+    lines = read_lines(spark, data_dir, inbox)
     tallies = materialize(file_checks.tally_lines(lines))
     source_files, _ = workspace.save_all(
         source_files=file_checks.source_files(tallies), quarantine=parsing.rejected_lines(tallies)
@@ -80,7 +81,8 @@ def validate_and_promote(
     `staging`. There the content rules send each record to `production` or `quarantine`, once
     however often the job runs, and `rule_report` counts what each rule caught.
     """
-    workspace, rules = Workspace(spark, output_dir), quality.observation_rules()
+    workspace = Workspace(spark, output_dir)
+    rules = quality.observation_rules()
     deliveries = read_deliveries(spark, inbox_path(data_dir, inbox))
     alerts = file_checks.rejected_files(parsing.parse_headers(deliveries))
     workspace.table("file_alerts").append_missing(alerts, ["file_id"])
@@ -91,7 +93,8 @@ def validate_and_promote(
     staged = workspace.save("staging", checked)
 
     good = parsing.with_typed_measurements(staged.where("promoted")).drop("violations", "promoted")
-    bad, production = staged.where("NOT promoted"), workspace.table("production")
+    bad = staged.where("NOT promoted")
+    production = workspace.table("production")
     run_together(
         partial(production.append_missing, good, RECORD_KEY),
         partial(workspace.table("quarantine").append_missing, bad, RECORD_KEY),

@@ -22,7 +22,8 @@ counted AS (
            count(*) FILTER (len(fields) <> len(names)) AS n_bad_lines,
            coalesce(sum(len(list_filter(fields, lambda field: field = '')))
                FILTER (line_no > 1 AND len(fields) = len(names)), 0)::BIGINT AS n_empty_fields,
-           CASE {each("WHEN list_contains(names, '@') THEN '@'", _TARGETS, " ")} END AS target_column
+           CASE {each("WHEN list_contains(names, '@') THEN '@'", _TARGETS, " ")} END
+               AS target_column
     FROM files LEFT JOIN headers USING (file_id) LEFT JOIN lines USING (file_id)
     GROUP BY file_id, encoding, delimiter, names
 )

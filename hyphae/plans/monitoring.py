@@ -40,8 +40,10 @@ def monitor_model_report(
     Writes the JSON `monitoring_summary` with a per-class report, appends the figures to
     `monitoring_history` and, if any feature drifted, writes them as the CSV `drift_metrics`.
     """
-    workspace, now = Workspace(spark, output_dir), datetime.now(UTC)
-    logs, counts = _logs(spark, data_dir), Confusion.from_columns()
+    workspace = Workspace(spark, output_dir)
+    now = datetime.now(UTC)
+    logs = _logs(spark, data_dir)
+    counts = Confusion.from_columns()
     performance = evaluation.confusion_counts(judged(logs)).select(
         F.when(counts.total > 0, counts.accuracy), evaluation.class_report_lines(counts)
     )
@@ -98,14 +100,18 @@ def numeric_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of how far each served version's measurements lie from the training data."""
     logs = _logs(spark, data_dir).where(F.isnotnull("model_version"))
     inputs = served(logs, "model_version", *MEASUREMENTS)
-    return drift.approximate_ks(_specimens(spark, data_dir), inputs, ["model_version"], MEASUREMENTS)
+    return drift.approximate_ks(
+        _specimens(spark, data_dir), inputs, ["model_version"], MEASUREMENTS
+    )
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each experiment's test measurements are distributed like its training ones."""
     members = read_table(spark, data_dir, "split_members")
     rows = membership.train_and_test_sets(members, _specimens(spark, data_dir))
-    tested = drift.ks_between_sides(rows, F.col("split") == "train", ["experiment_id"], MEASUREMENTS)
+    tested = drift.ks_between_sides(
+        rows, F.col("split") == "train", ["experiment_id"], MEASUREMENTS
+    )
     return tested.withColumnsRenamed({"n_reference": "n_train", "n_current": "n_test"})
 
 
@@ -138,7 +144,8 @@ def record_daily_metrics(
     """
     logs = _logs(spark, data_dir).where(F.isnotnull("model_version"))
     if day is not None:
-        start, end = utc_midnight(F.lit(day)), utc_midnight(F.lit(day) + 1)
+        start = utc_midnight(F.lit(day))
+        end = utc_midnight(F.lit(day) + 1)
         logs = logs.where((F.col("created_at") >= start) & (F.col("created_at") < end))
     models = Lookup(registry.model_of_version(read_table(spark, data_dir, "registry_events")))
     scored = models.join(judged(logs, "model_version", "day", "proba_1"), ["model_version"])

@@ -99,7 +99,8 @@ FROM ks_tests
 
 DAILY_CATEGORICAL_DRIFT = f"""
 WITH {DAILY_SAMPLES}, {share_tests(SERVED_CATEGORIES)}
-SELECT part AS day, feature, n_shared, drift_score, p_value, p_value < 0.05 AS drifted, full_distance
+SELECT part AS day, feature, n_shared, drift_score, p_value, p_value < 0.05 AS drifted,
+       full_distance
 FROM share_tests
 """
 
@@ -123,7 +124,9 @@ LEFT JOIN {_BOTH_TESTS} USING (part, feature)
 
 TRAIN_TEST_DRIFT = f"""
 WITH {EXPERIMENT_SETS},
-samples AS (SELECT experiment_id AS part, split_name = 'test' AS is_current, * FROM experiment_sets),
+samples AS (
+    SELECT experiment_id AS part, split_name = 'test' AS is_current, * FROM experiment_sets
+),
 {KS_TESTS}
 SELECT part AS experiment_id, feature, n AS n_train, m AS n_test, ks_stat, p_value,
        p_value < 0.05 AS drifted

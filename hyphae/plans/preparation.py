@@ -20,7 +20,7 @@ from hyphae.operators.joins import Lookup
 from hyphae.operators.predictions import served
 from hyphae.operators.scaling import Moments
 from hyphae.schema import FEATURES, MEASUREMENTS, SERVED_CATEGORIES, TEXT_COLUMNS, TEXT_FEATURES
-from hyphae.session import materialize
+from hyphae.session import materialize, spread
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def clean_feature_table(
     def build() -> DataFrame:
         specimens = read_table(spark, data_dir, "specimens").select("id", "class_label", *FEATURES)
         cleaner = Cleaner.fit(specimens, ["id"], workspace.within("state"), rules)
-        cleaned = cleaner.training_rows(encode_target(specimens), ["id"])
+        cleaned = cleaner.training_rows(encode_target(spread(specimens, "id")), ["id"])
         plain = numeric_columns(cleaned.drop("id", "class_encoded"))
         one_hot = encoding.OneHot.fit(cleaned, plain, text_columns(cleaned), workspace)
         return one_hot.with_columns(cleaned.withColumn("dummies", one_hot.dummy_names()))
@@ -82,7 +82,7 @@ def mean_fill_one_hot(
     workspace = Workspace(spark, output_dir)
     categories = encoding.BASIC_CATEGORIES
     specimens = read_table(spark, data_dir, "specimens").select("id", *MEASUREMENTS, *categories)
-    filled = imputation.fill(specimens, imputation.fit_means(specimens, MEASUREMENTS))
+    filled = imputation.fill(spread(specimens, "id"), imputation.fit_means(specimens, MEASUREMENTS))
     one_hot = encoding.OneHot.fit(specimens, MEASUREMENTS, categories, workspace)
     encoded = one_hot.with_vector(filled.withColumn("dummies", one_hot.dummy_names()))
     matrix = workspace.save("basic_matrix", encoded.drop(*categories))

@@ -39,7 +39,8 @@ SELECT * REPLACE (list_sort(list_filter(dummies, lambda name: name IS NOT NULL))
 FROM (
     SELECT id, {each("coalesce(@::DOUBLE, avg(@) OVER ()) AS @", MEASUREMENTS)},
            [{each("if(@ > min(@) OVER (), '@_' || @, NULL)", _BASIC)}] AS dummies,
-           (3 + {each("greatest(count(DISTINCT @) OVER () - 1, 0)", _BASIC, " + ")})::INT AS n_features
+           (3 + {each("greatest(count(DISTINCT @) OVER () - 1, 0)", _BASIC, " + ")})::INT
+               AS n_features
     FROM specimens
 )
 """
@@ -62,7 +63,8 @@ WITH checked AS (
 )
 SELECT *, outlying_columns = [] AS kept
 FROM (
-    SELECT id, data_version, {names_where(**{name: name for name in MEASUREMENTS})} AS outlying_columns
+    SELECT id, data_version,
+           {names_where(**{name: name for name in MEASUREMENTS})} AS outlying_columns
     FROM checked
 )
 """
@@ -74,7 +76,8 @@ FROM ({texts("specimens", columns=TEXT_COLUMNS)}) GROUP BY feature, value
 """
 
 _CODE = "(SELECT code FROM codes WHERE column_name = '@' AND category = @)"
-_MEDIAN_FILLED = "if(isfinite(@::DOUBLE), @::DOUBLE, (SELECT median(@::DOUBLE) FROM specimens)) AS @"
+_MEDIAN = "(SELECT median(@::DOUBLE) FROM specimens)"
+_MEDIAN_FILLED = f"if(isfinite(@::DOUBLE), @::DOUBLE, {_MEDIAN}) AS @"
 _SCALED = f"(@ - (SELECT avg(@) FROM stored)) / (SELECT {_DEVIATION} FROM stored) AS @"
 
 FITTED_STATE_APPLIED = f"""

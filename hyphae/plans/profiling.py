@@ -54,7 +54,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap daily look at the served measurements, with sketched quartiles and distinct counts."""
+    """A cheap daily look at served measurements, with sketched quartiles and distinct counts."""
     inputs = served(read_table(spark, data_dir, "prediction_logs"), "day", *MEASUREMENTS)
     return profiling.sketch_profile(inputs, ["day"], MEASUREMENTS)
 
@@ -65,7 +65,7 @@ def measurement_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -
 
 
 def training_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each experiment's training set is large and complete enough, and its class balance."""
+    """Whether each experiment's training set is large and complete enough, and how balanced."""
     specimens = read_table(spark, data_dir, "specimens").select(
         "id",
         quality.count_nulls(DENSE_FEATURES).alias("n_null"),
@@ -87,7 +87,9 @@ def profile_expectations_check(
     workspace = Workspace(spark, output_dir)
     specimens = read_table(spark, data_dir, "specimens")
     ranges = workspace.save("expected_ranges", quality.expected_ranges(specimens, MEASUREMENTS))
-    values = workspace.save("expected_values", quality.expected_values(specimens, SERVED_CATEGORIES))
+    values = workspace.save(
+        "expected_values", quality.expected_values(specimens, SERVED_CATEGORIES)
+    )
     logs = read_table(spark, data_dir, "prediction_logs")
     inputs = served(logs, "day", *MEASUREMENTS, *SERVED_CATEGORIES).drop("id")
     results = quality.check_expectations(inputs, ["day"], ranges, values, SERVED_CATEGORIES)

@@ -14,14 +14,14 @@ _ALL = " UNION ALL BY NAME "
 _N_PRESENT = "count(*) FILTER (trim(@::VARCHAR, ' ') NOT IN ('', 'nan', '?'))"
 _FILLED = ("cap_surface", "gill_attachment", "ring_type", *FLAGS)
 _UNFILLED = [name for name in DENSE_FEATURES if name not in _FILLED]
+_EMPTY_COLUMNS = names_where(**{name: each(f"{_N_PRESENT} = 0", [name]) for name in FEATURES})
+_GAPS = f"""
+    SELECT '@' AS column_name, count(*) AS n_rows, count(*) - count(@) AS n_null,
+           count(@) - {_N_PRESENT} AS n_placeholder
+    FROM specimens"""
 
 NULL_COUNTS = f"""
-WITH counted AS ({each(
-    f'''SELECT '@' AS column_name, count(*) AS n_rows, count(*) - count(@) AS n_null,
-        count(@) - {_N_PRESENT} AS n_placeholder FROM specimens''',
-    (*FEATURES, "class_label"),
-    _ALL,
-)})
+WITH counted AS ({each(_GAPS, (*FEATURES, "class_label"), _ALL)})
 SELECT *, {ratio("100 * n_null", "n_rows")} AS null_pct,
        (row_number() OVER (ORDER BY n_null DESC, column_name))::INT AS null_rank
 FROM counted
@@ -31,7 +31,7 @@ COMPLETENESS = f"""
 SELECT data_version, count(*) AS n_rows,
        ({each(_N_PRESENT, FEATURES, " + ")}) / (20 * n_rows) AS completeness_before,
        ({each(_N_PRESENT, _UNFILLED, " + ")} + 5 * n_rows) / (14 * n_rows) AS completeness_after,
-       {names_where(**{name: each(f"{_N_PRESENT} = 0", [name]) for name in FEATURES})} AS empty_columns
+       {_EMPTY_COLUMNS} AS empty_columns
 FROM specimens GROUP BY data_version
 """
 

@@ -57,7 +57,8 @@ figures AS (
     FROM versions, json_each(document) e WHERE json_type(document) = 'OBJECT' AND figure IS NOT NULL
 )
 SELECT model_name, b.model_version, metric, a.model_version AS previous_version,
-       a.figure AS previous_value, b.figure AS new_value, b.figure - a.figure AS absolute_difference,
+       a.figure AS previous_value, b.figure AS new_value,
+       b.figure - a.figure AS absolute_difference,
        if(a.figure = 0, 'inf'::DOUBLE, 100 * absolute_difference / a.figure)
            AS relative_difference_pct,
        absolute_difference > 0 AS improved
@@ -78,7 +79,8 @@ terms AS (
 audited AS (
     SELECT model_version, created_at, CASE {each(_HOLDS_STAGE, ("production", "staging"), " ")}
         WHEN EXISTS (
-            FROM registrations r WHERE r.model_version = l.model_version AND r.event_at <= created_at
+            FROM registrations r
+            WHERE r.model_version = l.model_version AND r.event_at <= created_at
         ) THEN 'inactive' ELSE 'unregistered' END AS served_as
     FROM logs l WHERE model_version IS NOT NULL
 )

@@ -87,7 +87,8 @@ class _Release:
         self._for_each_model(fit)
 
     def monitor(self) -> None:
-        train, test = self._read("train"), self._read("test")
+        train = self._read("train")
+        test = self._read("test")
         report = drift.drift_report(train, test, FEATURES, self.settings.drift_threshold)
         drifted = sorted(row.feature for row in report.where("drifted").collect())
         n_train = train.count()
@@ -107,7 +108,8 @@ class _Release:
         self._for_each_model(summarise)
 
     def register(self) -> None:
-        registry, accuracies = self.registry(), {}
+        registry = self.registry()
+        accuracies = {}
         for recipe in self.settings.recipes:
             metrics = self._folder(recipe).load_document("monitoring_summary")["metrics"]
             accuracies[registry.register(self._model(recipe), metrics)] = metrics["accuracy"]
@@ -146,7 +148,8 @@ def _run_stages(release: _Release, stages: tuple[str, ...]) -> None:
         record["error"] = str(error)
         raise
     finally:
-        ended_at, workspace = datetime.now(UTC), release.workspace
+        ended_at = datetime.now(UTC)
+        workspace = release.workspace
         record.update(ended_at=ended_at, seconds=(ended_at - started_at).total_seconds())
         row = small_frame(workspace.spark, [record], _RECORD_SCHEMA)
         workspace.table("run_records", format="json").append(row)

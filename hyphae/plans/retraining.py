@@ -2,22 +2,23 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyphae.functions.metrics import ACCURACY_TARGET
 from hyphae.functions.values import flag_value, utc_day
+from hyphae.learning.datasets import labelled_specimens
 from hyphae.learning.models import Model, RandomForest, TrainingSet
 from hyphae.learning.registry import ModelRegistry
 from hyphae.operators import drift, registry
 from hyphae.operators.columns import count_values, stack_text
 from hyphae.operators.joins import Lookup
-from hyphae.operators.predictions import served
+from hyphae.operators.predictions import judged, served
 from hyphae.operators.splitting import side, split_by_chance
-from hyphae.plans.training import labelled_specimens
 from hyphae.schema import FLAGS, MEASUREMENTS, SERVED_CATEGORIES, SERVED_FEATURES
-from hyphae.session import materialize
+from hyphae.session import materialize, run_together
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table, small_frame
 
@@ -45,28 +46,52 @@ class RetrainingPolicy:
     recent_days: int = 7
     holdout_share: float = 0.3
 
+    def calls_for_retraining(self, signals: dict) -> bool:
+        """Whether a day's signals are bad enough, on enough rows to believe them."""
+        if signals["n_judged"] < max(self.min_judged, 1):
+            return False
+        has_slipped = signals["accuracy"] < signals["expected_accuracy"] - self.accuracy_drop
+        return has_slipped or signals["n_drifted"] > 0
+
 
 def _numeric_flags(rows: DataFrame) -> DataFrame:
     """The store spells flags out and the log has booleans; as numbers they agree."""
     return rows.withColumns({name: flag_value(name) for name in FLAGS})
 
 
-def _drifted_per_day(stored: DataFrame, inputs: DataFrame, min_gap: float) -> dict[date, int]:
-    of_numbers = drift.ks_against_baseline(stored, inputs, ["day"], MEASUREMENTS)
-    counts = count_values(stack_text(inputs, SERVED_CATEGORIES, ["day"]))
-    of_text = drift.CategoryBaseline(stored, SERVED_CATEGORIES).compare(counts, ["day"])
+def _judged_rows(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """The judged predictions, as the `incumbent`'s, with the accuracy `expected` of its version."""
+    expected = F.col("figures")["accuracy"].alias("expected")
+    promised = Lookup(registry.registered_figures(events).select("model_version", expected))
+    rows = judged(logs, "day", "logged_at", "model_version", *SERVED_FEATURES)
+    rows = _numeric_flags(rows).withColumnRenamed("pred", "incumbent")
+    return materialize(promised.join(rows, ["model_version"], "left"))
+
+
+def _handed_over(rows: DataFrame, model: Model, accuracy: float) -> DataFrame:
+    """The judged rows with a promoted model as the incumbent."""
+    in_charge = {"incumbent": F.col("pred"), "expected": F.lit(accuracy)}
+    return materialize(model.score(rows).withColumns(in_charge).select(*rows.columns))
+
+
+def _drifted_per_day(stored: DataFrame, logs: DataFrame, min_gap: float) -> dict[date, int]:
+    measured = served(logs, "day", *MEASUREMENTS)
+    of_numbers = drift.ks_against_baseline(stored, measured, ["day"], MEASUREMENTS)
+    cells = stack_text(served(logs, "day", *SERVED_CATEGORIES), SERVED_CATEGORIES, ["day"])
+    baseline = drift.CategoryBaseline(stored, SERVED_CATEGORIES)
+    of_text = baseline.compare(count_values(cells), ["day"])
     flags = of_text.select("day", "drifted").union(
         of_numbers.select("day", F.col("drifted") & (F.col("ks_stat") > min_gap))
     )
     return dict(flags.groupBy("day").agg(F.count_if("drifted")).collect())
 
 
-def _share_correct(pred: str):
+def _share_correct(pred: str) -> Column:
     return F.avg((F.col(pred) == F.col("label")).cast("double"))
 
 
-def _accuracy_per_day(judged: DataFrame) -> dict[date, dict]:
-    daily = judged.groupBy("day").agg(
+def _accuracy_per_day(rows: DataFrame) -> dict[date, dict]:
+    daily = rows.groupBy("day").agg(
         F.count("*").alias("n_judged"),
         _share_correct("incumbent").alias("accuracy"),
         F.coalesce(F.avg("expected"), F.lit(ACCURACY_TARGET)).alias("expected_accuracy"),
@@ -75,12 +100,12 @@ def _accuracy_per_day(judged: DataFrame) -> dict[date, dict]:
 
 
 def _challenge(
-    stored: DataFrame, judged: DataFrame, day: date, policy: RetrainingPolicy, forest: RandomForest
+    stored: DataFrame, rows: DataFrame, day: date, policy: RetrainingPolicy, forest: RandomForest
 ) -> tuple[Model, dict]:
     """Fit on what was known by the end of a day, and compare on recent rows held out of the fit."""
     is_recent = F.col("day") > day - timedelta(days=policy.recent_days)
     drawn = split_by_chance(["id"], {"test": policy.holdout_share}, purpose="holdout")
-    known = judged.where((utc_day("logged_at") <= day) & (F.col("day") <= day))
+    known = rows.where((utc_day("logged_at") <= day) & (F.col("day") <= day))
     known = known.withColumn("split", F.when(is_recent, drawn).otherwise("train"))
 
     old = stored.withColumn("is_new", F.lit(False))
@@ -104,7 +129,7 @@ def retrain_on_drift(
     forest: RandomForest = RandomForest(n_estimators=50, max_depth=10),
     model_name: str = "edibility_retrained",
 ) -> DataFrame:
-    """Go through the served days in order, retraining where the policy calls for it.
+    """Go through the served days in order, retraining where drift or accuracy calls for it.
 
     A challenger learns from the stored specimens and the predictions judged so far. It is always
     registered, but promoted only if it beats the incumbent: at first the logged predictions, then
@@ -115,32 +140,27 @@ def retrain_on_drift(
     versions = ModelRegistry(workspace.within("registry"), model_name)
     stored = _numeric_flags(labelled_specimens(spark, data_dir, SERVED_FEATURES))
     logs = read_table(spark, data_dir, "prediction_logs")
-    inputs = served(logs, "day", "logged_at", "model_version", *SERVED_FEATURES, "label", "pred")
-    inputs = materialize(_numeric_flags(inputs).withColumnRenamed("pred", "incumbent"))
-    promised = registry.registered_figures(read_table(spark, data_dir, "registry_events"))
-    promised = promised.select("model_version", F.col("figures")["accuracy"].alias("expected"))
-    judged = Lookup(promised).join(inputs.where(F.col("label").isin(0, 1)), ["model_version"], "left")
-
-    drifted, accuracies = _drifted_per_day(stored, inputs, policy.min_gap), _accuracy_per_day(judged)
-    decisions, next_attempt = [], date.min
-    for day in sorted({*drifted, *accuracies}):
-        today = {"day": day, "n_judged": 0, "n_drifted": drifted.get(day, 0), "promoted": False}
-        today |= accuracies.get(day, {})
-        is_telling = today["n_judged"] >= max(policy.min_judged, 1) and day >= next_attempt
-        today["retrained"] = is_telling and (
-            today["n_drifted"] > 0
-            or today["accuracy"] < today["expected_accuracy"] - policy.accuracy_drop
-        )
-        if today["retrained"]:
-            next_attempt = day + timedelta(days=policy.pause_days)
-            challenger, outcome = _challenge(stored, judged, day, policy, forest)
-            accuracy = outcome["challenger_accuracy"]
-            today |= outcome | {"model_version": versions.register(challenger, {"accuracy": accuracy})}
-            if outcome["promoted"]:
-                versions.promote_to_production(today["model_version"])
-                in_charge = {"incumbent": F.col("pred"), "expected": F.lit(accuracy)}
-                rescored = challenger.score(judged).withColumns(in_charge)
-                judged = materialize(rescored.select(*judged.columns))
-                accuracies = _accuracy_per_day(judged)
-        decisions.append(today)
+    rows, n_drifted = run_together(
+        partial(_judged_rows, logs, read_table(spark, data_dir, "registry_events")),
+        partial(_drifted_per_day, stored, logs, policy.min_gap),
+    )
+    accuracies = _accuracy_per_day(rows)
+
+    decisions = []
+    next_attempt = date.min
+    for day in sorted({*n_drifted, *accuracies}):
+        decision = {"day": day, "n_judged": 0, "retrained": False, "promoted": False}
+        decision.update(accuracies.get(day, {}), n_drifted=n_drifted.get(day, 0))
+        decisions.append(decision)
+        if day < next_attempt or not policy.calls_for_retraining(decision):
+            continue
+
+        next_attempt = day + timedelta(days=policy.pause_days)
+        challenger, outcome = _challenge(stored, rows, day, policy, forest)
+        version = versions.register(challenger, {"accuracy": outcome["challenger_accuracy"]})
+        decision.update(outcome, retrained=True, model_version=version)
+        if outcome["promoted"]:
+            versions.promote_to_production(version)
+            rows = _handed_over(rows, challenger, outcome["challenger_accuracy"])
+            accuracies = _accuracy_per_day(rows)
     return workspace.save("retraining_decisions", small_frame(spark, decisions, _DECISION_SCHEMA))

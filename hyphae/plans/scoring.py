@@ -14,7 +14,7 @@ from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.registry import PRODUCTION, STAGING
 from hyphae.operators.splitting import split_by_chance
 from hyphae.schema import FEATURES
-from hyphae.session import materialize
+from hyphae.session import materialize, spread
 from hyphae.sources.deliveries import read_lines
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table
@@ -46,7 +46,7 @@ def batch_score_table(
 ) -> DataFrame:
     """Score every stored specimen; the CSV `predictions` replaces earlier ones."""
     models = SavedModels.load(spark, data_dir, model_path, features_path)
-    scored = models.score(read_table(spark, data_dir, "specimens"), PRODUCTION)
+    scored = models.score(spread(read_table(spark, data_dir, "specimens"), "id"), PRODUCTION)
     predictions = scored.select("id", *PREDICTION)
     return Workspace(spark, output_dir).save("predictions", predictions, "csv")
 
@@ -76,7 +76,8 @@ def score_encoded_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Align already encoded items to the model's inputs and score them; quarantine bad batches."""
-    workspace, models = Workspace(spark, output_dir), SavedModels.load(spark, data_dir)
+    workspace = Workspace(spark, output_dir)
+    models = SavedModels.load(spark, data_dir)
     checked = _admit(workspace, data_dir, requests.ENCODED_BATCH, models.inputs.names)
     aligned = models.inputs.align(requests.encoded_rows(checked, models.inputs.names), "given")
     return models.predict(aligned, models.margin(PRODUCTION)).drop("given")
@@ -89,7 +90,8 @@ def ab_route_requests(
 
     Predictions that `variant_log` does not hold yet are appended to it.
     """
-    workspace, models = Workspace(spark, output_dir), SavedModels.load(spark, data_dir)
+    workspace = Workspace(spark, output_dir)
+    models = SavedModels.load(spark, data_dir)
     checked = _admit(workspace, data_dir, requests.SINGLE)
     variant = split_by_chance(["request_id"], {STAGING: staging_share}, PRODUCTION, purpose="route")
     routed = requests.observations(checked, requests.SINGLE).withColumn("variant", variant)
@@ -116,9 +118,9 @@ def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per data version: where the production and the staging model are right, and how they differ."""
+    """Per data version: where the production and staging models are right, and how they differ."""
     models = SavedModels.load(spark, data_dir)
-    rows = labelled_specimens(spark, data_dir, ["data_version", *FEATURES])
+    rows = spread(labelled_specimens(spark, data_dir, ["data_version", *FEATURES]), "id")
     for stage in (PRODUCTION, STAGING):
         rows = models.score(rows, stage, prefix=f"{stage}_")
     label = F.col("label")

@@ -26,7 +26,8 @@ def ratio(numerator: str, denominator: str) -> str:
 def plain_number(text: str) -> str:
     """The double that a plain decimal number spells; null for any other text."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
-    return f"if(regexp_full_match(trim({text}, ' '), '{pattern}'), try_cast({text} AS DOUBLE), NULL)"
+    is_plain = f"regexp_full_match(trim({text}, ' '), '{pattern}')"
+    return f"if({is_plain}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def names_where(**conditions: str) -> str:
@@ -49,7 +50,9 @@ def json_number(value: str) -> str:
 
 def cells(source: str, columns: Iterable[str], keep: str = "", value: str = "@") -> str:
     """One row of `feature` and `value` per cell, null ones included."""
-    return each(f"SELECT '@' AS feature, {value} AS value, {keep} FROM {source}", columns, " UNION ALL ")
+    return each(
+        f"SELECT '@' AS feature, {value} AS value, {keep} FROM {source}", columns, " UNION ALL "
+    )
 
 
 def numbers(source: str, keep: str = "") -> str:
@@ -123,8 +126,10 @@ def _fields(line: str, delimiter: str) -> str:
 RAW_INPUTS = (*SERVED_CATEGORIES, "season", *MEASUREMENTS, *FLAGS)
 LABEL = "coalesce(lower(class_label) IN ('p', 'poison', 'poisonous'), false)::INT"
 CONFUSION_COUNTS = """
-    count(*) FILTER (label = 1 AND pred = 1) AS tp, count(*) FILTER (label = 0 AND pred = 1) AS fp,
-    count(*) FILTER (label = 0 AND pred = 0) AS tn, count(*) FILTER (label = 1 AND pred = 0) AS fn"""
+    count(*) FILTER (label = 1 AND pred = 1) AS tp,
+    count(*) FILTER (label = 0 AND pred = 1) AS fp,
+    count(*) FILTER (label = 0 AND pred = 0) AS tn,
+    count(*) FILTER (label = 1 AND pred = 0) AS fn"""
 
 PREDICTIONS = f"""
 logs AS (

@@ -65,7 +65,8 @@ def export_train_test_files(
     features = input_columns(rows, "class_encoded")
     rows = split_exactly(as_doubles(rows, features), ["id"], {"test": test_share}, seed=seed)
 
-    sides, parts = ("train", "test"), {"X": features, "y": ["class_encoded"]}
+    sides = ("train", "test")
+    parts = {"X": features, "y": ["class_encoded"]}
     sets = {
         f"{part}_{side}": rows.where(F.col("split") == side).select("id", *columns)
         for part, columns in parts.items()

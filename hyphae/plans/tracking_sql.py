@@ -33,7 +33,8 @@ links AS (
     WHERE json_type(written) = 'VARCHAR' AND source_file <> target
 ),
 reached AS (
-    SELECT DISTINCT source_file AS origin, [source_file] AS frontier, [source_file] AS seen, 0 AS hops
+    SELECT DISTINCT source_file AS origin, [source_file] AS frontier, [source_file] AS seen,
+           0 AS hops
     FROM links WHERE source_file NOT IN (SELECT target FROM links)
     UNION ALL
     SELECT origin, list(DISTINCT target), seen || list(DISTINCT target), hops + 1
@@ -66,7 +67,8 @@ _METRIC = f"""max({plain_number("entry_value")})
 RUN_COMPARISON = f"""
 WITH {_LAST_ENTRIES}
 SELECT run_id, max(experiment_id) {_OF_MODEL_TYPE} AS experiment_id,
-       max(run_name) {_OF_MODEL_TYPE} AS run_name, {each(_PARAM, _PARAMS)}, {each(_METRIC, _METRICS)},
+       max(run_name) {_OF_MODEL_TYPE} AS run_name,
+       {each(_PARAM, _PARAMS)}, {each(_METRIC, _METRICS)},
        train_accuracy - accuracy AS overfitting_gap,
        round(overfitting_gap, 9) > 0.1 AS overfitting_warning
 FROM last_entries GROUP BY run_id HAVING count(*) {_OF_MODEL_TYPE} > 0

@@ -30,7 +30,7 @@ from hyphae.operators import evaluation, membership, roc
 from hyphae.operators.columns import as_doubles
 from hyphae.operators.encoding import BASIC_CATEGORIES
 from hyphae.operators.registry import PRODUCTION
-from hyphae.operators.splitting import side, split_by_chance, split_exactly
+from hyphae.operators.splitting import side, split_exactly
 from hyphae.schema import DENSE_FEATURES, FEATURES, MEASUREMENTS
 from hyphae.session import materialize, run_together
 from hyphae.sources.outputs import Workspace
@@ -69,7 +69,8 @@ def train_experiment_models(
     Takes the largest experiment unless one is named. Saves each model under `models` and their
     figures as `model_metrics`.
     """
-    workspace, members = Workspace(spark, output_dir), read_table(spark, data_dir, "split_members")
+    workspace = Workspace(spark, output_dir)
+    members = read_table(spark, data_dir, "split_members")
     experiment_id = experiment_id or membership.largest_experiment(members)
     specimens = labelled_specimens(spark, data_dir, FEATURES)
     rows = materialize(membership.train_and_test_sets(members, specimens, experiment_id))
@@ -80,14 +81,16 @@ def train_experiment_models(
     if membership.member_rows(validation, specimens).isEmpty():
         log.warning("experiment %s has no validation rows", experiment_id)
 
-    train, test = TrainingSet(side(rows, "train"), FEATURES), side(rows, "test")
+    train = TrainingSet(side(rows, "train"), FEATURES)
+    test = side(rows, "test")
     with tracked(workspace, "experiment_models", experiment_id) as run:
         fit = partial(_fit_test_and_save, train=train, test=test, workspace=workspace, parent=run)
         results = run_together(partial(fit, forest), partial(fit, regression))
     workspace.save_document("model_metrics", {one["model_type"]: one for _, one in results})
 
     def predictions(scored: DataFrame, figures: dict) -> DataFrame:
-        model_type, experiment = F.lit(figures["model_type"]), F.lit(experiment_id)
+        model_type = F.lit(figures["model_type"])
+        experiment = F.lit(experiment_id)
         named = scored.withColumns({"model_type": model_type, "experiment_id": experiment})
         return named.select("model_type", "id", "experiment_id", "label", "proba_1", "pred")
 
@@ -101,10 +104,12 @@ def train_best_of_two(
     forest: RandomForest = RandomForest(n_estimators=100, max_depth=12),
     regression: LogisticRegression = LogisticRegression(),
 ) -> DataFrame:
-    """A forest against a regression on a few features and one 80/20 split; a tie goes to the forest."""
-    workspace, inputs = Workspace(spark, output_dir), (*MEASUREMENTS, *BASIC_CATEGORIES)
+    """A forest against a regression on a few features and one 80/20 split; the forest wins ties."""
+    workspace = Workspace(spark, output_dir)
+    inputs = (*MEASUREMENTS, *BASIC_CATEGORIES)
     rows = split_exactly(labelled_specimens(spark, data_dir, inputs), ["id"], {"test": 0.2})
-    train, test = TrainingSet(side(rows, "train"), inputs), side(rows, "test")
+    train = TrainingSet(side(rows, "train"), inputs)
+    test = side(rows, "test")
     with tracked(workspace, "best_of_two") as run:
         fit = partial(_fit_test_and_save, train=train, test=test, workspace=workspace, parent=run)
         results = run_together(partial(fit, forest), partial(fit, regression))
@@ -131,7 +136,9 @@ def train_boosted_report(
     """
     workspace = Workspace(spark, output_dir)
     prepare = partial(labelled_specimens, spark, data_dir, DENSE_FEATURES)
-    rows = split_exactly(workspace.reuse_or_save("processed", prepare), ["id"], {"test": 0.2}, "label")
+    rows = split_exactly(
+        workspace.reuse_or_save("processed", prepare), ["id"], {"test": 0.2}, "label"
+    )
     train = TrainingSet(side(rows, "train"), DENSE_FEATURES)
     model = train.fit(trees)
 
@@ -193,11 +200,15 @@ def _tally_growing_forest(
     train: TrainingSet, test: DataFrame, sizes: Sequence[int], depth: int
 ) -> dict[RandomForest, dict]:
     """Test forests of several sizes. Trees are independent, so each only adds those it lacks."""
-    tallies, grown, votes = {}, 0, test.withColumn("votes", F.lit(0.0))
+    tallies = {}
+    grown = 0
+    votes = test.withColumn("votes", F.lit(0.0))
     for size in sorted(set(sizes)):
         added = train.fit(RandomForest(size - grown, depth, seed=SEED + grown))
         more_votes = F.col("votes") + F.col("proba_1") * (size - grown)
-        votes = materialize(added.score(votes).withColumn("votes", more_votes).drop("proba_1", "pred"))
+        votes = materialize(
+            added.score(votes).withColumn("votes", more_votes).drop("proba_1", "pred")
+        )
         scored = votes.withColumn("pred", (F.col("votes") > size / 2).cast("int"))
         tallies[RandomForest(size, depth)], grown = _tally(scored), size
     return tallies
@@ -216,13 +227,14 @@ def grid_search_forest(
     The best setting (on a tie: fewer trees, then less depth) is refitted on all rows and saved as
     `model`.
     """
-    workspace, folds = Workspace(spark, output_dir), range(1, n_folds + 1)
-    fold_of_row = split_by_chance(["id"], dict.fromkeys(folds[:-1], 1 / n_folds), rest=folds[-1])
-    rows = labelled_specimens(spark, data_dir, DENSE_FEATURES).withColumn("fold_no", fold_of_row)
+    workspace = Workspace(spark, output_dir)
+    folds = range(1, n_folds + 1)
+    rows = labelled_specimens(spark, data_dir, DENSE_FEATURES)
+    rows = split_exactly(rows, ["id"], dict.fromkeys(folds[:-1], 1 / n_folds), rest=folds[-1])
     forests = [RandomForest(*setting) for setting in sorted(product(n_trees, max_depths))]
 
     def try_all_on(fold_no: int) -> dict[RandomForest, dict]:
-        is_held_out = F.col("fold_no") == fold_no
+        is_held_out = F.col("split") == fold_no
         train = TrainingSet(rows.where(~is_held_out), DENSE_FEATURES)
         grow = partial(_tally_growing_forest, train, rows.where(is_held_out), n_trees)
         return reduce(or_, map(grow, max_depths))
@@ -303,7 +315,8 @@ def export_serving_model(
     The inputs are those of `model_features`. Returns the nodes; the folder of `model_nodes` that
     holds them can be given to a scoring job as its `model_path`.
     """
-    workspace, features = Workspace(spark, output_dir), FeatureList.load(spark, data_dir)
+    workspace = Workspace(spark, output_dir)
+    features = FeatureList.load(spark, data_dir)
     rows = encoded_specimens(spark, data_dir, features)
     model = TrainingSet(rows, list(features.slots.values())).fit(trees)
     nodes = export_nodes(model, features.names, stage, workspace.output("fitted_trees"))
@@ -323,17 +336,21 @@ def train_multiclass_model(
     Rows of other classes are not used. Writes `test_metrics` and `confusion_matrix`, and returns
     every used row with its chance of each class.
     """
-    workspace, class_names = Workspace(spark, output_dir), F.lit(list(classes))
+    workspace = Workspace(spark, output_dir)
+    class_names = F.lit(list(classes))
     inputs = [name for name in DENSE_FEATURES if name != target]
     rows = (
         as_doubles(read_table(spark, data_dir, "specimens"), inputs)
         .where(F.col(target).isin(*classes))
-        .select("id", target, *inputs, (F.array_position(class_names, F.col(target)) - 1).alias("label"))
+        .select(
+            "id", target, *inputs, (F.array_position(class_names, F.col(target)) - 1).alias("label")
+        )
     )
     rows = split_exactly(rows, ["id"], {"test": 0.3}, stratify=target)
     model = TrainingSet(side(rows, "train"), inputs, n_classes=len(classes)).fit(forest)
 
-    chances, confidence = F.col("chances"), F.array_max("chances")
+    chances = F.col("chances")
+    confidence = F.array_max("chances")
     likeliest = F.element_at(class_names, F.array_position(chances, confidence).cast("int"))
     scored = model.chances(rows).select(
         "id",

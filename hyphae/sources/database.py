@@ -47,7 +47,9 @@ class Database:
         held = self._read_ranges(table, key).select(key)
         # Settled before the first insert, so that no task reads the table while others fill it.
         new = materialize(rows.join(held, key, "left_anti").repartition(self.connections, key))
-        new.write.jdbc(self.url, table, "append", {**self.options, "batchsize": str(self.batch_rows)})
+        new.write.jdbc(
+            self.url, table, "append", {**self.options, "batchsize": str(self.batch_rows)}
+        )
 
     def read(self, table: str, key: str) -> DataFrame:
         """A table, read in ranges of its whole-number key; Spark pushes filters to the database.

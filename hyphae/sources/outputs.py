@@ -114,7 +114,7 @@ class Output:
 
 @dataclass(frozen=True)
 class Table(Output):
-    """Rows kept as Parquet, CSV or JSON; each write records its layout, so readers need not know it.
+    """Rows kept as Parquet, CSV or JSON; each write records its layout for later readers.
 
     A table with a declared `schema` reads as empty before its first write. `initial` rows are
     part of the table until it is first replaced; they are read where they lie, not copied. In a
@@ -217,7 +217,7 @@ class Table(Output):
         files.write_text(self.spark, f"{folder}/_layout.json", json.dumps(layout))
 
     def _load(self, commits: Sequence[Commit]) -> tuple[DataFrame, list[str]]:
-        """The rows of these commits, each with its `commit`, and the key they were written under."""
+        """The rows of these commits, each with its `commit`, and the table's recorded key."""
         folders = [self._folder(commit.name) for commit in commits]
         layout = json.loads(files.read_text(self.spark, f"{folders[-1]}/_layout.json"))
         schema = StructType.fromJson(layout["schema"]).add("commit", "string")

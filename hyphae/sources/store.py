@@ -41,7 +41,10 @@ class Store:
 
         def load(name: str) -> None:
             table = self.table(name).create_if_absent()
-            table.append_missing(table.initial, [STORE_KEYS[name]])
+            key = [STORE_KEYS[name]]
+            # Usually nothing is missing, and the keys alone can tell so.
+            if not table.missing(table.initial.select(*key), key).isEmpty():
+                table.append_missing(table.initial, key)
 
         run_together(*(partial(load, name) for name in STORE_KEYS))
 

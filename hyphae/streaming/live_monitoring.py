@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.metrics import ACCURACY_TARGET, RECALL_TARGET, Confusion, cell_counts
 from hyphae.functions.statistics import settled
-from hyphae.functions.values import SECONDS_PER_DAY, utc_day
+from hyphae.functions.values import MICROS_PER_DAY, utc_day
 from hyphae.operators.columns import count_values, drop_copies, stack_text
 from hyphae.operators.drift import SHIFT_LIMIT, CategoryBaseline
 from hyphae.operators.predictions import is_judged, with_outcomes
@@ -37,7 +37,7 @@ def _keep_current(
 def stream_daily_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep counts, poisonous rate and mean probability per day and model type in `daily_figures`."""
+    """Keep each model type's daily counts, poisonous rate and mean chance in `daily_figures`."""
     key = ["day", "model_type"]
     rows = _served(_feed(spark, data_dir), *key, "pred", "proba_1", "logged_at")
     figures = rows.groupBy(*key).agg(
@@ -58,8 +58,9 @@ def stream_sliding_accuracy(
     Rows logged more than a day after they were served go to `late_rows` instead. That is decided
     from the row itself, not by a watermark, so the order of arrival cannot change the result.
     """
-    workspace, judged = Workspace(spark, output_dir), _feed(spark, data_dir).where(is_judged())
-    is_late = F.unix_micros("logged_at") - F.unix_micros("created_at") > SECONDS_PER_DAY * 10**6
+    workspace = Workspace(spark, output_dir)
+    judged = _feed(spark, data_dir).where(is_judged())
+    is_late = F.unix_micros("logged_at") - F.unix_micros("created_at") > MICROS_PER_DAY
     counts = Confusion.from_columns()
     recall = F.try_divide(counts.tp, counts.support)
     is_below = (counts.accuracy < ACCURACY_TARGET) | (recall < RECALL_TARGET).eqNullSafe(True)

@@ -29,7 +29,8 @@ FROM windowed GROUP BY window_no, model_type
 SERVING_SESSIONS = f"""
 WITH {PREDICTIONS},
 marked AS (
-    SELECT *, epoch_us(created_at) - lag(epoch_us(created_at)) OVER in_order > {_HOUR // 2} AS is_new
+    SELECT *, epoch_us(created_at) - lag(epoch_us(created_at)) OVER in_order > {_HOUR // 2}
+                  AS is_new
     FROM logs WHERE model_version IS NOT NULL
     WINDOW in_order AS (PARTITION BY model_version ORDER BY created_at)
 ),

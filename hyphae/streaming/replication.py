@@ -64,7 +64,8 @@ def stream_experiment_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Merge status changes into `current_experiments` so that the newest wins, in any order."""
-    workspace, stored = Workspace(spark, output_dir), read_table(spark, data_dir, "experiments")
+    workspace = Workspace(spark, output_dir)
+    stored = read_table(spark, data_dir, "experiments")
     updates = (
         stream_table(spark, data_dir, "experiment_updates")
         .select("update_id", "experiment_id", "status", "submitted_at")

@@ -25,7 +25,8 @@ WITH newest AS (
     FROM experiment_updates WHERE experiment_id IS NOT NULL AND status IS NOT NULL
     GROUP BY experiment_id
 )
-SELECT experiment_id, if(updated_at IS NULL OR changed_at > updated_at, new_status, status) AS status,
+SELECT experiment_id,
+       if(updated_at IS NULL OR changed_at > updated_at, new_status, status) AS status,
        greatest(updated_at, changed_at) AS updated_at, coalesce(n, 0) AS n_updates
 FROM experiments FULL JOIN newest USING (experiment_id)
 """

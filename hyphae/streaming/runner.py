@@ -47,8 +47,9 @@ def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
     # reach one task. Thinning each batch where it is read leaves one of them in thousands.
     feed = feed.mapInArrow(thinned, feed.schema)
     if horizon := feed.sparkSession.conf.get(REDELIVERY_SETTING, None):
-        timed = feed.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", horizon)
-        return timed.dropDuplicatesWithinWatermark([key]).drop("_arrival")
+        timed = feed.withColumn("_arrival", F.current_timestamp())
+        remembered = timed.withWatermark("_arrival", horizon)
+        return remembered.dropDuplicatesWithinWatermark([key]).drop("_arrival")
     return feed.dropDuplicates([key])
 
 
@@ -76,7 +77,8 @@ def start_stream(
     name on to the tables they write, which take each batch once. The batch of a `stateful` stream
     is computed beforehand, so that the state advances once however often the handler reads it.
     """
-    spark, checkpoint = workspace.spark, f"{workspace.root}/_checkpoints/{name}"
+    spark = workspace.spark
+    checkpoint = f"{workspace.root}/_checkpoints/{name}"
     shared_folder(spark)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:

@@ -71,7 +71,9 @@ def _split_members(draw: Random) -> list[dict]:
         for _ in range(500)
     ]
     listed += [("train only", 3, "train"), ("test only", 3, "test"), ("orphans", 1, "train")]
-    listed += [("constant", 15 * no + 3, split) for no, split in enumerate(["train"] * 3 + ["test"])]
+    listed += [
+        ("constant", 15 * no + 3, split) for no, split in enumerate(["train"] * 3 + ["test"])
+    ]
     return [
         dict(id=no, experiment_id=name, feature_id=member, split_name=split, created_at=moment())
         for no, (name, member, split) in enumerate(listed)
@@ -107,7 +109,9 @@ def _prediction_logs(draw: Random) -> list[dict]:
     for row in rows[:4]:
         row.update(model_type="negatives", model_version="rare", ground_truth=0)
         row.update(prediction_label="Edible", prediction_probability=0.1, ring_type="7")
-        row.update(created_at=moment(days=9), logged_at=moment(days=9), stem_width=nan, habitat=None)
+        row.update(
+            created_at=moment(days=9), logged_at=moment(days=9), stem_width=nan, habitat=None
+        )
     return _with_copies(draw, rows)
 
 
@@ -140,7 +144,8 @@ def _raw_files(draw: Random) -> list[dict]:
         b'"a;b",Target, EDIBLE \n1;2,3,4\n,,\n"",,""',
         b"does-bruise-bleed;Does_Bruise_Bleed;does_bruise_or_bleed;class_encoded\nt;f;f;1",
         " Größe (cm) ;茶 色;__x__;;CLASS;class\n1;2.;x;;p;e\n-2;3;4;;e;p".encode(),
-        f'{header}\np,1,2\np,1,2,3,4\n \n"p,1,2,3\np,1,2,"3\n"p"x,1",2,3\ne,1,2,3\r\r\n,,,'.encode(),
+        f"{header}\np,1,2\np,1,2,3,4\n \ne,1,2,3\r\r\n,,,".encode(),
+        f'{header}\n"p,1,2,3\np,1,2,"3\n"p"x,1",2,3'.encode(),
     ]
     return [
         dict(file_id=no, file_name=f"site_{no % 9}.csv", received_at=moment(), file_bytes=content)
@@ -161,7 +166,9 @@ def _predict_requests(draw: Random) -> list[dict]:
         return {"features": given | draw.choice([{}, {"Cap_Diameter": "x", "note": None}])}
 
     bodies = [("single", observation([True, False, None])) for _ in range(30)]
-    bodies += [("raw_batch", {"items": [observation(FLAG_TEXT) for _ in range(n)]}) for n in range(6)]
+    bodies += [
+        ("raw_batch", {"items": [observation(FLAG_TEXT) for _ in range(n)]}) for n in range(6)
+    ]
     bodies += [("encoded_batch", {"items": [encoded() for _ in range(n)]}) for n in range(6)]
     sent = [(route, json.dumps(body, indent=draw.choice([None, 1]))) for route, body in bodies]
 
@@ -176,8 +183,12 @@ def _predict_requests(draw: Random) -> list[dict]:
         sent.append(("single", item))
         sent.append(("raw_batch", f'{{"items": [{{}}, {item}]}}'))
         sent.append(("encoded_batch", f'{{"items": [{{"features": {item}}}]}}'))
-    shapes = [None, "", "{} x", "{}, {}", "{}]", '{"items": {}}', '{"items": null}', '{"items": [{}]}']
-    sent += [(r, body) for r in ("single", "raw_batch", "encoded_batch", "Single") for body in shapes]
+    shapes = [
+        None, "", "{} x", "{}, {}", "{}]", '{"items": {}}', '{"items": null}', '{"items": [{}]}'
+    ]
+    sent += [
+        (r, body) for r in ("single", "raw_batch", "encoded_batch", "Single") for body in shapes
+    ]
     rows = [
         dict(request_id=no, route=route, body=body, received_at=moment(hours=draw.randrange(96)))
         for no, (route, body) in enumerate(sent)
@@ -198,7 +209,8 @@ def _model_features(_: Random) -> list[dict]:
 
 
 def _model_nodes(draw: Random) -> list[dict]:
-    features, rows = _model_features(draw), []
+    features = _model_features(draw)
+    rows = []
 
     def grow(stage: str, tree_no: int, node_no: int) -> None:
         feature = draw.choice(features)
@@ -248,6 +260,7 @@ def _registry_events(draw: Random) -> list[dict]:
 
 
 def _experiments(draw: Random) -> list[dict]:
+    updated_after = {"big": 2, "small": 4, "Small": 9, "idle": 0, "orphans": 1, "": 0}
     return [
         {
             "experiment_id": name,
@@ -257,7 +270,7 @@ def _experiments(draw: Random) -> list[dict]:
             "created_at": moment(),
             "updated_at": moment(hours=hours),
         }
-        for name, hours in {"big": 2, "small": 4, "Small": 9, "idle": 0, "orphans": 1, "": 0}.items()
+        for name, hours in updated_after.items()
     ]
 
 

@@ -25,7 +25,8 @@ def test_options_are_read_by_the_types_of_the_parameters():
 def test_every_job_is_in_the_help_and_in_the_readme(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    listed, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
+    listed = capsys.readouterr().out
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if name not in listed or f"`{name}`" not in readme] == []
 
 

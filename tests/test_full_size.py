@@ -15,8 +15,12 @@ FLOORS = {
     daily.daily_training_run: [("split = 'test'", ACCURACY, 0.90)],
     exploration.explore_train_assess: [("true", "min(accuracy)", 0.90)],
     release.configured_run_and_promote: [("true", "min(accuracy)", 0.90)],
-    training.train_experiment_models: [(IS_FOREST, ACCURACY, 0.90), (f"NOT {IS_FOREST}", ACCURACY, 0.8)],
-    training.train_best_of_two: [(IS_FOREST, "min(accuracy)", 0.88), ("true", "min(accuracy)", 0.8)],
+    training.train_experiment_models: [
+        (IS_FOREST, ACCURACY, 0.90), (f"NOT {IS_FOREST}", ACCURACY, 0.8)
+    ],
+    training.train_best_of_two: [
+        (IS_FOREST, "min(accuracy)", 0.88), ("true", "min(accuracy)", 0.8)
+    ],
     training.train_boosted_report: [("true", "min(accuracy)", 0.90), ("true", "min(auc)", 0.95)],
     training.grid_search_forest: [("is_best", "min(mean_accuracy)", 0.90)],
     training.feature_importance_top20: [("true", "min(reduced_accuracy)", 0.90)],

@@ -30,7 +30,9 @@ def test_fields_split_as_standard_csv_does(spark, delimiter):
 
 def test_joined_fields_split_back_into_themselves(spark):
     draw = Random(2)
-    rows = [["".join(draw.choices('a ,;"', k=draw.randrange(4))) for _ in "abc"] for _ in range(500)]
+    rows = [
+        ["".join(draw.choices('a ,;"', k=draw.randrange(4))) for _ in "abc"] for _ in range(500)
+    ]
 
     def there_and_back(row):
         return fields.split_fields(fields.join_fields(row), F.lit(","))
@@ -78,7 +80,8 @@ def test_json_is_well_formed_exactly_when_python_finds_it_so(spark):
         return True
 
     # Made-up documents, most of them deliberately broken.
-    draw, tokens = Random(3), ["{", "}", "[", "]", '"a"', '"a":', ",", " ", "1", "01", "true", "{}"]
+    draw = Random(3)
+    tokens = ["{", "}", "[", "]", '"a"', '"a":', ",", " ", "1", "01", "true", "{}"]
     texts = ["".join(draw.choices(tokens, k=draw.randrange(6))) for _ in range(4000)]
     parsed = evaluate(spark, lambda x: documents.parse_document(x).isNotNull(), texts)
     assert parsed == [is_json(text) for text in texts]
@@ -86,7 +89,8 @@ def test_json_is_well_formed_exactly_when_python_finds_it_so(spark):
 
 def test_only_top_level_numbers_are_members_and_a_repeated_key_takes_its_last_value(spark):
     text = '{"a": 1, "b": "2", "c": true, "d": null, "e": {"f": 3}, "a": 0.25, "g": 1e2}'
-    assert evaluate(spark, documents.numeric_members, [text, "[1]"]) == [{"a": 0.25, "g": 100}, None]
+    numbers = evaluate(spark, documents.numeric_members, [text, "[1]"])
+    assert numbers == [{"a": 0.25, "g": 100}, None]
 
 
 def test_the_normal_tail_is_accurate_far_out(spark):
@@ -117,13 +121,15 @@ def test_metrics_hold_for_counts_in_the_billions(spark):
 
 def test_draws_are_uniform_and_independent_between_neighbours_and_purposes(spark):
     drawn = spark.range(50_000).withColumn("next_id", F.col("id") + 1)
-    own, neighbour = draws.uniform(["id"], "a"), draws.uniform(["next_id"], "a")
+    own = draws.uniform(["id"], "a")
+    neighbour = draws.uniform(["next_id"], "a")
     correlations = F.corr(own, neighbour), F.corr(own, draws.uniform(["id"], "b"))
     figures = drawn.agg(F.avg(own), F.var_pop(own), *correlations).first()
     assert list(figures) == pytest.approx([1 / 2, 1 / 12, 0, 0], abs=0.015)
 
 
 def test_sql_constants_come_back_exactly(spark):
-    text, numbers = "it's \\n ${x} `茶`", [0.1 + 0.2, -1e-300, 5e-324, -math.inf]
+    text = "it's \\n ${x} `茶`"
+    numbers = [0.1 + 0.2, -1e-300, 5e-324, -math.inf]
     constants = [sql_text.text_literal(text), *map(sql_text.double_literal, numbers)]
     assert list(spark.range(1).selectExpr(*constants).first()) == [text, *numbers]

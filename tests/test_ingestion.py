@@ -27,7 +27,9 @@ def inbox(tmp_path):
 
 
 def per_file(rows, *columns):
-    return {Path(name).name: values for name, *values in rows.select("file_name", *columns).collect()}
+    return {
+        Path(name).name: values for name, *values in rows.select("file_name", *columns).collect()
+    }
 
 
 def test_a_folder_is_staged_and_what_is_left_out_is_explained(spark, data_dir, out, inbox):
@@ -70,7 +72,8 @@ def test_each_readable_file_is_rewritten_as_one_file_in_order(spark, odd_dir, ou
 
 def test_rewriting_rewritten_files_changes_nothing(spark, sample_dir, out):
     ingestion.rewrite_files_standard(spark, sample_dir, out.root)
-    again, folder = out.within("again"), out.output("rewritten").latest_folder()
+    again = out.within("again")
+    folder = out.output("rewritten").latest_folder()
     ingestion.rewrite_files_standard(spark, sample_dir, again.root, folder)
     assert rewritten_files(again) == rewritten_files(out)
 

@@ -40,7 +40,8 @@ def test_the_daily_profile_is_within_its_error_bounds(request, spark, tables):
     exact = measurements(served_once(folder), lambda row: row["created_at"].date())
     for row in profiling.daily_profile_approx(spark, folder).collect():
         values = exact.pop((row.day, row.feature))
-        n, n_distinct = len(values), len(set(values))
+        n = len(values)
+        n_distinct = len(set(values))
         assert (row.n_values, row.min_value, row.max_value) == (n, values[0], values[-1])
         assert abs(row.n_distinct - n_distinct) <= max(2, n_distinct / 10)
         for level, quantile in {0.25: row.q25, 0.5: row.q50, 0.75: row.q75}.items():
@@ -65,9 +66,11 @@ def test_the_estimated_drift_is_within_half_a_percent(request, spark, tables):
 
 @both_tables
 def test_the_estimated_weekly_auc_is_within_its_error_bound(request, spark, tables):
-    folder, weeks = request.getfixturevalue(tables), defaultdict(lambda: ([], []))
+    folder = request.getfixturevalue(tables)
+    weeks = defaultdict(lambda: ([], []))
     for row in served_once(folder):
-        probability, day = row["prediction_probability"], row["created_at"].date()
+        probability = row["prediction_probability"]
+        day = row["created_at"].date()
         if row["ground_truth"] in (0, 1) and probability is not None and 0 <= probability <= 1:
             monday = day - timedelta(days=day.weekday())
             weeks[row["model_type"], monday][row["ground_truth"]].append(probability)
@@ -109,7 +112,8 @@ def test_the_report_keeps_a_history_and_writes_drift_metrics_only_on_drift(spark
 
 
 def test_recording_a_day_again_replaces_it_and_keeps_the_others(spark, odd_dir, data_dir, out):
-    logs, day = stored_rows(odd_dir, "prediction_logs"), moment(days=1).date()
+    logs = stored_rows(odd_dir, "prediction_logs")
+    day = moment(days=1).date()
     add_rows(data_dir, "registry_events", stored_rows(odd_dir, "registry_events"))
     add_rows(data_dir, "prediction_logs", logs[:500])
     early = rows_of(monitoring.record_daily_metrics(spark, data_dir, out.root))

@@ -13,7 +13,8 @@ from hyphae.schema import FLAGS, MEASUREMENTS, SERVED_CATEGORIES, SPARSE_COLUMNS
 from hyphae.sources.tables import read_table
 from tests.support import add_rows, assert_same_rows, by_key, label_of, rows_of, stored_rows
 
-FLAG_VALUES = dict.fromkeys("t true yes y 1".split(), 1) | dict.fromkeys("f false no n 0".split(), 0)
+FLAG_VALUES = dict.fromkeys("t true yes y 1".split(), 1)
+FLAG_VALUES |= dict.fromkeys("f false no n 0".split(), 0)
 
 
 def is_missing(text):
@@ -35,7 +36,8 @@ def clean_by_hand(specimens, drawn, rare_below):
             row[name] = "Other" if counts[row[name]] < rare_below else row[name]
     for name in MEASUREMENTS:
         known = [row[name] for row in specimens if row[name] is not None]
-        mean, limit = statistics.mean(known), statistics.pstdev(known) * 5 / 2
+        mean = statistics.mean(known)
+        limit = statistics.pstdev(known) * 5 / 2
         rows = [row for row in rows if row[name] is None or abs(row[name] - mean) < limit]
 
     categories = (*SERVED_CATEGORIES, "season")
@@ -53,7 +55,8 @@ def clean_by_hand(specimens, drawn, rare_below):
 
 @pytest.mark.parametrize("tables, rare_below", [("sample_dir", 1000), ("odd_dir", 2)])
 def test_the_cleaning_chain_and_what_it_writes(request, spark, out, tables, rare_below):
-    folder, rules = request.getfixturevalue(tables), CleaningRules(rare_below=rare_below)
+    folder = request.getfixturevalue(tables)
+    rules = CleaningRules(rare_below=rare_below)
     drawn = by_key(preparation.impute_by_sampling(spark, folder))
     expected = clean_by_hand(stored_rows(folder, "specimens"), drawn, rare_below)
     assert_same_rows(preparation.clean_feature_table(spark, folder, out.root, rules), expected)
@@ -83,7 +86,8 @@ def test_sampling_fills_only_gaps_and_keeps_the_distribution(request, spark, tab
     filled = by_key(preparation.impute_by_sampling(spark, folder))
     assert len(filled) == len(stored)
     for name in SAMPLED_COLUMNS:
-        observed, drawn = Counter(), Counter()
+        observed = Counter()
+        drawn = Counter()
         for row in stored:
             result = filled[row["id"]]
             assert result[f"{name}_filled"] == is_missing(row[name])

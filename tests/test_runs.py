@@ -41,7 +41,8 @@ def test_the_daily_run_resumes_at_the_stage_that_failed(spark, odd_dir, out):
     kept = records = run_sql(odd_dir, ingestion_sql.STAGED_RECORDS + of_labelled_files).to_pylist()
     for name in MEASUREMENTS:
         known = [row[name] for row in records if row[name] is not None]
-        mean, limit = statistics.fmean(known), 2.5 * statistics.pstdev(known)
+        mean = statistics.fmean(known)
+        limit = 2.5 * statistics.pstdev(known)
         kept = [row for row in kept if row[name] is None or abs(row[name] - mean) < limit]
     chances = {(row["file_id"], row["line_no"]): row["proba_1"] for row in rows}
     assert sorted(chances) == sorted((row["file_id"], row["line_no"]) for row in kept)
@@ -66,7 +67,9 @@ def test_the_analysts_run_takes_the_first_source_there_is_and_writes_its_reports
     (verdict,) = explore_train_assess(spark, data_dir, out.root, sources, trees=TWO_TREES).collect()
 
     assert verdict[:6] == (200, 60, 30, 0, 30, 0) and verdict.deployment_ready
-    assert [name for name, _ in statuses(out)][:5] == ["load", "profile", "clean", "train", "assess"]
+    assert [name for name, _ in statuses(out)][:5] == [
+        "load", "profile", "clean", "train", "assess"
+    ]
     used = out.table("run_entries").read().where("entry_key = 'data_source'").first()
     assert used.entry_value == str(source)
     gates = [out.load_document(f"gate_{when}_cleaning") for when in ("before", "after")]
@@ -83,14 +86,17 @@ def test_a_release_promotes_the_best_model_and_the_next_one_archives_it(
 ):
     config = tmp_path / "release.toml"
     config.write_text("test_share = 0.25\n[boosted_trees]\nn_estimators = 2\n")
-    first = by_key(configured_run_and_promote(spark, small_dir, out.root, str(config)), "model_type")
+    first = by_key(
+        configured_run_and_promote(spark, small_dir, out.root, str(config)), "model_type"
+    )
     best = max(sorted(first), key=lambda name: first[name]["accuracy"])
     assert {(row["n_train"], row["n_test"]) for row in first.values()} == {(900, 300)}
     assert Counter(row["stage"] for row in first.values()) == {"production": 1, "staging": 2}
     assert first[best]["stage"] == "production"
 
     again = configured_run_and_promote(spark, small_dir, out.root, str(config), "register")
-    old, new = first[best]["model_version"], by_key(again, "model_type")[best]["model_version"]
+    old = first[best]["model_version"]
+    new = by_key(again, "model_type")[best]["model_version"]
     registry = ModelRegistry(out.within("registry"), "edibility")
     assert by_key(registry.versions(), "model_version")[old]["status"] == "archived"
     assert registry.current() == new and registry.load().params["model_type"] == best

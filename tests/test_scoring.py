@@ -35,7 +35,9 @@ def test_scoring_fails_without_a_whole_model(spark, odd_dir, data_dir):
         scoring.batch_score_table(spark, odd_dir, model_path=table_path(data_dir, "model_nodes"))
     add_rows(data_dir, "model_features", stored_rows(odd_dir, "model_features")[:1])
     with pytest.raises(ValueError, match="the feature list lacks"):
-        scoring.batch_score_table(spark, odd_dir, features_path=table_path(data_dir, "model_features"))
+        scoring.batch_score_table(
+            spark, odd_dir, features_path=table_path(data_dir, "model_features")
+        )
 
 
 def test_invalid_requests_are_quarantined_with_their_reason(spark, odd_dir, data_dir, out):

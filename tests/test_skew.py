@@ -27,7 +27,8 @@ def largest_share(rows, task):
 @pytest.fixture
 def grouped_rows():
     draw = Random(4)
-    groups, numbers = ["hot"] * 9 + ["a", "b", None], [None] * 9 + [1, 5]
+    groups = ["hot"] * 9 + ["a", "b", None]
+    numbers = [None] * 9 + [1, 5]
     return [
         dict(id=no, group=draw.choice(groups), at=draw.randrange(40), x=draw.choice(numbers))
         for no in range(300)
@@ -78,12 +79,17 @@ class TestLookup:
         assert "BroadcastHashJoin" in plan_of(joined)
 
     @pytest.mark.parametrize("hot_key", [0, None])
-    def test_large_facts_are_shuffled_and_the_hot_key_spread(self, spark, as_on_large_data, hot_key):
-        lookup, rows = Lookup(self.facts(spark, hot_key)), skewed(spark, hot_key)
+    def test_large_facts_are_shuffled_and_the_hot_key_spread(
+        self, spark, as_on_large_data, hot_key
+    ):
+        lookup = Lookup(self.facts(spark, hot_key))
+        rows = skewed(spark, hot_key)
         joined = lookup.join(rows, ["key"], "left")
         assert "Broadcast" not in plan_of(joined)
         assert largest_share(joined, F.spark_partition_id()) < 0.4
-        assert Counter(row["count"] for row in joined.collect()) == {3000: 4000, 1: 3000, None: 1000}
+        assert Counter(row["count"] for row in joined.collect()) == {
+            3000: 4000, 1: 3000, None: 1000
+        }
         assert lookup.join(rows, ["key"], "left_semi").count() == 7000
         assert lookup.join(rows, ["key"], "left_anti").count() == 1000
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -18,12 +19,25 @@ from tests.support import add_rows, assert_same_rows, by_key, label_of, rows_of,
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 15, 1001])
 def test_exact_splits_have_exact_sizes(spark, n_rows):
-    sizes = Counter(row.split for row in split_exactly(spark.range(n_rows), ["id"], THREE_WAY).collect())
+    sizes = Counter(
+        row.split for row in split_exactly(spark.range(n_rows), ["id"], THREE_WAY).collect()
+    )
     assert sizes["test"] == math.ceil(n_rows / 5)
     assert sizes["validation"] == min(math.ceil(n_rows / 10), n_rows - sizes["test"])
     assert sizes.total() == n_rows
 
 
+@pytest.mark.parametrize("tenths", [2, 3])
+def test_every_stratum_is_within_a_row_of_its_share_and_of_its_part_of_the_side(tenths):
+    for sizes in product([1, 2, 7, 10, 23, 90, 104], repeat=4):
+        quotas = operators.apportion(tenths / 10, dict(enumerate(sizes)))
+        n_held_out = sum(quotas.values())
+        assert n_held_out == math.ceil(sum(sizes) * tenths / 10)
+        for name, size in enumerate(sizes):
+            assert abs(quotas[name] - size * tenths / 10) < 1
+            assert abs(quotas[name] - n_held_out * size / sum(sizes)) < 1
+
+
 def test_the_extra_counting_passes_of_a_huge_table_find_the_same_split(spark, monkeypatch):
     rows = spark.range(5000).withColumn("label", F.nullif(F.col("id") % 3, F.lit(2)))
     expected = rows_of(split_exactly(rows, ["id"], THREE_WAY, "label"))
@@ -34,7 +48,8 @@ def test_the_extra_counting_passes_of_a_huge_table_find_the_same_split(spark, mo
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_a_stratified_split_keeps_the_class_balance(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    stored, split = stored_rows(folder, "specimens"), by_key(splitting.split_stratified(spark, folder))
+    stored = stored_rows(folder, "specimens")
+    split = by_key(splitting.split_stratified(spark, folder))
     labels = Counter(map(label_of, stored))
     tested = [row for row in stored if split[row["id"]]["split"] == "test"]
     assert len(tested) == math.ceil(len(stored) / 5) and len(split) == len(stored)
@@ -46,7 +61,9 @@ def test_a_stratified_split_keeps_the_class_balance(request, spark, tables):
     assert by_key(splitting.split_stratified(spark, folder, seed=1)) != split
 
 
-def test_later_loads_never_move_a_row_and_only_new_rows_get_members(spark, sample_dir, data_dir, out):
+def test_later_loads_never_move_a_row_and_only_new_rows_get_members(
+    spark, sample_dir, data_dir, out
+):
     stored = stored_rows(sample_dir, "specimens")
     add_rows(data_dir, "split_members", stored_rows(sample_dir, "split_members"))
     add_rows(data_dir, "specimens", stored[::2])
@@ -55,7 +72,8 @@ def test_later_loads_never_move_a_row_and_only_new_rows_get_members(spark, sampl
     later = by_key(splitting.split_stable_incremental(spark, data_dir, out.root))
 
     assert all(later[key] == row for key, row in earlier.items())
-    sizes, n = Counter(row["split"] for row in later.values()), len(stored)
+    sizes = Counter(row["split"] for row in later.values())
+    n = len(stored)
     for name, chance in {"train": 0.7, **THREE_WAY}.items():
         assert abs(sizes[name] - n * chance) <= 6 * math.sqrt(n * chance * (1 - chance))
     members = by_key(Store(spark, data_dir, out.root).table("split_members").read()).values()

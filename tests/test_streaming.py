@@ -32,7 +32,8 @@ FEEDS = {
 @pytest.fixture(scope="module")
 def interrupted(spark, tmp_path_factory):
     """Each stream after three deliveries, in the second of which it stopped after one write."""
-    failing, publish = set(), Output.publish
+    failing = set()
+    publish = Output.publish
 
     def publish_and_maybe_stop(output, *arguments):
         publish(output, *arguments)
@@ -40,7 +41,9 @@ def interrupted(spark, tmp_path_factory):
             raise InterruptedError
 
     def run(job, folder):
-        data_dir, out, feed = folder / "data", folder / "out", FEEDS[job]
+        data_dir = folder / "data"
+        out = folder / "out"
+        feed = FEEDS[job]
         for name, rows in TABLES.items():
             add_rows(data_dir, name, rows[0::3] if name == feed else rows)
         job(spark, data_dir, out)

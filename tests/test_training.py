@@ -28,9 +28,8 @@ def test_an_experiments_models_are_accurate_saved_and_logged(spark, sample_dir,
     scored = training.train_experiment_models(spark, sample_dir, out.root, forest=SMALL_FOREST)
     members, stored = (stored_rows(sample_dir, name) for name in ("split_members", "specimens"))
     largest = statistics.mode(row["experiment_id"] for row in members)
-    tested = by_key(stored).keys() & {
-        m["feature_id"] for m in members if (m["experiment_id"], m["split_name"]) == (largest, "test")
-    }
+    own = [row for row in members if (row["experiment_id"], row["split_name"]) == (largest, "test")]
+    tested = by_key(stored).keys() & {row["feature_id"] for row in own}
     runs = by_key(compare_runs(out.table("run_entries").read()), "model_type")
     for model_type, floor in {"random_forest": 0.90, "logistic_regression": 0.78}.items():
         rows = by_key(scored.where(scored.model_type == model_type))
@@ -60,7 +59,7 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_stored(spark, odd_dir):
 def test_the_more_accurate_of_two_models_is_best(spark, sample_dir, out):
     compared = training.train_best_of_two(spark, sample_dir, out.root, SMALL_FOREST)
     regression, forest = sorted(compared.collect())
-    assert (forest.n_train, forest.n_test) == (regression.n_train, regression.n_test) == (9600, 2400)
+    assert {(row.n_train, row.n_test) for row in (forest, regression)} == {(9600, 2400)}
     assert forest.accuracy >= 0.88 and regression.accuracy >= 0.80
     assert forest.is_best == (forest.n_correct >= regression.n_correct) != regression.is_best
     assert all(out.output(f"models/{row.model_type}").exists() for row in (forest, regression))
@@ -90,7 +89,8 @@ def test_the_regression_reaches_the_minimum_that_newtons_method_finds(request, s
     folder = request.getfixturevalue(tables)
     features = FeatureList.load(spark, folder)
     table = encoded_specimens(spark, folder, features).drop("id").toPandas()
-    y, x = table.pop("label").to_numpy(), np.c_[np.ones(len(table)), table]
+    y = table.pop("label").to_numpy()
+    x = np.c_[np.ones(len(table)), table]
     penalised = np.r_[0, np.ones(len(features.names))]
 
     def objective(w):
@@ -103,7 +103,9 @@ def test_the_regression_reaches_the_minimum_that_newtons_method_finds(request, s
         best -= np.linalg.solve(curvature, x.T @ (p - y) + penalised * best)
 
     fitted = by_key(training.fit_logistic_regression(spark, folder), "feature_name")
-    reached = objective(np.array([fitted[n]["coefficient"] for n in ("(intercept)", *features.names)]))
+    reached = objective(
+        np.array([fitted[n]["coefficient"] for n in ("(intercept)", *features.names)])
+    )
     assert fitted["(intercept)"]["objective"] == pytest.approx(reached, rel=1e-9)
     assert reached == pytest.approx(objective(best), rel=2e-5)
 
@@ -140,16 +142,21 @@ def test_importances_are_ranked_shares_of_the_listed_features(spark, odd_dir):
 
 
 def test_an_exported_model_scores_as_the_fitted_one_does(spark, odd_dir, out):
-    trees, features = BoostedTrees(n_estimators=3, max_depth=4), FeatureList.load(spark, odd_dir)
+    trees = BoostedTrees(n_estimators=3, max_depth=4)
+    features = FeatureList.load(spark, odd_dir)
     training.export_serving_model(spark, odd_dir, out.root, trees=trees)
-    served = scoring.batch_score_table(spark, odd_dir, None, out.output("model_nodes").latest_folder())
+    served = scoring.batch_score_table(
+        spark, odd_dir, None, out.output("model_nodes").latest_folder()
+    )
     rows = encoded_specimens(spark, odd_dir, features)
     fitted = TrainingSet(rows, list(features.slots.values())).fit(trees).score(rows)
     assert_same_rows(served.drop("proba_0"), rows_of(fitted.select("id", "pred", "proba_1")))
 
 
 def test_seasons_are_predicted_with_chances_and_assessed(spark, sample_dir, out):
-    rows = rows_of(training.train_multiclass_model(spark, sample_dir, out.root, forest=SMALL_FOREST))
+    rows = rows_of(
+        training.train_multiclass_model(spark, sample_dir, out.root, forest=SMALL_FOREST)
+    )
     test = [row for row in rows if row["split"] == "test"]
     true, chosen = (Counter(row[name] for row in test) for name in ("season", "pred"))
     for season, size in Counter(row["season"] for row in rows).items():
@@ -159,12 +166,15 @@ def test_seasons_are_predicted_with_chances_and_assessed(spark, sample_dir, out)
         assert sum(chances) == pytest.approx(1)
         assert row["confidence"] == row[f"p_{row['pred']}"] == max(chances)
 
-    n, hits = len(test), accuracy(test, "season")
+    n = len(test)
+    hits = accuracy(test, "season")
     spreads = (n * n - sum(count**2 for count in counts.values()) for counts in (true, chosen))
     mcc = (hits * n * n - sum(true[s] * chosen[s] for s in true)) / math.sqrt(math.prod(spreads))
     metrics = out.table("test_metrics").read().first()
     assert hits >= 0.75 and metrics.auc_weighted > 0.9
     assert (metrics.accuracy, metrics.mcc) == pytest.approx((hits, mcc))
     assert metrics.largest_class_share == pytest.approx(max(chosen.values()) / n)
-    cells = Counter({(a, p): n_rows for a, p, n_rows in out.table("confusion_matrix").read().collect()})
+    cells = Counter(
+        {(a, p): n_rows for a, p, n_rows in out.table("confusion_matrix").read().collect()}
+    )
     assert cells == Counter((row["season"], row["pred"]) for row in test)
