@@ -19,23 +19,28 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
+def _as_written(line: Column, delimiter: Column) -> Column:
+    one_field = F.format_string(f'%1$s((?:"{_INSIDE_QUOTES}"?)?+[^%1$s]*+)', delimiter)
+    return F.regexp_extract_all(F.concat(delimiter, line), one_field, 1)
+
+
 def split_fields(line: Column, delimiter: Column) -> Column:
     """The fields of a line. A field that opens with a double quote may hold the delimiter."""
-    one_field = F.format_string(f'%1$s((?:"{_INSIDE_QUOTES}"?)?+[^%1$s]*+)', delimiter)
-    as_written = F.regexp_extract_all(F.concat(delimiter, line), one_field, 1)
-    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(
-        F.split(line, delimiter)
-    )
+    with_quotes = F.transform(_as_written(line, delimiter), _unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, delimiter))
+
+
+def count_fields(line: Column, delimiter: Column) -> Column:
+    """How many fields `split_fields` gives, at a fraction of its cost."""
+    n_delimiters = F.octet_length(line) - F.octet_length(F.replace(line, delimiter))
+    with_quotes = F.array_size(_as_written(line, delimiter))
+    return F.when(line.contains('"'), with_quotes).otherwise(n_delimiters + 1)
 
 
 def detect_delimiter(header: Column) -> Column:
     """The first known delimiter that splits the header; null if none does."""
-    return F.coalesce(
-        *(
-            F.when(F.size(split_fields(header, F.lit(delimiter))) > 1, delimiter)
-            for delimiter in DELIMITERS.values()
-        )
-    )
+    signs = DELIMITERS.values()
+    return F.coalesce(*(F.when(count_fields(header, F.lit(sign)) > 1, sign) for sign in signs))
 
 
 def delimiter_name(delimiter: Column) -> Column:

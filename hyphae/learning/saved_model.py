@@ -68,7 +68,18 @@ class FeatureList:
 
         return self._with_slots(rows, value)
 
-    def align(self, rows: DataFrame, given: str) -> DataFrame:
+    def align_columns(self, rows: DataFrame) -> DataFrame:
+        """Add the `slots` from numbers or booleans in columns named for the features, else 0."""
+        present = set(rows.columns)
+
+        def value(feature: Row) -> str:
+            source = quoted(feature.feature_name) if feature.feature_name in present else "NULL"
+            as_flag = f"double(try_cast({source} AS boolean))"
+            return f"coalesce(try_cast({source} AS double), {as_flag}, 0D)"
+
+        return self._with_slots(rows, value)
+
+    def align_map(self, rows: DataFrame, given: str) -> DataFrame:
         """Add the `slots` from a map of numbers by feature name; an absent feature is 0."""
         return self._with_slots(
             rows, lambda feature: f"coalesce({given}[{text_literal(feature.feature_name)}], 0D)"

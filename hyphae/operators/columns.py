@@ -67,17 +67,6 @@ def as_doubles(rows: DataFrame, among: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in numeric})
 
 
-def align_columns(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Exactly these features in this order, after `keep`; a feature the rows lack is 0."""
-    present = set(rows.columns)
-
-    def feature(name: str) -> Column:
-        quoted = "`" + name.replace("`", "``") + "`"
-        return (F.col(quoted) if name in present else F.lit(0)).cast("double").alias(name)
-
-    return rows.select(*keep, *map(feature, names))
-
-
 def stamp_version(rows: DataFrame, data_version: str) -> DataFrame:
     """Mark rows with the load that brings them and the time of writing."""
     return rows.withColumns(

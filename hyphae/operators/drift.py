@@ -186,6 +186,7 @@ def approximate_ks(
     )
     baseline_counts = pair_counts(bucket_counts(baseline, []), every_bucket).drop("n_current")
     current_counts = bucket_counts(current, by).withColumnRenamed("n_rows", "n_current")
+    # A group has a few hundred buckets per column at most, and so has the broadcast baseline.
     steps = with_running_sums(current_counts, "current", by).join(
         F.broadcast(with_running_sums(baseline_counts, "baseline", [])), _CELL
     )
@@ -243,7 +244,8 @@ class CategoryBaseline:
         counts = count_values(stack_text(rows, columns)).withColumnRenamed("n_rows", "n_baseline")
         self._counts = Lookup(counts)
         size = F.sum("n_baseline").alias("baseline_size")
-        self._size_per_column = self._counts.facts.groupBy("column_name").agg(size)
+        # One row per column, however large the baseline is.
+        self._sizes = F.broadcast(self._counts.facts.groupBy("column_name").agg(size))
 
     def compare(
         self, counts: DataFrame, by: Sequence[str], threshold: float = SIGNIFICANCE
@@ -251,9 +253,7 @@ class CategoryBaseline:
         """`share_test` for value counts per group."""
         current = counts.withColumnRenamed("n_rows", "n_current")
         sized = with_group_totals(current, [*by, "column_name"], current_size=F.col("n_current"))
-        shares = self._counts.join(sized, _CELL, "left").join(
-            F.broadcast(self._size_per_column), "column_name"
-        )
+        shares = self._counts.join(sized, _CELL, "left").join(self._sizes, "column_name")
         return _share_distances(shares, by, threshold)
 
     def unseen(self, cells: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Every file has its own encoding, delimiter and column order, all found from the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hyphae.functions.fields import detect_delimiter, split_fields
+from hyphae.functions.fields import count_fields, detect_delimiter, split_fields
 from hyphae.functions.names import tidied, unaliased
 from hyphae.functions.values import plain_number
 from hyphae.operators.columns import evaluated_once
@@ -44,7 +44,8 @@ def parse_headers(deliveries: DataFrame) -> DataFrame:
     )
     encoding = F.when(is_utf8, "utf-8").otherwise("latin-1")
     names = F.transform(split_fields(header, F.col("delimiter")), lambda n: unaliased(tidied(n)))
-    decoded = evaluated_once(deliveries, encoding=encoding, lines=F.split(text, "\r?\n"))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    decoded = evaluated_once(deliveries, encoding=encoding, lines=lines)
     named = evaluated_once(decoded, delimiter=detect_delimiter(header)).withColumn("names", names)
     places = F.transform(
         F.lit(list(KNOWN_COLUMNS)), lambda name: F.array_position("names", name).cast("int")
@@ -77,11 +78,11 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     kind = (
         F.when(delimiter.isNull(), UNREADABLE)
         .when(line_no == 1, HEADER)
-        .when(F.size("fields") == F.col("n_columns"), RECORD)
+        .when(count_fields(line, delimiter) == F.col("n_columns"), RECORD)
         .otherwise(MALFORMED)
     )
-    split = evaluated_once(lines, fields=split_fields(line, delimiter))
-    return split.select(*FILE_LAYOUT, "places", line_no, line, "fields", kind.alias("kind"))
+    fields = split_fields(line, delimiter).alias("fields")
+    return lines.select(*FILE_LAYOUT, "places", line_no, line, fields, kind.alias("kind"))
 
 
 def _place(header_name: str) -> Column:

@@ -24,7 +24,7 @@ _BITS_PER_PASS = 8
 _LISTED_DRAWS = 20_000
 
 
-def side(rows: DataFrame, name: str) -> DataFrame:
+def side(rows: DataFrame, name: str | int) -> DataFrame:
     """The rows of one side of a split."""
     return rows.where(F.col("split") == name)
 

@@ -1,4 +1,9 @@
-"""How well the served models do, judged by the true classes that callers reported."""
+"""How well the served models do, measured by the true classes that callers reported.
+
+A prediction is "judged" if its caller reported a true class of 0 or 1. Only these count, each once
+however often it was delivered. Jobs that need probabilities also leave out those not in 0..1, and
+jobs per version leave out predictions that name none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,50 +27,83 @@ def _versioned_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four confusion cells of every served version, as counts and row percentages."""
+    """The four confusion cells of every served version, as counts and row percentages.
+
+    It shows which way a version errs: a poisonous specimen called edible costs far more than the
+    reverse. Empty cells are listed too, and `row_pct` is a cell's part of its true class.
+    """
     scored = judged(_versioned_logs(spark, data_dir), *_BY_VERSION)
     return evaluation.confusion_matrix(scored, _BY_VERSION)
 
 
 def version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, Matthews correlation and plain and weighted precision, recall and F1 by version."""
+    """Accuracy, Matthews correlation and plain and weighted precision, recall and F1 by version.
+
+    This is the table to rank versions by. The plain figures treat poisonous as the positive class;
+    the weighted ones average both classes by their true sizes. An undefined ratio is 0.
+    """
     scored = judged(_versioned_logs(spark, data_dir), *_BY_VERSION)
     return evaluation.binary_metrics(scored, _BY_VERSION).drop(*CELLS)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support per class, and their averages, for each model type."""
+    """Precision, recall, F1 and support per class, and their averages, for each model type.
+
+    Good overall accuracy can hide a weak class, so each class has a row of its own, followed by
+    their plain (`macro_avg`) and size-weighted (`weighted_avg`) means.
+    """
     return evaluation.class_report(judged(_logs(spark, data_dir), *_BY_TYPE), _BY_TYPE)
 
 
 def roc_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under each served version's ROC curve; null if it met only one class."""
+    """The exact area under each served version's ROC curve; null if it met only one class.
+
+    The area says how well probabilities rank poisonous above edible, whatever the cut-off. Nothing
+    is binned, and ties count half.
+    """
     scored = judged_with_probability(_versioned_logs(spark, data_dir), *_BY_VERSION)
     areas = roc.metrics_with_auc(scored, _BY_VERSION)
     return areas.select(*_BY_VERSION, "n_positive", "n_negative", "auc")
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ROC curve of each model type, with a point for every distinct probability."""
+    """The whole ROC curve of each model type, with a point for every distinct probability.
+
+    Each point tells how many poisonous (`tp`) and edible (`fp`) specimens that cut-off would flag,
+    which is what choosing one needs. A rate is null if its class never occurs.
+    """
     scored = judged_with_probability(_logs(spark, data_dir), *_BY_TYPE)
     return roc.roc_points(scored, _BY_TYPE).drop("tn", "fn")
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of the area under the ROC curve per model type and UTC week."""
+    """A cheap estimate of the area under the ROC curve per model type and UTC week.
+
+    It is meant for trend lines: within 0.003 of the exact area, without sorting the predictions.
+    Weeks begin on Monday.
+    """
     scored = judged_with_probability(_logs(spark, data_dir), *_BY_TYPE, "day")
     weekly = scored.withColumn("week_start", F.trunc("day", "week"))
     return roc.approximate_auc(weekly, [*_BY_TYPE, "week_start"])
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each served version's probabilities compare with what happened, in ten bins."""
+    """How each served version's probabilities compare with what happened, in ten bins.
+
+    Callers can take a probability at face value only if it matches the share that turned out
+    poisonous. `calibration_error` is the unweighted mean gap over the bins that have rows.
+    """
     scored = judged_with_probability(_versioned_logs(spark, data_dir), *_BY_VERSION)
     return evaluation.calibration_curve(scored, _BY_VERSION)
 
 
 def production_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each served version predicts stably and is calibrated well enough for production."""
+    """Whether each served version predicts stably and is calibrated well enough for production.
+
+    Four checks look at the balance and variance of the predicted classes, the share of confident
+    predictions and the mean probability. A version is ready if it passes three and its calibration
+    error is under 0.1.
+    """
     scored = judged_with_probability(_versioned_logs(spark, data_dir), *_BY_VERSION)
     return evaluation.readiness(scored, _BY_VERSION)
 
@@ -76,13 +114,22 @@ def recall_target_threshold(
     recall: float = RECALL_TARGET,
     accuracy: float = ACCURACY_TARGET,
 ) -> DataFrame:
-    """Each version's highest cut-off that catches enough poisonous specimens, and its cost."""
+    """Each version's highest cut-off that catches enough poisonous specimens, and its cost.
+
+    Missing a poisonous specimen is the dangerous error, so recall is fixed first. The row then
+    gives the precision and accuracy that remain, and whether that accuracy is enough. A version
+    that met no poisonous specimen has no row.
+    """
     scored = judged_with_probability(_versioned_logs(spark, data_dir), *_BY_VERSION)
     return roc.cut_off_for_recall(scored, _BY_VERSION, recall, accuracy)
 
 
 def model_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One graded summary row per model type, also written as the CSV report `scorecard`."""
+    """One graded summary row per model type, also written as the CSV report `scorecard`.
+
+    It is the view for those who want one glance: the mean of the five headline metrics and the
+    quality of calibration, each green above 0.8, amber above 0.6 and red otherwise.
+    """
     scored = judged_with_probability(_logs(spark, data_dir), *_BY_TYPE)
     return Workspace(spark, output_dir).save(
         "scorecard", evaluation.scorecard(scored, _BY_TYPE), "csv"
@@ -90,6 +137,10 @@ def model_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def ab_test_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each version is significantly better or worse than the most used one of its type."""
+    """Whether each version is significantly better or worse than the most used one of its type.
+
+    Small versions often differ by chance, so accuracies are compared by a two-sided z-test at the
+    5% level. P-values are not corrected for the number of versions.
+    """
     scored = judged(_versioned_logs(spark, data_dir), "model_type", "model_version")
     return evaluation.compare_with_control(scored, "model_type", "model_version")

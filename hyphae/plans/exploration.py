@@ -5,16 +5,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hyphae.functions.metrics import CELLS
 from hyphae.learning.models import TOP_FEATURES, BoostedTrees, Model, TrainingSet
 from hyphae.learning.tracking import Run, tracked
 from hyphae.operators import evaluation, profiling
 from hyphae.operators.cleaning import Cleaner, CleaningRules
-from hyphae.operators.columns import BOOKKEEPING_COLUMNS, as_doubles, encode_target, input_columns
+from hyphae.operators.columns import (
+    BOOKKEEPING_COLUMNS,
+    as_doubles,
+    encode_target,
+    input_columns,
+    numeric_columns,
+)
 from hyphae.operators.quality import ShapeGate
 from hyphae.operators.splitting import side, split_exactly
-from hyphae.session import materialize
+from hyphae.session import materialize, run_together
 from hyphae.sources.delimited import first_available, read_observations
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import small_frame, table_path
@@ -41,34 +48,37 @@ def _profile(rows: DataFrame, workspace: Workspace) -> None:
     )
 
 
+def _side_by_side(*parts: DataFrame) -> DataFrame:
+    """Frames of one row each as one row; of columns of equal name, the last is kept."""
+    fields = {field.name: field for part in parts for field in part.schema}
+    rows = run_together(*(part.first for part in parts))
+    merged = {name: value for row in rows for name, value in row.asDict().items()}
+    return small_frame(parts[0].sparkSession, [merged], StructType(list(fields.values())))
+
+
 def _assess(model: Model, rows: DataFrame, workspace: Workspace, run: Run) -> DataFrame:
     """Write the reports on a model, and return the one-row summary of them all."""
     scored = materialize(model.score(rows).select("split", "label", "pred", "proba_1"))
     test = side(scored, "test")
-    by = ["split"]
-    checks = evaluation.deployment_checks(scored).withColumns(
-        {"split": F.lit("test"), "failed_checks": F.array_join("failed_checks", " ")}
+    summary = _side_by_side(
+        evaluation.binary_metrics(test),
+        evaluation.scorecard(test, ["split"]),
+        evaluation.readiness(test, ["split"]),
+        evaluation.deployment_checks(scored),
+    ).drop("split", "n_rows")
+    importances = [dict(feature_name=name, importance=share) for name, share in model.importances()]
+    top_importances = small_frame(
+        workspace.spark, importances[:TOP_FEATURES], "feature_name string, importance double"
     )
-    summary = (
-        evaluation.scorecard(test, by)
-        .drop("accuracy", "precision", "recall")
-        .unionByName(evaluation.binary_metrics(test, by).select("mcc"), allowMissingColumns=True)
-        .unionByName(evaluation.readiness(test, by).drop("n_rows"), allowMissingColumns=True)
-        .unionByName(checks, allowMissingColumns=True)
-        .drop(*by)
+    workspace.save_all(
+        "csv",
+        summary=summary.withColumn("failed_checks", F.array_join("failed_checks", " ")),
+        confusion_matrix=evaluation.confusion_matrix(test),
+        calibration_curve=evaluation.calibration_curve(test, ["split"]),
+        top_importances=top_importances.coalesce(1),
     )
-    importances = [dict(feature_name=name, importance=share) for name, share in model.importances()]
-    reports = {
-        "summary": summary.agg(*(F.max(name).alias(name) for name in summary.columns)),
-        "confusion_matrix": evaluation.confusion_matrix(test),
-        "calibration_curve": evaluation.calibration_curve(test, by),
-        "top_importances": small_frame(
-            workspace.spark, importances[:TOP_FEATURES], "feature_name string, importance double"
-        ).coalesce(1),
-    }
-    written = workspace.save_all("csv", **reports)[0]
-    run.log_metrics({k: v for k, v in written.first().asDict().items() if not isinstance(v, str)})
-    return written
+    run.log_metrics(summary.select(*numeric_columns(summary), "deployment_ready").first().asDict())
+    return summary
 
 
 def explore_train_assess(
@@ -80,7 +90,7 @@ def explore_train_assess(
     rules: CleaningRules = CleaningRules(),
     trees: BoostedTrees = BoostedTrees(n_estimators=100, sample=0.8),
 ) -> DataFrame:
-    """Gate, profile and clean the data, train on a stratified 70/30 split and judge the result.
+    """Gate, profile and clean the data, train on a stratified 70/30 split and assess the result.
 
     Reads the first of `sources`, Parquet or delimited text, that is there, or else the stored
     specimens. Every stage is a tracked run and leaves its reports in `output_dir`. Returns the

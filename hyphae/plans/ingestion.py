@@ -1,6 +1,10 @@
 """Taking in delivered files.
 
 Every job reads the folder `inbox`, or the packed table `raw_files` if none is given.
+
+A file is UTF-8 if all its bytes are valid as such, and Latin-1 otherwise. Its delimiter is the
+first of semicolon, comma and tab that splits its header; without one it is unreadable. A record is
+a later line with as many fields as the header.
 """
 
 from functools import partial
@@ -43,13 +47,22 @@ def file_quality_gate(
     inbox: str | None = None,
     gate: ShapeGate = ShapeGate(),
 ) -> DataFrame:
-    """Check each file's size and target column and say how it was read; kept as `gate_report`."""
+    """Check each file's size and target column and say how it was read; kept as `gate_report`.
+
+    It lets an operator turn a delivery down before anything is loaded. Every file gets a row,
+    unreadable ones too, with the names of the checks it fails.
+    """
     gated = file_checks.gate_files(read_lines(spark, data_dir, inbox), gate)
     return Workspace(spark, output_dir).save("gate_report", gated, "json").drop("file_name")
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
-    """The names and types of each file's columns, to tell numbers from text and spot changes."""
+    """The names and types of each file's columns, to tell numbers from text and spot changes.
+
+    A column has the narrowest of empty, integer, double and string that fits all its fields, so a
+    single stray word shows up as a change of type. Each name is given as written, tidied, and
+    reduced to word characters.
+    """
     return file_checks.infer_schemas(read_lines(spark, data_dir, inbox))
 
 

@@ -72,7 +72,11 @@ def monitor_model_report(
 def numeric_drift_daily(
     spark: SparkSession, data_dir: str, threshold: float = SIGNIFICANCE
 ) -> DataFrame:
-    """Each day's served measurements against the training data, by the Kolmogorov-Smirnov test."""
+    """Each day's served measurements against the training data, by the Kolmogorov-Smirnov test.
+
+    A model degrades once its inputs stop resembling what it learnt from, and that shows long before
+    true classes come back. The gap is exact; a day has drifted if its p-value is under `threshold`.
+    """
     inputs = served(_logs(spark, data_dir), "day", *MEASUREMENTS)
     specimens = _specimens(spark, data_dir)
     return drift.ks_against_baseline(specimens, inputs, ["day"], MEASUREMENTS, threshold)
@@ -81,7 +85,12 @@ def numeric_drift_daily(
 def categorical_drift_daily(
     spark: SparkSession, data_dir: str, threshold: float = SIGNIFICANCE
 ) -> DataFrame:
-    """Each day's served category shares against those of the training data."""
+    """Each day's served category shares against those of the training data.
+
+    `drift_score` sums the share differences over the values that both sides have, and
+    `full_distance` over all values. The p-value is a convention, not a test: at the usual threshold
+    it flags only a column that shares no value with the training data, as when its coding changes.
+    """
     inputs = served(_logs(spark, data_dir), "day", *SERVED_CATEGORIES)
     counts = count_values(stack_text(inputs, SERVED_CATEGORIES, ["day"]))
     baseline = drift.CategoryBaseline(_specimens(spark, data_dir), SERVED_CATEGORIES)
@@ -91,13 +100,21 @@ def categorical_drift_daily(
 def drift_between_versions(
     spark: SparkSession, data_dir: str, threshold: float = SIGNIFICANCE
 ) -> DataFrame:
-    """How every feature moved from each data version to the next."""
+    """How every feature moved from each data version to the next.
+
+    It catches a load with a shifted mix before a model is trained on it. Versions follow each other
+    in the order of their names; measurements and text get the tests of the two daily drift jobs.
+    """
     specimens = _specimens(spark, data_dir)
     return drift.drift_from_predecessor(specimens, "data_version", FEATURES, threshold)
 
 
 def numeric_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of how far each served version's measurements lie from the training data."""
+    """A cheap estimate of how far each served version's measurements lie from the training data.
+
+    It finds the versions that serve unusual traffic. The Kolmogorov-Smirnov gap is within 0.005 of
+    the exact one, and both sample sizes are exact.
+    """
     logs = _logs(spark, data_dir).where(F.isnotnull("model_version"))
     inputs = served(logs, "model_version", *MEASUREMENTS)
     return drift.approximate_ks(
@@ -106,7 +123,11 @@ def numeric_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each experiment's test measurements are distributed like its training ones."""
+    """Whether each experiment's test measurements are distributed like its training ones.
+
+    After a fair split they are, so a Kolmogorov-Smirnov p-value under 0.05 casts doubt on the split
+    and on the test figures.
+    """
     members = read_table(spark, data_dir, "split_members")
     rows = membership.train_and_test_sets(members, _specimens(spark, data_dir))
     tested = drift.ks_between_sides(
@@ -116,7 +137,11 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Served category values that the training data never had: how often, when and how widely."""
+    """Served category values that the training data never had: how often, when and how widely.
+
+    A model treats such values as unknown, so each is either a typo to fix at its source or a reason
+    to retrain. `share` is taken of all predictions.
+    """
     logs = _logs(spark, data_dir)
     cells = stack_text(logs, SERVED_CATEGORIES, ["id", "model_version", "created_at"])
     # Few cells are unseen, so repeated deliveries are dropped among these instead of all rows.

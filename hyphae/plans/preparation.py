@@ -53,7 +53,12 @@ def clean_feature_table(
 
 
 def impute_by_sampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Fill missing categories with repeatable draws that keep each column's distribution."""
+    """Fill missing categories with repeatable draws that keep each column's distribution.
+
+    Filling with the commonest value would inflate it in columns that are a quarter empty. Nulls and
+    placeholders are filled, and `<column>_filled` marks them; a column with nothing to draw from
+    becomes `Unknown`.
+    """
     specimens = read_table(spark, data_dir, "specimens").select("id", *SAMPLED_COLUMNS)
     marked = specimens.withColumns({f"{name}_filled": is_missing(name) for name in SAMPLED_COLUMNS})
     donors = materialize(imputation.fit_donors(specimens, SAMPLED_COLUMNS))
@@ -63,7 +68,11 @@ def impute_by_sampling(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 def impute_mode_median(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill nulls and question marks with modes and medians, which are kept as `fill_values`."""
+    """Fill nulls and question marks with modes and medians, which are kept as `fill_values`.
+
+    This is the plain alternative to sampling, for models that only need no gaps. `n_filled` counts
+    the cells of a row that got a value; a column without any values stays null.
+    """
     specimens = read_table(spark, data_dir, "specimens").select("id", *FEATURES)
     gapped = specimens.withColumns({name: F.nullif(name, F.lit("?")) for name in TEXT_FEATURES})
     fills = imputation.fit_modes_and_medians(gapped, FEATURES)
@@ -95,7 +104,11 @@ def rare_category_map(
     output_dir: str | None = None,
     rare_below: int = encoding.RARE_BELOW,
 ) -> DataFrame:
-    """Which categories are too rare to keep and what each becomes; kept as `rare_map`."""
+    """Which categories are too rare to keep and what each becomes; kept as `rare_map`.
+
+    A model cannot learn from a value it has hardly seen, so those held by fewer than `rare_below`
+    rows are pooled as `Other`. Null counts as a value. Scoring can reuse the saved map.
+    """
     specimens = read_table(spark, data_dir, "specimens")
     rare_map = encoding.fit_rare_map(specimens, POOLED_COLUMNS, rare_below)
     return Workspace(spark, output_dir).save("rare_map", encoding.with_pooled_sizes(rare_map))
@@ -104,7 +117,12 @@ def rare_category_map(
 def outlier_filter_by_version(
     spark: SparkSession, data_dir: str, z_limit: float = scaling.Z_LIMIT
 ) -> DataFrame:
-    """Whether each specimen is an outlier within its own data version, and in what."""
+    """Whether each specimen is an outlier within its own data version, and in what.
+
+    Loads from different sites differ in scale, so each is measured against its own mean and
+    population deviation. A null, or a value of a column that is constant in the version, is never
+    outlying.
+    """
     specimens = read_table(spark, data_dir, "specimens").select("id", "data_version", *MEASUREMENTS)
     checked = scaling.outliers_within_groups(specimens, ["data_version"], MEASUREMENTS, z_limit)
     return checked.drop(*MEASUREMENTS).withColumn("kept", F.size("outlying_columns") == 0)
@@ -113,7 +131,11 @@ def outlier_filter_by_version(
 def fit_label_encoders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The code of every value of every text column, saved as `codes` and read back."""
+    """The code of every value of every text column, saved as `codes` and read back.
+
+    A code is the value's place in sorted order, from 0, so it depends on neither frequencies nor
+    row order and training and scoring agree on it.
+    """
     codes = encoding.fit_codes(read_table(spark, data_dir, "specimens"), TEXT_COLUMNS)
     return Workspace(spark, output_dir).save("codes", codes).drop("n_rows")
 
@@ -121,7 +143,12 @@ def fit_label_encoders(
 def apply_fitted_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit fills, codes and scales on the stored data into `state`; apply them to served inputs."""
+    """Fit fills, codes and scales on the stored data into `state`; apply them to served inputs.
+
+    Fitting again on each served batch would make a row's features depend on its neighbours. Here no
+    row is dropped: gaps take the stored mode or median, and an unseen value takes code 0 and is
+    counted in `n_unseen`.
+    """
     columns = (*SERVED_CATEGORIES, *MEASUREMENTS)
     state = Workspace(spark, output_dir).within("state")
     specimens = read_table(spark, data_dir, "specimens")
@@ -133,7 +160,11 @@ def apply_fitted_state(
 def scale_per_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Standardise each experiment's test rows by its training rows' moments, kept as `scalers`."""
+    """Standardise each experiment's test rows by its training rows' moments, kept as `scalers`.
+
+    Test rows never enter the means and deviations, so nothing leaks from them into training. A
+    measurement is null where the experiment has no training value for it.
+    """
     by = ["experiment_id"]
     specimens = read_table(spark, data_dir, "specimens").select("id", *MEASUREMENTS)
     members = read_table(spark, data_dir, "split_members")

@@ -22,12 +22,20 @@ _PROFILED = (*FEATURES, "class_label")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls and placeholders in every column, with the emptiest column ranked first."""
+    """The nulls and placeholders in every column, with the emptiest column ranked first.
+
+    It tells which features are too sparse to train on. Placeholders (blanks, `nan` and `?`) are
+    counted apart, because they hide gaps from a plain null count.
+    """
     return profiling.null_profile(read_table(spark, data_dir, "specimens"), _PROFILED)
 
 
 def completeness_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each data version is as stored, and how complete cleaning makes it."""
+    """How complete each data version is as stored, and how complete cleaning makes it.
+
+    A load that lost a column stands out in `empty_columns`. Nulls and placeholders both count as
+    gaps; the second share leaves out the sparse columns and takes the filled ones as complete.
+    """
     return profiling.completeness(
         read_table(spark, data_dir, "specimens"),
         ["data_version"],
@@ -38,34 +46,59 @@ def completeness_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features are null together, how often, and in how many data versions."""
+    """Which features are null together, how often, and in how many data versions.
+
+    Gaps that come together point to a form or a source that lacks those fields, rather than to
+    chance. Only nulls count here; complete rows have the empty pattern.
+    """
     specimens = read_table(spark, data_dir, "specimens")
     return profiling.missing_patterns(specimens, FEATURES, "data_version")
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of every text column, null included, with counts, shares and frequency ranks."""
+    """The values of every text column, null included, with counts, shares and frequency ranks.
+
+    Typos and spelling variants show as a long tail, since values are compared exactly. Shares are
+    taken of the column's non-null rows.
+    """
     return profiling.ranked_categories(read_table(spark, data_dir, "specimens"), TEXT_COLUMNS)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact summary statistics of every feature and of the class."""
+    """Exact summary statistics of every feature and of the class.
+
+    Text columns get their commonest value; measurements get mean, sample deviation, extremes and
+    interpolated quartiles. It is the first look at a new store, and the baseline for later ones.
+    """
     return profiling.describe(read_table(spark, data_dir, "specimens"), _PROFILED)
 
 
 def daily_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap daily look at served measurements, with sketched quartiles and distinct counts."""
+    """A cheap daily look at served measurements, with sketched quartiles and distinct counts.
+
+    A changed unit or a stuck sensor shows in these at once. Counts and extremes are exact,
+    quartiles within 0.1% in rank and distinct counts within a few percent. Non-finite values are
+    left out.
+    """
     inputs = served(read_table(spark, data_dir, "prediction_logs"), "day", *MEASUREMENTS)
     return profiling.sketch_profile(inputs, ["day"], MEASUREMENTS)
 
 
 def measurement_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """A histogram of each measurement over its whole range."""
+    """A histogram of each measurement over its whole range.
+
+    It shows the shape and the outliers before any are filtered. Bins are equally wide, empty ones
+    are listed, and a value on an edge belongs to the upper bin.
+    """
     return profiling.histograms(read_table(spark, data_dir, "specimens"), MEASUREMENTS, bins)
 
 
 def training_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each experiment's training set is large and complete enough, and how balanced."""
+    """Whether each experiment's training set is large and complete enough, and how balanced.
+
+    It is meant to run before any training time is spent. A set is `ok` with at least 100 rows and
+    under 20% null cells outside the sparse columns. A specimen listed twice counts twice.
+    """
     specimens = read_table(spark, data_dir, "specimens").select(
         "id",
         quality.count_nulls(DENSE_FEATURES).alias("n_null"),

@@ -1,4 +1,7 @@
-"""What the registry's log of calls amounts to, and whether serving kept to it."""
+"""What the registry's log of calls amounts to, and whether serving kept to it.
+
+`hyphae.operators.registry` has the rules by which a call is accepted or rejected.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +32,29 @@ def registry_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def production_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of which version of each model was in production when, rollbacks marked."""
+    """The audit trail of which version of each model was in production when, rollbacks marked.
+
+    It answers which model was in charge at a given moment. Promoting the version that is already in
+    production starts no new span, and the current span has no end.
+    """
     return registry.production_spans(_calls(spark, data_dir))
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each registered metric changed from a model's previous version to the next."""
+    """How each registered metric changed from a model's previous version to the next.
+
+    It shows regressions between releases. Versions are ordered by their last registration, and only
+    metrics that are numbers in both are compared; a change from 0 is infinite in percent.
+    """
     return registry.compare_with_predecessors(read_table(spark, data_dir, "registry_events"))
 
 
 def serving_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each version served while in production, in staging, inactive or unregistered."""
+    """How often each version served while in production, in staging, inactive or unregistered.
+
+    Anything but the first two means that a server holds a model that the registry has retired or
+    never knew. Each prediction is checked against the registry as it stood at that moment.
+    """
     logs = read_table(spark, data_dir, "prediction_logs").where(F.isnotnull("model_version"))
     predictions = served(logs, "model_version", "created_at")
     return (
@@ -54,5 +69,9 @@ def serving_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions now in production and in staging, each with its registered figures."""
+    """The versions now in production and in staging, each with its registered figures.
+
+    This is the lookup for deployment tools and dashboards: one row per model and stage that has
+    ever been filled. A figure that was not registered as a number is null.
+    """
     return registry.stage_holders(_calls(spark, data_dir), ["accuracy", "f1_score", "roc_auc"])

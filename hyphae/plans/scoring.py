@@ -15,6 +15,7 @@ from hyphae.operators.registry import PRODUCTION, STAGING
 from hyphae.operators.splitting import split_by_chance
 from hyphae.schema import FEATURES
 from hyphae.session import materialize, spread
+from hyphae.sources.delimited import read_observations
 from hyphae.sources.deliveries import read_lines
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table
@@ -30,7 +31,11 @@ def batch_score_files(
     model_path: str | None = None,
     features_path: str | None = None,
 ) -> DataFrame:
-    """Score every record of the delivered files; the CSV `predictions` replaces earlier ones."""
+    """Score every record of the delivered files; the CSV `predictions` replaces earlier ones.
+
+    Nothing is fitted and no record is dropped, so a record scores the same in any file. The model
+    and its feature list are read from the input tables unless their paths are given.
+    """
     models = SavedModels.load(spark, data_dir, model_path, features_path)
     scored = models.score(parsing.typed_records(read_lines(spark, data_dir, inbox)), PRODUCTION)
     predictions = scored.select(*RECORD_KEY, *PREDICTION)
@@ -43,10 +48,22 @@ def batch_score_table(
     output_dir: str | None = None,
     model_path: str | None = None,
     features_path: str | None = None,
+    source: str | None = None,
+    encoded_source: str | None = None,
 ) -> DataFrame:
-    """Score every stored specimen; the CSV `predictions` replaces earlier ones."""
+    """Score every stored specimen; the CSV `predictions` replaces earlier ones.
+
+    Another Parquet or delimited data set can be scored instead: raw observations at `source`, or
+    rows at `encoded_source` whose columns are already the model's inputs.
+    """
     models = SavedModels.load(spark, data_dir, model_path, features_path)
-    scored = models.score(spread(read_table(spark, data_dir, "specimens"), "id"), PRODUCTION)
+    if encoded_source:
+        encoded = models.inputs.align_columns(read_observations(spark, encoded_source, str.strip))
+    elif source:
+        encoded = models.inputs.encode(read_observations(spark, source))
+    else:
+        encoded = models.inputs.encode(spread(read_table(spark, data_dir, "specimens"), "id"))
+    scored = models.predict(encoded, models.margin(PRODUCTION))
     predictions = scored.select("id", *PREDICTION)
     return Workspace(spark, output_dir).save("predictions", predictions, "csv")
 
@@ -65,7 +82,11 @@ def _admit(
 def score_raw_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score each item of the valid batches of raw observations; quarantine the other batches."""
+    """Score each item of the valid batches of raw observations; quarantine the other batches.
+
+    A batch is taken or refused as a whole, so its caller never gets a partial answer. Absent
+    features count as missing, and unknown keys are ignored.
+    """
     models = SavedModels.load(spark, data_dir)
     checked = _admit(Workspace(spark, output_dir), data_dir, requests.RAW_BATCH)
     scored = models.score(requests.observations(checked, requests.RAW_BATCH), PRODUCTION)
@@ -75,11 +96,16 @@ def score_raw_requests(
 def score_encoded_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Align already encoded items to the model's inputs and score them; quarantine bad batches."""
+    """Align already encoded items to the model's inputs and score them; quarantine bad batches.
+
+    It serves callers that do their own encoding. An input that an item lacks is 0; `n_absent` and
+    `n_ignored` reveal a caller whose feature list has fallen out of step.
+    """
     workspace = Workspace(spark, output_dir)
     models = SavedModels.load(spark, data_dir)
     checked = _admit(workspace, data_dir, requests.ENCODED_BATCH, models.inputs.names)
-    aligned = models.inputs.align(requests.encoded_rows(checked, models.inputs.names), "given")
+    items = requests.encoded_rows(checked, models.inputs.names)
+    aligned = models.inputs.align_map(items, "given")
     return models.predict(aligned, models.margin(PRODUCTION)).drop("given")
 
 
@@ -103,7 +129,11 @@ def ab_route_requests(
 
 
 def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, successful and failed requests per route and UTC day, with running totals."""
+    """Total, successful and failed requests per route and UTC day, with running totals.
+
+    A rise in failures is the first sign that a caller has changed its format. A request succeeds if
+    it is valid for its route, and counts once however often it was delivered.
+    """
     arrived = read_table(spark, data_dir, "predict_requests").distinct()
     checked = requests.validate(arrived, FeatureList.load(spark, data_dir).names)
     daily = requests.request_counts(checked, ["route", utc_day("received_at").alias("day")])
@@ -118,7 +148,11 @@ def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per data version: where the production and staging models are right, and how they differ."""
+    """Per data version: where the production and staging models are right, and how they differ.
+
+    Both score every stored specimen, so a promotion can be weighed without serving the new model.
+    The `missed` columns count poisonous specimens called edible.
+    """
     models = SavedModels.load(spark, data_dir)
     rows = spread(labelled_specimens(spark, data_dir, ["data_version", *FEATURES]), "id")
     for stage in (PRODUCTION, STAGING):
@@ -141,7 +175,12 @@ def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deployment_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the staged model passes the deployment checks on each experiment's splits."""
+    """Whether the staged model passes the deployment checks on each experiment's splits.
+
+    It may deploy if test accuracy, precision and recall exceed 0.95, training accuracy is less than
+    0.10 higher, and over 80% of test predictions are confident. Experiments without both sets are
+    left out.
+    """
     specimens = labelled_specimens(spark, data_dir, FEATURES)
     scored = SavedModels.load(spark, data_dir).score(specimens, STAGING)
     members = read_table(spark, data_dir, "split_members")

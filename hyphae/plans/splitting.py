@@ -21,7 +21,11 @@ log = logging.getLogger(__name__)
 def split_stratified(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
-    """Assign every specimen to train or test, with exact sizes and equal class balance."""
+    """Assign every specimen to train or test, with exact sizes and equal class balance.
+
+    A test set with the class balance of the whole gives steadier metrics than a plain random one.
+    The draw depends on the ids and the seed alone.
+    """
     specimens = read_table(spark, data_dir, "specimens")
     labels = specimens.select("id", poisonous_label("class_label").alias("label"))
     return split_exactly(labels, ["id"], {"test": test_share}, stratify="label", seed=seed)
@@ -89,7 +93,11 @@ def export_train_test_files(
 def experiment_split_rows(
     spark: SparkSession, data_dir: str, experiment_id: str | None = None, split: str | None = None
 ) -> DataFrame:
-    """The class and features behind every membership, or those of one experiment or split."""
+    """The class and features behind every membership, or those of one experiment or split.
+
+    This is how a trainer fetches its rows. A specimen listed twice comes twice; a membership
+    without a specimen or an experiment gives no row.
+    """
     members = read_table(spark, data_dir, "split_members")
     chosen = membership.select_members(members, experiment_id, None if split is None else [split])
     specimens = read_table(spark, data_dir, "specimens")
@@ -98,6 +106,10 @@ def experiment_split_rows(
 
 
 def split_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphans, repeats, overlap and empty sets in every experiment's stored splits."""
+    """Orphans, repeats, overlap and empty sets in every experiment's stored splits.
+
+    Each of these silently shrinks a training set or flatters a test result. Experiments that are
+    stored without members, or have members without being stored, are listed too.
+    """
     names = ("split_members", "specimens", "experiments")
     return membership.audit_splits(*(read_table(spark, data_dir, name) for name in names))

@@ -10,20 +10,32 @@ from hyphae.sources.tables import read_table
 
 
 def lineage_step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success rate, duration and rows in and out of each processing step per UTC day."""
+    """Success rate, duration and rows in and out of each processing step per UTC day.
+
+    A step that slows down, fails more often or starts losing rows shows here. Retries count as
+    attempts; `retention` is rows out over rows in, of the attempts that succeeded.
+    """
     by = [utc_day("created_at").alias("day"), "processing_step"]
     return experiments.step_statistics(read_table(spark, data_dir, "data_lineage"), by)
 
 
 def lineage_trace_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original files that each written data set derives from, and in how few steps."""
+    """The original files that each written data set derives from, and in how few steps.
+
+    When a delivery turns out bad, this lists everything built on it. Only successful steps link a
+    source to an output; chains may cross experiments and may run in circles.
+    """
     return graphs.trace_origins(graphs.lineage_links(read_table(spark, data_dir, "data_lineage")))
 
 
 def experiment_run_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each experiment's steps, times and outcome, also written as the JSON `run_records`."""
+    """Each experiment's steps, times and outcome, also written as the JSON `run_records`.
+
+    It condenses the lineage to one line per stored experiment, including those that never ran a
+    step.
+    """
     records = experiments.run_records(
         read_table(spark, data_dir, "experiments"), read_table(spark, data_dir, "data_lineage")
     )
@@ -31,17 +43,29 @@ def experiment_run_records(
 
 
 def run_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All model runs side by side, with a warning on those that overfit."""
+    """All model runs side by side, with a warning on those that overfit.
+
+    The log holds one row per value; this has one per run, with the last value logged under each
+    key. A run overfits if its training accuracy is more than 0.10 above its accuracy.
+    """
     return experiments.compare_runs(read_table(spark, data_dir, "run_entries"))
 
 
 def best_model_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each experiment's most accurate run, and whether to deploy or review it."""
+    """Each experiment's most accurate run, and whether to deploy or review it.
+
+    Runs compete by the accuracy they logged last, and the earlier one wins a tie. An evaluation
+    passes above 0.8; deployment is recommended above 0.9.
+    """
     return experiments.best_runs(read_table(spark, data_dir, "run_entries"))
 
 
 def run_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's top run and depth, and the runs and entries that lie below it."""
+    """Each run's top run and depth, and the runs and entries that lie below it.
+
+    Searches and scheduled runs nest to any depth, and this sums each one up as a whole. A run whose
+    parent has been deleted counts as a top run; runs caught in a circle of parents are left out.
+    """
     entries = read_table(spark, data_dir, "run_entries")
     runs = (
         entries.select("entry_id", "run_id", "parent_run_id", "logged_at")

@@ -2,24 +2,17 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
-from itertools import product
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyphae.functions.draws import SEED
-from hyphae.functions.metrics import CELLS
 from hyphae.learning.datasets import encoded_specimens, labelled_specimens
 from hyphae.learning.export import export_nodes
 from hyphae.learning.models import (
     FULL_BOOSTING,
-    TOP_FEATURES,
     BoostedTrees,
     LogisticRegression,
-    Model,
     RandomForest,
     Recipe,
     TrainingSet,
@@ -39,7 +32,16 @@ from hyphae.sources.tables import read_table, small_frame
 log = logging.getLogger(__name__)
 
 SEASONS = ("autumn", "spring", "summer", "winter")
-WEIGHTED_METRICS = ("accuracy", "precision_weighted", "recall_weighted", "f1_weighted")
+
+_COMPARISON_SCHEMA = (
+    "model_type string, n_train bigint, n_test bigint, n_correct bigint, accuracy double, "
+    "is_best boolean"
+)
+_REPORT_SCHEMA = (
+    "n_train bigint, n_test bigint, n_features int, tp bigint, fp bigint, tn bigint, fn bigint, "
+    "accuracy double, precision_weighted double, recall_weighted double, f1_weighted double, "
+    "auc double"
+)
 
 
 def _fit_test_and_save(
@@ -104,7 +106,11 @@ def train_best_of_two(
     forest: RandomForest = RandomForest(n_estimators=100, max_depth=12),
     regression: LogisticRegression = LogisticRegression(),
 ) -> DataFrame:
-    """A forest against a regression on a few features and one 80/20 split; the forest wins ties."""
+    """A forest against a regression on a few features and one 80/20 split; the forest wins ties.
+
+    It is the quick check that a new store can be learnt from at all. Each model is logged as a run
+    and saved under `models`.
+    """
     workspace = Workspace(spark, output_dir)
     inputs = (*MEASUREMENTS, *BASIC_CATEGORIES)
     rows = split_exactly(labelled_specimens(spark, data_dir, inputs), ["id"], {"test": 0.2})
@@ -115,12 +121,8 @@ def train_best_of_two(
         results = run_together(partial(fit, forest), partial(fit, regression))
     figures = [one for _, one in results]
     best = max(figures, key=lambda one: one["n_correct"])
-    return small_frame(
-        spark,
-        [{**one, "is_best": one is best} for one in figures],
-        "model_type string, n_train bigint, n_test bigint, n_correct bigint, accuracy double, "
-        "is_best boolean",
-    )
+    lines = [{**one, "is_best": one is best} for one in figures]
+    return small_frame(spark, lines, _COMPARISON_SCHEMA)
 
 
 def train_boosted_report(
@@ -136,9 +138,8 @@ def train_boosted_report(
     """
     workspace = Workspace(spark, output_dir)
     prepare = partial(labelled_specimens, spark, data_dir, DENSE_FEATURES)
-    rows = split_exactly(
-        workspace.reuse_or_save("processed", prepare), ["id"], {"test": 0.2}, "label"
-    )
+    processed = workspace.reuse_or_save("processed", prepare)
+    rows = split_exactly(processed, ["id"], {"test": 0.2}, stratify="label")
     train = TrainingSet(side(rows, "train"), DENSE_FEATURES)
     model = train.fit(trees)
 
@@ -148,159 +149,14 @@ def train_boosted_report(
     figures["n_features"] = len(model.feature_names)
     figures["test_class_balance"] = {"0": 1 - poisonous_share, "1": poisonous_share}
     workspace.save_document("report_metrics", figures)
-    workspace.save("confusion_matrix", evaluation.confusion_matrix(scored), "csv")
-    workspace.save("roc_points", roc.roc_points(scored), "csv")
+    workspace.save_all(
+        "csv",
+        confusion_matrix=evaluation.confusion_matrix(scored),
+        roc_points=roc.roc_points(scored),
+    )
     examples = [row.asDict() for row in side(rows, "train").select(*DENSE_FEATURES).take(5)]
     model.save(workspace.output("model"), metrics=figures, example_rows=examples)
-
-    counts = ", ".join(f"{cell} bigint" for cell in CELLS)
-    metrics = ", ".join(f"{name} double" for name in (*WEIGHTED_METRICS, "auc"))
-    schema = f"n_train bigint, n_test bigint, n_features int, {counts}, {metrics}"
-    return small_frame(spark, [figures], schema)
-
-
-def fit_logistic_regression(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    regression: LogisticRegression = LogisticRegression(tolerance=1e-7),
-) -> DataFrame:
-    """The coefficients of the penalised regression over all specimens, and the objective reached.
-
-    The inputs are those of the saved models. With only one class there is nothing to fit, and no
-    rows. The fitted model is saved as `model`.
-    """
-    schema = "feature_name string, coefficient double, objective double"
-    features = FeatureList.load(spark, data_dir)
-    rows = encoded_specimens(spark, data_dir, features)
-    if rows.select("label").distinct().count() < 2:
-        return small_frame(spark, [], schema)
-    train = TrainingSet(rows, list(features.slots.values()))
-    model = train.fit(regression)
-
-    weights = model.classifier.coefficients.toArray()
-    objective = train.log_loss(model) + regression.penalty * float(weights @ weights) / 2
-    model.save(Workspace(spark, output_dir).output("model"), objective=objective)
-    coefficients = {"(intercept)": model.classifier.intercept}
-    coefficients.update(zip(features.names, weights.tolist()))
-    lines = [
-        {"feature_name": name, "coefficient": value, "objective": objective}
-        for name, value in coefficients.items()
-    ]
-    return small_frame(spark, lines, schema)
-
-
-def _tally(scored: DataFrame) -> dict:
-    is_right = F.col("pred") == F.col("label")
-    n_test, n_correct = scored.agg(F.count("*"), F.count_if(is_right)).first()
-    return {"n_test": n_test, "n_correct": n_correct, "accuracy": n_correct / max(n_test, 1)}
-
-
-def _tally_growing_forest(
-    train: TrainingSet, test: DataFrame, sizes: Sequence[int], depth: int
-) -> dict[RandomForest, dict]:
-    """Test forests of several sizes. Trees are independent, so each only adds those it lacks."""
-    tallies = {}
-    grown = 0
-    votes = test.withColumn("votes", F.lit(0.0))
-    for size in sorted(set(sizes)):
-        added = train.fit(RandomForest(size - grown, depth, seed=SEED + grown))
-        more_votes = F.col("votes") + F.col("proba_1") * (size - grown)
-        votes = materialize(
-            added.score(votes).withColumn("votes", more_votes).drop("proba_1", "pred")
-        )
-        scored = votes.withColumn("pred", (F.col("votes") > size / 2).cast("int"))
-        tallies[RandomForest(size, depth)], grown = _tally(scored), size
-    return tallies
-
-
-def grid_search_forest(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    n_trees: Sequence[int] = (50, 100),
-    max_depths: Sequence[int] = (6, 10),
-    n_folds: int = 3,
-) -> DataFrame:
-    """Cross-validate forests of every size and depth on shared folds.
-
-    The best setting (on a tie: fewer trees, then less depth) is refitted on all rows and saved as
-    `model`.
-    """
-    workspace = Workspace(spark, output_dir)
-    folds = range(1, n_folds + 1)
-    rows = labelled_specimens(spark, data_dir, DENSE_FEATURES)
-    rows = split_exactly(rows, ["id"], dict.fromkeys(folds[:-1], 1 / n_folds), rest=folds[-1])
-    forests = [RandomForest(*setting) for setting in sorted(product(n_trees, max_depths))]
-
-    def try_all_on(fold_no: int) -> dict[RandomForest, dict]:
-        is_held_out = F.col("split") == fold_no
-        train = TrainingSet(rows.where(~is_held_out), DENSE_FEATURES)
-        grow = partial(_tally_growing_forest, train, rows.where(is_held_out), n_trees)
-        return reduce(or_, map(grow, max_depths))
-
-    with tracked(workspace, "grid_search") as search:
-        tallies = dict(zip(folds, run_together(*[partial(try_all_on, no) for no in folds])))
-        means = {}
-        for forest in forests:
-            scores = {f"fold_{no}_accuracy": tallies[no][forest]["accuracy"] for no in folds}
-            means[forest] = sum(scores.values()) / n_folds
-            with search.child(forest.model_type) as run:
-                run.log_params(forest.params())
-                run.log_metrics({"accuracy": means[forest], **scores})
-        best = max(forests, key=means.get)
-        refitted = TrainingSet(rows, DENSE_FEATURES).fit(best)
-        refitted.save(workspace.output("model"), mean_accuracy=means[best])
-
-    lines = [
-        {
-            "n_trees": forest.n_estimators,
-            "max_depth": forest.max_depth,
-            "fold_no": no,
-            **tallies[no][forest],
-            "mean_accuracy": means[forest],
-            "is_best": forest == best,
-        }
-        for forest, no in product(forests, folds)
-    ]
-    return small_frame(
-        spark,
-        lines,
-        "n_trees int, max_depth int, fold_no int, n_test bigint, n_correct bigint, "
-        "accuracy double, mean_accuracy double, is_best boolean",
-    )
-
-
-def feature_importance_top20(
-    spark: SparkSession,
-    data_dir: str,
-    top: int = TOP_FEATURES,
-    trees: BoostedTrees = BoostedTrees(),
-) -> DataFrame:
-    """The inputs with most split gain in boosted trees, and the test accuracy on these alone."""
-    features = FeatureList.load(spark, data_dir)
-    rows = split_exactly(encoded_specimens(spark, data_dir, features), ["id"], {"test": 0.3})
-
-    def fit(names: Sequence[str]) -> Model:
-        model = TrainingSet(side(rows, "train"), [features.slots[n] for n in names]).fit(trees)
-        return replace(model, feature_names=names)
-
-    ranked = fit(features.names).importances()[:top]
-    reduced = fit([name for name, _ in ranked])
-    overall = {
-        "top_dominance": ranked[0][1],
-        "reduced_accuracy": _tally(reduced.score(side(rows, "test")))["accuracy"],
-    }
-    lines = [
-        {"importance_rank": rank, "feature_name": name, "importance": importance, **overall}
-        for rank, (name, importance) in enumerate(ranked, start=1)
-    ]
-    return small_frame(
-        spark,
-        lines,
-        "importance_rank int, feature_name string, importance double, top_dominance double, "
-        "reduced_accuracy double",
-    )
+    return small_frame(spark, [figures], _REPORT_SCHEMA)
 
 
 def export_serving_model(
@@ -339,13 +195,9 @@ def train_multiclass_model(
     workspace = Workspace(spark, output_dir)
     class_names = F.lit(list(classes))
     inputs = [name for name in DENSE_FEATURES if name != target]
-    rows = (
-        as_doubles(read_table(spark, data_dir, "specimens"), inputs)
-        .where(F.col(target).isin(*classes))
-        .select(
-            "id", target, *inputs, (F.array_position(class_names, F.col(target)) - 1).alias("label")
-        )
-    )
+    used = read_table(spark, data_dir, "specimens").where(F.col(target).isin(*classes))
+    label = (F.array_position(class_names, F.col(target)) - 1).alias("label")
+    rows = as_doubles(used, inputs).select("id", target, *inputs, label)
     rows = split_exactly(rows, ["id"], {"test": 0.3}, stratify=target)
     model = TrainingSet(side(rows, "train"), inputs, n_classes=len(classes)).fit(forest)
 

@@ -4,12 +4,13 @@ For an inbox of files that each have a layout of their own, see `deliveries`.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyphae.functions.fields import detect_delimiter
+from hyphae.functions.names import tidy_name
 from hyphae.functions.values import plain_number
 from hyphae.operators.columns import text_columns, tidy_columns
 from hyphae.schema import MEASUREMENTS
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
-    """A file, or a folder of like files, as text columns with tidy names and a `source_file`.
+    """A file, or a folder of like files, as text columns, with each row's `source_file`.
 
     The delimiter is found from the header unless given. The text is taken for UTF-8 if all of it
     is valid as such, and for Latin-1 otherwise.
@@ -33,7 +34,7 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str | None = None)
     if layout is None or layout.delimiter is None:
         raise ValueError(f"no known delimiter splits the header of {path}")
     rows = spark.read.csv(path, sep=layout.delimiter, encoding=encoding, header=True, escape='"')
-    return tidy_columns(rows.select("*", F.col("_metadata.file_path").alias("source_file")))
+    return rows.select("*", F.col("_metadata.file_path").alias("source_file"))
 
 
 def first_available(spark: SparkSession, candidates: Sequence[str]) -> str:
@@ -45,13 +46,16 @@ def first_available(spark: SparkSession, candidates: Sequence[str]) -> str:
     raise FileNotFoundError(f"none of these sources is there: {', '.join(map(str, candidates))}")
 
 
-def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """Observations from Parquet or delimited text, with numeric measurements and an `id`."""
-    if path.rstrip("/").endswith(".parquet"):
-        rows = tidy_columns(spark.read.parquet(files.require(spark, path)))
+def read_observations(
+    spark: SparkSession, path: str, rename: Callable[[str], str] = tidy_name
+) -> DataFrame:
+    """Rows from Parquet or delimited text, with tidy names, numeric measurements and an `id`."""
+    if files.holds_parquet(spark, files.require(spark, path)):
+        rows = tidy_columns(spark.read.parquet(path), rename)
     else:
-        rows = read_delimited(spark, path)
-    rows = rows.withColumns({n: plain_number(n) for n in text_columns(rows) if n in MEASUREMENTS})
+        rows = tidy_columns(read_delimited(spark, path), rename)
+    spelled_out = [name for name in text_columns(rows) if name in MEASUREMENTS]
+    rows = rows.withColumns({name: plain_number(name) for name in spelled_out})
     if "id" in rows.columns:
         return rows
     # Ids follow the order of reading, so they are fixed once before anything is drawn from them.

@@ -42,6 +42,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is named as Parquet, or is a folder with files that are."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    system, pattern = _resolve(spark, f"{escape_glob(path)}/*.parquet")
+    return bool(system.globStatus(pattern))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; it is an error if the file is there already."""
     system, target = _resolve(spark, path)

@@ -40,7 +40,7 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": _JSON}
 _CSV_READ = {**_CSV, "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
 _READ_OPTIONS = {**_WRITE_OPTIONS, "csv": _CSV_READ}
 
-_UPSERTS_BETWEEN_COMPACTIONS = 32
+_MOST_FRAGMENTS = 32
 
 # The metadata of a struct column that has the layout of an ML vector and is to be read as one.
 STORED_AS_VECTOR = {"stored_as": "vector"}
@@ -181,14 +181,11 @@ class Table(Output):
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> "Table":
         """Add or supersede rows by key, at the cost of these rows rather than of the table."""
-        self.append(rows, batch)
-        if len(self.folders()) > _UPSERTS_BETWEEN_COMPACTIONS:
-            self.compact()
-        return self
+        return self.append(rows, batch).compact_if_fragmented()
 
-    def compact(self) -> "Table":
-        """Rewrite the current rows as one commit, so that readers open fewer files."""
-        return self.replace(self.read())
+    def compact_if_fragmented(self) -> "Table":
+        """Rewrite the rows as one commit once they lie in many, so that reading stays quick."""
+        return self.replace(self.read()) if len(self.folders()) > _MOST_FRAGMENTS else self
 
     def _before_first_write(self) -> DataFrame:
         if self.initial is not None:

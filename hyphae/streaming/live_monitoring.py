@@ -37,7 +37,11 @@ def _keep_current(
 def stream_daily_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each model type's daily counts, poisonous rate and mean chance in `daily_figures`."""
+    """Keep each model type's daily counts, poisonous rate and mean chance in `daily_figures`.
+
+    These figures need no true classes, so they are the earliest sign that a model has changed its
+    behaviour. A late row counts on the day it was served, and also in `n_late`.
+    """
     key = ["day", "model_type"]
     rows = _served(_feed(spark, data_dir), *key, "pred", "proba_1", "logged_at")
     figures = rows.groupBy(*key).agg(

@@ -51,7 +51,7 @@ def stream_registry_state(
     state = workspace.table("model_state", schema=_MODEL_STATE_SCHEMA, key=["model_name"])
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        calls.append(arrived, batch)
+        calls.append(arrived, batch).compact_if_fragmented()
         mentioned = Lookup(arrived.select("model_name").distinct())
         history = mentioned.join(calls.read(), ["model_name"], "left_semi")
         state.upsert(registry.model_states(registry.resolve_calls(history)), batch)
@@ -63,7 +63,12 @@ def stream_registry_state(
 def stream_experiment_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Merge status changes into `current_experiments` so that the newest wins, in any order."""
+    """Merge status changes into `current_experiments` so that the newest wins, in any order.
+
+    The table starts as the stored experiments. A change applies only if it was submitted after the
+    row was last updated, so a late delivery never undoes a newer one; `n_updates` counts it all the
+    same.
+    """
     workspace = Workspace(spark, output_dir)
     stored = read_table(spark, data_dir, "experiments")
     updates = (

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hyphae.plans import daily, exploration, release, training
+from hyphae.plans import daily, exploration, release, training, tuning
 
 pytestmark = pytest.mark.full_size
 
@@ -22,8 +22,8 @@ FLOORS = {
         (IS_FOREST, "min(accuracy)", 0.88), ("true", "min(accuracy)", 0.8)
     ],
     training.train_boosted_report: [("true", "min(accuracy)", 0.90), ("true", "min(auc)", 0.95)],
-    training.grid_search_forest: [("is_best", "min(mean_accuracy)", 0.90)],
-    training.feature_importance_top20: [("true", "min(reduced_accuracy)", 0.90)],
+    tuning.grid_search_forest: [("is_best", "min(mean_accuracy)", 0.90)],
+    tuning.feature_importance_top20: [("true", "min(reduced_accuracy)", 0.90)],
     training.train_multiclass_model: [("split = 'test'", "avg(int(pred = season))", 0.75)],
 }
 

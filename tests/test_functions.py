@@ -26,6 +26,8 @@ def test_fields_split_as_standard_csv_does(spark, delimiter):
     lines = ["".join(draw.choices('aé ;,\t""\\%', k=draw.randint(1, 12))) for _ in range(3000)]
     expected = [next(csv.reader([line], delimiter=delimiter)) for line in lines]
     assert evaluate(spark, lambda x: fields.split_fields(x, F.lit(delimiter)), lines) == expected
+    counts = evaluate(spark, lambda x: fields.count_fields(x, F.lit(delimiter)), lines)
+    assert counts == list(map(len, expected))
 
 
 def test_joined_fields_split_back_into_themselves(spark):

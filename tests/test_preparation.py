@@ -8,6 +8,7 @@ import pytest
 
 from hyphae.operators.cleaning import POOLED_COLUMNS, SAMPLED_COLUMNS, Cleaner, CleaningRules
 from hyphae.operators.encoding import OneHot, dummy_column
+from hyphae.operators.scaling import outliers_within_groups
 from hyphae.plans import preparation
 from hyphae.schema import FLAGS, MEASUREMENTS, SERVED_CATEGORIES, SPARSE_COLUMNS
 from hyphae.sources.tables import read_table
@@ -124,6 +125,15 @@ def test_too_many_dummies_for_columns_become_a_vector_and_unseen_values_stay_zer
     assert vectors == [[0, 0, 0], [1, 1, 0], [2, 0, 1], [3, 0, 0]]
 
 
+def test_a_value_exactly_at_the_limit_is_an_outlier(spark):
+    # Four equal values among 29 lie exactly 2.5 deviations from the mean, whatever they are.
+    rows = spark.range(29 * 50).selectExpr(
+        "id DIV 29 AS part", "if(id % 29 < 4, (id DIV 29 + 8) / 10D, 0.7D) AS x"
+    )
+    checked = outliers_within_groups(rows, ["part"], ["x"])
+    assert checked.where("size(outlying_columns) > 0").count() == 4 * 50
+
+
 def test_fill_values_are_saved(spark, odd_dir, out):
     preparation.impute_mode_median(spark, odd_dir, out.root)
     stored = (row["stem_width"] for row in stored_rows(odd_dir, "specimens"))

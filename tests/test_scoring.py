@@ -8,7 +8,15 @@ import pytest
 
 from hyphae.plans import scoring, shared_sql
 from hyphae.sources.tables import table_path
-from tests.support import add_rows, assert_same_rows, by_key, moment, run_sql, stored_rows
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    by_key,
+    moment,
+    rows_of,
+    run_sql,
+    stored_rows,
+)
 
 
 def test_files_are_scored_with_a_named_model_and_a_rerun_replaces_the_csv(
@@ -27,6 +35,16 @@ def test_files_are_scored_with_a_named_model_and_a_rerun_replaces_the_csv(
         assert file.read_text().startswith("file_id,line_no,pred,proba_0,proba_1\n")
 
 
+def test_a_raw_and_an_encoded_data_set_score_alike(spark, odd_dir, out, tmp_path):
+    raw = spark.sql("SELECT '7' AS id, 'Tan' AS habitat, 2.0 AS stem_width, 'no' AS has_ring")
+    source = out.table("raw").replace(raw).latest_folder()
+    encoded = tmp_path / "encoded.csv"
+    encoded.write_text("habitat_Tan,stem_width,id,x,cap_diameter,stem_height\nTrue,2,7,y,4.5,4.5\n")
+    expected = rows_of(scoring.batch_score_table(spark, odd_dir, source=source))
+    scored = scoring.batch_score_table(spark, odd_dir, encoded_source=str(encoded))
+    assert_same_rows(scored, expected)
+
+
 def test_scoring_fails_without_a_whole_model(spark, odd_dir, data_dir):
     with pytest.raises(FileNotFoundError):
         scoring.batch_score_table(spark, odd_dir, model_path=str(data_dir))

@@ -44,7 +44,7 @@ class TestTable:
         assert ids(table.append(spark.range(2, 3)).read()) == [0, 1, 2]
 
     def test_the_newest_row_of_a_key_wins_also_after_compaction(self, spark, out, monkeypatch):
-        monkeypatch.setattr(outputs, "_UPSERTS_BETWEEN_COMPACTIONS", 2)
+        monkeypatch.setattr(outputs, "_MOST_FRAGMENTS", 2)
         table = out.table("t", key=["id"], initial=spark.range(5).withColumn("turn", F.lit(0)))
         for turn in range(1, 5):
             table.upsert(spark.range(turn, 5).withColumn("turn", F.lit(turn)), str(turn))
@@ -89,17 +89,11 @@ class TestDelimited:
             delimited.first_available(spark, [tmp_path / "a.csv", tmp_path / "b.csv"])
 
 
-class TestColumns:
-    def test_the_target_is_found_by_name_and_only_guessed_on_request(self):
-        assert columns.find_target(["target", "class", "x"]) == "class"
-        assert columns.find_target(["x", "y"], fall_back_to_last=True) == "y"
-        with pytest.raises(ValueError, match="no target column"):
-            columns.find_target(["x", "y"])
-
-    def test_rows_are_aligned_to_a_feature_list(self, spark):
-        rows = spark.sql("SELECT 7 AS id, true AS `b.x`, 3 AS extra, 2 AS a")
-        aligned = columns.align_columns(rows, ["a", "absent", "b.x"], keep=["id"])
-        assert list(aligned.first()) == [7, 2.0, 0.0, 1.0]
+def test_the_target_is_found_by_name_and_only_guessed_on_request():
+    assert columns.find_target(["target", "class", "x"]) == "class"
+    assert columns.find_target(["x", "y"], fall_back_to_last=True) == "y"
+    with pytest.raises(ValueError, match="no target column"):
+        columns.find_target(["x", "y"])
 
 
 def test_checkpoints_and_default_outputs_go_to_the_folder_that_the_session_names(spark):

@@ -83,6 +83,16 @@ def test_bad_files_and_lines_are_quarantined_once(interrupted):
     assert {row.reason for row in rejected} == {"no_known_delimiter", "wrong_field_count"}
 
 
+def test_new_files_are_picked_up_from_a_folder(spark, odd_dir, out, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for no in (1, 2):
+        (inbox / f"{no}.csv").write_text("habitat;season\n" + "heath;winter\n" * no)
+        scored = serving.stream_score_files(spark, odd_dir, out.root, str(inbox))
+    lines = sorted((Path(row.file_name).name, row.line_no) for row in scored.collect())
+    assert lines == [("1.csv", 2), ("2.csv", 2), ("2.csv", 3)]
+
+
 def test_rows_over_a_day_late_are_set_aside(interrupted):
     _, _, out = interrupted[live_monitoring.stream_sliding_accuracy].result()
     judged = [row for row in TABLES["prediction_logs"] if row["ground_truth"] in (0, 1)]

@@ -12,7 +12,7 @@ from hyphae.learning.datasets import encoded_specimens, labelled_specimens
 from hyphae.learning.models import BoostedTrees, Model, RandomForest, TrainingSet
 from hyphae.learning.saved_model import FeatureList
 from hyphae.operators.experiments import compare_runs
-from hyphae.plans import scoring, training
+from hyphae.plans import scoring, training, tuning
 from hyphae.schema import FEATURES
 from tests.support import add_rows, assert_same_rows, by_key, label_of, rows_of, stored_rows
 
@@ -102,7 +102,7 @@ def test_the_regression_reaches_the_minimum_that_newtons_method_finds(request, s
         curvature = (x.T * p * (1 - p)) @ x + np.diag(penalised)
         best -= np.linalg.solve(curvature, x.T @ (p - y) + penalised * best)
 
-    fitted = by_key(training.fit_logistic_regression(spark, folder), "feature_name")
+    fitted = by_key(tuning.fit_logistic_regression(spark, folder), "feature_name")
     reached = objective(
         np.array([fitted[n]["coefficient"] for n in ("(intercept)", *features.names)])
     )
@@ -113,11 +113,11 @@ def test_the_regression_reaches_the_minimum_that_newtons_method_finds(request, s
 def test_the_regression_returns_nothing_for_a_single_class(spark, odd_dir, data_dir):
     add_rows(data_dir, "specimens", filter(label_of, stored_rows(odd_dir, "specimens")))
     add_rows(data_dir, "model_features", stored_rows(odd_dir, "model_features"))
-    assert training.fit_logistic_regression(spark, data_dir).isEmpty()
+    assert tuning.fit_logistic_regression(spark, data_dir).isEmpty()
 
 
 def test_the_grid_shares_its_folds_and_refits_the_best_setting(spark, sample_dir, out):
-    rows = training.grid_search_forest(spark, sample_dir, out.root, (4, 10), (2, 8)).collect()
+    rows = tuning.grid_search_forest(spark, sample_dir, out.root, (4, 10), (2, 8)).collect()
     folds = {(row.fold_no, row.n_test) for row in rows}
     assert len(rows) == 12 and len(folds) == 3 and sum(size for _, size in folds) == 12_000
     assert all(0.28 <= size / 12_000 <= 0.39 for _, size in folds)
@@ -133,7 +133,7 @@ def test_the_grid_shares_its_folds_and_refits_the_best_setting(spark, sample_dir
 
 def test_importances_are_ranked_shares_of_the_listed_features(spark, odd_dir):
     trees = BoostedTrees(n_estimators=2, max_depth=3)
-    ranked = sorted(training.feature_importance_top20(spark, odd_dir, trees=trees).collect())
+    ranked = sorted(tuning.feature_importance_top20(spark, odd_dir, trees=trees).collect())
     assert [row.importance_rank for row in ranked] == list(range(1, 21))
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature_name))
     assert {row.feature_name for row in ranked} == set(FeatureList.load(spark, odd_dir).names)
