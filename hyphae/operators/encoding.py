@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hyphae.functions.sql_text import quoted, text_literal
 from hyphae.functions.values import any_true, count_true
 from hyphae.operators.columns import count_values, record, stack_text
-from hyphae.operators.joins import Lookup
+from hyphae.operators.joins import ColumnLookup, Lookup
 from hyphae.operators.ordering import number_rows
 from hyphae.operators.profiling import count_categories
 from hyphae.session import materialize
@@ -56,7 +56,7 @@ def pool_rare(rows: DataFrame, columns: Sequence[str], rare_map: DataFrame) -> D
     """Pool every value that the map does not list as frequent, so unseen values as well."""
     frequent = rare_map.where(~F.col("is_rare")).select("column_name", "category", "is_rare")
     probes = {name: F.col(name) for name in columns}
-    joined = Lookup(frequent).join_per_column(rows, probes, "category", "is_rare")
+    joined = ColumnLookup(frequent).join(rows, probes, "category", "is_rare")
     pooled = {
         name: F.when(F.isnull(f"{name}_is_rare"), OTHER).otherwise(F.col(name)) for name in columns
     }
@@ -72,8 +72,8 @@ def fit_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def apply_codes(rows: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataFrame:
     """Replace values by their codes. An unseen value takes 0, and `n_unseen` counts these."""
-    lookup = Lookup(codes.select("column_name", "category", "code"))
-    joined = lookup.join_per_column(rows, {n: F.col(n) for n in columns}, "category", "code")
+    lookup = ColumnLookup(codes.select("column_name", "category", "code"))
+    joined = lookup.join(rows, {n: F.col(n) for n in columns}, "category", "code")
     n_unseen = count_true(F.isnotnull(name) & F.isnull(f"{name}_code") for name in columns)
     coded = {name: F.when(F.isnotnull(name), F.zeroifnull(f"{name}_code")) for name in columns}
     return joined.withColumns({**coded, "n_unseen": n_unseen}).select(*rows.columns, "n_unseen")
@@ -136,7 +136,7 @@ class OneHot:
         """
         numbers = self._dummies().select("column_name", "category", "feature_no")
         probes = {name: F.col(name) for name in self.baselines}
-        joined = Lookup(numbers).join_per_column(rows, probes, "category", "feature_no")
+        joined = ColumnLookup(numbers).join(rows, probes, "category", "feature_no")
         places = [*map(F.lit, range(len(self.plain))), *(f"{name}_feature_no" for name in probes)]
         indices = F.array_compact(F.array(*places)).cast("array<int>")
         plain = F.array(*(F.coalesce(F.col(n).cast("double"), F.lit(math.nan)) for n in self.plain))

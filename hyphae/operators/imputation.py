@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hyphae.functions.draws import SEED, draw
 from hyphae.functions.values import PLACEHOLDERS, finite, flag_value, is_missing
 from hyphae.operators.columns import count_values, numeric_columns, stack_text, text_columns
-from hyphae.operators.joins import Lookup
+from hyphae.operators.joins import ColumnLookup
 from hyphae.operators.ordering import ordered_scan
 from hyphae.operators.profiling import numeric_summaries, text_summaries
 from hyphae.session import run_together
@@ -100,7 +100,7 @@ class Sampler:
         blocks = F.sequence(
             _block(F.col("first_ticket"), width), _block(F.col("last_ticket"), width)
         )
-        self._holders = Lookup(donors.withColumn("block", F.explode(blocks)))
+        self._holders = ColumnLookup(donors.withColumn("block", F.explode(blocks)))
 
     def fill(
         self, rows: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int = SEED
@@ -116,7 +116,7 @@ class Sampler:
             for name in columns
         }
         first, last = F.col("first_ticket"), F.col("last_ticket")
-        drawn = self._holders.join_per_column(
+        drawn = self._holders.join(
             rows, blocks, "block", "donor", accept=lambda name: tickets[name].between(first, last)
         )
         filled = {

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -26,10 +26,15 @@ def _cell_bytes(field: StructField) -> Column:
     return F.zeroifnull(F.octet_length(F.to_json(field.name))) + 16
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[Sequence[Column]]) -> list[list[int]]:
-    """For each key, the hashes of its hot values, from one pass in bounded memory."""
-    hashes = rows.select(*(F.xxhash64(*key).alias(f"h{no}") for no, key in enumerate(keys)))
-    return list(hashes.freqItems(hashes.columns, _HOT_SHARE).first())
+def _is_too_large(facts: DataFrame) -> Column:
+    """An aggregate: whether the rows take more room than may be broadcast."""
+    limit = facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return F.zeroifnull(F.sum(add_up(map(_cell_bytes, facts.schema)))) > int(limit)
+
+
+def _hot_hashes(rows: DataFrame, key: Iterable[Column]) -> list[int]:
+    """The hashes of the key's hot values, from one pass in bounded memory."""
+    return rows.select(F.xxhash64(*key).alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
 
 
 class Lookup:
@@ -42,18 +47,29 @@ class Lookup:
 
     def __init__(self, facts: DataFrame):
         self.facts = materialize(facts)
-        limit = facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        size = self.facts.agg(F.sum(add_up(map(_cell_bytes, facts.schema)))).first()[0]
-        self.is_small = (size or 0) <= int(limit)
+        self._is_large = self.facts.agg(_is_too_large(facts)).first()[0]
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the facts to `rows` on columns of equal name: inner, left, semi or anti."""
         probes = {f"_key_{name}": F.col(name) for name in on}
         facts = self.facts.withColumnsRenamed({name: f"_key_{name}" for name in on})
-        hot = None if self.is_small else _hot_hashes(rows, [list(probes.values())])[0]
+        hot = _hot_hashes(rows, probes.values()) if self._is_large else None
         return _join(rows, facts, probes, how, hot).drop(*probes)
 
-    def join_per_column(
+
+class ColumnLookup:
+    """A `Lookup` for each of several columns, from facts that are kept per `column_name`.
+
+    Every column's facts are measured on their own, so one column of free text does not make the
+    joins of all the others shuffle.
+    """
+
+    def __init__(self, facts: DataFrame):
+        self._facts = materialize(facts)
+        measured = self._facts.groupBy("column_name").agg(_is_too_large(facts))
+        self._is_large = dict(measured.collect())
+
+    def join(
         self,
         rows: DataFrame,
         probes: Mapping[str, Column],
@@ -61,19 +77,19 @@ class Lookup:
         value: str,
         accept: Callable[[str], Column] | None = None,
     ) -> DataFrame:
-        """Look up several columns in facts that are kept per `column_name`.
+        """Add `<column>_<value>` for each column that has a probe.
 
-        For each column, `<column>_<value>` becomes the `value` of the fact whose `key` equals the
-        column's probe and which passes `accept(column)`, or null if there is none.
+        It is the `value` of the column's fact whose `key` equals the probe and which passes
+        `accept(column)`, or null if there is none.
         """
-        keys = [[probe] for probe in probes.values()]
-        hot = [None] * len(keys) if self.is_small or not keys else _hot_hashes(rows, keys)
-        for (column, probe), hot_hashes in zip(probes.items(), hot):
-            facts = self.facts.where(F.col("column_name") == column).drop("column_name")
+        joined = rows
+        for column, probe in probes.items():
+            facts = self._facts.where(F.col("column_name") == column).drop("column_name")
+            hot = _hot_hashes(rows, [probe]) if self._is_large.get(column) else None
             condition = accept(column) if accept else None
-            joined = _join(rows, facts, {key: probe}, "left", hot_hashes, condition)
-            rows = joined.withColumnRenamed(value, f"{column}_{value}").drop(*self.facts.columns)
-        return rows
+            joined = _join(joined, facts, {key: probe}, "left", hot, condition)
+            joined = joined.withColumnRenamed(value, f"{column}_{value}").drop(*facts.columns)
+        return joined
 
 
 def _join(
@@ -93,6 +109,7 @@ def _join(
     salts = shuffle_partitions(rows.sparkSession)
     hot_list = ", ".join(f"{value}L" for value in hot_hashes) or "NULL"
     is_hot = F.expr(f"_hash IN ({hot_list})")
+    # The salt comes from the row's content, so a task that runs again salts its rows alike.
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     salt = F.when(is_hot, F.pmod(F.hash(*plain), F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

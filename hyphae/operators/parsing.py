@@ -11,6 +11,7 @@ from hyphae.functions.names import tidied, unaliased
 from hyphae.functions.values import plain_number
 from hyphae.operators.columns import evaluated_once
 from hyphae.schema import FEATURES, MEASUREMENTS
+from hyphae.session import fills_the_cores, shuffle_partitions
 
 # What a line is. An unreadable file is represented by its first line alone.
 HEADER = "header"
@@ -25,6 +26,7 @@ RECORD_KEY = ("file_id", "line_no")
 FILE_LAYOUT = ("file_id", "file_name", "encoding", "delimiter", "n_columns")
 
 LINES_PER_BLOCK = 1000
+LARGE_FILE_BYTES = 2**20
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -54,12 +56,28 @@ def parse_headers(deliveries: DataFrame) -> DataFrame:
     return laid_out.select(*FILE_LAYOUT, "places", "lines")
 
 
-def _blocks(headers: DataFrame) -> DataFrame:
-    """Cut files into blocks of lines and deal these out, so a huge file is parsed by many tasks."""
+def _blocks(deliveries: DataFrame) -> DataFrame:
+    """Each file's layout with each `block` of its lines, numbered from 0 in `block_no`."""
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-    cut = headers.select(*FILE_LAYOUT, "places", F.posexplode_outer(blocks).alias("no", "block"))
-    return cut.repartition("file_id", "no")
+    numbered = F.posexplode_outer(blocks).alias("block_no", "block")
+    return parse_headers(deliveries).select(*FILE_LAYOUT, "places", numbered)
+
+
+def _balanced_blocks(deliveries: DataFrame) -> DataFrame:
+    """`_blocks`, with those of large files dealt out so that many tasks share each such file.
+
+    Small files are parsed where they are read, unless the whole input is only a few splits.
+    """
+
+    def dealt_out(files: DataFrame) -> DataFrame:
+        n_tasks = shuffle_partitions(files.sparkSession)
+        return _blocks(files).repartition(n_tasks, "file_id", "block_no")
+
+    if not fills_the_cores(deliveries):
+        return dealt_out(deliveries)
+    is_large = F.octet_length("file_bytes") > LARGE_FILE_BYTES
+    return _blocks(deliveries.where(~is_large)).union(dealt_out(deliveries.where(is_large)))
 
 
 def parse_lines(deliveries: DataFrame) -> DataFrame:
@@ -70,9 +88,9 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     """
     delimiter, line_no, line = F.col("delimiter"), F.col("line_no"), F.col("line")
     lines = (
-        _blocks(parse_headers(deliveries))
+        _balanced_blocks(deliveries)
         .select("*", F.posexplode_outer("block").alias("offset", "line"))
-        .withColumn("line_no", F.col("no") * LINES_PER_BLOCK + F.col("offset") + 1)
+        .withColumn("line_no", F.col("block_no") * LINES_PER_BLOCK + F.col("offset") + 1)
         .where((line_no == 1) | (delimiter.isNotNull() & (line != "")))
     )
     kind = (

@@ -89,14 +89,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def fills_the_cores(scan: DataFrame) -> bool:
+    """Whether a scan has splits enough to keep more than half of the session's cores busy."""
+    return 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
     """A scan dealt out over all cores, ahead of costly work per row, if it has too few splits.
 
     The tables compress so well that millions of rows fit into one split. A large table has splits
     enough and is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if fills_the_cores(scan) else scan.repartition(cores, key)
 
 
 def run_together(*actions: Callable[[], object]) -> list:

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from hyphae.operators import parsing
 from hyphae.plans import ingestion
-from tests.support import by_key
+from hyphae.sources.deliveries import read_lines
+from tests.support import assert_same_rows, by_key, plan_of, rows_of
 
 # Made-up deliveries, some of them deliberately broken.
 DELIVERIES = {
@@ -55,6 +57,15 @@ def test_ingesting_nothing_fails_and_stages_nothing(spark, data_dir, out, inbox)
     assert not out.table("staging").exists()
 
 
+def test_shuffling_only_the_large_files_gives_the_same_lines(spark, odd_dir, monkeypatch):
+    expected = rows_of(read_lines(spark, odd_dir))
+    monkeypatch.setattr(parsing, "fills_the_cores", lambda scan: True)
+    monkeypatch.setattr(parsing, "LARGE_FILE_BYTES", 20_000)
+    lines = read_lines(spark, odd_dir)
+    assert "Union" in plan_of(lines)
+    assert_same_rows(lines, expected)
+
+
 def rewritten_files(workspace):
     files = Path(workspace.output("rewritten").latest_folder()).glob("*/part-*")
     return sorted(file.read_bytes() for file in files)

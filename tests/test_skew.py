@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hyphae.operators import graphs
-from hyphae.operators.joins import Lookup
+from hyphae.operators.joins import BROADCAST_SETTING, ColumnLookup, Lookup
 from hyphae.operators.ordering import SLICE, number_rows, ordered_scan, sliced
+from hyphae.session import scoped_settings
 from hyphae.sources.tables import small_frame
 from tests.support import assert_same_rows, by_key, plan_of
 
@@ -93,6 +94,15 @@ class TestLookup:
         assert lookup.join(rows, ["key"], "left_semi").count() == 7000
         assert lookup.join(rows, ["key"], "left_anti").count() == 1000
 
+    def test_only_the_column_with_many_values_is_shuffled(self, spark):
+        rows = spark.range(1000).selectExpr("id % 3 AS few", "id AS many")
+        facts = rows.unpivot([], ["few", "many"], "column_name", "key").distinct()
+        with scoped_settings(spark, {BROADCAST_SETTING: "1000"}):
+            lookup = ColumnLookup(facts.withColumn("twice", F.col("key") * 2))
+        joined = lookup.join(rows, {name: F.col(name) for name in rows.columns}, "key", "twice")
+        assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+        assert joined.where("few_twice = 2 * few AND many_twice = 2 * many").count() == 1000
+
 
 def test_origins_are_traced_through_a_hub_too_large_to_stride_over(spark):
     links = [("origin", f"in {no}") for no in range(90)]

@@ -1,6 +1,8 @@
 """Output tables, delimited data sets and the shared folder."""
 
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -96,9 +98,21 @@ def test_the_target_is_found_by_name_and_only_guessed_on_request():
         columns.find_target(["x", "y"])
 
 
-def test_checkpoints_and_default_outputs_go_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("*/rdd-*"))
-    kept = session.materialize(spark.range(3))
-    assert set(shared.glob("*/rdd-*")) - before and kept.count() == 3
-    assert Path(outputs.Workspace(spark).root).parent == shared
+class TestSharedFolder:
+    def test_checkpoints_and_default_outputs_go_there(self, spark):
+        shared = session.shared_folder(spark)
+        checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+        before = set(checkpoints.iterdir())
+        kept = session.materialize(spark.range(3))
+        assert set(checkpoints.iterdir()) - before and kept.count() == 3
+        assert checkpoints.is_relative_to(urlparse(shared).path)
+        assert outputs.Workspace(spark).root.startswith(f"{shared}/")
+
+    @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+    def test_a_cluster_has_to_name_it(self, master):
+        context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            session.shared_folder(Mock(sparkContext=context, conf={}))
+        named = Mock(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+        assert session.shared_folder(named) == "hdfs:///shared"
+        context.setCheckpointDir.assert_called_once_with("hdfs:///shared")
