@@ -30,9 +30,10 @@ def _finite(column: str) -> str:
 
 
 def _fit_means(rows: DataFrame, columns: Sequence[str]) -> list[float]:
-    """The means in single precision, where the order in which rows were added does not show."""
-    means = [f"float(zeroifnull(avg({_finite(name)})))" for name in columns]
-    return list(rows.selectExpr(*means).first()) if columns else []
+    """The means to seven digits, in which the order that rows were added in does not show."""
+    averages = [f"zeroifnull(avg({_finite(name)}))" for name in columns]
+    means = rows.selectExpr(*averages).first() if columns else ()
+    return [float(f"{mean:.7g}") for mean in means]
 
 
 def _fit_indexer(rows: DataFrame, levels: Mapping[str, str], n_rows: int) -> Transformer:

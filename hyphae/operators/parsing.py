@@ -11,7 +11,7 @@ from hyphae.functions.names import tidied, unaliased
 from hyphae.functions.values import plain_number
 from hyphae.operators.columns import evaluated_once
 from hyphae.schema import FEATURES, MEASUREMENTS
-from hyphae.session import fills_the_cores, shuffle_partitions
+from hyphae.session import cores, fills_the_cores
 
 # What a line is. An unreadable file is represented by its first line alone.
 HEADER = "header"
@@ -69,15 +69,12 @@ def _balanced_blocks(deliveries: DataFrame) -> DataFrame:
 
     Small files are parsed where they are read, unless the whole input is only a few splits.
     """
-
-    def dealt_out(files: DataFrame) -> DataFrame:
-        n_tasks = shuffle_partitions(files.sparkSession)
-        return _blocks(files).repartition(n_tasks, "file_id", "block_no")
-
+    block = ("file_id", "block_no")
     if not fills_the_cores(deliveries):
-        return dealt_out(deliveries)
+        return _blocks(deliveries).repartition(cores(deliveries.sparkSession), *block)
     is_large = F.octet_length("file_bytes") > LARGE_FILE_BYTES
-    return _blocks(deliveries.where(~is_large)).union(dealt_out(deliveries.where(is_large)))
+    dealt_out = _blocks(deliveries.where(is_large)).repartition(*block)
+    return _blocks(deliveries.where(~is_large)).union(dealt_out)
 
 
 def parse_lines(deliveries: DataFrame) -> DataFrame:

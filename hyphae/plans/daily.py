@@ -20,8 +20,6 @@ from hyphae.sources.outputs import Workspace
 
 log = logging.getLogger(__name__)
 
-_SIDES = ("train", "test")
-
 
 @dataclass
 class _DailyRun:
@@ -51,7 +49,8 @@ class _DailyRun:
 
     def load(self, run: Run) -> None:
         rows = split_exactly(self._read("cleaned"), RECORD_KEY, {"test": 0.2}, stratify="label")
-        run.log_metrics({f"n_{s}": self.workspace.save(s, side(rows, s)).count() for s in _SIDES})
+        train, test = self.workspace.save_all(train=side(rows, "train"), test=side(rows, "test"))
+        run.log_metrics({"n_train": train.count(), "n_test": test.count()})
 
     def train(self, run: Run) -> None:
         rows = self._read("train").drop("split")
@@ -116,7 +115,7 @@ def daily_training_run(
                 stage(run)
             succeeded.save_document(name, {"run_id": run.run_id})
 
-    advice = workspace.table("evaluation", format="json").read().first().recommendation
+    advice = workspace.table("evaluation").read().first().recommendation
     return workspace.table("predictions").read().withColumn("recommendation", F.lit(advice))
 
 

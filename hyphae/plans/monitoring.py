@@ -186,7 +186,8 @@ def record_daily_metrics(
     history = Workspace(spark, output_dir).table("metrics_history")
     if history.exists():
         recorded = materialize(recorded)
-        other_days = history.read().join(recorded.select("day").distinct(), "day", "left_anti")
+        earlier = history.read().where(~F.col("day").eqNullSafe(day))
+        other_days = earlier.join(recorded.select("day").distinct(), "day", "left_anti")
         recorded = recorded.unionByName(other_days)
     return history.replace(recorded).read().drop("recorded_at")
 

@@ -56,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a local one, whose tasks are threads that share this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -91,7 +96,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def fills_the_cores(scan: DataFrame) -> bool:
     """Whether a scan has splits enough to keep more than half of the session's cores busy."""
-    return 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+    return 2 * scan.rdd.getNumPartitions() > cores(scan.sparkSession)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -100,8 +105,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     The tables compress so well that millions of rows fit into one split. A large table has splits
     enough and is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if fills_the_cores(scan) else scan.repartition(cores, key)
+    return scan if fills_the_cores(scan) else scan.repartition(cores(scan.sparkSession), key)
 
 
 def run_together(*actions: Callable[[], object]) -> list:

@@ -102,5 +102,5 @@ def test_records_are_promoted_or_quarantined_once(spark, data_dir, out, inbox):
         "unlabelled.csv": ["missing_columns"],
         "pipes.csv": ["no_known_delimiter"],
     }
-    report = by_key(out.table("rule_report", format="csv").read(), "rule")
+    report = by_key(out.table("rule_report").read(), "rule")
     assert (report["class_set"]["n_violations"], report["too_long"]["n_violations"]) == (1, 0)

@@ -1,6 +1,5 @@
 """The jobs of many stages: what they record, and how they fail and resume."""
 
-import math
 import statistics
 from collections import Counter
 from itertools import pairwise
@@ -56,6 +55,14 @@ def test_the_daily_run_resumes_at_the_stage_that_failed(spark, odd_dir, out):
     assert chances.items() <= {(r.file_id, r.line_no): r.proba_1 for r in rescored}.items()
 
 
+def test_the_daily_run_warns_of_a_small_training_set(spark, data_dir, tmp_path, caplog):
+    inbox = tmp_path / "few.csv"
+    inbox.write_text("class;stem-width\n" + "p;9\ne;1\n" * 5)
+    scored = daily_training_run(spark, data_dir, inbox=str(inbox), trees=TWO_TREES)
+    assert "training on 8 rows" in caplog.text
+    assert [row.recommendation for row in scored.collect()] == ["Deploy"] * 10
+
+
 def test_the_analysts_run_takes_the_first_source_there_is_and_writes_its_reports(
     spark, data_dir, out, tmp_path
 ):
@@ -128,7 +135,7 @@ def test_retraining_follows_its_policy_and_promotes_only_better_models(spark, sa
     for day in attempts:
         assert day.n_drifted or day.accuracy < day.expected_accuracy - policy.accuracy_drop
         assert day.promoted == (day.challenger_accuracy > day.incumbent_accuracy)
-        n_known = math.fsum(earlier.n_judged for earlier in days if earlier.day <= day.day)
+        n_known = sum(earlier.n_judged for earlier in days if earlier.day <= day.day)
         assert 12_000 < day.n_train + day.n_holdout <= 12_000 + n_known
         assert day.challenger_accuracy >= 0.90
     promoted = [None, *(day.model_version for day in attempts if day.promoted)]
