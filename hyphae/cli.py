@@ -59,7 +59,13 @@ def _how_to_read(parameter: inspect.Parameter) -> dict:
 def _add_job(commands, name: str, job: Callable, session: argparse.ArgumentParser) -> None:
     description = inspect.getdoc(job)
     summary = description.partition("\n")[0].replace("%", "%%")
-    command = commands.add_parser(name, help=summary, description=description, parents=[session])
+    command = commands.add_parser(
+        name,
+        help=summary,
+        description=description,
+        parents=[session],
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         is_required = parameter.default is inspect.Parameter.empty
         command.add_argument(
