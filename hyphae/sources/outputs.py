@@ -158,7 +158,9 @@ class Table(Output):
         if not held.inputFiles():
             return rows
         for name in self.partition_by:
-            held = held.where(F.col(name).between(*rows.agg(F.min(name), F.max(name)).first()))
+            # One value per folder that the rows would be written to, such as a few days.
+            touched = [value for (value,) in rows.select(name).distinct().collect()]
+            held = held.where(F.col(name).isin(touched))
         return rows.join(held, [*on, *self.partition_by], "left_anti").select(*rows.columns)
 
     def create_if_absent(self) -> "Table":

@@ -2,5 +2,5 @@
 
 Each job catches up on the files that have arrived in its input folder, brings its tables in
 `output_dir` up to date and returns the result so far. Run again with the same `output_dir`, it goes
-on where it stopped. With `every`, such as "1 minute", it keeps running instead.
+on where it stopped. With `every`, such as "1 hour", it keeps running instead.
 """

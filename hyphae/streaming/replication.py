@@ -23,7 +23,7 @@ def stream_exactly_once_copy(
     """Append every logged prediction to `analytics_log` once, however late or often it comes.
 
     The table itself is the memory of what has been copied, so even a lost checkpoint repeats
-    nothing. Copies share their day, and a batch is only compared with the days it spans.
+    nothing. Copies share their day, and a batch is only compared with the days it touches.
     """
     workspace = Workspace(spark, output_dir)
     feed = stream_table(spark, data_dir, "prediction_logs").withColumn("day", utc_day("created_at"))
@@ -31,7 +31,7 @@ def stream_exactly_once_copy(
     analytics.create_if_absent()
 
     def handle(rows: DataFrame, batch: str) -> None:
-        analytics.append(analytics.missing(drop_copies(rows, ["id"]), ["id"]), batch)
+        analytics.append(analytics.missing(drop_copies(rows, ["id", "day"]), ["id"]), batch)
 
     await_streams(start_stream(feed, workspace, "analytics_log", handle, every, stateful=False))
     return analytics.read()

@@ -1,5 +1,6 @@
 """Output tables, delimited data sets and the shared folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -13,7 +14,7 @@ from hyphae.operators import columns
 from hyphae.sources import delimited, outputs
 from hyphae.sources.tables import small_frame
 from tests.odd_tables import ODD_TEXT
-from tests.support import assert_same_rows, moment, rows_of
+from tests.support import assert_same_rows, moment, plan_of, rows_of
 
 
 def ids(rows):
@@ -38,6 +39,14 @@ class TestTable:
         assert ids(table.replace(before.where("id > 1")).read()) == [2, 3]
         assert ids(before) == [0, 1, 2, 3]
 
+    def test_new_rows_are_compared_only_with_the_partitions_they_touch(self, spark, out):
+        rows = spark.range(50).selectExpr("id", "int(id % 5) AS part")
+        table = out.table("t", partition_by=["part"]).append(rows.where("id < 40"))
+        missing = table.missing(rows.where("part % 4 = 0"), ["id"])
+        assert ids(missing) == [40, 44, 45, 49]
+        assert re.search(r"PartitionFilters: .*IN \((0,4|4,0)\)", plan_of(missing))
+        assert ids(table.missing(rows.limit(0), ["id"])) == []
+
     def test_a_failed_write_leaves_the_table_as_it_was(self, spark, out):
         table = out.table("t").replace(spark.range(2))
         with pytest.raises(PySparkException):
