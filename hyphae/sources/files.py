@@ -50,6 +50,13 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return bool(system.globStatus(pattern))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, source = _resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(source, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; it is an error if the file is there already."""
     system, target = _resolve(spark, path)
