@@ -1,11 +1,13 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, trained in numpy.
 
-A word's vector is the sum of two hashed embeddings, one of the word and one of its first letters,
-so that inflections share evidence. Filters of several widths slide over the whole text, each keeps
+A word's vector is the sum of the hashed embeddings of the word and of its first few letters, so
+that inflections share evidence. Filters of several widths slide over the whole text, each keeps
 its strongest response, and a logistic unit weighs the responses.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hyphae.llm.arrays import offsets_of, owners_of, ranges, run_starts, take_lists
-from hyphae.llm.words import Words, hash_words, plain_words
+from hyphae.llm.words import Words, hash_words, odd_constants, plain_words
 
 _BUCKET_BITS = 32
 
@@ -25,20 +27,23 @@ class CnnSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    stem_letters: int = 4
+    stem_letters: tuple[int, ...] = (3, 5)
     min_texts: int = 2
-    steps: int = 400
+    z: float = 3.0
+    steps: int = 250
     texts_per_step: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.05
     embedding_rate: float = 0.05
     seed: int = 42
 
 
-def _buckets_of(words: Words, stem_letters: int) -> np.ndarray:
-    """The buckets of each word of the vocabulary and of its stem, as two rows."""
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, stem_letters).dictionary_encode()
-    of_stems = hash_words(stems.dictionary)[1][stems.indices.to_numpy()]
-    return np.stack([hash_words(words.vocabulary)[0], of_stems]) >> np.uint64(64 - _BUCKET_BITS)
+def _buckets_of(words: Words, stem_letters: tuple[int, ...]) -> np.ndarray:
+    """The bucket of each word of the vocabulary, then a row of buckets for each length of stem."""
+    hashes = [hash_words(words.vocabulary)[0]]
+    for letters, multiplier in zip(stem_letters, odd_constants(len(stem_letters), "stems")):
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, letters).dictionary_encode()
+        hashes.append((hash_words(stems.dictionary)[0] * multiplier)[stems.indices.to_numpy()])
+    return np.stack(hashes) >> np.uint64(64 - _BUCKET_BITS)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -70,7 +75,7 @@ class TextCnn:
         return self.decide(strongest.T)[1]
 
     def columns_of(self, words: Words) -> np.ndarray:
-        """The two columns of `embeddings` that make up each word of the vocabulary."""
+        """The columns of `embeddings` that make up each word of the vocabulary."""
         buckets = _buckets_of(words, self.settings.stem_letters)
         columns = np.searchsorted(self.buckets, buckets)
         is_known = np.append(self.buckets, np.uint64(0))[columns] == buckets
@@ -78,7 +83,7 @@ class TextCnn:
 
     def embed(self, columns: np.ndarray) -> np.ndarray:
         """The vectors of words, side by side."""
-        return self.embeddings.take(columns[0], axis=1) + self.embeddings.take(columns[1], axis=1)
+        return sum(self.embeddings.take(part, axis=1) for part in columns)
 
     def patches(self, vectors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """What the filters see at each position, each text's range of them, and each word's place.
@@ -101,101 +106,111 @@ class TextCnn:
 
 
 def train_cnn(
-    texts: pa.Array, labels: np.ndarray, settings: CnnSettings = CnnSettings()
+    texts: pa.Array,
+    labels: np.ndarray,
+    settings: CnnSettings = CnnSettings(),
+    label_counts: Sequence[int] | None = None,
 ) -> TextCnn:
-    """Fit a network by backpropagation; without both labels it scores every text alike."""
-    random = np.random.default_rng(settings.seed)
-    words = plain_words(texts)
-    model = _initial_model(words, labels, settings, random)
-    if 0 < labels.sum() < len(labels):
-        trainer = _Trainer(model, words)
-        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    """Fit a network by backpropagation; without both labels it scores every text alike.
+
+    Steps draw both labels equally often. Afterwards the scores are shifted to the odds of
+    `label_counts`, the sizes of the labels in the population, by default those among the texts.
+    """
+    trainer = _Trainer(plain_words(texts), labels, settings)
+    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    if all(map(len, classes)):
         for _ in range(settings.steps):
-            chosen = [random.choice(rows, settings.texts_per_step // 2) for rows in classes]
-            trainer.step(np.concatenate(chosen), labels)
-    else:
-        model.output_bias += np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-    return model
+            drawn = [trainer.random.choice(rows, settings.texts_per_step // 2) for rows in classes]
+            trainer.step(np.concatenate(drawn))
+    n_negative, n_positive = label_counts or map(len, classes)
+    trainer.model.output_bias += np.log((n_positive + 0.5) / (n_negative + 1))
+    return trainer.model
 
 
-def _initial_model(
-    words: Words, labels: np.ndarray, settings: CnnSettings, random: np.random.Generator
-) -> TextCnn:
-    """Random weights, but for one dimension that starts at each bucket's evidence for label 1.
-
-    Max pooling passes gradients to a few words of a text only. From a purely random start those
-    are hardly ever the telling ones, and the network memorises rare words instead.
-    """
-    buckets, numbers = np.unique(_buckets_of(words, settings.stem_letters), return_inverse=True)
-    n_texts, n_positive = np.zeros((2, len(buckets)))
-    for of_word in numbers.reshape(2, -1):
-        uses = np.sort(of_word[words.codes] * len(labels) + owners_of(words.offsets))
-        bucket, text = np.divmod(uses[run_starts(uses)], len(labels))
-        n_texts += np.bincount(bucket, minlength=len(buckets))
-        n_positive += np.bincount(bucket, labels[text], len(buckets))
-    common = n_texts >= settings.min_texts
-
-    embeddings = np.zeros((settings.dimensions, common.sum() + 1), np.float32)
-    embeddings[1:, :-1] = random.normal(0, 0.01, (settings.dimensions - 1, common.sum()))
-    base_rate = (labels.sum() + 1) / (len(labels) + 2)
-    embeddings[0, :-1] = _evidence(n_positive[common], n_texts[common], base_rate)
-
-    filters = random.normal(0, 0.3, _filter_shapes(settings).shape) * _filter_shapes(settings)
-    filters[:, 0] = np.abs(filters[:, 0])
-    filter_bias, output = np.zeros((2, len(filters)), np.float32)
-    weights = (filters.astype(np.float32), filter_bias, output, np.zeros(1, np.float32))
-    return TextCnn(settings, buckets[common], embeddings, *weights)
-
-
-def _evidence(n_positive: np.ndarray, n: np.ndarray, base_rate: float, z: float = 3) -> np.ndarray:
+def _evidence(n_positive: np.ndarray, n: np.ndarray, base_rate: float, z: float) -> np.ndarray:
     """From 0 to 1: how far Wilson's lower bound of the share of label 1 exceeds the base rate."""
-    spread = z * np.sqrt(n_positive * (n - n_positive) / n + z * z / 4)
+    spread = z * np.sqrt(np.maximum(n_positive * (n - n_positive), 0) / (n + 1e-9) + z * z / 4)
     at_least = (n_positive + z * z / 2 - spread) / (n + z * z)
     return np.maximum(at_least - base_rate, 0) / (1 - base_rate)
 
 
-def _filter_shapes(settings: CnnSettings) -> np.ndarray:
-    """Which weights of each filter lie within its width."""
-    widths = np.repeat(settings.widths, settings.filters_per_width)
-    shifts = np.repeat(np.arange(max(settings.widths)), settings.dimensions)
-    return shifts < widths[:, None]
-
-
 class _Trainer:
-    """Adam on the dense weights; plain descent on the embeddings, so rare words move little."""
+    """Adam on the dense weights; plain descent on the embeddings, so rare words move little.
 
-    def __init__(self, model: TextCnn, words: Words):
-        self.model, self.words = model, words
-        self.columns = model.columns_of(words)
-        self.weights = (model.filters, model.filter_bias, model.output, model.output_bias)
-        self.moments = [np.zeros((2, *weights.shape)) for weights in self.weights]
+    Max pooling passes gradients to a few words of a text only. From a random start those are
+    hardly ever the telling ones, and the network memorises rare words instead. So one dimension of
+    the embeddings starts at each bucket's evidence for label 1. A training text sees that evidence
+    without its own share in it, as a new text will.
+    """
+
+    def __init__(self, words: Words, labels: np.ndarray, settings: CnnSettings):
+        self.words, self.labels, self.settings = words, labels, settings
+        self.random = np.random.default_rng(settings.seed)
+        buckets, n_texts, n_positive = self._count_buckets()
+        base_rate = (labels.sum() + 1) / (len(labels) + 2)
+        evidence, *without_one = (
+            np.append(_evidence(n_positive - ones, n_texts - left_out, base_rate, settings.z), 0)
+            for left_out, ones in ((0, 0), (1, 0), (1, 1))
+        )
+        self.own_share = evidence - without_one
+
+        embeddings = self.random.normal(0, 0.01, (settings.dimensions, len(evidence)))
+        embeddings[0], embeddings[:, -1] = evidence, 0
+        widths = np.repeat(settings.widths, settings.filters_per_width)
+        self.in_width = np.repeat(np.arange(widths.max()), settings.dimensions) < widths[:, None]
+        filters = self.random.normal(0, 0.3, self.in_width.shape) * self.in_width
+        filters[:, 0] = np.abs(filters[:, 0])
+        dense = (filters, np.zeros(len(filters)), np.zeros(len(filters)), np.zeros(1))
+        self.weights = [weights.astype(np.float32) for weights in dense]
+        self.model = TextCnn(settings, buckets, embeddings.astype(np.float32), *self.weights)
+        self.moments = [np.zeros((2, *weights.shape)) for weights in dense]
         self.n_steps = 0
 
-    def step(self, chosen: np.ndarray, labels: np.ndarray) -> None:
-        model, settings = self.model, self.model.settings
+    def _count_buckets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The buckets that enough texts use, with how many do and how many of those have label 1."""
+        words, labels = self.words, self.labels
+        of_words = _buckets_of(words, self.settings.stem_letters)
+        buckets, numbers = np.unique(of_words, return_inverse=True)
+        n_texts, n_positive = np.zeros((2, len(buckets)))
+        for of_word in numbers.reshape(of_words.shape):
+            uses = np.sort(of_word[words.codes] * len(labels) + owners_of(words.offsets))
+            bucket, text = np.divmod(uses[run_starts(uses)], len(labels))
+            n_texts += np.bincount(bucket, minlength=len(buckets))
+            n_positive += np.bincount(bucket, labels[text], len(buckets))
+        common = n_texts >= self.settings.min_texts
+        return buckets[common], n_texts[common], n_positive[common]
+
+    def step(self, chosen: np.ndarray) -> None:
+        """Learn from the texts of these numbers."""
+        model, labels, widest = self.model, self.labels[chosen], max(self.settings.widths)
         codes, offsets = take_lists(self.words.codes, self.words.offsets, chosen)
         columns = self.columns[:, codes]
-        patches, bounds, places = model.patches(model.embed(columns), offsets)
+        vectors = model.embed(columns)
+        vectors[0] -= self.own_share[np.repeat(labels, np.diff(offsets)), columns].sum(axis=0)
+        patches, bounds, places = model.patches(vectors, offsets)
         responses = model.filters @ patches
         best = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)])
         hidden, chances = model.decide(responses[np.arange(len(responses)), best])
 
-        by_logit = (chances - labels[chosen]) / len(chosen)
+        by_logit = (chances - labels) / len(chosen)
         by_response = by_logit[:, None] * model.output * (hidden > 0)
-        by_filter = np.einsum("tf,ptf->fp", by_response, patches[:, best])
+        by_filter = np.einsum("tf,ptf->fp", by_response, patches[:, best]) * self.in_width
 
-        at_position = np.full((2, bounds[-1] + max(settings.widths)), len(model.buckets))
+        at_position = np.full((len(columns), bounds[-1] + widest), len(model.buckets))
         at_position[:, places] = columns
-        for shift, weights in enumerate(np.split(model.filters, max(settings.widths), axis=1)):
-            change = -settings.embedding_rate * by_response[:, :, None] * weights
+        for shift, weights in enumerate(np.split(model.filters, widest, axis=1)):
+            change = -self.settings.embedding_rate * by_response[:, :, None] * weights
             np.add.at(model.embeddings.T, at_position[:, best + shift], change)
         model.embeddings[:, -1] = 0
-        by_filter *= _filter_shapes(settings)
         self._adam((by_filter, by_response.sum(axis=0), by_logit @ hidden, by_logit.sum()))
 
+    @cached_property
+    def columns(self) -> np.ndarray:
+        return self.model.columns_of(self.words)
+
     def _adam(self, gradients: tuple[np.ndarray, ...]) -> None:
+        rate = self.settings.learning_rate * (1 - self.n_steps / self.settings.steps)
         self.n_steps += 1
-        rate = self.model.settings.learning_rate
         rate *= np.sqrt(1 - 0.999**self.n_steps) / (1 - 0.9**self.n_steps)
         for weights, (mean, square), gradient in zip(self.weights, self.moments, gradients):
             mean += 0.1 * (gradient - mean)

@@ -18,6 +18,8 @@ from hyphae.session import materialize
 
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 100
+# A text that would leave no room for this many of its size calibrates instead of training.
+_FEWEST_TEXTS = 8
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,17 @@ def fit_toxicity(
     by_id = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts = docs.select("doc_id", "lang", or_empty("text").alias("text"))
     # Drawn by text, so that copies fall on the same side.
-    labelled = Lookup(by_id).join(texts, ["doc_id"]).withColumn("draw", F.xxhash64("text"))
+    described = {"draw": F.xxhash64("text"), "n_bytes": F.octet_length("text")}
+    labelled = Lookup(by_id).join(texts, ["doc_id"]).withColumns(described)
 
-    in_sample = _in_sample(labelled, settings)
+    sizes = materialize(labelled.select("toxic", "draw", "n_bytes"))
+    in_sample = _in_sample(sizes, settings)
     sample = labelled.where(in_sample).select("draw", "toxic", "text").distinct().toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    network = train_cnn(texts, toxic, settings.network)
+    label_counts = sizes.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
+    network = train_cnn(
+        sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings.network, label_counts
+    )
 
     unseen = labelled.where(~in_sample).select("lang", "toxic", _score(network).alias("score"))
     return ToxicityModel(network, Lookup(calibrate(unseen, settings.min_calibration_rows)))
@@ -91,15 +97,13 @@ def _score(network: TextCnn) -> Column:
     return text_function(lambda texts: pa.array(network.score(texts)), F.col("text"), "double")
 
 
-def _in_sample(labelled: DataFrame, settings: ToxicitySettings) -> Column:
+def _in_sample(sizes: DataFrame, settings: ToxicitySettings) -> Column:
     """Whether a text is among the lowest draws of its label that fit the bounds."""
-    n_bytes = F.octet_length("text")
     in_fold = F.pmod("draw", F.lit(settings.calibration_folds)) == 0
-    eligible = ~in_fold & (n_bytes <= settings.sample_bytes // 8)
-    sizes = materialize(labelled.where(eligible).select("toxic", "draw", n_bytes.alias("n_bytes")))
+    eligible = ~in_fold & (F.col("n_bytes") <= settings.sample_bytes // _FEWEST_TEXTS)
     drawn = F.lit(False)
     for label in (0, 1):
-        of_label = sizes.where(F.col("toxic") == label).distinct()
+        of_label = sizes.where(eligible & (F.col("toxic") == label)).distinct()
         lowest = of_label.orderBy("draw").limit(settings.sample_rows).toArrow()
         fitting = lowest["draw"].to_numpy()[np.cumsum(lowest["n_bytes"]) <= settings.sample_bytes]
         if len(fitting):
