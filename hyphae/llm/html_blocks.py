@@ -71,6 +71,8 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Names such as "has-sidebar" or "tag-social" describe a page, not the element that carries them.
 _DESCRIBES_PAGE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert numbers of thousands of digits; eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -106,7 +108,7 @@ class _Flattener:
 
     def text(self, raw: str) -> None:
         if not (place := self._open[-1][1]) & HIDDEN:
-            self._pieces.append((unescape(raw), place))
+            self._pieces.append((unescape(_LONG_REFERENCE.sub(r"&#\1", raw)), place))
 
     def start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS

@@ -5,6 +5,7 @@ Common layouts are filled with blocks of nonsense words; the classifier sees onl
 
 import random
 import re
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from hyphae.sources.tables import small_frame
 PAGES_PER_LAYOUT = 16
 
 # In a layout, {other:3-9} is 3 to 9 words of boilerplate and {main:3-9} as many of main text;
-# {links} is a list of links and {body} a few blocks of an article.
+# {links} is a list of links, {bar} a line of them and {body} a few blocks of an article.
 _LAYOUTS = (
     """<header><h1>{other:1-4}</h1><p>{other:3-14}</p></header><nav>{links}</nav>
     <div class="advert">{other:3-30}</div><article><h1>{main:1-14}</h1>{body}</article>
@@ -29,12 +30,13 @@ _LAYOUTS = (
     <div><h3>{other:1-3}</h3><p>{other:5-60}</p></div><div>{other:3-25}</div>""",
     """<div>{links}</div><main><h1>{main:1-12}</h1>{body}<aside><p>{other:5-50}</p></aside>{body}
     {links}</main><section><h2>{other:1-4}</h2><div>{other:5-80}</div></section>""",
-    """<div>{other:1-4}</div>{links}<h1>{main:2-12}</h1><p>{main:25-120}</p>{body}
-    <p>{main:25-120}</p>{links}<div>{other:3-12}</div>""",
+    """<div>{other:1-4}</div><div>{bar}</div><h1>{main:2-12}</h1><p>{main:25-120}</p>{body}
+    <p>{main:25-120}</p>{links}<p>{bar}</p><div>{other:3-12}</div>""",
     """<table><tr><td>{links}<td><h2>{main:2-12}</h2><div>{main:25-150}</div>
     <div>{main:25-150}</div><td>{links}<div>{other:2-10}</div>{links}</table><p>{other:3-10}</p>""",
     """<header><h1>{other:1-4}</h1></header><nav>{links}</nav><div><h1>{main:2-12}</h1>{body}</div>
     <div class="sidebar"><p>{other:10-80}</p></div><footer><p>{other:3-40}</p></footer>""",
+    "<div>{bar}</div><h1>{main:1-12}</h1>{body}{links}",
     "{body}",
 )
 _BODY_BLOCKS = (
@@ -58,9 +60,12 @@ def example_page(layout: str, draw: random.Random) -> dict[str, str]:
         kind, fewest, most = slot.groups()
         if kind == "links":
             return f"<ul>{_SLOT.sub(fill, _LINK * draw.randint(2, 6))}</ul>"
+        if kind == "bar":
+            return _SLOT.sub(fill, " | ".join(['<a href="/">{other:1-1}</a>'] * draw.randint(2, 7)))
         if kind == "body":
             return _SLOT.sub(fill, "".join(draw.choices(_BODY_BLOCKS, k=draw.randint(1, 6))))
-        words = [f"w{draw.getrandbits(24):x}" for _ in range(draw.randint(int(fewest), int(most)))]
+        lengths = draw.choices(range(3, 10), k=draw.randint(int(fewest), int(most)))
+        words = ["".join(draw.choices(string.ascii_lowercase, k=length)) for length in lengths]
         if kind != "other":
             main_blocks.append(" ".join(words))
         if kind == "linked":

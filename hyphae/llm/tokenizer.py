@@ -121,7 +121,8 @@ class BpeTokenizer:
         parted = pc.replace_substring_regex(spaced.filter(is_mixed), _WORD_PATTERN, r"\0 ")
         spaced = pc.replace_with_mask(spaced, is_mixed, parted)
 
-        is_other = pc.match_substring_regex(chunks, _NOT_PLAIN_LATIN)
+        not_plain = "|".join([_NOT_PLAIN_LATIN, *map(re.escape, self._specials)])
+        is_other = pc.match_substring_regex(chunks, not_plain)
         others = [" ".join(self._cut(chunk)) for chunk in chunks.filter(is_other).to_pylist()]
         spaced = pc.replace_with_mask(spaced, is_other, pa.array(others, spaced.type))
         return written.replaced(split_at_spaces(spaced))
