@@ -1,6 +1,6 @@
 """Strict JSON reading on top of Spark's variant type, which keeps each value's own JSON type."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hyphae.functions.values import as_column
@@ -17,9 +17,8 @@ def parse_document(text: Column | str) -> Column:
 
     Spark stops reading after the first value and would accept `{} junk`. So the text is parsed as
     the first element of a pair whose second is its own hash: only if exactly one value came before
-    is the hash found in its place. A repeated key is legal JSON, and its last value counts.
+    is the hash found in its place. Repeated keys need a session that `prepare` has seen.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from hyphae.functions.values import add_up
-from hyphae.session import materialize, shuffle_partitions
+from hyphae.session import materialize, number_setting, shuffle_partitions
 
 BROADCAST_SETTING = "spark.hyphae.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -28,8 +28,8 @@ def _cell_bytes(field: StructField) -> Column:
 
 def _is_too_large(facts: DataFrame) -> Column:
     """An aggregate: whether the rows take more room than may be broadcast."""
-    limit = facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return F.zeroifnull(F.sum(add_up(map(_cell_bytes, facts.schema)))) > int(limit)
+    limit = number_setting(facts.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
+    return F.zeroifnull(F.sum(add_up(map(_cell_bytes, facts.schema)))) > limit
 
 
 def _hot_hashes(rows: DataFrame, key: Iterable[Column]) -> list[int]:
@@ -65,8 +65,8 @@ class ColumnLookup:
     """
 
     def __init__(self, facts: DataFrame):
-        self._facts = materialize(facts)
-        measured = self._facts.groupBy("column_name").agg(_is_too_large(facts))
+        self.facts = materialize(facts)
+        measured = self.facts.groupBy("column_name").agg(_is_too_large(facts))
         self._is_large = dict(measured.collect())
 
     def join(
@@ -84,7 +84,7 @@ class ColumnLookup:
         """
         joined = rows
         for column, probe in probes.items():
-            facts = self._facts.where(F.col("column_name") == column).drop("column_name")
+            facts = self.facts.where(F.col("column_name") == column).drop("column_name")
             hot = _hot_hashes(rows, [probe]) if self._is_large.get(column) else None
             condition = accept(column) if accept else None
             joined = _join(joined, facts, {key: probe}, "left", hot, condition)

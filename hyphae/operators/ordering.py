@@ -11,18 +11,34 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hyphae.session import materialize
+from hyphae.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
+_SAMPLES_PER_SLICE = 30
 _NONE: Mapping[str, Column] = MappingProxyType({})
 
 
 def sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the ranges that the rows fall into when sorted by group and order.
 
-    The ranges come from a sample. A plan that uses the result twice must materialize it first.
+    The rows are computed once, and the bounds of the ranges are fixed from a sample of them. A row
+    then finds its slice by binary search where it lies, without moving.
     """
-    return rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
+    rows, key = materialize(rows), F.struct(*group, *order)
+    n_bits = shuffle_partitions(rows.sparkSession).bit_length()
+    share = min(1.0, _SAMPLES_PER_SLICE * 2**n_bits / max(rows.count(), 1))
+    sample = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(0), F.lit(2**n_bits - 1)),
+        lambda no: F.get("keys", (no / 2**n_bits * F.size("keys")).cast("int")),
+    )
+    lower_bounds = materialize(sample.select(evenly_spaced)).scalar()
+
+    numbered = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(n_bits)):
+        is_beyond = key >= lower_bounds[F.col(SLICE) + 2**bit]
+        numbered = numbered.withColumn(SLICE, F.col(SLICE) + F.when(is_beyond, 2**bit).otherwise(0))
+    return numbered
 
 
 def ordered_scan(
@@ -47,7 +63,7 @@ def ordered_scan(
     group = list(group) or ["_all"]
     values = {**running, **totals, **previous, **following}
     staged = rows.withColumns({"_all": F.lit(0), **{f"_v_{n}": v for n, v in values.items()}})
-    staged = materialize(sliced(staged, group, order))
+    staged = sliced(staged, group, order)
 
     def value(name: str) -> Column:
         return F.col(f"_v_{name}")

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.draws import SEED, draw, uniform
 from hyphae.operators.columns import count_values, stack_values
+from hyphae.session import number_setting
 
 THREE_WAY = {"test": 0.2, "validation": 0.1}
 
-MAX_STRATA = 64
+# Every stratum becomes a few conditions of the query plan, so their number is limited.
+STRATA_SETTING = "spark.hyphae.maxStrata"
+DEFAULT_STRATA = 64
 _BITS_PER_PASS = 8
 _LISTED_DRAWS = 20_000
 
@@ -124,13 +127,14 @@ class _End:
 
 def _first_histograms(draws: DataFrame) -> dict[object, Counter]:
     """Per stratum, how many tickets begin with each value of their top bits."""
-    most = MAX_STRATA * 2**_BITS_PER_PASS
+    limit = number_setting(draws.sparkSession, STRATA_SETTING, DEFAULT_STRATA)
+    most = limit * 2**_BITS_PER_PASS
     buckets = draws.groupBy("stratum", F.shiftright("ticket", 64 - _BITS_PER_PASS)).count()
     histograms: dict[object, Counter] = {}
     for stratum, prefix, count in buckets.take(most + 1):
         histograms.setdefault(stratum, Counter())[prefix] = count
-    if len(histograms) > MAX_STRATA:
-        raise ValueError(f"cannot stratify by more than {MAX_STRATA} classes")
+    if len(histograms) > limit:
+        raise ValueError(f"cannot stratify by more than {limit} classes; raise {STRATA_SETTING}")
     return histograms
 
 

@@ -9,7 +9,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# What results depend on. A repeated key is legal JSON, and its last value counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +39,18 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere the `REQUIRED_SETTINGS`; jobs do this first."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def number_setting(spark: SparkSession, name: str, default: int) -> int:
+    """A whole number among the session's settings."""
+    return int(spark.conf.get(name, str(default)))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block and put the earlier ones back after it."""

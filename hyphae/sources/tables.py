@@ -1,6 +1,7 @@
 """The input tables, as batches or streams, and small frames built from Python values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hyphae.schema import TABLE_SCHEMAS
+from hyphae.session import prepare
 from hyphae.sources import files
 
 BATCH_BYTES_SETTING = "spark.hyphae.streamBatchBytes"
@@ -21,7 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return prepare(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_batch_bytes(spark: SparkSession) -> str:
@@ -40,7 +42,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    return stream_parquet(prepare(spark), table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def as_struct(schema: str | StructType) -> StructType:
@@ -54,3 +56,8 @@ def small_frame(
     """A few records, such as fitted statistics, as a frame that needs no Python worker to read."""
     fields = as_struct(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+
+
+def day_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """A few dates as a frame with the column `day`."""
+    return small_frame(spark, [{"day": day} for day in days], "day date")
