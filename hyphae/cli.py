@@ -6,10 +6,10 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import UTC, date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -17,23 +17,31 @@ from pyspark.sql import DataFrame
 from hyphae import plans, streaming
 from hyphae.config import overridden
 from hyphae.session import build_session
-from hyphae.sources.outputs import Output
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` that take a session and a data folder."""
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """The public functions of these modules that take a session and a data folder."""
     found = {}
-    for package in (plans, streaming):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(listed.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_public = function.__module__ == listed.name and not name.startswith("_")
-                leading = list(inspect.signature(function).parameters)[:2]
-                if is_public and leading == ["spark", "data_dir"]:
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            leading = list(inspect.signature(function).parameters)[:2]
+            if is_public and leading == ["spark", "data_dir"]:
+                found[name] = function
     return found
 
 
+def jobs() -> Jobs:
+    """The jobs of `plans` and `streaming`."""
+    return jobs_in(
+        importlib.import_module(listed.name)
+        for package in (plans, streaming)
+        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+
+
 def _moment(text: str) -> datetime:
     """An ISO timestamp; one without a zone is in UTC."""
     parsed = datetime.fromisoformat(text)
@@ -79,36 +87,31 @@ def _add_job(commands, name: str, job: Callable, session: argparse.ArgumentParse
     command.add_argument("--show", type=int, default=20, help="otherwise, print this many rows")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    """The parser of a subcommand for each of the offered jobs, by default `jobs`."""
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
 
     parser = argparse.ArgumentParser("hyphae")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    summary = "Print the folders that hold an output's current content."
-    commands.add_parser("locate", help=summary, parents=[session]).add_argument("path")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         _add_job(commands, name, job, session)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run the subcommand that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hyphae").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     spark = build_session(options.pop("master"), settings)
     command = options.pop("command")
-    if command == "locate":
-        print(*Output(spark, options["path"].rstrip("/")).folders(), sep="\n")
-        return
-
     result_path = options.pop("result")
     n_shown = options.pop("show")
-    result = jobs()[command](spark, **options)
+    result = offered[command](spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:

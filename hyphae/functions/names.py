@@ -1,5 +1,6 @@
 """Tidying column names, whether they are data (a file's header) or part of a schema."""
 
+import hashlib
 import re
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ ALIASES = {"does_bruise_bleed": "does_bruise_or_bleed"}
 # Names under which a file may hold the target, most specific first.
 TARGET_NAMES = ("class_encoded", "class", "edible", "target")
 
+_DIGEST_DIGITS = 10
+
 
 def underscored(name: Column) -> Column:
     """The name trimmed, with underscores for hyphens and its case kept."""
@@ -41,3 +44,17 @@ def tidy_name(name: str) -> str:
 def word_name(name: str) -> str:
     """`worded` for a name in a schema."""
     return re.sub(r"\W+", "_", name).strip("_")
+
+
+def storable(name: Column) -> Column:
+    """A feature's name as a column's. A digest tells apart names that differ in case or signs."""
+    plain = F.lower(F.regexp_replace(name, "[^0-9A-Za-z_]", "_"))
+    digest = F.substring(F.sha2(name, 256), 1, _DIGEST_DIGITS)
+    return F.when(plain == name, name).otherwise(F.concat_ws("_", plain, digest))
+
+
+def storable_name(name: str) -> str:
+    """`storable` for a single name."""
+    plain = re.sub("[^0-9A-Za-z_]", "_", name).lower()
+    digest = hashlib.sha256(name.encode()).hexdigest()[:_DIGEST_DIGITS]
+    return name if plain == name else f"{plain}_{digest}"

@@ -12,8 +12,12 @@ from hyphae.sources.tables import read_table
 
 
 def labelled_specimens(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> DataFrame:
+    """The input table's specimens, `labelled`."""
+    return labelled(read_table(spark, data_dir, "specimens"), inputs)
+
+
+def labelled(specimens: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Every specimen's `id`, its `label` (1 for poisonous) and these columns."""
-    specimens = read_table(spark, data_dir, "specimens")
     label = poisonous_label("class_label").alias("label")
     return as_doubles(specimens.select("id", label, *inputs), inputs)
 

@@ -3,24 +3,22 @@
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from hyphae.learning.models import Model
-from hyphae.learning.saved_model import MAX_MODEL_ROWS
-from hyphae.schema import TABLE_SCHEMAS
-from hyphae.sources.outputs import Output
-from hyphae.sources.tables import small_frame
+from hyphae.learning.saved_model import collect_model
+from hyphae.session import new_folder
 
 
-def export_nodes(trees: Model, names: Sequence[str], stage: str, output: Output) -> DataFrame:
-    """The `model_nodes` of boosted trees that were fitted on the numeric inputs `names`.
+def export_nodes(spark: SparkSession, trees: Model, names: Sequence[str]) -> list[dict]:
+    """The nodes of boosted trees that were fitted on the numeric inputs `names`.
 
-    Spark ML shows its nodes to Python only in saved form, so the trees are saved to `output`.
+    They have the fields of `model_nodes` but for id and stage. Spark ML shows its nodes to Python
+    only in saved form, so the trees pass through the shared folder.
     """
-    if trees.classifier.totalNumNodes > MAX_MODEL_ROWS:
-        raise ValueError(f"a served model may have {MAX_MODEL_ROWS} nodes at most")
-    output.publish(trees.classifier.save)
-    saved = output.spark.read.parquet(f"{output.latest_folder()}/data").collect()
+    folder = new_folder(spark)
+    trees.classifier.save(folder)
+    saved = collect_model(spark.read.parquet(f"{folder}/data"))
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
     weights = trees.classifier.treeWeights
 
@@ -39,6 +37,4 @@ def export_nodes(trees: Model, names: Sequence[str], stage: str, output: Output)
         yield from descend(tree_no, node.leftChild, 2 * node_no)
         yield from descend(tree_no, node.rightChild, 2 * node_no + 1)
 
-    walked = (node for tree_no in range(len(weights)) for node in descend(tree_no, 0, 1))
-    rows = [dict(node, node_id=no, model_stage=stage) for no, node in enumerate(walked, start=1)]
-    return small_frame(output.spark, rows, TABLE_SCHEMAS["model_nodes"])
+    return [node for tree_no in range(len(weights)) for node in descend(tree_no, 0, 1)]

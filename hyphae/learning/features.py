@@ -1,101 +1,160 @@
-"""The Spark ML stages that turn raw columns into a feature vector, fitted on training rows."""
+"""Turning raw columns into a feature vector, by what the training rows held.
+
+Numbers are filled with their mean. Every value of any other column, null included, is a level;
+levels stay in a table that is joined to the rows, so there may be any number of them.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hyphae.functions.sql_text import double_literal, quoted
-from hyphae.operators.columns import count_values, numeric_columns, stack_values
-from hyphae.sources.tables import small_frame
+from hyphae.functions.sql_text import quoted
+from hyphae.functions.values import finite, flag_value
+from hyphae.operators.columns import numeric_columns, stack_values
+from hyphae.operators.joins import ColumnLookup
+from hyphae.operators.ordering import number_rows
+from hyphae.schema import FLAGS
+from hyphae.session import materialize
+from hyphae.sources.outputs import Workspace
 
-# A category is a level of its own if it has this share of the training rows and this many of them.
-# All rarer and unseen ones share one level, so a column has about 1,000 at most on any data.
-MIN_LEVEL_SHARE = 0.001
-MIN_LEVEL_ROWS = 3
+# Trees split a number at one of this many quantiles. A category has as many bins for its commonest
+# levels, and as many again for all others, which are filed by their rate of the label.
+TREE_BINS = 32
 
-# Being null is a level too. Those of real values begin with "=", so none can be mistaken for it.
-_NULL_LEVEL = " missing"
+_LEVEL = ("column_name", "_level")
+_ALL_ROWS = "_all_rows"
 
 
-def _level(column: str) -> str:
-    return f"coalesce(concat('=', string({quoted(column)})), '{_NULL_LEVEL}')"
+def _level(value: Column) -> Column:
+    """The levels of real values begin with "=", so none can be mistaken for that of null."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(" missing"))
 
 
-def _finite(column: str) -> str:
-    return f"if(abs(double({quoted(column)})) < double('inf'), double({quoted(column)}), NULL)"
+def _number(name: str, value: Column) -> Column:
+    """A flag that was a number in training may be spelled out when the model is served."""
+    number = finite(value.try_cast("double"))
+    return F.coalesce(flag_value(value), number) if name in FLAGS else number
 
 
-def _fit_means(rows: DataFrame, columns: Sequence[str]) -> list[float]:
-    """The means to seven digits, in which the order that rows were added in does not show."""
-    averages = [f"zeroifnull(avg({_finite(name)}))" for name in columns]
-    means = rows.selectExpr(*averages).first() if columns else ()
-    return [float(f"{mean:.7g}") for mean in means]
+@dataclass(frozen=True)
+class InputSummary:
+    """What one pass over the training rows finds: their number, means and level counts."""
 
+    n_rows: int
+    means: Mapping[str, float]
+    text: Sequence[str]
+    levels: DataFrame
 
-def _fit_indexer(rows: DataFrame, levels: Mapping[str, str], n_rows: int) -> Transformer:
-    """An indexer that has seen only the frequent values of each named level expression."""
-    counts = count_values(stack_values(rows, [], {to: F.expr(sql) for to, sql in levels.items()}))
-    frequent = counts.where(F.col("n_rows") >= max(MIN_LEVEL_ROWS, MIN_LEVEL_SHARE * n_rows))
-    seen = frequent.selectExpr(*(f"if(column_name = '{to}', value, NULL) AS {to}" for to in levels))
-    nulls = small_frame(rows.sparkSession, [dict.fromkeys(levels, _NULL_LEVEL)], seen.schema)
-    indexer = StringIndexer(
-        inputCols=list(levels),
-        outputCols=[f"{name}_no" for name in levels],
-        stringOrderType="alphabetAsc",
-        handleInvalid="keep",
-    )
-    return indexer.fit(seen.union(nulls))
+    @classmethod
+    def of(cls, rows: DataFrame, inputs: Sequence[str]) -> "InputSummary":
+        """Summarise these inputs of rows with a `label`; it is an error if there are no rows."""
+        numeric = numeric_columns(rows, inputs)
+        text = [name for name in inputs if name not in numeric]
+        numbers = {f"_number{no}": _number(n, F.col(quoted(n))) for no, n in enumerate(numeric)}
+        levels = {_ALL_ROWS: F.lit(""), **{name: _level(F.col(quoted(name))) for name in text}}
+        cells = stack_values(rows.withColumns(numbers), ["label", *numbers], levels)
+        counts = materialize(
+            cells.groupBy("column_name", F.col("value").alias("_level")).agg(
+                F.count("*").alias("n_rows"),
+                F.sum("label").alias("label_sum"),
+                *(F.zeroifnull(F.avg(name)).alias(name) for name in numbers),
+            )
+        )
+        overall = counts.where(F.col("column_name") == _ALL_ROWS).first()
+        if overall is None:
+            raise ValueError("there are no rows to train on")
+        # In seven digits the order that rows were added in does not show.
+        means = {name: float(f"{overall[slot]:.7g}") for name, slot in zip(numeric, numbers)}
+        return cls(overall.n_rows, means, text, counts.where(F.col("column_name") != _ALL_ROWS))
 
 
-@dataclass(frozen=True)
 class Encoder:
-    """Fills numbers with their mean and numbers the levels of all other columns."""
+    """Adds the vector `features`. A level's slot is a tree's bin or, if `one_hot`, its dummy."""
 
-    numeric: Sequence[str]
-    text: Sequence[str]
-    stages: Sequence[Transformer]
+    def __init__(
+        self, means: Mapping[str, float], sizes: Mapping[str, int], slots: DataFrame, one_hot: bool
+    ):
+        """`sizes` says how many slots each text column has; the last is that of unseen values."""
+        self.means, self.sizes, self.one_hot = means, sizes, one_hot
+        self._slots = ColumnLookup(slots) if sizes else None
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: Sequence[str], n_rows: int) -> "Encoder":
-        """Learn the means and levels of these inputs."""
-        numeric = numeric_columns(rows, inputs)
-        text = [name for name in inputs if name not in numeric]
-        levels = {f"_level{no}": _level(name) for no, name in enumerate(text)}
-        numbers = {
-            f"_number{no}": f"coalesce({_finite(name)}, {double_literal(mean)})"
-            for no, (name, mean) in enumerate(zip(numeric, _fit_means(rows, numeric)))
-        }
-        added = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | levels).items())
-        stages = [SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")]
-        if text:
-            stages.append(_fit_indexer(rows, levels, n_rows))
-        return cls(numeric, text, stages)
-
-    @property
-    def levels(self) -> list[list[str]]:
-        """The known levels of each text column."""
-        return self.stages[-1].labelsArray if self.text else []
-
-    def feature_names(self, one_hot: bool) -> list[str]:
-        """What each slot of the vector stands for."""
-        dummies = [name + level for name, own in zip(self.text, self.levels) for level in own]
-        return [*self.numeric, *(dummies if one_hot else self.text)]
-
-    def pipeline(self, rows: DataFrame, one_hot: bool) -> PipelineModel:
-        """All stages up to the vector `features`, for rows like these.
-
-        Trees take a column of levels as one categorical slot; linear models need `one_hot`.
-        """
-        stages = list(self.stages)
-        slots = [f"_level{no}_no" for no in range(len(self.text))]
-        if one_hot and slots:
-            # The level that gets no dummy is the last one, that of rare and unseen values.
-            stages.append(OneHotEncoder(inputCols=slots, outputCols=[f"{s}_hot" for s in slots]))
-            slots = stages[-1].getOutputCols()
-        numbers = [f"_number{no}" for no in range(len(self.numeric))]
-        stages.append(VectorAssembler(inputCols=[*numbers, *slots], outputCol="features"))
-        return Pipeline(stages=stages).fit(rows)
+    def for_trees(cls, summary: InputSummary, n_classes: int) -> "Encoder":
+        """One categorical input per column. No level loses its evidence for being rare."""
+        # Spark ML refuses more bins than rows.
+        bins = min(TREE_BINS, max((summary.n_rows - 1) // 2, 1))
+        by_size = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "_level")
+        ranked = summary.levels.select(*_LEVEL, F.row_number().over(by_size).alias("place"))
+        commonest = F.broadcast(ranked.where(F.col("place") <= bins))
+        rate = (F.col("label_sum") / (n_classes - 1) + 1) / (F.col("n_rows") + 2)
+        slot = F.coalesce(F.col("place") - 1, bins + F.floor(rate * bins))
+        slots = summary.levels.join(commonest, list(_LEVEL), "left").withColumn("_slot", slot)
+        return cls._sized(summary, slots, one_hot=False)
+
+    @classmethod
+    def with_dummies(cls, summary: InputSummary) -> "Encoder":
+        """One dummy for every level, as linear models need them."""
+        slots = number_rows(summary.levels, ["column_name"], ["_level"], "_slot", start=0)
+        return cls._sized(summary, slots, one_hot=True)
+
+    @classmethod
+    def _sized(cls, summary: InputSummary, slots: DataFrame, one_hot: bool) -> "Encoder":
+        slots = slots.select(*_LEVEL, "_slot")
+        if not summary.text:
+            return cls(summary.means, {}, slots, one_hot)
+        slots = materialize(slots)
+        sizes = dict(slots.groupBy("column_name").agg(F.max("_slot") + 2).collect())
+        return cls(summary.means, {name: sizes[name] for name in summary.text}, slots, one_hot)
+
+    def save(self, folder: Workspace) -> None:
+        """Keep the encoder as `encoder` and, if it has any, its levels as `levels`."""
+        if self.sizes:
+            folder.table("levels").replace(self._slots.facts)
+        constants = {"means": self.means, "sizes": self.sizes, "one_hot": self.one_hot}
+        folder.save_document("encoder", constants)
+
+    @classmethod
+    def load(cls, folder: Workspace) -> "Encoder":
+        """The encoder that was saved there."""
+        constants = folder.load_document("encoder")
+        slots = folder.table("levels", schema="column_name string, _level string, _slot bigint")
+        return cls(slots=slots.read(), **constants)
+
+    def feature_names(self) -> list[str]:
+        """What each place of the vector stands for."""
+        if not (self.one_hot and self.sizes):
+            return [*self.means, *self.sizes]
+        levels = sorted(self._slots.facts.select("_slot", *_LEVEL).collect())
+        dummies = (name + level for name in self.sizes for _, of, level in levels if of == name)
+        return [*self.means, *dummies]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `features` to every row; an input that the rows lack is missing."""
+        present = set(rows.columns)
+
+        def source(name: str) -> Column:
+            return F.col(quoted(name)) if name in present else F.lit(None).cast("string")
+
+        numbers = [f"_number{no}" for no in range(len(self.means))]
+        categories = [f"_category{no}" for no in range(len(self.sizes))]
+        inputs = [
+            F.coalesce(_number(name, source(name)), F.lit(mean)).alias(slot)
+            for slot, (name, mean) in zip(numbers, self.means.items())
+        ]
+        for slot, (name, size) in zip(categories, self.sizes.items()):
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            known = F.coalesce(quoted(f"{name}__slot"), F.lit(size - 1))
+            inputs.append(known.cast("double").alias(slot, metadata=nominal))
+
+        probes = {name: _level(source(name)) for name in self.sizes}
+        joined = self._slots.join(rows, probes, "_level", "_slot") if probes else rows
+        encoded = joined.select("*", *inputs)
+        if self.one_hot and categories:
+            dummies = [f"{slot}_hot" for slot in categories]
+            spreader = OneHotEncoder(inputCols=categories, outputCols=dummies).fit(encoded)
+            encoded, categories = spreader.transform(encoded), dummies
+        assembler = VectorAssembler(inputCols=[*numbers, *categories], outputCol="features")
+        return assembler.transform(encoded)

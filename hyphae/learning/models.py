@@ -1,29 +1,30 @@
 """The kinds of classifier, fitted with Spark ML, and a fitted one with its encoding."""
 
-import json
 import math
 import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
-from pyspark.ml import Estimator, PipelineModel, classification
+from pyspark.ml import Estimator, PipelineModel, Transformer, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyphae.functions.draws import SEED
 from hyphae.functions.sql_text import quoted
-from hyphae.learning.features import Encoder
-from hyphae.session import materialize
-from hyphae.sources import files
-from hyphae.sources.outputs import Output
+from hyphae.learning.features import TREE_BINS, Encoder, InputSummary
+from hyphae.session import materialize, number_setting
+from hyphae.sources.outputs import Workspace
 
 # How many features a report on importances lists.
 TOP_FEATURES = 20
 
-_NUMERIC_BINS = 32
-_MOST_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK_SETTING = "spark.hyphae.trainingRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+# Less than a few tasks' worth of rows is still spread this far, unless the tasks would be tiny.
+_FEWEST_TASKS = 8
+_TINY_TASK_ROWS = 5000
 
 
 class Recipe:
@@ -128,18 +129,16 @@ class LogisticRegression(Recipe):
 class Model:
     """A fitted classifier together with the encoding of its inputs."""
 
-    stages: PipelineModel
+    encoder: Encoder
+    classifier: Transformer
     feature_names: Sequence[str]
     params: dict
 
-    @property
-    def classifier(self):
-        return self.stages.stages[-1]
-
     def chances(self, rows: DataFrame) -> DataFrame:
         """Add `chances`, the array of each class's probability."""
         chances = vector_to_array("probability").alias("chances")
-        return self.stages.transform(rows).select(*map(quoted, rows.columns), chances)
+        scored = self.classifier.transform(self.encoder.transform(rows))
+        return scored.select(*map(quoted, rows.columns), chances)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `proba_1` and `pred`, which is 1 if that is above a half."""
@@ -153,32 +152,20 @@ class Model:
         shares = zip(self.feature_names, self.classifier.featureImportances.toArray().tolist())
         return sorted(shares, key=lambda pair: (-pair[1], pair[0]))
 
-    def save(self, output: Output, **metadata) -> None:
+    def save(self, folder: Workspace, **metadata) -> None:
         """Save the model, with its feature list, parameters and `metadata` in `model.json`."""
-        described = {"feature_names": list(self.feature_names), "params": self.params, **metadata}
-
-        def write(folder: str) -> None:
-            self.stages.save(f"{folder}/stages")
-            text = json.dumps(described, indent=2, default=str)
-            files.write_text(output.spark, f"{folder}/model.json", text)
-
-        output.publish(write)
+        PipelineModel([self.classifier]).write().overwrite().save(folder.path("classifier"))
+        self.encoder.save(folder)
+        described = {"feature_names": list(self.feature_names), "params": self.params}
+        folder.save_document("model", described | metadata)
 
     @classmethod
-    def load(cls, output: Output) -> "Model":
+    def load(cls, folder: Workspace) -> "Model":
         """The model last saved there."""
-        folder = output.latest_folder()
-        described = json.loads(files.read_text(output.spark, f"{folder}/model.json"))
-        stages = PipelineModel.load(f"{folder}/stages")
-        return cls(stages, described["feature_names"], described["params"])
-
-
-def _training_partitions(n_rows: int) -> int:
-    """Fitting takes thousands of passes, each with a cost per task as well as a cost per row.
-
-    So the tasks only double with every tenfold of the rows, until each is as large as it may be.
-    """
-    return max(2 ** max(int(math.log10(n_rows)) - 1, 1), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+        described = folder.load_document("model")
+        (classifier,) = PipelineModel.load(folder.path("classifier")).stages
+        names, params = described["feature_names"], described["params"]
+        return cls(Encoder.load(folder), classifier, names, params)
 
 
 class TrainingSet:
@@ -191,28 +178,20 @@ class TrainingSet:
         key: Sequence[str] = ("id",),
         n_classes: int = 2,
     ):
-        self.n_rows = rows.count()
-        if not self.n_rows:
-            raise ValueError("there are no rows to train on")
+        self._summary = InputSummary.of(rows, inputs)
+        self.n_rows = self._summary.n_rows
+        self._key, self._n_classes = key, n_classes
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-        self._encoder = Encoder.fit(rows, inputs, self.n_rows)
-        # Spark ML samples per partition. Dealing and sorting the rows by their key makes a fit the
-        # same however the input was stored.
-        self._rows = (
-            rows.withMetadata("label", classes)
-            .repartition(_training_partitions(self.n_rows), *key)
-            .sortWithinPartitions(*key)
-        )
-        self._encoded: dict[bool, tuple[PipelineModel, DataFrame]] = {}
-        self._encoding = threading.Lock()
+        self._rows = rows.withMetadata("label", classes)
+        self._encoded: dict[bool, tuple[Encoder, DataFrame]] = {}
+        self._encoding = {one_hot: threading.Lock() for one_hot in (False, True)}
 
     def fit(self, recipe: Recipe) -> Model:
         """Fit one model; several may be fitted at the same time."""
-        pipeline, vectors = self._vectors(recipe.needs_dummies)
-        bins = max([_NUMERIC_BINS, *(len(levels) + 1 for levels in self._encoder.levels)])
+        encoder, vectors = self._vectors(recipe.needs_dummies)
+        bins = max([TREE_BINS, *encoder.sizes.values()])
         classifier = recipe.estimator(self.n_rows, bins).fit(vectors)
-        names = self._encoder.feature_names(recipe.needs_dummies)
-        return Model(PipelineModel([*pipeline.stages, classifier]), names, recipe.params())
+        return Model(encoder, classifier, encoder.feature_names(), recipe.params())
 
     def log_loss(self, regression: Model) -> float:
         """The summed log loss, on these rows, of a logistic regression fitted on them."""
@@ -221,10 +200,23 @@ class TrainingSet:
         scored = regression.classifier.transform(self._vectors(one_hot=True)[1])
         return scored.agg(F.sum(softplus - F.col("label") * margin)).first()[0]
 
-    def _vectors(self, one_hot: bool) -> tuple[PipelineModel, DataFrame]:
-        with self._encoding:
+    def _vectors(self, one_hot: bool) -> tuple[Encoder, DataFrame]:
+        with self._encoding[one_hot]:
             if one_hot not in self._encoded:
-                pipeline = self._encoder.pipeline(self._rows, one_hot)
-                vectors = pipeline.transform(self._rows).select("label", "features")
-                self._encoded[one_hot] = pipeline, materialize(vectors)
+                if one_hot:
+                    encoder = Encoder.with_dummies(self._summary)
+                else:
+                    encoder = Encoder.for_trees(self._summary, self._n_classes)
+                self._encoded[one_hot] = encoder, self._dealt_out(encoder.transform(self._rows))
             return self._encoded[one_hot]
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """The vectors, in tasks of about `spark.hyphae.trainingRowsPerTask` rows at most.
+
+        Spark ML samples per task. Dealing and sorting the rows by their key makes a fit the same
+        however the input was stored and whatever the cluster's size.
+        """
+        per_task = number_setting(rows.sparkSession, ROWS_PER_TASK_SETTING, DEFAULT_ROWS_PER_TASK)
+        fewest = min(_FEWEST_TASKS, math.ceil(self.n_rows / _TINY_TASK_ROWS))
+        dealt = rows.repartition(max(math.ceil(self.n_rows / per_task), fewest), *self._key)
+        return materialize(dealt.sortWithinPartitions(*self._key).select("label", "features"))

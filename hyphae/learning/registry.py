@@ -1,6 +1,7 @@
 """Registering and promoting trained models."""
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from hyphae.learning.models import Model
 from hyphae.learning.tracking import next_id, timestamp_name
 from hyphae.operators import registry
-from hyphae.operators.ordering import last_per_key
 from hyphae.operators.registry import PRODUCTION, REGISTER, STAGING
 from hyphae.schema import TABLE_SCHEMAS
-from hyphae.sources.outputs import Output, Workspace
+from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import small_frame
 
+DEFAULT_MODEL_NAME = "edibility"
+
 
 class ModelRegistry:
     """The versions of one named model in a workspace.
@@ -29,6 +31,7 @@ class ModelRegistry:
         self.workspace = workspace
         self.model_name = model_name
         self._events = workspace.table("registry_events", schema=TABLE_SCHEMAS["registry_events"])
+        self._writing = threading.Lock()
 
     def register(self, model: Model, metrics: Mapping, version: str | None = None) -> str:
         """Save a model as a version, named by the time unless a name is given, and return that."""
@@ -39,7 +42,7 @@ class ModelRegistry:
 
     def promote_to_staging(self, version: str) -> None:
         """Make a registered version the staged one."""
-        if not self._saved(version).exists():
+        if not self._saved(version).has_document("model"):
             raise ValueError(f"{self.model_name} has no version {version}")
         self._call(STAGING, version)
 
@@ -63,26 +66,26 @@ class ModelRegistry:
         state = registry.model_states(registry.resolve_calls(self._own_events())).first()
         return None if state is None else state[f"{stage}_version"]
 
+    def in_production(self) -> str:
+        """The version in production; it is an error if there is none."""
+        if (version := self.current()) is None:
+            raise ValueError(f"{self.model_name} has nothing in production")
+        return version
+
     def load(self, version: str | None = None) -> Model:
         """A version's model; by default the one in production."""
-        if (version := version or self.current()) is None:
-            raise ValueError(f"{self.model_name} has nothing in production")
-        return Model.load(self._saved(version))
+        return Model.load(self._saved(version or self.in_production()))
+
+    def metrics(self, version: str) -> dict:
+        """The figures that a version was registered with."""
+        return self._saved(version).load_document("model")["metrics"]
 
     def compare(self, earlier: str, later: str) -> DataFrame:
         """How each metric that both versions have changed from one to the other."""
-        calls = registry.registrations(self._own_events())
-        both = calls.where(F.col("model_version").isin(earlier, later))
-        latest = last_per_key(both, ["model_version"], registry.ORDER)
-        metrics = dict(latest.select("model_version", "metrics").collect())
-        if unknown := {earlier, later} - set(metrics):
-            raise ValueError(f"{self.model_name} has no version {unknown.pop()}")
-        previous = {"previous_version": F.lit(earlier), "previous_metrics": F.lit(metrics[earlier])}
-        pair = latest.where(F.col("model_version") == later).withColumns(previous)
-        return registry.compare_metrics(pair)
-
-    def _saved(self, version: str) -> Output:
-        return self.workspace.output(f"models/{self.model_name}/{version}")
+        return registry.compare_named(self._own_events(), self.model_name, earlier, later)
+
+    def _saved(self, version: str) -> Workspace:
+        return self.workspace.within(f"models/{self.model_name}/{version}")
 
     def _own_events(self) -> DataFrame:
         return self._events.read().where(F.col("model_name") == self.model_name)
@@ -96,4 +99,5 @@ class ModelRegistry:
             "metrics": metrics,
             "event_at": datetime.now(UTC),
         }
-        self._events.append(small_frame(self.workspace.spark, [call], self._events.schema))
+        with self._writing:
+            self._events.append(small_frame(self.workspace.spark, [call], self._events.schema))

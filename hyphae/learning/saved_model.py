@@ -4,28 +4,37 @@ The trees become SQL expressions, so scoring is a projection that needs no shuff
 worker. Nothing is fitted and no row is dropped: a row's result depends on that row alone.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hyphae.functions.names import storable_name
 from hyphae.functions.sql_text import double_literal, quoted, text_literal
 from hyphae.functions.values import FALSE_WORDS, TRUE_WORDS
 from hyphae.schema import TABLE_SCHEMAS
+from hyphae.session import number_setting
 from hyphae.sources import files
 from hyphae.sources.tables import table_path
 
-# A model becomes part of the query plan, so tables of more rows than this are refused.
-MAX_MODEL_ROWS = 100_000
+MODEL_ROWS_SETTING = "spark.hyphae.maxModelRows"
+DEFAULT_MODEL_ROWS = 100_000
+
+
+def collect_model(rows: DataFrame) -> list[Row]:
+    """A model's rows. They become part of a query plan, so a table of too many is refused."""
+    limit = number_setting(rows.sparkSession, MODEL_ROWS_SETTING, DEFAULT_MODEL_ROWS)
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"the model has more than {limit} rows; raise {MODEL_ROWS_SETTING}")
+    return collected
 
 
 def _read(spark: SparkSession, name: str, data_dir: str, path: str | None) -> list[Row]:
     path = files.require(spark, str(path or table_path(data_dir, name)))
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).take(MAX_MODEL_ROWS + 1)
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"{path} has more than {MAX_MODEL_ROWS} rows")
-    return rows
+    return collect_model(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path))
 
 
 @dataclass(frozen=True)
@@ -69,11 +78,15 @@ class FeatureList:
         return self._with_slots(rows, value)
 
     def align_columns(self, rows: DataFrame) -> DataFrame:
-        """Add the `slots` from numbers or booleans in columns named for the features, else 0."""
+        """Add the `slots` from numbers or booleans in columns named for the features, else 0.
+
+        A column may have the feature's own name or the one that a feature table stores it under.
+        """
         present = set(rows.columns)
 
         def value(feature: Row) -> str:
-            source = quoted(feature.feature_name) if feature.feature_name in present else "NULL"
+            names = (feature.feature_name, storable_name(feature.feature_name))
+            source = next((quoted(name) for name in names if name in present), "NULL")
             as_flag = f"double(try_cast({source} AS boolean))"
             return f"coalesce(try_cast({source} AS double), {as_flag}, 0D)"
 
@@ -115,14 +128,25 @@ class SavedModels:
         nodes = _read(spark, "model_nodes", data_dir, model_path)
         return cls(FeatureList.load(spark, data_dir, features_path), nodes)
 
-    def margin(self, stage: str) -> Column:
-        """The sum of the leaves that a row with filled slots reaches in a stage's trees."""
+    def nodes_of(self, stage: str) -> dict[tuple[int, int], Row]:
+        """A stage's nodes by tree and number; it is an error unless they make a usable model."""
         nodes = {(n.tree_no, n.node_no): n for n in self.nodes if n.model_stage == stage}
-        slots = self.inputs.slots
         if not nodes:
             raise ValueError(f"there is no {stage} model")
-        if unknown := {n.feature_name for n in nodes.values() if not n.is_leaf} - set(slots):
+        tested = {node.feature_name for node in nodes.values() if not node.is_leaf}
+        if unknown := tested - set(self.inputs.names):
             raise ValueError(f"the feature list lacks {', '.join(sorted(unknown))}")
+        return nodes
+
+    def version_of(self, stage: str) -> str:
+        """A name for a stage's trees that changes whenever they do."""
+        nodes = sorted(self.nodes_of(stage).items())
+        content = [(place, n.feature_name, n.threshold, n.leaf_value) for place, n in nodes]
+        return f"trees_{hashlib.sha256(repr(content).encode()).hexdigest()[:12]}"
+
+    def margin(self, stage: str) -> Column:
+        """The sum of the leaves that a row with filled slots reaches in a stage's trees."""
+        nodes, slots = self.nodes_of(stage), self.inputs.slots
 
         def descend(tree_no: int, node_no: int) -> str:
             node = nodes[tree_no, node_no]

@@ -80,11 +80,13 @@ class Cleaner:
     ) -> "Cleaner":
         """Fit on rows with a unique `key`, and save what was fitted to `state`."""
         rules = rules.among(rows.columns)
-        donors, flag_fills, moments = run_together(
+        figures = [imputation.commoner_flag(name).alias(name) for name in rules.flags]
+        donors, fitted = run_together(
             lambda: state.save("donors", imputation.fit_donors(rows, rules.sample)),
-            lambda: imputation.fit_flag_fills(rows, rules.flags),
-            lambda: scaling.fit_moments(rows, rules.outliers),
+            rows.agg(F.count("*"), *figures, *scaling.moment_figures(rules.outliers)).first,
         )
+        flag_fills = {name: fitted[name] for name in rules.flags}
+        moments = {name: Moments.among(fitted, name) for name in rules.outliers}
         sampler = imputation.Sampler(donors)
         filled = sampler.fill(rows, [n for n in rules.sample if n in rules.pool], key, rules.seed)
         rare_map = state.save(
@@ -130,6 +132,7 @@ class Cleaner:
 class Standardizer:
     """Fills with modes and medians, replaces text by codes, then centres and scales."""
 
+    n_rows: int
     fills: imputation.Fills
     coded: Sequence[str]
     moments: dict[str, Moments]
@@ -150,6 +153,7 @@ class Standardizer:
         modes, code_moments = _modes_and_code_moments(codes, text, n_rows)
         moments = scaling.fit_moments(imputation.fill(rows, medians), numeric)
         constants = {
+            "n_rows": n_rows,
             "fills": modes | medians,
             "coded": text,
             "moments": moments | code_moments if scale_codes else moments,
@@ -161,8 +165,8 @@ class Standardizer:
     def load(cls, state: Workspace) -> "Standardizer":
         """The standardizer that was fitted into this workspace."""
         constants = state.load_document("standardizer")
-        moments = _load_moments(constants["moments"])
-        return cls(constants["fills"], constants["coded"], moments, state.table("codes").read())
+        constants["moments"] = _load_moments(constants["moments"])
+        return cls(**constants, codes=state.table("codes").read())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Apply the fitted state to every row, adding `n_unseen`."""

@@ -5,13 +5,15 @@ applied by joins.
 """
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from hyphae.functions.names import storable
 from hyphae.functions.sql_text import quoted, text_literal
 from hyphae.functions.values import any_true, count_true
 from hyphae.operators.columns import count_values, record, stack_text
@@ -19,7 +21,7 @@ from hyphae.operators.joins import ColumnLookup, Lookup
 from hyphae.operators.ordering import number_rows
 from hyphae.operators.profiling import count_categories
 from hyphae.session import materialize
-from hyphae.sources.outputs import STORED_AS_VECTOR, Workspace
+from hyphae.sources.outputs import Table, Workspace
 from hyphae.sources.tables import small_frame
 
 # A category held by fewer rows than this is pooled under the name that follows.
@@ -29,8 +31,6 @@ OTHER = "Other"
 # The categories of the basic feature matrix, which takes the flags as plain text.
 BASIC_CATEGORIES = ("cap_shape", "cap_color", "habitat", "does_bruise_or_bleed", "has_ring")
 
-MAX_DUMMY_COLUMNS = 2000
-
 
 def fit_rare_map(
     rows: DataFrame, columns: Sequence[str], rare_below: int = RARE_BELOW
@@ -84,7 +84,8 @@ class OneHot:
     """The ordered inputs of a model: plain columns, then one dummy per value of each category.
 
     A category's first value in sorted order is its baseline and gets no dummy. `feature_list` has
-    the `feature_no`, `feature_name`, `column_name` and, for dummies, `category` of every input.
+    the `feature_no` of every input, the `feature_name` of its column in a written table and the
+    `column_name` it comes from; a dummy also has its `category` and its readable `dummy_name`.
     """
 
     plain: Sequence[str]
@@ -108,7 +109,8 @@ class OneHot:
         is_baseline = any_true((column == n) & (category == b) for n, b in baselines.items())
         dummies = values.where(~is_baseline).withColumns(
             {
-                "feature_name": F.concat_ws("_", column, category),
+                "dummy_name": F.concat_ws("_", column, category),
+                "feature_name": storable(F.concat_ws("_", column, category)),
                 "column_no": F.array_position(F.lit(list(categories)), column),
             }
         )
@@ -116,7 +118,8 @@ class OneHot:
         first = small_frame(
             rows.sparkSession,
             [dict(feature_no=no, feature_name=n, column_name=n) for no, n in enumerate(plain)],
-            "feature_no bigint, feature_name string, column_name string, category string",
+            "feature_no bigint, feature_name string, column_name string, category string, "
+            "dummy_name string",
         )
         feature_list = state.save("feature_list", first.unionByName(numbered.drop("column_no")))
         return cls(plain, baselines, len(plain) + sum(n for _, _, n in found), feature_list)
@@ -130,7 +133,7 @@ class OneHot:
         return F.sort_array(F.array_compact(F.array(*names))).cast("array<string>")
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add all inputs as `features`, a struct that a table reads back as a sparse ML vector.
+        """Add all inputs as `features`, a struct that `read_vectors` gives as a sparse ML vector.
 
         Only the dummies that are 1 take up room, so there may be any number of them.
         """
@@ -146,15 +149,14 @@ class OneHot:
             indices=indices,
             values=F.concat(plain, F.array_repeat(F.lit(1.0), F.size(indices) - len(self.plain))),
         )
-        return joined.select(*rows.columns, vector.alias("features", metadata=STORED_AS_VECTOR))
+        return joined.select(*rows.columns, vector.alias("features"))
 
-    def with_columns(self, rows: DataFrame, limit: int = MAX_DUMMY_COLUMNS) -> DataFrame:
-        """Add a 0/1 column per dummy; beyond `limit` dummies, `with_vector` takes over."""
-        if self.n_features - len(self.plain) > limit:
-            return self.with_vector(rows)
+    def with_columns(self, rows: DataFrame) -> DataFrame:
+        """Add a 0/1 column for every dummy, in the order and under the names of the list."""
+        listed = self._dummies().select("feature_no", "feature_name", "column_name", "category")
         columns = [
-            f"tinyint({quoted(source)} <=> {text_literal(category)}) AS {dummy_column(no, name)}"
-            for no, name, source, category in sorted(self._dummies().collect())
+            f"tinyint({quoted(source)} <=> {text_literal(category)}) AS {quoted(name)}"
+            for _, name, source, category in sorted(listed.collect())
         ]
         return rows.selectExpr("*", *columns)
 
@@ -162,7 +164,8 @@ class OneHot:
         return self.feature_list.where(F.isnotnull("category"))
 
 
-def dummy_column(feature_no: int, feature_name: str) -> str:
-    """A dummy's column name. The number tells apart values that differ only in case or signs."""
-    plain = re.sub("[^0-9a-z_]", "_", feature_name.lower())
-    return plain if plain == feature_name else f"x{feature_no}_{plain}"
+def read_vectors(table: Table) -> DataFrame:
+    """A Parquet table that was written `with_vector`, with `features` as vectors of Spark ML."""
+    others = table.read().drop("features").schema
+    schema = StructType([*others, StructField("features", VectorUDT())])
+    return table.spark.read.schema(schema).parquet(table.path)

@@ -46,6 +46,13 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return confusion_counts(scored, by).withColumns(Confusion.from_columns().figures())
 
 
+def tally(scored: DataFrame) -> dict:
+    """How many scored rows there are, how many are right, and their ratio."""
+    is_right = F.col("pred") == F.col("label")
+    n_test, n_correct = scored.agg(F.count("*"), F.count_if(is_right)).first()
+    return {"n_test": n_test, "n_correct": n_correct, "accuracy": n_correct / max(n_test, 1)}
+
+
 def holdout_figures(scored: DataFrame, n_train: int) -> dict:
     """The sizes and all metrics of one model on its test rows, as a run logs them."""
     # Grouping by a column that is alike in all rows keeps the scan's windows partitioned.

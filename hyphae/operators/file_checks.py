@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hyphae.functions.fields import delimiter_name, join_fields
 from hyphae.functions.names import TARGET_NAMES, tidied, unaliased, underscored, worded
 from hyphae.functions.values import is_plain_number, names_where
-from hyphae.operators.parsing import FILE_LAYOUT, HEADER, MALFORMED, RECORD, UNREADABLE, has_column
+from hyphae.operators.parsing import FILE_LAYOUT, HEADER, MALFORMED, RECORD, has_column
 from hyphae.operators.quality import ShapeGate
 from hyphae.schema import MEASUREMENTS
 
@@ -20,17 +20,10 @@ def _is(kind: str) -> Column:
     return F.col("kind") == kind
 
 
-def tally_lines(lines: DataFrame) -> DataFrame:
-    """Parsed lines with the records of each file shrunk to one row; `count` says of how many."""
-    is_rejected = F.col("kind").isin(MALFORMED, UNREADABLE)
-    details = [F.when(is_rejected, F.col(name)).alias(name) for name in ("line_no", "line")]
-    return lines.groupBy(*FILE_LAYOUT, "kind", *details).count()
-
-
-def source_files(tallies: DataFrame) -> DataFrame:
+def source_files(lines: DataFrame) -> DataFrame:
     """Each file with its layout and how many records and malformed lines it has."""
-    return tallies.groupBy(*FILE_LAYOUT).agg(
-        F.sum(F.when(_is(RECORD), F.col("count")).otherwise(0)).alias("n_rows"),
+    return lines.groupBy(*FILE_LAYOUT).agg(
+        F.count_if(_is(RECORD)).alias("n_rows"),
         F.count_if(_is(MALFORMED)).alias("n_bad_lines"),
     )
 
@@ -114,9 +107,9 @@ def missing_required_columns() -> Column:
     return names_where({name: ~has_column(name) for name in REQUIRED_COLUMNS})
 
 
-def rejected_files(headers: DataFrame) -> DataFrame:
-    """The files that are unreadable or lack a required column, with the reason."""
-    reason = F.when(F.isnull("delimiter"), UNREADABLE).otherwise("missing_columns").alias("reason")
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """The files that are unreadable, hidden or lack a required column, with the reason."""
+    reason = F.when(_is(HEADER), "missing_columns").otherwise(F.col("kind")).alias("reason")
     missing = missing_required_columns().alias("missing_columns")
-    alerts = headers.select("file_id", "file_name", reason, missing)
+    alerts = lines.where(F.col("line_no") == 1).select("file_id", "file_name", reason, missing)
     return alerts.where(F.size("missing_columns") > 0)

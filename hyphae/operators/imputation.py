@@ -50,11 +50,9 @@ def fit_modes_and_medians(rows: DataFrame, columns: Sequence[str]) -> Fills:
     return modes | medians
 
 
-def fit_flag_fills(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """The commoner of 1 and 0 among each flag's recognised spellings; 0 on a tie."""
-    lead = [F.zeroifnull(F.sum(flag_value(name) * 2 - 1)).alias(name) for name in columns]
-    leads = rows.agg(*lead).first().asDict() if columns else {}
-    return {name: int(ones_ahead > 0) for name, ones_ahead in leads.items()}
+def commoner_flag(column: str) -> Column:
+    """An aggregate: the commoner of 1 and 0 among a flag's recognised spellings; 0 on a tie."""
+    return (F.zeroifnull(F.sum(flag_value(column) * 2 - 1)) > 0).cast("int")
 
 
 def fill(rows: DataFrame, fills: Mapping[str, str | float | None]) -> DataFrame:

@@ -11,13 +11,16 @@ from hyphae.functions.names import tidied, unaliased
 from hyphae.functions.values import plain_number
 from hyphae.operators.columns import evaluated_once
 from hyphae.schema import FEATURES, MEASUREMENTS
-from hyphae.session import cores, fills_the_cores
+from hyphae.session import cores, shuffle_partitions
 
-# What a line is. An unreadable file is represented by its first line alone.
+# What a line is. An unreadable file is represented by its first line alone, and a file that its
+# name hides from Spark, which comes without bytes, by an empty line.
 HEADER = "header"
 RECORD = "record"
 MALFORMED = "wrong_field_count"
 UNREADABLE = "no_known_delimiter"
+HIDDEN = "hidden_file"
+REJECTED = (MALFORMED, UNREADABLE, HIDDEN)
 
 # The header names that are read, and the columns they fill.
 KNOWN_COLUMNS = {"class": "class_label", **{name: name for name in FEATURES}}
@@ -26,7 +29,6 @@ RECORD_KEY = ("file_id", "line_no")
 FILE_LAYOUT = ("file_id", "file_name", "encoding", "delimiter", "n_columns")
 
 LINES_PER_BLOCK = 1000
-LARGE_FILE_BYTES = 2**20
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -42,9 +44,9 @@ def parse_headers(deliveries: DataFrame) -> DataFrame:
     text = (
         F.when(~is_utf8, F.decode("file_bytes", "ISO-8859-1"))
         .when(as_utf8.startswith(_BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2)))
-        .otherwise(as_utf8)
+        .otherwise(F.coalesce(as_utf8, F.lit("")))
     )
-    encoding = F.when(is_utf8, "utf-8").otherwise("latin-1")
+    encoding = F.when(is_utf8, "utf-8").when(~is_utf8, "latin-1")
     names = F.transform(split_fields(header, F.col("delimiter")), lambda n: unaliased(tidied(n)))
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     decoded = evaluated_once(deliveries, encoding=encoding, lines=lines)
@@ -57,24 +59,13 @@ def parse_headers(deliveries: DataFrame) -> DataFrame:
 
 
 def _blocks(deliveries: DataFrame) -> DataFrame:
-    """Each file's layout with each `block` of its lines, numbered from 0 in `block_no`."""
+    """Each file's layout with each `block` of its lines, dealt out so that tasks share a file."""
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
     numbered = F.posexplode_outer(blocks).alias("block_no", "block")
-    return parse_headers(deliveries).select(*FILE_LAYOUT, "places", numbered)
-
-
-def _balanced_blocks(deliveries: DataFrame) -> DataFrame:
-    """`_blocks`, with those of large files dealt out so that many tasks share each such file.
-
-    Small files are parsed where they are read, unless the whole input is only a few splits.
-    """
-    block = ("file_id", "block_no")
-    if not fills_the_cores(deliveries):
-        return _blocks(deliveries).repartition(cores(deliveries.sparkSession), *block)
-    is_large = F.octet_length("file_bytes") > LARGE_FILE_BYTES
-    dealt_out = _blocks(deliveries.where(is_large)).repartition(*block)
-    return _blocks(deliveries.where(~is_large)).union(dealt_out)
+    of_files = parse_headers(deliveries).select(*FILE_LAYOUT, "places", numbered)
+    spark = deliveries.sparkSession
+    return of_files.repartition(max(shuffle_partitions(spark), cores(spark)), "file_id", "block_no")
 
 
 def parse_lines(deliveries: DataFrame) -> DataFrame:
@@ -85,13 +76,14 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     """
     delimiter, line_no, line = F.col("delimiter"), F.col("line_no"), F.col("line")
     lines = (
-        _balanced_blocks(deliveries)
+        _blocks(deliveries)
         .select("*", F.posexplode_outer("block").alias("offset", "line"))
         .withColumn("line_no", F.col("block_no") * LINES_PER_BLOCK + F.col("offset") + 1)
         .where((line_no == 1) | (delimiter.isNotNull() & (line != "")))
     )
     kind = (
-        F.when(delimiter.isNull(), UNREADABLE)
+        F.when(F.isnull("encoding"), HIDDEN)
+        .when(delimiter.isNull(), UNREADABLE)
         .when(line_no == 1, HEADER)
         .when(count_fields(line, delimiter) == F.col("n_columns"), RECORD)
         .otherwise(MALFORMED)
@@ -109,13 +101,23 @@ def has_column(header_name: str) -> Column:
     return F.zeroifnull(_place(header_name)) > 0
 
 
-def text_records(lines: DataFrame, *keep: str) -> DataFrame:
-    """The records among parsed lines, with the known columns as text; null if empty or absent."""
+def with_known_columns(lines: DataFrame) -> DataFrame:
+    """Parsed lines with the known columns as text in place of `fields`; null if empty or absent.
+
+    Only rejected lines keep their `line`. A job that needs several things of the lines keeps these
+    rows, so that the files are read and parsed once.
+    """
     values = [
         F.nullif(F.get("fields", _place(header_name) - 1), F.lit("")).alias(column)
         for header_name, column in KNOWN_COLUMNS.items()
     ]
-    return lines.where(F.col("kind") == RECORD).select(*RECORD_KEY, *keep, *values)
+    line = F.when(F.col("kind").isin(*REJECTED), F.col("line")).alias("line")
+    return lines.select(*FILE_LAYOUT, "places", "line_no", "kind", line, *values)
+
+
+def records_among(lines: DataFrame, *keep: str) -> DataFrame:
+    """The records among lines `with_known_columns`."""
+    return lines.where(F.col("kind") == RECORD).select(*RECORD_KEY, *keep, *KNOWN_COLUMNS.values())
 
 
 def with_typed_measurements(records: DataFrame) -> DataFrame:
@@ -123,12 +125,12 @@ def with_typed_measurements(records: DataFrame) -> DataFrame:
     return records.withColumns({name: plain_number(name) for name in MEASUREMENTS})
 
 
-def typed_records(lines: DataFrame, *keep: str) -> DataFrame:
-    """`text_records` with numeric measurements."""
-    return with_typed_measurements(text_records(lines, *keep))
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The records among parsed lines, with the known columns and numeric measurements."""
+    return with_typed_measurements(records_among(with_known_columns(lines)))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Malformed lines and the first line of each unreadable file, with the reason."""
-    rejected = lines.where(F.col("kind").isin(MALFORMED, UNREADABLE))
+    """Malformed lines and the first line of each unreadable or hidden file, with the reason."""
+    rejected = lines.where(F.col("kind").isin(*REJECTED))
     return rejected.select("file_id", "file_name", "line_no", F.col("kind").alias("reason"), "line")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hyphae.functions.documents import numeric_members
 from hyphae.operators.columns import evaluated_once, record
 from hyphae.operators.joins import Lookup
-from hyphae.operators.ordering import last_per_key, ordered_scan
+from hyphae.operators.ordering import last_per_key, number_rows, ordered_scan
 from hyphae.session import materialize
 
 REGISTER = "register"
@@ -232,6 +232,27 @@ def compare_metrics(pairs: DataFrame) -> DataFrame:
     )
 
 
+def compare_pairs(events: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`compare_metrics`, as last registered, of each `previous_version` and `model_version`."""
+    latest = last_per_key(registrations(events), _VERSION, ORDER).select(*_VERSION, "metrics")
+    previous = latest.toDF(*_MODEL, "previous_version", "previous_metrics")
+    return compare_metrics(pairs.join(latest, _VERSION).join(previous, previous.columns[:2]))
+
+
+def compare_named(events: DataFrame, model_name: str, previous: str, version: str) -> DataFrame:
+    """`compare_pairs` for two versions of one model; no rows if either is unknown."""
+    pair = record(model_name=model_name, previous_version=previous, model_version=version)
+    return compare_pairs(events, events.sparkSession.range(1).select(F.inline(F.array(pair))))
+
+
+def versions_in_order(calls: DataFrame) -> DataFrame:
+    """`version_states` with `version_no`, which counts a model's versions by first registration."""
+    first = registrations(calls).groupBy(*_VERSION).agg(F.min(_place()).alias("first"))
+    numbered = number_rows(first.select(*_VERSION, "first.*"), _MODEL, ORDER, "version_no")
+    listed = numbered.withColumnRenamed("event_at", "first_registered_at").drop("event_id")
+    return listed.join(version_states(calls), _VERSION)
+
+
 def compare_with_predecessors(events: DataFrame) -> DataFrame:
     """`compare_metrics` between each version and the one of its model registered before it."""
     latest = last_per_key(registrations(events).drop("event_kind"), _VERSION, ORDER)

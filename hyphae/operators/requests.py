@@ -117,12 +117,16 @@ def encoded_rows(checked: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def request_counts(checked: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """How many validated requests came, succeeded and failed, and how many items were scored."""
-    is_valid = F.isnull("problem")
-    return checked.groupBy(*by).agg(
+def request_counts(checked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How many validated requests came, succeeded and failed, and how many items were scored.
+
+    A request counts once however often it came; only its outcome is shuffled for that.
+    """
+    n_items = F.when(F.isnull("problem"), F.size("items")).otherwise(0).alias("n_items")
+    outcomes = checked.select("request_id", *by, n_items).distinct()
+    return outcomes.groupBy(*by).agg(
         F.count("*").alias("n_total"),
-        F.count_if(is_valid).alias("n_successful"),
-        F.count_if(~is_valid).alias("n_failed"),
-        F.sum(F.when(is_valid, F.size("items")).otherwise(0)).alias("n_items"),
+        F.count_if(F.col("n_items") > 0).alias("n_successful"),
+        F.count_if(F.col("n_items") == 0).alias("n_failed"),
+        F.sum("n_items").alias("n_items"),
     )

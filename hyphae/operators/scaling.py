@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hyphae.functions.values import finite, names_where
@@ -27,6 +27,11 @@ class Moments(NamedTuple):
         """The moments of a column as `group_moments` names them."""
         return cls(F.col(f"{name}_mean"), F.col(f"{name}_deviation"))
 
+    @classmethod
+    def among(cls, figures: Row, name: str) -> "Moments":
+        """The moments of a column in a row of `moment_figures`."""
+        return cls(figures[f"{name}_mean"], figures[f"{name}_deviation"])
+
     def standardize(self, value: Column) -> Column:
         """The value's distance from the mean in deviations; a constant column is only centred."""
         deviation = F.lit(self.deviation).cast("double")
@@ -39,8 +44,8 @@ class Moments(NamedTuple):
         return F.coalesce(far & ~F.isnan(value), F.lit(False))
 
 
-def group_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`<column>_mean` and `<column>_deviation` of the finite values in each group.
+def moment_figures(columns: Sequence[str]) -> list[Column]:
+    """The aggregates `<column>_mean` and `<column>_deviation` of each column's finite values.
 
     A constant column is recognised by its extremes, so that its deviation is exactly 0.
     """
@@ -52,7 +57,12 @@ def group_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
             F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias(f"{name}_mean"),
             F.when(is_constant, 0.0).otherwise(F.stddev_pop(value)).alias(f"{name}_deviation"),
         ]
-    return rows.groupBy(*by).agg(*figures)
+    return figures
+
+
+def group_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The `moment_figures` of each group."""
+    return rows.groupBy(*by).agg(*moment_figures(columns))
 
 
 def fit_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
@@ -60,7 +70,7 @@ def fit_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     if not columns:
         return {}
     fitted = group_moments(rows, [], columns).first()
-    return {name: Moments(fitted[f"{name}_mean"], fitted[f"{name}_deviation"]) for name in columns}
+    return {name: Moments.among(fitted, name) for name in columns}
 
 
 def standardize(rows: DataFrame, moments: Mapping[str, Moments]) -> DataFrame:

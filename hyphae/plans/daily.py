@@ -62,10 +62,10 @@ class _DailyRun:
         run.log_params(self.trees.params())
         run.log_metrics(sanity.asDict())
         self.model = TrainingSet(rows, inputs, RECORD_KEY).fit(self.trees)
-        self.model.save(self.workspace.output("model"))
+        self.model.save(self.workspace.within("model"))
 
     def evaluate(self, run: Run) -> None:
-        model = self.model or Model.load(self.workspace.output("model"))
+        model = self.model or Model.load(self.workspace.within("model"))
         scored = model.score(self._read("train").union(self._read("test")))
         scored = scored.select(*RECORD_KEY, "label", "split", "proba_1", "pred")
         scored = self.workspace.save("predictions", scored)
@@ -108,14 +108,14 @@ def daily_training_run(
     with tracked(root, "daily_training", f"exp_{run_name}") as parent:
         for stage in (stages.extract, stages.transform, stages.load, stages.train, stages.evaluate):
             name = stage.__name__
-            if succeeded.output(name).exists():
+            if succeeded.has_document(name):
                 log.info("stage %s of %s has succeeded before", name, run_name)
                 continue
             with parent.child(name) as run:
                 stage(run)
             succeeded.save_document(name, {"run_id": run.run_id})
 
-    advice = workspace.table("evaluation").read().first().recommendation
+    advice = workspace.table("evaluation", format="json").read().first().recommendation
     return workspace.table("predictions").read().withColumn("recommendation", F.lit(advice))
 
 
@@ -132,7 +132,7 @@ def score_with_daily_model(
     """
     run = Workspace(spark, run_dir)
     cleaner = Cleaner.load(run.within("state"))
-    model = Model.load(run.output("model"))
+    model = Model.load(run.within("model"))
     records = parsing.typed_records(read_lines(spark, data_dir, inbox))
     scored = model.score(cleaner.transform(records, RECORD_KEY))
     proba_0 = (1.0 - F.col("proba_1")).alias("proba_0")

@@ -86,7 +86,7 @@ def explore_train_assess(
     data_dir: str,
     output_dir: str | None = None,
     sources: Sequence[str] = (),
-    gate: ShapeGate = ShapeGate(max_rows=None),
+    gate: ShapeGate = ShapeGate(),
     rules: CleaningRules = CleaningRules(),
     trees: BoostedTrees = BoostedTrees(n_estimators=100, sample=0.8),
 ) -> DataFrame:
@@ -119,7 +119,7 @@ def explore_train_assess(
             rows = split_exactly(labelled, ["id"], {"test": 0.3}, stratify="label")
             run.log_params(trees.params())
             model = TrainingSet(side(rows, "train"), inputs).fit(trees)
-            model.save(workspace.output("model"))
+            model.save(workspace.within("model"))
 
         with parent.child("assess") as run:
             run.log_params(trees.params())

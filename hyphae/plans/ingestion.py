@@ -4,7 +4,8 @@ Every job reads the folder `inbox`, or the packed table `raw_files` if none is g
 
 A file is UTF-8 if all its bytes are valid as such, and Latin-1 otherwise. Its delimiter is the
 first of semicolon, comma and tab that splits its header; without one it is unreadable. A record is
-a later line with as many fields as the header.
+a later line with as many fields as the header. A file whose name begins with `_` or `.` is not
+read, but reported like an unreadable one.
 """
 
 from functools import partial
@@ -16,7 +17,7 @@ from hyphae.operators import file_checks, parsing, quality
 from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.quality import ShapeGate
 from hyphae.session import materialize, run_together, shuffle_partitions
-from hyphae.sources.deliveries import inbox_path, read_deliveries, read_lines
+from hyphae.sources.deliveries import inbox_path, read_lines
 from hyphae.sources.outputs import Workspace
 
 
@@ -30,14 +31,13 @@ def ingest_raw_files(
     `staging` as it was.
     """
     workspace = Workspace(spark, output_dir)
-    lines = read_lines(spark, data_dir, inbox)
-    tallies = materialize(file_checks.tally_lines(lines))
+    lines = materialize(parsing.with_known_columns(read_lines(spark, data_dir, inbox)))
     source_files, _ = workspace.save_all(
-        source_files=file_checks.source_files(tallies), quarantine=parsing.rejected_lines(tallies)
+        source_files=file_checks.source_files(lines), quarantine=parsing.rejected_lines(lines)
     )
     if source_files.where(F.col("n_rows") > 0).isEmpty():
         raise ValueError(f"no records found in {inbox_path(data_dir, inbox)}")
-    return workspace.save("staging", parsing.typed_records(lines))
+    return workspace.save("staging", parsing.with_typed_measurements(parsing.records_among(lines)))
 
 
 def file_quality_gate(
@@ -81,7 +81,7 @@ def rewrite_files_standard(
     rewritten = lines.where(is_kept).select(*RECORD_KEY, "line")
     by_file = rewritten.repartition(shuffle_partitions(spark), "file_id")
     in_order = by_file.sortWithinPartitions(*RECORD_KEY).drop("line_no")
-    workspace.output("rewritten").publish(in_order.write.partitionBy("file_id").text)
+    in_order.write.mode("overwrite").partitionBy("file_id").text(workspace.path("rewritten"))
     return rewritten
 
 
@@ -96,12 +96,11 @@ def validate_and_promote(
     """
     workspace = Workspace(spark, output_dir)
     rules = quality.observation_rules()
-    deliveries = read_deliveries(spark, inbox_path(data_dir, inbox))
-    alerts = file_checks.rejected_files(parsing.parse_headers(deliveries))
-    workspace.table("file_alerts").append_missing(alerts, ["file_id"])
+    lines = materialize(parsing.with_known_columns(read_lines(spark, data_dir, inbox)))
+    workspace.table("file_alerts").append_missing(file_checks.rejected_files(lines), ["file_id"])
 
     is_accepted = F.size(file_checks.missing_required_columns()) == 0
-    records = parsing.text_records(parsing.parse_lines(deliveries).where(is_accepted))
+    records = parsing.records_among(lines.where(is_accepted))
     checked = quality.apply_rules(records, rules).withColumn("promoted", F.size("violations") == 0)
     staged = workspace.save("staging", checked)
 

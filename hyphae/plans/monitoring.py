@@ -15,8 +15,8 @@ from hyphae.operators.joins import Lookup
 from hyphae.operators.predictions import judged, served
 from hyphae.schema import FEATURES, MEASUREMENTS, SERVED_CATEGORIES
 from hyphae.session import materialize, run_together
-from hyphae.sources.outputs import Workspace
-from hyphae.sources.tables import read_table
+from hyphae.sources.outputs import Workspace, by_month
+from hyphae.sources.tables import day_frame, read_table
 
 MONITORED = (*MEASUREMENTS, *SERVED_CATEGORIES)
 
@@ -42,12 +42,11 @@ def monitor_model_report(
     """
     workspace = Workspace(spark, output_dir)
     now = datetime.now(UTC)
-    logs = _logs(spark, data_dir)
+    inputs = materialize(served(_logs(spark, data_dir), *MONITORED, "label", "pred"))
     counts = Confusion.from_columns()
-    performance = evaluation.confusion_counts(judged(logs)).select(
+    performance = evaluation.confusion_counts(inputs.where(F.col("label").isin(0, 1))).select(
         F.when(counts.total > 0, counts.accuracy), evaluation.class_report_lines(counts)
     )
-    inputs = logs.dropDuplicates(["id"])
     report, (accuracy, class_report) = run_together(
         partial(drift.drift_report, _specimens(spark, data_dir), inputs, MONITORED, threshold),
         performance.first,
@@ -183,13 +182,12 @@ def record_daily_metrics(
         F.col("auc").alias("roc_auc"),
         F.current_timestamp().alias("recorded_at"),
     )
-    history = Workspace(spark, output_dir).table("metrics_history")
-    if history.exists():
-        recorded = materialize(recorded)
-        earlier = history.read().where(~F.col("day").eqNullSafe(day))
-        other_days = earlier.join(recorded.select("day").distinct(), "day", "left_anti")
-        recorded = recorded.unionByName(other_days)
-    return history.replace(recorded).read().drop("recorded_at")
+    recorded = materialize(recorded)
+    history = Workspace(spark, output_dir).table(
+        "metrics_history", schema=recorded.schema, partitioning=by_month(F.col("day"))
+    )
+    days = recorded.select("day").distinct() if day is None else day_frame(spark, [day])
+    return history.merge(recorded, days).read().drop("recorded_at")
 
 
 def performance_alerts(

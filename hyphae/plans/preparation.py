@@ -33,15 +33,15 @@ def clean_feature_table(
 ) -> DataFrame:
     """Run the whole cleaning chain, or reuse its result if `clean_features` is there already.
 
-    The written table has a 0/1 column per dummy, in the order of `feature_list`; what was fitted is
-    kept in `state`. The returned rows name their dummies in one array instead.
+    The written table has a 0/1 column per dummy, named and ordered as in `feature_list`; what was
+    fitted is kept in `state`. The returned rows name their dummies in one array instead.
     """
     workspace = Workspace(spark, output_dir)
 
     def build() -> DataFrame:
         specimens = read_table(spark, data_dir, "specimens").select("id", "class_label", *FEATURES)
         cleaner = Cleaner.fit(specimens, ["id"], workspace.within("state"), rules)
-        cleaned = cleaner.training_rows(encode_target(spread(specimens, "id")), ["id"])
+        cleaned = materialize(cleaner.training_rows(encode_target(spread(specimens, "id")), ["id"]))
         plain = numeric_columns(cleaned.drop("id", "class_encoded"))
         one_hot = encoding.OneHot.fit(cleaned, plain, text_columns(cleaned), workspace)
         return one_hot.with_columns(cleaned.withColumn("dummies", one_hot.dummy_names()))
@@ -86,7 +86,8 @@ def mean_fill_one_hot(
 ) -> DataFrame:
     """The basic matrix: mean-filled measurements and the dummies of five unpooled categories.
 
-    Writes it as `basic_matrix`, one sparse vector per row, and its inputs as `feature_list`.
+    Writes it as `basic_matrix`, with one sparse vector per row for `encoding.read_vectors`, and its
+    inputs as `feature_list`.
     """
     workspace = Workspace(spark, output_dir)
     categories = encoding.BASIC_CATEGORIES

@@ -3,6 +3,8 @@
 `hyphae.operators.registry` has the rules by which a call is accepted or rejected.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,13 @@ from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table
 
 
-def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.resolve_calls(read_table(spark, data_dir, "registry_events"))
+def _events(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
+    events = read_table(spark, data_dir, "registry_events")
+    return events if model_name is None else events.where(F.col("model_name") == model_name)
+
+
+def _calls(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
+    return registry.resolve_calls(_events(spark, data_dir, model_name))
 
 
 def registry_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +53,47 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows regressions between releases. Versions are ordered by their last registration, and only
     metrics that are numbers in both are compared; a change from 0 is infinite in percent.
     """
-    return registry.compare_with_predecessors(read_table(spark, data_dir, "registry_events"))
+    return registry.compare_with_predecessors(_events(spark, data_dir))
+
+
+def compare_staging_to_production(
+    spark: SparkSession, data_dir: str, model_name: str | None = None, versions: Sequence[str] = ()
+) -> DataFrame:
+    """How each registered metric would change if a model's staging version went into production.
+
+    With `model_name`, two `versions` can be named to stand for production and staging. An unknown
+    model or version gives no rows, and a change from 0 is infinite in percent.
+    """
+    events = _events(spark, data_dir, model_name)
+    if not versions:
+        pairs = registry.model_states(registry.resolve_calls(events)).selectExpr(
+            "model_name", "production_version AS previous_version", "staging_version model_version"
+        )
+        compared = registry.compare_pairs(events, pairs)
+    elif model_name is not None and len(versions) == 2:
+        compared = registry.compare_named(events, model_name, *versions)
+    else:
+        raise ValueError("name one model and two of its versions")
+    return compared.select(
+        "model_name",
+        "metric",
+        F.col("previous_version").alias("production_version"),
+        F.col("model_version").alias("staging_version"),
+        F.col("previous_value").alias("production_value"),
+        F.col("new_value").alias("staging_value"),
+        "absolute_difference",
+        "relative_difference_pct",
+        "improved",
+    )
+
+
+def list_model_versions(
+    spark: SparkSession, data_dir: str, model_name: str | None = None
+) -> DataFrame:
+    """The versions of every model, or of one, in order of first registration, with their status."""
+    versions = registry.versions_in_order(_calls(spark, data_dir, model_name))
+    shown = ("model_name", "version_no", "model_version", "first_registered_at", "status")
+    return versions.select(*shown).orderBy("model_name", "version_no")
 
 
 def serving_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,7 @@ SELECT event_id, model_name, model_version, event_at AS valid_from,
 FROM handovers
 """
 
-METRIC_CHANGES = f"""
-WITH {REGISTRY_CALLS},
+_FIGURES = f"""
 versions AS (
     SELECT model_name, model_version, {strict_json("metrics")} AS document,
            row_number() OVER (PARTITION BY model_name ORDER BY turn) AS place
@@ -55,16 +54,37 @@ versions AS (
 figures AS (
     SELECT model_name, model_version, place, e.key AS metric, {json_number("e.value")} AS figure
     FROM versions, json_each(document) e WHERE json_type(document) = 'OBJECT' AND figure IS NOT NULL
-)
-SELECT model_name, b.model_version, metric, a.model_version AS previous_version,
-       a.figure AS previous_value, b.figure AS new_value,
-       b.figure - a.figure AS absolute_difference,
+)"""
+_DIFFERENCES = """b.figure - a.figure AS absolute_difference,
        if(a.figure = 0, 'inf'::DOUBLE, 100 * absolute_difference / a.figure)
            AS relative_difference_pct,
-       absolute_difference > 0 AS improved
+       absolute_difference > 0 AS improved"""
+
+METRIC_CHANGES = f"""
+WITH {REGISTRY_CALLS}, {_FIGURES}
+SELECT model_name, b.model_version, metric, a.model_version AS previous_version,
+       a.figure AS previous_value, b.figure AS new_value, {_DIFFERENCES}
 FROM figures a JOIN figures b USING (model_name, metric) WHERE b.place = a.place + 1
 """
 
+STAGED_METRIC_CHANGES = f"""
+WITH {REGISTRY_CALLS}, {_FIGURES},
+staged AS (FROM figures JOIN pointers USING (model_name, model_version))
+SELECT model_name, metric,
+       a.model_version AS production_version, b.model_version AS staging_version,
+       a.figure AS production_value, b.figure AS staging_value, {_DIFFERENCES}
+FROM staged a JOIN staged b USING (model_name, metric)
+WHERE a.event_kind = 'production' AND b.event_kind = 'staging'
+"""
+
+VERSIONS_IN_ORDER = f"""
+WITH {REGISTRY_CALLS}
+SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY min(turn)) AS version_no,
+       model_version, min(event_at) AS first_registered_at, status
+FROM registrations JOIN ({VERSION_STATUSES}) USING (model_name, model_version)
+GROUP BY model_name, model_version, status
+"""
+
 _HOLDS_STAGE = """WHEN EXISTS (
     FROM terms t WHERE t.event_kind = '@' AND t.model_version = l.model_version
         AND t.event_at <= created_at AND (t.ended_at IS NULL OR created_at < t.ended_at)

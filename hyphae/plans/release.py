@@ -21,7 +21,7 @@ from hyphae.learning.models import (
     Recipe,
     TrainingSet,
 )
-from hyphae.learning.registry import ModelRegistry
+from hyphae.learning.registry import DEFAULT_MODEL_NAME, ModelRegistry
 from hyphae.operators import drift, evaluation
 from hyphae.operators.ordering import last_per_key
 from hyphae.operators.splitting import side, split_exactly
@@ -48,7 +48,7 @@ class ReleaseSettings:
 
     data_dir: str | None = None
     output_dir: str | None = None
-    model_name: str = "edibility"
+    model_name: str = DEFAULT_MODEL_NAME
     test_share: float = 0.3
     seed: int = SEED
     drift_threshold: float = SIGNIFICANCE
@@ -82,7 +82,7 @@ class _Release:
 
         def fit(recipe: Recipe) -> None:
             self.models[recipe] = train.fit(recipe)
-            self.models[recipe].save(self._folder(recipe).output("model"), n_train=train.n_rows)
+            self.models[recipe].save(self._folder(recipe).within("model"), n_train=train.n_rows)
 
         self._for_each_model(fit)
 
@@ -129,7 +129,7 @@ class _Release:
         return self.workspace.within(recipe.model_type)
 
     def _model(self, recipe: Recipe) -> Model:
-        return self.models.get(recipe) or Model.load(self._folder(recipe).output("model"))
+        return self.models.get(recipe) or Model.load(self._folder(recipe).within("model"))
 
     def _read(self, name: str) -> DataFrame:
         return self.workspace.table(name).read()

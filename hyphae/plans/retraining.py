@@ -1,5 +1,6 @@
 """Retraining when served inputs drift or served accuracy slips."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -7,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyphae.functions.documents import numeric_members
 from hyphae.functions.metrics import ACCURACY_TARGET
 from hyphae.functions.values import flag_value, utc_day
 from hyphae.learning.datasets import labelled_specimens
@@ -23,9 +25,9 @@ from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import read_table, small_frame
 
 _DECISION_SCHEMA = (
-    "day date, n_judged bigint, accuracy double, expected_accuracy double, n_drifted bigint, "
-    "retrained boolean, model_version string, n_train bigint, n_holdout bigint, "
-    "challenger_accuracy double, incumbent_accuracy double, promoted boolean"
+    "day date, n_judged bigint, accuracy double, expected_accuracy double, "
+    "drifted array<string>, retrained boolean, model_version string, n_train bigint, "
+    "n_holdout bigint, challenger_accuracy double, incumbent_accuracy double, promoted boolean"
 )
 
 
@@ -34,24 +36,28 @@ class RetrainingPolicy:
     """When a day calls for retraining, and what the new model is compared on.
 
     A day with `min_judged` judged rows calls for it if accuracy lies `accuracy_drop` below what was
-    registered, or if a feature drifted. On large days any difference is significant, so a
-    measurement must also have moved by `min_gap`. Attempts lie `pause_days` apart; each holds out
-    `holdout_share` of the rows served in the `recent_days` before it.
+    registered, or if a feature drifts that did not when the incumbent was promoted. On large days
+    any difference is significant, so a measurement must also have moved by `min_gap`. An attempt
+    holds out `holdout_share` of the rows served in the `recent_days` before it. There may be one
+    every day, unless `pause_days` keeps them further apart.
     """
 
     accuracy_drop: float = 0.05
     min_gap: float = 0.1
     min_judged: int = 30
-    pause_days: int = 14
+    pause_days: int = 1
     recent_days: int = 7
     holdout_share: float = 0.3
 
-    def calls_for_retraining(self, signals: dict) -> bool:
-        """Whether a day's signals are bad enough, on enough rows to believe them."""
-        if signals["n_judged"] < max(self.min_judged, 1):
+    def calls_for_retraining(self, signals: dict, earlier: Sequence[dict]) -> bool:
+        """Whether a day's signals are bad enough, on enough rows, given the earlier decisions."""
+        waited = ((signals["day"] - past["day"]).days for past in earlier if past["retrained"])
+        is_too_soon = any(days < self.pause_days for days in waited)
+        if is_too_soon or signals["n_judged"] < max(self.min_judged, 1):
             return False
+        learnt = next((past["drifted"] for past in reversed(earlier) if past["promoted"]), [])
         has_slipped = signals["accuracy"] < signals["expected_accuracy"] - self.accuracy_drop
-        return has_slipped or signals["n_drifted"] > 0
+        return has_slipped or not set(signals["drifted"]) <= set(learnt)
 
 
 def _numeric_flags(rows: DataFrame) -> DataFrame:
@@ -59,13 +65,28 @@ def _numeric_flags(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: flag_value(name) for name in FLAGS})
 
 
+def _is_timely() -> Column:
+    """Whether a row was logged by the end of the day it was served, when that day is decided."""
+    return utc_day("logged_at") <= utc_day("created_at")
+
+
 def _judged_rows(logs: DataFrame, events: DataFrame) -> DataFrame:
-    """The judged predictions, as the `incumbent`'s, with the accuracy `expected` of its version."""
-    expected = F.col("figures")["accuracy"].alias("expected")
-    promised = Lookup(registry.registered_figures(events).select("model_version", expected))
-    rows = judged(logs, "day", "logged_at", "model_version", *SERVED_FEATURES)
+    """The judged predictions, as the `incumbent`'s, with the accuracy `expected` of its version.
+
+    That is what the version was first registered with, if that had happened by the day.
+    """
+    first = F.min(F.struct(*registry.ORDER, "metrics"))
+    promised = registry.registrations(events).groupBy("model_version").agg(first.alias("first"))
+    promised = promised.select(
+        "model_version",
+        utc_day("first.event_at").alias("promised_on"),
+        numeric_members("first.metrics")["accuracy"].alias("expected"),
+    )
+    rows = judged(logs, "day", "created_at", "logged_at", "model_version", *SERVED_FEATURES)
     rows = _numeric_flags(rows).withColumnRenamed("pred", "incumbent")
-    return materialize(promised.join(rows, ["model_version"], "left"))
+    expected = F.when(F.col("promised_on") <= F.col("day"), F.col("expected"))
+    joined = Lookup(promised).join(rows, ["model_version"], "left")
+    return materialize(joined.withColumn("expected", expected).drop("promised_on"))
 
 
 def _handed_over(rows: DataFrame, model: Model, accuracy: float) -> DataFrame:
@@ -74,16 +95,17 @@ def _handed_over(rows: DataFrame, model: Model, accuracy: float) -> DataFrame:
     return materialize(model.score(rows).withColumns(in_charge).select(*rows.columns))
 
 
-def _drifted_per_day(stored: DataFrame, logs: DataFrame, min_gap: float) -> dict[date, int]:
+def _drifted_per_day(stored: DataFrame, logs: DataFrame, min_gap: float) -> dict[date, list]:
     measured = served(logs, "day", *MEASUREMENTS)
     of_numbers = drift.ks_against_baseline(stored, measured, ["day"], MEASUREMENTS)
     cells = stack_text(served(logs, "day", *SERVED_CATEGORIES), SERVED_CATEGORIES, ["day"])
     baseline = drift.CategoryBaseline(stored, SERVED_CATEGORIES)
     of_text = baseline.compare(count_values(cells), ["day"])
-    flags = of_text.select("day", "drifted").union(
-        of_numbers.select("day", F.col("drifted") & (F.col("ks_stat") > min_gap))
+    flags = of_text.select("day", "feature", "drifted").union(
+        of_numbers.select("day", "feature", F.col("drifted") & (F.col("ks_stat") > min_gap))
     )
-    return dict(flags.groupBy("day").agg(F.count_if("drifted")).collect())
+    drifted = F.sort_array(F.collect_list(F.when(F.col("drifted"), F.col("feature"))))
+    return dict(flags.groupBy("day").agg(drifted).collect())
 
 
 def _share_correct(pred: str) -> Column:
@@ -91,7 +113,8 @@ def _share_correct(pred: str) -> Column:
 
 
 def _accuracy_per_day(rows: DataFrame) -> dict[date, dict]:
-    daily = rows.groupBy("day").agg(
+    timely = rows.where(_is_timely())
+    daily = timely.groupBy("day").agg(
         F.count("*").alias("n_judged"),
         _share_correct("incumbent").alias("accuracy"),
         F.coalesce(F.avg("expected"), F.lit(ACCURACY_TARGET)).alias("expected_accuracy"),
@@ -131,36 +154,40 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Go through the served days in order, retraining where drift or accuracy calls for it.
 
-    A challenger learns from the stored specimens and the predictions judged so far. It is always
-    registered, but promoted only if it beats the incumbent: at first the logged predictions, then
-    the last promoted challenger, which later days are measured with. Returns one row per day with
-    its signals and decision, also kept as `retraining_decisions`.
+    A day is decided on what had been logged by its end, so later rows never change it. A challenger
+    learns from the stored specimens and the predictions judged so far. It is always registered, but
+    promoted only if it beats the incumbent: the registry's production model or, without one, the
+    logged predictions. Returns one row per day with its signals and decision, also kept as
+    `retraining_decisions`; a later run goes on after the last of them.
     """
     workspace = Workspace(spark, output_dir)
     versions = ModelRegistry(workspace.within("registry"), model_name)
+    history = workspace.table("retraining_decisions", schema=_DECISION_SCHEMA)
     stored = _numeric_flags(labelled_specimens(spark, data_dir, SERVED_FEATURES))
     logs = read_table(spark, data_dir, "prediction_logs")
-    rows, n_drifted = run_together(
+    rows, drifted, in_charge = run_together(
         partial(_judged_rows, logs, read_table(spark, data_dir, "registry_events")),
-        partial(_drifted_per_day, stored, logs, policy.min_gap),
+        partial(_drifted_per_day, stored, logs.where(_is_timely()), policy.min_gap),
+        versions.current,
     )
+    if in_charge:
+        rows = _handed_over(rows, versions.load(in_charge), versions.metrics(in_charge)["accuracy"])
     accuracies = _accuracy_per_day(rows)
 
-    decisions = []
-    next_attempt = date.min
-    for day in sorted({*n_drifted, *accuracies}):
+    decisions = [row.asDict() for row in history.read().orderBy("day").collect()]
+    n_earlier = len(decisions)
+    for day in sorted({*drifted, *accuracies}):
+        if decisions and day <= decisions[-1]["day"]:
+            continue
         decision = {"day": day, "n_judged": 0, "retrained": False, "promoted": False}
-        decision.update(accuracies.get(day, {}), n_drifted=n_drifted.get(day, 0))
+        decision.update(accuracies.get(day, {}), drifted=drifted.get(day, []))
+        if policy.calls_for_retraining(decision, decisions):
+            challenger, outcome = _challenge(stored, rows, day, policy, forest)
+            version = versions.register(challenger, {"accuracy": outcome["challenger_accuracy"]})
+            decision.update(outcome, retrained=True, model_version=version)
+            if outcome["promoted"]:
+                versions.promote_to_production(version)
+                rows = _handed_over(rows, challenger, outcome["challenger_accuracy"])
+                accuracies = _accuracy_per_day(rows)
         decisions.append(decision)
-        if day < next_attempt or not policy.calls_for_retraining(decision):
-            continue
-
-        next_attempt = day + timedelta(days=policy.pause_days)
-        challenger, outcome = _challenge(stored, rows, day, policy, forest)
-        version = versions.register(challenger, {"accuracy": outcome["challenger_accuracy"]})
-        decision.update(outcome, retrained=True, model_version=version)
-        if outcome["promoted"]:
-            versions.promote_to_production(version)
-            rows = _handed_over(rows, challenger, outcome["challenger_accuracy"])
-            accuracies = _accuracy_per_day(rows)
-    return workspace.save("retraining_decisions", small_frame(spark, decisions, _DECISION_SCHEMA))
+    return history.append(small_frame(spark, decisions[n_earlier:], _DECISION_SCHEMA)).read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hyphae.functions.metrics import CELLS
 from hyphae.functions.values import utc_day
 from hyphae.learning.datasets import labelled_specimens
+from hyphae.learning.explanation import explain
 from hyphae.learning.saved_model import FeatureList, SavedModels
 from hyphae.operators import evaluation, membership, parsing, requests
 from hyphae.operators.parsing import RECORD_KEY
@@ -68,6 +69,18 @@ def batch_score_table(
     return Workspace(spark, output_dir).save("predictions", predictions, "csv")
 
 
+def explain_predictions(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """How much each observed trait pushed each specimen towards poisonous or edible.
+
+    A contribution is the trait's exact Shapley value in the production model's sum of leaves,
+    measured against a specimen of which nothing is known. Positive values speak for poisonous.
+    """
+    specimens = spread(read_table(spark, data_dir, "specimens"), "id")
+    return explain(SavedModels.load(spark, data_dir, model_path), specimens, PRODUCTION)
+
+
 def _admit(
     workspace: Workspace, data_dir: str, route: str, encoded_names: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,21 +93,21 @@ def _admit(
 
 
 def score_raw_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Score each item of the valid batches of raw observations; quarantine the other batches.
 
     A batch is taken or refused as a whole, so its caller never gets a partial answer. Absent
     features count as missing, and unknown keys are ignored.
     """
-    models = SavedModels.load(spark, data_dir)
+    models = SavedModels.load(spark, data_dir, model_path)
     checked = _admit(Workspace(spark, output_dir), data_dir, requests.RAW_BATCH)
     scored = models.score(requests.observations(checked, requests.RAW_BATCH), PRODUCTION)
     return scored.select("request_id", "item_no", *PREDICTION)
 
 
 def score_encoded_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Align already encoded items to the model's inputs and score them; quarantine bad batches.
 
@@ -102,7 +115,7 @@ def score_encoded_requests(
     `n_ignored` reveal a caller whose feature list has fallen out of step.
     """
     workspace = Workspace(spark, output_dir)
-    models = SavedModels.load(spark, data_dir)
+    models = SavedModels.load(spark, data_dir, model_path)
     checked = _admit(workspace, data_dir, requests.ENCODED_BATCH, models.inputs.names)
     items = requests.encoded_rows(checked, models.inputs.names)
     aligned = models.inputs.align_map(items, "given")
@@ -110,14 +123,18 @@ def score_encoded_requests(
 
 
 def ab_route_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, staging_share: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    staging_share: float = 0.5,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Score each single request with the production or the staging model, chosen by its id alone.
 
     Predictions that `variant_log` does not hold yet are appended to it.
     """
     workspace = Workspace(spark, output_dir)
-    models = SavedModels.load(spark, data_dir)
+    models = SavedModels.load(spark, data_dir, model_path)
     checked = _admit(workspace, data_dir, requests.SINGLE)
     variant = split_by_chance(["request_id"], {STAGING: staging_share}, PRODUCTION, purpose="route")
     routed = requests.observations(checked, requests.SINGLE).withColumn("variant", variant)
@@ -134,9 +151,10 @@ def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     A rise in failures is the first sign that a caller has changed its format. A request succeeds if
     it is valid for its route, and counts once however often it was delivered.
     """
-    arrived = read_table(spark, data_dir, "predict_requests").distinct()
+    arrived = spread(read_table(spark, data_dir, "predict_requests"), "request_id")
     checked = requests.validate(arrived, FeatureList.load(spark, data_dir).names)
-    daily = requests.request_counts(checked, ["route", utc_day("received_at").alias("day")])
+    dated = checked.withColumn("day", utc_day("received_at"))
+    daily = requests.request_counts(dated, ["route", "day"])
     # A route has one row per day by now, so a plain window is small.
     so_far = Window.partitionBy("route").orderBy("day")
     return daily.withColumns(
@@ -147,13 +165,15 @@ def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def shadow_model_comparison(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Per data version: where the production and staging models are right, and how they differ.
 
     Both score every stored specimen, so a promotion can be weighed without serving the new model.
     The `missed` columns count poisonous specimens called edible.
     """
-    models = SavedModels.load(spark, data_dir)
+    models = SavedModels.load(spark, data_dir, model_path)
     rows = spread(labelled_specimens(spark, data_dir, ["data_version", *FEATURES]), "id")
     for stage in (PRODUCTION, STAGING):
         rows = models.score(rows, stage, prefix=f"{stage}_")
@@ -174,7 +194,7 @@ def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("staging_better", is_better)
 
 
-def deployment_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_gate(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Whether the staged model passes the deployment checks on each experiment's splits.
 
     It may deploy if test accuracy, precision and recall exceed 0.95, training accuracy is less than
@@ -182,7 +202,7 @@ def deployment_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     left out.
     """
     specimens = labelled_specimens(spark, data_dir, FEATURES)
-    scored = SavedModels.load(spark, data_dir).score(specimens, STAGING)
+    scored = SavedModels.load(spark, data_dir, model_path).score(specimens, STAGING)
     members = read_table(spark, data_dir, "split_members")
     rows = membership.train_and_test_sets(members, scored.select("id", "label", "pred", "proba_1"))
     checks = evaluation.deployment_checks(rows, ["experiment_id"])

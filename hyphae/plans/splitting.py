@@ -44,11 +44,9 @@ def split_stable_incremental(
     """
     store = Store(spark, data_dir, output_dir)
     split = split_by_chance(["id"], THREE_WAY, seed=seed).alias("split")
-    assigned = store.table("specimens").read().select("id", "data_version", split)
+    assigned = store.read("specimens").select("id", "data_version", split)
     members = store.table("split_members")
-    listed = membership.select_members(members.read(), experiment_id).select("feature_id")
-    unlisted = assigned.join(listed, F.col("id") == F.col("feature_id"), "left_anti")
-    members.append(membership.new_members(unlisted, experiment_id, members.read()))
+    members.append(membership.new_members(assigned, experiment_id, members.read()))
     return assigned
 
 
@@ -91,25 +89,32 @@ def export_train_test_files(
 
 
 def experiment_split_rows(
-    spark: SparkSession, data_dir: str, experiment_id: str | None = None, split: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    experiment_id: str | None = None,
+    split: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The class and features behind every membership, or those of one experiment or split.
 
     This is how a trainer fetches its rows. A specimen listed twice comes twice; a membership
-    without a specimen or an experiment gives no row.
+    without a specimen or an experiment gives no row. With `store_dir`, it sees the changes that
+    jobs have made to the store there.
     """
-    members = read_table(spark, data_dir, "split_members")
+    store = Store(spark, data_dir, store_dir)
+    members, specimens = store.read("split_members"), store.read("specimens")
     chosen = membership.select_members(members, experiment_id, None if split is None else [split])
-    specimens = read_table(spark, data_dir, "specimens")
     columns = ["class_label", *input_columns(specimens, "class_label")]
     return membership.member_rows(chosen, specimens.select("id", *columns))
 
 
-def split_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_integrity_audit(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Orphans, repeats, overlap and empty sets in every experiment's stored splits.
 
     Each of these silently shrinks a training set or flatters a test result. Experiments that are
     stored without members, or have members without being stored, are listed too.
     """
     names = ("split_members", "specimens", "experiments")
-    return membership.audit_splits(*(read_table(spark, data_dir, name) for name in names))
+    return membership.audit_splits(*map(Store(spark, data_dir, store_dir).read, names))

@@ -7,16 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyphae.learning.feature_store import SCALED_FEATURES, FeatureStore
 from hyphae.learning.tracking import Lineage, timestamp_name
-from hyphae.operators import experiments, membership, quality, scaling
-from hyphae.operators.cleaning import Standardizer
-from hyphae.operators.columns import encode_target, stamp_version
+from hyphae.operators import experiments, membership
+from hyphae.operators.columns import stamp_version
 from hyphae.operators.joins import Lookup, left_join_past_nulls
 from hyphae.operators.ordering import next_free_id, number_rows
-from hyphae.operators.splitting import THREE_WAY, split_exactly
-from hyphae.schema import FEATURES, MEASUREMENTS, TABLE_SCHEMAS
-from hyphae.session import materialize, spread
-from hyphae.sources.outputs import Table, Workspace
+from hyphae.schema import MEASUREMENTS
+from hyphae.session import materialize
+from hyphae.sources.outputs import Workspace
 from hyphae.sources.store import STORE_KEYS, Store
 from hyphae.sources.tables import read_table, table_path
 
@@ -24,19 +23,14 @@ log = logging.getLogger(__name__)
 
 RETENTION_START = datetime(2024, 9, 15, tzinfo=UTC)
 
-_SCALED_FEATURES = (*FEATURES, "cap_to_stem_ratio", "stem_volume_proxy")
-_FEATURES_SCHEMA = (
-    f"id bigint, {', '.join(f'{name} double' for name in _SCALED_FEATURES)}, class_encoded int, "
-    "data_version string, created_at timestamp"
-)
-
 
 def verify_store_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set up the store and report what each of its tables holds.
 
-    The set-up runs twice, so the counts also prove that repeating it adds nothing.
+    The set-up runs twice, so the counts also prove that repeating it adds nothing. A later set-up
+    loads the input rows that have arrived since, but none that a job has deleted.
     """
     store = Store(spark, data_dir, output_dir)
     store.set_up()
@@ -44,27 +38,6 @@ def verify_store_tables(
     return reduce(DataFrame.union, map(store.contents, STORE_KEYS))
 
 
-def _append_version(store: Store, features: Table, data_version: str, lineage: Lineage) -> None:
-    """Standardise all specimens and append them as a version, as two steps of the lineage."""
-    specimens = encode_target(store.table("specimens").read())
-    state = store.workspace.within(f"state/{data_version}")
-    n_specimens = specimens.count()
-
-    with lineage.step("transform", table_path(store.data_dir, "specimens"), state.root) as step:
-        standardizer = Standardizer.fit(specimens, FEATURES, state)
-        rows = scaling.with_derived_features(standardizer.transform(spread(specimens, "id")))
-        step.input_records = step.output_records = n_specimens
-
-    with lineage.step("load", state.root, features.path) as step:
-        features.append(stamp_version(rows, data_version), data_version)
-        loaded = features.read_batch(data_version)
-        step.input_records = n_specimens
-        step.output_records = loaded.count()
-
-    for name, n_null, n_nonfinite in quality.unusable_cells(loaded, _SCALED_FEATURES).collect():
-        log.warning("%s has %d nulls and %d non-finite values", name, n_null, n_nonfinite)
-
-
 def load_feature_store(
     spark: SparkSession,
     data_dir: str,
@@ -79,28 +52,14 @@ def load_feature_store(
     """
     data_version = data_version or timestamp_name()
     experiment_id = experiment_id or f"exp_{data_version}"
-    split_batch = f"{data_version}/{experiment_id}"
     store = Store(spark, data_dir, output_dir)
-    features = store.workspace.table("features", schema=_FEATURES_SCHEMA)
-    members = store.workspace.table("feature_members", schema=TABLE_SCHEMAS["split_members"])
-    features.create_if_absent()
-    members.create_if_absent()
-
+    features = FeatureStore(store.workspace)
     with Lineage(store.table("data_lineage"), experiment_id) as lineage:
-        if not features.holds(data_version):
-            _append_version(store, features, data_version, lineage)
-        loaded = features.read_batch(data_version)
-
-        if not members.holds(split_batch):
-            with lineage.step("split", features.path, members.path) as step:
-                split = split_exactly(loaded.select("id"), ["id"], THREE_WAY)
-                listed = membership.new_members(split, experiment_id, members.read())
-                members.append(listed, split_batch)
-                step.input_records = loaded.count()
-                step.output_records = members.read_batch(split_batch).count()
-
-    sides = members.read_batch(split_batch).select("feature_id", "split_name").toDF("id", "split")
-    return loaded.drop("data_version", "created_at").join(sides, "id")
+        source = table_path(data_dir, "specimens")
+        features.add_version(store.read("specimens"), source, data_version, lineage)
+        features.add_split(data_version, experiment_id, lineage)
+    rows = features.rows_of(experiment_id).where(F.col("data_version") == data_version)
+    return rows.select("id", *SCALED_FEATURES, "class_encoded", "split")
 
 
 def _plan_copies(members: DataFrame, specimens: DataFrame, experiment_id: str | None) -> DataFrame:
@@ -136,22 +95,25 @@ def append_splits_with_new_ids(
     store = Store(spark, data_dir, output_dir)
     specimens = store.table("specimens")
     members = store.table("split_members")
-    sources = store.workspace.table("copy_sources")
-    stored = specimens.read()
+    sources = store.workspace.table("copy_sources").part("data_version", data_version)
+    stored, copy_experiment = specimens.read(), f"exp_{data_version}"
+    in_version = F.col("data_version") == data_version
 
     # The ids are settled first, so a rerun after a stop finishes the same copy.
-    if not sources.holds(data_version):
-        sources.append(_plan_copies(members.read(), stored, experiment_id), data_version)
-    planned = sources.read_batch(data_version)
-
-    copies = planned.join(stored.withColumnRenamed("id", "source_id"), "source_id")
-    specimens.append(stamp_version(copies, data_version), data_version)
-    new_members = membership.new_members(planned, f"exp_{data_version}", members.read())
-    listed = members.append(new_members, data_version).read_batch(data_version)
+    if not sources.exists():
+        sources.replace(_plan_copies(members.read(), stored, experiment_id))
+    planned = sources.read()
+
+    to_copy = planned.join(stored.where(in_version), "id", "left_anti")
+    copies = to_copy.join(stored.withColumnRenamed("id", "source_id"), "source_id")
+    specimens.append(stamp_version(copies, data_version))
+    members.append(membership.new_members(planned, copy_experiment, members.read()))
+    listed = membership.select_members(members.read(), copy_experiment)
     _report_sizes(store.workspace, data_version, listed)
 
     return (
-        specimens.read_batch(data_version)
+        specimens.read()
+        .where(in_version)
         .join(listed.select(F.col("feature_id").alias("id"), "split_name"), "id")
         .join(planned, "id")
         .withColumnRenamed("id", "new_id")
@@ -170,18 +132,17 @@ def delete_versions_cascade(
     Returns the remaining memberships, each with its specimen's data version.
     """
     store = Store(spark, data_dir, output_dir)
-    specimens = store.table("specimens")
-    members = store.table("split_members")
-    stored = specimens.read()
+    stored = store.read("specimens")
     starts = stored.groupBy("data_version").agg(F.min("created_at").alias("begun_at"))
     expired = Lookup(starts.where(F.col("begun_at") < before).select("data_version"))
 
-    deleted = expired.join(stored.select("id", "data_version"), ["data_version"], "left_semi")
-    deleted = deleted.select(F.col("id").alias("feature_id"), F.lit(True).alias("is_deleted"))
-    marked = left_join_past_nulls(members.read(), deleted, "feature_id")
+    doomed = expired.join(stored.select("id", "data_version"), ["data_version"], "left_semi")
+    orphaned = store.read("split_members").join(
+        doomed.select(F.col("id").alias("feature_id")), "feature_id", "left_semi"
+    )
     # Memberships go first: a stop between the two writes then leaves none without its specimen.
-    remaining = members.replace(marked.where(F.isnull("is_deleted"))).read()
-    kept = specimens.replace(expired.join(stored, ["data_version"], "left_anti")).read()
+    remaining = store.delete("split_members", orphaned)
+    kept = store.delete("specimens", doomed)
 
     versions = kept.select(F.col("id").alias("feature_id"), "data_version")
     with_versions = left_join_past_nulls(remaining, versions, "feature_id")

@@ -7,31 +7,39 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyphae.learning.datasets import encoded_specimens, labelled_specimens
+from hyphae.functions.metrics import PASS_ACCURACY
+from hyphae.learning.datasets import encoded_specimens, labelled, labelled_specimens
 from hyphae.learning.export import export_nodes
+from hyphae.learning.feature_store import SCALED_FEATURES, FeatureStore
 from hyphae.learning.models import (
     FULL_BOOSTING,
     BoostedTrees,
     LogisticRegression,
+    Model,
     RandomForest,
     Recipe,
     TrainingSet,
 )
-from hyphae.learning.saved_model import FeatureList
-from hyphae.learning.tracking import Run, tracked
-from hyphae.operators import evaluation, membership, roc
+from hyphae.learning.saved_model import SavedModels
+from hyphae.learning.tracking import Lineage, Run, timestamp_name, tracked
+from hyphae.operators import evaluation, membership, parsing, roc
 from hyphae.operators.columns import as_doubles
 from hyphae.operators.encoding import BASIC_CATEGORIES
-from hyphae.operators.registry import PRODUCTION
+from hyphae.operators.ordering import number_rows
+from hyphae.operators.parsing import RECORD_KEY
+from hyphae.operators.registry import STAGING
 from hyphae.operators.splitting import side, split_exactly
-from hyphae.schema import DENSE_FEATURES, FEATURES, MEASUREMENTS
+from hyphae.schema import DENSE_FEATURES, FEATURES, MEASUREMENTS, TABLE_SCHEMAS
 from hyphae.session import materialize, run_together
+from hyphae.sources.deliveries import inbox_path, read_lines
 from hyphae.sources.outputs import Workspace
+from hyphae.sources.store import Store
 from hyphae.sources.tables import read_table, small_frame
 
 log = logging.getLogger(__name__)
 
 SEASONS = ("autumn", "spring", "summer", "winter")
+EXPERIMENT_FOREST = RandomForest(n_estimators=100, max_depth=10, min_leaf_rows=2)
 
 _COMPARISON_SCHEMA = (
     "model_type string, n_train bigint, n_test bigint, n_correct bigint, accuracy double, "
@@ -54,36 +62,48 @@ def _fit_test_and_save(
         scored = materialize(model.score(test).select("id", "label", "proba_1", "pred"))
         figures = evaluation.holdout_figures(scored, train.n_rows)
         run.log_metrics(figures)
-        model.save(workspace.output(f"models/{recipe.model_type}"), metrics=figures)
+        model.save(workspace.within(f"models/{recipe.model_type}"), metrics=figures)
     return scored, {"model_type": recipe.model_type, **figures}
 
 
+def _experiment_rows(store: Store, experiment_id: str | None) -> tuple[DataFrame, Sequence[str]]:
+    """An experiment's rows with `id`, `label` and `split`, each once per set, and their inputs."""
+    features = FeatureStore(store.workspace)
+    if experiment_id is not None and features.members(experiment_id).exists():
+        rows = features.rows_of(experiment_id).withColumnRenamed("class_encoded", "label")
+        return rows, SCALED_FEATURES
+    listed = membership.select_members(store.read("split_members"), experiment_id)
+    sides = listed.selectExpr("feature_id AS id", "split_name AS split").distinct()
+    return sides.join(labelled(store.read("specimens"), FEATURES), "id"), FEATURES
+
+
 def train_experiment_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     experiment_id: str | None = None,
-    forest: RandomForest = RandomForest(n_estimators=100, max_depth=10, min_leaf_rows=2),
+    forest: RandomForest = EXPERIMENT_FOREST,
     regression: LogisticRegression = LogisticRegression(),
 ) -> DataFrame:
     """Fit a forest and a regression on an experiment's stored training set; score its test set.
 
-    Takes the largest experiment unless one is named. Saves each model under `models` and their
-    figures as `model_metrics`.
+    Takes the largest experiment of `split_members` unless one is named, which may be any that a job
+    has added to the store in `output_dir`. Saves each model under `models` and their figures as
+    `model_metrics`.
     """
-    workspace = Workspace(spark, output_dir)
-    members = read_table(spark, data_dir, "split_members")
-    experiment_id = experiment_id or membership.largest_experiment(members)
-    specimens = labelled_specimens(spark, data_dir, FEATURES)
-    rows = materialize(membership.train_and_test_sets(members, specimens, experiment_id))
+    store = Store(spark, data_dir, output_dir)
+    workspace = store.workspace
+    experiment_id = experiment_id or membership.largest_experiment(store.read("split_members"))
+    rows, inputs = _experiment_rows(store, experiment_id)
+    rows = materialize(rows)
+    sizes = dict(rows.groupBy("split").count().collect())
     for name in ("train", "test"):
-        if side(rows, name).isEmpty():
+        if name not in sizes:
             raise ValueError(f"experiment {experiment_id} has no {name} rows")
-    validation = membership.select_members(members, experiment_id, ["validation"])
-    if membership.member_rows(validation, specimens).isEmpty():
+    if "validation" not in sizes:
         log.warning("experiment %s has no validation rows", experiment_id)
 
-    train = TrainingSet(side(rows, "train"), FEATURES)
+    train = TrainingSet(side(rows, "train"), inputs)
     test = side(rows, "test")
     with tracked(workspace, "experiment_models", experiment_id) as run:
         fit = partial(_fit_test_and_save, train=train, test=test, workspace=workspace, parent=run)
@@ -99,6 +119,46 @@ def train_experiment_models(
     return reduce(DataFrame.union, (predictions(*result) for result in results))
 
 
+def load_and_train_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    experiment_id: str | None = None,
+    data_version: str | None = None,
+    forest: RandomForest = EXPERIMENT_FOREST,
+    regression: LogisticRegression = LogisticRegression(),
+) -> DataFrame:
+    """Load the labelled delivered files into the store, split them, and train on what was stored.
+
+    The records become a data version of scaled features, as in `load_feature_store`, and
+    `train_experiment_models` then finds them by the experiment's id. Returns every stored record
+    with its split and both models' chances.
+    """
+    data_version = data_version or timestamp_name()
+    experiment_id = experiment_id or f"exp_{data_version}"
+    store = Store(spark, data_dir, output_dir)
+    workspace, features = store.workspace, FeatureStore(store.workspace)
+    extracted = workspace.table("extracted").part("data_version", data_version)
+
+    with Lineage(store.table("data_lineage"), experiment_id) as lineage:
+        if not extracted.exists():
+            with lineage.step("extract", inbox_path(data_dir, inbox), extracted.path) as step:
+                lines = read_lines(spark, data_dir, inbox).where(parsing.has_column("class"))
+                extracted.replace(number_rows(parsing.typed_records(lines), [], RECORD_KEY, "id"))
+                step.input_records = step.output_records = extracted.read().count()
+        features.add_version(extracted.read(), extracted.path, data_version, lineage)
+        features.add_split(data_version, experiment_id, lineage)
+
+    train_experiment_models(spark, data_dir, workspace.root, experiment_id, forest, regression)
+    stored = features.rows_of(experiment_id).where(F.col("data_version") == data_version)
+    rows = stored.selectExpr(*RECORD_KEY, *SCALED_FEATURES, "class_encoded AS label", "split")
+    for name, recipe in {"forest": forest, "regression": regression}.items():
+        model = Model.load(workspace.within(f"models/{recipe.model_type}"))
+        rows = model.score(rows).drop("pred").withColumnRenamed("proba_1", f"{name}_proba_1")
+    return rows
+
+
 def train_best_of_two(
     spark: SparkSession,
     data_dir: str,
@@ -155,7 +215,7 @@ def train_boosted_report(
         roc_points=roc.roc_points(scored),
     )
     examples = [row.asDict() for row in side(rows, "train").select(*DENSE_FEATURES).take(5)]
-    model.save(workspace.output("model"), metrics=figures, example_rows=examples)
+    model.save(workspace.within("model"), metrics=figures, example_rows=examples)
     return small_frame(spark, [figures], _REPORT_SCHEMA)
 
 
@@ -163,20 +223,32 @@ def export_serving_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stage: str = PRODUCTION,
+    stage: str = STAGING,
     trees: BoostedTrees = BoostedTrees(n_estimators=40, max_depth=5, learning_rate=0.2),
+    min_accuracy: float = PASS_ACCURACY,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Fit boosted trees on all specimens and write them as the table that the scoring jobs read.
+    """Fit boosted trees and write them, as one stage, into the table that the scoring jobs read.
 
-    The inputs are those of `model_features`. Returns the nodes; the folder of `model_nodes` that
-    holds them can be given to a scoring job as its `model_path`.
+    The inputs are those of `model_features`. A stratified fifth of the specimens is held out and
+    reported in `export_metrics`; below `min_accuracy` on it, nothing is exported. The other stage
+    keeps its trees, those of the input table or at `model_path`. Returns `model_nodes`, whose
+    folder can be given to any scoring job as its `model_path`.
     """
     workspace = Workspace(spark, output_dir)
-    features = FeatureList.load(spark, data_dir)
-    rows = encoded_specimens(spark, data_dir, features)
-    model = TrainingSet(rows, list(features.slots.values())).fit(trees)
-    nodes = export_nodes(model, features.names, stage, workspace.output("fitted_trees"))
-    return workspace.save("model_nodes", nodes)
+    served = SavedModels.load(spark, data_dir, model_path)
+    encoded = encoded_specimens(spark, data_dir, served.inputs)
+    rows = split_exactly(encoded, ["id"], {"test": 0.2}, stratify="label")
+    model = TrainingSet(side(rows, "train"), list(served.inputs.slots.values())).fit(trees)
+    figures = evaluation.tally(model.score(side(rows, "test")))
+    workspace.save_document("export_metrics", {"model_stage": stage, **figures})
+    if figures["accuracy"] < min_accuracy:
+        raise ValueError(f"held-out accuracy is {figures['accuracy']:.3f}, under {min_accuracy}")
+
+    nodes = [node.asDict() for node in served.nodes if node.model_stage != stage]
+    nodes += (dict(n, model_stage=stage) for n in export_nodes(spark, model, served.inputs.names))
+    numbered = [dict(node, node_id=no) for no, node in enumerate(nodes, start=1)]
+    return workspace.save("model_nodes", small_frame(spark, numbered, TABLE_SCHEMAS["model_nodes"]))
 
 
 def train_multiclass_model(

@@ -1,15 +1,14 @@
 """Finding out which settings and which inputs make a good model."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import chain
+from itertools import chain, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyphae.functions.draws import SEED
 from hyphae.learning.datasets import encoded_specimens, labelled_specimens
 from hyphae.learning.models import (
     TOP_FEATURES,
@@ -21,9 +20,10 @@ from hyphae.learning.models import (
 )
 from hyphae.learning.saved_model import FeatureList
 from hyphae.learning.tracking import tracked
+from hyphae.operators.evaluation import tally
 from hyphae.operators.splitting import side, split_exactly
 from hyphae.schema import DENSE_FEATURES
-from hyphae.session import materialize, run_together
+from hyphae.session import run_together
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.tables import small_frame
 
@@ -58,7 +58,7 @@ def fit_logistic_regression(
 
     weights = model.classifier.coefficients.toArray()
     objective = train.log_loss(model) + regression.penalty * float(weights @ weights) / 2
-    model.save(Workspace(spark, output_dir).output("model"), objective=objective)
+    model.save(Workspace(spark, output_dir).within("model"), objective=objective)
     coefficients = {"(intercept)": model.classifier.intercept}
     coefficients.update(zip(features.names, weights.tolist()))
     lines = [
@@ -68,38 +68,16 @@ def fit_logistic_regression(
     return small_frame(spark, lines, _COEFFICIENTS_SCHEMA)
 
 
-def _tally(scored: DataFrame) -> dict:
-    is_right = F.col("pred") == F.col("label")
-    n_test, n_correct = scored.agg(F.count("*"), F.count_if(is_right)).first()
-    return {"n_test": n_test, "n_correct": n_correct, "accuracy": n_correct / max(n_test, 1)}
-
-
-def _grow_and_test(
-    train: TrainingSet, test: DataFrame, sizes: Sequence[int], depth: int
-) -> Iterator[dict]:
-    """Test forests of rising size. Trees are independent, so each forest only adds to the last."""
-    n_grown = 0
-    voted = test.withColumn("votes", F.lit(0.0))
-    for size in sorted(set(sizes)):
-        added = RandomForest(n_estimators=size - n_grown, max_depth=depth, seed=SEED + n_grown)
-        votes = F.col("votes") + F.col("proba_1") * added.n_estimators
-        scored = train.fit(added).score(voted).withColumn("votes", votes)
-        voted = materialize(scored.select(*voted.columns))
-        majority = voted.withColumn("pred", (F.col("votes") > size / 2).cast("int"))
-        yield {"n_trees": size, "max_depth": depth, **_tally(majority)}
-        n_grown = size
-
-
 def _try_on_fold(
     rows: DataFrame, fold_no: int, sizes: Sequence[int], depths: Sequence[int]
 ) -> list[dict]:
     """How every setting does on one fold when it is fitted on the others."""
     train = TrainingSet(rows.where(F.col("split") != fold_no), DENSE_FEATURES)
-    return [
-        {**trial, "fold_no": fold_no}
-        for depth in set(depths)
-        for trial in _grow_and_test(train, side(rows, fold_no), sizes, depth)
-    ]
+    trials = []
+    for size, depth in product(set(sizes), set(depths)):
+        scored = train.fit(RandomForest(size, depth)).score(side(rows, fold_no))
+        trials.append({"n_trees": size, "max_depth": depth, "fold_no": fold_no, **tally(scored)})
+    return trials
 
 
 def grid_search_forest(
@@ -136,7 +114,7 @@ def grid_search_forest(
 
         best = min(means, key=lambda one: (-round(means[one], 12), one.n_estimators, one.max_depth))
         refitted = TrainingSet(rows, DENSE_FEATURES).fit(best)
-        refitted.save(workspace.output("model"), mean_accuracy=means[best])
+        refitted.save(workspace.within("model"), mean_accuracy=means[best])
 
     lines = [
         {**trial, "mean_accuracy": means[forest], "is_best": forest == best}
@@ -168,7 +146,7 @@ def feature_importance_top20(
     reduced = fit([name for name, _ in ranked])
     overall = {
         "top_dominance": ranked[0][1],
-        "reduced_accuracy": _tally(reduced.score(side(rows, "test")))["accuracy"],
+        "reduced_accuracy": tally(reduced.score(side(rows, "test")))["accuracy"],
     }
     lines = [
         {"importance_rank": rank, "feature_name": name, "importance": importance, **overall}

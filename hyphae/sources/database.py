@@ -1,13 +1,19 @@
 """Bulk writes to, and parallel reads from, a relational database over JDBC."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hyphae.session import materialize, new_folder, runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.hyphae.jdbc.url"
 
 
@@ -37,26 +43,53 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
-    def create_if_absent(self, table: str, like: DataFrame, column_types: str = "") -> None:
-        """Create a table with a frame's columns, with SQL types of one's own for some of them."""
-        types = {"createTableColumnTypes": column_types} if column_types else {}
-        like.limit(0).write.jdbc(self.url, table, "ignore", {**self.options, **types})
-
-    def append_missing(self, table: str, rows: DataFrame, key: str) -> None:
-        """Insert, in batches and over several connections, the rows whose key is not there yet."""
-        held = self._read_ranges(table, key).select(key)
+    def quoted(self, column: str) -> str:
+        """A column's name as the database's own SQL writes it."""
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    def create_if_absent(self, table: str, like: DataFrame, key: str, types: str = "") -> None:
+        """Create a table with a frame's columns, some of SQL `types`, and a whole-number key."""
+        if self._has(table):
+            return
+        options = {**self.options, **({"createTableColumnTypes": types} if types else {})}
+        with_required_key = like.limit(0).withColumn(key, F.coalesce(key, F.lit(0)))
+        with_required_key.write.jdbc(self.url, table, properties=options)
+        constraint = f"ALTER TABLE {table} ADD PRIMARY KEY ({self.quoted(key)})"
+        self._reader().load(dbtable=table, sessionInitStatement=constraint).collect()
+
+    def append_missing(self, table: str, rows: DataFrame, key: str, attempts: int = 3) -> None:
+        """Insert, in batches and over several connections, the rows whose key is not there yet.
+
+        A task that is lost just after its commit cannot insert its rows again, as the key refuses
+        them. The next attempt works out afresh what is still missing.
+        """
+        held = self.read(table, key).select(key)
         # Settled before the first insert, so that no task reads the table while others fill it.
-        new = materialize(rows.join(held, key, "left_anti").repartition(self.connections, key))
-        new.write.jdbc(
-            self.url, table, "append", {**self.options, "batchsize": str(self.batch_rows)}
-        )
-
-    def read(self, table: str, key: str) -> DataFrame:
-        """A table, read in ranges of its whole-number key; Spark pushes filters to the database.
-
-        A task that is lost just after its commit inserts its rows again, so copies are dropped.
+        new = materialize(rows.join(held, key, "anti").repartitionByRange(self.connections, key))
+        options = {**self.options, "batchsize": str(self.batch_rows)}
+        try:
+            new.sortWithinPartitions(key).write.jdbc(self.url, table, "append", options)
+        except Py4JJavaError:
+            if attempts <= 1:
+                raise
+            log.warning("loading %s failed; trying again with the rows that are left", table)
+            self.append_missing(table, rows, key, attempts - 1)
+
+    def read(self, relation: str, key: str) -> DataFrame:
+        """A table, or a query in brackets with an alias, read in ranges of a whole-number key.
+
+        Spark pushes filters on the result to the database.
         """
-        return self._read_ranges(table, key).distinct()
+        extremes = f"MIN({self.quoted(key)}) AS lowest, MAX({self.quoted(key)}) AS highest"
+        lowest, highest = self.query(f"SELECT {extremes} FROM {relation}").first()
+        return self._reader().load(
+            dbtable=relation,
+            partitionColumn=key,
+            lowerBound=lowest or 0,
+            upperBound=highest or 0,
+            numPartitions=self.connections,
+        )
 
     def query(self, sql: str) -> DataFrame:
         """The result of a statement in the database's own dialect, over one connection."""
@@ -67,15 +100,9 @@ class Database:
             url=self.url, fetchsize=self.batch_rows, **self.options
         )
 
-    def _read_ranges(self, table: str, key: str) -> DataFrame:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(key)
-        bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
-        lowest, highest = self.query(bounds).first()
-        return self._reader().load(
-            dbtable=table,
-            partitionColumn=key,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
-            numPartitions=self.connections,
-        )
+    def _has(self, table: str) -> bool:
+        try:
+            self._reader().load(dbtable=table)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True

@@ -20,20 +20,33 @@ from hyphae.sources import files
 log = logging.getLogger(__name__)
 
 
+def _shared_encoding(lines: DataFrame, path: str) -> str:
+    is_valid = F.is_valid_utf8("value")
+    telling = lines.where(~is_valid | (F.octet_length("value") > F.char_length("value")))
+    per_file = telling.groupBy("_metadata.file_path").agg(F.bool_and(is_valid).alias("is_utf8"))
+    examples = dict(per_file.groupBy("is_utf8").agg(F.min("file_path")).collect())
+    if len(examples) > 1:
+        raise ValueError(f"{path} mixes UTF-8 ({examples[True]}) with Latin-1 ({examples[False]})")
+    return "ISO-8859-1" if False in examples else "UTF-8"
+
+
 def read_delimited(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """A file, or a folder of like files, as text columns, with each row's `source_file`.
 
-    The delimiter is found from the header unless given. The text is taken for UTF-8 if all of it
-    is valid as such, and for Latin-1 otherwise.
+    The delimiter is found from the header unless given. A file is taken for UTF-8 if all of it is
+    valid as such, and for Latin-1 otherwise. Files that differ in encoding are refused here, and
+    files that differ in their header when the rows are read.
     """
     lines = spark.read.text(files.require(spark, path))
-    encoding = "UTF-8" if lines.where(~F.is_valid_utf8("value")).isEmpty() else "ISO-8859-1"
+    encoding = _shared_encoding(lines, path)
     header = F.decode(F.col("value").cast("binary"), encoding)
     found = F.lit(delimiter) if delimiter else detect_delimiter(header)
     layout = lines.limit(1).select(found.alias("delimiter")).first()
     if layout is None or layout.delimiter is None:
         raise ValueError(f"no known delimiter splits the header of {path}")
-    rows = spark.read.csv(path, sep=layout.delimiter, encoding=encoding, header=True, escape='"')
+    rows = spark.read.csv(
+        path, sep=layout.delimiter, encoding=encoding, header=True, escape='"', enforceSchema=False
+    )
     return rows.select("*", F.col("_metadata.file_path").alias("source_file"))
 
 

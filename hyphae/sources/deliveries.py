@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hyphae.operators.parsing import parse_lines
 from hyphae.schema import TABLE_SCHEMAS
 from hyphae.sources import files
-from hyphae.sources.tables import stream_batch_bytes, stream_parquet, table_path
+from hyphae.sources.tables import small_frame, stream_batch_bytes, stream_parquet, table_path
 
 _LOOSE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -34,11 +34,23 @@ def _as_deliveries(loose: DataFrame) -> DataFrame:
     )
 
 
+def unread_deliveries(spark: SparkSession, path: str) -> DataFrame | None:
+    """The loose files that Spark passes over, if any: empty ones, and hidden ones without bytes."""
+    unread = [] if _is_packed(files.require(spark, path)) else files.unread_files(spark, path)
+    rows = [dict(file._asdict(), content=None if file.is_hidden else b"") for file in unread]
+    if not rows:
+        return None
+    listed = small_frame(spark, rows, "path string, modified bigint, content binary")
+    return _as_deliveries(listed.withColumn("modificationTime", F.timestamp_millis("modified")))
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """All files at a path, subfolders included; it is an error if the path is not there."""
     if _is_packed(files.require(spark, path)):
         return spark.read.schema(TABLE_SCHEMAS["raw_files"]).parquet(path)
-    return _as_deliveries(spark.read.load(path, format="binaryFile", recursiveFileLookup=True))
+    read = _as_deliveries(spark.read.load(path, format="binaryFile", recursiveFileLookup=True))
+    unread = unread_deliveries(spark, path)
+    return read if unread is None else read.union(unread)
 
 
 def read_lines(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:

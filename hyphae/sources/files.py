@@ -1,9 +1,22 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The names that Spark takes for metadata or unfinished copies.
+_HIDDEN_NAME = r"(?s)_[^=]*|\..*|.*\._COPYING_"
+
+
+class UnreadFile(NamedTuple):
+    """A file that Spark's readers pass over, with the millisecond at which it last changed."""
+
+    path: str
+    modified: int
+    is_hidden: bool
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
@@ -42,12 +55,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a pattern."""
+    system, target = _resolve(spark, pattern)
+    return bool(system.globStatus(target))
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path is named as Parquet, or is a folder with files that are."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    system, pattern = _resolve(spark, f"{escape_glob(path)}/*.parquet")
-    return bool(system.globStatus(pattern))
+    return path.rstrip("/").endswith(".parquet") or matches(spark, f"{escape_glob(path)}/*.parquet")
+
+
+def unread_files(spark: SparkSession, path: str) -> Iterator[UnreadFile]:
+    """The files at or under a path that are empty, or hidden by their own or a folder's name."""
+    system, target = _resolve(spark, path)
+
+    def walk(folder, in_hidden_folder: bool) -> Iterator[UnreadFile]:
+        for entry in system.listStatus(folder):
+            place = entry.getPath()
+            is_hidden = in_hidden_folder or bool(re.fullmatch(_HIDDEN_NAME, place.getName()))
+            if entry.isDirectory():
+                yield from walk(place, is_hidden)
+            elif is_hidden or not entry.getLen():
+                yield UnreadFile(place.toString(), entry.getModificationTime(), is_hidden)
+
+    return walk(target, False)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -58,9 +90,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; it is an error if the file is there already."""
+    """Write a small UTF-8 file, in place of its earlier content."""
     system, target = _resolve(spark, path)
-    stream = system.create(target, False)
+    stream = system.create(target, True)
     try:
         stream.write(text.encode("utf-8"))
     finally:

@@ -1,29 +1,29 @@
 """Where jobs keep their tables, reports and models.
 
-Nothing is overwritten in place. Spark writes each change into a new `commit=...` folder, and an
-empty marker in `_commits/` then makes it visible. So a reader never sees half a write, a failed
-job leaves the table as it was, and a job may read the table it is replacing. Superseded folders
-stay until their owner clears them. A table has one writer at a time.
+A table is a plain folder that Spark's own writers append to or overwrite, so any reader of Parquet,
+CSV or JSON can be pointed at it. A table has one writer at a time.
 """
 
-import hashlib
 import json
+import logging
+import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from hyphae.operators.ordering import last_per_key
-from hyphae.session import new_folder, run_together
+from hyphae.functions.sql_text import quoted
+from hyphae.session import materialize, new_folder, run_together
 from hyphae.sources import files
 from hyphae.sources.tables import as_struct, small_frame
 
+log = logging.getLogger(__name__)
+
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CSV = {
     "header": True,
@@ -38,193 +38,151 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": _JSON}
 # CSV holds null as an empty field and empty text as "". The reader takes both for null unless it
 # is given another spelling of null, so it gets one that no file holds.
 _CSV_READ = {**_CSV, "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
-_READ_OPTIONS = {**_WRITE_OPTIONS, "csv": _CSV_READ}
-
-_MOST_FRAGMENTS = 32
-
-# The metadata of a struct column that has the layout of an ML vector and is to be read as one.
-STORED_AS_VECTOR = {"stored_as": "vector"}
+_READ_OPTIONS = {**_WRITE_OPTIONS, "csv": {**_CSV_READ, "inferSchema": True}}
 
 
-class Commit(NamedTuple):
-    """One finished write: its folder, whether it appends or replaces, and its batch's digest."""
+class Partitioning(NamedTuple):
+    """How rows are dealt into folders `<name>=<value>`; the value is a date or a number."""
 
     name: str
-    mode: str
-    batch: str
-
-
-def _digest(batch: str) -> str:
-    return hashlib.sha256(batch.encode("utf-8")).hexdigest()[:32]
+    value: Column
 
 
-def _as_read(field: StructField) -> StructField:
-    return StructField(field.name, VectorUDT()) if field.metadata == STORED_AS_VECTOR else field
+def by_day(day: Column) -> Partitioning:
+    """A folder for each day."""
+    return Partitioning("day", day)
 
 
-@dataclass(frozen=True)
-class Output:
-    """A folder whose content changes only by whole, finished writes."""
+def by_month(day: Column) -> Partitioning:
+    """A folder for each month."""
+    return Partitioning("month", F.trunc(day, "month"))
 
-    spark: SparkSession
-    path: str
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._commits())
+def by_bucket(key: str, buckets: int = 8) -> Partitioning:
+    """A fixed number of folders, chosen by the hash of a key."""
+    return Partitioning("bucket", F.pmod(F.hash(key), F.lit(buckets)))
 
-    def holds(self, batch: str) -> bool:
-        """Whether a write under this batch name has finished."""
-        return _digest(batch) in {commit.batch for commit in self._commits()}
 
-    def folders(self) -> list[str]:
-        """The folders that make up the content now: the last replacement and later appends."""
-        return [self._folder(commit.name) for commit in self._current_commits()]
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A folder of rows. With a declared `schema` it reads as empty before its first write.
 
-    def latest_folder(self) -> str:
-        """The folder of the last finished write."""
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.folders()[-1]
-
-    def publish(
-        self, write: Callable[[str], None], mode: str = "replace", batch: str | None = None
-    ) -> None:
-        """Have `write` fill a new folder, then make it visible; a batch is only written once."""
-        commits = self._commits()
-        digest = _digest(batch or uuid.uuid4().hex)
-        if any(commit.batch == digest for commit in commits):
-            return
-        name = f"{len(commits) + 1:010d}-{uuid.uuid4().hex[:8]}"
-        write(self._folder(name))
-        files.write_text(self.spark, f"{self.path}/_commits/{name}.{mode}.{digest}", "")
-
-    def _commits(self) -> list[Commit]:
-        markers = files.list_names(self.spark, f"{self.path}/_commits")
-        return [Commit(*marker.split(".")) for marker in markers]
-
-    def _current_commits(self) -> list[Commit]:
-        commits = self._commits()
-        replacements = [no for no, commit in enumerate(commits) if commit.mode == "replace"]
-        return commits[max(replacements, default=0) :]
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/commit={name}"
-
-
-@dataclass(frozen=True)
-class Table(Output):
-    """Rows kept as Parquet, CSV or JSON; each write records its layout for later readers.
-
-    A table with a declared `schema` reads as empty before its first write. `initial` rows are
-    part of the table until it is first replaced; they are read where they lie, not copied. In a
-    table with a `key`, a row supersedes earlier rows of the same key.
+    A table with a `partitioning` needs a schema. It is rewritten by dynamic partition overwrite:
+    it stays readable while new rows are computed, from itself if need be, and a write that fails
+    leaves it as it was.
     """
 
+    spark: SparkSession
+    path: str
     schema: str | StructType | None = None
     format: str = "parquet"
-    partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    initial: DataFrame | None = None
+    partitioning: Partitioning | None = None
+
+    def exists(self) -> bool:
+        """Whether a write of the table, or of one of its parts, has finished."""
+        markers = (f"{files.escape_glob(self.path)}{'/*' * depth}/_SUCCESS" for depth in range(3))
+        return any(files.matches(self.spark, marker) for marker in markers)
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned frame."""
-        commits = self._current_commits()
-        if not commits:
-            return self._before_first_write()
-        rows, key = self._load(commits)
-        if self.initial is not None and commits[0].mode == "append":
-            rows = self.initial.withColumn("commit", F.lit("")).unionByName(rows)
-        elif len(commits) == 1:
-            return rows.drop("commit")
-        return (last_per_key(rows, key, ["commit"]) if key else rows).drop("commit")
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were written under one batch name."""
-        commits = [commit for commit in self._commits() if commit.batch == _digest(batch)]
-        if not commits:
-            raise FileNotFoundError(f"{self.path} holds no batch {batch!r}")
-        return self._load(commits)[0].drop("commit")
-
-    def read_last_write(self) -> DataFrame:
-        """The rows that the last finished write brought."""
-        return self._load(self._commits()[-1:])[0].drop("commit")
-
-    def missing(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Those of the rows whose `on` columns match no row of their partition of the table."""
-        if not self.exists() and self.initial is None:
-            return rows
-        held = self.read()
-        if not held.inputFiles():
-            return rows
-        for name in self.partition_by:
-            # One value per folder that the rows would be written to, such as a few days.
-            touched = [value for (value,) in rows.select(name).distinct().collect()]
-            held = held.where(F.col(name).isin(touched))
-        return rows.join(held, [*on, *self.partition_by], "left_anti").select(*rows.columns)
-
-    def create_if_absent(self) -> "Table":
-        """Give a table that has never been written its declared schema and no rows."""
-        if not self.exists():
-            self.publish(partial(self._describe, as_struct(self.schema)))
-        return self
+        """The rows as of now."""
+        if self.exists():
+            return self._load([self.path])
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self._load([])
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        """Add rows; nothing happens if this batch has been written before."""
-        return self._write(rows, "append", batch)
+    def part(self, column: str, value: str) -> "Table":
+        """The rows that have one value in a column, as a table that is written on its own."""
+        schema = self.schema and StructType([f for f in as_struct(self.schema) if f.name != column])
+        escaped = re.sub(r"[^\w.\-\x80-\U0010ffff]", lambda sign: f"%{ord(sign[0]):02X}", value)
+        return Table(self.spark, f"{self.path}/{column}={escaped}", schema, self.format)
 
-    def append_missing(self, rows: DataFrame, on: Sequence[str]) -> "Table":
-        """Add those rows that the table does not hold yet."""
-        return self.append(self.missing(rows, on))
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that these rows belong in, such as a few days."""
+        return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        """Make these rows the whole table."""
-        return self._write(rows, "replace", batch)
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows of some partitions; the others are not even listed."""
+        return self._load(self._existing_folders(values))
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        """Add or supersede rows by key, at the cost of these rows rather than of the table."""
-        return self.append(rows, batch).compact_if_fragmented()
+    def missing(self, rows: DataFrame, on: Sequence[str], within: list | None = None) -> DataFrame:
+        """Those of the rows whose `on` columns match no row of the table.
 
-    def compact_if_fragmented(self) -> "Table":
-        """Rewrite the rows as one commit once they lie in many, so that reading stays quick."""
-        return self.replace(self.read()) if len(self.folders()) > _MOST_FRAGMENTS else self
+        Only the rows' own partitions are searched; `within` names them if they are known already.
+        """
+        if not self.exists():
+            return rows
+        if self.partitioning is None:
+            held = self.read()
+        else:
+            held = self.read_partitions(self.partitions_of(rows) if within is None else within)
+        return rows.join(held, list(on), "left_anti").select(*rows.columns)
+
+    def append(self, rows: DataFrame) -> "Table":
+        """Add rows, creating the table if it is absent."""
+        return self._write(rows, "append", gather=True)
+
+    def append_missing(
+        self, rows: DataFrame, on: Sequence[str], within: list | None = None
+    ) -> "Table":
+        """Add the rows that are `missing`, so that doing it twice adds nothing."""
+        if not self.exists():
+            return self._write(rows, "overwrite", gather=True)
+        return self.append(self.missing(rows, on, within))
 
-    def _before_first_write(self) -> DataFrame:
-        if self.initial is not None:
-            return self.initial
-        if self.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return small_frame(self.spark, [], self.schema)
+    def replace(self, rows: DataFrame) -> "Table":
+        """Make these rows the whole table."""
+        if self.partitioning is None or not self.exists():
+            return self._write(rows, "overwrite")
+        names = files.list_names(self.spark, self.path)
+        prefix = f"{self.partitioning.name}="
+        return self._swap(rows, [f"{self.path}/{n}" for n in names if n.startswith(prefix)])
+
+    def merge(self, rows: DataFrame, keys: DataFrame) -> "Table":
+        """Put rows in place of all that match one of the `keys`; only their partitions change."""
+        if not self.exists():
+            return self._write(rows, "overwrite", gather=True)
+        folders = self._existing_folders(self.partitions_of(keys))
+        others = self._load(folders).join(keys, keys.columns, "left_anti")
+        return self._swap(others.unionByName(materialize(self._conformed(rows))), folders)
+
+    def _folder(self, value: object) -> str:
+        return f"{self.path}/{self.partitioning.name}={value}"
+
+    def _existing_folders(self, values: Iterable) -> list[str]:
+        return [folder for folder in map(self._folder, values) if files.exists(self.spark, folder)]
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        options = {**_READ_OPTIONS[self.format], "basePath": self.path}
+        return self._conformed(self.spark.read.load(folders, self.format, self.schema, **options))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        fields = as_struct(self.schema or rows.schema)
+        if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]:
+            return rows
+        return rows.select(*(F.col(quoted(f.name)).cast(f.dataType) for f in fields.toNullable()))
+
+    def _swap(self, rows: DataFrame, folders: list[str]) -> "Table":
+        """Overwrite the partitions that get rows, and empty those of the folders that get none."""
+        filled = set(map(self._folder, self.partitions_of(rows)))
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for folder in set(folders) - filled:
+            nothing = self._load([]).drop(self.partitioning.name)
+            Table(self.spark, folder, format=self.format).replace(nothing)
+        return self
 
-    def _write(self, rows: DataFrame, mode: str, batch: str | None) -> "Table":
-        if self.schema is not None:
-            rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in as_struct(self.schema)))
-        if self.partition_by:
+    def _write(self, rows: DataFrame, mode: str, gather: bool = False, **options: str) -> "Table":
+        rows, folder_columns = self._conformed(rows), []
+        if self.partitioning is not None:
+            rows, folder_columns = rows.withColumn(*self.partitioning), [self.partitioning.name]
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-
-        def write(folder: str) -> None:
-            writer = rows.write.format(self.format).options(**_WRITE_OPTIONS[self.format])
-            writer.partitionBy(*self.partition_by).save(folder)
-            self._describe(StructType(list(map(_as_read, rows.schema))), folder)
-
-        self.publish(write, mode, batch)
+            rows = rows.hint("rebalance", *folder_columns) if gather else rows
+        options = {"partitionOverwriteMode": "static", **_WRITE_OPTIONS[self.format], **options}
+        rows.write.save(self.path, self.format, mode, folder_columns, **options)
         return self
 
-    def _describe(self, schema: StructType, folder: str) -> None:
-        layout = {"format": self.format, "key": list(self.key), "schema": schema.jsonValue()}
-        files.write_text(self.spark, f"{folder}/_layout.json", json.dumps(layout))
-
-    def _load(self, commits: Sequence[Commit]) -> tuple[DataFrame, list[str]]:
-        """The rows of these commits, each with its `commit`, and the table's recorded key."""
-        folders = [self._folder(commit.name) for commit in commits]
-        layout = json.loads(files.read_text(self.spark, f"{folders[-1]}/_layout.json"))
-        schema = StructType.fromJson(layout["schema"]).add("commit", "string")
-        options = {**_READ_OPTIONS[layout["format"]], "basePath": self.path}
-        rows = self.spark.read.load(folders, layout["format"], schema, **options)
-        # Spark moves the columns that it finds in folder names to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names), layout["key"]
-
 
 class Workspace:
     """The folder that holds all outputs of a job; by default a new one in the shared folder."""
@@ -232,22 +190,24 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark)
+        if not root:
+            log.info("outputs go to %s", self.root)
+
+    def path(self, name: str) -> str:
+        """Where an output of this name lies."""
+        return f"{self.root}/{name}"
 
     def within(self, name: str) -> "Workspace":
         """A subfolder as a workspace of its own."""
-        return Workspace(self.spark, f"{self.root}/{name}")
-
-    def output(self, name: str) -> Output:
-        """An output that is not a table, such as a model."""
-        return Output(self.spark, f"{self.root}/{name}")
+        return Workspace(self.spark, self.path(name))
 
     def table(self, name: str, **layout) -> Table:
         """A table of the workspace; `layout` are the fields of `Table`."""
-        return Table(self.spark, f"{self.root}/{name}", **layout)
+        return Table(self.spark, self.path(name), **layout)
 
     def save(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
         """Replace a table with these rows and return them as read back from it."""
-        return self.table(name, format=format).replace(rows).read()
+        return self.table(name, schema=rows.schema, format=format).replace(rows).read()
 
     def save_all(self, format: str = "parquet", **tables: DataFrame) -> list[DataFrame]:
         """`save` several independent tables, by name, at the same time."""
@@ -256,16 +216,18 @@ class Workspace:
     def reuse_or_save(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table's rows if it has been written; otherwise build, write and return them."""
         table = self.table(name)
-        return (table if table.exists() else table.replace(build())).read()
+        return table.read() if table.exists() else self.save(name, build())
 
     def save_document(self, name: str, document: Mapping) -> None:
         """Replace a small JSON document, such as a summary or a few fitted constants."""
         text = json.dumps(document, indent=2, default=str)
-        self.output(name).publish(
-            lambda folder: files.write_text(self.spark, f"{folder}/{name}.json", text)
-        )
+        files.write_text(self.spark, self.path(f"{name}.json"), text)
+
+    def has_document(self, name: str) -> bool:
+        """Whether a document has been saved under this name."""
+        return files.exists(self.spark, self.path(f"{name}.json"))
 
     def load_document(self, name: str) -> dict:
         """The document that was last saved under this name."""
-        folder = self.output(name).latest_folder()
-        return json.loads(files.read_text(self.spark, f"{folder}/{name}.json"))
+        path = files.require(self.spark, self.path(f"{name}.json"))
+        return json.loads(files.read_text(self.spark, path))

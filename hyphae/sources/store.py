@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyphae.functions.values import add_up
+from hyphae.functions.values import add_up, utc_day
 from hyphae.schema import TABLE_SCHEMAS
 from hyphae.session import run_together
-from hyphae.sources.outputs import Table, Workspace
+from hyphae.sources.outputs import Table, Workspace, by_month
 from hyphae.sources.tables import read_table
 
 STORE_KEYS = {
@@ -22,35 +22,38 @@ STORE_KEYS = {
 class Store:
     """The store's tables in a workspace.
 
-    Each starts out as the input table of its name, which is only ever read; all changes are kept
-    in the workspace.
+    Each is loaded from the input table of its name when a job first changes it; the inputs are only
+    ever read. The keys of deleted rows are kept under `deleted`, so no later load brings them back.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.workspace = Workspace(spark, output_dir)
+        self.workspace = Workspace(spark, store_dir)
+
+    def read(self, name: str) -> DataFrame:
+        """A table's rows: the input's, as long as the store has no copy of its own."""
+        stored = self._stored(name)
+        return stored.read() if stored.exists() else self._input(name)
 
     def table(self, name: str) -> Table:
-        """One table of the store."""
-        source = read_table(self.spark, self.data_dir, name)
-        return self.workspace.table(name, schema=TABLE_SCHEMAS[name], initial=source)
+        """A table to be changed, loaded first if it is absent."""
+        stored = self._stored(name)
+        return stored if stored.exists() else stored.replace(self._input(name))
 
     def set_up(self) -> None:
-        """Create each table that is absent and load the input rows that it does not hold yet."""
-
-        def load(name: str) -> None:
-            table = self.table(name).create_if_absent()
-            key = [STORE_KEYS[name]]
-            # Usually nothing is missing, and the keys alone can tell so.
-            if not table.missing(table.initial.select(*key), key).isEmpty():
-                table.append_missing(table.initial, key)
+        """Create each table that is absent and load the input rows that it has never held."""
+        run_together(*(partial(self._load_new_rows, name) for name in STORE_KEYS))
 
-        run_together(*(partial(load, name) for name in STORE_KEYS))
+    def delete(self, name: str, doomed: DataFrame) -> DataFrame:
+        """Take the rows with the keys of these out of a table for good; returns the others."""
+        key = [STORE_KEYS[name]]
+        self._deleted(name).append_missing(doomed.select(*key), key)
+        return self._stored(name).replace(self.read(name).join(doomed, key, "left_anti")).read()
 
     def contents(self, name: str) -> DataFrame:
         """One row on what a table holds: its shape, null cells and the time it spans."""
-        rows = self.table(name).read()
+        rows = self.read(name)
         n_rows = F.count("*")
         return rows.agg(
             F.lit(name).alias("table_name"),
@@ -61,3 +64,25 @@ class Store:
             F.max("created_at").alias("last_created_at"),
             (n_rows > 0).alias("has_data"),
         )
+
+    def _input(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def _stored(self, name: str) -> Table:
+        months = by_month(utc_day("created_at"))
+        return self.workspace.table(name, schema=TABLE_SCHEMAS[name], partitioning=months)
+
+    def _deleted(self, name: str) -> Table:
+        return self.workspace.table(f"deleted/{name}")
+
+    def _load_new_rows(self, name: str) -> None:
+        stored, key = self._stored(name), [STORE_KEYS[name]]
+
+        def never_held(rows: DataFrame) -> DataFrame:
+            return self._deleted(name).missing(rows, key).join(stored.read(), key, "left_anti")
+
+        if not stored.exists():
+            self.table(name)
+        # Usually nothing is new, and the keys alone can tell so.
+        elif not never_held(self._input(name).select(*key)).isEmpty():
+            stored.append(never_held(self._input(name)))

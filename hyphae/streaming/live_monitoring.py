@@ -1,6 +1,7 @@
 """Live figures over the feed of served predictions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,30 +9,47 @@ from pyspark.sql import functions as F
 from hyphae.functions.metrics import ACCURACY_TARGET, RECALL_TARGET, Confusion, cell_counts
 from hyphae.functions.statistics import settled
 from hyphae.functions.values import MICROS_PER_DAY, utc_day
-from hyphae.operators.columns import count_values, drop_copies, stack_text
+from hyphae.operators.columns import count_values, stack_text
 from hyphae.operators.drift import SHIFT_LIMIT, CategoryBaseline
+from hyphae.operators.joins import Lookup
 from hyphae.operators.predictions import is_judged, with_outcomes
-from hyphae.schema import SERVED_CATEGORIES
-from hyphae.sources.outputs import Workspace
-from hyphae.sources.tables import read_table, stream_table
-from hyphae.streaming.runner import await_streams, first_deliveries, start_stream
+from hyphae.schema import SERVED_CATEGORIES, TABLE_SCHEMAS
+from hyphae.session import materialize
+from hyphae.sources.outputs import Table, Workspace, by_bucket, by_day, by_month
+from hyphae.sources.tables import day_frame, read_table, stream_table
+from hyphae.streaming.runner import keep_first_deliveries, run_stream
+
+_DAILY_SCHEMA = (
+    "day date, model_type string, n_rows bigint, n_poisonous bigint, positive_rate double, "
+    "mean_probability double, n_late bigint"
+)
+_SLIDING_SCHEMA = (
+    "day date, window_start timestamp, model_type string, n_rows bigint, accuracy double, "
+    "recall double, below_target boolean"
+)
+_SESSIONS_SCHEMA = (
+    "model_version string, first_at timestamp, last_at timestamp, n_rows bigint, n_poisonous bigint"
+)
+_ALERTS_SCHEMA = "day date, feature string, n_values bigint, n_unseen bigint, distance double"
+
+DayReader = Callable[[set[date]], DataFrame]
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "prediction_logs")
 
 
-def _served(feed: DataFrame, *columns: str) -> DataFrame:
-    return first_deliveries(with_outcomes(feed).select("id", *columns), "id")
+def _keep(
+    workspace: Workspace, name: str, arrived: DataFrame, *columns: str
+) -> tuple[set[date], DayReader]:
+    """Keep these columns of each prediction once; returns the batch's days and a reader of days."""
+    narrow = with_outcomes(arrived).select("id", "day", *columns)
+    seen = workspace.table(f"seen/{name}", schema=narrow.schema, partitioning=by_day(F.col("day")))
+    return set(keep_first_deliveries(seen, narrow, "id")), seen.read_partitions
 
 
-def _keep_current(
-    figures: DataFrame, workspace: Workspace, name: str, key: Sequence[str], every: str | None
-) -> DataFrame:
-    """Keep a streaming aggregate in a table, writing only the rows that each batch changes."""
-    table = workspace.table(name, schema=figures.schema, key=key)
-    await_streams(start_stream(figures, workspace, name, table.upsert, every))
-    return table.read()
+def _table_of_days(workspace: Workspace, name: str, schema: str) -> Table:
+    return workspace.table(name, schema=schema, partitioning=by_month(F.col("day")))
 
 
 def stream_daily_monitor(
@@ -42,37 +60,37 @@ def stream_daily_monitor(
     These figures need no true classes, so they are the earliest sign that a model has changed its
     behaviour. A late row counts on the day it was served, and also in `n_late`.
     """
-    key = ["day", "model_type"]
-    rows = _served(_feed(spark, data_dir), *key, "pred", "proba_1", "logged_at")
-    figures = rows.groupBy(*key).agg(
-        F.count("*").alias("n_rows"),
-        F.sum("pred").alias("n_poisonous"),
-        F.avg("pred").alias("positive_rate"),
-        F.avg("proba_1").alias("mean_probability"),
-        F.count_if(utc_day("logged_at") > F.col("day")).alias("n_late"),
-    )
-    return _keep_current(figures, Workspace(spark, output_dir), "daily_figures", key, every)
+    workspace, name = Workspace(spark, output_dir), "daily_figures"
+    table = _table_of_days(workspace, name, _DAILY_SCHEMA)
+
+    def handle(arrived: DataFrame, _: str) -> None:
+        days, read = _keep(workspace, name, arrived, "model_type", "pred", "proba_1", "logged_at")
+        figures = (
+            read(days)
+            .groupBy("day", "model_type")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.sum("pred").alias("n_poisonous"),
+                F.avg("pred").alias("positive_rate"),
+                F.avg("proba_1").alias("mean_probability"),
+                F.count_if(utc_day("logged_at") > F.col("day")).alias("n_late"),
+            )
+        )
+        table.merge(figures, day_frame(spark, days))
 
+    run_stream(_feed(spark, data_dir), workspace, name, handle, every)
+    return table.read()
 
-def stream_sliding_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep accuracy and poisonous recall over 24 hours, every 6 hours, in `sliding_accuracy`.
 
-    Rows logged more than a day after they were served go to `late_rows` instead. That is decided
-    from the row itself, not by a watermark, so the order of arrival cannot change the result.
-    """
-    workspace = Workspace(spark, output_dir)
-    judged = _feed(spark, data_dir).where(is_judged())
-    is_late = F.unix_micros("logged_at") - F.unix_micros("created_at") > MICROS_PER_DAY
+def _sliding_figures(rows: DataFrame) -> DataFrame:
     counts = Confusion.from_columns()
     recall = F.try_divide(counts.tp, counts.support)
     is_below = (counts.accuracy < ACCURACY_TARGET) | (recall < RECALL_TARGET).eqNullSafe(True)
-    figures = (
-        _served(judged.where(~is_late), "created_at", "model_type", "label", "pred")
-        .groupBy(F.window("created_at", "24 hours", "6 hours"), "model_type")
+    return (
+        rows.groupBy(F.window("created_at", "24 hours", "6 hours"), "model_type")
         .agg(*cell_counts())
         .select(
+            utc_day("window.start").alias("day"),
             F.col("window.start").alias("window_start"),
             "model_type",
             counts.total.alias("n_rows"),
@@ -81,47 +99,43 @@ def stream_sliding_accuracy(
             is_below.alias("below_target"),
         )
     )
-    key = ["window_start", "model_type"]
-    table = workspace.table("sliding_accuracy", schema=figures.schema, key=key)
-    late = workspace.table("late_rows", key=["id"])
 
-    def set_aside(rows: DataFrame, batch: str) -> None:
-        late.upsert(drop_copies(rows, ["id"]), batch)
 
-    await_streams(
-        start_stream(figures, workspace, "sliding_accuracy", table.upsert, every),
-        start_stream(judged.where(is_late), workspace, "late_rows", set_aside, every),
-    )
-    return table.read()
+def _with_neighbours(days: set[date], step: int) -> set[date]:
+    return days | {day + timedelta(days=step) for day in days}
 
 
-def stream_serving_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    gap_minutes: int = 30,
-    every: str | None = None,
+def stream_sliding_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Each version's stretches of serving without a pause of more than `gap_minutes`.
+    """Keep accuracy and poisonous recall over 24 hours, every 6 hours, in `sliding_accuracy`.
 
-    The stream keeps `serving_slots`, one row per version and slot of that length. Rows of one slot
-    always belong together, so sessions follow from joining neighbouring slots: a late row can merge
-    two of them, and even the busiest version brings only a few dozen slots a day to the window.
+    Rows logged more than a day after they were served go to `late_rows` instead. That is decided
+    from the row itself, not by a watermark, so the order of arrival cannot change the result.
     """
-    feed = _feed(spark, data_dir).where(F.isnotnull("model_version"))
-    per_slot = (
-        _served(feed, "model_version", "created_at", "pred")
-        .groupBy("model_version", F.window("created_at", f"{gap_minutes} minutes").alias("slot"))
-        .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count("*").alias("n_rows"),
-            F.sum("pred").alias("n_poisonous"),
-        )
+    workspace, name = Workspace(spark, output_dir), "sliding_accuracy"
+    table = _table_of_days(workspace, name, _SLIDING_SCHEMA)
+    late = workspace.table(
+        "late_rows",
+        schema=TABLE_SCHEMAS["prediction_logs"],
+        partitioning=by_month(utc_day("created_at")),
     )
-    workspace = Workspace(spark, output_dir)
-    slots = _keep_current(per_slot, workspace, "serving_slots", ["model_version", "slot"], every)
+    is_late = F.unix_micros("logged_at") - F.unix_micros("created_at") > MICROS_PER_DAY
+
+    def handle(arrived: DataFrame, _: str) -> None:
+        keep_first_deliveries(late, arrived.where(is_late), "id")
+        timely = arrived.where(~is_late)
+        days, read = _keep(workspace, name, timely, "created_at", "model_type", "label", "pred")
+        # A row's windows start on its day or the day before, and each reaches into the next day.
+        starts = _with_neighbours(days, -1)
+        figures = _sliding_figures(read(_with_neighbours(starts, 1)))
+        table.merge(figures.where(F.col("day").isin(starts)), day_frame(spark, starts))
+
+    run_stream(_feed(spark, data_dir).where(is_judged()), workspace, name, handle, every)
+    return table.read().drop("day")
 
+
+def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = Window.partitionBy("model_version").orderBy("first_at")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
     return (
@@ -134,39 +148,65 @@ def stream_serving_sessions(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_poisonous").alias("n_poisonous"),
         )
-        .drop("session_no")
     )
 
 
+def stream_serving_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_minutes: int = 30,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep in `serving_sessions` each version's stretches without a pause over `gap_minutes`.
+
+    `serving_slots` has one row per version and slot of that length. Rows of one slot always belong
+    together, so each batch joins the neighbouring slots of the versions it touches: a late row can
+    merge two sessions, and even the busiest version brings only a few dozen slots a day.
+    """
+    workspace, name = Workspace(spark, output_dir), "serving_sessions"
+    slots = _table_of_days(workspace, "serving_slots", f"day date, {_SESSIONS_SCHEMA}")
+    table = workspace.table(name, schema=_SESSIONS_SCHEMA, partitioning=by_bucket("model_version"))
+
+    def handle(arrived: DataFrame, _: str) -> None:
+        days, read = _keep(workspace, name, arrived, "model_version", "created_at", "pred")
+        per_slot = materialize(
+            read(days)
+            .groupBy("day", "model_version", F.window("created_at", f"{gap_minutes} minutes"))
+            .agg(
+                F.min("created_at").alias("first_at"),
+                F.max("created_at").alias("last_at"),
+                F.count("*").alias("n_rows"),
+                F.sum("pred").alias("n_poisonous"),
+            )
+        )
+        slots.merge(per_slot, day_frame(spark, days))
+        versions = Lookup(per_slot.select("model_version").distinct())
+        own_slots = versions.join(slots.read(), ["model_version"], "left_semi")
+        table.merge(_join_slots(own_slots, gap_minutes), versions.facts)
+
+    feed = _feed(spark, data_dir).where(F.isnotnull("model_version"))
+    run_stream(feed, workspace, name, handle, every)
+    return table.read()
+
+
 def stream_drift_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep in `drift_alerts` the days whose category shares lie far from the training data's.
 
-    Each batch updates `category_counts` and judges again only the days it touched, so later rows
-    can withdraw an alert as well as raise one.
+    Each batch judges again only the days it touched, so later rows can withdraw an alert as well as
+    raise one.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace, name = Workspace(spark, output_dir), "drift_alerts"
     baseline = CategoryBaseline(read_table(spark, data_dir, "specimens"), SERVED_CATEGORIES)
-    inputs = _served(_feed(spark, data_dir), "day", *SERVED_CATEGORIES)
-    changing = count_values(stack_text(inputs, SERVED_CATEGORIES, ["day"]))
-    counts = workspace.table("category_counts", key=["day", "column_name", "value"])
-    alerts = workspace.table(
-        "drift_alerts",
-        schema="day date, feature string, n_values bigint, n_unseen bigint, distance double",
-    )
+    table = _table_of_days(workspace, name, _ALERTS_SCHEMA)
+
+    def handle(arrived: DataFrame, _: str) -> None:
+        days, read = _keep(workspace, name, arrived, *SERVED_CATEGORIES)
+        counts = count_values(stack_text(read(days), SERVED_CATEGORIES, ["day"]))
+        distances = baseline.compare(counts, ["day"]).withColumnRenamed("full_distance", "distance")
+        table.merge(distances.where(settled("distance") > SHIFT_LIMIT), day_frame(spark, days))
 
-    def handle(changed: DataFrame, batch: str) -> None:
-        counts.upsert(changed, batch)
-        first_day, last_day = changed.agg(F.min("day"), F.max("day")).first()
-        if first_day is None:
-            return
-        is_touched = F.col("day").between(first_day, last_day)
-        distances = baseline.compare(counts.read().where(is_touched), ["day"])
-        raised = distances.withColumnRenamed("full_distance", "distance")
-        raised = raised.where(settled("distance") > SHIFT_LIMIT)
-        standing = alerts.read().where(~is_touched)
-        alerts.replace(standing.unionByName(raised.select(*standing.columns)), batch)
-
-    await_streams(start_stream(changing, workspace, "drift_alerts", handle, every))
-    return alerts.read()
+    run_stream(_feed(spark, data_dir), workspace, name, handle, every)
+    return table.read()

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.values import utc_day
 from hyphae.operators import experiments, registry
-from hyphae.operators.columns import drop_copies
 from hyphae.operators.joins import Lookup
-from hyphae.sources.outputs import Workspace
+from hyphae.sources.outputs import Workspace, by_bucket, by_day
 from hyphae.sources.tables import read_table, stream_table
-from hyphae.streaming.runner import await_streams, first_deliveries, start_stream
+from hyphae.streaming.runner import keep_first_deliveries, run_stream
 
 _MODEL_STATE_SCHEMA = (
     "model_name string, n_versions bigint, production_version string, production_since timestamp, "
@@ -27,14 +26,23 @@ def stream_exactly_once_copy(
     """
     workspace = Workspace(spark, output_dir)
     feed = stream_table(spark, data_dir, "prediction_logs").withColumn("day", utc_day("created_at"))
-    analytics = workspace.table("analytics_log", schema=feed.schema, partition_by=["day"])
-    analytics.create_if_absent()
+    table = workspace.table("analytics_log", schema=feed.schema, partitioning=by_day(F.col("day")))
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        analytics.append(analytics.missing(drop_copies(rows, ["id", "day"]), ["id"]), batch)
+    def handle(arrived: DataFrame, _: str) -> None:
+        keep_first_deliveries(table, arrived, "id")
 
-    await_streams(start_stream(feed, workspace, "analytics_log", handle, every, stateful=False))
-    return analytics.read()
+    run_stream(feed, workspace, "analytics_log", handle, every)
+    return table.read()
+
+
+def _whole_history(
+    workspace: Workspace, name: str, arrived: DataFrame, key: str, subject: str
+) -> tuple[DataFrame, DataFrame]:
+    """Keep a batch in a table; returns the subjects it mentions and all rows kept about them."""
+    kept = workspace.table(name, schema=arrived.schema, partitioning=by_bucket(subject))
+    buckets = keep_first_deliveries(kept, arrived, key)
+    mentioned = Lookup(arrived.select(subject).distinct())
+    return mentioned.facts, mentioned.join(kept.read_partitions(buckets), [subject], "left_semi")
 
 
 def stream_registry_state(
@@ -47,16 +55,16 @@ def stream_registry_state(
     """
     workspace = Workspace(spark, output_dir)
     feed = stream_table(spark, data_dir, "registry_events").drop("metrics")
-    calls = workspace.table("registry_calls")
-    state = workspace.table("model_state", schema=_MODEL_STATE_SCHEMA, key=["model_name"])
+    by_model = by_bucket("model_name")
+    state = workspace.table("model_state", schema=_MODEL_STATE_SCHEMA, partitioning=by_model)
 
-    def handle(arrived: DataFrame, batch: str) -> None:
-        calls.append(arrived, batch).compact_if_fragmented()
-        mentioned = Lookup(arrived.select("model_name").distinct())
-        history = mentioned.join(calls.read(), ["model_name"], "left_semi")
-        state.upsert(registry.model_states(registry.resolve_calls(history)), batch)
+    def handle(arrived: DataFrame, _: str) -> None:
+        models, calls = _whole_history(
+            workspace, "registry_calls", arrived, "event_id", "model_name"
+        )
+        state.merge(registry.model_states(registry.resolve_calls(calls)), models)
 
-    await_streams(start_stream(feed, workspace, "model_state", handle, every, stateful=False))
+    run_stream(feed, workspace, "model_state", handle, every)
     return state.read()
 
 
@@ -65,23 +73,30 @@ def stream_experiment_status(
 ) -> DataFrame:
     """Merge status changes into `current_experiments` so that the newest wins, in any order.
 
-    The table starts as the stored experiments. A change applies only if it was submitted after the
-    row was last updated, so a late delivery never undoes a newer one; `n_updates` counts it all the
-    same.
+    The table starts as the stored experiments, and `status_changes` keeps every change. A change
+    applies only if it was submitted after the row was last updated, so a late delivery never undoes
+    a newer one; `n_updates` counts it all the same.
     """
     workspace = Workspace(spark, output_dir)
     stored = read_table(spark, data_dir, "experiments")
+    untouched = stored.withColumn("n_updates", F.lit(0).cast("bigint"))
+    table = workspace.table(
+        "current_experiments", schema=untouched.schema, partitioning=by_bucket("experiment_id")
+    )
+    if not table.exists():
+        table.replace(untouched)
+
+    def handle(arrived: DataFrame, _: str) -> None:
+        changed, changes = _whole_history(
+            workspace, "status_changes", arrived, "update_id", "experiment_id"
+        )
+        statuses = experiments.newest_statuses(changes)
+        table.merge(experiments.apply_statuses(stored, statuses), changed)
+
     updates = (
         stream_table(spark, data_dir, "experiment_updates")
         .select("update_id", "experiment_id", "status", "submitted_at")
         .dropna(subset=["experiment_id", "status"])
     )
-    statuses = experiments.newest_statuses(first_deliveries(updates, "update_id"))
-    untouched = stored.withColumn("n_updates", F.lit(0).cast("bigint"))
-    table = workspace.table("current_experiments", key=["experiment_id"], initial=untouched)
-
-    def handle(changed: DataFrame, batch: str) -> None:
-        table.upsert(experiments.apply_statuses(stored, changed), batch)
-
-    await_streams(start_stream(statuses, workspace, "current_experiments", handle, every))
+    run_stream(updates, workspace, "current_experiments", handle, every)
     return table.read().select("experiment_id", "status", "updated_at", "n_updates")

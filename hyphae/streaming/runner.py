@@ -1,56 +1,29 @@
-"""Running a stream into tables exactly once."""
+"""Running a stream into tables so that every row counts once.
+
+A copy of a row may come however late, so no watermark could bound the ids that a stream would have
+to keep as state. Streams keep none. A batch is compared with the stored rows of the partitions it
+touches, and figures are worked out afresh for those partitions; doing that twice changes nothing.
+"""
 
 import json
-import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from hyphae.session import materialize, scoped_settings, shared_folder
+from hyphae.operators.columns import drop_copies
+from hyphae.session import shared_folder
 from hyphae.sources import files
-from hyphae.sources.outputs import Workspace
-
-REDELIVERY_SETTING = "spark.hyphae.redeliveryHorizon"
-
-# The ids that a stream has seen outgrow any heap, so state lives on disk and only its changes are
-# uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = threading.Lock()
+from hyphae.sources.outputs import Table, Workspace
 
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
-    """The stream without the rows whose key has been delivered before.
-
-    Keys are remembered for good, unless `spark.hyphae.redeliveryHorizon`, such as "30 days", says
-    how long after a row its copy may still come. That is measured on arrival, so a row is never
-    dropped for being late.
-    """
-
-    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    # A stream has no partial step before this shuffle, so a flood of copies of one row would all
-    # reach one task. Thinning each batch where it is read leaves one of them in thousands.
-    feed = feed.mapInArrow(thinned, feed.schema)
-    if horizon := feed.sparkSession.conf.get(REDELIVERY_SETTING, None):
-        timed = feed.withColumn("_arrival", F.current_timestamp())
-        remembered = timed.withWatermark("_arrival", horizon)
-        return remembered.dropDuplicatesWithinWatermark([key]).drop("_arrival")
-    return feed.dropDuplicates([key])
+def keep_first_deliveries(table: Table, arrived: DataFrame, key: str) -> list:
+    """Append the rows whose key a partitioned table lacks; returns the partitions of all rows."""
+    touched = table.partitions_of(arrived)
+    table.append_missing(drop_copies(arrived, [key]), [key], touched)
+    return touched
 
 
 def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -63,40 +36,25 @@ def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def start_stream(
-    rows: DataFrame,
-    workspace: Workspace,
-    name: str,
-    handle: BatchHandler,
-    every: str | None = None,
-    stateful: bool = True,
-) -> StreamingQuery:
-    """Have `handle` called with the new or changed rows of each micro-batch and the batch's name.
+def run_stream(
+    rows: DataFrame, workspace: Workspace, name: str, handle: BatchHandler, every: str | None = None
+) -> None:
+    """Have `handle` called with the rows and the name of each micro-batch, until the stream ends.
 
-    A batch that is run again after a stop has the same rows and the same name. Handlers pass the
-    name on to the tables they write, which take each batch once. The batch of a `stateful` stream
-    is computed beforehand, so that the state advances once however often the handler reads it.
+    A batch that is run again after a stop has the same rows and the same name.
     """
     spark = workspace.spark
-    checkpoint = f"{workspace.root}/_checkpoints/{name}"
+    checkpoint = workspace.path(f"_checkpoints/{name}")
     shared_folder(spark)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         stream_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        arrived = _in_session(spark, materialize(batch) if stateful else batch)
-        handle(arrived, f"{stream_id}/{batch_no}")
+        handle(_in_session(spark, batch), f"{stream_id}-{batch_no}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _STARTING, scoped_settings(spark, _STATE_SETTINGS):
-        return writer.start(checkpointLocation=checkpoint)
-
-
-def await_streams(*queries: StreamingQuery) -> None:
-    """Wait until all have ended; if one fails, stop the others and raise its error."""
+    writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=checkpoint)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

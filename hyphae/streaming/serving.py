@@ -5,25 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyphae.functions.values import utc_day
 from hyphae.learning.saved_model import SavedModels
 from hyphae.operators import parsing, requests
 from hyphae.operators.predictions import label_text
 from hyphae.operators.registry import PRODUCTION
-from hyphae.schema import LOGGED_FEATURES_SCHEMA, SERVED_FEATURES
-from hyphae.session import run_together
-from hyphae.sources.deliveries import inbox_path, stream_deliveries
-from hyphae.sources.outputs import Workspace
-from hyphae.sources.tables import stream_table
-from hyphae.streaming.runner import await_streams, first_deliveries, start_stream
+from hyphae.plans.analytics import copy_predictions_to_analytics
+from hyphae.schema import TABLE_SCHEMAS
+from hyphae.session import materialize, run_together
+from hyphae.sources.deliveries import inbox_path, stream_deliveries, unread_deliveries
+from hyphae.sources.outputs import Workspace, by_day, by_month
+from hyphae.sources.tables import day_frame, stream_table
+from hyphae.streaming.runner import run_stream
+
+PREDICTION_LOG = "prediction_log"
 
 _PREDICTIONS_SCHEMA = (
     "file_id bigint, line_no int, file_name string, pred int, proba_0 double, proba_1 double"
 )
-_LOG_SCHEMA = (
-    "request_id bigint, prediction_label string, prediction_probability double, "
-    f"model_type string, {LOGGED_FEATURES_SCHEMA}, created_at timestamp"
-)
-_TOTALS_SCHEMA = "n_total bigint, n_successful bigint, n_failed bigint"
+_QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['predict_requests']}, reason string"
+_TOTALS_SCHEMA = "day date, n_total bigint, n_successful bigint, n_failed bigint"
 
 
 def stream_score_files(
@@ -32,62 +33,106 @@ def stream_score_files(
     output_dir: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Append a prediction for every record of each arriving file to `predictions`.
 
-    Unreadable files and malformed lines go to `quarantine` and do not stop the stream.
+    Unreadable files and malformed lines go to `quarantine` and do not stop the stream. Both tables
+    have a folder per batch. The empty and hidden files that the inbox holds at the start, which a
+    stream never sees, are listed in `unread_files`.
     """
-    workspace = Workspace(spark, output_dir)
-    models = SavedModels.load(spark, data_dir)
+    workspace, path = Workspace(spark, output_dir), inbox_path(data_dir, inbox)
+    models = SavedModels.load(spark, data_dir, model_path)
     predictions = workspace.table("predictions", schema=_PREDICTIONS_SCHEMA)
+    quarantine = workspace.table("quarantine")
+    if (unread := unread_deliveries(spark, path)) is not None:
+        listed = parsing.rejected_lines(parsing.parse_lines(unread))
+        workspace.table("unread_files").append_missing(listed, ["file_id"])
 
     def handle(deliveries: DataFrame, batch: str) -> None:
-        lines = parsing.parse_lines(deliveries)
-        scored = models.score(parsing.typed_records(lines, "file_name"), PRODUCTION)
+        lines = materialize(parsing.with_known_columns(parsing.parse_lines(deliveries)))
+        records = parsing.with_typed_measurements(parsing.records_among(lines, "file_name"))
         run_together(
-            partial(workspace.table("quarantine").append, parsing.rejected_lines(lines), batch),
-            partial(predictions.append, scored, batch),
+            partial(quarantine.part("batch", batch).replace, parsing.rejected_lines(lines)),
+            partial(predictions.part("batch", batch).replace, models.score(records, PRODUCTION)),
         )
 
-    arriving = stream_deliveries(spark, inbox_path(data_dir, inbox))
-    await_streams(start_stream(arriving, workspace, "score_files", handle, every, stateful=False))
+    run_stream(stream_deliveries(spark, path), workspace, "score_files", handle, every)
     return predictions.read()
 
 
+def _log_rows(models: SavedModels, checked: DataFrame) -> DataFrame:
+    """The valid single requests, scored, with the columns of `prediction_logs`."""
+    return models.score(requests.observations(checked, requests.SINGLE), PRODUCTION).withColumns(
+        {
+            "id": F.col("request_id"),
+            "prediction_label": label_text(F.col("pred")),
+            "prediction_probability": F.col("proba_1"),
+            "model_type": F.lit("boosted_trees"),
+            "model_version": F.lit(models.version_of(PRODUCTION)),
+            "ground_truth": F.lit(None),
+            "created_at": F.col("received_at"),
+            "logged_at": F.col("received_at"),
+        }
+    )
+
+
 def stream_serve_and_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Score each valid single request once and append it, features as sent, to `prediction_log`.
 
-    Invalid requests go to `quarantine`; `request_totals` keeps the counts so far.
+    The log has the columns of `prediction_logs`, so the nightly copy can read it. Invalid requests
+    go to `quarantine`; `request_totals` counts both kinds by day.
     """
     workspace = Workspace(spark, output_dir)
-    models = SavedModels.load(spark, data_dir)
-    log = workspace.table("prediction_log", schema=_LOG_SCHEMA)
-    totals = workspace.table("request_totals", schema=_TOTALS_SCHEMA)
-
-    def serve(checked: DataFrame, batch: str) -> None:
-        served = models.score(requests.observations(checked, requests.SINGLE), PRODUCTION).select(
-            "request_id",
-            label_text(F.col("pred")).alias("prediction_label"),
-            F.col("proba_1").alias("prediction_probability"),
-            F.lit("boosted_trees").alias("model_type"),
-            *SERVED_FEATURES,
-            F.col("received_at").alias("created_at"),
+    models = SavedModels.load(spark, data_dir, model_path)
+    served_on, received_on = utc_day("created_at"), utc_day("received_at")
+    log, quarantine, totals = (
+        workspace.table(name, schema=schema, partitioning=partitioning)
+        for name, schema, partitioning in (
+            (PREDICTION_LOG, TABLE_SCHEMAS["prediction_logs"], by_day(served_on)),
+            ("quarantine", _QUARANTINE_SCHEMA, by_day(received_on)),
+            ("request_totals", _TOTALS_SCHEMA, by_month(F.col("day"))),
         )
-        log.append(served, batch)
+    )
 
-    def set_aside(checked: DataFrame, batch: str) -> None:
-        workspace.table("quarantine").append(requests.invalid_requests(checked), batch)
+    def handle(arrived: DataFrame, _: str) -> None:
+        checked = materialize(requests.validate(arrived.distinct()))
+        days = quarantine.partitions_of(checked)
+        invalid = requests.invalid_requests(checked)
+        run_together(
+            partial(log.append_missing, _log_rows(models, checked), ["id"], days),
+            partial(quarantine.append_missing, invalid, ["request_id"], days),
+        )
+        served = log.read_partitions(days).select(served_on.alias("day"), F.lit(True).alias("ok"))
+        outcomes = served.union(quarantine.read_partitions(days).select(received_on, F.lit(False)))
+        counts = outcomes.groupBy("day").agg(
+            F.count("*").alias("n_total"),
+            F.count_if("ok").alias("n_successful"),
+            F.count_if(~F.col("ok")).alias("n_failed"),
+        )
+        totals.merge(counts, day_frame(spark, days))
 
-    def count(checked: DataFrame, batch: str) -> None:
-        counts = totals.read().unionByName(requests.request_counts(checked, []).drop("n_items"))
-        totals.replace(counts.agg(*(F.sum(name).alias(name) for name in counts.columns)), batch)
+    feed = stream_table(spark, data_dir, "predict_requests")
+    run_stream(feed.where(F.col("route") == requests.SINGLE), workspace, "serving", handle, every)
+    logged = log.read().drop("model_version", "ground_truth", "logged_at")
+    return logged.withColumnRenamed("id", "request_id")
 
-    def handle(checked: DataFrame, batch: str) -> None:
-        run_together(*(partial(step, checked, batch) for step in (serve, set_aside, count)))
 
-    feed = stream_table(spark, data_dir, "predict_requests")
-    singles = first_deliveries(feed.where(F.col("route") == requests.SINGLE), "request_id")
-    await_streams(start_stream(requests.validate(singles), workspace, "serving", handle, every))
-    return log.read()
+def serve_log_and_copy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Serve the requests that have arrived, then copy that log into the analytics table by night.
+
+    The two stages are `stream_serve_and_log` and `copy_predictions_to_analytics`; either can be run
+    or resumed on its own in the same `output_dir`. Returns the analytics table.
+    """
+    workspace = Workspace(spark, output_dir)
+    stream_serve_and_log(spark, data_dir, workspace.root, model_path=model_path)
+    log_path = workspace.path(PREDICTION_LOG)
+    return copy_predictions_to_analytics(spark, data_dir, workspace.root, log_path=log_path)

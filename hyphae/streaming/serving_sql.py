@@ -1,4 +1,4 @@
-"""What the streams of `scoring` come to once they have caught up, in DuckDB SQL."""
+"""What the streams of `serving` come to once they have caught up, in DuckDB SQL."""
 
 from hyphae.plans.scoring_sql import FILE_PREDICTIONS
 from hyphae.plans.shared_sql import REQUEST_ITEMS, each, model_inputs, scores
@@ -19,3 +19,9 @@ SELECT request_id, if(pred = 1, 'Poisonous', 'Edible') AS prediction_label,
        received_at AS created_at
 FROM production JOIN observations USING (row_key)
 """
+
+COPIED_LOG = f"""
+SELECT request_id AS id, * EXCLUDE (request_id),
+       to_timestamp((epoch_us(created_at) + 86399999999) // 86400000000 * 86400) AS copied_at
+FROM ({PREDICTION_LOG})
+"""

@@ -256,6 +256,16 @@ def _registry_events(draw: Random) -> list[dict]:
         for no in range(220)
     ]
     rows.append(dict(event_id=-1, model_name="bare", event_kind="production", event_at=moment()))
+    release = [
+        ("register", "old", '{"accuracy": 0.5, "loss": 0, "note": 1}'),
+        ("register", "new", '{"accuracy": 0.1}'),
+        ("production", "old", None),
+        ("staging", "new", None),
+        ("register", "new", '{"accuracy": 0.75, "loss": 0, "note": "1"}'),
+    ]
+    for no, call in enumerate(release, start=300):
+        rows.append(dict(zip(("event_kind", "model_version", "metrics"), call)))
+        rows[-1].update(event_id=no, model_name="released", event_at=moment())
     return _with_copies(draw, rows)
 
 

@@ -30,9 +30,8 @@ def test_every_job_is_in_the_help_and_in_the_readme(capsys):
     assert [name for name in cli.jobs() if name not in listed or f"`{name}`" not in readme] == []
 
 
-def test_a_job_writes_its_result_and_its_outputs_can_be_located(spark, odd_dir, out, capsys):
+def test_a_job_writes_its_result_and_its_outputs_as_plain_tables(spark, odd_dir, out):
     folders = ["--data-dir", odd_dir, "--output-dir", out.root, "--result", f"{out.root}/result"]
     cli.main(["rare_category_map", *folders, "--rare-below", "1"])
-    cli.main(["locate", f"{out.root}/rare_map"])
-    for folder in (f"{out.root}/result", capsys.readouterr().out.strip()):
+    for folder in (f"{out.root}/result", f"{out.root}/rare_map"):
         assert {row.is_rare for row in spark.read.parquet(folder).collect()} == {False}

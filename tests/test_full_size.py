@@ -1,11 +1,14 @@
-"""Held-out accuracy of every training job with its real parameters; run with `-m full_size`."""
+"""Held-out accuracy of every training job with its real parameters."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from hyphae.plans import daily, exploration, release, training, tuning
-
-pytestmark = pytest.mark.full_size
+from hyphae.functions.values import poisonous_label
+from hyphae.plans import daily, exploration, promotion, release, retraining, training, tuning
+from hyphae.plans.ingestion import ingest_raw_files
+from tests.support import stored_rows
 
 ACCURACY = "avg(int(pred = label))"
 IS_FOREST = "model_type = 'random_forest'"
@@ -25,11 +28,47 @@ FLOORS = {
     tuning.grid_search_forest: [("is_best", "min(mean_accuracy)", 0.90)],
     tuning.feature_importance_top20: [("true", "min(reduced_accuracy)", 0.90)],
     training.train_multiclass_model: [("split = 'test'", "avg(int(pred = season))", 0.75)],
+    training.load_and_train_experiment: [
+        ("split = 'test'", "avg(int(int(forest_proba_1 > 0.5) = label))", 0.90),
+        ("split = 'test'", "avg(int(int(regression_proba_1 > 0.5) = label))", 0.75),
+    ],
+    retraining.retrain_on_drift: [("retrained", "avg(challenger_accuracy)", 0.90)],
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    """All jobs side by side, since on small tables each leaves most cores idle."""
+    jobs = [promotion.score_with_promoted_model, *FLOORS]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return {job: pool.submit(job, spark, sample_dir) for job in jobs}
+
+
 @pytest.mark.parametrize("job", FLOORS, ids=lambda job: job.__name__)
-def test_the_model_is_accurate_on_rows_it_has_not_seen(spark, sample_dir, job):
-    result = job(spark, sample_dir)
+def test_the_model_is_accurate_on_rows_it_has_not_seen(results, job):
     for rows, figure, floor in FLOORS[job]:
-        assert result.where(rows).agg(F.expr(figure)).first()[0] >= floor
+        assert results[job].result().where(rows).agg(F.expr(figure)).first()[0] >= floor
+
+
+def test_every_promoted_model_is_accurate_on_the_delivered_files(spark, sample_dir, results):
+    records = ingest_raw_files(spark, sample_dir).where(F.isnotnull("class_label"))
+    labels = records.select("file_id", "line_no", poisonous_label("class_label").alias("label"))
+    scored = results[promotion.score_with_promoted_model].result()
+    judged = scored.join(labels, ["file_id", "line_no"]).groupBy("promotion_no")
+    accuracies = dict(judged.agg(F.expr(ACCURACY)).collect())
+    assert all(accuracies[no] >= floor for no, floor in {1: 0.78, 2: 0.88, 3: 0.9, 4: 0.9}.items())
+
+
+def test_the_top_twenty_are_chosen_from_all_features(sample_dir, results):
+    ranked = results[tuning.feature_importance_top20].result().collect()
+    listed = {row["feature_name"] for row in stored_rows(sample_dir, "model_features")}
+    assert len(listed) == 75 and len(listed & {row.feature_name for row in ranked}) == 20
+    left_out = 1 - sum(row.importance for row in ranked)
+    assert 0 < left_out <= 55 * min(row.importance for row in ranked)
+
+
+def test_retraining_has_a_reason_and_promotes_only_better_models(results):
+    for day in results[retraining.retrain_on_drift].result().collect():
+        if day.retrained:
+            assert day.drifted or day.accuracy < day.expected_accuracy - 0.05
+        assert day.promoted == (day.retrained and day.challenger_accuracy > day.incumbent_accuracy)

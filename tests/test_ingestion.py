@@ -5,10 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from hyphae.operators import parsing
 from hyphae.plans import ingestion
-from hyphae.sources.deliveries import read_lines
-from tests.support import assert_same_rows, by_key, plan_of, rows_of
+from tests.support import by_key
 
 # Made-up deliveries, some of them deliberately broken.
 DELIVERIES = {
@@ -57,17 +55,20 @@ def test_ingesting_nothing_fails_and_stages_nothing(spark, data_dir, out, inbox)
     assert not out.table("staging").exists()
 
 
-def test_shuffling_only_the_large_files_gives_the_same_lines(spark, odd_dir, monkeypatch):
-    expected = rows_of(read_lines(spark, odd_dir))
-    monkeypatch.setattr(parsing, "fills_the_cores", lambda scan: True)
-    monkeypatch.setattr(parsing, "LARGE_FILE_BYTES", 20_000)
-    lines = read_lines(spark, odd_dir)
-    assert "Union" in plan_of(lines)
-    assert_same_rows(lines, expected)
+def test_empty_and_hidden_files_are_reported_by_every_job(spark, data_dir, out, inbox):
+    Path(inbox, "empty.csv").touch()
+    Path(inbox, "deep", "_b.csv").write_text("class;season\np;winter\n")
+    reasons = {"empty.csv": ["no_known_delimiter"], "_b.csv": ["hidden_file"]}
+    ingestion.ingest_raw_files(spark, data_dir, out.root, inbox)
+    ingestion.validate_and_promote(spark, data_dir, out.path("checked"), inbox)
+    for table in ("quarantine", "checked/file_alerts"):
+        assert reasons.items() <= per_file(out.table(table).read(), "reason").items()
+    gated = ingestion.file_quality_gate(spark, data_dir, inbox=inbox)
+    assert gated.count() == out.table("source_files").read().count() == len(DELIVERIES) + 2
 
 
 def rewritten_files(workspace):
-    files = Path(workspace.output("rewritten").latest_folder()).glob("*/part-*")
+    files = Path(workspace.path("rewritten")).glob("*/part-*")
     return sorted(file.read_bytes() for file in files)
 
 
@@ -84,7 +85,7 @@ def test_each_readable_file_is_rewritten_as_one_file_in_order(spark, odd_dir, ou
 def test_rewriting_rewritten_files_changes_nothing(spark, sample_dir, out):
     ingestion.rewrite_files_standard(spark, sample_dir, out.root)
     again = out.within("again")
-    folder = out.output("rewritten").latest_folder()
+    folder = out.path("rewritten")
     ingestion.rewrite_files_standard(spark, sample_dir, again.root, folder)
     assert rewritten_files(again) == rewritten_files(out)
 
@@ -102,5 +103,5 @@ def test_records_are_promoted_or_quarantined_once(spark, data_dir, out, inbox):
         "unlabelled.csv": ["missing_columns"],
         "pipes.csv": ["no_known_delimiter"],
     }
-    report = by_key(out.table("rule_report").read(), "rule")
+    report = by_key(out.table("rule_report", format="csv").read(), "rule")
     assert (report["class_set"]["n_violations"], report["too_long"]["n_violations"]) == (1, 0)

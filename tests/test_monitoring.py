@@ -100,10 +100,10 @@ def test_rows_do_not_drift_from_themselves(spark, odd_dir):
 
 def test_the_report_keeps_a_history_and_writes_drift_metrics_only_on_drift(spark, odd_dir, out):
     monitoring.monitor_model_report(spark, odd_dir, out.root, threshold=0.0)
-    assert not out.output("drift_metrics").exists()
+    assert not out.table("drift_metrics").exists()
     report = rows_of(monitoring.monitor_model_report(spark, odd_dir, out.root))
 
-    assert_same_rows(out.table("drift_metrics").read(), report)
+    assert_same_rows(out.table("drift_metrics", format="csv").read(), report)
     summary = out.load_document("monitoring_summary")
     assert summary["drifted_features"] == sorted(row["feature"] for row in report if row["drifted"])
     assert [line["report_row"] for line in summary["class_report"]][:2] == ["edible", "poisonous"]

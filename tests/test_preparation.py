@@ -6,8 +6,9 @@ from collections import Counter
 
 import pytest
 
+from hyphae.functions.names import storable_name
 from hyphae.operators.cleaning import POOLED_COLUMNS, SAMPLED_COLUMNS, Cleaner, CleaningRules
-from hyphae.operators.encoding import OneHot, dummy_column
+from hyphae.operators.encoding import OneHot, read_vectors
 from hyphae.operators.scaling import outliers_within_groups
 from hyphae.plans import preparation
 from hyphae.schema import FLAGS, MEASUREMENTS, SERVED_CATEGORIES, SPARSE_COLUMNS
@@ -64,8 +65,10 @@ def test_the_cleaning_chain_and_what_it_writes(request, spark, out, tables, rare
 
     features = sorted(out.table("feature_list").read().collect())
     assert [feature.feature_no for feature in features] == list(range(len(features)))
-    dummies = {dummy_column(no, name): name for no, name, _, value in features if value is not None}
+    dummies = {f.feature_name: f.dummy_name for f in features if f.category is not None}
+    assert list(dummies) == list(map(storable_name, dummies.values()))
     written = out.table("clean_features").read()
+    assert {feature.feature_name for feature in features} <= set(written.columns)
     assert written.columns[-len(dummies) :] == list(dummies)
     assert set(written.columns).isdisjoint(SPARSE_COLUMNS)
     for row in rows_of(written):
@@ -111,16 +114,28 @@ def test_sampling_depends_neither_on_row_order_nor_on_the_join(request, spark, o
 
 def test_the_basic_matrix_has_an_entry_for_every_listed_feature(spark, odd_dir, out):
     preparation.mean_fill_one_hot(spark, odd_dir, out.root)
-    names = [feature.feature_name for feature in sorted(out.table("feature_list").read().collect())]
-    for row in out.table("basic_matrix").read().collect():
+    names = [feature.dummy_name for feature in sorted(out.table("feature_list").read().collect())]
+    for row in read_vectors(out.table("basic_matrix")).collect():
         expected = [row[name] for name in names[:3]] + [name in row.dummies for name in names[3:]]
         assert row.features.toArray().tolist() == expected
 
 
-def test_too_many_dummies_for_columns_become_a_vector_and_unseen_values_stay_zero(spark, out):
+def test_thousands_of_dummies_are_still_columns_named_as_in_the_list(spark, out):
+    rows = spark.range(2302).selectExpr("id", "concat(if(id % 2 = 0, 'a', 'A'), id DIV 2) AS typo")
+    one_hot = OneHot.fit(rows, ["id"], ["typo"], out)
+    written = one_hot.with_columns(rows.where("id % 100 = 2")).toArrow()
+    listed = sorted(one_hot.feature_list.collect())[1:]
+    assert written.column_names[2:] == [feature.feature_name for feature in listed]
+    assert len(listed) == 2301
+    for feature in listed:
+        expected = [int(typo == feature.category) for typo in written["typo"].to_pylist()]
+        assert written[feature.feature_name].to_pylist() == expected
+
+
+def test_in_a_vector_unseen_values_stay_zero(spark, out):
     rows = spark.range(4).selectExpr("id", "char(97 + id) AS letter")
     one_hot = OneHot.fit(rows.where("id < 3"), ["id"], ["letter"], out)
-    matrix = out.save("matrix", one_hot.with_columns(rows, limit=1))
+    matrix = read_vectors(out.table("matrix").replace(one_hot.with_vector(rows)))
     vectors = [row.features.toArray().tolist() for row in matrix.orderBy("id").collect()]
     assert vectors == [[0, 0, 0], [1, 1, 0], [2, 0, 1], [3, 0, 0]]
 

@@ -1,9 +1,14 @@
 """Jobs read only what they need, and row-by-row work moves no rows."""
 
 import re
+from datetime import date
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from hyphae.learning.saved_model import SavedModels
-from hyphae.plans import evaluation, splitting, tracking
+from hyphae.operators.ordering import number_rows
+from hyphae.plans import analytics, evaluation, ingestion, monitoring, scoring, splitting, tracking
 from hyphae.sources.tables import read_table
 from tests.support import plan_of
 
@@ -12,6 +17,29 @@ def columns_read(plan):
     return set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
 
 
+@pytest.fixture
+def kept_plans(spark, monkeypatch):
+    """The plans of all frames that are checkpointed or written from here on."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, save = frame.checkpoint, DataFrameWriter.save
+
+    def note_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def note_and_save(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", note_and_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    return plans
+
+
+def scans_of(column, plans):
+    return re.findall(rf"ReadSchema: .*\b{column}:", "".join(plans))
+
+
 def test_metrics_read_four_columns_of_the_judged_rows(spark, small_dir):
     plan = plan_of(evaluation.version_metrics(spark, small_dir))
     assert columns_read(plan) == {"id", "prediction_label", "model_version", "ground_truth"}
@@ -34,3 +62,34 @@ def test_scoring_needs_neither_a_shuffle_nor_python(spark, small_dir):
 
 def test_an_exact_split_neither_sorts_nor_shuffles(spark, small_dir):
     assert not re.search("Exchange|Sort", plan_of(splitting.split_stratified(spark, small_dir)))
+
+
+@pytest.mark.parametrize("job", [ingestion.ingest_raw_files, ingestion.validate_and_promote])
+def test_delivered_bytes_are_scanned_once(spark, small_dir, kept_plans, job):
+    job(spark, small_dir)
+    assert len(scans_of("file_bytes", kept_plans)) == 1
+
+
+def test_a_range_of_nights_bounds_the_scan_of_the_log(spark, small_dir, kept_plans):
+    nights = {"first_night": date(2024, 9, 3), "last_night": date(2024, 9, 4)}
+    analytics.copy_predictions_to_analytics(spark, small_dir, **nights)
+    assert "GreaterThan(created_at," in kept_plans[0]
+    assert "LessThanOrEqual(logged_at," in kept_plans[0]
+
+
+def test_an_ordered_scan_shuffles_its_rows_once(spark, kept_plans):
+    numbered = number_rows(spark.range(99).selectExpr("id", "-id AS cargo"), [], ["id"], "no")
+    plans = "".join([*kept_plans, plan_of(numbered)])
+    assert len(re.findall(r"\) Exchange\nInput .*cargo", plans)) == 1
+
+
+def test_the_monitoring_report_reads_and_deduplicates_the_log_once(spark, small_dir, kept_plans):
+    monitoring.monitor_model_report(spark, small_dir)
+    (of_the_log,) = [plan for plan in kept_plans if "prediction_logs" in plan]
+    assert "HashAggregate" in of_the_log and "SortAggregate" not in of_the_log
+
+
+def test_requests_are_counted_without_shuffling_their_bodies(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("hyphae.session.fills_the_cores", lambda scan: True)
+    plan = plan_of(scoring.request_counters(spark, small_dir))
+    assert not re.search(r"\) Exchange\nInput .*\b(body|items)#", plan)

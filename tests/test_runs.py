@@ -2,20 +2,20 @@
 
 import statistics
 from collections import Counter
-from itertools import pairwise
 
 import pytest
 from pyspark.errors import IllegalArgumentException
 
-from hyphae.learning.models import BoostedTrees, RandomForest
+from hyphae.learning.models import BoostedTrees, DecisionTree, LogisticRegression, RandomForest
 from hyphae.learning.registry import ModelRegistry
 from hyphae.plans import ingestion_sql
 from hyphae.plans.daily import daily_training_run, score_with_daily_model
 from hyphae.plans.exploration import explore_train_assess
+from hyphae.plans.promotion import score_with_production_model, score_with_promoted_model
 from hyphae.plans.release import configured_run_and_promote
-from hyphae.plans.retraining import RetrainingPolicy, retrain_on_drift
+from hyphae.plans.retraining import retrain_on_drift
 from hyphae.schema import MEASUREMENTS
-from tests.support import by_key, rows_of, run_sql
+from tests.support import add_rows, assert_same_rows, by_key, moment, rows_of, run_sql
 
 TWO_TREES = BoostedTrees(n_estimators=2, max_depth=3)
 
@@ -81,11 +81,11 @@ def test_the_analysts_run_takes_the_first_source_there_is_and_writes_its_reports
     assert used.entry_value == str(source)
     gates = [out.load_document(f"gate_{when}_cleaning") for when in ("before", "after")]
     assert [(gate["n_rows"], gate["passed"]) for gate in gates] == [(201, True), (200, True)]
-    assert out.table("top_importances").read().first() == ("cap_diameter", 1.0)
-    summary = out.table("summary").read().first()
+    assert out.table("top_importances", format="csv").read().first() == ("cap_diameter", 1.0)
+    summary = out.table("summary", format="csv").read().first()
     assert (summary.f1_score, summary.mcc, summary.auc, summary.stability_score) == (1, 1, 1, 1)
-    written = ("column_types", "column_summary", "null_counts", "confusion_matrix", "model")
-    assert all(out.output(name).exists() for name in written)
+    assert all(out.table(n).exists() for n in ("column_summary", "null_counts", "confusion_matrix"))
+    assert out.has_document("column_types") and out.has_document("model/model")
 
 
 def test_a_release_promotes_the_best_model_and_the_next_one_archives_it(
@@ -110,14 +110,14 @@ def test_a_release_promotes_the_best_model_and_the_next_one_archives_it(
     assert {row.absolute_difference for row in registry.compare(old, new).collect()} == {0}
     with pytest.raises(ValueError, match="has no version"):
         registry.promote_to_production("unheard of")
-    records = out.table("run_records").read().orderBy("started_at").collect()
+    records = out.table("run_records", format="json").read().orderBy("started_at").collect()
     assert [len(record.stages_completed) for record in records] == [4, 1]
 
 
 def test_a_release_records_a_failed_stage_and_refuses_unknown_settings(spark, small_dir, out):
     with pytest.raises(FileNotFoundError):
         configured_run_and_promote(spark, small_dir, out.root, stage="train")
-    (record,) = out.table("run_records").read().collect()
+    (record,) = out.table("run_records", format="json").read().collect()
     assert (record.status, record.stages_completed) == ("failed", [])
     with pytest.raises(ValueError, match="unknown stage"):
         configured_run_and_promote(spark, small_dir, out.root, stage="deploy")
@@ -125,18 +125,74 @@ def test_a_release_records_a_failed_stage_and_refuses_unknown_settings(spark, sm
         configured_run_and_promote(spark, small_dir, out.root, {"decision_tree": {"depth": 3}})
 
 
-def test_retraining_follows_its_policy_and_promotes_only_better_models(spark, sample_dir, out):
-    policy = RetrainingPolicy(pause_days=20)
-    decided = retrain_on_drift(spark, sample_dir, out.root, policy, RandomForest(n_estimators=10))
-    days = sorted(decided.collect())
-    attempts = [day for day in days if day.retrained]
-    assert attempts and all((b.day - a.day).days >= 20 for a, b in pairwise(attempts))
-    assert not any(day.promoted for day in days if not day.retrained)
-    for day in attempts:
-        assert day.n_drifted or day.accuracy < day.expected_accuracy - policy.accuracy_drop
-        assert day.promoted == (day.challenger_accuracy > day.incumbent_accuracy)
-        n_known = sum(earlier.n_judged for earlier in days if earlier.day <= day.day)
-        assert 12_000 < day.n_train + day.n_holdout <= 12_000 + n_known
-        assert day.challenger_accuracy >= 0.90
-    promoted = [None, *(day.model_version for day in attempts if day.promoted)]
-    assert ModelRegistry(out.within("registry"), "edibility_retrained").current() == promoted[-1]
+def test_each_promotion_changes_what_the_files_are_scored_with(spark, odd_dir, out):
+    with pytest.raises(ValueError, match="nothing in production"):
+        score_with_production_model(spark, odd_dir, out.path("registry"))
+    recipes = LogisticRegression(5), DecisionTree(3), RandomForest(3, 3), TWO_TREES
+    scored = score_with_promoted_model(spark, odd_dir, out.root, None, "edibility", *recipes)
+    promotions = scored.groupBy("promotion_no", "model_type", "model_version")
+    summaries = sorted(promotions.agg({"proba_1": "sum"}).collect())
+    assert [row.model_type for row in summaries] == [recipe.model_type for recipe in recipes]
+    assert len({round(row[-1], 6) for row in summaries}) == 4
+    assert scored.count() == 4 * run_sql(odd_dir, ingestion_sql.STAGED_RECORDS).num_rows
+
+    registry = ModelRegistry(out.within("registry"), "edibility")
+    versions = by_key(registry.versions(), "model_version")
+    stages = [versions[row.model_version]["status"] for row in summaries]
+    assert stages == ["archived", "archived", "archived", "production"]
+    last = rows_of(scored.where("promotion_no = 4").drop("promotion_no"))
+    assert_same_rows(score_with_production_model(spark, odd_dir, out.path("registry")), last)
+
+
+class TestRetraining:
+    """Made-up days on which the served model is right at first, and then wrong about one ring."""
+
+    def served(self, day, is_wrong, logged_on=None):
+        return [
+            dict(
+                id=1000 * (logged_on or day) + no,
+                has_ring=no % 2 == 1,
+                ground_truth=no % 2,
+                prediction_label="Poisonous" if no % 2 and not is_wrong else "Edible",
+                created_at=moment(days=day, minutes=no),
+                logged_at=moment(days=logged_on or day, minutes=no),
+            )
+            for no in range(60)
+        ]
+
+    def decide(self, spark, data_dir, out):
+        return sorted(retrain_on_drift(spark, data_dir, out.root, forest=RandomForest(1)).collect())
+
+    @pytest.fixture(autouse=True)
+    def tables(self, data_dir):
+        rings = [dict(id=no, has_ring="ft"[no % 2], class_label="ep"[no % 2]) for no in range(40)]
+        add_rows(data_dir, "specimens", rings)
+        add_rows(data_dir, "registry_events", [])
+        add_rows(data_dir, "raw_files", [dict(file_id=1, file_bytes=b"has-ring;x\nyes;1\nf;1")])
+        for day in range(3):
+            add_rows(data_dir, "prediction_logs", self.served(day, is_wrong=day > 0))
+
+    def test_a_slip_is_answered_and_later_rows_change_no_decision(self, spark, data_dir, out):
+        add_rows(data_dir, "prediction_logs", self.served(0, is_wrong=True, logged_on=4))
+        days = self.decide(spark, data_dir, out)
+        assert [(day.n_judged, day.accuracy, day.retrained, day.promoted) for day in days] == [
+            (60, 1.0, False, False), (60, 0.5, True, True), (60, 1.0, False, False)
+        ]
+        assert days[1].n_train + days[1].n_holdout == 40 + 2 * 60
+        assert self.decide(spark, data_dir, out) == days
+
+        registry, name = out.path("registry"), "edibility_retrained"
+        scored = sorted(score_with_production_model(spark, data_dir, registry, name).collect())
+        assert [(row.model_version, row.pred) for row in scored] == [
+            (days[1].model_version, 1), (days[1].model_version, 0)
+        ]
+
+    def test_a_later_run_promotes_nothing_that_does_not_beat_production(self, spark, data_dir, out):
+        in_charge = self.decide(spark, data_dir, out)[1].model_version
+        for day in (3, 4):
+            unlearnable = [row | {"ground_truth": 0} for row in self.served(day, is_wrong=False)]
+            add_rows(data_dir, "prediction_logs", unlearnable)
+        for day in self.decide(spark, data_dir, out)[3:]:
+            assert day.retrained and not day.promoted
+            assert day.challenger_accuracy <= day.incumbent_accuracy
+        assert ModelRegistry(out.within("registry"), "edibility_retrained").current() == in_charge

@@ -4,10 +4,12 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from hyphae.learning.saved_model import SavedModels
 from hyphae.plans import scoring, shared_sql
-from hyphae.sources.tables import table_path
+from hyphae.sources.tables import read_table, table_path
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -31,13 +33,14 @@ def test_files_are_scored_with_a_named_model_and_a_rerun_replaces_the_csv(
         scored = scoring.batch_score_files(spark, data_dir, out.root, str(inbox), *model)
     first, second = scored.drop("file_id").collect()
     assert first == second
-    for file in Path(out.output("predictions").latest_folder()).glob("*.csv"):
+    assert spark.read.csv(out.path("predictions"), header=True).count() == 2
+    for file in Path(out.path("predictions")).glob("*.csv"):
         assert file.read_text().startswith("file_id,line_no,pred,proba_0,proba_1\n")
 
 
 def test_a_raw_and_an_encoded_data_set_score_alike(spark, odd_dir, out, tmp_path):
     raw = spark.sql("SELECT '7' AS id, 'Tan' AS habitat, 2.0 AS stem_width, 'no' AS has_ring")
-    source = out.table("raw").replace(raw).latest_folder()
+    source = out.table("raw").replace(raw).path
     encoded = tmp_path / "encoded.csv"
     encoded.write_text("habitat_Tan,stem_width,id,x,cap_diameter,stem_height\nTrue,2,7,y,4.5,4.5\n")
     expected = rows_of(scoring.batch_score_table(spark, odd_dir, source=source))
@@ -95,3 +98,47 @@ def test_requests_are_routed_evenly_and_scored_once_by_their_variant(request, sp
     assert_same_rows(scoring.ab_route_requests(spark, folder, out.root), expected)
     n_staged = Counter(row["variant"] for row in expected)["staging"]
     assert abs(n_staged - len(routed) / 2) <= 2.5 * math.sqrt(len(routed))
+
+
+def shapley_by_hand(models, inputs):
+    """The values by their definition, from the worth of every set of source columns."""
+    features, nodes = models.inputs.features, models.nodes_of("production")
+    players = sorted({feature.source_column for feature in features})
+    sets = np.arange(2 ** len(players))
+    holds = {name: sets >> no & 1 == 1 for no, name in enumerate(players)}
+    missing = [0 if f.feature_kind == "dummy" else f.fill_value for f in features]
+    mixed = {
+        f.feature_name: np.where(holds[f.source_column], *values)
+        for f, *values in zip(features, inputs, missing)
+    }
+
+    def reached(tree_no, node_no):
+        node = nodes[tree_no, node_no]
+        if node.is_leaf:
+            return node.leaf_value
+        sides = reached(tree_no, 2 * node_no), reached(tree_no, 2 * node_no + 1)
+        return np.where(mixed[node.feature_name] < node.threshold, *sides)
+
+    worth = sum(reached(*place) for place in nodes if place[1] == 1)
+    n = len(players)
+    weights = np.array([1 / (n * math.comb(n - 1, size)) for size in range(n)])
+    for no, name in enumerate(players):
+        without = sets[~holds[name]]
+        gains = worth[without + 2**no] - worth[without]
+        yield name, (gains @ weights[np.bitwise_count(without)], worth[0], worth[-1])
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_contributions_are_shapley_values_and_add_up(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    explained = scoring.explain_predictions(spark, folder).toPandas()
+    totals = explained.groupby("id").agg({"contribution": "sum", "margin": "max"})
+    assert len(totals) == len(stored_rows(folder, "specimens"))
+    assert np.allclose(totals.contribution, totals.margin - explained.base_margin[0], atol=1e-9)
+
+    models = SavedModels.load(spark, folder)
+    encoded = models.inputs.encode(read_table(spark, folder, "specimens"))
+    found = explained.set_index(["id", "source_column"], verify_integrity=True)
+    for key, *inputs in encoded.select("id", *models.inputs.slots.values()).take(12):
+        for name, expected in shapley_by_hand(models, inputs):
+            assert tuple(found.loc[key, name]) == pytest.approx(expected, abs=1e-9)

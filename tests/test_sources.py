@@ -1,11 +1,11 @@
 """Output tables, delimited data sets and the shared folder."""
 
-import re
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from hyphae.operators import columns
 from hyphae.sources import delimited, outputs
 from hyphae.sources.tables import small_frame
 from tests.odd_tables import ODD_TEXT
-from tests.support import assert_same_rows, moment, plan_of, rows_of
+from tests.support import assert_same_rows, moment, rows_of
 
 
 def ids(rows):
@@ -22,46 +22,53 @@ def ids(rows):
 
 
 class TestTable:
-    def test_a_table_reads_as_empty_only_if_its_schema_is_declared(self, out):
-        declared = out.table("a", schema="id bigint")
-        assert ids(declared.read()) == ids(declared.create_if_absent().read()) == []
+    @pytest.fixture
+    def by_remainder(self, out):
+        remainders = outputs.Partitioning("part", F.col("id") % 5)
+        return out.table("t", schema="id bigint", partitioning=remainders)
+
+    def test_a_table_reads_as_empty_only_if_its_schema_is_declared(self, spark, out, by_remainder):
+        assert ids(by_remainder.read()) == ids(by_remainder.append(spark.range(0)).read()) == []
         with pytest.raises(FileNotFoundError):
             out.table("b").read()
 
-    def test_a_batch_is_taken_once(self, spark, out):
-        table = out.table("t").append(spark.range(2), "first").append(spark.range(5, 6), "second")
-        assert ids(table.append(spark.range(9), "first").read()) == [0, 1, 5]
-        assert ids(table.read_batch("second")) == [5]
-
-    def test_a_table_can_be_replaced_by_a_function_of_itself(self, spark, out):
-        table = out.table("t").replace(spark.range(4))
-        before = table.read()
-        assert ids(table.replace(before.where("id > 1")).read()) == [2, 3]
-        assert ids(before) == [0, 1, 2, 3]
-
-    def test_new_rows_are_compared_only_with_the_partitions_they_touch(self, spark, out):
-        rows = spark.range(50).selectExpr("id", "int(id % 5) AS part")
-        table = out.table("t", partition_by=["part"]).append(rows.where("id < 40"))
-        missing = table.missing(rows.where("part % 4 = 0"), ["id"])
+    def test_a_part_that_is_written_again_is_there_once(self, spark, out):
+        table = out.table("t")
+        for name, start in (("first", 0), ("a/b=é", 5), ("first", 0)):
+            table.part("batch", name).replace(spark.range(start, start + 2))
+        assert ids(table.read()) == [0, 1, 5, 6]
+        assert ids(table.part("batch", "a/b=é").read()) == [5, 6]
+        assert ids(spark.read.parquet(table.path).where("batch = 'a/b=é'")) == [5, 6]
+
+    def test_a_table_can_be_replaced_by_a_function_of_itself(self, spark, by_remainder):
+        by_remainder.replace(spark.range(8))
+        assert ids(by_remainder.replace(by_remainder.read().where("id > 5")).read()) == [6, 7]
+        assert ids(spark.read.parquet(by_remainder.path)) == [6, 7]
+
+    def test_new_rows_are_compared_only_with_the_partitions_they_touch(self, spark, by_remainder):
+        by_remainder.append(spark.range(40))
+        missing = by_remainder.missing(spark.range(50).where("id % 5 % 4 = 0"), ["id"])
         assert ids(missing) == [40, 44, 45, 49]
-        assert re.search(r"PartitionFilters: .*IN \((0,4|4,0)\)", plan_of(missing))
-        assert ids(table.missing(rows.limit(0), ["id"])) == []
-
-    def test_a_failed_write_leaves_the_table_as_it_was(self, spark, out):
-        table = out.table("t").replace(spark.range(2))
-        with pytest.raises(PySparkException):
-            table.replace(spark.range(100).select((F.lit(1) % (F.col("id") - 99)).alias("id")))
+        assert {Path(file).parent.name for file in missing.inputFiles()} == {"part=0", "part=4"}
+        assert ids(by_remainder.missing(spark.range(0), ["id"])) == []
+
+    def test_a_failed_write_leaves_the_table_as_it_was(self, spark, by_remainder):
+        table = by_remainder.replace(spark.range(2))
+        failing = spark.range(100).select((F.lit(1) % (F.col("id") - 99)).alias("id"))
+        for write in (table.replace, table.append):
+            with pytest.raises(PySparkException):
+                write(failing)
         assert ids(table.read()) == [0, 1]
         assert ids(table.append(spark.range(2, 3)).read()) == [0, 1, 2]
 
-    def test_the_newest_row_of_a_key_wins_also_after_compaction(self, spark, out, monkeypatch):
-        monkeypatch.setattr(outputs, "_MOST_FRAGMENTS", 2)
-        table = out.table("t", key=["id"], initial=spark.range(5).withColumn("turn", F.lit(0)))
-        for turn in range(1, 5):
-            table.upsert(spark.range(turn, 5).withColumn("turn", F.lit(turn)), str(turn))
-        table.upsert(spark.range(5).withColumn("turn", F.lit(9)), "1")
-        assert sorted(table.read().collect()) == [(no, no) for no in range(5)]
-        assert len(table.folders()) == 2
+    def test_a_merge_replaces_its_keys_and_leaves_other_partitions_alone(self, spark, out):
+        halves = outputs.Partitioning("half", F.col("id") % 2)
+        table = out.table("t", schema="id bigint, turn int", partitioning=halves)
+        table.merge(spark.range(6).withColumn("turn", F.lit(0)), spark.range(6))
+        odd_files = set(Path(table.path, "half=1").iterdir())
+        table.merge(spark.sql("SELECT 2 AS id, 1 AS turn"), spark.range(2, 6, 2))
+        assert sorted(table.read().collect()) == [(0, 0), (1, 0), (2, 1), (3, 0), (5, 0)]
+        assert set(Path(table.path, "half=1").iterdir()) == odd_files
 
     @pytest.mark.parametrize("format", ["parquet", "csv", "json"])
     def test_awkward_values_survive_every_format(self, spark, out, format):
@@ -92,6 +99,18 @@ class TestDelimited:
             {"class": "e", "cap_color": None, "stem_width": None},
         ]
 
+    def test_files_of_different_encodings_or_headers_are_refused(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("habitat;season\ncafé;summer\n", "latin-1")
+        (tmp_path / "b.csv").write_text("habitat;season\nheath;winter\n")
+        rows = delimited.read_delimited(spark, str(tmp_path)).collect()
+        assert {row.habitat for row in rows} == {"café", "heath"}
+        (tmp_path / "c.csv").write_text("season;habitat\nsummer;heath\n")
+        with pytest.raises((Py4JJavaError, PySparkException), match="header does not conform"):
+            delimited.read_delimited(spark, str(tmp_path)).collect()
+        (tmp_path / "c.csv").write_text("habitat;season\ncafé;summer\n", "utf-8")
+        with pytest.raises(ValueError, match="mixes UTF-8 .*c.csv.* with Latin-1 .*a.csv"):
+            delimited.read_delimited(spark, str(tmp_path))
+
     def test_an_unknown_delimiter_or_a_missing_file_is_an_error(self, spark, tmp_path):
         (tmp_path / "pipes.csv").write_text("a|b\n1|2\n")
         with pytest.raises(ValueError, match="no known delimiter"):

@@ -97,7 +97,9 @@ def test_exported_files_read_back_unchanged_and_a_rerun_replaces_them(request, s
     assert_same_rows(exported, expected)
     assert sizes["test"] == math.ceil(len(expected) * 3 / 10)
     assert out.load_document("shapes")["X_train"] == [sizes["train"], 20]
-    for file in Path(out.output("y_test").latest_folder()).glob("*.csv"):
+    plain = spark.read.csv([out.path("y_train"), out.path("y_test")], header=True)
+    assert len(by_key(plain)) == len(expected)
+    for file in Path(out.path("y_test")).glob("*.csv"):
         assert file.read_text().startswith("id,class_encoded\n")
 
 

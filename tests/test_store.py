@@ -29,6 +29,18 @@ def test_a_later_set_up_loads_only_the_rows_that_have_arrived_since(spark, odd_d
     assert_same_rows(contents, run_sql(odd_dir, store_sql.STORE_CONTENTS).to_pylist())
 
 
+def test_a_later_set_up_does_not_bring_deleted_rows_back(spark, odd_dir, out):
+    def sizes():
+        contents = store.verify_store_tables(spark, odd_dir, out.root)
+        return dict(contents.select("table_name", "n_rows").collect())
+
+    before = sizes()
+    n_members = store.delete_versions_cascade(spark, odd_dir, out.root).count()
+    n_specimens = spark.read.parquet(out.path("specimens")).count()
+    assert n_specimens < before["specimens"] and n_members < before["split_members"]
+    assert sizes() == before | {"specimens": n_specimens, "split_members": n_members}
+
+
 def standardize_by_hand(column, is_text):
     known = [value for value in column if value is not None]
     if not known:

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hyphae.schema import TABLE_SCHEMAS
 from hyphae.session import scoped_settings
-from hyphae.sources.outputs import Output, Workspace
-from hyphae.sources.tables import BATCH_BYTES_SETTING
+from hyphae.sources.outputs import Table, Workspace
+from hyphae.sources.tables import BATCH_BYTES_SETTING, as_struct
 from hyphae.streaming import live_monitoring, replication, serving
-from hyphae.streaming.runner import REDELIVERY_SETTING
 from tests.odd_tables import odd_tables
 from tests.support import add_rows, assert_same_rows, by_key, rows_of, run_sql
 from tests.test_stated_results import STATED
@@ -26,6 +26,7 @@ FEEDS = {
     replication.stream_experiment_status: "experiment_updates",
     serving.stream_score_files: "raw_files",
     serving.stream_serve_and_log: "predict_requests",
+    serving.serve_log_and_copy: "predict_requests",
 }
 
 
@@ -33,12 +34,13 @@ FEEDS = {
 def interrupted(spark, tmp_path_factory):
     """Each stream after three deliveries, in the second of which it stopped after one write."""
     failing = set()
-    publish = Output.publish
+    write = Table._write
 
-    def publish_and_maybe_stop(output, *arguments):
-        publish(output, *arguments)
-        if Path(output.path).parent in failing:
+    def write_and_maybe_stop(table, *arguments, **options):
+        write(table, *arguments, **options)
+        if failing.intersection(Path(table.path).parents):
             raise InterruptedError
+        return table
 
     def run(job, folder):
         data_dir = folder / "data"
@@ -58,7 +60,7 @@ def interrupted(spark, tmp_path_factory):
         return rows_of(job(spark, data_dir, out)), data_dir, Workspace(spark, out)
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(Output, "publish", publish_and_maybe_stop)
+        patch.setattr(Table, "_write", write_and_maybe_stop)
         return {job: pool.submit(run, job, tmp_path_factory.mktemp("stream")) for job in FEEDS}
 
 
@@ -73,12 +75,33 @@ def test_requests_are_counted_and_quarantined_once(interrupted):
     sent = {row["request_id"] for row in TABLES["predict_requests"] if row["route"] == "single"}
     failed = sent - by_key(logged, "request_id").keys()
     assert by_key(out.table("quarantine").read(), "request_id").keys() == failed
-    assert out.table("request_totals").read().collect() == [(len(sent), len(logged), len(failed))]
+    totals = out.table("request_totals").read().groupBy().sum()
+    assert totals.collect() == [(len(sent), len(logged), len(failed))]
+
+
+def test_the_served_log_has_the_layout_of_the_feed_and_each_night_is_reported(interrupted):
+    copied, _, out = interrupted[serving.serve_log_and_copy].result()
+    log = out.table("prediction_log").read().drop("day")
+    assert log.schema == as_struct(TABLE_SCHEMAS["prediction_logs"])
+    assert all(row["model_version"] for row in by_key(log).values())
+    assert out.table("copy_report").read().groupBy().sum("n_rows").first()[0] == len(copied)
+
+
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_a_stream_keeps_no_state_that_could_grow(interrupted, job):
+    _, _, out = interrupted[job].result()
+    assert list(Path(out.root).glob("_checkpoints/*/offsets"))
+    assert not list(Path(out.root).glob("_checkpoints/*/state"))
+
+
+def test_sessions_are_kept_in_a_plain_table(spark, interrupted):
+    sessions, _, out = interrupted[live_monitoring.stream_serving_sessions].result()
+    assert_same_rows(spark.read.parquet(out.path("serving_sessions")).drop("bucket"), sessions)
 
 
 def test_bad_files_and_lines_are_quarantined_once(interrupted):
     _, _, out = interrupted[serving.stream_score_files].result()
-    rejected = out.table("quarantine").read().collect()
+    rejected = out.table("quarantine").read().drop("batch").collect()
     assert len(set(rejected)) == len(rejected)
     assert {row.reason for row in rejected} == {"no_known_delimiter", "wrong_field_count"}
 
@@ -86,11 +109,13 @@ def test_bad_files_and_lines_are_quarantined_once(interrupted):
 def test_new_files_are_picked_up_from_a_folder(spark, odd_dir, out, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "_hidden.csv").write_text("habitat;season\nheath;winter\n")
     for no in (1, 2):
         (inbox / f"{no}.csv").write_text("habitat;season\n" + "heath;winter\n" * no)
         scored = serving.stream_score_files(spark, odd_dir, out.root, str(inbox))
     lines = sorted((Path(row.file_name).name, row.line_no) for row in scored.collect())
     assert lines == [("1.csv", 2), ("2.csv", 2), ("2.csv", 3)]
+    assert [row.reason for row in out.table("unread_files").read().collect()] == ["hidden_file"]
 
 
 def test_rows_over_a_day_late_are_set_aside(interrupted):
@@ -100,9 +125,9 @@ def test_rows_over_a_day_late_are_set_aside(interrupted):
     assert by_key(out.table("late_rows").read()).keys() == late
 
 
-def test_a_redelivery_horizon_drops_no_row_for_being_late(spark, data_dir):
+def test_a_backlog_in_several_batches_drops_no_row_for_being_late(spark, data_dir):
     for part in range(3):
         add_rows(data_dir, "prediction_logs", TABLES["prediction_logs"][part::3])
     job = live_monitoring.stream_daily_monitor
-    with scoped_settings(spark, {REDELIVERY_SETTING: "1 hour", BATCH_BYTES_SETTING: "1"}):
+    with scoped_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATED[job]).to_pylist())

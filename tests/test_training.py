@@ -1,6 +1,5 @@
 """The training jobs with small ensembles: sizes, consistency, held-out accuracy and saved files."""
 
-import json
 import math
 import statistics
 from collections import Counter
@@ -9,12 +8,30 @@ import numpy as np
 import pytest
 
 from hyphae.learning.datasets import encoded_specimens, labelled_specimens
-from hyphae.learning.models import BoostedTrees, Model, RandomForest, TrainingSet
+from hyphae.learning.features import Encoder, InputSummary
+from hyphae.learning.models import (
+    BoostedTrees,
+    DecisionTree,
+    LogisticRegression,
+    Model,
+    RandomForest,
+    TrainingSet,
+)
 from hyphae.learning.saved_model import FeatureList
 from hyphae.operators.experiments import compare_runs
-from hyphae.plans import scoring, training, tuning
-from hyphae.schema import FEATURES
-from tests.support import add_rows, assert_same_rows, by_key, label_of, rows_of, stored_rows
+from hyphae.operators.splitting import side, split_exactly
+from hyphae.plans import ingestion_sql, scoring, splitting, training, tuning
+from hyphae.schema import FEATURES, MEASUREMENTS
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    by_key,
+    label_of,
+    rows_of,
+    run_sql,
+    stored_rows,
+)
+from tests.test_store import standardize_by_hand
 
 FEW_TREES = BoostedTrees(n_estimators=12, learning_rate=0.3, sample=0.9)
 SMALL_FOREST = RandomForest(n_estimators=15)
@@ -36,7 +53,7 @@ def test_an_experiments_models_are_accurate_saved_and_logged(spark, sample_dir,
         assert rows.keys() == tested and accuracy(rows.values()) >= floor
         for figures in (runs[model_type], out.load_document("model_metrics")[model_type]):
             assert figures["accuracy"] == pytest.approx(accuracy(rows.values()))
-        model = Model.load(out.output(f"models/{model_type}"))
+        model = Model.load(out.within(f"models/{model_type}"))
         again = by_key(model.score(labelled_specimens(spark, sample_dir, FEATURES)))
         assert all(again[key]["proba_1"] == row["proba_1"] for key, row in rows.items())
 
@@ -49,6 +66,53 @@ def test_an_experiment_needs_train_and_test_rows_but_no_validation(spark, odd_di
     assert scored.count() == 2 and "no validation rows" in caplog.text
 
 
+def test_an_experiment_that_a_job_added_to_the_store_can_be_trained_on(spark, odd_dir, out):
+    assigned = by_key(splitting.split_stable_incremental(spark, odd_dir, out.root))
+    scored = training.train_experiment_models(
+        spark, odd_dir, out.root, "stable_split", RandomForest(2, 2), LogisticRegression(3)
+    )
+    tested = {key for key, row in assigned.items() if row["split"] == "test"}
+    assert {row.id for row in scored.collect()} == tested
+
+
+def test_delivered_records_are_stored_scaled_and_split_before_training(spark, odd_dir, out):
+    models = {"forest": RandomForest(2, 2), "regression": LogisticRegression(3)}
+    stored = training.load_and_train_experiment(spark, odd_dir, out.root, None, "e", **models)
+    rows = rows_of(stored)
+    of_labelled_files = " SEMI JOIN (FROM headers WHERE 'class' IN names) USING (file_id)"
+    records = run_sql(odd_dir, ingestion_sql.STAGED_RECORDS + of_labelled_files).to_pylist()
+    expected = [{n: r[n] for n in ("file_id", "line_no")} | {"label": label_of(r)} for r in records]
+    for name in FEATURES:
+        scaled = standardize_by_hand([row[name] for row in records], name not in MEASUREMENTS)
+        for row, value in zip(expected, scaled):
+            row[name] = value
+    assert_same_rows(({name: row[name] for name in expected[0]} for row in rows), expected)
+
+    sizes = Counter(row["split"] for row in rows)
+    for name, share in {"train": 0.7, "test": 0.2, "validation": 0.1}.items():
+        assert abs(sizes[name] - share * len(rows)) <= 2
+    tested = [dict(row, pred=row["forest_proba_1"] > 0.5) for row in rows if row["split"] == "test"]
+    figures = out.load_document("model_metrics")["random_forest"]
+    assert (figures["n_train"], figures["accuracy"]) == (sizes["train"], accuracy(tested))
+    steps = out.table("data_lineage").read().where("experiment_id = 'e'").orderBy("id").collect()
+    assert [(step.processing_step, step.output_records) for step in steps] == [
+        (name, len(rows)) for name in ("extract", "transform", "load", "split")
+    ]
+
+
+def test_a_small_category_keeps_its_evidence_among_millions_of_rows(spark):
+    rows = spark.range(2_000_000).selectExpr(
+        "id",
+        "if(id < 3000, concat('rare', id DIV 1500), string(id % 99)) AS habitat",
+        "int(if(id < 3000, id DIV 1500, id % 2)) AS label",
+    )
+    names = Encoder.with_dummies(InputSummary.of(rows, ["habitat"])).feature_names()
+    assert len(names) == 101 and {"habitat=rare0", "habitat=rare1"} <= set(names)
+    tree = TrainingSet(rows, ["habitat"]).fit(DecisionTree(max_depth=2))
+    rare = tree.score(rows.where("id < 3000")).select("habitat", "proba_1").distinct()
+    assert sorted(rare.collect()) == [("rare0", 0.0), ("rare1", 1.0)]
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_are_stored(spark, odd_dir):
     rows = labelled_specimens(spark, odd_dir, FEATURES)
     layouts = rows, rows.repartition(5, "habitat")
@@ -62,7 +126,7 @@ def test_the_more_accurate_of_two_models_is_best(spark, sample_dir, out):
     assert {(row.n_train, row.n_test) for row in (forest, regression)} == {(9600, 2400)}
     assert forest.accuracy >= 0.88 and regression.accuracy >= 0.80
     assert forest.is_best == (forest.n_correct >= regression.n_correct) != regression.is_best
-    assert all(out.output(f"models/{row.model_type}").exists() for row in (forest, regression))
+    assert all(out.has_document(f"models/{row.model_type}/model") for row in (forest, regression))
 
 
 def test_the_boosted_report_agrees_with_its_counts_and_its_files(spark, sample_dir, out):
@@ -73,14 +137,13 @@ def test_the_boosted_report_agrees_with_its_counts_and_its_files(spark, sample_d
     assert report.accuracy == pytest.approx((report.tp + report.tn) / 2400)
     assert report.accuracy >= 0.90 and report.auc >= 0.95
 
-    points = sorted(out.table("roc_points").read().select("fpr", "tpr").collect())
+    points = sorted(out.table("roc_points", format="csv").read().select("fpr", "tpr").collect())
     fpr, tpr = zip((0.0, 0.0), *points)
     assert np.trapezoid(tpr, fpr) == pytest.approx(report.auc)
-    cells = sorted(out.table("confusion_matrix").read().collect())
+    cells = sorted(out.table("confusion_matrix", format="csv").read().collect())
     assert [cell.n_rows for cell in cells] == [report.tn, report.fp, report.fn, report.tp]
     assert out.load_document("report_metrics")["accuracy"] == report.accuracy
-    with open(f"{out.output('model').latest_folder()}/model.json") as file:
-        described = json.load(file)
+    described = out.load_document("model/model")
     assert len(described["feature_names"]) == report.n_features and described["example_rows"]
 
 
@@ -126,7 +189,7 @@ def test_the_grid_shares_its_folds_and_refits_the_best_setting(spark, sample_dir
     highest = max(row.mean_accuracy for row in rows)
     assert len(best) == 3 and highest >= 0.90
     assert statistics.fmean(row.n_correct / row.n_test for row in best) == pytest.approx(highest)
-    refitted = Model.load(out.output("model")).classifier
+    refitted = Model.load(out.within("model")).classifier
     assert (refitted.getNumTrees, refitted.getMaxDepth()) == (best[0].n_trees, best[0].max_depth)
     assert compare_runs(out.table("run_entries").read()).count() == 4
 
@@ -141,16 +204,24 @@ def test_importances_are_ranked_shares_of_the_listed_features(spark, odd_dir):
     assert {row.top_dominance for row in ranked} == {ranked[0].importance}
 
 
-def test_an_exported_model_scores_as_the_fitted_one_does(spark, odd_dir, out):
+def test_an_exported_model_scores_as_the_fitted_one_does_and_keeps_the_other_stage(
+    spark, odd_dir, out
+):
     trees = BoostedTrees(n_estimators=3, max_depth=4)
+    with pytest.raises(ValueError, match="held-out accuracy"):
+        training.export_serving_model(spark, odd_dir, out.root, "production", trees, 0.99)
+    assert not out.table("model_nodes").exists()
+    nodes = training.export_serving_model(spark, odd_dir, out.root, "production", trees, 0.0)
+    staged = [row for row in stored_rows(odd_dir, "model_nodes") if row["model_stage"] == "staging"]
+    assert nodes.where("model_stage = 'staging'").count() == len(staged)
+
+    served = scoring.batch_score_table(spark, odd_dir, None, out.path("model_nodes"))
     features = FeatureList.load(spark, odd_dir)
-    training.export_serving_model(spark, odd_dir, out.root, trees=trees)
-    served = scoring.batch_score_table(
-        spark, odd_dir, None, out.output("model_nodes").latest_folder()
-    )
-    rows = encoded_specimens(spark, odd_dir, features)
-    fitted = TrainingSet(rows, list(features.slots.values())).fit(trees).score(rows)
-    assert_same_rows(served.drop("proba_0"), rows_of(fitted.select("id", "pred", "proba_1")))
+    encoded = encoded_specimens(spark, odd_dir, features)
+    rows = split_exactly(encoded, ["id"], {"test": 0.2}, stratify="label")
+    model = TrainingSet(side(rows, "train"), list(features.slots.values())).fit(trees)
+    fitted = model.score(rows).select("id", "pred", "proba_1")
+    assert_same_rows(served.drop("proba_0"), rows_of(fitted))
 
 
 def test_seasons_are_predicted_with_chances_and_assessed(spark, sample_dir, out):
@@ -170,11 +241,10 @@ def test_seasons_are_predicted_with_chances_and_assessed(spark, sample_dir, out)
     hits = accuracy(test, "season")
     spreads = (n * n - sum(count**2 for count in counts.values()) for counts in (true, chosen))
     mcc = (hits * n * n - sum(true[s] * chosen[s] for s in true)) / math.sqrt(math.prod(spreads))
-    metrics = out.table("test_metrics").read().first()
+    metrics = out.table("test_metrics", format="json").read().first()
     assert hits >= 0.75 and metrics.auc_weighted > 0.9
     assert (metrics.accuracy, metrics.mcc) == pytest.approx((hits, mcc))
     assert metrics.largest_class_share == pytest.approx(max(chosen.values()) / n)
-    cells = Counter(
-        {(a, p): n_rows for a, p, n_rows in out.table("confusion_matrix").read().collect()}
-    )
+    matrix = out.table("confusion_matrix", format="csv").read()
+    cells = Counter({(actual, pred): n_rows for actual, pred, n_rows in matrix.collect()})
     assert cells == Counter((row["season"], row["pred"]) for row in test)
