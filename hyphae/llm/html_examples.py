@@ -81,4 +81,4 @@ def example_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
     """`PAGES_PER_LAYOUT` pages in each layout, as `html` and `main_text`."""
     draw = random.Random(seed)
     pages = [example_page(layout, draw) for layout in _LAYOUTS for _ in range(PAGES_PER_LAYOUT)]
-    return small_frame(spark, pages, "html string, main_text string")
+    return small_frame(spark, pages, "html string, main_text string").coalesce(1)
