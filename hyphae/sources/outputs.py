@@ -34,6 +34,10 @@ _CSV = {
 }
 _JSON = {"ignoreNullFields": False, "timestampFormat": _TIMESTAMP_FORMAT}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": _JSON}
+_COMMIT_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 
 # CSV holds null as an empty field and empty text as "". The reader takes both for null unless it
 # is given another spelling of null, so it gets one that no file holds.
@@ -110,10 +114,11 @@ class Table:
 
         Only the rows' own partitions are searched; `within` names them if they are known already.
         """
-        if not self.exists():
+        if not files.exists(self.spark, self.path):
             return rows
         if self.partitioning is None:
-            held = self.read()
+            typed = Table(self.spark, self.path, self.schema or rows.schema, self.format)
+            held = typed._load([self.path])
         else:
             held = self.read_partitions(self.partitions_of(rows) if within is None else within)
         return rows.join(held, list(on), "left_anti").select(*rows.columns)
@@ -126,8 +131,6 @@ class Table:
         self, rows: DataFrame, on: Sequence[str], within: list | None = None
     ) -> "Table":
         """Add the rows that are `missing`, so that doing it twice adds nothing."""
-        if not self.exists():
-            return self._write(rows, "overwrite", gather=True)
         return self.append(self.missing(rows, on, within))
 
     def replace(self, rows: DataFrame) -> "Table":
@@ -179,7 +182,7 @@ class Table:
             rows, folder_columns = rows.withColumn(*self.partitioning), [self.partitioning.name]
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *folder_columns) if gather else rows
-        options = {"partitionOverwriteMode": "static", **_WRITE_OPTIONS[self.format], **options}
+        options = {**_COMMIT_OPTIONS, **_WRITE_OPTIONS[self.format], **options}
         rows.write.save(self.path, self.format, mode, folder_columns, **options)
         return self
 

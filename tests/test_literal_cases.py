@@ -66,7 +66,7 @@ TABLES = {
     ),
     "predict_requests": table(
         "request_id body received_at",
-        *[(1, encoded({"stem_width": "3", "Habitat_heath": 1}, {"stem_width": None}), moment())] * 2,
+        *[(1, encoded({"stem_width": "3", "STEM_WIDTH": 1}, {"stem_width": None}), moment())] * 2,
         (2, encoded({"habitat_heath": "1"}), moment(days=1)),
         route="encoded_batch",
     ),
@@ -209,7 +209,8 @@ CASES = {
         (0, 1, 0.0, 0.3), (5, 1, 1.0, 0.3), (8, 2, 0.5, 0.3),
     ),
     evaluation.production_readiness: (
-        "true", "positive_rate avg_confidence high_confidence_rate stability_score production_ready",
+        "true",
+        "positive_rate avg_confidence high_confidence_rate stability_score production_ready",
         (0.75, 0.625, 0.75, 1.0, False), (0.0, 0.0, 1.0, 0.5, False),
     ),
     evaluation.recall_target_threshold: (

@@ -114,7 +114,8 @@ def test_sampling_depends_neither_on_row_order_nor_on_the_join(request, spark, o
 
 def test_the_basic_matrix_has_an_entry_for_every_listed_feature(spark, odd_dir, out):
     preparation.mean_fill_one_hot(spark, odd_dir, out.root)
-    names = [feature.dummy_name for feature in sorted(out.table("feature_list").read().collect())]
+    listed = sorted(out.table("feature_list").read().collect())
+    names = [feature.dummy_name or feature.feature_name for feature in listed]
     for row in read_vectors(out.table("basic_matrix")).collect():
         expected = [row[name] for name in names[:3]] + [name in row.dummies for name in names[3:]]
         assert row.features.toArray().tolist() == expected
