@@ -1,7 +1,11 @@
 """From raw documents to token ids: drop what is toxic, copied or leaked, then encode the rest.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the documents' own columns.
+All but the last return the documents' own columns, however many there are and whatever their names.
+
+In every stage a null text is an empty one, a text of any length is read whole, and an empty table
+gives an empty table. A null language has the default toxicity threshold. Repeated rows are exact
+copies, of which one stays; where copies tie the smallest id stays, and a null id comes last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
