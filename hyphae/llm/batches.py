@@ -1,18 +1,37 @@
 """Running array code on texts, a few megabytes at a time so that a task's memory stays small."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyphae.llm.arrays import offsets_of, run_starts
 
 BATCH_BYTES = 2 * 2**20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> SparkSession:
+    """Have the session hand texts to Python in small batches, unless it has a limit of its own.
+
+    By default a batch is 10,000 rows, and both sides keep buffers of several times that size.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(2 * BATCH_BYTES))
+    return spark
+
+
+def then_release[T](results: Iterable[T]) -> Iterator[T]:
+    """A task's results. Its worker outlives it, so freed memory then goes back to the host."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty text."""
@@ -33,10 +52,11 @@ def portions(texts: pa.Array, size: int = BATCH_BYTES) -> list[slice]:
 def text_function(compute: Callable[[pa.Array], pa.Array], text: Column, kind: str) -> Column:
     """A column of type `kind` with the value that `compute` gives for each text."""
 
-    def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in portions(texts)])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(compute(texts[part]) for texts in batches for part in portions(texts))
 
-    return F.arrow_udf(in_portions, kind)(or_empty(text))
+    # Otherwise a filter on the result would be given a second, separate call of the function.
+    return F.arrow_udf(in_portions, kind).asNondeterministic()(or_empty(text))
 
 
 def map_texts(
@@ -48,8 +68,7 @@ def map_texts(
     """The rows that `compute` makes from batches of rows with a non-null `text`."""
 
     def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"], size):
-                yield compute(batch[part])
+        parts = (batch[part] for batch in batches for part in portions(batch["text"], size))
+        return then_release(map(compute, parts))
 
     return rows.mapInArrow(in_portions, schema)

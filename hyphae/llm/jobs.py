@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyphae.llm import tokenization, warc
+from hyphae.llm.batches import limit_transfers
 from hyphae.llm.decontamination import LeakSettings, find_leaks
 from hyphae.llm.exact_dedup import LONGEST_IGNORING_SPACE, find_exact_copies
 from hyphae.llm.html_examples import example_pages
@@ -41,8 +42,8 @@ _log = logging.getLogger(__name__)
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the data folder, with whatever columns it has."""
-    return spark.read.parquet(table_path(folder, name))
+    """A table of the data folder, with whatever columns it has; every job starts with one."""
+    return limit_transfers(spark).read.parquet(table_path(folder, name))
 
 
 def is_held_out() -> Column:

@@ -1,9 +1,11 @@
 """Toxic documents: a convolutional classifier scores the text, and its language sets the bar.
 
-The network is fitted on a bounded sample of the labelled documents. Spark scores every whole text,
-and calibrates the thresholds on all labelled documents that the network has not seen.
+One task fits the network to a bounded sample of the labelled documents. Spark scores every whole
+text, and calibrates the thresholds on all labelled documents that the network has not seen.
 """
 
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hyphae.llm.batches import or_empty, text_function
+from hyphae.llm.batches import or_empty, text_function, then_release
 from hyphae.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 from hyphae.operators.joins import Lookup
 from hyphae.session import materialize
@@ -82,17 +84,31 @@ def fit_toxicity(
 
     sizes = materialize(labelled.select("toxic", "draw", "n_bytes"))
     in_sample = _in_sample(sizes, settings)
-    sample = labelled.where(in_sample).select("draw", "toxic", "text").distinct().toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    sample = labelled.where(in_sample).select("draw", "toxic", "text").distinct()
     label_counts = sizes.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
-    network = train_cnn(
-        sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings.network, label_counts
-    )
+    network = _train(sample, settings.network, label_counts)
 
     unseen = labelled.where(~in_sample).select("lang", "toxic", _score(network).alias("score"))
     return ToxicityModel(network, Lookup(calibrate(unseen, settings.min_calibration_rows)))
 
 
+def _train(sample: DataFrame, settings: CnnSettings, label_counts: Sequence[int]) -> TextCnn:
+    """Train in a task, so that only the weights come back from the executors."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            rows = pa.concat_batches(gathered)
+            network = train_cnn(rows["text"], rows["toxic"].to_numpy(), settings, label_counts)
+            weights = {name: value for name, value in vars(network).items() if name != "settings"}
+            yield pa.record_batch({"weights": [pickle.dumps(weights)]})
+
+    ordered = sample.repartition(1).sortWithinPartitions("draw", "toxic")
+    fitted = ordered.mapInArrow(lambda batches: then_release(fit(batches)), "weights binary")
+    if found := fitted.collect():
+        return TextCnn(settings, **pickle.loads(found[0].weights))
+    return train_cnn(pa.array([], pa.string()), np.zeros(0, int), settings, label_counts)
+
+
 def _score(network: TextCnn) -> Column:
     return text_function(lambda texts: pa.array(network.score(texts)), F.col("text"), "double")
 

@@ -16,7 +16,7 @@ from hyphae.llm.toxicity import ToxicityModel, ToxicitySettings, calibrate, fit_
 from hyphae.operators.joins import Lookup
 from hyphae.sources.tables import small_frame
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, by_key, rows_of, stored_rows
+from tests.support import assert_same_rows, by_key, plan_of, rows_of, stored_rows
 
 INSULTS = ("grobnik", "Zarfle!", "snürp")
 
@@ -71,6 +71,10 @@ def test_whole_texts_are_judged_and_odd_rows_pass_with_their_columns(spark, mode
     assert model.judge(documents(spark, {})).collect() == []
 
 
+def test_the_filter_scores_each_text_once(spark, model):
+    assert plan_of(model.drop_toxic(documents(spark, {1: "w1"}))).count(") ArrowEvalPython") == 1
+
+
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark, model):
     scores = {"en": (0.1, 0.9), "de": (0.05, 0.205), "fr": (0.705, 1.0), None: (0.0, 0.1)}
     rows = [
@@ -89,22 +93,22 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark, model):
 
 
 def test_the_network_sees_a_bounded_sample_and_the_thresholds_all_the_rest(spark, monkeypatch):
-    seen = {}
+    seen, train = {}, toxicity._train
 
-    def train(texts, labels, *settings):
-        seen.update(texts=texts.to_pylist(), labels=labels)
-        return train_cnn(texts, labels, *settings)
+    def count_and_train(sample, *settings):
+        seen.update(sample.groupBy("toxic").count().collect())
+        return train(sample, *settings)
 
     def count_and_calibrate(scored, min_rows):
         seen.update(n_calibrating=scored.count())
         return calibrate(scored, min_rows)
 
-    monkeypatch.setattr(toxicity, "train_cnn", train)
+    monkeypatch.setattr(toxicity, "_train", count_and_train)
     monkeypatch.setattr(toxicity, "calibrate", count_and_calibrate)
     texts = {no: f"{no:03d}" + " snürp" * 7 * (no % 2) for no in range(200)}
     settings = ToxicitySettings(CnnSettings(steps=1), sample_rows=30, sample_bytes=520)
     fit_toxicity(documents(spark, texts), label_rows(spark, ((n, n % 2) for n in texts)), settings)
-    assert np.bincount(seen["labels"]).tolist() == [30, 10] and seen["n_calibrating"] == 160
+    assert seen == {0: 30, 1: 10, "n_calibrating": 160}
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
