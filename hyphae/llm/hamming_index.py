@@ -38,11 +38,14 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of query and fingerprint of all pairs within the radius, some repeated."""
         blocks = _blocks_of(queries)
-        flagged = self._flags.take(blocks).view(np.uint32) & _OWN_FLAGS
-        met = np.flatnonzero(flagged.view(np.uint8) != 0)
-        values = blocks.ravel()[met]
+        # No value of a block lies outside the table; wrapping only skips the check for that.
+        flagged = self._flags.take(blocks.ravel(), mode="wrap").view(np.uint32) & _OWN_FLAGS
+        rows = np.flatnonzero(flagged != 0)
+        met = np.flatnonzero(flagged[rows].view(np.uint8) != 0)
+        values = _blocks_of(queries[rows]).ravel()[met]
         starts = self._offsets.take(values)
         counts = self._offsets[1:].take(values) - starts
-        query, entry = np.repeat(met // _BLOCKS, counts), self._entries[ranges(starts, counts)]
+        query = np.repeat(rows[met // _BLOCKS], counts)
+        entry = self._entries.take(ranges(starts, counts))
         near = np.bitwise_count(queries[query] ^ self._fingerprints.take(entry)) <= self._radius
         return query[near], entry[near]
