@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hyphae.sources.tables import small_frame
 
-PAGES_PER_LAYOUT = 16
+PAGES_PER_LAYOUT = 40
 
 # In a layout, {other:3-9} is 3 to 9 words of boilerplate and {main:3-9} as many of main text;
-# {links} is a list of links, {bar} a line of them and {body} a few blocks of an article.
+# {links} is a list of links, {bar} a line of them, {body} a few blocks of an article, and {jumble}
+# such blocks and lists of links in any order.
 _LAYOUTS = (
     """<header><h1>{other:1-4}</h1><p>{other:3-14}</p></header><nav>{links}</nav>
     <div class="advert">{other:3-30}</div><article><h1>{main:1-14}</h1>{body}</article>
     <aside><h3>{other:1-3}</h3><p>{other:10-70}</p>{links}</aside><footer>{other:3-40}</footer>""",
     """<div class="cookie-notice"><p>{other:10-50}</p></div><div>{links}</div><p>{other:2-60}</p>
-    <main><article><header><h1>{main:2-12}</h1><p>{other:2-8}</p></header>{body}
+    <main><article><header><h1>{main:2-12}</h1><p>{other:2-20}</p></header>{body}
     <div class="promo"><p>{other:3-40}</p></div>{body}<div class="share">{links}</div>
     <footer><p>{other:3-20}</p></footer></article><h2>{other:1-3}</h2><p>{other:5-90}</p></main>
     <div>{other:3-20}</div>""",
@@ -34,9 +35,13 @@ _LAYOUTS = (
     <p>{main:25-120}</p>{links}<p>{bar}</p><div>{other:3-12}</div>""",
     """<table><tr><td>{links}<td><h2>{main:2-12}</h2><div>{main:25-150}</div>
     <div>{main:25-150}</div><td>{links}<div>{other:2-10}</div>{links}</table><p>{other:3-10}</p>""",
-    """<header><h1>{other:1-4}</h1></header><nav>{links}</nav><div><h1>{main:2-12}</h1>{body}</div>
+    """<header><h1>{other:1-4}</h1><p>{other:3-30}</p></header><nav>{links}</nav>
+    <div><h1>{main:2-12}</h1>{body}</div>
     <div class="sidebar"><p>{other:10-80}</p></div><footer><p>{other:3-40}</p></footer>""",
-    "<div>{bar}</div><h1>{main:1-12}</h1>{body}{links}",
+    "<article>{jumble}</article>",
+    "<main>{jumble}</main>",
+    '<div class="post">{jumble}</div>',
+    "<div>{bar}</div><h1>{main:1-12}</h1>{body}{links}<p>{main:25-120}</p>{links}",
     "{body}",
 )
 _BODY_BLOCKS = (
@@ -46,8 +51,13 @@ _BODY_BLOCKS = (
     "<p>{linked:2-60}</p>",
     "<h2>{main:1-9}</h2><p>{main:10-120}</p>",
     "<p>{main:10-60}</p><ul><li>{main:1-15}<li>{main:1-15}</ul>",
+    "<ol><li>{linked:12-40}<li>{main:1-15}</ol>",
     "<blockquote>{main:5-50}</blockquote>",
 )
+_LOOSE_BLOCKS = (
+    *(f"<{tag}>{{main:{size}}}</{tag}>" for tag in ("p", "h3", "li") for size in ("1-4", "5-90")),
+    *("<p>{linked:8-60}</p>", "{links}", "{links}"),
+)
 _LINK = '<li><a href="/">{other:1-6}</a></li>'
 _SLOT = re.compile(r"\{(\w+)(?::(\d+)-(\d+))?\}")
 
@@ -62,8 +72,9 @@ def example_page(layout: str, draw: random.Random) -> dict[str, str]:
             return f"<ul>{_SLOT.sub(fill, _LINK * draw.randint(2, 6))}</ul>"
         if kind == "bar":
             return _SLOT.sub(fill, " | ".join(['<a href="/">{other:1-1}</a>'] * draw.randint(2, 7)))
-        if kind == "body":
-            return _SLOT.sub(fill, "".join(draw.choices(_BODY_BLOCKS, k=draw.randint(1, 6))))
+        if kind in ("body", "jumble"):
+            blocks = _BODY_BLOCKS if kind == "body" else _LOOSE_BLOCKS
+            return _SLOT.sub(fill, "".join(draw.choices(blocks, k=draw.randint(1, 6))))
         lengths = draw.choices(range(3, 10), k=draw.randint(int(fewest), int(most)))
         words = ["".join(draw.choices(string.ascii_lowercase, k=length)) for length in lengths]
         if kind != "other":

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -26,7 +27,7 @@ def tree(spark):
 @pytest.mark.parametrize(
     "html, texts",
     [
-        ("<p>a &amp;amp; b&nbsp;&#233;\n c<br>d<P>un<b>bro</B>ken", ["a &amp; b é c d", "unbroken"]),
+        ("<p>a &amp;amp; b&nbsp;&#233;\n c<br>d<P>w<b>ho</B>le", ["a &amp; b é c d", "whole"]),
         ('<script>x = "</p>"</script ><style>p{}</style><title>t</title>a<!-- <p>b -->c', ["ac"]),
         ('<div title="a > b" data-x=1>1 < 2 <3</div></span>x<hr>y', ["1 < 2 <3", "x", "y"]),
         ('<p hidden>a<p>b<span style="DISPLAY: none">c</span><svg/>d<button>e</button>', ["bd"]),
@@ -65,6 +66,13 @@ def test_only_the_article_is_kept(tree, layout):
     assert tree.main_texts(pa.array([html])).to_pylist() == [f"Title\n\n{SENTENCE}\n\nYes."]
 
 
+def test_plain_text_in_an_article_stays_whatever_its_neighbours(tree):
+    neighbours = ["", "<ul><li><a>Share</a></ul>", "<p>Short.</p>", f"<p><a>See</a> {SENTENCE}</p>"]
+    cases = product(neighbours, ("p", "h2", "li"), ("Kept.", f"Kept. {SENTENCE}"), neighbours)
+    pages = [f"<article>{a}<{tag}>{text}</{tag}>{b}</article>" for a, tag, text, b in cases]
+    assert all("Kept." in text for text in tree.main_texts(pa.array(pages)).to_pylist())
+
+
 def test_the_tree_is_accurate_on_pages_it_has_not_seen(spark, tree):
     n_right = n_blocks = 0
     for page in rows_of(example_pages(spark, seed=1)):
