@@ -13,6 +13,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +64,9 @@ def find_leaks(
     equals, by its `first_word`; `similarity` is the best of a document's matches, or 0. Words are
     runs of letters and digits in any case. Items with fewer words than a shingle, null and empty
     ones among them, cannot be told from ordinary text and match nothing.
+
+    Every row is judged by its own whole text, whatever its id and however often it is repeated;
+    null and empty texts are clean. Other columns are ignored, and an empty table gives no rows.
     """
     found = F.sort_array(F.collect_set(F.struct("item_id", "first_word", "similarity")))
     by_document = _matches(docs, items, settings).groupBy(*KEY).agg(found.alias("matches"))
@@ -148,14 +152,15 @@ class _Items:
         n_parts = -(-(self.lengths - 1) // sizes)
         item = owners_of(offsets_of(n_parts))
         size = sizes[item]
-        shift = np.minimum(ranges(0 * n_parts, n_parts) * size, self.lengths[item] - 1 - size)
+        part_no = ranges(np.zeros_like(n_parts), n_parts)
+        shift = np.minimum(part_no * size, self.lengths[item] - 1 - size)
         pairs = _word_pairs(hash_words(self.words.vocabulary).take(self.words.codes, axis=1))
         prints = majority(pairs[ranges(self.words.offsets[item] + shift, size)], offsets_of(size))
-        self.by_size = {
-            int(value): (HammingIndex(prints[own], settings.radius), item[own], shift[own])
-            for value in np.unique(size)
-            for own in [size == value]
-        }
+        # For each size: the index of its parts, each part's item, and where in the item it starts.
+        self.by_size = {}
+        for value in set(size.tolist()):
+            own = size == value
+            self.by_size[value] = HammingIndex(prints[own], settings.radius), item[own], shift[own]
 
     def candidates(self, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For all windows near an item: the item, where it would start, and the window's middle."""
@@ -185,7 +190,7 @@ class _Items:
 class _Matcher:
     """Searches batches of documents for one block of items, which each task indexes once."""
 
-    def __init__(self, sent, settings: LeakSettings):
+    def __init__(self, sent: Broadcast, settings: LeakSettings):
         self.sent, self.settings = sent, settings
 
     @cached_property

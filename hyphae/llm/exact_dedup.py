@@ -51,7 +51,8 @@ def find_exact_copies(
     `describe` names further columns to compute from the compared content in the same pass.
 
     Null and empty texts are copies of each other. Repeated rows are copies too, and exactly one of
-    them is kept. A row without an id stays only if no equally preferred copy has one.
+    them is kept. A row without an id stays only if no equally preferred copy has one. Texts of any
+    length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     describe = describe or {}
     elected = _elect(docs, equality, describe)

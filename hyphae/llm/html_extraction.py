@@ -87,6 +87,8 @@ def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
 
     The text is empty if the html is null, empty or all boilerplate. Broken markup is read as a
     browser would read it: stray end tags are ignored and open elements end with their parent.
+    Null ids and URLs pass through, repeated rows come back as often, other columns are ignored, and
+    an empty table gives no rows.
     """
     text = text_function(tree.main_texts, F.col("html"), "string").alias("text")
     extracted = pages.select("page_id", "url", text)

@@ -60,7 +60,7 @@ def toxicity_model(
 
 
 def load_tokenizer(file: str | None = None) -> BpeTokenizer:
-    """The tokenizer in a file; by default `TOKENIZER_FILE` in the folder that TOKENIZER_DIR names."""
+    """The tokenizer in a file; by default `TOKENIZER_FILE` in the folder $TOKENIZER_DIR."""
     if not file and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
     return BpeTokenizer.from_file(file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

@@ -28,7 +28,8 @@ def remove_repeated_lines(docs: DataFrame, min_run_lines: int = MIN_RUN_LINES) -
     Returns each row's `doc_id`, the remaining `text`, `n_lines`, `n_removed`, `removed_lines`
     (numbered from 0) and `longest_run`: the length of its longest maximal repeated run, be it the
     first copy or a later one, or 0. A null or empty text has no lines. Rows repeated in id and text
-    are one document and get the same result; a null id is later than any other.
+    are one document and get the same result; a null id is later than any other. Long texts are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_run_lines < 1:
         raise ValueError("a run has at least one line")

@@ -11,6 +11,7 @@ variants are shuffled to where they collide. Two things keep that affordable:
   linked to that hub only, never to each other.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -28,7 +29,7 @@ from hyphae.session import materialize, shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-CELL_ROWS = 500_000
+CELL_VARIANTS = 2**25
 
 _CELL_BITS = 12
 _VARIANTS_AT_ONCE = 2**17
@@ -50,7 +51,9 @@ def find_near_copies(
 
     Documents whose fingerprints differ in at most `max_distance` bits are linked. The smallest id
     that a document can reach over links names its component, and that row alone is kept, once if
-    it is repeated. Texts without words have fingerprint zero and so form one component.
+    it is repeated; a null id comes last. Texts are read whole, and a bit on which their shingles
+    tie is 0. Null and empty texts have fingerprint zero and so form one component. Other columns
+    are ignored, and an empty table gives no rows.
     """
     elected = _elect(docs, shingle_words, max_distance).withColumnRenamed("keep_id", "component_id")
     return elected.select("doc_id", "fingerprint", "component_id", "group_size", "kept")
@@ -72,10 +75,12 @@ def _elect(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     return elect(joined.withColumn("group", F.coalesce("group", "fingerprint")), ["group"])
 
 
-def link_fingerprints(rows: DataFrame, radius: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def link_fingerprints(
+    rows: DataFrame, radius: int, cell_variants: int = CELL_VARIANTS
+) -> DataFrame:
     """Links `a`, `b` that connect the values of `fingerprint` as all pairs within `radius` would.
 
-    No task holds more than `cell_rows` rows at once, or than one ball has variants.
+    Cells are split until they hold at most `cell_variants` variants, or copies of a single one.
     """
     distinct = rows.select("fingerprint").distinct()
     spread = materialize(distinct.repartition(shuffle_partitions(rows.sparkSession), "fingerprint"))
@@ -85,8 +90,9 @@ def link_fingerprints(rows: DataFrame, radius: int, cell_rows: int = CELL_ROWS)
         bits = range(low, min(low + _CELL_BITS, BITS))
         cells = _emit(crowd, bits, reach=radius - radius // 2)
         meeting = _Meeting(bits.stop, radius)
-        sizes = cells.groupBy("cell").count()
-        too_full = Lookup(sizes.where(F.col("count") > cell_rows).select("cell"))
+        n_variants = F.lit(list(map(len, meeting.balls[::-1])))[_flips_below(bits.stop)]
+        sizes = cells.groupBy("cell").agg(F.sum(n_variants).alias("n_variants"))
+        too_full = Lookup(sizes.where(F.col("n_variants") > cell_variants).select("cell"))
         if bits.stop == BITS or too_full.facts.isEmpty():
             links.append(meeting.apply(cells))
             break
@@ -95,17 +101,21 @@ def link_fingerprints(rows: DataFrame, radius: int, cell_rows: int = CELL_ROWS)
     return reduce(DataFrame.union, links)
 
 
-def _emit(rows: DataFrame, bits: range, reach: int) -> DataFrame:
-    """Extend each row's cell by these bits, in every way that its remaining flips allow."""
+def _own(bits: range) -> Column:
+    mask = np.uint64(sum(1 << bit for bit in bits)).view(np.int64)
+    return F.col("fingerprint").bitwiseAND(F.lit(int(mask)))
+
 
-    def part(chosen: range) -> Column:
-        mask = np.uint64(sum(1 << bit for bit in chosen)).view(np.int64)
-        return F.col("fingerprint").bitwiseAND(F.lit(int(mask)))
+def _flips_below(n_bits: int) -> Column:
+    """In how many of the low bits a row's cell differs from its fingerprint."""
+    return F.bit_count(_own(range(n_bits)).bitwiseXOR(F.col("cell")))
 
-    flipped = F.bit_count(part(range(bits.start)).bitwiseXOR(F.col("cell")))
+
+def _emit(rows: DataFrame, bits: range, reach: int) -> DataFrame:
+    """Extend each row's cell by these bits, in every way that its remaining flips allow."""
     balls = [F.lit(ball(bits, reach - used).view(np.int64)) for used in range(reach + 1)]
-    variants = rows.withColumn("mask", F.explode(F.array(*balls)[flipped]))
-    cell = F.col("cell").bitwiseOR(part(bits).bitwiseXOR(F.col("mask")))
+    variants = rows.withColumn("mask", F.explode(F.array(*balls)[_flips_below(bits.start)]))
+    cell = F.col("cell").bitwiseOR(_own(bits).bitwiseXOR(F.col("mask")))
     return variants.select("fingerprint", cell.alias("cell"))
 
 
@@ -121,13 +131,15 @@ class _Meeting:
 
     def apply(self, cells: DataFrame) -> DataFrame:
         def links(cell: pa.Table) -> pa.Table:
-            prints, cells = (cell[c].to_numpy().view(np.uint64) for c in ("fingerprint", "cell"))
-            a, b = self._links(prints, prints & ~self.fixed | cells)
+            prints, low = (cell[c].to_numpy().view(np.uint64) for c in ("fingerprint", "cell"))
+            a, b = self._links(prints, centres=prints & ~self.fixed | low)
             return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
         return cells.groupBy("cell").applyInArrow(links, "a long, b long")
 
-    def _variants(self, prints: np.ndarray, centres: np.ndarray, reach: int):
+    def _variants(
+        self, prints: np.ndarray, centres: np.ndarray, reach: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Some fingerprints at a time, with a row of their variants in this cell for each."""
         flipped = np.bitwise_count(prints ^ centres)
         for used in range(reach + 1):

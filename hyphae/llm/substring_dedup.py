@@ -47,7 +47,8 @@ def remove_repeated_passages(
     Returns each row's `doc_id`, its `text` (the kept words, joined by one space), `n_words`,
     `n_removed` and `removed_spans` (word numbers from 0, the end excluded). Windows are judged on
     the input. Repeats inside a document, or among rows with the same id, stay, and so do texts
-    shorter than a window. Null texts are empty, and a null id is larger than any other.
+    shorter than a window; long ones are read whole. Null texts are empty, and a null id is larger
+    than any other. Other columns are ignored, and an empty table gives no rows.
 
     A task needs about 30 times `block_bytes` of memory. Larger blocks make fewer and fuller
     messages, which pays from a few hundred gigabytes on; the result is the same.

@@ -22,7 +22,11 @@ _BUCKET_BITS = 32
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The shape of the network and how it is trained."""
+    """The shape of the network and how it is trained.
+
+    A bucket gets an embedding if `min_texts` texts use it. Its evidence for label 1 starts at what
+    is certain within `z` standard deviations.
+    """
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
@@ -55,7 +59,7 @@ class TextCnn:
     """The weights of a trained network.
 
     Only the sorted `buckets` that training saw in enough texts hold an embedding; all others share
-    the last column of `embeddings`, which is zero. A narrow filter is a wide one that ends in zeros.
+    the last column of `embeddings`, which is zero. A narrow filter is a wide one ending in zeros.
     """
 
     settings: CnnSettings
@@ -167,7 +171,7 @@ class _Trainer:
         self.n_steps = 0
 
     def _count_buckets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The buckets that enough texts use, with how many do and how many of those have label 1."""
+        """The buckets that enough texts use, with how many do and how many of them are 1s."""
         words, labels = self.words, self.labels
         of_words = _buckets_of(words, self.settings.stem_letters)
         buckets, numbers = np.unique(of_words, return_inverse=True)

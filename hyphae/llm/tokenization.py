@@ -16,8 +16,12 @@ _ID_BYTES = 4
 def encode(docs: DataFrame, tokenizer: BpeTokenizer, and_decode: bool = False) -> DataFrame:
     """Each row's `doc_id`, the `token_ids` of its whole text and `n_tokens`.
 
-    Null and empty texts have no tokens. With `and_decode`, `decoded` is the text that the ids stand
-    for, which shows what the tokenizer loses, at less cost than a separate `decode`.
+    With `and_decode`, `decoded` is the text that the ids stand for, which shows what the tokenizer
+    loses, at less cost than a separate `decode`.
+
+    Null and empty texts have no tokens, and of pairs that tie the leftmost merges first. Null ids
+    pass through, repeated rows come back as often, other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def compute(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -51,7 +51,9 @@ class ToxicityModel:
         """Each row's `doc_id`, `score`, `threshold` and whether it is `rejected`.
 
         The score, from 0 to 1, depends on the text alone; null and empty texts score as a text of
-        unknown words does. A null or uncalibrated `lang` has the threshold 0.5.
+        unknown words does. A null or uncalibrated `lang` has the threshold 0.5, and a score that
+        ties with it rejects. Long texts are read whole, null ids pass through, repeated rows come
+        back as often, other columns are ignored, and an empty table gives no rows.
         """
         return self._judged(docs, F.col("doc_id"))
 

@@ -14,9 +14,9 @@ _UNWANTED = """adult porn xxx escort nude fetish casino poker betting jackpot ro
     linkfarm clickbait backlinks viagra pills payday replica phishing malware scam giveaway warez
     torrent keygen cracked gambling lottery""".split()
 # Words typical of sites that it wants.
-_WANTED = """news science library museum history health recipes travel garden music school university
-    research journal wiki docs manual tutorial weather sports council nature books forum software
-    engineering language gallery fishing teaching""".split()
+_WANTED = """news science library museum history health recipes travel garden music school
+    university research journal wiki docs manual tutorial weather sports council nature books forum
+    software engineering language gallery fishing teaching""".split()
 # Parts that say nothing either way; the domains are those reserved for examples.
 _NEUTRAL = "best daily hub zone world online club city my top 24 central".split()
 _PREFIXES = ("", "", "www.", "m.", "blog.", "en.")

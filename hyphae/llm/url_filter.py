@@ -93,7 +93,9 @@ def judge_urls(
 
     The longest rule wins, and of equally long ones a blocking one. Without a rule, a score from
     `threshold` up blocks. The host is all between `://` and the path, with A-Z in lower case. A
-    null URL, or one without `://`, has an empty host and path and is scored as such.
+    null URL, or one without `://`, has an empty host and path and is scored as such; a long one is
+    read whole. Null ids pass through, repeated rows come back as often, other columns are ignored,
+    and an empty table gives no rows.
     """
     urls = pages.select("page_id", *_host_and_path())
     scored = model.regression.transform(_with_features(urls, model.settings)).select(

@@ -59,7 +59,9 @@ def write_archives(captures: DataFrame, path: str, min_payload_bytes: int = 0) -
 
     Of equal payloads of at least `min_payload_bytes`, the capture with the largest `page_id` is the
     response and the others, repeated rows too, are revisits of it; a null id is the smallest. A
-    capture without a payload stays a revisit. Null values are left out of the header.
+    capture without a payload stays a revisit. Null values are left out of the header. Empty and
+    very long payloads are treated like any other, further columns are ignored, and an empty table
+    gives a folder without records.
     """
     key = {
         "page_id": F.col("page_id"),

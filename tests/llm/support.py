@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from hyphae.sources.tables import small_frame
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = (
-    *"row row_no text_hash digest content variant kept keep_id group_size count fingerprint".split(),
-    *"group score threshold rejected toxic draw block lines cut matches features host path".split(),
-    *"payload sha1 n_chars _key_doc_id _hash _salt".split(),
-    "odd.name",
-)
+CLASHING_NAMES = """row row_no text_hash digest content variant kept keep_id group_size count group
+    fingerprint score threshold rejected toxic draw block lines cut matches features host path
+    payload sha1 n_chars _key_doc_id _hash _salt odd.name""".split()
 
 
 def documents(spark: SparkSession, texts: Mapping | Iterable[tuple]) -> DataFrame:

@@ -37,8 +37,8 @@ def test_fingerprints_follow_their_definition(texts):
     assert text_fingerprints(pa.array(texts), 3).tolist() == list(map(fingerprint_by_hand, texts))
 
 
-@pytest.mark.parametrize("radius, cell_rows", [(0, 10**6), (2, 10**6), (3, 10**6), (3, 60), (4, 99)])
-def test_links_connect_what_all_pairs_within_the_radius_connect(spark, radius, cell_rows):
+@pytest.mark.parametrize("radius, limit", [(0, 1), (2, 10**9), (3, 10**9), (3, 5000), (4, 30_000)])
+def test_links_connect_what_all_pairs_within_the_radius_connect(spark, radius, limit):
     draw = Random(radius)
     prints = {0, 2**64 - 1, 2**63, draw.getrandbits(64)}
     for _ in range(700):
@@ -46,7 +46,7 @@ def test_links_connect_what_all_pairs_within_the_radius_connect(spark, radius, c
         prints.add(draw.choice(sorted(prints)) ^ sum(1 << bit for bit in flips))
     signed = [{"fingerprint": int(np.uint64(value).view(np.int64))} for value in prints]
     rows = small_frame(spark, signed * 2, "fingerprint long")
-    links = [(a % 2**64, b % 2**64) for a, b in link_fingerprints(rows, radius, cell_rows).collect()]
+    links = [(a % 2**64, b % 2**64) for a, b in link_fingerprints(rows, radius, limit).collect()]
     assert components_by_hand(prints, links) == near_by_hand(prints, radius)
 
 

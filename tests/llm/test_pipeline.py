@@ -24,14 +24,14 @@ def write_tables(spark, folder, docs, labels, items):
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir, out):
     draw = Random(0)
     item, long = prose(draw, 30), prose(draw, 8000)
-    clean = {no: prose(draw, 80) for no in range(150)} | {150: long, 151: None}
+    clean = {no: prose(draw, 80) for no in range(150)} | {150: long, 151: None, None: "no id"}
     # The insult is a made-up word.
     toxic = {no: f"{prose(draw, 40)} grobnik {prose(draw, 40)}" for no in range(200, 250)}
     exact = {300: clean[7], 301: clean[8].replace(" ", "", 3), 302: ""}
     near = {400: f"{long} the end", 401: clean[9].upper()}
     leaking = {500: f"{prose(draw, 50)} {item} {prose(draw, 50)}"}
     docs = [*(clean | toxic | exact | near | leaking).items(), (3, clean[3])]
-    labels = [{"doc_id": no, "toxic": int(no in toxic)} for no in [*clean, *toxic] if no % 4]
+    labels = [{"doc_id": no, "toxic": int(no in toxic)} for no in [*range(150), *toxic] if no % 4]
     columns = write_tables(spark, data_dir, docs, labels, [{"item_id": 1, "text": item}])
 
     encoded = by_key(corpus_pipeline.run(spark, str(data_dir), out.root), "doc_id")
