@@ -1,4 +1,4 @@
-"""Held-out accuracy of every training job with its real parameters."""
+"""Held-out accuracy of the training jobs: with few trees, and with `-m full_size` with all."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hyphae.functions.values import poisonous_label
+from hyphae.learning.models import BoostedTrees, LogisticRegression, RandomForest
 from hyphae.plans import daily, exploration, promotion, release, retraining, training, tuning
 from hyphae.plans.ingestion import ingest_raw_files
 from tests.support import stored_rows
@@ -35,19 +36,36 @@ FLOORS = {
     retraining.retrain_on_drift: [("retrained", "avg(challenger_accuracy)", 0.90)],
 }
 
+FEW_TREES = BoostedTrees(n_estimators=10, learning_rate=0.3)
+SMALL_MODELS = {"forest": RandomForest(n_estimators=15), "regression": LogisticRegression(40)}
+SMALLER = {
+    daily.daily_training_run: {"trees": FEW_TREES},
+    exploration.explore_train_assess: {"trees": FEW_TREES},
+    release.configured_run_and_promote: {
+        "config": {"boosted_trees": {"n_estimators": 10}, "logistic_regression": {"max_iter": 40}}
+    },
+    tuning.feature_importance_top20: {"trees": FEW_TREES},
+    training.load_and_train_experiment: SMALL_MODELS,
+    promotion.score_with_promoted_model: {"boosted": FEW_TREES, **SMALL_MODELS},
+    retraining.retrain_on_drift: {
+        "forest": SMALL_MODELS["forest"], "policy": retraining.RetrainingPolicy(pause_days=20)
+    },
+}
+
 
-@pytest.fixture(scope="module")
-def results(spark, sample_dir):
-    """All jobs side by side, since on small tables each leaves most cores idle."""
-    jobs = [promotion.score_with_promoted_model, *FLOORS]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        return {job: pool.submit(job, spark, sample_dir) for job in jobs}
+@pytest.fixture(scope="module", params=["few", pytest.param("all", marks=pytest.mark.full_size)])
+def results(request, spark, sample_dir):
+    """The jobs side by side. With few trees, those that `SMALLER` lacks have tests of their own."""
+    options = SMALLER if request.param == "few" else dict.fromkeys([*SMALLER, *FLOORS], {})
+    with ThreadPoolExecutor(len(options)) as pool:
+        return {job: pool.submit(job, spark, sample_dir, **own) for job, own in options.items()}
 
 
-@pytest.mark.parametrize("job", FLOORS, ids=lambda job: job.__name__)
-def test_the_model_is_accurate_on_rows_it_has_not_seen(results, job):
-    for rows, figure, floor in FLOORS[job]:
-        assert results[job].result().where(rows).agg(F.expr(figure)).first()[0] >= floor
+def test_the_models_are_accurate_on_rows_they_have_not_seen(results):
+    for job in results.keys() & FLOORS.keys():
+        for rows, figure, floor in FLOORS[job]:
+            reached = results[job].result().where(rows).agg(F.expr(figure)).first()[0]
+            assert reached >= floor, job.__name__
 
 
 def test_every_promoted_model_is_accurate_on_the_delivered_files(spark, sample_dir, results):
