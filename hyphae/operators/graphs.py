@@ -1,7 +1,7 @@
 """Following links of any length, in a number of passes that grows with the logarithm of it.
 
 Each pass is checkpointed, which keeps plans short and lets a lost executor cost one pass at most.
-Both sides of every join are plain checkpoints, so adaptive execution can split a hot node's rows.
+A node with very many links in, out or both is split over several tasks in every join.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.documents import members, parse_document, text_of
 from hyphae.operators.columns import evaluated_once, record
-from hyphae.operators.joins import left_join_past_nulls
+from hyphae.operators.joins import Lookup, join_across_hubs
 from hyphae.session import materialize, run_together
 
 # Strides are only doubled while that yields at most this many per link of the graph.
@@ -27,24 +27,27 @@ def lineage_links(lineage: DataFrame) -> DataFrame:
     return links.where(F.col("source") != F.col("target")).select("source", "target").distinct()
 
 
-def _doubled(strides: DataFrame, budget: int) -> DataFrame | None:
-    """The strides of twice the length, or None if a hub would multiply them beyond the budget."""
+def _doubled(strides: DataFrame, n_links: int) -> DataFrame | None:
+    """The strides of twice the length, or None if a hub would multiply them too much."""
     ends = F.array(
         record(node=F.col("source"), leaving=1.0, arriving=0.0),
         record(node=F.col("target"), leaving=0.0, arriving=1.0),
     )
     through = (F.sum("leaving") * F.sum("arriving")).alias("n")
     n_pairs = strides.select(F.inline(ends)).groupBy("node").agg(through).agg(F.sum("n")).first()[0]
-    if (n_pairs or 0) > budget:
+    if (n_pairs or 0) > _STRIDES_PER_LINK * n_links:
         return None
     first, second = (strides.withColumnRenamed(end, "middle") for end in ("target", "source"))
-    return materialize(first.join(second, "middle").select("source", "target").distinct())
+    walks = join_across_hubs(first, second, "middle", most_per_key=n_links)
+    return materialize(walks.select("source", "target").distinct())
 
 
-def _advanced(reached: DataFrame, strides: DataFrame, length: int, horizon: int) -> DataFrame:
+def _advanced(
+    reached: DataFrame, strides: DataFrame, length: int, horizon: int, n_links: int
+) -> DataFrame:
     """All shortest paths of up to `horizon + length` links, given those of up to `horizon`."""
-    frontier = reached.where(F.col("hops") > horizon - length)
-    farther = frontier.join(strides, F.col("artifact") == F.col("source")).select(
+    frontier = reached.where(F.col("hops") > horizon - length).toDF("source", "origin", "hops")
+    farther = join_across_hubs(frontier, strides, "source", most_per_key=n_links).select(
         F.col("target").alias("artifact"), "origin", (F.col("hops") + length).alias("hops")
     )
     shortest = reached.union(farther).groupBy("artifact", "origin").agg(F.min("hops").alias("hops"))
@@ -59,7 +62,8 @@ def trace_origins(links: DataFrame) -> DataFrame:
     a hub's inputs with its outputs, the length stays as it is and more passes do the same work.
     """
     strides = materialize(links)
-    budget = _STRIDES_PER_LINK * strides.count()
+    # No node has more origins, or more strides in or out, than the graph has links.
+    n_links = strides.count()
     origins = strides.select("source").subtract(strides.select("target"))
     reached = origins.select(*(F.col("source").alias(n) for n in ("artifact", "origin")))
     reached = materialize(reached.withColumn("hops", F.lit(0)))
@@ -69,8 +73,8 @@ def trace_origins(links: DataFrame) -> DataFrame:
     may_double = True
     while reached.agg(F.max("hops")).first()[0] == horizon:
         reached, longer = run_together(
-            partial(_advanced, reached, strides, length, horizon),
-            partial(_doubled, strides, budget) if may_double else lambda: None,
+            partial(_advanced, reached, strides, length, horizon, n_links),
+            partial(_doubled, strides, n_links) if may_double else lambda: None,
         )
         horizon += length
         if may_double := longer is not None:
@@ -89,9 +93,9 @@ def roll_up_trees(nodes: DataFrame, measures: Mapping[str, Callable[[str], Colum
     itself down. It hands these to the node it points at and takes over that node's pointer.
     """
     nodes = materialize(nodes)
-    known = nodes.select(F.col("node").alias("parent"), F.lit(1).alias("depth"))
+    known = Lookup(nodes.where(F.isnotnull("node")).selectExpr("node AS parent", "1 AS depth"))
     state = materialize(
-        left_join_past_nulls(nodes, known, "parent").select(
+        known.join(nodes, ["parent"], "left").select(
             "node",
             F.when(F.isnull("depth"), F.col("node")).otherwise(F.col("parent")).alias("top"),
             F.zeroifnull("depth").alias("depth"),
@@ -110,7 +114,7 @@ def roll_up_trees(nodes: DataFrame, measures: Mapping[str, Callable[[str], Colum
         if n_climbing in (0, n_climbing_before):
             return arrived
         pointers = state.select("node", "top", "depth").toDF("top", "next_top", "next_depth")
-        moved = climbing.join(pointers, "top").select(
+        moved = join_across_hubs(climbing, pointers, "top", most_per_key=n_climbing).select(
             "node", "next_top", F.col("depth") + F.col("next_depth"), *measures
         )
         handed_up = climbing.select(F.col("top").alias("node"), *measures)

@@ -13,23 +13,49 @@ from hyphae.session import materialize, number_setting, shuffle_partitions
 
 BROADCAST_SETTING = "spark.hyphae.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
+HUB_ROWS_SETTING = "spark.hyphae.hubRows"
+DEFAULT_HUB_ROWS = 250_000
 
 # A key with more than this share of the rows is hot; at most its inverse are found per join.
 _HOT_SHARE = 0.001
 
+_CELL_BYTES = 16
+# A Bloom filter is a table of numbered 64-bit words, and a key sets three bits of one word. Of the
+# rows without a fact about 1% pass it at the usual number of keys per word, and half at the most.
+_BITS_PER_KEY = 3
+_USUAL_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+
 
 def _cell_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(field.name)) + 16
+        return F.zeroifnull(F.octet_length(field.name)) + _CELL_BYTES
     if isinstance(field.dataType, AtomicType):
-        return F.lit(16)
-    return F.zeroifnull(F.octet_length(F.to_json(field.name))) + 16
+        return F.lit(_CELL_BYTES)
+    return F.zeroifnull(F.octet_length(F.to_json(field.name))) + _CELL_BYTES
+
+
+def _broadcast_limit(facts: DataFrame) -> int:
+    return number_setting(facts.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
 
 
 def _is_too_large(facts: DataFrame) -> Column:
     """An aggregate: whether the rows take more room than may be broadcast."""
-    limit = number_setting(facts.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
-    return F.zeroifnull(F.sum(add_up(map(_cell_bytes, facts.schema)))) > limit
+    return F.zeroifnull(F.sum(add_up(map(_cell_bytes, facts.schema)))) > _broadcast_limit(facts)
+
+
+def _hash_as_probed(rows: DataFrame, probes: Mapping[str, Column]) -> Column:
+    """The hash of a fact's key in the types of its probes, as equal ints and longs hash apart."""
+    probed = zip(probes, rows.select(*probes.values()).schema)
+    return F.xxhash64(*(F.col(key).try_cast(field.dataType) for key, field in probed))
+
+
+def _filter_place(key_hash: Column, n_words: int) -> tuple[Column, Column]:
+    """The number of a key's word in a Bloom filter, and its bits in that word."""
+    one = F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(key_hash, 58 - 6 * no) % 64 for no in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return F.pmod(key_hash, F.lit(n_words)), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
 
 
 def _hot_hashes(rows: DataFrame, key: Iterable[Column]) -> list[int]:
@@ -47,7 +73,11 @@ class Lookup:
 
     def __init__(self, facts: DataFrame):
         self.facts = materialize(facts)
-        self._is_large = self.facts.agg(_is_too_large(facts)).first()[0]
+        self._is_large, self._n_facts = self.facts.agg(_is_too_large(facts), F.count("*")).first()
+
+    def is_empty(self) -> bool:
+        """Whether there are no facts."""
+        return self._n_facts == 0
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the facts to `rows` on columns of equal name: inner, left, semi or anti."""
@@ -56,6 +86,38 @@ class Lookup:
         hot = _hot_hashes(rows, probes.values()) if self._is_large else None
         return _join(rows, facts, probes, how, hot).drop(*probes)
 
+    def join_bulky(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """`join` for rows that cost less to read again than to shuffle, such as a scan of texts.
+
+        Only the rows that `sift` cannot rule out are ever moved.
+        """
+        if not self._is_large:
+            return self.join(rows, on, how)
+        likely, others = self.sift(rows, on)
+        joined = self.join(likely, on, how)
+        keeps_others = not how.endswith(("inner", "semi"))
+        return joined.unionByName(others, allowMissingColumns=True) if keeps_others else joined
+
+    def sift(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a fact and those that surely have none, parted without a shuffle.
+
+        Facts too large to broadcast are stood in for by a Bloom filter that is not. If they are
+        too many even for that, every row may have one.
+        """
+        if not self._is_large:
+            return self.join(rows, on, "semi"), self.join(rows, on, "anti")
+        most_words = _broadcast_limit(self.facts) // (2 * _CELL_BYTES)
+        if self._n_facts > _MOST_KEYS_PER_WORD * most_words:
+            return rows, rows.limit(0)
+
+        n_words = min(self._n_facts // _USUAL_KEYS_PER_WORD + 1, most_words)
+        probes = {name: F.col(name) for name in on}
+        word_no, bits = _filter_place(_hash_as_probed(rows, probes), n_words)
+        words = self.facts.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+        word_no, bits = _filter_place(F.xxhash64(*on), n_words)
+        passes = (word_no == F.col("_word_no")) & (bits == bits.bitwiseAND(F.col("_word")))
+        return tuple(rows.join(F.broadcast(words), passes, how) for how in ("semi", "anti"))
+
 
 class ColumnLookup:
     """A `Lookup` for each of several columns, from facts that are kept per `column_name`.
@@ -114,11 +176,44 @@ def _join(
     salt = F.when(is_hot, F.pmod(F.hash(*plain), F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     salted = rows.withColumn("_hash", F.xxhash64(*probes.values())).withColumn("_salt", salt)
-    copied = facts.withColumn("_hash", F.xxhash64(*probes)).withColumn("_copy", F.explode(copies))
+    hashed = facts.withColumn("_hash", _hash_as_probed(rows, probes))
+    copied = hashed.withColumn("_copy", F.explode(copies))
     condition &= F.col("_salt") == F.col("_copy")
     return salted.join(copied.hint("merge"), condition, how).drop("_hash", "_salt", "_copy")
 
 
+def join_across_hubs(left: DataFrame, right: DataFrame, on: str, most_per_key: int) -> DataFrame:
+    """An inner join of distinct rows whose key may be hot on either side, or on both.
+
+    A key's rows on each side are cut into parts of about `spark.hyphae.hubRows`, and every pair of
+    parts meets on its own. If `most_per_key`, a known bound on a key's rows on one side, fits one
+    part, the keys are not even counted.
+    """
+    part_rows = number_setting(left.sparkSession, HUB_ROWS_SETTING, DEFAULT_HUB_ROWS)
+    if most_per_key <= part_rows:
+        return left.join(right, on)
+
+    def n_parts(side: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("_side") == side) / part_rows)
+        return F.greatest(needed, F.lit(1)).alias(f"_n_{side}")
+
+    keys = left.select(on, F.lit("left").alias("_side")).union(right.select(on, F.lit("right")))
+    sizes = keys.groupBy(on).agg(n_parts("left"), n_parts("right"))
+    hubs = Lookup(sizes.where(F.greatest("_n_left", "_n_right") > 1))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"_n_{side}", F.lit(1)) for side in (own, other))
+        return hubs.join(rows, [on], "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), n_own).alias(f"_{own}_part"),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"_{other}_part"),
+        )
+
+    parts = ("_left_part", "_right_part")
+    joined = dealt(left, "left", "right").join(dealt(right, "right", "left"), [on, *parts])
+    return joined.drop(*parts)
+
+
 def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:
     """Add sums over each row's group, without gathering the group in one task."""
     rows = materialize(rows)

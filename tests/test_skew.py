@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hyphae.operators import graphs
-from hyphae.operators.joins import BROADCAST_SETTING, ColumnLookup, Lookup
+from hyphae.operators.joins import (
+    BROADCAST_SETTING,
+    HUB_ROWS_SETTING,
+    ColumnLookup,
+    Lookup,
+    join_across_hubs,
+)
 from hyphae.operators.ordering import SLICE, number_rows, ordered_scan, sliced
 from hyphae.session import scoped_settings
 from hyphae.sources.tables import small_frame
@@ -94,6 +100,33 @@ class TestLookup:
         assert lookup.join(rows, ["key"], "left_semi").count() == 7000
         assert lookup.join(rows, ["key"], "left_anti").count() == 1000
 
+    def test_a_hot_key_finds_its_fact_under_another_integer_type(self, spark, as_on_large_data):
+        facts = self.facts(spark, 0).withColumn("key", F.col("key").cast("int"))
+        assert Lookup(facts).join(skewed(spark, 0), ["key"]).count() == 7000
+
+    @pytest.mark.parametrize("limit", ["0", "40000"])
+    def test_bulky_rows_get_the_result_of_a_plain_join(self, spark, as_on_large_data, limit):
+        rows = skewed(spark, None)
+        counts = {no: 1 if no % 2 else 3000 for no in range(8000) if no % 2 == 0 or no < 6000}
+        with scoped_settings(spark, {BROADCAST_SETTING: limit}):
+            lookup = Lookup(self.facts(spark, None))
+            left, semi, anti = (
+                lookup.join_bulky(rows, ["key"], how).collect() for how in ("left", "semi", "anti")
+            )
+        assert sorted((r.id, r["count"]) for r in left) == [(n, counts.get(n)) for n in range(8000)]
+        assert sorted(row.id for row in semi) == sorted(counts)
+        assert sorted(row.id for row in anti) == list(range(6001, 8000, 2))
+
+    def test_sifting_moves_no_row_and_rules_out_nearly_all_without_a_fact(self, spark):
+        rows = spark.range(0, 40_000, 1, 5).selectExpr("id AS key")
+        facts = spark.range(0, 40_000, 10).selectExpr("int(id) AS key")
+        with scoped_settings(spark, {BROADCAST_SETTING: "40000"}):
+            likely, others = Lookup(facts).sift(rows, ["key"])
+        tasks = dict(likely.select("key", F.spark_partition_id()).collect())
+        assert set(range(0, 40_000, 10)) < set(tasks) and len(tasks) < 4000 + 0.02 * 36_000
+        assert all(task == key // 8000 for key, task in tasks.items())
+        assert others.count() == 40_000 - len(tasks)
+
     def test_only_the_column_with_many_values_is_shuffled(self, spark):
         rows = spark.range(1000).selectExpr("id % 3 AS few", "id AS many")
         facts = rows.unpivot([], ["few", "many"], "column_name", "key").distinct()
@@ -104,7 +137,27 @@ class TestLookup:
         assert joined.where("few_twice = 2 * few AND many_twice = 2 * many").count() == 1000
 
 
-def test_origins_are_traced_through_a_hub_too_large_to_stride_over(spark):
+@pytest.fixture(params=["whole hubs", "split hubs"])
+def any_hub_size(request, spark):
+    with scoped_settings(spark, {HUB_ROWS_SETTING: "80"} if request.param == "split hubs" else {}):
+        yield
+
+
+def test_keys_hot_on_either_side_or_both_are_spread_and_lose_no_pair(spark, as_on_large_data):
+    lefts = [0] * 90 + [1] * 60 + [2, 3] + [4] * 30 + [None] * 30
+    rights = [0] * 80 + [1] + [2] * 70 + [3, 5, None]
+    left, right = (
+        small_frame(spark, [{no: n, "key": k} for n, k in enumerate(keys)], f"{no} int, key int")
+        for no, keys in (("a", lefts), ("b", rights))
+    )
+    with scoped_settings(spark, {HUB_ROWS_SETTING: "10"}):
+        joined = join_across_hubs(left, right, "key", most_per_key=90)
+    pairs = [(x, a, b) for a, x in enumerate(lefts) for b, y in enumerate(rights) if x == y]
+    assert sorted(joined.collect()) == sorted(pair for pair in pairs if pair[0] is not None)
+    assert largest_share(joined, F.spark_partition_id()) < 0.4
+
+
+def test_origins_are_traced_through_a_hub_too_large_to_stride_over(spark, any_hub_size):
     links = [("origin", f"in {no}") for no in range(90)]
     links += [(f"in {no}", "hub") for no in range(90)] + [("hub", f"out {no}") for no in range(90)]
     links += [("out 0", "end"), ("end", "hub")]
@@ -116,7 +169,7 @@ def test_origins_are_traced_through_a_hub_too_large_to_stride_over(spark):
     assert Counter(row["hops"] for row in traced.values()) == {1: 90, 2: 1, 3: 90, 4: 1}
 
 
-def test_a_chain_of_a_hundred_runs_is_rolled_up(spark):
+def test_a_chain_of_a_hundred_runs_is_rolled_up(spark, any_hub_size):
     chain = spark.range(100).selectExpr("id AS node", "id - 1 AS parent", "1L AS size")
     expected = [dict(node=no, top=0, depth=no, size=100 - no) for no in range(100)]
     assert_same_rows(graphs.roll_up_trees(chain, {"size": F.sum}), expected)
