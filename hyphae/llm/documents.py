@@ -79,7 +79,7 @@ def _whole_rows(rows: DataFrame, key: Mapping[str, Column]) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `KEY` is not among the unwanted."""
     keys = Lookup(unwanted.select(*KEY).distinct())
-    return keys.join(_whole_rows(docs, _document_key()), KEY, "anti").select("row.*")
+    return keys.join_bulky(_whole_rows(docs, _document_key()), KEY, "anti").select("row.*")
 
 
 def only_kept(
@@ -96,8 +96,9 @@ def only_kept(
     )
     losers = Lookup(outcomes.where(~F.col("all_stay")).drop("all_stay"))
     whole = _whole_rows(rows, key)
-    untouched = losers.join(whole, list(key), "anti").select("row.*")
-    if losers.facts.where("one_stays").isEmpty():
+    untouched = losers.join_bulky(whole, list(key), "anti").select("row.*")
+    staying_once = losers.facts.where("one_stays")
+    if staying_once.isEmpty():
         return untouched
-    repeated = losers.join(whole, list(key)).where("one_stays")
+    repeated = Lookup(staying_once).join_bulky(whole, list(key), "semi")
     return untouched.union(repeated.dropDuplicates(list(key)).select("row.*"))

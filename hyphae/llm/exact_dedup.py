@@ -77,7 +77,7 @@ def _elect(docs: DataFrame, equality: Equality, describe: Mapping[str, Expressio
     )
     shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     suspects = Lookup(shared).join(hashed, ["digest"], "semi").select("doc_id").distinct()
-    contents = _with_content(Lookup(suspects).join(texts, ["doc_id"], "semi"), equality)
+    contents = _with_content(Lookup(suspects).join_bulky(texts, ["doc_id"], "semi"), equality)
     return elect(_told_apart(hashed, contents), ["digest", "variant"], ["preference"])
 
 
@@ -91,7 +91,7 @@ def _told_apart(hashed: DataFrame, contents: DataFrame) -> DataFrame:
     variant = F.row_number().over(Window.partitionBy("digest").orderBy("content"))
     variants = contents.select("digest", "content").distinct().withColumn("variant", variant)
     collisions = Lookup(variants.where(F.col("variant") > 1))
-    if collisions.facts.isEmpty():
+    if collisions.is_empty():
         return hashed.withColumn("variant", F.lit(1))
     strays = collisions.join(contents, ["digest", "content"]).select(*KEY, "variant").distinct()
     return Lookup(strays).join(hashed, KEY, "left").fillna({"variant": 1})

@@ -46,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame, min_run_lines: int = MIN_RUN_LINES) -
         F.sort_array(F.flatten(F.collect_list(F.array_distinct(F.flatten(runs))))).alias("cut"),
         F.max(F.coalesce("longest_run", F.size(line_nos))).alias("longest_run"),
     )
-    return _rewritten(Lookup(cuts).join(texts, KEY, "left"))
+    return _rewritten(Lookup(cuts).join_bulky(texts, KEY, "left"))
 
 
 def _line_ids(texts: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def link_fingerprints(
         n_variants = F.lit(list(map(len, meeting.balls[::-1])))[_flips_below(bits.stop)]
         sizes = cells.groupBy("cell").agg(F.sum(n_variants).alias("n_variants"))
         too_full = Lookup(sizes.where(F.col("n_variants") > cell_variants).select("cell"))
-        if bits.stop == BITS or too_full.facts.isEmpty():
+        if bits.stop == BITS or too_full.is_empty():
             links.append(meeting.apply(cells))
             break
         links.append(meeting.apply(too_full.join(cells, ["cell"], "anti")))

@@ -1,7 +1,8 @@
 """Toxic documents: a convolutional classifier scores the text, and its language sets the bar.
 
 One task fits the network to a bounded sample of the labelled documents. Spark scores every whole
-text, and calibrates the thresholds on all labelled documents that the network has not seen.
+text, and calibrates the thresholds on all labelled documents that the network has not seen. Labels
+meet only hashes, sizes and scores, so no text outside the sample is shuffled at any size.
 """
 
 import pickle
@@ -78,20 +79,25 @@ def fit_toxicity(
     toxic example the model rejects nothing.
     """
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.isnotnull("doc_id"))
-    by_id = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    by_id = Lookup(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     texts = docs.select("doc_id", "lang", or_empty("text").alias("text"))
     # Drawn by text, so that copies fall on the same side.
-    described = {"draw": F.xxhash64("text"), "n_bytes": F.octet_length("text")}
-    labelled = Lookup(by_id).join(texts, ["doc_id"]).withColumns(described)
-
-    sizes = materialize(labelled.select("toxic", "draw", "n_bytes"))
-    in_sample = _in_sample(sizes, settings)
-    sample = labelled.where(in_sample).select("draw", "toxic", "text").distinct()
+    texts = texts.withColumns({"draw": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
+    described = texts.select("doc_id", "draw", "n_bytes")
+    sizes = materialize(by_id.join(described, ["doc_id"]).drop("doc_id"))
+
+    # At most `sample_rows` of each label.
+    drawn = sizes.where(_in_sample(sizes, settings)).select("draw", "toxic").distinct()
+    drawn = F.broadcast(materialize(drawn))
+    sample = texts.join(drawn, "draw").select("draw", "toxic", "text").distinct()
     label_counts = sizes.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
     network = _train(sample, settings.network, label_counts)
 
-    unseen = labelled.where(~in_sample).select("lang", "toxic", _score(network).alias("score"))
-    return ToxicityModel(network, Lookup(calibrate(unseen, settings.min_calibration_rows)))
+    maybe_labelled, _ = by_id.sift(texts, ["doc_id"])
+    unseen = maybe_labelled.join(drawn, "draw", "anti")
+    scored = materialize(unseen.select("doc_id", "lang", _score(network).alias("score")))
+    thresholds = calibrate(by_id.join(scored, ["doc_id"]), settings.min_calibration_rows)
+    return ToxicityModel(network, Lookup(thresholds))
 
 
 def _train(sample: DataFrame, settings: CnnSettings, label_counts: Sequence[int]) -> TextCnn:

@@ -13,7 +13,8 @@ import pytest
 from hyphae.llm import jobs, toxicity
 from hyphae.llm.text_cnn import CnnSettings, train_cnn
 from hyphae.llm.toxicity import ToxicityModel, ToxicitySettings, calibrate, fit_toxicity
-from hyphae.operators.joins import Lookup
+from hyphae.operators.joins import BROADCAST_SETTING, Lookup
+from hyphae.session import scoped_settings
 from hyphae.sources.tables import small_frame
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, by_key, plan_of, rows_of, stored_rows
@@ -92,7 +93,10 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark, model):
     assert sorted(judged.collect()) == [(1, 0.0, True), (2, 0.5, False)]
 
 
-def test_the_network_sees_a_bounded_sample_and_the_thresholds_all_the_rest(spark, monkeypatch):
+@pytest.mark.parametrize("limit", ["100000", "500", "0"], ids=["broadcast", "sifted", "shuffled"])
+def test_the_network_sees_a_bounded_sample_and_the_thresholds_all_the_rest(
+    spark, monkeypatch, limit
+):
     seen, train = {}, toxicity._train
 
     def count_and_train(sample, *settings):
@@ -107,7 +111,10 @@ def test_the_network_sees_a_bounded_sample_and_the_thresholds_all_the_rest(spark
     monkeypatch.setattr(toxicity, "calibrate", count_and_calibrate)
     texts = {no: f"{no:03d}" + " snürp" * 7 * (no % 2) for no in range(200)}
     settings = ToxicitySettings(CnnSettings(steps=1), sample_rows=30, sample_bytes=520)
-    fit_toxicity(documents(spark, texts), label_rows(spark, ((n, n % 2) for n in texts)), settings)
+    labels = label_rows(spark, ((no, no % 2) for no in texts))
+    unlabelled = {1000 + no: text for no, text in texts.items()}
+    with scoped_settings(spark, {BROADCAST_SETTING: limit}):
+        fit_toxicity(documents(spark, texts | unlabelled), labels, settings)
     assert seen == {0: 30, 1: 10, "n_calibrating": 160}
 
 
