@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hyphae.learning.tracking import Lineage
@@ -29,6 +29,13 @@ _MEMBERS_SCHEMA = (
 )
 
 
+def _write_counted(table: Table, rows: DataFrame) -> int:
+    """Make the rows the whole table, counting them as they are written."""
+    written = Observation()
+    table.replace(rows.observe(written, F.count("*").alias("n_rows")))
+    return written.get["n_rows"]
+
+
 class FeatureStore:
     """`features`, with a folder per data version, and `feature_members`, with one per experiment.
 
@@ -63,10 +70,11 @@ class FeatureStore:
         with lineage.step("load", state.root, self._features.path) as step:
             no_origin = {name: F.lit(None) for name in RECORD_KEY if name not in rows.columns}
             derived = scaling.with_derived_features(scaled).withColumns(no_origin)
-            loaded = version.replace(stamp_version(derived, data_version)).read()
-            step.input_records, step.output_records = standardizer.n_rows, loaded.count()
+            step.input_records = standardizer.n_rows
+            step.output_records = _write_counted(version, stamp_version(derived, data_version))
 
-        for name, n_null, n_nonfinite in quality.unusable_cells(loaded, SCALED_FEATURES).collect():
+        unusable = quality.unusable_cells(version.read(), SCALED_FEATURES)
+        for name, n_null, n_nonfinite in unusable.collect():
             log.warning("%s has %d nulls and %d non-finite values", name, n_null, n_nonfinite)
 
     def add_split(self, data_version: str, experiment_id: str, lineage: Lineage) -> None:
@@ -77,8 +85,8 @@ class FeatureStore:
         with lineage.step("split", self._features.path, self._members.path) as step:
             ids = self.version(data_version).read().select("id")
             split = split_exactly(ids, ["id"], THREE_WAY).toDF("feature_id", "split_name")
-            members.replace(split.withColumn("created_at", F.current_timestamp()))
-            step.input_records = step.output_records = members.read().count()
+            stamped = split.withColumn("created_at", F.current_timestamp())
+            step.input_records = step.output_records = _write_counted(members, stamped)
 
     def rows_of(self, experiment_id: str) -> DataFrame:
         """An experiment's stored rows, each with its `split`."""
