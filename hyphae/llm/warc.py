@@ -6,6 +6,7 @@ that stay go on to be compressed and written.
 """
 
 import gzip
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from hyphae.session import materialize
 from hyphae.sources import files
 
 COMPRESSION_LEVEL = 3
+FILE_BYTES = 256 * 2**20
 
 _HEADERS = ("page_id", "url", "captured_at", "http_header", "payload_digest")
 _PARSED = pa.schema(
@@ -54,7 +56,9 @@ def capture_pages(pages: DataFrame, captured_at: datetime | None = None) -> Data
     ).drop("sha1")
 
 
-def write_archives(captures: DataFrame, path: str, min_payload_bytes: int = 0) -> None:
+def write_archives(
+    captures: DataFrame, path: str, min_payload_bytes: int = 0, file_bytes: int = FILE_BYTES
+) -> None:
     """Write one record with a fresh header for each capture, as `.warc.gz` files in a new folder.
 
     Of equal payloads of at least `min_payload_bytes`, the capture with the largest `page_id` is the
@@ -62,6 +66,9 @@ def write_archives(captures: DataFrame, path: str, min_payload_bytes: int = 0) -
     capture without a payload stays a revisit. Null values are left out of the header. Empty and
     very long payloads are treated like any other, further columns are ignored, and an empty table
     gives a folder without records.
+
+    A task begins a new file after about `file_bytes` of unpacked content at the latest, so that a
+    reader can hold any file whatever the size of the input's splits. No record is ever cut.
     """
     key = {
         "page_id": F.col("page_id"),
@@ -91,7 +98,8 @@ def write_archives(captures: DataFrame, path: str, min_payload_bytes: int = 0) -
         captures.where(F.isnotnull("payload")).select(*_HEADERS, "payload"), contested, key
     )
     revisits = judged.where(~F.col("kept") | F.isnull("payload_bytes"))
-    _write_records(_fresh_headers(responses.withColumns(key), revisits, min_payload_bytes), path)
+    records = _fresh_headers(responses.withColumns(key), revisits, min_payload_bytes)
+    _write_records(records, path, file_bytes)
 
 
 def _with_originals(headers: DataFrame, candidate: Column, wanted: Column) -> DataFrame:
@@ -160,29 +168,33 @@ def _gzip_member(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    info = {
+def _file_info() -> dict:
+    return {
         "record_type": "warcinfo",
         "record_id": f"<{uuid.uuid4().urn}>",
         "date": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "content_type": "application/warc-fields",
         "block": b"software: hyphae\r\nformat: WARC File Format 1.1\r\n",
     }
-    opening = [info]
-    for batch in batches:
-        for part in portions(batch["block"]):
-            records, opening = opening + batch[part].to_pylist(), []
-            members = [_gzip_member(warc_format.format_record(r, r["block"])) for r in records]
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
 
-def _write_records(records: DataFrame, path: str) -> None:
+def _write_records(records: DataFrame, path: str, file_bytes: int) -> None:
     """Write through Spark's text writer, which reaches every file system and survives retries.
 
-    That writer passes bytes through and ends each row with a separator, here the members' zero.
+    That writer passes bytes through and ends each row with a separator, here the members' zero. It
+    measures files in rows, so a row is a run of members with about `BATCH_BYTES` of content.
     """
-    members = records.mapInArrow(_compress, "member binary")
-    members.select(F.col("member").cast("string")).write.text(path, "none", lineSep="\0")
+    runs_per_file = max(file_bytes // BATCH_BYTES, 1)
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (batch[part].to_pylist() for batch in batches for part in portions(batch["block"]))
+        for no, run in enumerate(runs):
+            opening = [] if no % runs_per_file else [_file_info()]
+            formatted = (warc_format.format_record(r, r["block"]) for r in opening + run)
+            yield pa.record_batch({"members": [b"\0".join(map(_gzip_member, formatted))]})
+
+    rows = records.mapInArrow(compress, "members binary").select(F.col("members").cast("string"))
+    rows.write.option("maxRecordsPerFile", runs_per_file).text(path, "none", lineSep="\0")
     for name in files.list_names(records.sparkSession, path):
         if name.endswith(".txt"):
             archive = f"{path}/{name.removesuffix('.txt')}.warc.gz"
@@ -201,7 +213,7 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
                 try:
-                    yield from _parse_file(file, content.as_py(), with_payloads)
+                    yield from _parse_file(file, content.as_buffer(), with_payloads)
                 except (ValueError, EOFError, OSError, zlib.error) as error:
                     raise ValueError(f"{file} is damaged: {error}") from error
 
@@ -221,9 +233,9 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
     )
 
 
-def _parse_file(file: str, archive: bytes, with_payloads: bool) -> Iterator[pa.RecordBatch]:
+def _parse_file(file: str, archive: pa.Buffer, with_payloads: bool) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
-    for record in warc_format.parse_records(archive):
+    for record in warc_format.parse_records(io.BufferedReader(pa.BufferReader(archive))):
         if record["record_type"] in ("response", "revisit"):
             size = None if record["payload"] is None else len(record["payload"])
             payload = record["payload"] if with_payloads else None

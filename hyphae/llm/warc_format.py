@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator, Mapping
 
 # The columns of a record that are kept in its header, and their field names.
@@ -25,6 +26,8 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 DIGEST_LABEL = "sha1:"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+# Some servers end the lines of an HTTP header with a bare line feed, and crawlers store them so.
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 _LINE_ENDS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
 
@@ -39,13 +42,12 @@ def format_record(record: Mapping, block: bytes) -> bytes:
     return b"".join((header.encode(), block, b"\r\n\r\n"))
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
+def parse_records(stream: io.BufferedReader) -> Iterator[dict]:
     """The records of a plain or gzipped archive: `HEADER_FIELDS`, `http_header` and `payload`.
 
     A response's digest is computed from its payload. A revisit has no payload.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)
     for line in stream:
         if not line.strip():
@@ -76,8 +78,8 @@ def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
 def _split_block(record: Mapping, block: bytes) -> dict:
     start = 0
     if (record["content_type"] or "").startswith("application/http"):
-        blank_line = block.find(b"\r\n\r\n")
-        start = blank_line + 4 if blank_line >= 0 else len(block)
+        blank_line = _BLANK_LINE.search(block)
+        start = blank_line.end() if blank_line else len(block)
     if record["record_type"] == "revisit":
         return {"http_header": block[:start], "payload": None}
     digest = DIGEST_LABEL + base64.b32encode(hashlib.sha1(block[start:]).digest()).decode()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from hyphae.llm import jobs, warc
+from hyphae.llm import jobs, warc, warc_format
 from hyphae.sources.tables import small_frame
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, moment, rows_of, stored_rows
@@ -133,6 +133,36 @@ def test_foreign_archives_are_deduplicated_without_losing_unresolved_revisits(sp
     }
 
 
+def test_one_task_deals_its_records_over_files_of_bounded_size(spark, tmp_path):
+    folder, file_bytes = tmp_path / "archives", 4 * 2**20
+    pages = [(no, f"http://example.org/{no}", f"{no % 200:05}" * 20_000) for no in range(210)]
+    warc.write_archives(captures(spark, pages).coalesce(1), str(folder), file_bytes=file_bytes)
+
+    unpacked = [gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz")]
+    assert len(unpacked) >= 5 and max(map(len, unpacked)) < 1.1 * file_bytes
+    for content in unpacked:
+        assert content.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
+        assert content.count(b"WARC-Type: warcinfo") == 1
+    assert resolved(spark, folder) == Counter(
+        (no, "revisit", no + 200, 100_000) if no < 10 else (no, "response", None, 100_000)
+        for no in range(210)
+    )
+
+
+def test_a_payload_begins_after_the_first_blank_line_of_any_kind(spark, tmp_path):
+    # Made-up responses that differ only in how their header's lines end.
+    payload = b"\r\nfirst\r\n\r\nsecond"
+    headers = [b"HTTP/1.0 200 OK" + ends for ends in (b"\r\n\r\n", b"\n\n", b"\n\r\n", b"\r\n\n")]
+    fields = {"record_type": "response", "content_type": warc_format.HTTP_RESPONSE}
+    records = (warc_format.format_record(fields, header + payload) for header in headers)
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+
+    read = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [(row.http_header, row.payload, row.payload_digest) for row in read] == [
+        (header, payload, digest(payload)) for header in headers
+    ]
+
+
 def test_a_damaged_file_is_named(spark, tmp_path):
     # Deliberately cut off for the test.
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 99\r\n\r\nshort")
