@@ -13,7 +13,7 @@ from hyphae.llm.suffix_array import common_prefixes, sort_suffixes
 from hyphae.operators.joins import Lookup
 from hyphae.operators.ordering import ordered_scan
 
-MIN_RUN_LINES = 2
+MIN_RUN_LINES = 1
 
 _PADDING = " \t\v\f\r"
 
@@ -23,7 +23,8 @@ def remove_repeated_lines(docs: DataFrame, min_run_lines: int = MIN_RUN_LINES) -
 
     Earlier means a smaller `doc_id`, or further up in the same document. Lines end at line feeds
     and compare without the white space around them. Blank lines neither count in a run nor break
-    it, and go with a run that surrounds them. The first occurrence of any line always stays.
+    it, and go with a run that surrounds them. The first occurrence of any line always stays;
+    by default every later one goes, however short it is and whatever its neighbours are.
 
     Returns each row's `doc_id`, the remaining `text`, `n_lines`, `n_removed`, `removed_lines`
     (numbered from 0) and `longest_run`: the length of its longest maximal repeated run, be it the

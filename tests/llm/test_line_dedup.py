@@ -8,8 +8,8 @@ import pytest
 
 from hyphae.llm import jobs, suffix_array
 from hyphae.llm.line_dedup import remove_repeated_lines
-from hyphae.sources.tables import small_frame
-from tests.llm.support import documents, id_order, with_clashing_columns
+from hyphae.sources.tables import small_frame, table_path
+from tests.llm.support import documents, id_order, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, stored_rows
 
 
@@ -76,9 +76,23 @@ def test_later_copies_of_runs_go_and_first_ones_stay(request, spark, size, plans
 def test_the_job_deletes_what_a_search_finds_without_python(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(small_dir, "documents")]
     cut = jobs.dedup_lines(spark, small_dir)
-    assert_same_rows(cut, cut_by_hand(rows, 2))
+    assert_same_rows(cut, cut_by_hand(rows, 1))
     assert not re.search("Python|Arrow|Pandas", plan_of(cut))
 
 
+def test_the_job_deletes_a_lone_repeated_line_and_a_copied_one_line_document(spark, data_dir):
+    # Made up for the test: a footer between unique lines, and a document of one paragraph.
+    footer, paragraph = "All rights reserved.", prose(Random(3), 300)
+    texts = {1: f"a\n{footer}\nb", 2: f"c\n{footer}\nd", 3: paragraph, 4: paragraph}
+    documents(spark, texts).write.parquet(table_path(str(data_dir), "documents"))
+    cut = jobs.dedup_lines(spark, str(data_dir)).collect()
+    assert {row.doc_id: (row.text, row.removed_lines) for row in cut} == {
+        1: (texts[1], []),
+        2: ("c\nd", [1]),
+        3: (paragraph, []),
+        4: ("", [0]),
+    }
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, {})).collect() == []
