@@ -1,8 +1,8 @@
-"""Benchmark items inside documents: SimHash windows, a Hamming index and an exact check.
+"""Benchmark items inside documents: an index of their shingles and an exact check.
 
-At every word of every document, one window of each length that an item has is fingerprinted over
-its word pairs. A multi-index finds all items whose fingerprint lies within a radius, and each such
-candidate is verified on the words themselves. The corpus is only scanned, never shuffled.
+Every shingle of every document is looked up among those of the items. The hits in a window bound
+its similarity from above, and each window that may reach the threshold is verified on the words
+themselves, so none is missed. The corpus is only scanned, never shuffled.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyphae.llm.arrays import offsets_of, owners_of, ranges
+from hyphae.llm.arrays import offsets_of, owners_of, ranges, take_lists
 from hyphae.llm.batches import map_texts, or_empty
 from hyphae.llm.documents import KEY, keyed_texts, without
 from hyphae.llm.hamming_index import HammingIndex
@@ -28,6 +28,10 @@ from hyphae.operators.ordering import ordered_scan
 from hyphae.session import materialize
 
 _WINDOWS_AT_ONCE = 2**14
+_FILTER_BITS = 22
+# Rounding errors in a bound or in a similarity must not rule out a window just at the threshold.
+_SLACK = 1e-6
+_DIGITS = 12
 _MATCHES = "doc_id long, text_hash long, item_id long, first_word long, similarity double"
 
 Shingle = tuple[str, ...]
@@ -40,17 +44,16 @@ class LeakSettings:
     A window leaks an item if it holds `min_similarity` of the weight of the item's shingles. A
     shingle weighs less the more items share it, as the wording of a template does.
 
-    Every window within `radius` bits of an item is checked: all verbatim copies, and nearly all
-    with a changed word. With many thousands of items a radius of 7 is several times faster.
+    By default every such window is found. A `radius` asks for an approximate search instead, which
+    checks only windows whose SimHash lies within so many bits of an item's and misses some edited
+    quotes. It covers an item of more than `longest_window` words by windows of that size.
 
-    An item of more than `longest_window` words is looked for by windows of that size that cover
-    it, and verified whole. Items go to the executors in blocks of about `block_bytes`, each block
-    with a scan of its own.
+    Items go to the executors in blocks of about `block_bytes`, each block with a scan of its own.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int | None = None
     longest_window: int = 64
     block_bytes: int = 2 * 2**20
 
@@ -139,8 +142,63 @@ def _word_pairs(hashes: np.ndarray) -> np.ndarray:
     return hashes[0, :-1] + hashes[1, 1:]
 
 
+def _shingle_hashes(words: Words, size: int) -> np.ndarray:
+    """A 64-bit hash of the `size` words from each word on, also across the ends of texts."""
+    hashes = hash_words(words.vocabulary)[0].take(words.codes)
+    count = max(len(hashes) - size + 1, 0)
+    factors = enumerate(odd_constants(size, "place in shingle"))
+    return sum(hashes[shift : shift + count] * factor for shift, factor in factors)
+
+
+class _ShingleIndex:
+    """The items' shingles by hash, each with its share of its item's weight."""
+
+    def __init__(self, words: Words, weights: pa.Array, settings: LeakSettings):
+        self.size, self.least = settings.shingle_words, settings.min_similarity - _SLACK
+        self.counts = np.maximum(np.diff(words.offsets) - self.size + 1, 0)
+        self.offsets = offsets_of(self.counts)
+        self.owners = owners_of(self.offsets)
+        hashes = _shingle_hashes(words, self.size)[ranges(words.offsets[:-1], self.counts)]
+        self.hashes, self.ids = np.unique(hashes, return_inverse=True)
+        own = weights.values.to_numpy()[ranges(weights.offsets.to_numpy()[:-1], self.counts)]
+        self.shares = own / np.bincount(self.owners, own)[self.owners]
+        self.filter = np.zeros(2**_FILTER_BITS, bool)
+        self.filter[self.hashes >> (64 - _FILTER_BITS)] = True
+
+    def windows(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The text, item and start of the windows whose hits weigh enough for a leak.
+
+        A sliding window gains only when a hit enters it, so only those starts are tried.
+        """
+        places, docs, ids = self._hits(words)
+        n_hits = np.bincount(ids, minlength=len(self.hashes))
+        by_shingle = np.argsort(ids), offsets_of(n_hits)
+        in_batch = np.bincount(self.owners, self.shares * (n_hits[self.ids] > 0))
+        for item in np.flatnonzero(in_batch >= self.least).tolist():
+            own = slice(*self.offsets[item : item + 2])
+            shingles, firsts = np.unique(self.ids[own], return_index=True)
+            hits, offsets = take_lists(*by_shingle, shingles)
+            order = np.argsort(hits)
+            place, doc = places[hits[order]], docs[hits[order]]
+            shares = np.repeat(self.shares[own][firsts], np.diff(offsets))[order]
+            running = np.append(0, np.cumsum(shares))
+            start = np.maximum(place - self.counts[item] + 1, words.offsets[doc])
+            enough = running[1:] - running[np.searchsorted(place, start)] >= self.least
+            found = zip(doc[enough].tolist(), (start - words.offsets[doc])[enough].tolist())
+            yield from ((text, item, first) for text, first in dict.fromkeys(found))
+
+    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place, text and id of each of the texts' shingles that an item has too."""
+        hashes = _shingle_hashes(words, self.size)
+        places = np.flatnonzero(self.filter[hashes >> (64 - _FILTER_BITS)])
+        ids = np.searchsorted(self.hashes[:-1], hashes[places])
+        docs = np.searchsorted(words.offsets, places, "right") - 1
+        hit = (self.hashes[ids] == hashes[places]) & (places + self.size <= words.offsets[docs + 1])
+        return places[hit], docs[hit], ids[hit]
+
+
 class _Items:
-    """One block of items, indexed by window size. Sizes count word pairs."""
+    """One block of items, with the index that the search asks for."""
 
     def __init__(self, table: pa.Table, settings: LeakSettings):
         self.table, self.settings = table, settings
@@ -148,7 +206,14 @@ class _Items:
         self.lengths = np.diff(self.words.offsets)
         self._weights: dict[int, dict[Shingle, tuple[int, float]]] = {}
 
-        sizes = np.minimum(self.lengths, settings.longest_window) - 1
+    @cached_property
+    def by_shingle(self) -> _ShingleIndex:
+        return _ShingleIndex(self.words, self.table["weights"].combine_chunks(), self.settings)
+
+    @cached_property
+    def by_size(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
+        """By size in word pairs: the index of parts, each part's item, and its start in it."""
+        sizes = np.minimum(self.lengths, self.settings.longest_window) - 1
         n_parts = -(-(self.lengths - 1) // sizes)
         item = owners_of(offsets_of(n_parts))
         size = sizes[item]
@@ -156,11 +221,11 @@ class _Items:
         shift = np.minimum(part_no * size, self.lengths[item] - 1 - size)
         pairs = _word_pairs(hash_words(self.words.vocabulary).take(self.words.codes, axis=1))
         prints = majority(pairs[ranges(self.words.offsets[item] + shift, size)], offsets_of(size))
-        # For each size: the index of its parts, each part's item, and where in the item it starts.
-        self.by_size = {}
+        by_size = {}
         for value in set(size.tolist()):
             own = size == value
-            self.by_size[value] = HammingIndex(prints[own], settings.radius), item[own], shift[own]
+            by_size[value] = HammingIndex(prints[own], self.settings.radius), item[own], shift[own]
+        return by_size
 
     def candidates(self, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For all windows near an item: the item, where it would start, and the window's middle."""
@@ -212,21 +277,27 @@ class _Matcher:
 
     def _best_windows(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """By document and leaked item: the best similarity, and its first word negated."""
-        hashes, bounds = self._padded_hashes(words)
+        search = self.items.by_shingle.windows if self.settings.radius is None else self._near
         best = {}
-        for item, start, middle in self.items.candidates(_word_pairs(hashes)):
-            doc = max(np.searchsorted(bounds[:-1], middle, "right") - 1, 0)
+        for doc, item, start in search(words):
             begin, end = words.offsets[doc : doc + 2]
-            start, middle = start - bounds[doc], middle - bounds[doc]
             first, so_far = max(start, 0), best.get((doc, item), (0.0, 0))
-            if not 0 <= middle < end - begin or so_far >= (1.0, -first):
+            if so_far >= (1.0, -first):
                 continue
             beyond = min(begin + start + self.items.lengths[item], end)
             similarity = self.items.similarity(item, _spelled(words, begin + first, beyond))
-            if similarity >= self.settings.min_similarity:
+            if round(similarity, _DIGITS) >= round(self.settings.min_similarity, _DIGITS):
                 best[doc, item] = max(so_far, (similarity, -first))
         return best
 
+    def _near(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The text, item and start of the windows within the radius."""
+        hashes, bounds = self._padded_hashes(words)
+        for item, start, middle in self.items.candidates(_word_pairs(hashes)):
+            doc = max(np.searchsorted(bounds[:-1], middle, "right") - 1, 0)
+            if 0 <= middle - bounds[doc] < words.offsets[doc + 1] - words.offsets[doc]:
+                yield doc, item, start - bounds[doc]
+
     def _padded_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The word hashes with half a window of filler around each text, and the texts' offsets.
 

@@ -1,6 +1,7 @@
 """Planted benchmark items, and the parts of the search against brute force."""
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -19,6 +20,33 @@ def benchmark(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "item_id")
 
 
+def shingles_of(words):
+    return Counter(zip(*(words[shift:] for shift in range(5))))
+
+
+def assert_matches_of_every_window(spark, texts, items):
+    """Compare the search with a trial of all windows, and return the ids of the leaking texts."""
+    wanted = {no: shingles_of(item.split()) for no, item in items.items()}
+    uses = Counter(shingle for own in wanted.values() for shingle in own)
+
+    def weight(shingles):
+        return math.fsum(n * math.log1p(len(items) / uses[s]) for s, n in shingles.items())
+
+    def by_hand(words):
+        anywhere = shingles_of(words)
+        for no, own in wanted.items():
+            if own.keys() & anywhere.keys():
+                size = len(items[no].split())
+                held = [weight(own & shingles_of(words[at:][:size])) for at in range(len(words))]
+                if round(max(held) / weight(own), 12) >= 0.8:
+                    yield no, held.index(max(held)), pytest.approx(max(held) / weight(own))
+
+    found = find_leaks(documents(spark, texts), benchmark(spark, items)).collect()
+    matches = {row.doc_id: list(map(tuple, row.matches)) for row in found}
+    assert matches == {no: list(by_hand(text.split())) for no, text in texts.items()}
+    return {no for no in matches if matches[no]}
+
+
 @pytest.mark.parametrize("longest", [1, 2, 7, 63, 64])
 def test_sliding_fingerprints_are_the_majority_of_each_window(longest):
     features = np.random.default_rng(0).integers(0, 2**64, 300, np.uint64)
@@ -91,6 +119,20 @@ def test_nearly_all_items_with_a_changed_word_are_found(spark):
     assert sum(row.item_ids == [row.doc_id] for row in found) >= 196
 
 
+def test_every_window_that_reaches_the_similarity_is_found(spark):
+    # Made up for the test: quotes cut at either end or interrupted, some of very few words.
+    draw = Random(4)
+    items = {no: prose(draw, 15 + no, 5000 if no % 8 else 2) for no in range(70)}
+    texts = []
+    for item in items.values():
+        words = item.split()
+        cut, half = (len(words) - 4) // 5, len(words) // 2
+        interrupted = [*words[:half], "aside", *words[half:]]
+        for quote in words[cut:], words[:-cut], words[: -cut - 1], interrupted:
+            texts += [" ".join(quote), " ".join([prose(draw, 20), *quote, prose(draw, 20)])]
+    assert len(assert_matches_of_every_window(spark, dict(enumerate(texts)), items)) > 300
+
+
 @pytest.mark.usefixtures("as_on_large_data")
 def test_the_filter_judges_rows_by_their_own_text_and_keeps_their_columns(spark):
     item = prose(Random(2), 20)
