@@ -65,8 +65,9 @@ def find_leaks(
 
     `items` has `item_id` and `text`. A match gives an item's most similar window, the first of
     equals, by its `first_word`; `similarity` is the best of a document's matches, or 0. Words are
-    runs of letters and digits in any case. Items with fewer words than a shingle, null and empty
-    ones among them, cannot be told from ordinary text and match nothing.
+    runs of letters and digits in any case. An item with fewer words than a shingle cannot be told
+    from ordinary text inside a longer document, and matches only documents of just its words. Items
+    without words, null ones among them, match nothing.
 
     Every row is judged by its own whole text, whatever its id and however often it is repeated;
     null and empty texts are clean. Other columns are ignored, and an empty table gives no rows.
@@ -106,13 +107,19 @@ def _matches(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataF
 
 
 def _shingles(words: list[str], size: int) -> Iterator[Shingle]:
-    return zip(*(words[shift:] for shift in range(size)))
+    """Every run of `size` words; fewer words than that are one shingle."""
+    return zip(*(words[shift:] for shift in range(min(size, len(words)))))
 
 
 def _spelled(words: Words, start: int, end: int) -> list[str]:
     return words.vocabulary.take(words.codes[start:end]).to_numpy(zero_copy_only=False).tolist()
 
 
+def _short_texts(words: Words, size: int) -> Iterator[tuple[int, Shingle]]:
+    for no in np.flatnonzero(np.diff(words.offsets) < size).tolist():
+        yield no, tuple(_spelled(words, *words.offsets[no : no + 2]))
+
+
 def _weighted_items(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """The items with a `block` and the `weights` of their shingles, in order."""
 
@@ -206,6 +213,14 @@ class _Items:
         self.lengths = np.diff(self.words.offsets)
         self._weights: dict[int, dict[Shingle, tuple[int, float]]] = {}
 
+    @cached_property
+    def by_words(self) -> dict[Shingle, list[int]]:
+        """The items that are shorter than a shingle."""
+        by_words = {}
+        for item, spelled in _short_texts(self.words, self.settings.shingle_words):
+            by_words.setdefault(spelled, []).append(item)
+        return by_words
+
     @cached_property
     def by_shingle(self) -> _ShingleIndex:
         return _ShingleIndex(self.words, self.table["weights"].combine_chunks(), self.settings)
@@ -213,8 +228,8 @@ class _Items:
     @cached_property
     def by_size(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
         """By size in word pairs: the index of parts, each part's item, and its start in it."""
-        sizes = np.minimum(self.lengths, self.settings.longest_window) - 1
-        n_parts = -(-(self.lengths - 1) // sizes)
+        sizes = np.clip(self.lengths, 2, self.settings.longest_window) - 1
+        n_parts = -(-(self.lengths - 1) // sizes) * (self.lengths >= self.settings.shingle_words)
         item = owners_of(offsets_of(n_parts))
         size = sizes[item]
         part_no = ranges(np.zeros_like(n_parts), n_parts)
@@ -288,6 +303,9 @@ class _Matcher:
             similarity = self.items.similarity(item, _spelled(words, begin + first, beyond))
             if round(similarity, _DIGITS) >= round(self.settings.min_similarity, _DIGITS):
                 best[doc, item] = max(so_far, (similarity, -first))
+        if self.items.by_words:
+            for doc, spelled in _short_texts(words, self.settings.shingle_words):
+                best |= {(doc, item): (1.0, 0) for item in self.items.by_words.get(spelled, ())}
         return best
 
     def _near(self, words: Words) -> Iterator[tuple[int, int, int]]:

@@ -133,6 +133,29 @@ def test_every_window_that_reaches_the_similarity_is_found(spark):
     assert len(assert_matches_of_every_window(spark, dict(enumerate(texts)), items)) > 300
 
 
+def test_a_changed_word_hides_an_item_only_below_29_words(spark, sample_dir):
+    # Made up for the test: items of the benchmark's lengths, with each word changed in turn.
+    draw = Random(6)
+    lengths = sorted({len(row["text"].split()) for row in stored_rows(sample_dir, "benchmark")})
+    items = {length: prose(draw, length) for length in lengths}
+    texts = {}
+    for length, item in items.items():
+        words = item.split()
+        for at in range(length):
+            texts[1000 * length + at] = " ".join(["a", *words[:at], "changed", *words[at + 1 :]])
+    clean = texts.keys() - assert_matches_of_every_window(spark, texts, items)
+    assert clean and {no // 1000 for no in clean} == {length for length in lengths if length < 29}
+
+
+@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(radius=11)])
+def test_a_document_equal_to_a_short_item_leaks_it(spark, settings):
+    items = {1: "w1", 2: "w1 w2 w3 w4", 3: "W1!", 4: "?", 5: None, 6: "w5 w6 w7 w8 w9"}
+    texts = {1: "w1", 2: "W1, w2\nw3 w4.", 3: "w1 w2", 4: f"{items[2]} {items[6]}", 5: "?", 6: None}
+    found = find_leaks(documents(spark, texts), benchmark(spark, items), settings).collect()
+    leaks = {row.doc_id: row.item_ids for row in found if row.contaminated}
+    assert leaks == {1: [1, 3], 2: [2], 4: [6]}
+
+
 @pytest.mark.usefixtures("as_on_large_data")
 def test_the_filter_judges_rows_by_their_own_text_and_keeps_their_columns(spark):
     item = prose(Random(2), 20)
