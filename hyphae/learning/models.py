@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hyphae.functions.draws import SEED
 from hyphae.functions.sql_text import quoted
 from hyphae.learning.features import TREE_BINS, Encoder, InputSummary
-from hyphae.session import materialize, number_setting
+from hyphae.session import fit_detached, materialize, number_setting
 from hyphae.sources.outputs import Workspace
 
 # How many features a report on importances lists.
@@ -190,7 +190,7 @@ class TrainingSet:
         """Fit one model; several may be fitted at the same time."""
         encoder, vectors = self._vectors(recipe.needs_dummies)
         bins = max([TREE_BINS, *encoder.sizes.values()])
-        classifier = recipe.estimator(self.n_rows, bins).fit(vectors)
+        classifier = fit_detached(recipe.estimator(self.n_rows, bins), vectors)
         return Model(encoder, classifier, encoder.feature_names(), recipe.params())
 
     def log_loss(self, regression: Model) -> float:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyphae.llm.batches import or_empty
+from hyphae.session import fit_detached
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # All punctuation and both ends read alike, so a word looks the same wherever in a URL it stands.
@@ -73,7 +74,7 @@ def fit_url_model(labelled: DataFrame, settings: UrlSettings = UrlSettings()) ->
         raise ValueError("there is no labelled URL to learn from")
     examples = usable.select(*_host_and_path(), F.col("blocked").cast("double").alias("label"))
     learner = LogisticRegression(regParam=settings.penalty, standardization=False, tol=1e-3)
-    return UrlModel(learner.fit(_with_features(examples, settings)), settings)
+    return UrlModel(fit_detached(learner, _with_features(examples, settings)), settings)
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 # What results depend on. A repeated key is legal JSON, and its last value counts.
@@ -110,6 +111,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fit_detached(estimator: Estimator, rows: DataFrame) -> Transformer:
+    """Fit a model that can be sent to tasks whatever else the session has been used for.
+
+    Spark ML keeps the session in a model's training summary, and a session that has ever observed
+    metrics cannot be serialised. The model is therefore returned without its summary.
+    """
+    model = estimator.fit(rows)
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def fills_the_cores(scan: DataFrame) -> bool:
     """Whether a scan has splits enough to keep more than half of the session's cores busy."""
     return 2 * scan.rdd.getNumPartitions() > cores(scan.sparkSession)
