@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyphae.learning.tracking import Lineage
@@ -30,10 +30,11 @@ _MEMBERS_SCHEMA = (
 
 
 def _write_counted(table: Table, rows: DataFrame) -> int:
-    """Make the rows the whole table, counting them as they are written."""
-    written = Observation()
-    table.replace(rows.observe(written, F.count("*").alias("n_rows")))
-    return written.get["n_rows"]
+    """Make the rows the whole table, and count them from the footers of its files.
+
+    Observing the write instead would break the caller's own Spark ML models; see `fit_detached`.
+    """
+    return table.replace(rows).read().count()
 
 
 class FeatureStore:

@@ -34,3 +34,11 @@ def test_a_newly_fitted_url_model_judges_pages(spark):
 def test_an_experiments_test_set_is_scored_by_both_models(spark, odd_dir):
     scored = training.train_experiment_models(spark, odd_dir, None, "constant", FOREST, REGRESSION)
     assert {row.model_type for row in scored.collect()} == {"random_forest", "logistic_regression"}
+
+
+def test_loading_and_training_observes_nothing_itself(spark, odd_dir, out, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "observe", lambda *_: pytest.fail("observed"))
+    models = {"forest": FOREST, "regression": REGRESSION}
+    rows = training.load_and_train_experiment(spark, odd_dir, out.root, **models).collect()
+    assert len(rows) == out.table("extracted").read().count() > 0
+    assert all(0 <= row.forest_proba_1 <= 1 and 0 <= row.regression_proba_1 <= 1 for row in rows)
