@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from hyphae.learning.models import LogisticRegression, RandomForest, TrainingSet
 from hyphae.llm.url_filter import fit_url_model, judge_urls
-from hyphae.plans import training
+from hyphae.plans import training, tuning
+from tests.support import stored_rows
 
 FOREST, REGRESSION = RandomForest(3, 2), LogisticRegression(3)
 
@@ -42,3 +43,9 @@ def test_loading_and_training_observes_nothing_itself(spark, odd_dir, out, monke
     rows = training.load_and_train_experiment(spark, odd_dir, out.root, **models).collect()
     assert len(rows) == out.table("extracted").read().count() > 0
     assert all(0 <= row.forest_proba_1 <= 1 and 0 <= row.regression_proba_1 <= 1 for row in rows)
+
+
+def test_the_regressions_objective_is_computed(spark, odd_dir):
+    fitted = tuning.fit_logistic_regression(spark, odd_dir, regression=REGRESSION).collect()
+    assert len(fitted) == len(stored_rows(odd_dir, "model_features")) + 1
+    assert all(row.objective > 0 for row in fitted)
