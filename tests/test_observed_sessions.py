@@ -49,3 +49,8 @@ def test_the_regressions_objective_is_computed(spark, odd_dir):
     fitted = tuning.fit_logistic_regression(spark, odd_dir, regression=REGRESSION).collect()
     assert len(fitted) == len(stored_rows(odd_dir, "model_features")) + 1
     assert all(row.objective > 0 for row in fitted)
+
+
+def test_every_fold_of_a_grid_is_scored(spark, odd_dir):
+    trials = tuning.grid_search_forest(spark, odd_dir, None, [2], [2], n_folds=2).collect()
+    assert sorted((row.fold_no, row.n_test) for row in trials) == [(1, 120), (2, 120)]
