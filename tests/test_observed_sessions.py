@@ -4,9 +4,15 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from hyphae.learning.models import LogisticRegression, RandomForest, TrainingSet
+from hyphae.learning.models import (
+    BoostedTrees,
+    DecisionTree,
+    LogisticRegression,
+    RandomForest,
+    TrainingSet,
+)
 from hyphae.llm.url_filter import fit_url_model, judge_urls
-from hyphae.plans import training, tuning
+from hyphae.plans import promotion, training, tuning
 from tests.support import stored_rows
 
 FOREST, REGRESSION = RandomForest(3, 2), LogisticRegression(3)
@@ -54,3 +60,10 @@ def test_the_regressions_objective_is_computed(spark, odd_dir):
 def test_every_fold_of_a_grid_is_scored(spark, odd_dir):
     trials = tuning.grid_search_forest(spark, odd_dir, None, [2], [2], n_folds=2).collect()
     assert sorted((row.fold_no, row.n_test) for row in trials) == [(1, 120), (2, 120)]
+
+
+def test_models_of_every_type_are_tested_and_promoted(spark, odd_dir):
+    trees = {"tree": DecisionTree(2), "forest": FOREST, "boosted": BoostedTrees(1, 2)}
+    scored = promotion.score_with_promoted_model(spark, odd_dir, regression=REGRESSION, **trees)
+    sizes = dict(scored.groupBy("promotion_no").count().collect())
+    assert sizes == dict.fromkeys([1, 2, 3, 4], sizes[1])
