@@ -12,7 +12,7 @@ from hyphae.learning.models import (
     TrainingSet,
 )
 from hyphae.llm.url_filter import fit_url_model, judge_urls
-from hyphae.plans import promotion, training, tuning
+from hyphae.plans import promotion, retraining, training, tuning
 from tests.support import stored_rows
 
 FOREST, REGRESSION = RandomForest(3, 2), LogisticRegression(3)
@@ -67,3 +67,10 @@ def test_models_of_every_type_are_tested_and_promoted(spark, odd_dir):
     scored = promotion.score_with_promoted_model(spark, odd_dir, regression=REGRESSION, **trees)
     sizes = dict(scored.groupBy("promotion_no").count().collect())
     assert sizes == dict.fromkeys([1, 2, 3, 4], sizes[1])
+
+
+def test_a_challenger_is_compared_and_registered(spark, odd_dir):
+    once = retraining.RetrainingPolicy(accuracy_drop=-1.0, min_judged=1, pause_days=100_000)
+    days = retraining.retrain_on_drift(spark, odd_dir, None, once, FOREST)
+    (attempt,) = days.where("retrained").collect()
+    assert attempt.model_version and attempt.n_train >= len(stored_rows(odd_dir, "specimens"))
