@@ -12,7 +12,7 @@ from hyphae.operators.columns import encode_target, stamp_version
 from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.splitting import THREE_WAY, split_exactly
 from hyphae.schema import FEATURES
-from hyphae.session import spread
+from hyphae.session import never_broadcast, spread
 from hyphae.sources.outputs import Table, Workspace
 
 log = logging.getLogger(__name__)
@@ -95,4 +95,4 @@ class FeatureStore:
         sides = members.selectExpr("data_version", "feature_id AS id", "split_name AS split")
         versions = [name for (name,) in sides.select("data_version").distinct().collect()]
         stored = self._features.read().where(F.col("data_version").isin(versions))
-        return stored.join(sides, ["data_version", "id"])
+        return stored.join(never_broadcast(sides), ["data_version", "id"])

@@ -14,7 +14,7 @@ from hyphae.operators.columns import stamp_version
 from hyphae.operators.joins import Lookup, left_join_past_nulls
 from hyphae.operators.ordering import next_free_id, number_rows
 from hyphae.schema import MEASUREMENTS
-from hyphae.session import materialize
+from hyphae.session import materialize, never_broadcast
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.store import STORE_KEYS, Store
 from hyphae.sources.tables import read_table, table_path
@@ -104,8 +104,8 @@ def append_splits_with_new_ids(
         sources.replace(_plan_copies(members.read(), stored, experiment_id))
     planned = sources.read()
 
-    to_copy = planned.join(stored.where(in_version), "id", "left_anti")
-    copies = to_copy.join(stored.withColumnRenamed("id", "source_id"), "source_id")
+    to_copy = planned.join(never_broadcast(stored.where(in_version)), "id", "left_anti")
+    copies = to_copy.join(never_broadcast(stored.withColumnRenamed("id", "source_id")), "source_id")
     specimens.append(stamp_version(copies, data_version))
     members.append(membership.new_members(planned, copy_experiment, members.read()))
     listed = membership.select_members(members.read(), copy_experiment)
@@ -114,8 +114,8 @@ def append_splits_with_new_ids(
     return (
         specimens.read()
         .where(in_version)
-        .join(listed.select(F.col("feature_id").alias("id"), "split_name"), "id")
-        .join(planned, "id")
+        .join(never_broadcast(listed.select(F.col("feature_id").alias("id"), "split_name")), "id")
+        .join(never_broadcast(planned), "id")
         .withColumnRenamed("id", "new_id")
         .select("new_id", "source_id", "split_name", "class_label", *MEASUREMENTS)
     )

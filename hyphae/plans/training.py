@@ -30,7 +30,7 @@ from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.registry import STAGING
 from hyphae.operators.splitting import side, split_exactly
 from hyphae.schema import DENSE_FEATURES, FEATURES, MEASUREMENTS, TABLE_SCHEMAS
-from hyphae.session import materialize, run_together
+from hyphae.session import materialize, never_broadcast, run_together
 from hyphae.sources.deliveries import inbox_path, read_lines
 from hyphae.sources.outputs import Workspace
 from hyphae.sources.store import Store
@@ -74,7 +74,7 @@ def _experiment_rows(store: Store, experiment_id: str | None) -> tuple[DataFrame
         return rows, SCALED_FEATURES
     listed = membership.select_members(store.read("split_members"), experiment_id)
     sides = listed.selectExpr("feature_id AS id", "split_name AS split").distinct()
-    return sides.join(labelled(store.read("specimens"), FEATURES), "id"), FEATURES
+    return never_broadcast(sides).join(labelled(store.read("specimens"), FEATURES), "id"), FEATURES
 
 
 def train_experiment_models(

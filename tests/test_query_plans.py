@@ -8,7 +8,16 @@ from pyspark.sql import DataFrameWriter
 
 from hyphae.learning.saved_model import SavedModels
 from hyphae.operators.ordering import number_rows
-from hyphae.plans import analytics, evaluation, ingestion, monitoring, scoring, splitting, tracking
+from hyphae.plans import (
+    analytics,
+    evaluation,
+    ingestion,
+    monitoring,
+    scoring,
+    splitting,
+    store,
+    tracking,
+)
 from hyphae.sources.tables import read_table
 from tests.support import plan_of
 
@@ -93,3 +102,12 @@ def test_requests_are_counted_without_shuffling_their_bodies(spark, small_dir, m
     monkeypatch.setattr("hyphae.session.fills_the_cores", lambda scan: True)
     plan = plan_of(scoring.request_counters(spark, small_dir))
     assert not re.search(r"\) Exchange\nInput .*\b(body|items)#", plan)
+
+
+def broadcast_keys(plans):
+    return re.findall(r"\) BroadcastExchange\nInput .*\b((?:[a-z]+_)?id)#", "".join(plans))
+
+
+def test_copying_splits_broadcasts_no_table_of_ids(spark, odd_dir, kept_plans):
+    copies = store.append_splits_with_new_ids(spark, odd_dir)
+    assert broadcast_keys([*kept_plans, plan_of(copies)]) == []
