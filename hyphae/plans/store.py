@@ -138,7 +138,7 @@ def delete_versions_cascade(
 
     doomed = expired.join(stored.select("id", "data_version"), ["data_version"], "left_semi")
     orphaned = store.read("split_members").join(
-        doomed.select(F.col("id").alias("feature_id")), "feature_id", "left_semi"
+        never_broadcast(doomed.select(F.col("id").alias("feature_id"))), "feature_id", "left_semi"
     )
     # Memberships go first: a stop between the two writes then leaves none without its specimen.
     remaining = store.delete("split_members", orphaned)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hyphae.functions.sql_text import quoted
-from hyphae.session import materialize, new_folder, run_together
+from hyphae.session import materialize, never_broadcast, new_folder, run_together
 from hyphae.sources import files
 from hyphae.sources.tables import as_struct, small_frame
 
@@ -121,7 +121,7 @@ class Table:
             held = typed._load([self.path])
         else:
             held = self.read_partitions(self.partitions_of(rows) if within is None else within)
-        return rows.join(held, list(on), "left_anti").select(*rows.columns)
+        return rows.join(never_broadcast(held), list(on), "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> "Table":
         """Add rows, creating the table if it is absent."""

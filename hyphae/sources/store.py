@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.values import add_up, utc_day
 from hyphae.schema import TABLE_SCHEMAS
-from hyphae.session import run_together
+from hyphae.session import never_broadcast, run_together
 from hyphae.sources.outputs import Table, Workspace, by_month
 from hyphae.sources.tables import read_table
 
@@ -49,7 +49,8 @@ class Store:
         """Take the rows with the keys of these out of a table for good; returns the others."""
         key = [STORE_KEYS[name]]
         self._deleted(name).append_missing(doomed.select(*key), key)
-        return self._stored(name).replace(self.read(name).join(doomed, key, "left_anti")).read()
+        others = self.read(name).join(never_broadcast(doomed), key, "left_anti")
+        return self._stored(name).replace(others).read()
 
     def contents(self, name: str) -> DataFrame:
         """One row on what a table holds: its shape, null cells and the time it spans."""
@@ -79,7 +80,8 @@ class Store:
         stored, key = self._stored(name), [STORE_KEYS[name]]
 
         def never_held(rows: DataFrame) -> DataFrame:
-            return self._deleted(name).missing(rows, key).join(stored.read(), key, "left_anti")
+            held = never_broadcast(stored.read())
+            return self._deleted(name).missing(rows, key).join(held, key, "left_anti")
 
         if not stored.exists():
             self.table(name)

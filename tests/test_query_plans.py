@@ -111,3 +111,22 @@ def broadcast_keys(plans):
 def test_copying_splits_broadcasts_no_table_of_ids(spark, odd_dir, kept_plans):
     copies = store.append_splits_with_new_ids(spark, odd_dir)
     assert broadcast_keys([*kept_plans, plan_of(copies)]) == []
+
+
+def test_a_repeated_set_up_broadcasts_no_stored_keys(spark, odd_dir, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    is_empty = frame.isEmpty
+
+    def note_and_ask(rows):
+        plans.append(plan_of(rows))
+        return is_empty(rows)
+
+    monkeypatch.setattr(frame, "isEmpty", note_and_ask)
+    store.verify_store_tables(spark, odd_dir)
+    assert len(plans) == 4 and broadcast_keys(plans) == []
+
+
+def test_missing_rows_are_found_without_broadcasting_the_table(spark, out):
+    missing = out.table("held").replace(spark.range(5)).missing(spark.range(7), ["id"])
+    assert broadcast_keys([plan_of(missing)]) == []
+    assert sorted(row.id for row in missing.collect()) == [5, 6]
