@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from hyphae.functions.values import add_up
-from hyphae.session import materialize, number_setting, shuffle_partitions
+from hyphae.session import materialize, never_broadcast, number_setting, shuffle_partitions
 
 BROADCAST_SETTING = "spark.hyphae.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -222,6 +222,6 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -
 
 
 def left_join_past_nulls(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
-    """A left join that leads rows with a null key past the shuffle, where they would pile up."""
-    matched = rows.where(F.isnotnull(on)).join(other, on, "left")
+    """A left join of growing tables; null keys pass by the shuffle, where they would pile up."""
+    matched = rows.where(F.isnotnull(on)).join(never_broadcast(other), on, "left")
     return matched.unionByName(rows.where(F.isnull(on)), allowMissingColumns=True)

@@ -130,3 +130,7 @@ def test_missing_rows_are_found_without_broadcasting_the_table(spark, out):
     missing = out.table("held").replace(spark.range(5)).missing(spark.range(7), ["id"])
     assert broadcast_keys([plan_of(missing)]) == []
     assert sorted(row.id for row in missing.collect()) == [5, 6]
+
+
+def test_the_audit_of_splits_broadcasts_no_specimen_ids(spark, odd_dir):
+    assert broadcast_keys([plan_of(splitting.split_integrity_audit(spark, odd_dir))]) == []
