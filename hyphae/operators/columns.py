@@ -1,5 +1,6 @@
 """Work on a frame's set of columns: naming, typing, aligning and turning them into rows."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,10 @@ from pyspark.sql.types import NumericType, StringType
 
 from hyphae.functions.names import TARGET_NAMES, tidy_name
 from hyphae.functions.values import finite, poisonous_label
+from hyphae.session import cores, number_setting
+
+DEDUP_ROWS_SETTING = "spark.hyphae.dedupRowsPerTask"
+DEFAULT_DEDUP_ROWS = 200_000
 
 # Columns that describe how a row was stored or delivered; never inputs of a model.
 BOOKKEEPING_COLUMNS = ("id", "created_at", "data_version", "file_id", "line_no", "source_file")
@@ -79,8 +84,13 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Making the text columns part of the key changes nothing then, but lets Spark hash the rows
     instead of sorting them. Unlike `distinct`, it leaves the sign of a zero as it is.
+
+    A task hashes all of its rows, so they are first counted and dealt by key into tasks of about
+    `spark.hyphae.dedupRowsPerTask` at most.
     """
-    return rows.dropDuplicates([*key, *text_columns(rows)])
+    per_task = number_setting(rows.sparkSession, DEDUP_ROWS_SETTING, DEFAULT_DEDUP_ROWS)
+    n_tasks = max(math.ceil(rows.count() / per_task), cores(rows.sparkSession))
+    return rows.repartition(n_tasks, *key).dropDuplicates([*key, *text_columns(rows)])
 
 
 def record(**fields: Column | str | float | None) -> Column:

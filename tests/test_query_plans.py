@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hyphae.learning.saved_model import SavedModels
+from hyphae.operators.columns import drop_copies
 from hyphae.operators.ordering import number_rows
 from hyphae.plans import (
     analytics,
@@ -18,6 +19,7 @@ from hyphae.plans import (
     store,
     tracking,
 )
+from hyphae.session import scoped_settings
 from hyphae.sources.tables import read_table
 from tests.support import plan_of
 
@@ -134,3 +136,14 @@ def test_missing_rows_are_found_without_broadcasting_the_table(spark, out):
 
 def test_the_audit_of_splits_broadcasts_no_specimen_ids(spark, odd_dir):
     assert broadcast_keys([plan_of(splitting.split_integrity_audit(spark, odd_dir))]) == []
+
+
+def test_copies_are_dropped_in_tasks_of_bounded_size(spark):
+    twice = spark.range(40_000, numPartitions=1).selectExpr("id DIV 2 AS id", "'x' AS habitat")
+    with scoped_settings(spark, {"spark.hyphae.dedupRowsPerTask": "1000"}):
+        once = drop_copies(twice, ["id"])
+    steps = re.findall(r"\) (Exchange|HashAggregate)\n", plan_of(once))
+    assert steps == ["Exchange", "HashAggregate", "HashAggregate"]
+    tasks = once.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = dict(tasks.collect()).values()
+    assert sum(sizes) == 20_000 and max(sizes) <= 1000
