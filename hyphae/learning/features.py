@@ -131,8 +131,8 @@ class Encoder:
         dummies = (name + level for name in self.sizes for _, of, level in levels if of == name)
         return [*self.means, *dummies]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `features` to every row; an input that the rows lack is missing."""
+    def in_columns(self, rows: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+        """The rows with a column for each filled number and each level's slot, and their names."""
         present = set(rows.columns)
 
         def source(name: str) -> Column:
@@ -151,7 +151,11 @@ class Encoder:
 
         probes = {name: _level(source(name)) for name in self.sizes}
         joined = self._slots.join(rows, probes, "_level", "_slot") if probes else rows
-        encoded = joined.select("*", *inputs)
+        return joined.select("*", *inputs), numbers, categories
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `features` to every row; an input that the rows lack is missing."""
+        encoded, numbers, categories = self.in_columns(rows)
         if self.one_hot and categories:
             dummies = [f"{slot}_hot" for slot in categories]
             spreader = OneHotEncoder(inputCols=categories, outputCols=dummies).fit(encoded)

@@ -1,4 +1,4 @@
-"""The kinds of classifier, fitted with Spark ML, and a fitted one with its encoding."""
+"""The kinds of Spark ML classifier, and a fitted one with its encoding."""
 
 import math
 import threading
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hyphae.functions.draws import SEED
 from hyphae.functions.sql_text import quoted
+from hyphae.learning.ensembles import fit_trees
 from hyphae.learning.features import TREE_BINS, Encoder, InputSummary
 from hyphae.session import fit_detached, materialize, number_setting
 from hyphae.sources.outputs import Workspace
@@ -26,6 +27,11 @@ DEFAULT_ROWS_PER_TASK = 250_000
 _FEWEST_TASKS = 8
 _TINY_TASK_ROWS = 5000
 
+# Above this many rows trees are fitted on binned blocks, whose passes cost more to start than those
+# of Spark ML but far less per row.
+BINNED_ABOVE_SETTING = "spark.hyphae.binnedTrainingAbove"
+DEFAULT_BINNED_ABOVE = 250_000
+
 
 class Recipe:
     """A kind of classifier with its parameters."""
@@ -183,31 +189,46 @@ class TrainingSet:
         self._key, self._n_classes = key, n_classes
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         self._rows = rows.withMetadata("label", classes)
-        self._encoded: dict[bool, tuple[Encoder, DataFrame]] = {}
-        self._encoding = {one_hot: threading.Lock() for one_hot in (False, True)}
+        self._encoders: dict[bool, Encoder] = {}
+        self._encoded: dict[bool, DataFrame] = {}
+        self._encoding = {one_hot: threading.RLock() for one_hot in (False, True)}
 
     def fit(self, recipe: Recipe) -> Model:
         """Fit one model; several may be fitted at the same time."""
-        encoder, vectors = self._vectors(recipe.needs_dummies)
-        bins = max([TREE_BINS, *encoder.sizes.values()])
-        classifier = fit_detached(recipe.estimator(self.n_rows, bins), vectors)
+        encoder = self._encoder(recipe.needs_dummies)
+        estimator = recipe.estimator(self.n_rows, max([TREE_BINS, *encoder.sizes.values()]))
+        if self._is_binned(recipe):
+            sizes = self.n_rows, self._n_classes
+            classifier = fit_trees(estimator, self._rows, encoder, self._key, *sizes)
+        else:
+            classifier = fit_detached(estimator, self._vectors(recipe.needs_dummies))
         return Model(encoder, classifier, encoder.feature_names(), recipe.params())
 
     def log_loss(self, regression: Model) -> float:
         """The summed log loss, on these rows, of a logistic regression fitted on them."""
         margin = vector_to_array("rawPrediction")[1]
         softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-        scored = regression.classifier.transform(self._vectors(one_hot=True)[1])
+        scored = regression.classifier.transform(self._vectors(one_hot=True))
         return scored.agg(F.sum(softplus - F.col("label") * margin)).first()[0]
 
-    def _vectors(self, one_hot: bool) -> tuple[Encoder, DataFrame]:
+    def _is_binned(self, recipe: Recipe) -> bool:
+        limit = number_setting(self._rows.sparkSession, BINNED_ABOVE_SETTING, DEFAULT_BINNED_ABOVE)
+        return self.n_rows > limit and getattr(recipe, "max_depth", 0) > 0
+
+    def _encoder(self, one_hot: bool) -> Encoder:
         with self._encoding[one_hot]:
-            if one_hot not in self._encoded:
+            if one_hot not in self._encoders:
                 if one_hot:
-                    encoder = Encoder.with_dummies(self._summary)
+                    self._encoders[one_hot] = Encoder.with_dummies(self._summary)
                 else:
-                    encoder = Encoder.for_trees(self._summary, self._n_classes)
-                self._encoded[one_hot] = encoder, self._dealt_out(encoder.transform(self._rows))
+                    self._encoders[one_hot] = Encoder.for_trees(self._summary, self._n_classes)
+            return self._encoders[one_hot]
+
+    def _vectors(self, one_hot: bool) -> DataFrame:
+        with self._encoding[one_hot]:
+            if one_hot not in self._encoded:
+                encoded = self._encoder(one_hot).transform(self._rows)
+                self._encoded[one_hot] = self._dealt_out(encoded)
             return self._encoded[one_hot]
 
     def _dealt_out(self, rows: DataFrame) -> DataFrame:
