@@ -1,7 +1,8 @@
 """Turning raw columns into a feature vector, by what the training rows held.
 
 Numbers are filled with their mean. Every value of any other column, null included, is a level;
-levels stay in a table that is joined to the rows, so there may be any number of them.
+levels stay in a table that is joined to the rows, so there may be any number of them. A column with
+only a few has them written into the query instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,6 +27,8 @@ TREE_BINS = 32
 
 _LEVEL = ("column_name", "_level")
 _ALL_ROWS = "_all_rows"
+# Searching a list of up to this many levels costs less than a join.
+_LISTED_LEVELS = 32
 
 
 def _level(value: Column) -> Column:
@@ -39,6 +42,18 @@ def _number(name: str, value: Column) -> Column:
     return F.coalesce(flag_value(value), number) if name in FLAGS else number
 
 
+def _listed_slots(slots: DataFrame) -> dict[str, Column]:
+    """For each column with few levels, a constant map from level to slot."""
+    counts = slots.groupBy("column_name").count().collect()
+    entries = {name: [] for name, n_levels in counts if n_levels <= _LISTED_LEVELS}
+    listed = slots.where(F.col("column_name").isin(*entries))
+    # In hexadecimal a level keeps its bytes even if they are not valid UTF-8.
+    listed = listed.select("column_name", "_slot", F.hex("_level"))
+    for name, slot, level in sorted(listed.collect()):
+        entries[name].append(f"string(X'{level}'), {slot}")
+    return {name: F.expr(f"map({', '.join(own)})") for name, own in entries.items()}
+
+
 @dataclass(frozen=True)
 class InputSummary:
     """What one pass over the training rows finds: their number, means and level counts."""
@@ -80,6 +95,7 @@ class Encoder:
         """`sizes` says how many slots each text column has; the last is that of unseen values."""
         self.means, self.sizes, self.one_hot = means, sizes, one_hot
         self._slots = ColumnLookup(slots) if sizes else None
+        self._listed = _listed_slots(self._slots.facts) if sizes else {}
 
     @classmethod
     def for_trees(cls, summary: InputSummary, n_classes: int) -> "Encoder":
@@ -144,12 +160,16 @@ class Encoder:
             F.coalesce(_number(name, source(name)), F.lit(mean)).alias(slot)
             for slot, (name, mean) in zip(numbers, self.means.items())
         ]
+        probes = {name: _level(source(name)) for name in self.sizes}
         for slot, (name, size) in zip(categories, self.sizes.items()):
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
-            known = F.coalesce(quoted(f"{name}__slot"), F.lit(size - 1))
+            if name in self._listed:
+                found = F.try_element_at(self._listed[name], probes.pop(name))
+            else:
+                found = F.col(quoted(f"{name}__slot"))
+            known = F.coalesce(found, F.lit(size - 1))
             inputs.append(known.cast("double").alias(slot, metadata=nominal))
 
-        probes = {name: _level(source(name)) for name in self.sizes}
         joined = self._slots.join(rows, probes, "_level", "_slot") if probes else rows
         return joined.select("*", *inputs), numbers, categories
 
