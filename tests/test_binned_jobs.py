@@ -30,3 +30,9 @@ def test_a_challenger_learns_from_stored_and_served_rows(spark, odd_dir):
     days = retraining.retrain_on_drift(spark, odd_dir, None, once, FOREST)
     (attempt,) = days.where("retrained").collect()
     assert attempt.model_version and attempt.n_train >= 240
+
+
+def test_the_forest_and_the_regression_share_their_rows(spark, odd_dir):
+    rows = training.train_best_of_two(spark, odd_dir, None, FOREST, REGRESSION).collect()
+    assert [(row.n_train, row.n_test) for row in rows] == [(192, 48)] * 2
+    assert sum(row.is_best for row in rows) == 1
