@@ -36,3 +36,9 @@ def test_the_forest_and_the_regression_share_their_rows(spark, odd_dir):
     rows = training.train_best_of_two(spark, odd_dir, None, FOREST, REGRESSION).collect()
     assert [(row.n_train, row.n_test) for row in rows] == [(192, 48)] * 2
     assert sum(row.is_best for row in rows) == 1
+
+
+def test_folds_are_fitted_side_by_side(spark, odd_dir, out):
+    trials = tuning.grid_search_forest(spark, odd_dir, out.root, [2], [2], n_folds=2).collect()
+    assert sorted((row.fold_no, row.n_test) for row in trials) == [(1, 120), (2, 120)]
+    assert out.has_document("model/model")
