@@ -42,3 +42,8 @@ def test_folds_are_fitted_side_by_side(spark, odd_dir, out):
     trials = tuning.grid_search_forest(spark, odd_dir, out.root, [2], [2], n_folds=2).collect()
     assert sorted((row.fold_no, row.n_test) for row in trials) == [(1, 120), (2, 120)]
     assert out.has_document("model/model")
+
+
+def test_the_boosted_report_counts_every_test_row(spark, odd_dir):
+    (report,) = training.train_boosted_report(spark, odd_dir, None, BOOSTED).collect()
+    assert report.tp + report.fp + report.tn + report.fn == report.n_test == 48
