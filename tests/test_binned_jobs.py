@@ -47,3 +47,10 @@ def test_folds_are_fitted_side_by_side(spark, odd_dir, out):
 def test_the_boosted_report_counts_every_test_row(spark, odd_dir):
     (report,) = training.train_boosted_report(spark, odd_dir, None, BOOSTED).collect()
     assert report.tp + report.fp + report.tn + report.fn == report.n_test == 48
+
+
+def test_every_kind_of_model_is_served_from_the_registry(spark, odd_dir):
+    trees = {"tree": TREE, "forest": FOREST, "boosted": BOOSTED}
+    scored = promotion.score_with_promoted_model(spark, odd_dir, regression=REGRESSION, **trees)
+    sizes = dict(scored.where("proba_1 BETWEEN 0 AND 1").groupBy("promotion_no").count().collect())
+    assert sizes == dict.fromkeys([1, 2, 3, 4], sizes[1])
