@@ -54,3 +54,9 @@ def test_every_kind_of_model_is_served_from_the_registry(spark, odd_dir):
     scored = promotion.score_with_promoted_model(spark, odd_dir, regression=REGRESSION, **trees)
     sizes = dict(scored.where("proba_1 BETWEEN 0 AND 1").groupBy("promotion_no").count().collect())
     assert sizes == dict.fromkeys([1, 2, 3, 4], sizes[1])
+
+
+def test_the_daily_run_scores_every_cleaned_record(spark, odd_dir, out):
+    scored = daily.daily_training_run(spark, odd_dir, out.root, run_name="day", trees=BOOSTED)
+    cleaned = out.within("day").table("cleaned").read()
+    assert scored.where("proba_1 BETWEEN 0 AND 1").count() == cleaned.count() > 0
