@@ -60,3 +60,13 @@ def test_the_daily_run_scores_every_cleaned_record(spark, odd_dir, out):
     scored = daily.daily_training_run(spark, odd_dir, out.root, run_name="day", trees=BOOSTED)
     cleaned = out.within("day").table("cleaned").read()
     assert scored.where("proba_1 BETWEEN 0 AND 1").count() == cleaned.count() > 0
+
+
+def test_a_release_registers_its_three_models(spark, odd_dir):
+    config = {
+        "boosted_trees": {"n_estimators": 2, "max_depth": 2},
+        "decision_tree": {"max_depth": 2},
+        "logistic_regression": {"max_iter": 3},
+    }
+    rows = release.configured_run_and_promote(spark, odd_dir, config=config).collect()
+    assert sorted(row.model_type for row in rows) == sorted(config)
