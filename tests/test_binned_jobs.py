@@ -70,3 +70,8 @@ def test_a_release_registers_its_three_models(spark, odd_dir):
     }
     rows = release.configured_run_and_promote(spark, odd_dir, config=config).collect()
     assert sorted(row.model_type for row in rows) == sorted(config)
+
+
+def test_the_assessment_counts_every_test_row(spark, odd_dir):
+    (verdict,) = exploration.explore_train_assess(spark, odd_dir, trees=BOOSTED).collect()
+    assert verdict.tp + verdict.fp + verdict.tn + verdict.fn == verdict.n_test > 0
