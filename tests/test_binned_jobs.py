@@ -75,3 +75,8 @@ def test_a_release_registers_its_three_models(spark, odd_dir):
 def test_the_assessment_counts_every_test_row(spark, odd_dir):
     (verdict,) = exploration.explore_train_assess(spark, odd_dir, trees=BOOSTED).collect()
     assert verdict.tp + verdict.fp + verdict.tn + verdict.fn == verdict.n_test > 0
+
+
+def test_an_experiments_test_row_is_scored_by_both_models(spark, odd_dir):
+    scored = training.train_experiment_models(spark, odd_dir, None, "constant", FOREST, REGRESSION)
+    assert {row.model_type for row in scored.collect()} == {"random_forest", "logistic_regression"}
