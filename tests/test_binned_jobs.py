@@ -80,3 +80,11 @@ def test_the_assessment_counts_every_test_row(spark, odd_dir):
 def test_an_experiments_test_row_is_scored_by_both_models(spark, odd_dir):
     scored = training.train_experiment_models(spark, odd_dir, None, "constant", FOREST, REGRESSION)
     assert {row.model_type for row in scored.collect()} == {"random_forest", "logistic_regression"}
+
+
+def test_the_chances_of_the_seasons_add_up_to_one(spark, odd_dir, data_dir):
+    stored = enumerate(stored_rows(odd_dir, "specimens"))
+    add_rows(data_dir, "specimens", [dict(r, season=training.SEASONS[no % 4]) for no, r in stored])
+    rows = training.train_multiclass_model(spark, data_dir, forest=FOREST).collect()
+    sums = [sum(row[f"p_{season}"] for season in training.SEASONS) for row in rows]
+    assert sums == pytest.approx([1] * 240)
