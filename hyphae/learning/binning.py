@@ -1,8 +1,9 @@
 """Training rows as cached blocks of bin numbers, a few bytes a row, for the passes of tree fits."""
 
+import gc
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from types import SimpleNamespace
@@ -13,15 +14,19 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyphae.learning.features import TREE_BINS
+from hyphae.learning.features import TREE_BINS, Reader
 from hyphae.session import cores
 
 # Spark ML finds the candidate thresholds of a number among this many rows.
 _THRESHOLD_ROWS = 10_000
 # A block's working arrays fit the processor's cache, and a task's blocks a worker's memory.
-_BLOCK_ROWS = 50_000
+_BLOCK_ROWS = 20_000
 _TASK_ROWS = 5_000_000
 _BYTE_VALUES = 256
+_MANY_OBJECTS = 20_000
+
+# Blocks are bytes already; kept like this, they are not unpacked again for every pass.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # Arrays for some rows: `codes` by column, `labels`, the `hashes` of their keys, boosting `margins`.
 Block = SimpleNamespace
@@ -84,39 +89,57 @@ class Bins:
         """For each input, the bin that each code of its column stands for."""
         return np.arange(self.n_codes) // self.strides[:, None] % self.sizes[:, None]
 
+    def block(self, read: Reader, batch: pa.RecordBatch) -> Block:
+        """A batch of rows with a `label` and a `_hash` in these bins."""
+        codes = np.zeros((self.columns[-1] + 1, batch.num_rows), np.uint8)
+        for no, values in enumerate(read(batch.select(self.names).columns)):
+            if no < len(self.thresholds):
+                values = np.searchsorted(self.thresholds[no], values)
+            codes[self.columns[no]] += (values * self.strides[no]).astype(np.uint8)
+        labels = batch["label"].to_numpy()
+        labels = labels.astype(np.min_scalar_type(int(labels.max(initial=0))))
+        return Block(codes=codes, labels=labels, hashes=batch["_hash"].to_numpy().astype(np.uint32))
 
-def cached_blocks(bins: Bins, rows: DataFrame, n_rows: int) -> RDD:
+
+def cached_blocks(as_block: Callable[[pa.RecordBatch], Block], rows: DataFrame, n_rows: int) -> RDD:
     """All rows as cached blocks, dealt evenly over whole waves of tasks."""
     n_cores = cores(rows.sparkSession)
     n_tasks = n_cores * math.ceil(n_rows / (n_cores * _TASK_ROWS))
     n_tasks = min(n_tasks, math.ceil(n_rows / _BLOCK_ROWS))
-    pieces = rows.mapInArrow(partial(_pieces, bins), "piece binary").repartition(n_tasks)
-    return pieces.rdd.mapPartitions(_joined).persist(StorageLevel.MEMORY_AND_DISK)
+    pieces = rows.mapInArrow(partial(_pieces, as_block), "piece binary").repartition(n_tasks)
+    return pieces.rdd.mapPartitions(_joined).persist(BLOCK_STORAGE)
+
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist, which is faster than checking each."""
+    return values.take(places, mode="wrap")
 
-def _pieces(bins: Bins, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def expect_many_passes() -> None:
+    """Keep a worker's imported modules out of the garbage collection that follows every task."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
+def _pieces(
+    as_block: Callable[[pa.RecordBatch], Block], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        codes = np.zeros((bins.columns[-1] + 1, batch.num_rows), np.uint8)
-        for no, name in enumerate(bins.names):
-            values = batch[name].to_numpy()
-            if no < len(bins.thresholds):
-                values = np.searchsorted(bins.thresholds[no], values)
-            codes[bins.columns[no]] += (values * bins.strides[no]).astype(np.uint8)
-        labels = batch["label"].to_numpy()
-        labels = labels.astype(np.min_scalar_type(int(labels.max(initial=0))))
-        piece = codes, labels, batch["_hash"].to_numpy().astype(np.uint32)
-        yield pa.record_batch({"piece": [pickle.dumps(piece)]})
+        for start in range(0, batch.num_rows, _BLOCK_ROWS):
+            piece = vars(as_block(batch.slice(start, _BLOCK_ROWS)))
+            yield pa.record_batch({"piece": [pickle.dumps(piece)]})
 
 
 def _joined(rows: Iterator) -> Iterator[Block]:
-    def block(pieces: list) -> Block:
-        codes, labels, hashes = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
-        return Block(codes=codes, labels=labels, hashes=hashes, margins=None)
+    def block(pieces: list[dict]) -> Block:
+        parts = {name: [piece[name] for piece in pieces] for name in pieces[0]}
+        return Block(**{name: np.concatenate(own, axis=-1) for name, own in parts.items()})
 
     pieces, n_rows = [], 0
     for row in rows:
         pieces.append(pickle.loads(row.piece))
-        n_rows += len(pieces[-1][1])
+        n_rows += len(pieces[-1]["labels"])
         if n_rows >= _BLOCK_ROWS:
             yield block(pieces)
             pieces, n_rows = [], 0

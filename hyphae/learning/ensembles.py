@@ -10,15 +10,22 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, Broadcast
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyphae.learning.binning import Bins, Block, cached_blocks
+from hyphae.learning.binning import (
+    BLOCK_STORAGE,
+    Bins,
+    Block,
+    cached_blocks,
+    expect_many_passes,
+    pick,
+)
 from hyphae.learning.features import Encoder
-from hyphae.learning.trees import Tree, as_spark_model
+from hyphae.learning.trees import Routes, Tree, as_spark_model, leaves
 from hyphae.session import shared_folder
 
 _DRAWS = 1 << 16
@@ -28,6 +35,8 @@ _COPIES = np.searchsorted(_POISSON, (np.arange(_DRAWS) + 0.5) / _DRAWS).astype(n
 _LEFT_OUT = int(np.count_nonzero(_COPIES == 0))
 # Targets are multiples of this, so a billion of them add up exactly, in any order.
 _TARGET_STEP = 2.0**-21
+# A block's rows are counted from this bit up, and the steps of their targets add up below it.
+_COUNT_BIT = 43
 _TREES_PER_CHECKPOINT = 20
 
 
@@ -44,11 +53,10 @@ def fit_trees(
     is_boosted = isinstance(estimator, GBTClassifier)
     if is_boosted and n_classes != 2:
         raise ValueError(f"boosted trees tell two classes apart, not {n_classes}")
-    encoded, numbers, categories = encoder.in_columns(rows)
-    names = [*numbers, *categories]
+    encoded, names, read = encoder.for_tasks(rows)
     encoded = encoded.select(*names, "label", F.xxhash64(*key, F.lit("trees")).alias("_hash"))
     bins = Bins.of(encoded, n_rows, names, list(encoder.sizes.values()), packed=is_boosted)
-    blocks = cached_blocks(bins, encoded, n_rows)
+    blocks = cached_blocks(partial(bins.block, read), encoded, n_rows)
     if is_boosted:
         trees = _boost(blocks, bins, estimator)
     else:
@@ -112,21 +120,23 @@ def _class_counts(
     # The rows in finished leaves are counted in one more place, which is dropped.
     place_of = np.full(len(tree.left), n_open)
     place_of[tree.open] = np.arange(n_open)
-    columns = np.ascontiguousarray(np.r_[inputs, inputs[:1]].T)
-    counts, leaves = np.zeros((n_drawn, (n_open + 1) * n_classes * n_codes)), tree.router()
+    columns = np.ascontiguousarray(np.r_[inputs, inputs[:1]][place_of].T)
+    first_cells, routes = place_of * n_classes * n_codes, tree.routes()
+    counts = np.zeros((n_drawn, (n_open + 1) * n_classes * n_codes), np.int32)
     for block in blocks:
         if multiplier is None:
-            rows, copies = np.arange(len(block.labels)), np.ones(len(block.labels))
+            rows, copies = np.arange(len(block.labels)), np.ones(len(block.labels), np.int32)
         else:
             draws = _draws(block, multiplier)
             rows = np.flatnonzero(draws >= _LEFT_OUT)
-            copies = _COPIES.take(draws.take(rows)).astype(float)
-        places = place_of.take(leaves(block.codes, rows))
-        cells = (places * n_classes + block.labels.take(rows)) * n_codes
+            copies = pick(_COPIES, pick(draws, rows)).astype(np.int32)
+        nodes = leaves(routes, block.codes, rows)
+        cells = pick(first_cells, nodes)
+        cells += pick(block.labels, rows) * np.int32(n_codes)
         for of_input, starts in zip(counts, columns * len(block.labels)):
-            at = starts.take(places)
+            at = pick(starts, nodes)
             at += rows
-            np.add.at(of_input, np.add(cells, block.codes.take(at), out=at), copies)
+            np.add.at(of_input, np.add(cells, pick(block.codes, at), out=at), copies)
     counts = counts.reshape(n_drawn, -1, n_classes, n_codes)[:, :n_open]
     return counts.astype(np.min_scalar_type(-int(counts.max()) - 1))
 
@@ -138,8 +148,9 @@ def _boost(blocks: RDD, bins: Bins, estimator: GBTClassifier) -> list[Tree]:
         for no in range(estimator.getMaxIter()):
             if trees:
                 weight = estimator.getStepSize() if no > 1 else 1.0
-                blocks = blocks.mapPartitions(partial(_with_margins, trees[-1], weight))
-                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                steps = (weight * trees[-1].predictions()).astype(np.float32)
+                blocks = blocks.mapPartitions(partial(_with_margins, trees[-1].routes(), steps))
+                cached.append(blocks.persist(BLOCK_STORAGE))
                 if no % _TREES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
             trees.append(_fit_gradient(blocks, bins, estimator, no))
@@ -151,11 +162,10 @@ def _boost(blocks: RDD, bins: Bins, estimator: GBTClassifier) -> list[Tree]:
     return trees
 
 
-def _with_margins(tree: Tree, weight: float, blocks: Iterator[Block]) -> Iterator[Block]:
-    leaves, steps = tree.router(), (weight * tree.predictions()).astype(np.float32)
+def _with_margins(routes: Routes, steps: np.ndarray, blocks: Iterator[Block]) -> Iterator[Block]:
+    expect_many_passes()
     for block in blocks:
-        step = steps.take(leaves(block.codes, np.arange(len(block.labels))))
-        block.margins = step if block.margins is None else block.margins + step
+        block.margins = pick(steps, leaves(routes, block.codes)) + getattr(block, "margins", 0)
         yield block
 
 
@@ -164,13 +174,11 @@ def _fit_gradient(blocks: RDD, bins: Bins, estimator: GBTClassifier, no: int) ->
     seed, share = [estimator.getSeed() % 2**64, no], estimator.getFeatureSubsetStrategy()
     n_drawn = math.ceil(len(bins.names) * (1 if share == "all" else float(share)))
     count = partial(_target_sums, _multiplier(seed), estimator.getSubsamplingRate())
-    is_bin = np.arange(bins.most) < bins.sizes[:, None]
     tree, known = Tree(bins, 2, regression=True), {}
 
     def histograms(nodes: np.ndarray) -> np.ndarray:
-        padded = np.zeros((len(nodes), *is_bin.shape, 2))
-        padded[:, is_bin] = blocks.mapPartitions(partial(count, tree, nodes)).reduce(np.add)
-        return padded
+        sums = blocks.mapPartitions(partial(count, tree.routes(), nodes)).reduce(np.add)
+        return _by_bin(bins, sums) * [1, _TARGET_STEP]
 
     known[0] = histograms(tree.open)[0]
     while True:
@@ -187,36 +195,49 @@ def _fit_gradient(blocks: RDD, bins: Bins, estimator: GBTClassifier, no: int) ->
             known[small], known[large] = sums, known.pop(parent) - sums
 
 
-def _targets(block: Block, rows: np.ndarray) -> np.ndarray:
-    """The labels as -1 and 1 for the first tree, then the negative gradient of the log loss."""
-    signs = 2.0 * block.labels.take(rows) - 1
-    if block.margins is None:
-        return signs
-    gradients = 2 * (signs - np.tanh(block.margins.take(rows).astype(float)))
-    return np.rint(gradients / _TARGET_STEP) * _TARGET_STEP
+def _by_bin(bins: Bins, sums: np.ndarray) -> np.ndarray:
+    """Sums by column, node and code as sums by node, input and bin."""
+    n_nodes, spans = sums.shape[1], bins.sizes * bins.strides
+    by_bin = np.zeros((n_nodes, len(bins.names), bins.most, 2))
+    for no, (size, column, stride) in enumerate(zip(bins.sizes, bins.columns, bins.strides)):
+        used = sums[column, :, : spans[bins.columns == column].max()]
+        by_bin[:, no, :size] = used.reshape(n_nodes, -1, size, stride, 2).sum(axis=(1, 3))
+    return by_bin
+
+
+def _targets(block: Block, rows: np.ndarray | slice) -> np.ndarray:
+    """In steps: the labels as -1 and 1 at first, then the negative gradient of the log loss."""
+    targets = 2.0 * block.labels[rows] - 1
+    if hasattr(block, "margins"):
+        targets -= np.tanh(block.margins[rows], dtype=float)
+        targets *= 2
+    targets *= 1 / _TARGET_STEP
+    return np.rint(targets, out=targets).astype(np.int64)
 
 
 def _target_sums(
-    multiplier: np.uint32, share: float, tree: Tree, nodes: np.ndarray, blocks: Iterator[Block]
+    multiplier: np.uint32, share: float, routes: Routes, nodes: np.ndarray, blocks: Iterator[Block]
 ) -> Iterator[np.ndarray]:
-    """The drawn rows and their summed targets, by each of these nodes and each input's bins."""
-    bins, leaves, n_codes = tree.bins, tree.router(), tree.bins.n_codes
-    start_of = np.full(len(tree.left), -1)
+    """The drawn rows and their targets' summed steps, by column, each of these nodes and code."""
+    expect_many_passes()
+    n_nodes, n_codes = routes[2].shape
+    start_of = np.full(n_nodes, -1)
     start_of[nodes] = np.arange(len(nodes)) * n_codes
-    # A complex number adds up a row and its target in one step.
-    sums = np.zeros((bins.columns[-1] + 1, len(nodes) * n_codes), complex)
+    one_row, n_rows, n_steps = 1 << _COUNT_BIT, 0, 0
     for block in blocks:
-        rows = np.flatnonzero(_draws(block, multiplier) < round(share * _DRAWS))
-        starts = start_of.take(leaves(block.codes, rows))
-        counted = np.flatnonzero(starts >= 0)
-        rows, starts = rows.take(counted), starts.take(counted)
-        terms = np.ones(len(rows), complex)
-        terms.imag = _targets(block, rows)
-        for of_column, codes in zip(sums, block.codes):
-            np.add.at(of_column, starts + codes.take(rows), terms)
-    sums = sums.view(float).reshape(len(sums), len(nodes), n_codes, 2)
-    by_bin = [
-        (np.arange(size)[:, None] == of_code).astype(float) @ sums[column]
-        for size, column, of_code in zip(bins.sizes, bins.columns, bins.by_code())
-    ]
-    yield np.concatenate(by_bin, axis=1)
+        sums = np.zeros((len(block.codes), len(nodes) * n_codes), np.int64)
+        is_drawn = _draws(block, multiplier) < round(share * _DRAWS)
+        if n_nodes == 1:
+            terms = (_targets(block, slice(None)) + one_row) * is_drawn
+            for of_column, codes in zip(sums, block.codes):
+                np.add.at(of_column, codes.astype(np.intp), terms)
+        else:
+            reached = leaves(routes, block.codes)
+            rows = np.flatnonzero(is_drawn & pick(start_of >= 0, reached))
+            starts, terms = pick(start_of, pick(reached, rows)), _targets(block, rows) + one_row
+            for of_column, codes in zip(sums, block.codes):
+                np.add.at(of_column, starts + pick(codes, rows), terms)
+        counted = (sums + one_row // 2) >> _COUNT_BIT
+        n_rows, n_steps = n_rows + counted, n_steps + sums - (counted << _COUNT_BIT)
+    if np.ndim(n_rows):
+        yield np.stack([n_rows, n_steps], axis=-1).reshape(-1, len(nodes), n_codes, 2)

@@ -2,19 +2,23 @@
 
 Numbers are filled with their mean. Every value of any other column, null included, is a level;
 levels stay in a table that is joined to the rows, so there may be any number of them. A column with
-only a few has them written into the query instead.
+only a few has them written into the query instead, or sent along to tasks that work on arrays.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyphae.functions.sql_text import quoted
 from hyphae.functions.values import finite, flag_value
-from hyphae.operators.columns import numeric_columns, stack_values
+from hyphae.operators.columns import numeric_columns
 from hyphae.operators.joins import ColumnLookup
 from hyphae.operators.ordering import number_rows
 from hyphae.schema import FLAGS
@@ -26,9 +30,13 @@ from hyphae.sources.outputs import Workspace
 TREE_BINS = 32
 
 _LEVEL = ("column_name", "_level")
-_ALL_ROWS = "_all_rows"
 # Searching a list of up to this many levels costs less than a join.
 _LISTED_LEVELS = 32
+# A column's levels are sent along to tasks if their text takes no more room than this.
+_SENT_BYTES = 64 * 2**10
+
+# Turns a batch's input columns into an array of numbers or of slots each.
+Reader = Callable[[Sequence[pa.Array]], list[np.ndarray]]
 
 
 def _level(value: Column) -> Column:
@@ -54,9 +62,20 @@ def _listed_slots(slots: DataFrame) -> dict[str, Column]:
     return {name: F.expr(f"map({', '.join(own)})") for name, own in entries.items()}
 
 
+def _read_inputs(lookups: Sequence[tuple | None], columns: Sequence[pa.Array]) -> list[np.ndarray]:
+    def slots_of(column: pa.Array, values: pa.Array, slots: np.ndarray) -> np.ndarray:
+        places = pc.index_in(column, values.cast(column.type))
+        return slots.take(places.fill_null(len(values)).to_numpy())
+
+    return [
+        slots_of(column, *lookup) if lookup else column.to_numpy()
+        for column, lookup in zip(columns, lookups, strict=True)
+    ]
+
+
 @dataclass(frozen=True)
 class InputSummary:
-    """What one pass over the training rows finds: their number, means and level counts."""
+    """What the training rows hold: their number, means and level counts."""
 
     n_rows: int
     means: Mapping[str, float]
@@ -68,22 +87,22 @@ class InputSummary:
         """Summarise these inputs of rows with a `label`; it is an error if there are no rows."""
         numeric = numeric_columns(rows, inputs)
         text = [name for name in inputs if name not in numeric]
-        numbers = {f"_number{no}": _number(n, F.col(quoted(n))) for no, n in enumerate(numeric)}
-        levels = {_ALL_ROWS: F.lit(""), **{name: _level(F.col(quoted(name))) for name in text}}
-        cells = stack_values(rows.withColumns(numbers), ["label", *numbers], levels)
-        counts = materialize(
-            cells.groupBy("column_name", F.col("value").alias("_level")).agg(
-                F.count("*").alias("n_rows"),
-                F.sum("label").alias("label_sum"),
-                *(F.zeroifnull(F.avg(name)).alias(name) for name in numbers),
-            )
-        )
-        overall = counts.where(F.col("column_name") == _ALL_ROWS).first()
-        if overall is None:
+        averages = (F.zeroifnull(F.avg(_number(name, F.col(quoted(name))))) for name in numeric)
+        n_rows, *averages = rows.agg(F.count("*"), *averages).first()
+        if not n_rows:
             raise ValueError("there are no rows to train on")
         # In seven digits the order that rows were added in does not show.
-        means = {name: float(f"{overall[slot]:.7g}") for name, slot in zip(numeric, numbers)}
-        return cls(overall.n_rows, means, text, counts.where(F.col("column_name") != _ALL_ROWS))
+        means = {name: float(f"{mean:.7g}") for name, mean in zip(numeric, averages)}
+
+        # Cells are counted by their column's number and bare value; only the counts get names.
+        values = F.array(*(F.col(quoted(name)).cast("string") for name in text))
+        cells = rows.select("label", F.posexplode(values).alias("_no", "_value"))
+        counts = cells.groupBy("_no", "_value").agg(
+            F.count("*").alias("n_rows"), F.sum("label").alias("label_sum")
+        )
+        name = F.get(F.lit(text).cast("array<string>"), "_no").alias("column_name")
+        levels = counts.select(name, _level(F.col("_value")).alias("_level"), "n_rows", "label_sum")
+        return cls(n_rows, means, text, materialize(levels) if text else levels.limit(0))
 
 
 class Encoder:
@@ -147,8 +166,13 @@ class Encoder:
         dummies = (name + level for name in self.sizes for _, of, level in levels if of == name)
         return [*self.means, *dummies]
 
-    def in_columns(self, rows: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-        """The rows with a column for each filled number and each level's slot, and their names."""
+    def in_columns(
+        self, rows: DataFrame, as_bytes: Collection[str] = ()
+    ) -> tuple[DataFrame, list[str], list[str]]:
+        """The rows with a column for each filled number and each level's slot, and their names.
+
+        The inputs named in `as_bytes` keep their values in place of slots.
+        """
         present = set(rows.columns)
 
         def source(name: str) -> Column:
@@ -162,6 +186,10 @@ class Encoder:
         ]
         probes = {name: _level(source(name)) for name in self.sizes}
         for slot, (name, size) in zip(categories, self.sizes.items()):
+            if name in as_bytes:
+                del probes[name]
+                inputs.append(source(name).cast("string").cast("binary").alias(slot))
+                continue
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
             if name in self._listed:
                 found = F.try_element_at(self._listed[name], probes.pop(name))
@@ -173,6 +201,31 @@ class Encoder:
         joined = self._slots.join(rows, probes, "_level", "_slot") if probes else rows
         return joined.select("*", *inputs), numbers, categories
 
+    def for_tasks(self, rows: DataFrame) -> tuple[DataFrame, list[str], Reader]:
+        """The rows with a column for each input, their names, and how a task reads those columns.
+
+        Tasks look levels up a batch at a time; only a column with very many is still joined.
+        """
+        encoded, numbers, categories = self.in_columns(rows, self._lookups)
+        lookups = [self._lookups.get(name) for name in (*self.means, *self.sizes)]
+        return encoded, [*numbers, *categories], partial(_read_inputs, lookups)
+
+    @cached_property
+    def _lookups(self) -> dict[str, tuple[pa.Array, np.ndarray]]:
+        """For each column with few enough levels, its values and their slots, then the unseen's."""
+        if not self.sizes:
+            return {}
+        facts = self._slots.facts
+        measured = facts.groupBy("column_name").agg(F.sum(F.octet_length("_level"))).collect()
+        sent = {name: {} for name, n_bytes in measured if n_bytes <= _SENT_BYTES}
+        levels = facts.select("column_name", F.col("_level").cast("binary"), "_slot")
+        for name, level, slot in levels.where(F.col("column_name").isin(*sent)).collect():
+            sent[name][bytes(level[1:]) if level.startswith(b"=") else None] = slot
+        return {
+            name: (pa.array([*own], pa.binary()), np.array([*own.values(), self.sizes[name] - 1]))
+            for name, own in sent.items()
+        }
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `features` to every row; an input that the rows lack is missing."""
         encoded, numbers, categories = self.in_columns(rows)

@@ -2,19 +2,38 @@
 
 import copy
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Transformer, classification
 from pyspark.sql import SparkSession
 
-from hyphae.learning.binning import Bins
+from hyphae.learning.binning import Bins, pick
 from hyphae.session import new_folder
 
 # A smaller gain is a rounding error.
 _LEAST_GAIN = 1e-14
 
+# All that a task needs of a tree: its depth, each node's column, and its child for each code there.
+Routes = tuple[int, np.ndarray, np.ndarray]
+
+
+def leaves(routes: Routes, codes: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """The leaves that the rows of a block's codes reach, or only those with these numbers."""
+    depth, columns, children = routes
+    at_root = codes[columns[0]] if rows is None else pick(codes[columns[0]], rows)
+    rows = np.arange(codes.shape[1]) if rows is None else rows
+    starts = columns * codes.shape[1]
+    nodes = pick(children[0].astype(np.intp), at_root)
+    for _ in range(1, depth):
+        places = pick(starts, nodes)
+        places += rows
+        nodes *= children.shape[1]
+        nodes += pick(codes, places)
+        nodes[:] = pick(children, nodes)
+    return nodes
+
 
 class Tree:
     """Nodes in level order; a right child follows the `left` one, and a leaf is its own `left`.
@@ -54,24 +73,11 @@ class Tree:
         shuffled = draws.random((len(self.open), len(self.bins.names))).argsort(axis=1)
         return np.sort(shuffled[:, :n_drawn], axis=1)
 
-    def router(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A function from a block's codes and row numbers to the leaves that those rows reach."""
-        n_codes, columns = self.bins.n_codes, self.bins.columns[self.feature]
+    def routes(self) -> Routes:
+        """The way from a block's codes to the leaves so far."""
         turns = np.take_along_axis(self.goes_right, self.bins.by_code()[self.feature], axis=1)
-        children = (self.left[:, None] + turns).ravel()
-
-        def leaves(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            starts = columns * codes.shape[1]
-            nodes = children.take(codes[columns[0]].take(rows))
-            for _ in range(1, self.depth):
-                places = starts.take(nodes)
-                places += rows
-                nodes *= n_codes
-                nodes += codes.take(places)
-                nodes = children.take(nodes)
-            return nodes
-
-        return leaves
+        lefts = self.left.astype(np.min_scalar_type(len(self.left)))
+        return self.depth, self.bins.columns[self.feature], lefts[:, None] + turns
 
     def split(self, histograms: np.ndarray, inputs: np.ndarray, min_leaf_rows: int) -> None:
         """Split each open node where that gains most, given its sums by candidate input and bin."""

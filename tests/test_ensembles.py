@@ -18,6 +18,7 @@ from hyphae.learning.models import (
     RandomForest,
     TrainingSet,
 )
+from hyphae.learning.trees import Tree
 from hyphae.session import scoped_settings
 
 INPUTS = ["size", "width", "ring", "colour"]
@@ -118,3 +119,21 @@ def test_missing_inputs_and_a_single_class_give_plain_leaves(spark, monkeypatch,
     model = fit_binned(spark, TrainingSet(rows, ["size"]), recipe)
     assert model.classifier.totalNumNodes == 2
     assert {row.pred for row in model.score(rows).collect()} == {1}
+
+
+def test_a_boosting_pass_adds_up_the_largest_gradients_exactly():
+    n_rows = 2 * binning._BLOCK_ROWS
+    bins = binning.Bins(["ring"], [], 2, *np.array([[2], [0], [1]]))
+    blocks = [
+        binning.Block(
+            codes=np.full((1, n_rows), label, np.uint8),
+            labels=np.full(n_rows, label, np.uint8),
+            hashes=np.arange(n_rows, dtype=np.uint32),
+            margins=np.full(n_rows, margin, np.float32),
+        )
+        for label, margin in [(0, 50), (1, -50)] * 10
+    ]
+    root = Tree(bins, 2, regression=True)
+    (sums,) = ensembles._target_sums(np.uint32(1), 1.0, root.routes(), root.open, blocks)
+    n_steps = 10 * n_rows * round(4 / ensembles._TARGET_STEP)
+    assert sums.tolist() == [[[[10 * n_rows, -n_steps], [10 * n_rows, n_steps]]]]

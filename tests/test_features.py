@@ -1,5 +1,8 @@
 """Encoding the inputs of a model."""
 
+import pytest
+
+from hyphae.learning import features
 from hyphae.learning.features import Encoder, InputSummary
 
 
@@ -11,3 +14,18 @@ def test_few_levels_are_encoded_without_a_join(spark):
     encoded, _, slots = encoder.in_columns(rows)
     assert dict(encoded.select("id", *slots).collect()) == {no: no for no in range(6)}
     assert "Join" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sent_bytes, is_joined", [(2**16, False), (10, True)])
+def test_tasks_find_the_slots_that_a_join_finds(spark, monkeypatch, sent_bytes, is_joined):
+    monkeypatch.setattr(features, "_SENT_BYTES", sent_bytes)
+    # The levels, one of them not valid UTF-8, are made up for the test.
+    odd = "array(NULL, '', ' missing', '=', string(X'FF'))[int(id)]"
+    habitat = f"IF(id < 5, {odd}, string(id)) AS habitat"
+    rows = spark.range(60).selectExpr("id", habitat, "int(id % 2) AS label")
+    encoder = Encoder.with_dummies(InputSummary.of(rows.where("id < 58"), ["habitat"]))
+    joined, _, slots = encoder.in_columns(rows)
+    encoded, names, read = encoder.for_tasks(rows)
+    ids, *inputs = encoded.select("id", *names).toArrow().columns
+    assert dict(zip(ids.to_pylist(), *read(inputs))) == dict(joined.select("id", *slots).collect())
+    assert ("Join" in encoded._jdf.queryExecution().executedPlan().toString()) == is_joined
