@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import RDD, Broadcast
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from hyphae.learning.binning import (
     pick,
 )
 from hyphae.learning.features import Encoder
-from hyphae.learning.trees import Routes, Tree, as_spark_model, leaves
+from hyphae.learning.trees import Routes, Tree, leaves
 from hyphae.session import shared_folder
 
 _DRAWS = 1 << 16
@@ -47,7 +47,7 @@ def fit_trees(
     key: Sequence[str],
     n_rows: int,
     n_classes: int,
-) -> Transformer:
+) -> list[Tree]:
     """Fit the tree, forest or boosted trees that `estimator` describes on rows with a `label`."""
     shared_folder(rows.sparkSession)
     is_boosted = isinstance(estimator, GBTClassifier)
@@ -58,10 +58,8 @@ def fit_trees(
     bins = Bins.of(encoded, n_rows, names, list(encoder.sizes.values()), packed=is_boosted)
     blocks = cached_blocks(partial(bins.block, read), encoded, n_rows)
     if is_boosted:
-        trees = _boost(blocks, bins, estimator)
-    else:
-        trees = _grow_forest(blocks, bins, estimator, n_classes)
-    return as_spark_model(rows.sparkSession, estimator, trees)
+        return _boost(blocks, bins, estimator)
+    return _grow_forest(blocks, bins, estimator, n_classes)
 
 
 def _multiplier(seed: Sequence[int]) -> np.uint32:

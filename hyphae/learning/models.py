@@ -2,10 +2,12 @@
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache, partial
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from hyphae.functions.draws import SEED
 from hyphae.functions.sql_text import quoted
 from hyphae.learning.ensembles import fit_trees
 from hyphae.learning.features import TREE_BINS, Encoder, InputSummary
+from hyphae.learning.scorers import Scorer, TreeScorer, chances_column
+from hyphae.learning.trees import Tree, as_spark_model
 from hyphae.session import fit_detached, materialize, number_setting
 from hyphae.sources.outputs import Workspace
 
@@ -133,15 +137,28 @@ class LogisticRegression(Recipe):
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted classifier together with the encoding of its inputs."""
+    """A fitted classifier together with the encoding of its inputs.
+
+    A model that was fitted on blocks has a `scorer`, and needs Spark ML's form only to be saved.
+    """
 
     encoder: Encoder
-    classifier: Transformer
+    as_classifier: Callable[[], Transformer]
     feature_names: Sequence[str]
     params: dict
+    scorer: Scorer | None = None
+
+    @property
+    def classifier(self) -> Transformer:
+        """The model as one of Spark ML."""
+        return self.as_classifier()
 
     def chances(self, rows: DataFrame) -> DataFrame:
         """Add `chances`, the array of each class's probability."""
+        if self.scorer:
+            encoded, inputs, read = self.encoder.for_tasks(rows)
+            chances = chances_column(self.scorer, read, inputs).alias("chances")
+            return encoded.select(*map(quoted, rows.columns), chances)
         chances = vector_to_array("probability").alias("chances")
         scored = self.classifier.transform(self.encoder.transform(rows))
         return scored.select(*map(quoted, rows.columns), chances)
@@ -171,7 +188,7 @@ class Model:
         described = folder.load_document("model")
         (classifier,) = PipelineModel.load(folder.path("classifier")).stages
         names, params = described["feature_names"], described["params"]
-        return cls(Encoder.load(folder), classifier, names, params)
+        return cls(Encoder.load(folder), lambda: classifier, names, params)
 
 
 class TrainingSet:
@@ -196,13 +213,10 @@ class TrainingSet:
     def fit(self, recipe: Recipe) -> Model:
         """Fit one model; several may be fitted at the same time."""
         encoder = self._encoder(recipe.needs_dummies)
-        estimator = recipe.estimator(self.n_rows, max([TREE_BINS, *encoder.sizes.values()]))
         if self._is_binned(recipe):
-            sizes = self.n_rows, self._n_classes
-            classifier = fit_trees(estimator, self._rows, encoder, self._key, *sizes)
-        else:
-            classifier = fit_detached(estimator, self._vectors(recipe.needs_dummies))
-        return Model(encoder, classifier, encoder.feature_names(), recipe.params())
+            return self._of_trees(recipe, self._grow(recipe))
+        classifier = fit_detached(self._estimator(recipe), self._vectors(recipe.needs_dummies))
+        return Model(encoder, lambda: classifier, encoder.feature_names(), recipe.params())
 
     def log_loss(self, regression: Model) -> float:
         """The summed log loss, on these rows, of a logistic regression fitted on them."""
@@ -211,6 +225,22 @@ class TrainingSet:
         scored = regression.classifier.transform(self._vectors(one_hot=True))
         return scored.agg(F.sum(softplus - F.col("label") * margin)).first()[0]
 
+    def _estimator(self, recipe: Recipe) -> Estimator:
+        sizes = self._encoder(recipe.needs_dummies).sizes
+        return recipe.estimator(self.n_rows, max([TREE_BINS, *sizes.values()]))
+
+    def _grow(self, recipe: Recipe) -> list[Tree]:
+        estimator, encoder = self._estimator(recipe), self._encoder(one_hot=False)
+        return fit_trees(estimator, self._rows, encoder, self._key, self.n_rows, self._n_classes)
+
+    def _of_trees(self, recipe: Recipe, trees: Sequence[Tree]) -> Model:
+        encoder, weights = self._encoder(one_hot=False), None
+        if isinstance(recipe, BoostedTrees):
+            weights = [1.0] + [recipe.learning_rate] * (len(trees) - 1)
+        scorer = TreeScorer(pa.concat_tables(t.nodes(no) for no, t in enumerate(trees)), weights)
+        convert = partial(as_spark_model, self._rows.sparkSession, self._estimator(recipe), trees)
+        return Model(encoder, cache(convert), encoder.feature_names(), recipe.params(), scorer)
+
     def _is_binned(self, recipe: Recipe) -> bool:
         limit = number_setting(self._rows.sparkSession, BINNED_ABOVE_SETTING, DEFAULT_BINNED_ABOVE)
         return self.n_rows > limit and getattr(recipe, "max_depth", 0) > 0

@@ -149,13 +149,6 @@ class Tree:
             is_kept[left[merged]] = is_kept[right[merged]] = False
             is_leaf |= merged
 
-        def left_side(node: int) -> list[float]:
-            feature = self.feature[node]
-            (bins,) = np.nonzero(~self.goes_right[node, : self.bins.sizes[feature]])
-            if feature < len(self.bins.thresholds):
-                return [self.bins.thresholds[feature][bins[-1]]]
-            return bins.astype(float).tolist()
-
         ids, n_rows = np.cumsum(is_kept) - 1, self.n_rows(self.sums)
         impurity, sums = 1 - self._purity(self.sums) / np.maximum(n_rows, 1), self.sums
         if self.regression:
@@ -163,7 +156,6 @@ class Tree:
             impurity = np.full(len(left), np.nan)
             sums = np.c_[sums, impurity]
         is_category = ~is_leaf & (self.feature >= len(self.bins.thresholds))
-        sides = [[] if leaf else left_side(node) for node, leaf in enumerate(is_leaf)]
         fields = {
             "treeID": np.full(len(left), tree_no, np.int32),
             "id": ids.astype(np.int32),
@@ -175,11 +167,23 @@ class Tree:
             "leftChild": np.where(is_leaf, -1, ids[left]).astype(np.int32),
             "rightChild": np.where(is_leaf, -1, ids[right]).astype(np.int32),
             "featureIndex": np.where(is_leaf, -1, self.feature).astype(np.int32),
-            "leftCategoriesOrThreshold": pa.array(sides, pa.list_(pa.float64())),
+            "leftCategoriesOrThreshold": self._left_sides(is_leaf, is_category),
             "numCategories": np.int32(np.where(is_category, self.bins.sizes[self.feature], -1)),
         }
         return pa.table(fields).filter(is_kept)
 
+    def _left_sides(self, is_leaf: np.ndarray, is_category: np.ndarray) -> pa.Array:
+        """For each node the levels that go left, or the threshold up to which numbers do."""
+        bins = np.arange(self.bins.most)
+        values = np.tile(bins.astype(float), (len(self.bins.names), 1))
+        for of_input, thresholds in zip(values, self.bins.thresholds):
+            of_input[: len(thresholds)] = thresholds
+        listed = ~self.goes_right & ~is_leaf[:, None] & (bins < self.bins.sizes[self.feature, None])
+        listed[:, :-1] &= is_category[:, None] | ~listed[:, 1:]
+        node, place = np.nonzero(listed)
+        starts = np.r_[0, listed.sum(axis=1).cumsum()].astype(np.int32)
+        return pa.ListArray.from_arrays(starts, values[self.feature[node], place])
+
 
 def as_spark_model(spark: SparkSession, estimator: Estimator, trees: Sequence[Tree]) -> Transformer:
     """The trees as the kind of model that `estimator` fits.

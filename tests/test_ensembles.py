@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -137,3 +138,28 @@ def test_a_boosting_pass_adds_up_the_largest_gradients_exactly():
     (sums,) = ensembles._target_sums(np.uint32(1), 1.0, root.routes(), root.open, blocks)
     n_steps = 10 * n_rows * round(4 / ensembles._TARGET_STEP)
     assert sums.tolist() == [[[[10 * n_rows, -n_steps], [10 * n_rows, n_steps]]]]
+
+
+def with_odd_inputs(rows):
+    """Gaps, an unseen level, and numbers that lie exactly on thresholds."""
+    return rows.selectExpr(
+        "id",
+        "CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE size END AS size",
+        "width + id % 2 / 2 AS width",
+        "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN 'unseen' ELSE ring END AS ring",
+        "colour",
+    )
+
+
+def is_scored_in_batches(model, rows):
+    return "ArrowEvalPython" in model.chances(rows)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("recipe, n_classes", [(RandomForest(4, 4), 4), (BoostedTrees(2, 3), 2)])
+def test_batches_get_the_chances_that_spark_ml_gives(spark, recipe, n_classes):
+    rows = specimens(spark, n_classes=n_classes)
+    model = fit_binned(spark, TrainingSet(rows, INPUTS, n_classes=n_classes), recipe)
+    odd = with_odd_inputs(rows)
+    assert is_scored_in_batches(model, odd)
+    expected = chances(replace(model, scorer=None), odd)
+    assert chances(model, odd) == pytest.approx(expected, abs=1e-12)
