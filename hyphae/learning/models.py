@@ -2,8 +2,8 @@
 
 import math
 import threading
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import cache, partial
 from typing import ClassVar
 
@@ -218,6 +218,23 @@ class TrainingSet:
         classifier = fit_detached(self._estimator(recipe), self._vectors(recipe.needs_dummies))
         return Model(encoder, lambda: classifier, encoder.feature_names(), recipe.params())
 
+    def fit_forests(self, sizes: Collection[int], depths: Collection[int]) -> Iterator[Model]:
+        """The forest that `fit` gives for each of these numbers of trees at each of these depths.
+
+        On binned blocks a tree's draws follow from its number and level alone. A smaller forest is
+        therefore the top of the first trees of the largest one, and is not grown a second time.
+        """
+        grown = None
+        for forest in (RandomForest(size, depth) for size in sizes for depth in depths):
+            # A lone tree chooses among all inputs, so it is no part of a larger forest.
+            if forest.n_estimators <= 1 or not self._is_binned(forest):
+                yield self.fit(forest)
+                continue
+            largest = replace(forest, n_estimators=max(sizes), max_depth=max(depths))
+            grown = grown or self._grow(largest)
+            trees = [tree.down_to(forest.max_depth) for tree in grown[: forest.n_estimators]]
+            yield self._of_trees(forest, trees)
+
     def log_loss(self, regression: Model) -> float:
         """The summed log loss, on these rows, of a logistic regression fitted on them."""
         margin = vector_to_array("rawPrediction")[1]

@@ -57,6 +57,20 @@ class Tree:
         vars(self).update(copy.deepcopy(state))
         return self
 
+    def down_to(self, depth: int) -> "Tree":
+        """The tree as it was when it had grown that deep."""
+        first, end = 0, 1
+        for _ in range(depth):
+            n_split = np.count_nonzero(self.left[first:end] != np.arange(first, end))
+            first, end = end, end + 2 * n_split
+        top = copy.copy(self)
+        for name in ("feature", "left", "goes_right", "gain", "sums"):
+            setattr(top, name, getattr(self, name)[:end].copy())
+        top.depth, top.open = min(depth, self.depth), np.arange(first, end)
+        top.left[first:] = top.open
+        top.feature[first:] = top.goes_right[first:] = top.gain[first:] = 0
+        return top
+
     def n_rows(self, sums: np.ndarray) -> np.ndarray:
         """How many rows these sums were made from."""
         return sums[..., 0] if self.regression else np.einsum("...s->...", sums)

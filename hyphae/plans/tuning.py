@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import chain, product
+from itertools import chain
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +74,9 @@ def _try_on_fold(
     """How every setting does on one fold when it is fitted on the others."""
     train = TrainingSet(rows.where(F.col("split") != fold_no), DENSE_FEATURES)
     trials = []
-    for size, depth in product(set(sizes), set(depths)):
-        scored = train.fit(RandomForest(size, depth)).score(side(rows, fold_no))
+    for model in train.fit_forests(set(sizes), set(depths)):
+        size, depth = model.params["n_estimators"], model.params["max_depth"]
+        scored = model.score(side(rows, fold_no))
         trials.append({"n_trees": size, "max_depth": depth, "fold_no": fold_no, **tally(scored)})
     return trials
 

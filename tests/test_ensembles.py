@@ -163,3 +163,16 @@ def test_batches_get_the_chances_that_spark_ml_gives(spark, recipe, n_classes):
     assert is_scored_in_batches(model, odd)
     expected = chances(replace(model, scorer=None), odd)
     assert chances(model, odd) == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_grid_of_forests_is_grown_once_and_equals_separate_fits(spark, monkeypatch):
+    rows, grow, grown = specimens(spark), ensembles._grow_forest, []
+    monkeypatch.setattr(ensembles, "_grow_forest", lambda *args: grown.append(1) or grow(*args))
+    train = TrainingSet(rows, INPUTS)
+    with scoped_settings(spark, {BINNED_ABOVE_SETTING: "0"}):
+        models = list(train.fit_forests([2, 3], [2, 4]))
+    assert len(grown) == 1
+    for model, setting in zip(models, [(2, 2), (2, 4), (3, 2), (3, 4)], strict=True):
+        alone = fit_binned(spark, train, RandomForest(*setting))
+        assert model.params == alone.params
+        assert (chances(model, rows) == chances(alone, rows)).all()
