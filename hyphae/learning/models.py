@@ -17,6 +17,7 @@ from hyphae.functions.draws import SEED
 from hyphae.functions.sql_text import quoted
 from hyphae.learning.ensembles import fit_trees
 from hyphae.learning.features import TREE_BINS, Encoder, InputSummary
+from hyphae.learning.regression import MOST_WEIGHTS, as_spark_regression, fit_linear
 from hyphae.learning.scorers import Scorer, TreeScorer, chances_column
 from hyphae.learning.trees import Tree, as_spark_model
 from hyphae.session import fit_detached, materialize, number_setting
@@ -31,8 +32,8 @@ DEFAULT_ROWS_PER_TASK = 250_000
 _FEWEST_TASKS = 8
 _TINY_TASK_ROWS = 5000
 
-# Above this many rows trees are fitted on binned blocks, whose passes cost more to start than those
-# of Spark ML but far less per row.
+# Above this many rows trees, and regressions on categories, are fitted on blocks, whose passes cost
+# more to start than those of Spark ML but far less per row.
 BINNED_ABOVE_SETTING = "spark.hyphae.binnedTrainingAbove"
 DEFAULT_BINNED_ABOVE = 250_000
 
@@ -215,8 +216,13 @@ class TrainingSet:
         encoder = self._encoder(recipe.needs_dummies)
         if self._is_binned(recipe):
             return self._of_trees(recipe, self._grow(recipe))
-        classifier = fit_detached(self._estimator(recipe), self._vectors(recipe.needs_dummies))
-        return Model(encoder, lambda: classifier, encoder.feature_names(), recipe.params())
+        estimator, names = self._estimator(recipe), encoder.feature_names()
+        if self._suits_newton(recipe):
+            if linear := fit_linear(estimator, self._rows, encoder, self.n_rows):
+                convert = partial(as_spark_regression, self._rows.sparkSession, estimator, linear)
+                return Model(encoder, cache(convert), names, recipe.params(), linear)
+        classifier = fit_detached(estimator, self._vectors(recipe.needs_dummies))
+        return Model(encoder, lambda: classifier, names, recipe.params())
 
     def fit_forests(self, sizes: Collection[int], depths: Collection[int]) -> Iterator[Model]:
         """The forest that `fit` gives for each of these numbers of trees at each of these depths.
@@ -258,9 +264,20 @@ class TrainingSet:
         convert = partial(as_spark_model, self._rows.sparkSession, self._estimator(recipe), trees)
         return Model(encoder, cache(convert), encoder.feature_names(), recipe.params(), scorer)
 
-    def _is_binned(self, recipe: Recipe) -> bool:
+    def _is_large(self) -> bool:
         limit = number_setting(self._rows.sparkSession, BINNED_ABOVE_SETTING, DEFAULT_BINNED_ABOVE)
-        return self.n_rows > limit and getattr(recipe, "max_depth", 0) > 0
+        return self.n_rows > limit
+
+    def _is_binned(self, recipe: Recipe) -> bool:
+        return self._is_large() and getattr(recipe, "max_depth", 0) > 0
+
+    def _suits_newton(self, recipe: Recipe) -> bool:
+        """Without a penalty the dummies have no single best weights."""
+        if not (isinstance(recipe, LogisticRegression) and recipe.penalty > 0 and self._is_large()):
+            return False
+        encoder = self._encoder(one_hot=True)
+        n_slots = sum(encoder.sizes.values())
+        return self._n_classes == 2 and 0 < n_slots < MOST_WEIGHTS - len(encoder.means)
 
     def _encoder(self, one_hot: bool) -> Encoder:
         with self._encoding[one_hot]:
