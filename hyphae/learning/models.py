@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import cache, partial
 from typing import ClassVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,7 @@ from hyphae.functions.draws import SEED
 from hyphae.functions.sql_text import quoted
 from hyphae.learning.ensembles import fit_trees
 from hyphae.learning.features import TREE_BINS, Encoder, InputSummary
-from hyphae.learning.regression import MOST_WEIGHTS, as_spark_regression, fit_linear
+from hyphae.learning.regression import MOST_WEIGHTS, Linear, as_spark_regression, fit_linear
 from hyphae.learning.scorers import Scorer, TreeScorer, chances_column
 from hyphae.learning.trees import Tree, as_spark_model
 from hyphae.session import fit_detached, materialize, number_setting
@@ -181,6 +182,8 @@ class Model:
         PipelineModel([self.classifier]).write().overwrite().save(folder.path("classifier"))
         self.encoder.save(folder)
         described = {"feature_names": list(self.feature_names), "params": self.params}
+        if self.scorer:
+            described["scored_in_batches"] = True
         folder.save_document("model", described | metadata)
 
     @classmethod
@@ -189,7 +192,24 @@ class Model:
         described = folder.load_document("model")
         (classifier,) = PipelineModel.load(folder.path("classifier")).stages
         names, params = described["feature_names"], described["params"]
-        return cls(Encoder.load(folder), lambda: classifier, names, params)
+        encoder, scorer = Encoder.load(folder), None
+        if described.get("scored_in_batches"):
+            scorer = _saved_scorer(folder, classifier, encoder)
+        return cls(encoder, lambda: classifier, names, params, scorer)
+
+
+def _saved_scorer(folder: Workspace, classifier: Transformer, encoder: Encoder) -> Scorer:
+    if isinstance(classifier, classification.LogisticRegressionModel):
+        sizes = list(encoder.sizes.values())
+        unseen = len(encoder.means) + np.cumsum([size - 1 for size in sizes])
+        weights = np.insert(classifier.coefficients.toArray(), unseen, 0)
+        return Linear(np.r_[classifier.intercept, weights], sizes)
+    nodes = folder.spark.read.parquet(f"{folder.path('classifier')}/stages/0_{classifier.uid}/data")
+    is_ensemble = "nodeData" in nodes.columns
+    nodes = nodes.selectExpr(*(["treeID", "nodeData.*"] if is_ensemble else ["0 AS treeID", "*"]))
+    is_boosted = isinstance(classifier, classification.GBTClassificationModel)
+    weights = list(classifier.treeWeights) if is_boosted else None
+    return TreeScorer(nodes.select("*", "split.*").drop("split").toArrow(), weights)
 
 
 class TrainingSet:

@@ -15,6 +15,7 @@ from hyphae.learning.models import (
     BINNED_ABOVE_SETTING,
     BoostedTrees,
     DecisionTree,
+    LogisticRegression,
     Model,
     RandomForest,
     TrainingSet,
@@ -176,3 +177,14 @@ def test_a_grid_of_forests_is_grown_once_and_equals_separate_fits(spark, monkeyp
         alone = fit_binned(spark, train, RandomForest(*setting))
         assert model.params == alone.params
         assert (chances(model, rows) == chances(alone, rows)).all()
+
+
+def test_loaded_models_of_every_kind_still_score_in_batches(spark, out):
+    rows = specimens(spark)
+    train, odd = TrainingSet(rows, INPUTS), with_odd_inputs(rows)
+    for recipe in (LogisticRegression(), DecisionTree(3), RandomForest(2, 3), BoostedTrees(2, 2)):
+        model = fit_binned(spark, train, recipe)
+        model.save(out)
+        loaded = Model.load(out)
+        assert is_scored_in_batches(loaded, odd)
+        assert (chances(loaded, odd) == chances(model, odd)).all()
