@@ -1,6 +1,7 @@
 """The training jobs fit all their trees on binned blocks once the rows count as many."""
 
 import pytest
+from pyspark.ml import classification
 
 from hyphae.learning.models import (
     BINNED_ABOVE_SETTING,
@@ -25,6 +26,13 @@ def binned(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def scored_in_batches(monkeypatch):
+    for kind in ("GBT", "RandomForest", "DecisionTree"):
+        model = getattr(classification, f"{kind}ClassificationModel")
+        monkeypatch.setattr(model, "transform", lambda *_: pytest.fail("slow"))
+
+
 def test_a_challenger_learns_from_stored_and_served_rows(spark, odd_dir):
     once = retraining.RetrainingPolicy(accuracy_drop=-1.0, min_judged=1, pause_days=100_000)
     days = retraining.retrain_on_drift(spark, odd_dir, None, once, FOREST)
@@ -32,6 +40,7 @@ def test_a_challenger_learns_from_stored_and_served_rows(spark, odd_dir):
     assert attempt.model_version and attempt.n_train >= 240
 
 
+@pytest.mark.usefixtures("scored_in_batches")
 def test_the_forest_and_the_regression_share_their_rows(spark, odd_dir):
     rows = training.train_best_of_two(spark, odd_dir, None, FOREST, REGRESSION).collect()
     assert [(row.n_train, row.n_test) for row in rows] == [(192, 48)] * 2
