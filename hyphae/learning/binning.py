@@ -22,7 +22,8 @@ _THRESHOLD_ROWS = 10_000
 # A block's working arrays fit the processor's cache, and a task's blocks a worker's memory.
 _BLOCK_ROWS = 20_000
 _TASK_ROWS = 5_000_000
-_BYTE_VALUES = 256
+# Inputs share a column up to this many combinations, whose sums still fit that cache.
+_PACKED_CODES = 2048
 _MANY_OBJECTS = 20_000
 
 # Blocks are bytes already; kept like this, they are not unpacked again for every pass.
@@ -63,7 +64,7 @@ class Bins:
     ) -> "Bins":
         """The bins for rows with a `_hash`; the last inputs are categories of so many `levels`.
 
-        If `packed`, neighbouring inputs share a byte where they fit, and are counted together.
+        If `packed`, inputs share a column where they fit, and are counted together.
         """
         most = max([TREE_BINS, *levels])
         thresholds = []
@@ -72,12 +73,14 @@ class Bins:
             drawn = drawn.select(*numbers).toArrow()
             thresholds = [_thresholds(values.to_numpy(), most) for values in drawn.columns]
         sizes = [*(len(cuts) + 1 for cuts in thresholds), *levels]
-        places, column, stride = [], -1, math.inf
+        places, spans = [], []
         for size in sizes:
-            if not packed or stride * size > _BYTE_VALUES:
-                column, stride = column + 1, 1
-            places.append((size, column, stride))
-            stride *= size
+            roomy = (no for no, span in enumerate(spans) if packed and span * size <= _PACKED_CODES)
+            column = next(roomy, len(spans))
+            if column == len(spans):
+                spans.append(1)
+            places.append((size, column, spans[column]))
+            spans[column] *= size
         return cls(names, thresholds, most, *np.array(places).T)
 
     @property
@@ -91,11 +94,12 @@ class Bins:
 
     def block(self, read: Reader, batch: pa.RecordBatch) -> Block:
         """A batch of rows with a `label` and a `_hash` in these bins."""
-        codes = np.zeros((self.columns[-1] + 1, batch.num_rows), np.uint8)
+        shape = self.columns.max() + 1, batch.num_rows
+        codes = np.zeros(shape, np.min_scalar_type(self.n_codes - 1))
         for no, values in enumerate(read(batch.select(self.names).columns)):
             if no < len(self.thresholds):
                 values = np.searchsorted(self.thresholds[no], values)
-            codes[self.columns[no]] += (values * self.strides[no]).astype(np.uint8)
+            codes[self.columns[no]] += (values * self.strides[no]).astype(codes.dtype)
         labels = batch["label"].to_numpy()
         labels = labels.astype(np.min_scalar_type(int(labels.max(initial=0))))
         return Block(codes=codes, labels=labels, hashes=batch["_hash"].to_numpy().astype(np.uint32))

@@ -25,7 +25,7 @@ from hyphae.learning.binning import (
     pick,
 )
 from hyphae.learning.features import Encoder
-from hyphae.learning.trees import Routes, Tree, leaves
+from hyphae.learning.trees import Routes, Tree, finder, leaves
 from hyphae.session import shared_folder
 
 _DRAWS = 1 << 16
@@ -35,8 +35,10 @@ _COPIES = np.searchsorted(_POISSON, (np.arange(_DRAWS) + 0.5) / _DRAWS).astype(n
 _LEFT_OUT = int(np.count_nonzero(_COPIES == 0))
 # Targets are multiples of this, so a billion of them add up exactly, in any order.
 _TARGET_STEP = 2.0**-21
-# A block's rows are counted from this bit up, and the steps of their targets add up below it.
+# Rows are counted from this bit up, and the steps of their targets add up below it. A target is at
+# most 4 in size, so there is room for the steps of fewer than `_ROWS_PER_SUM` rows.
 _COUNT_BIT = 43
+_ROWS_PER_SUM = round(2 ** (_COUNT_BIT - 1) * _TARGET_STEP / 4)
 _TREES_PER_CHECKPOINT = 20
 
 
@@ -147,7 +149,7 @@ def _boost(blocks: RDD, bins: Bins, estimator: GBTClassifier) -> list[Tree]:
             if trees:
                 weight = estimator.getStepSize() if no > 1 else 1.0
                 steps = (weight * trees[-1].predictions()).astype(np.float32)
-                blocks = blocks.mapPartitions(partial(_with_margins, trees[-1].routes(), steps))
+                blocks = blocks.mapPartitions(partial(_with_margins, trees[-1], steps))
                 cached.append(blocks.persist(BLOCK_STORAGE))
                 if no % _TREES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
@@ -160,10 +162,13 @@ def _boost(blocks: RDD, bins: Bins, estimator: GBTClassifier) -> list[Tree]:
     return trees
 
 
-def _with_margins(routes: Routes, steps: np.ndarray, blocks: Iterator[Block]) -> Iterator[Block]:
+def _with_margins(tree: Tree, steps: np.ndarray, blocks: Iterator[Block]) -> Iterator[Block]:
+    """Every task up to the next checkpoint carries the tree; its routes would be far larger."""
     expect_many_passes()
+    ends = np.flatnonzero(tree.left == np.arange(len(steps)))
+    find, steps = finder(tree.routes(), ends), steps[ends]
     for block in blocks:
-        block.margins = pick(steps, leaves(routes, block.codes)) + getattr(block, "margins", 0)
+        block.margins = pick(steps, find(block.codes)) + getattr(block, "margins", 0)
         yield block
 
 
@@ -175,8 +180,8 @@ def _fit_gradient(blocks: RDD, bins: Bins, estimator: GBTClassifier, no: int) ->
     tree, known = Tree(bins, 2, regression=True), {}
 
     def histograms(nodes: np.ndarray) -> np.ndarray:
-        sums = blocks.mapPartitions(partial(count, tree.routes(), nodes)).reduce(np.add)
-        return _by_bin(bins, sums) * [1, _TARGET_STEP]
+        sums = blocks.mapPartitions(partial(count, tree.routes(), nodes))
+        return sums.map(partial(_by_bin, bins)).reduce(np.add) * [1, _TARGET_STEP]
 
     known[0] = histograms(tree.open)[0]
     while True:
@@ -196,10 +201,12 @@ def _fit_gradient(blocks: RDD, bins: Bins, estimator: GBTClassifier, no: int) ->
 def _by_bin(bins: Bins, sums: np.ndarray) -> np.ndarray:
     """Sums by column, node and code as sums by node, input and bin."""
     n_nodes, spans = sums.shape[1], bins.sizes * bins.strides
-    by_bin = np.zeros((n_nodes, len(bins.names), bins.most, 2))
+    by_bin = np.zeros((n_nodes, len(bins.names), bins.most, 2), np.int64)
     for no, (size, column, stride) in enumerate(zip(bins.sizes, bins.columns, bins.strides)):
         used = sums[column, :, : spans[bins.columns == column].max()]
-        by_bin[:, no, :size] = used.reshape(n_nodes, -1, size, stride, 2).sum(axis=(1, 3))
+        for part in range(2):
+            by_place = used[..., part].reshape(n_nodes, -1, size, stride)
+            by_bin[:, no, :size, part] = np.einsum("nhbl->nb", by_place)
     return by_bin
 
 
@@ -219,23 +226,30 @@ def _target_sums(
     """The drawn rows and their targets' summed steps, by column, each of these nodes and code."""
     expect_many_passes()
     n_nodes, n_codes = routes[2].shape
-    start_of = np.full(n_nodes, -1)
-    start_of[nodes] = np.arange(len(nodes)) * n_codes
-    one_row, n_rows, n_steps = 1 << _COUNT_BIT, 0, 0
+    find, one_row = finder(routes, nodes), 1 << _COUNT_BIT
+    sums, n_summed, total = None, 0, 0
     for block in blocks:
-        sums = np.zeros((len(block.codes), len(nodes) * n_codes), np.int64)
-        is_drawn = _draws(block, multiplier) < round(share * _DRAWS)
+        if n_summed + len(block.labels) >= _ROWS_PER_SUM:
+            sums, n_summed, total = None, 0, total + _rows_and_steps(sums)
+        if sums is None:
+            sums = np.zeros((len(block.codes), len(nodes) * n_codes), np.int64)
+        n_summed += len(block.labels)
+        is_drawn = share == 1 or _draws(block, multiplier) < round(share * _DRAWS)
         if n_nodes == 1:
             terms = (_targets(block, slice(None)) + one_row) * is_drawn
             for of_column, codes in zip(sums, block.codes):
                 np.add.at(of_column, codes.astype(np.intp), terms)
         else:
-            reached = leaves(routes, block.codes)
-            rows = np.flatnonzero(is_drawn & pick(start_of >= 0, reached))
-            starts, terms = pick(start_of, pick(reached, rows)), _targets(block, rows) + one_row
+            places = find(block.codes)
+            rows = np.flatnonzero((places < len(nodes)) & is_drawn)
+            starts, terms = pick(places, rows) * np.intp(n_codes), _targets(block, rows) + one_row
             for of_column, codes in zip(sums, block.codes):
                 np.add.at(of_column, starts + pick(codes, rows), terms)
-        counted = (sums + one_row // 2) >> _COUNT_BIT
-        n_rows, n_steps = n_rows + counted, n_steps + sums - (counted << _COUNT_BIT)
-    if np.ndim(n_rows):
-        yield np.stack([n_rows, n_steps], axis=-1).reshape(-1, len(nodes), n_codes, 2)
+    if n_summed:
+        yield (total + _rows_and_steps(sums)).reshape(-1, len(nodes), n_codes, 2)
+
+
+def _rows_and_steps(sums: np.ndarray) -> np.ndarray:
+    """The two figures that share each sum, along a last axis."""
+    n_rows = (sums + (1 << _COUNT_BIT - 1)) >> _COUNT_BIT
+    return np.stack([n_rows, sums - (n_rows << _COUNT_BIT)], axis=-1)

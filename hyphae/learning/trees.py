@@ -2,7 +2,9 @@
 
 import copy
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import iand
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from hyphae.session import new_folder
 
 # A smaller gain is a rounding error.
 _LEAST_GAIN = 1e-14
+_WORD_BITS = 64
 
 # All that a task needs of a tree: its depth, each node's column, and its child for each code there.
 Routes = tuple[int, np.ndarray, np.ndarray]
@@ -35,6 +38,34 @@ def leaves(routes: Routes, codes: np.ndarray, rows: np.ndarray | None = None) ->
     return nodes
 
 
+def finder(routes: Routes, nodes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """From a block's codes to each row's place among these leaves; past the last if in another.
+
+    A few leaves get a bit each, and a code clears the bits of those that it rules out. A row then
+    takes one lookup per column, which costs less than following it from node to node.
+    """
+    _, columns, children = routes
+    if len(nodes) > _WORD_BITS or len(columns) == 1:
+        place_of = np.full(len(columns), len(nodes))
+        place_of[nodes] = np.arange(len(nodes))
+        return lambda codes: pick(place_of, leaves(routes, codes))
+
+    below = np.zeros(len(columns), np.min_scalar_type(2 ** len(nodes) - 1))
+    below[nodes] = [below.dtype.type(2**no) for no in range(len(nodes))]
+    ruled_out = {}
+    for node in np.flatnonzero(children[:, 0] != np.arange(len(columns)))[::-1]:
+        by_code = pick(below, children[node])
+        below[node] = np.bitwise_or.reduce(by_code)
+        ruled_out[columns[node]] = ruled_out.get(columns[node], 0) | (below[node] ^ by_code)
+    allowed = [(column, below[0] & ~bits) for column, bits in ruled_out.items()]
+
+    def find(codes: np.ndarray) -> np.ndarray:
+        reached = reduce(iand, (pick(bits, codes[column]) for column, bits in allowed))
+        return np.bitwise_count(reached - 1)
+
+    return find
+
+
 class Tree:
     """Nodes in level order; a right child follows the `left` one, and a leaf is its own `left`.
 

@@ -20,7 +20,7 @@ from hyphae.learning.models import (
     RandomForest,
     TrainingSet,
 )
-from hyphae.learning.trees import Tree
+from hyphae.learning.trees import Tree, finder, leaves
 from hyphae.session import scoped_settings
 
 INPUTS = ["size", "width", "ring", "colour"]
@@ -141,6 +141,38 @@ def test_a_boosting_pass_adds_up_the_largest_gradients_exactly():
     assert sums.tolist() == [[[[10 * n_rows, -n_steps], [10 * n_rows, n_steps]]]]
 
 
+def test_inputs_that_share_a_wide_column_give_the_same_boosted_trees(spark, monkeypatch):
+    rows, boost, n_columns = specimens(spark), ensembles._boost, []
+
+    def watched(blocks, bins, estimator):
+        n_columns.append(len(blocks.first().codes))
+        return boost(blocks, bins, estimator)
+
+    monkeypatch.setattr(ensembles, "_boost", watched)
+    train, trees = TrainingSet(rows, INPUTS[:3]), BoostedTrees(3, max_depth=3, sample=0.8)
+    packed = fit_binned(spark, train, trees)
+    monkeypatch.setattr(binning, "_PACKED_CODES", 1)
+    apart = fit_binned(spark, train, trees)
+    assert n_columns == [1, 3]
+    assert (chances(packed, rows) == chances(apart, rows)).all()
+
+
+@pytest.mark.parametrize("n_wanted", [1, 8, 9, 32, 64, 65])
+def test_a_lookup_per_column_finds_the_leaves_that_a_walk_reaches(n_wanted):
+    random = np.random.default_rng(n_wanted)
+    bins = binning.Bins(INPUTS[:3], [], 32, *np.array([[32, 20, 7], [0, 0, 1], [1, 32, 1]]))
+    tree = Tree(bins, 2, regression=True)
+    for _ in range(7):
+        sums = random.integers(1, 99, (len(tree.open), 3, 32, 2)).astype(float)
+        sums *= (np.arange(32) < bins.sizes[:, None])[..., None]
+        tree.split(sums, tree.candidates([0], 3), 1)
+    codes = random.integers(0, [[640], [7]], (2, 5000)).astype(np.uint16)
+    wanted = random.permutation(tree.open)[:n_wanted]
+    place_of = {leaf: no for no, leaf in enumerate(wanted)}
+    expected = [place_of.get(leaf, n_wanted) for leaf in leaves(tree.routes(), codes)]
+    assert np.minimum(finder(tree.routes(), wanted)(codes), n_wanted).tolist() == expected
+
+
 def with_odd_inputs(rows):
     """Gaps, an unseen level, and numbers that lie exactly on thresholds."""
     return rows.selectExpr(
