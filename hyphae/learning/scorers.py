@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hyphae.learning.binning import pick
 from hyphae.learning.features import Reader
-from hyphae.learning.trees import Routes, leaves
+from hyphae.learning.trees import finder
 
 # From an array per input to the chances by row and class.
 Scorer = Callable[[Sequence[np.ndarray]], np.ndarray]
@@ -61,19 +61,21 @@ class TreeScorer:
         self._trees = list(zip(*(np.split(part, roots[1:]) for part in parts)))
 
     def __call__(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
-        codes = np.zeros((len(inputs), len(inputs[0])), np.min_scalar_type(self._n_codes))
+        # Shallow trees index with whole columns, which would otherwise be widened for each tree.
+        kind = np.intp if self._is_boosted else np.min_scalar_type(self._n_codes)
+        codes = np.zeros((len(inputs), len(inputs[0])), kind)
         for no, thresholds in self._thresholds.items():
             codes[no] = np.searchsorted(thresholds, inputs[no])
         for no in self._categories:
             codes[no] = inputs[no]
-        total = sum(votes.take(leaves(routes, codes), axis=0) for routes, votes in self._unpacked)
+        total = sum(votes.take(find(codes), axis=0) for find, votes in self._unpacked)
         if self._is_boosted:
             return two_chances(2 * total[:, 0])
         return total / total.sum(axis=1, keepdims=True)
 
     @cached_property
-    def _unpacked(self) -> list[tuple[Routes, np.ndarray]]:
-        """Each tree's routes and votes. They take many times the room, so tasks make their own."""
+    def _unpacked(self) -> list[tuple[Callable, np.ndarray]]:
+        """Each tree's finder and votes. They take many times the room, so tasks make their own."""
         trees = []
         for feature, left, right, bits, votes in self._trees:
             depth, level = 0, np.zeros(1, np.intp)
@@ -81,7 +83,8 @@ class TreeScorer:
                 depth, level = depth + 1, np.r_[left[level], right[level]]
             goes_left = np.unpackbits(bits, axis=1, count=self._n_codes)
             children = np.where(goes_left, left[:, None], right[:, None])
-            trees.append(((depth, feature.astype(np.intp), children), votes))
+            ends = np.flatnonzero(left == np.arange(len(left)))
+            trees.append((finder((depth, feature.astype(np.intp), children), ends), votes[ends]))
         return trees
 
 
