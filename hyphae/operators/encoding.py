@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from hyphae.functions.names import storable
 from hyphae.functions.sql_text import quoted, text_literal
 from hyphae.functions.values import any_true, count_true
-from hyphae.operators.columns import count_values, record, stack_text
+from hyphae.operators.columns import count_values, record, stack_text, text_columns
 from hyphae.operators.joins import ColumnLookup, Lookup
 from hyphae.operators.ordering import number_rows
 from hyphae.operators.profiling import count_categories
@@ -55,11 +55,12 @@ def with_pooled_sizes(rare_map: DataFrame) -> DataFrame:
 def pool_rare(rows: DataFrame, columns: Sequence[str], rare_map: DataFrame) -> DataFrame:
     """Pool every value that the map does not list as frequent, so unseen values as well."""
     frequent = rare_map.where(~F.col("is_rare")).select("column_name", "category", "is_rare")
-    probes = {name: F.col(name) for name in columns}
-    joined = ColumnLookup(frequent).join(rows, probes, "category", "is_rare")
-    pooled = {
-        name: F.when(F.isnull(f"{name}_is_rare"), OTHER).otherwise(F.col(name)) for name in columns
-    }
+    lookup = ColumnLookup(frequent)
+    is_frequent = lookup.listed(text_columns(rows, columns), "category")
+    probes = {name: F.col(name) for name in columns if name not in is_frequent}
+    joined = lookup.join(rows, probes, "category", "is_rare")
+    is_frequent |= {name: F.isnotnull(f"{name}_is_rare") for name in probes}
+    pooled = {name: F.when(~is_frequent[name], OTHER).otherwise(F.col(name)) for name in columns}
     return joined.withColumns(pooled).select(*rows.columns)
 
 

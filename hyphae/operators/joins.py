@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from hyphae.functions.sql_text import quoted
 from hyphae.functions.values import add_up
 from hyphae.session import materialize, never_broadcast, number_setting, shuffle_partitions
 
@@ -20,6 +21,8 @@ DEFAULT_HUB_ROWS = 250_000
 _HOT_SHARE = 0.001
 
 _CELL_BYTES = 16
+# A column's keys may be written into the query if its facts take no more room than this.
+_LISTED_BYTES = 16 * 2**10
 # A Bloom filter is a table of numbered 64-bit words, and a key sets three bits of one word. Of the
 # rows without a fact about 1% pass it at the usual number of keys per word, and half at the most.
 _BITS_PER_KEY = 3
@@ -39,9 +42,14 @@ def _broadcast_limit(facts: DataFrame) -> int:
     return number_setting(facts.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
 
 
+def _n_bytes(facts: DataFrame) -> Column:
+    """An aggregate: the room that the rows take."""
+    return F.zeroifnull(F.sum(add_up(map(_cell_bytes, facts.schema))))
+
+
 def _is_too_large(facts: DataFrame) -> Column:
     """An aggregate: whether the rows take more room than may be broadcast."""
-    return F.zeroifnull(F.sum(add_up(map(_cell_bytes, facts.schema)))) > _broadcast_limit(facts)
+    return _n_bytes(facts) > _broadcast_limit(facts)
 
 
 def _hash_as_probed(rows: DataFrame, probes: Mapping[str, Column]) -> Column:
@@ -128,8 +136,28 @@ class ColumnLookup:
 
     def __init__(self, facts: DataFrame):
         self.facts = materialize(facts)
-        measured = self.facts.groupBy("column_name").agg(_is_too_large(facts))
-        self._is_large = dict(measured.collect())
+        self._sizes = dict(self.facts.groupBy("column_name").agg(_n_bytes(facts)).collect())
+        limit = _broadcast_limit(facts)
+        self._is_large = {column: size > limit for column, size in self._sizes.items()}
+
+    def listed(self, columns: Sequence[str], key: str) -> dict[str, Column]:
+        """For those text columns that have only a few facts, whether a row's value is one's `key`.
+
+        These conditions need no `join`, which costs far more per row.
+        """
+        limit = min(_LISTED_BYTES, _broadcast_limit(self.facts))
+        keys = {column: [] for column in columns if self._sizes.get(column, 0) <= limit}
+        few = self.facts.where(F.col("column_name").isin(*keys))
+        # In hexadecimal a key keeps its bytes even if they are not valid UTF-8.
+        for column, value in few.select("column_name", F.hex(key)).collect():
+            keys[column].append(value)
+
+        def is_listed(column: str) -> Column:
+            values = sorted(f"string(X'{value}')" for value in keys[column] if value is not None)
+            found = F.expr(f"{quoted(column)} IN ({', '.join(values)})" if values else "false")
+            return F.when(F.isnull(quoted(column)), None in keys[column]).otherwise(found)
+
+        return {column: is_listed(column) for column in keys}
 
     def join(
         self,
