append_splits_with_new_ids: append copies without shuffling them again

Symptom: Copying an experiment shuffled 393 MB for 0.03 GB of input.
Evidence: Regrouping the new rows by month moved 152 MB although they all share one month, and searching a new, empty version for earlier copies moved 15 MB.
Fix: Write copies and memberships from the tasks that make them, and search for earlier copies only if there are any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 675 s, shuffle 4.06 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2662 -> 2516 s, shuffle 24.61 -> 14.13 GB, spill 7.97 -> 7.97 GB, read 6.92 -> 6.88 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 666 -> 635 s, shuffle 3.65 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -253,3 +253,10 @@ def left_join_past_nulls(rows: DataFrame, other: DataFrame, on: str) -> DataFram
     """A left join of growing tables; null keys pass by the shuffle, where they would pile up."""
     matched = rows.where(F.isnotnull(on)).join(never_broadcast(other), on, "left")
     return matched.unionByName(rows.where(F.isnull(on)), allowMissingColumns=True)
+
+
+def without_matches(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """An anti join of growing tables that moves no row if `other` is empty, as on a first run."""
+    if other.isEmpty():
+        return rows
+    return rows.join(never_broadcast(other), on, "left_anti").select(*rows.columns)

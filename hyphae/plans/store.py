@@ -11,7 +11,7 @@ from hyphae.learning.feature_store import SCALED_FEATURES, FeatureStore
 from hyphae.learning.tracking import Lineage, timestamp_name
 from hyphae.operators import experiments, membership
 from hyphae.operators.columns import stamp_version
-from hyphae.operators.joins import Lookup, left_join_past_nulls
+from hyphae.operators.joins import Lookup, left_join_past_nulls, without_matches
 from hyphae.operators.ordering import next_free_id, number_rows
 from hyphae.schema import MEASUREMENTS
 from hyphae.session import materialize, never_broadcast
@@ -104,10 +104,11 @@ def append_splits_with_new_ids(
         sources.replace(_plan_copies(members.read(), stored, experiment_id))
     planned = sources.read()
 
-    to_copy = planned.join(never_broadcast(stored.where(in_version)), "id", "left_anti")
+    to_copy = without_matches(planned, stored.where(in_version), "id")
     copies = to_copy.join(never_broadcast(stored.withColumnRenamed("id", "source_id")), "source_id")
-    specimens.append(stamp_version(copies, data_version))
-    members.append(membership.new_members(planned, copy_experiment, members.read()))
+    # The rows of an append share its time of writing, and so all belong in one partition.
+    specimens.append(stamp_version(copies, data_version), gather=False)
+    members.append(membership.new_members(planned, copy_experiment, members.read()), gather=False)
     listed = membership.select_members(members.read(), copy_experiment)
     _report_sizes(store.workspace, data_version, listed)
 

@@ -123,9 +123,13 @@ class Table:
             held = self.read_partitions(self.partitions_of(rows) if within is None else within)
         return rows.join(never_broadcast(held), list(on), "left_anti").select(*rows.columns)
 
-    def append(self, rows: DataFrame) -> "Table":
-        """Add rows, creating the table if it is absent."""
-        return self._write(rows, "append", gather=True)
+    def append(self, rows: DataFrame, gather: bool = True) -> "Table":
+        """Add rows, creating the table if it is absent.
+
+        They are first shuffled by partition, so that each gets few files. Turn `gather` off if
+        every task holds rows of only a few partitions as it is.
+        """
+        return self._write(rows, "append", gather)
 
     def append_missing(
         self, rows: DataFrame, on: Sequence[str], within: list | None = None

@@ -115,6 +115,17 @@ def test_copying_splits_broadcasts_no_table_of_ids(spark, odd_dir, kept_plans):
     assert broadcast_keys([*kept_plans, plan_of(copies)]) == []
 
 
+def shuffles_of(column, plans):
+    return re.findall(rf"\) Exchange\nInput .*\b{column}#", "".join(plans))
+
+
+def test_copying_splits_shuffles_features_once_and_new_members_never(spark, odd_dir, kept_plans):
+    store.append_splits_with_new_ids(spark, odd_dir)
+    *_, of_copies, of_members = kept_plans
+    assert len(shuffles_of("habitat", kept_plans)) == 1
+    assert "LeftAnti" not in of_copies and "Exchange" not in of_members
+
+
 def test_a_repeated_set_up_broadcasts_no_stored_keys(spark, odd_dir, monkeypatch):
     plans, frame = [], type(spark.range(0))
     is_empty = frame.isEmpty

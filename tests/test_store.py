@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     label_of,
+    moment,
     rows_of,
     run_sql,
     stored_rows,
@@ -102,6 +103,35 @@ def test_copies_are_appended_whole_and_once_beside_the_untouched_rows(spark, odd
     assert out.load_document("copied_sizes") == {"data_version": "copy", **sizes}
 
 
+@pytest.mark.parametrize("n_appends", [0, 1, 2])
+def test_a_stopped_copy_of_odd_members_is_finished_by_the_next_run(
+    spark, data_dir, out, monkeypatch, n_appends
+):
+    # Made-up members: repeated, in both sets, without a specimen and of an unknown one.
+    listed = [(2, "train"), (2, "train"), (1, "train"), (2, "test"), (None, "test"), (9, "test")]
+    members = [
+        dict(id=no, feature_id=key, experiment_id="x", split_name=split, created_at=moment())
+        for no, (key, split) in enumerate(listed)
+    ]
+    specimens = [dict(id=key, data_version="v1", created_at=moment()) for key in (1, 2, 3)]
+    add_rows(data_dir, "split_members", members)
+    add_rows(data_dir, "specimens", specimens)
+    append, appended = Table.append, []
+
+    def append_or_stop(table, rows, **options):
+        if len(appended) < n_appends:
+            appended.append(append(table, rows, **options))
+        if len(appended) == n_appends:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_or_stop)
+        store.append_splits_with_new_ids(spark, data_dir, out.root, data_version="copy")
+    copies = store.append_splits_with_new_ids(spark, data_dir, out.root, data_version="copy")
+    found = sorted(copies.select("new_id", "source_id", "split_name", "class_label").collect())
+    assert found == [(4, 1, "train", None), (5, 2, "train", None), (6, 2, "test", None)]
+
+
 def test_a_delete_that_stops_midway_orphans_nobody_and_can_be_run_again(
     spark, odd_dir, out, monkeypatch
 ):
