copy_predictions_to_analytics: shuffle the predictions of new days once

Symptom: A backfill shuffled 425 MB for 0.06 GB of log.
Evidence: Every row moved twice, by id to drop repeated deliveries (221 MB) and then by day to be written (204 MB).
Fix: Give each day its share of the tasks that drop repeats, leave the unused arrival time behind and write from those tasks; only a run that meets stored days regroups, and the one broadcast has a row per day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 647 -> 646 s, shuffle 4.27 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 235 -> 113 MB; at 6 GB of input CPU 2728 -> 2570 s, shuffle 25.72 -> 12.48 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 8.13 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 662 -> 600 s, shuffle 4.27 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 113 MB.

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from hyphae.functions.names import TARGET_NAMES, tidy_name
 from hyphae.functions.values import finite, poisonous_label
 from hyphae.session import cores, number_setting
+from hyphae.sources.tables import small_frame
 
 DEDUP_ROWS_SETTING = "spark.hyphae.dedupRowsPerTask"
 DEFAULT_DEDUP_ROWS = 200_000
@@ -79,18 +80,45 @@ def stamp_version(rows: DataFrame, data_version: str) -> DataFrame:
     )
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _dedup_tasks(spark: SparkSession, n_rows: int) -> int:
+    per_task = number_setting(spark, DEDUP_ROWS_SETTING, DEFAULT_DEDUP_ROWS)
+    return max(math.ceil(n_rows / per_task), cores(spark))
+
+
+def _dealt_apart(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """The rows dealt by key to a `_task`; each value of the column has its share of the tasks."""
+    spark = rows.sparkSession
+    grouped = rows.withColumn("_group", F.xxhash64(column))
+    sizes = dict(grouped.groupBy("_group").count().collect())
+    n_rows = sum(sizes.values())
+    n_wanted = _dedup_tasks(spark, n_rows)
+    shares, n_tasks = [], 0
+    for group, size in sizes.items():
+        n_own = math.ceil(n_wanted * size / n_rows)
+        shares.append({"_group": group, "_first": n_tasks, "_n_own": n_own})
+        n_tasks += n_own
+
+    listed = small_frame(spark, shares, "_group bigint, _first int, _n_own int")
+    task = (F.col("_first") + F.pmod(F.hash(*key), "_n_own")).alias("_task")
+    placed = grouped.join(F.broadcast(listed), "_group", "left").select(*rows.columns, task)
+    return placed.repartitionById(max(n_tasks, 1), "_task")
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str], apart_by: str | None = None) -> DataFrame:
     """One row per key, for rows that are copies of each other if their keys are equal.
 
     Making the text columns part of the key changes nothing then, but lets Spark hash the rows
     instead of sorting them. Unlike `distinct`, it leaves the sign of a zero as it is.
 
     A task hashes all of its rows, so they are first counted and dealt by key into tasks of about
-    `spark.hyphae.dedupRowsPerTask` at most.
+    `spark.hyphae.dedupRowsPerTask` at most. `apart_by` names a column of the key that has few
+    values at any size, such as a day; no task then gets rows of two of them.
     """
-    per_task = number_setting(rows.sparkSession, DEDUP_ROWS_SETTING, DEFAULT_DEDUP_ROWS)
-    n_tasks = max(math.ceil(rows.count() / per_task), cores(rows.sparkSession))
-    return rows.repartition(n_tasks, *key).dropDuplicates([*key, *text_columns(rows)])
+    same = [*key, *text_columns(rows)]
+    if apart_by:
+        return _dealt_apart(rows, key, apart_by).dropDuplicates(["_task", *same]).drop("_task")
+    n_tasks = _dedup_tasks(rows.sparkSession, rows.count())
+    return rows.repartition(n_tasks, *key).dropDuplicates(same)
 
 
 def record(**fields: Column | str | float | None) -> Column:

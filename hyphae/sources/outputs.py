@@ -105,6 +105,11 @@ class Table:
         """The partitions that these rows belong in, such as a few days."""
         return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
+    def existing_partitions_of(self, rows: DataFrame) -> list:
+        """Those of the rows' partitions that the table has already."""
+        values = self.partitions_of(rows) if files.exists(self.spark, self.path) else []
+        return [value for value in values if files.exists(self.spark, self._folder(value))]
+
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions; the others are not even listed."""
         return self._load(self._existing_folders(values))

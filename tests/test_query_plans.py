@@ -21,7 +21,7 @@ from hyphae.plans import (
 )
 from hyphae.session import scoped_settings
 from hyphae.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import add_rows, moment, plan_of
 
 
 def columns_read(plan):
@@ -126,6 +126,17 @@ def test_copying_splits_shuffles_features_once_and_new_members_never(spark, odd_
     assert "LeftAnti" not in of_copies and "Exchange" not in of_members
 
 
+def test_predictions_of_new_days_are_shuffled_once(spark, data_dir, out, kept_plans):
+    noons = [moment(days=no, hours=12) for no in range(2)]
+    logs = [dict(id=no, created_at=at, logged_at=at) for no, at in enumerate(noons)]
+    add_rows(data_dir, "prediction_logs", logs)
+    for night in (1, 2):
+        kept_plans.clear()
+        analytics.copy_predictions_to_analytics(spark, data_dir, out.root, moment(days=night))
+        assert len(shuffles_of("habitat", kept_plans)) == 1
+        assert shuffles_of("logged_at", kept_plans) == []
+
+
 def test_a_repeated_set_up_broadcasts_no_stored_keys(spark, odd_dir, monkeypatch):
     plans, frame = [], type(spark.range(0))
     is_empty = frame.isEmpty
@@ -158,3 +169,15 @@ def test_copies_are_dropped_in_tasks_of_bounded_size(spark):
     tasks = once.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = dict(tasks.collect()).values()
     assert sum(sizes) == 20_000 and max(sizes) <= 1000
+
+
+@pytest.mark.parametrize("hot_day", ["0", "NULL"])
+def test_days_are_kept_apart_and_a_hot_one_is_shared_between_tasks(spark, hot_day):
+    twice = spark.range(20_000).selectExpr("id DIV 2 AS id")
+    dated = twice.selectExpr("id", f"if(id % 2 = 0, {hot_day}, id % 20) AS day")
+    with scoped_settings(spark, {"spark.hyphae.dedupRowsPerTask": "2000"}):
+        once = drop_copies(dated, ["id", "day"], apart_by="day")
+    parts = once.selectExpr("spark_partition_id() AS task", "day").groupBy("task", "day").count()
+    tasks, _, sizes = zip(*parts.collect())
+    assert len(set(tasks)) == len(tasks) == 15
+    assert sum(sizes) == 10_000 and max(sizes) <= 1100
