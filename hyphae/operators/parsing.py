rewrite_files_standard: write short files from the task that parsed them

Symptom: Rewriting 0.02 GB of delivered files shuffled 65 MB.
Evidence: Bringing each file's lines together for writing moved all 592,954 lines again (33 MB), although a file of up to 1,000 lines is in one task already.
Fix: Shuffle only the longer files, which are found through a broadcast list of id buckets that has a fixed upper size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1264 -> 1145 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6361 -> 6099 s, shuffle 3.90 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1131 -> 1189 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -29,6 +29,8 @@ RECORD_KEY = ("file_id", "line_no")
 FILE_LAYOUT = ("file_id", "file_name", "encoding", "delimiter", "n_columns")
 
 LINES_PER_BLOCK = 1000
+# Long files are listed by the bucket of their id, which bounds the list however many there are.
+_FILE_BUCKETS = 2**20
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -92,6 +94,20 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     return lines.select(*FILE_LAYOUT, "places", line_no, line, fields, kind.alias("kind"))
 
 
+def gather_files(lines: DataFrame) -> DataFrame:
+    """Bring all lines of a file into one task; they must still lie as `parse_lines` dealt them.
+
+    A file of one block is in one task already. Only longer files move, and with them any short
+    one that shares their bucket. The lines are read several times, so `materialize` them first.
+    """
+    bucket = F.pmod(F.xxhash64("file_id"), F.lit(_FILE_BUCKETS))
+    in_later_blocks = lines.where(F.col("line_no") > LINES_PER_BLOCK)
+    listed = F.broadcast(in_later_blocks.select(bucket.alias("_bucket")).distinct())
+    is_listed = bucket == F.col("_bucket")
+    parted, whole = (lines.join(listed, is_listed, how) for how in ("semi", "anti"))
+    return parted.repartition(shuffle_partitions(lines.sparkSession), "file_id").union(whole)
+
+
 def _place(header_name: str) -> Column:
     return F.col("places")[list(KNOWN_COLUMNS).index(header_name)]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hyphae.operators import file_checks, parsing, quality
 from hyphae.operators.parsing import RECORD_KEY
 from hyphae.operators.quality import ShapeGate
-from hyphae.session import materialize, run_together, shuffle_partitions
+from hyphae.session import materialize, run_together
 from hyphae.sources.deliveries import inbox_path, read_lines
 from hyphae.sources.outputs import Workspace
 
@@ -79,7 +79,7 @@ def rewrite_files_standard(
     workspace.save("left_out", parsing.rejected_lines(lines))
     is_kept = F.col("kind").isin(parsing.HEADER, parsing.RECORD)
     rewritten = lines.where(is_kept).select(*RECORD_KEY, "line")
-    by_file = rewritten.repartition(shuffle_partitions(spark), "file_id")
+    by_file = parsing.gather_files(rewritten)
     in_order = by_file.sortWithinPartitions(*RECORD_KEY).drop("line_no")
     in_order.write.mode("overwrite").partitionBy("file_id").text(workspace.path("rewritten"))
     return rewritten

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from hyphae.operators.parsing import LINES_PER_BLOCK
 from hyphae.plans import ingestion
-from tests.support import by_key
+from hyphae.session import shuffle_partitions
+from tests.support import add_rows, by_key
 
 # Made-up deliveries, some of them deliberately broken.
 DELIVERIES = {
@@ -82,6 +84,44 @@ def test_each_readable_file_is_rewritten_as_one_file_in_order(spark, odd_dir, ou
     assert reasons == {"no_known_delimiter", "wrong_field_count"}
 
 
+def numbered_lines(n_lines):
+    return b"".join(b"%d,x\n" % no for no in range(n_lines))
+
+
+def deliver(data_dir, files):
+    add_rows(data_dir, "raw_files", [dict(file_id=key, file_bytes=text) for key, text in files])
+
+
+def test_only_long_files_leave_the_task_that_parsed_them(spark, data_dir, out):
+    deliver(data_dir, enumerate([numbered_lines(3 * LINES_PER_BLOCK), *[numbered_lines(5)] * 20]))
+    lines = ingestion.rewrite_files_standard(spark, data_dir, out.root)
+    parsed_by = dict(lines.selectExpr("file_id", "spark_partition_id()").collect())
+    written_by = {
+        int(file.parent.name.removeprefix("file_id=")): int(file.name.split("-")[1])
+        for file in Path(out.path("rewritten")).glob("*/part-*")
+    }
+    n_shuffled = shuffle_partitions(spark)
+    assert written_by.pop(0) < n_shuffled
+    assert written_by == {key: n_shuffled + parsed_by[key] for key in range(1, 21)}
+
+
+@pytest.mark.parametrize("n_buckets", [2, 2**20])
+def test_files_of_any_length_and_id_are_written_whole(spark, data_dir, out, monkeypatch, n_buckets):
+    monkeypatch.setattr("hyphae.operators.parsing._FILE_BUCKETS", n_buckets)
+    short, long = numbered_lines(3), numbered_lines(5 * LINES_PER_BLOCK)
+    # Made-up files: about a block long, mostly blank, empty, and under repeated or missing ids.
+    files = [(no, numbered_lines(LINES_PER_BLOCK + no)) for no in (-1, 0, 1)]
+    files += [(2, short + b"\n" * 3 * LINES_PER_BLOCK + short), (3, b""), (4, None)]
+    files += [(5, short), (5, short), (6, short), (6, long), (None, short), (None, long)]
+    deliver(data_dir, files)
+    expected = defaultdict(bytes)
+    lines = ingestion.rewrite_files_standard(spark, data_dir, out.root)
+    for file_id, _, line in lines.orderBy("line_no").collect():
+        expected[file_id] += f"{line}\n".encode()
+    assert expected.keys() == {-1, 0, 1, 2, 5, 6, None} and expected[2] == 2 * short
+    assert rewritten_files(out) == sorted(expected.values())
+
+
 def test_rewriting_rewritten_files_changes_nothing(spark, sample_dir, out):
     ingestion.rewrite_files_standard(spark, sample_dir, out.root)
     again = out.within("again")
