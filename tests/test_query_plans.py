@@ -137,6 +137,16 @@ def test_predictions_of_new_days_are_shuffled_once(spark, data_dir, out, kept_pl
         assert shuffles_of("logged_at", kept_plans) == []
 
 
+def test_predictions_of_new_days_are_written_without_a_sort(spark, odd_dir, out):
+    analytics.copy_predictions_to_analytics(spark, odd_dir, out.root)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(3)
+    plans = [latest.apply(no).physicalPlanDescription() for no in range(latest.size())]
+    (write,) = [plan for plan in plans if out.path("analytics_predictions") in plan]
+    assert "WriteFiles" in write and ") Sort" not in write
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_repeated_set_up_broadcasts_no_stored_keys(spark, odd_dir, monkeypatch):
     plans, frame = [], type(spark.range(0))
     is_empty = frame.isEmpty
